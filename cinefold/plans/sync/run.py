@@ -77,8 +77,9 @@ def carry_out(
     If anything raises, the state stays as it was. The next run then writes the same documents
     again, each over itself.
     """
-    for collection, catalog in plan.due.items():
-        index.put(collection.entries(catalog))
+    for collection in COLLECTIONS:
+        if collection in plan.due:
+            index.put(collection.entries(plan.due[collection]))
         after_each(collection)
     if plan.due:
         state.save(plan.watermarks)
@@ -96,12 +97,14 @@ def run_sync(
     With a `receiver`, what was written is also sent on to a search engine. If that turns a
     document away the run fails, so the watermarks never pass a document it does not have.
     """
+    version_before = index.store.version
 
     def forward(collection: Collection) -> None:
         if receiver is None:
             return
+        written = index.written_after(version_before).where(F.col("index_name") == collection.name)
         receipts = TableStore(index.store.folder / "receipts" / collection.name)
-        deliver(index.written_after(index.store.version - 1), receiver, receipts)
+        deliver(written, receiver, receipts)
         if not receipts.read("rejected").isEmpty():
             raise DeliveryFailed(f"some documents were rejected: see {receipts.folder.uri}")
 
