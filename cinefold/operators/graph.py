@@ -23,10 +23,11 @@ _LANES = 1024
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`, `b` with a `component` label that all connected nodes share.
 
-    Every node merges into the best-connected node among itself and its neighbours, with ties
-    broken by a fresh hash, until no edge is left. The graph shrinks by a constant factor per pass
-    even along a chain (Bögeholz et al., "In-database connected component analysis", 2020), and a
-    hub swallows its surroundings at once. A node with no edge but to itself is left out.
+    Every node chooses the best-connected node among itself and its neighbours, with ties broken by
+    a fresh hash, and merges into that node's choice, until no edge is left. The graph shrinks by a
+    constant factor per pass even along a chain (Bögeholz et al., "In-database connected component
+    analysis", 2020), and a hub swallows its surroundings at once. A node with no edge but to
+    itself is left out.
     """
 
     def both_ways(pairs: DataFrame) -> DataFrame:
@@ -34,21 +35,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         proper = pairs.where(F.col("a") != F.col("b"))
         return materialize(proper.select(F.inline(F.array(forth, back))).distinct())
 
+    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        joined = lookup(earlier, later.toDF("component", "final"), "component", "left")
+        return joined.select("node", F.coalesce("final", "component").alias("component"))
+
     merges: list[DataFrame] = []
     edges = both_ways(edges)
     while not merges or not edges.isEmpty():
         standing = F.struct(F.floor(F.log2(F.count("*"))), F.xxhash64("a", F.lit(len(merges))), "a")
         nodes = edges.groupBy("a").agg(standing.alias("standing"))
         offers = lookup(edges, nodes, "a").select(F.col("b").alias("a"), "standing").union(nodes)
-        merged = materialize(offers.groupBy("a").agg(F.max("standing")["a"]).toDF("node", "component"))
+        choices = offers.groupBy("a").agg(F.max("standing")["a"]).toDF("node", "component")
+        merged = materialize(follow(choices, choices))
         merges.append(merged)
         moved = lookup(lookup(edges, merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
         edges = both_ways(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = lookup(earlier, later.toDF("component", "final"), "component", "left")
-        return joined.select("node", F.coalesce("final", "component").alias("component"))
-
     return merges[0] if len(merges) == 1 else materialize(reduce(follow, reversed(merges)))
 
 

@@ -28,9 +28,8 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_matched_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    if also is not None:
-        condition.append(also)
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
+    condition = equal if also is None else equal & also
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

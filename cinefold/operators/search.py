@@ -5,8 +5,6 @@ whatever the case. A search without terms matches every row.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +19,9 @@ MAX_INLINE_CHARS = 1024
 
 _ANCHOR_CHARS = 4
 
+# Terms are in upper case, so none can match across a lower-case letter.
+_FIELD_SEPARATOR = "x"
+
 
 def match_searches(
     rows: DataFrame,
@@ -35,19 +36,20 @@ def match_searches(
     `rows` has a unique `id`, and `searches` has `search_id` and the search text `q`. Set `reused`
     if the result is read more than once, so that the texts are searched only the first time.
     """
-    texts = [f"_text_{field}" for field in fields]
-    upper = rows.withColumns({text: F.upper(field) for text, field in zip(texts, fields)})
+    searchable = rows.withColumn("_text", F.concat_ws(_FIELD_SEPARATOR, *map(F.upper, fields)))
     parsed = searches.select("search_id", search_terms(F.col("q")).alias("terms"))
     few = _fetch_if_few(parsed, inline_limit)
-    hits = _join_on_anchors(upper, parsed, texts) if few is None else _scan(upper, few, texts)
-    hits = hits.select("search_ids", *keep)
+    if few is None:
+        hits, search_ids = _join_on_anchors(searchable, parsed), F.array("search_id")
+    else:
+        hits, search_ids = searchable, _matching_ids(few)
     if reused:
-        hits = materialize(hits)
-    return hits.select(F.explode("search_ids").alias("search_id"), *keep)
+        hits, search_ids = materialize(hits.select(search_ids.alias("_ids"), *keep)), F.col("_ids")
+    return hits.select(F.explode(search_ids).alias("search_id"), *keep)
 
 
-def _holds_all(terms: Column, texts: Sequence[str]) -> Column:
-    return F.forall(terms, lambda term: reduce(or_, (F.col(text).contains(term) for text in texts)))
+def _holds_all(terms: Column) -> Column:
+    return F.forall(terms, lambda term: F.col("_text").contains(term))
 
 
 def _fetch_if_few(searches: DataFrame, limit: int) -> list[dict] | None:
@@ -58,25 +60,22 @@ def _fetch_if_few(searches: DataFrame, limit: int) -> list[dict] | None:
     return [search.asDict() for search in fetched]
 
 
-def _scan(rows: DataFrame, searches: list[dict], texts: Sequence[str]) -> DataFrame:
-    """Test a bounded list of searches in one pass over the rows, with no shuffle."""
+def _matching_ids(searches: list[dict]) -> Column:
+    """The ids of those of a bounded list of searches that a row matches. This needs no shuffle."""
     listed = constant(searches, "array<struct<search_id: bigint, terms: array<string>>>")
-    matching = F.filter(listed, lambda search: _holds_all(search["terms"], texts))
-    return rows.withColumn("search_ids", matching["search_id"])
+    return F.filter(listed, lambda search: _holds_all(search["terms"]))["search_id"]
 
 
-def _join_on_anchors(rows: DataFrame, searches: DataFrame, texts: Sequence[str]) -> DataFrame:
+def _join_on_anchors(rows: DataFrame, searches: DataFrame) -> DataFrame:
     """Test a search only on the rows that hold its anchor, the start of its longest term."""
     by_length = F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term")))
     longest = F.coalesce(F.array_max(by_length)["term"], F.lit(""))
     anchored = searches.withColumn("anchor", F.substring(longest, 1, _ANCHOR_CHARS))
 
-    text = F.concat_ws(" ", *texts)
     pieces = [
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
+        F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
         for size in range(1, _ANCHOR_CHARS + 1)
     ]
     anchors = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
     candidates = rows.select("id", F.explode(anchors).alias("anchor")).join(anchored, "anchor")
-    confirmed = rows.join(candidates, "id").where(_holds_all(F.col("terms"), texts))
-    return confirmed.withColumn("search_ids", F.array("search_id"))
+    return rows.join(candidates, "id").where(_holds_all(F.col("terms")))

@@ -60,7 +60,6 @@ def _table_changes(table: str, log: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class CatalogChanges:
     """Changes to several tables in one DataFrame or stream, told apart by the column `table`.
 
@@ -68,8 +67,10 @@ class CatalogChanges:
     the row, and any other op stores it whether it existed or not.
     """
 
-    rows: DataFrame
-    is_net: bool = False
+    def __init__(self, rows: DataFrame, is_net: bool = False):
+        self.rows = rows
+        self.is_net = is_net
+        self._by_table: dict[str, DataFrame] = {}
 
     @classmethod
     def from_logs(
@@ -85,8 +86,10 @@ class CatalogChanges:
 
     def of(self, table: str) -> DataFrame:
         """The changes to one table."""
-        own = self.rows.where(F.col("table") == table)
-        return own.select(*_SOURCES[table].columns, *CHANGE_COLUMNS)
+        if table not in self._by_table:
+            own = self.rows.where(F.col("table") == table)
+            self._by_table[table] = own.select(*_SOURCES[table].columns, *CHANGE_COLUMNS)
+        return self._by_table[table]
 
     def net(self, table: str) -> DataFrame:
         """The one deciding change to each edited row of a table."""

@@ -10,6 +10,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Where every partition of one side is measured to be this small, join without sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per genre and decade: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Good and quarantined rows leave one task through separate writers, without a sort.
@@ -25,6 +27,10 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site per column expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again and again. Keep their compiled code, also across
+    # the sessions that a streaming query clones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

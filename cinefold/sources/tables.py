@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.model import EDIT_LOGS, SCHEMAS
-from cinefold.operators.joins import lookup
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,15 +13,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_in_parts(spark: SparkSession, data_dir: str, name: str, parts: int) -> DataFrame:
-    """A log with the column `part`, from 0, which cuts each of its files into equal stretches.
+    """A log with the column `part`, from 0, which cuts its files into consecutive stretches.
 
     Rows lie in a log in order of arrival, so the parts show them as they came, late rows included.
     """
-    file, row = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    placed = read_table(spark, data_dir, name).select("*", file, row)
-    lengths = placed.groupBy("_file").agg(F.count("*").alias("_rows"))
-    part = F.call_function("div", F.col("_row") * parts, F.col("_rows"))
-    return lookup(placed, lengths, "_file").withColumn("part", part).drop("_file", "_row", "_rows")
+    log, row = read_table(spark, data_dir, name), F.col("_metadata.row_index")
+    longest_file = (log.select(F.max(row)).first()[0] or 0) + 1
+    return log.withColumn("part", F.call_function("div", row * parts, F.lit(longest_file)))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:

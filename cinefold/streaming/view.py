@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ class LiveView(ABC):
     def __init__(self, catalog: Catalog, store: TableStore):
         self.catalog = catalog
         self.store = store
+        self._stream = cache(self._read_logs)
 
     @abstractmethod
     def select(self, logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,10 +52,8 @@ class LiveView(ABC):
         """
         if not self.store.version:
             self.store.commit(*self.initial())
-        reader = self.store.spark.readStream.option("recursiveFileLookup", True)
-        streams = {log: reader.schema(LOG_SCHEMAS[log]).parquet((inbox / log).uri) for log in self.logs}
         pace = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        writer = self.select(streams).writeStream.foreachBatch(self.apply).trigger(**pace)
+        writer = self._stream(inbox.uri).writeStream.foreachBatch(self.apply).trigger(**pace)
         return writer.option("checkpointLocation", (self.store.folder / "progress").uri).start()
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -61,3 +61,12 @@ class LiveView(ABC):
         if number > self.store.last_batch:
             with scratch_scope():
                 self.store.commit(*self.update(batch), batch=number)
+
+    def _read_logs(self, inbox: str) -> DataFrame:
+        def read(log: str) -> DataFrame:
+            folder = Location(self.store.spark, inbox) / log
+            folder.make_folder()
+            reader = self.store.spark.readStream.schema(LOG_SCHEMAS[log])
+            return reader.parquet(folder.uri, recursiveFileLookup=True)
+
+        return self.select({log: read(log) for log in self.logs})
