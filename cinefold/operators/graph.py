@@ -53,23 +53,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return merges[0] if len(merges) == 1 else materialize(reduce(follow, reversed(merges)))
 
 
-def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each reachable `member` with its `distance` in shared groups to the `nearest` source.
-
-    Among equally near sources the smallest counts. Each step joins only the members found in the
-    step before, and their neighbours can only be new or belong to one of the last two steps.
-    """
-
-    def spread(reached: DataFrame, source: str, target: str) -> DataFrame:
-        return lookup(memberships, reached, source).groupBy(target).agg(F.min("nearest").alias("nearest"))
-
-    levels = [materialize(sources.select("member", F.col("member").alias("nearest")).distinct())]
-    while not levels[-1].isEmpty():
-        neighbours = spread(spread(levels[-1], "member", "group"), "group", "member")
-        levels.append(materialize(neighbours.join(union_all(levels[-2:]), "member", "left_anti")))
-    return union_all(level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels))
-
-
 class _Relay:
     """Sends values along edges that are partitioned and sorted once and then stay in place.
 
@@ -114,6 +97,22 @@ def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iteration
     return state
 
 
+def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each reachable `member` with its `distance` in shared groups to the `nearest` source.
+
+    Among equally near sources the smallest counts. Each step sends only from the members found in
+    the step before, whose neighbours are either new or belong to one of the last two steps.
+    """
+    nearest = F.min("nearest").alias("nearest")
+    levels = [materialize(sources.select("member", F.col("member").alias("nearest")).distinct())]
+    with _relays(memberships) as (from_members, from_groups):
+        while not levels[-1].isEmpty():
+            groups = from_members.send(levels[-1]).groupBy("group").agg(nearest)
+            neighbours = from_groups.send(groups).groupBy("member").agg(nearest)
+            levels.append(materialize(neighbours.join(union_all(levels[-2:]), "member", "left_anti")))
+    return union_all(level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels))
+
+
 def member_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `member` with its number of `groups` and its PageRank `score`. Scores sum to 1.
 

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keeping work from piling up in a few tasks."""
 
 from collections.abc import Sequence
 
@@ -27,3 +27,12 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     oversized = counts.where(F.col("count") > limit * fraction)
     hot = oversized.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return digest.isin([row.digest for row in hot]) if hot else None
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a freshly read table out to all cores, ahead of costly work on each of its rows.
+
+    A table that is read in enough pieces already, as any large one is, is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table

@@ -61,5 +61,4 @@ def api_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def api_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the films whose record breaks the published response schema."""
-    checked = check_records(build_records(read_catalog(spark, data_dir)))
-    return checked.where(~is_valid()).select("id", "errors")
+    return check_records(read_catalog(spark, data_dir)).where(~is_valid())

@@ -8,6 +8,7 @@ from cinefold.functions.arrays import or_empty
 from cinefold.functions.credits import sorted_names
 from cinefold.functions.ratings import published_rating
 from cinefold.functions.text import is_uuid
+from cinefold.operators.joins import union_all
 from cinefold.operators.rules import with_errors
 from cinefold.plans.documents.movies import named_credits, named_genre_links
 
@@ -59,11 +60,26 @@ def find_record(catalog: Catalog, film_id: str) -> DataFrame:
     )
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Add `errors`: the fields that break the published response schema."""
+def check_records(catalog: Catalog) -> DataFrame:
+    """Each film's `id` and `errors`: the fields of its record that break the response schema.
+
+    A list fails if it would hold a null name, which can be told without building it.
+    """
+    nameless = union_all(
+        [
+            named_credits(catalog).where(F.col("full_name").isNull()),
+            named_genre_links(catalog).where(F.col("name").isNull()),
+        ]
+    )
+    gaps = nameless.groupBy(F.col("film_id").alias("id")).agg(
+        F.some(F.col("genre_id").isNotNull()).alias("genres"),
+        *(F.some(F.col("role").isin(*roles)).alias(name) for name, roles in ROLE_LISTS.items()),
+    )
     broken = {
         "id": ~is_uuid(F.col("id"), any_case=True),
-        **{field: F.col(field).isNull() for field in ("title", "type", "rating")},
-        **{field: F.exists(field, lambda name: name.isNull()) for field in NAME_LISTS},
+        "title": F.col("title").isNull(),
+        "type": F.col("type").isNull(),
+        "rating": published_rating(F.col("rating")).isNull(),
+        **{name: F.col(name) for name in NAME_LISTS},
     }
-    return with_errors(records, broken)
+    return with_errors(catalog.film_work.join(gaps, "id", "left"), broken).select("id", "errors")

@@ -21,6 +21,9 @@ _SMOOTHING = 3
 # A word speaks for a genre if the genre is at least this many times commoner with it.
 _MIN_LIFT = 1.5
 
+# Scores are cut to this precision, so that the order of a sum cannot change a ranking.
+_SCORE_DECIMALS = 9
+
 # No word is empty, so this can stand in every text for the film itself.
 _EVERY_FILM = ""
 
@@ -60,6 +63,7 @@ def learn_genres(catalog: Catalog, suggestions: int) -> DataFrame:
 def score_genres(films: DataFrame, model: DataFrame, suggestions: int) -> DataFrame:
     """The likeliest genres of each film, with `rank` and `score`."""
     clues = lookup(films.select(F.col("id").alias("film_id"), _terms()), model, "term")
-    scores = clues.groupBy("film_id", "genre_id").agg((F.max("share") + F.sum("evidence")).alias("score"))
+    score = F.round(F.max("share") + F.sum("evidence"), _SCORE_DECIMALS)
+    scores = clues.groupBy("film_id", "genre_id").agg(score.alias("score"))
     ranked = top_k(scores, ["film_id"], [F.desc("score"), "genre_id"], suggestions)
     return ranked.select("film_id", "rank", "genre_id", "score")

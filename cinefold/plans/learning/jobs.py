@@ -9,6 +9,7 @@ from cinefold.catalog import Catalog
 from cinefold.functions.dates import instant
 from cinefold.functions.ratings import usable_rating
 from cinefold.job import job
+from cinefold.operators.skew import spread
 from cinefold.plans.api.requests import film_views
 from cinefold.plans.learning.genres import learn_genres, score_genres
 from cinefold.plans.learning.ratings import RatingModel, learn_ratings
@@ -78,7 +79,7 @@ def description_topics(
 
     A film whose description has no telling word has no theme. With `output_dir` the model is saved.
     """
-    films = read_table(spark, data_dir, "film_work")
+    films = spread(read_table(spark, data_dir, "film_work"), "id")
     model = learn_themes(films, themes)
     if model and output_dir:
         model.save(Location(spark, output_dir))

@@ -48,7 +48,7 @@ class RatingModel:
         films = _mean_effects(lookup(_traits(catalog), self.effects, _TRAIT, "left"), F.col("effect"))
         estimate = sum((F.col(kind) * weights[kind] for kind in TRAIT_KINDS), F.lit(weights["mean"]))
         within_range = F.greatest(F.least(estimate, F.lit(MAX_RATING)), F.lit(MIN_RATING))
-        return films.select("film_id", within_range.alias("predicted"))
+        return films.select("film_id", F.round(within_range, 3).alias("predicted"))
 
 
 def _traits(catalog: Catalog, *film_columns: str) -> DataFrame:

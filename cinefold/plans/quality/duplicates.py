@@ -9,17 +9,13 @@ from cinefold.model import CREDITS
 from cinefold.operators.graph import connected_components
 from cinefold.operators.joins import lookup
 from cinefold.operators.similarity import one_edit_pairs
+from cinefold.plans.quality.repair import seniority
 from cinefold.storage.scratch import materialize
 
 # Shorter names are too often one letter away from an unrelated name.
 MIN_NAME_CHARS = 6
 
 
-def _seniority():
-    """Orders rows by `created`, nulls last, and then by id."""
-    return F.struct(F.col("created").isNull(), "created", "id")
-
-
 def film_duplicates(catalog: Catalog) -> DataFrame:
     """Films that share clean title, year and type, with the best-credited one as `keep_id`."""
     key = ["clean_title", "year", "type"]
@@ -64,8 +60,8 @@ def same_person_links(catalog: Catalog) -> DataFrame:
     """
     credits = catalog.person_film_work.select(F.col("film_work_id").alias("film_id"), "person_id")
     credits = lookup(credits, catalog.films(), "film_id", "left_semi")
-    credits, slot = lookup(credits, _named_people(catalog.person), "person_id"), ["film_id", "name"]
-    first, last = F.min("person_id"), F.max("person_id")
+    credits = materialize(lookup(credits, _named_people(catalog.person), "person_id"))
+    slot, first, last = ["film_id", "name"], F.min("person_id"), F.max("person_id")
     stand_ins = materialize(credits.groupBy(*slot).agg(first.alias("a"), (first != last).alias("shared")))
     namesakes = lookup(credits, stand_ins.where("shared"), slot).select("a", F.col("person_id").alias("b"))
 
@@ -82,8 +78,8 @@ def person_merges(catalog: Catalog) -> DataFrame:
     """For each person `id` in a group of two or more: the group's oldest record and its size."""
     members = connected_components(same_person_links(catalog)).withColumnRenamed("node", "id")
     survivors = members.join(catalog.person, "id").groupBy("component").agg(
-        F.min_by("id", _seniority()).alias("survivor_id"),
-        F.min_by("full_name", _seniority()).alias("survivor_name"),
+        F.min_by("id", seniority()).alias("survivor_id"),
+        F.min_by("full_name", seniority()).alias("survivor_name"),
         F.count("*").alias("group_size"),
     )
     return materialize(lookup(members, survivors, "component").drop("component"))
@@ -95,7 +91,7 @@ def merged_tables(catalog: Catalog, merges: DataFrame) -> dict[str, DataFrame]:
     moves = absorbed.select(F.col("id").alias("person_id"), "survivor_id")
     credits = lookup(catalog.person_film_work, moves, "person_id", "left")
     owner = F.coalesce("survivor_id", "person_id").alias("person_id")
-    once = credits.groupBy("film_work_id", owner, "role").agg(F.min(_seniority()).alias("oldest"))
+    once = credits.groupBy("film_work_id", owner, "role").agg(F.min(seniority()).alias("oldest"))
     moved = credits.where(F.col("survivor_id").isNotNull())
     return {
         "person": catalog.person.join(absorbed, "id", "left_anti"),

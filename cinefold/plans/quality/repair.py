@@ -7,6 +7,13 @@ from cinefold.catalog import Catalog
 from cinefold.functions.text import stripped_or_null
 from cinefold.model import DEFAULT_ROLE, ROLES, LinkTable
 from cinefold.operators.joins import flag_matches, lookup
+from cinefold.storage.parallel import in_parallel
+from cinefold.storage.scratch import materialize
+
+
+def seniority() -> Column:
+    """Orders rows by `created`, nulls last, and then by `id`."""
+    return F.struct(F.col("created").isNull(), "created", "id")
 
 
 def cleaned_role(role: Column) -> Column:
@@ -19,21 +26,30 @@ def judge_links(catalog: Catalog, link: LinkTable) -> DataFrame:
     """`Catalog.links` with cleaned roles, an `outcome`, and the `kept_id` that stands for it.
 
     The outcome is 'orphan', 'bad_role', 'repeat' or 'kept'; of equal links the oldest is kept.
-    Each combination is judged once, by an aggregate, so any number of copies is no burden.
+    Missing ends and repeated combinations are found by aggregates, so copies are no burden, and
+    only those exceptions are joined back to the links.
     """
     links, key = catalog.links(link), ["film_id", "target_id", "role"]
     if link.has_role:
         links = links.withColumn("role", cleaned_role(F.col("role")))
 
-    seniority = F.struct(F.col("created").isNull(), "created", "id")
-    combinations = links.groupBy(*key).agg(F.min(seniority)["id"].alias("first_id"))
-    combinations = flag_matches(combinations, catalog.films(), "film_id", "has_film")
-    combinations = flag_matches(combinations, catalog.targets(link), "target_id", "has_target")
-    fault = F.when(~(F.col("has_film") & F.col("has_target")), "orphan").when(
-        ~F.col("role").isin(*ROLES), "bad_role"
+    def missing(end: str, known: DataFrame) -> DataFrame:
+        return links.select(end).distinct().join(known, end, "left_anti")
+
+    combinations = links.groupBy(*key).agg(F.min(seniority())["id"].alias("first_id"), F.count("*").alias("n"))
+    exceptions = (
+        missing("film_id", catalog.films()),
+        missing("target_id", catalog.targets(link)),
+        combinations.where(F.col("n") > 1).drop("n"),
     )
-    verdicts = combinations.select(
-        *key, fault.alias("fault"), F.when(fault.isNull(), F.col("first_id")).alias("kept_id")
+    no_film, no_target, repeated = in_parallel(links.sparkSession, materialize, exceptions)
+    marked = flag_matches(flag_matches(links, no_film, "film_id", "no_film"), no_target, "target_id", "no_target")
+    first_id = F.coalesce("first_id", "id")
+    outcome = (
+        F.when(F.col("no_film") | F.col("no_target"), "orphan")
+        .when(~F.col("role").isin(*ROLES), "bad_role")
+        .when(F.col("id") != first_id, "repeat")
+        .otherwise("kept")
     )
-    standing = F.when(F.col("id") == F.col("kept_id"), "kept").otherwise("repeat")
-    return lookup(links, verdicts, key).withColumn("outcome", F.coalesce("fault", standing)).drop("fault")
+    kept_id = F.when(outcome.isin("repeat", "kept"), first_id)
+    return lookup(marked, repeated, key, "left").select(*links.columns, outcome.alias("outcome"), kept_id.alias("kept_id"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.job import job
+from cinefold.operators.skew import spread
 from cinefold.plans.admin.lists import FILM_LIST
 from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.relevance.ranking import rank_films
@@ -14,7 +15,9 @@ from cinefold.storage.store import Replace, open_store
 @job
 def search_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a word index of the movie documents, with positions and document frequencies."""
-    index = build_term_index(build_movie_documents(read_catalog(spark, data_dir)))
+    catalog = read_catalog(spark, data_dir)
+    documents = build_movie_documents(catalog.with_tables(film_work=spread(catalog.film_work, "id")))
+    index = build_term_index(documents)
     store = open_store(spark, output_dir)
     store.commit(Replace("terms", index, ["field", "term", "film_id"]))
     return store.read("terms")
@@ -24,4 +27,4 @@ def search_term_index(spark: SparkSession, data_dir: str, output_dir: str | None
 def search_ranked_films(spark: SparkSession, data_dir: str, best: int = 10) -> DataFrame:
     """Return the most relevant films for each saved film search."""
     searches = FILM_LIST.own(read_table(spark, data_dir, "admin_searches"))
-    return rank_films(read_table(spark, data_dir, "film_work"), searches, best)
+    return rank_films(spread(read_table(spark, data_dir, "film_work"), "id"), searches, best)

@@ -24,4 +24,6 @@ def build_term_index(documents: DataFrame) -> DataFrame:
     key = ["field", "term", "film_id"]
     postings = materialize(terms.groupBy(*key).agg(positions))
     frequencies = postings.groupBy("field", "term").agg(F.count("*").alias("films"))
-    return lookup(postings, frequencies, ["field", "term"]).repartitionByRange(*key).sortWithinPartitions(*key)
+    shared_terms = materialize(frequencies.where(F.col("films") > 1))
+    index = lookup(postings, shared_terms, ["field", "term"], "left").fillna({"films": 1})
+    return index.repartitionByRange(*key).sortWithinPartitions(*key)

@@ -8,8 +8,9 @@ from cinefold.functions.arrays import names_where, or_empty
 from cinefold.model import CREDITS, LINK_TABLES, LinkTable
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.rules import valid_rows
-from cinefold.plans.documents.collections import MOVIES
+from cinefold.plans.documents.collections import COLLECTIONS, MOVIES, valid_entries
 from cinefold.plans.documents.movies import MOVIE_FIELDS
+from cinefold.plans.sync.index import DOCUMENT_KEY
 from cinefold.plans.upkeep.changes import CatalogChanges
 from cinefold.storage.scratch import materialize
 
@@ -79,3 +80,11 @@ def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
         F.when(stays, MOVIES.body()).alias("body"),
     )
     return compared.where((F.col("change") != "changed") | (F.size("fields") > 0))
+
+
+def reconciling_entries(catalog: Catalog, documents: DataFrame) -> DataFrame:
+    """The documents to send so that the stored ones match the catalogue; a null `body` deletes."""
+    own = documents.where(F.col("index_name").isin([collection.name for collection in COLLECTIONS]))
+    stored = own.select(*DOCUMENT_KEY, F.col("body").alias("stored"))
+    both = valid_entries(catalog).join(stored, DOCUMENT_KEY, "full")
+    return both.where(F.col("body").isNull() | ~F.col("body").eqNullSafe(F.col("stored"))).drop("stored")

@@ -13,13 +13,13 @@ from cinefold.operators.rules import with_verdict
 from cinefold.plans.documents.collections import MOVIES, PEOPLE
 from cinefold.plans.documents.people import PERSON_FIELDS, build_person_documents
 from cinefold.plans.sync import audits, feeds
-from cinefold.plans.sync.delta import movie_delta
+from cinefold.plans.sync.delta import movie_delta, reconciling_entries
 from cinefold.plans.sync.drill import observed_run
 from cinefold.plans.sync.index import DOCUMENT_KEY, SearchIndex, last_writes
 from cinefold.plans.sync.run import run_sync
 from cinefold.plans.sync.state import SyncState, watermarks_at
 from cinefold.plans.upkeep.changes import CatalogChanges
-from cinefold.sinks.bulk_files import BATCH_SIZE, write_bulk_files
+from cinefold.sinks.bulk_files import BATCH_SIZE, read_bulk_files, write_bulk_files
 from cinefold.snapshot import LAST_SYNC
 from cinefold.sources.tables import read_catalog, read_edit_logs, read_in_parts, read_table
 from cinefold.storage.scratch import materialize, output_folder
@@ -154,6 +154,18 @@ def movie_index_delta(spark: SparkSession, data_dir: str, output_dir: str | None
     return delta.drop("body")
 
 
+@job
+def index_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the bulk actions that make all three collections equal to the catalogue again.
+
+    This mends what a sync by watermark cannot see: deleted rows, new links and late commits.
+    """
+    stored = last_writes(read_table(spark, data_dir, "index_writes"))
+    folder = output_folder(spark, output_dir)
+    write_bulk_files(reconciling_entries(read_catalog(spark, data_dir), stored), folder)
+    return read_bulk_files(folder)
+
+
 @job
 def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the missing, left-over, unreadable and outdated documents of the movie index."""

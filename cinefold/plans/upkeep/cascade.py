@@ -1,37 +1,46 @@
 """Deleting films, people and genres together with their links."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.model import ENTITY_TABLES, LINK_TABLES, LinkTable
-from cinefold.operators.joins import flag_matches
+from cinefold.operators.joins import flag_matches, union_all
+from cinefold.storage.scratch import materialize
+
+
+def _ids(keys: DataFrame, table: str) -> DataFrame:
+    return keys.where(F.col("table") == table).select("id")
+
+
+def stored_only(catalog: Catalog, keys: DataFrame) -> DataFrame:
+    """Those `table` and `id` keys that name a film, person or genre of the catalogue."""
+    stored = (
+        catalog[table].select(F.lit(table).alias("table"), "id").join(_ids(keys, table), "id", "left_semi")
+        for table in ENTITY_TABLES
+    )
+    return materialize(union_all(stored))
 
 
-def mark_deleted(catalog: Catalog, ids: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def mark_deleted(catalog: Catalog, keys: DataFrame) -> dict[str, DataFrame]:
     """All five tables with the column `cause`, which is null for the rows that stay.
 
-    `ids` holds the distinct ids to delete from each of film_work, person and genre. Their rows go
-    as 'direct', and links go because of their 'film', their 'target' or 'both'. An id that its
-    table lacks deletes nothing, not even links that point to it.
+    `keys` holds the distinct `table` and `id` of the films, people and genres to delete. Their rows
+    go as 'direct', and links go because of their 'film', their 'target' or 'both'.
     """
-    stored = {table: catalog[table].select("id").join(ids[table], "id", "left_semi") for table in ids}
 
     def entity(table: str) -> DataFrame:
-        marked = flag_matches(catalog[table], ids[table], "id", "gone")
+        marked = flag_matches(catalog[table], _ids(keys, table), "id", "gone")
         return marked.withColumn("cause", F.when(F.col("gone"), "direct")).drop("gone")
 
     def links(link: LinkTable) -> DataFrame:
         marked = catalog[link.name]
         ends = {"film": ("film_work", "film_work_id"), "target": (link.target, link.target_key)}
         for end, (table, column) in ends.items():
-            marked = flag_matches(marked, stored[table].toDF(column), column, end)
+            marked = flag_matches(marked, _ids(keys, table).toDF(column), column, end)
         film, target = F.col("film"), F.col("target")
         cause = F.when(film & target, "both").when(film, "film").when(target, "target")
         return marked.withColumn("cause", cause).drop(*ends)
 
-    return {table: entity(table) for table in ENTITY_TABLES} | {
-        link.name: links(link) for link in LINK_TABLES
-    }
+    entities = {table: entity(table) for table in ENTITY_TABLES}
+    return entities | {link.name: links(link) for link in LINK_TABLES}

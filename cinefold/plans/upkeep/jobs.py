@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import or_empty
 from cinefold.job import job
-from cinefold.model import ENTITY_TABLES, LINK_TABLES
+from cinefold.model import LINK_TABLES
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.merge import net_changes
 from cinefold.operators.rules import is_valid, quarantine
-from cinefold.plans.upkeep.cascade import mark_deleted
+from cinefold.plans.quality.checks import control_totals
+from cinefold.plans.upkeep.cascade import mark_deleted, stored_only
 from cinefold.plans.upkeep.changes import CatalogChanges, touch_films
 from cinefold.plans.upkeep.forms import REFUSED, check_forms, import_forms, imported_films
 from cinefold.plans.upkeep.history import build_history
@@ -95,8 +96,8 @@ def apply_link_edits(spark: SparkSession, data_dir: str, output_dir: str | None
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the films, people and genres whose last edit is a delete, and their links with them."""
     changes = _changes(spark, data_dir, "film_edits", "name_edits").netted()
-    ids = {table: changes.net(table).where("deleted").select("id") for table in ENTITY_TABLES}
-    marked = mark_deleted(read_catalog(spark, data_dir), ids)
+    catalog = read_catalog(spark, data_dir)
+    marked = mark_deleted(catalog, stored_only(catalog, changes.rows.where("deleted")))
     store, goes = open_store(spark, output_dir), F.col("cause").isNotNull()
     store.commit(
         *(
@@ -110,6 +111,22 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+@job
+def apply_all_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the next version of the whole catalogue in one commit, and report its control totals.
+
+    All three logs are merged, films with edited links are marked as modified, and links to a film,
+    person or genre that ends up deleted go with it.
+    """
+    changes = CatalogChanges.from_logs(read_edit_logs(spark, data_dir))
+    net = changes.netted()
+    edited = net.applied_to(read_catalog(spark, data_dir))
+    marked = mark_deleted(edited, net.rows.where("deleted"))
+    links = {link.name: marked[link.name].where(F.col("cause").isNull()).drop("cause") for link in LINK_TABLES}
+    tables = edited.with_tables(film_work=touch_films(edited.film_work, changes), **links).tables()
+    return control_totals(_publish(spark, output_dir, **tables))
+
+
 @job
 def film_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every version of every film, so that the table can be read as of any instant."""

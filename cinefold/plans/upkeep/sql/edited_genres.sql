@@ -1,2 +1,2 @@
 -- uses: apply_name_edits
-SELECT id, name FROM apply_name_edits WHERE entity = 'genre'
+SELECT id, name, description, created, modified FROM apply_name_edits WHERE entity = 'genre'

@@ -4,14 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.model import EDIT_LOGS, SCHEMAS
+from cinefold.model import CATALOG_SCHEMAS, EDIT_LOGS, SCHEMAS
+from cinefold.storage.location import Location
+from cinefold.storage.store import TableStore
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared schema."""
+def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The catalogue in a folder.
+
+    A table is read from `<data_dir>/<name>.parquet`, a file or a folder, until a job publishes a
+    newer version of it with that same folder as its output. So jobs can be chained in place.
+    """
+    store = TableStore(Location(spark, data_dir))
+    return Catalog(lambda name: store.read(name) if name in store else _read_files(spark, data_dir, name))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One catalogue table or log, with its declared schema."""
+    if name in CATALOG_SCHEMAS:
+        return read_catalog(spark, data_dir)[name]
+    return _read_files(spark, data_dir, name)
+
+
 def read_in_parts(spark: SparkSession, data_dir: str, name: str, parts: int) -> DataFrame:
     """A log with the column `part`, from 0, which cuts its files into consecutive stretches.
 
@@ -22,11 +40,6 @@ def read_in_parts(spark: SparkSession, data_dir: str, name: str, parts: int) ->
     return log.withColumn("part", F.call_function("div", row * parts, F.lit(longest_file)))
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The catalogue in a folder. A table is opened when it is first used."""
-    return Catalog(lambda name: read_table(spark, data_dir, name))
-
-
 def read_edit_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three edit logs by name."""
     return {name: read_table(spark, data_dir, name) for name in EDIT_LOGS}

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold import Catalog, read_catalog
+from cinefold.plans.documents.movies import with_genre_names, with_people
+from cinefold.plans.documents.people import build_person_documents
 from cinefold.plans.intake.loads import extract_changes, load_dump
 from cinefold.plans.sync.feeds import changed_since
 from cinefold.snapshot import LAST_SYNC
+from cinefold.sources import database
 from cinefold.sources.database import Database
 from cinefold.sources.dumps import parse_dump_lines, write_dump
 from cinefold.storage.location import Location
@@ -31,16 +34,32 @@ def url(spark, original, tmp_path_factory) -> str:
     """An in-memory database inside the session's own JVM."""
     spark._jvm.System.setProperty("derby.system.home", str(tmp_path_factory.mktemp("derby")))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    for table in ("film_work", "person", "genre"):
-        original[table].write.option("createTableColumnTypes", "id VARCHAR(36)").jdbc(url, f"content.{table}")
+    for name, table in original.tables().items():
+        keys = ", ".join(f"{column} VARCHAR(36)" for column in table.columns if column.endswith("id"))
+        table.write.option("createTableColumnTypes", keys).jdbc(url, f"content.{name}")
     return url
 
 
 @pytest.mark.parametrize("readers", [1, 2, 16])
 def test_no_row_is_lost_or_doubled_however_the_reading_is_divided(spark, original, url, readers):
     catalog = Database(url, readers=readers).catalog(spark)
-    for table in ("film_work", "person", "genre"):
-        assert_same_rows(catalog[table], original[table])
+    for name, table in catalog.tables().items():
+        assert_same_rows(table, original[name])
+
+
+@pytest.mark.parametrize("listed", [2, 1000])
+def test_a_few_documents_are_fetched_by_key(spark, original, url, monkeypatch, listed):
+    monkeypatch.setattr(database, "MAX_LISTED_KEYS", listed)
+    source = Database(url).catalog(spark)
+    films, people = (changed_since(original[table], LAST_SYNC) for table in ("film_work", "person"))
+
+    def nested(catalog):
+        return with_genre_names(with_people(catalog.film_work.select("id"), catalog), catalog)
+
+    fetched = nested(source.for_films(films))
+    assert plan_of(fetched).count("*In(") == (4 if listed == 1000 else 0)
+    assert_same_rows(fetched, nested(original.for_films(films)))
+    assert_same_rows(*(build_person_documents(catalog.for_people(people)) for catalog in (source, original)))
 
 
 def test_only_changed_rows_are_fetched(spark, original, url):

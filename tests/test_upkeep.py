@@ -6,6 +6,7 @@ import pytest
 
 from cinefold import Catalog, read_catalog, read_table
 from cinefold.model import LINK_TABLES
+from cinefold.plans.documents.steps import film_directors
 from cinefold.plans.quality.checks import dangling_links, repeated_links
 from cinefold.plans.quality.jobs import link_table_repair, merge_duplicate_people
 from cinefold.plans.quality.repair import judge_links
@@ -71,6 +72,14 @@ def test_applying_the_logs_again_changes_nothing(spark, awkward_dir):
         assert_same_rows(twice, once[name])
 
 
+def test_jobs_chain_in_place_and_leave_the_original_files(spark, tmp_path):
+    rename = edit(1, 5, entity="person", entity_id=person(3), name="Cyrus")
+    data_dir = write_tables(tmp_path, **four_films(), name_edits=[rename])
+    jobs.apply_name_edits(spark, data_dir, output_dir=data_dir)
+    assert film_directors(spark, data_dir).where("director = 'Cyrus'").count() == 1
+    assert sql_rows(data_dir, "FROM person WHERE full_name = 'Cy'")
+
+
 def test_removing_its_last_link_still_touches_a_film(spark, tmp_path):
     removal = edit(1, 5, "delete", link_table="person_film_work", link_id="c000009", film_id=film(4))
     data_dir = write_tables(tmp_path / "data", **four_films(), link_edits=[removal])
