@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from cinefold.model import CATALOG_SCHEMAS, LABEL_COLUMNS, LinkTable
 from cinefold.operators.joins import lookup
+from cinefold.storage.scratch import materialize
+
+# The credits of about this many films or people can still be broadcast.
+FEW_KEYS = 30_000
 
 
 def _table(name: str) -> property:
@@ -79,11 +83,18 @@ class Catalog:
         known = self[link.target].select(F.col("id").alias(link.target_key))
         return lookup(links, known, link.target_key, "left_semi").distinct()
 
+    def rows_with(self, table: str, column: str, values: DataFrame) -> DataFrame:
+        """A table's rows whose `column` is among `values`, a single column without repeats.
+
+        All narrowing goes through here, so a catalogue with a better way to find rows overrides it.
+        """
+        return lookup(self[table], values.toDF(column), column, "left_semi")
+
     def for_films(self, keys: DataFrame) -> Catalog:
         """Only the films whose `id` is in `keys`, and only their links.
 
-        Catalyst does not push a join below an aggregate, so jobs that need a few documents narrow
-        the links here, before anything is nested. `keys` must not repeat an id.
+        Catalyst does not push a join below an aggregate, so jobs that need some of the documents
+        narrow the links here, before anything is nested.
         """
         return self._narrowed(
             keys, film_work="id", person_film_work="film_work_id", genre_film_work="film_work_id"
@@ -93,15 +104,30 @@ class Catalog:
         """Only the people whose `id` is in `keys`, and only their credits."""
         return self._narrowed(keys, person="id", person_film_work="person_id")
 
+    def around_films(self, keys: DataFrame) -> Catalog:
+        """`for_films` for incremental work: if the films are few, also only their people."""
+        return self._with_far_ends(self.for_films(keys), keys, "person", "person_id")
+
+    def around_people(self, keys: DataFrame) -> Catalog:
+        """`for_people` for incremental work: if the people are few, also only their films."""
+        return self._with_far_ends(self.for_people(keys), keys, "film_work", "film_work_id")
+
     def _narrowed(self, keys: DataFrame, **key_columns: str) -> Catalog:
         def open_table(name: str) -> DataFrame:
-            if name not in key_columns:
-                return self[name]
-            column = key_columns[name]
-            return lookup(self[name], keys.select(F.col("id").alias(column)), column, "left_semi")
+            if name in key_columns:
+                return self.rows_with(name, key_columns[name], keys.select("id"))
+            return self[name]
 
         return Catalog(open_table)
 
+    def _with_far_ends(self, narrowed: Catalog, keys: DataFrame, table: str, end: str) -> Catalog:
+        """Write the credits out, so Spark sees how few they are and shuffles no whole table."""
+        if keys.count() > FEW_KEYS:
+            return narrowed
+        credits = materialize(narrowed.person_film_work)
+        far_ends = self.rows_with(table, "id", credits.select(end).distinct())
+        return narrowed.with_tables(person_film_work=credits, **{table: far_ends})
+
 
 def as_link_table(links: DataFrame, link: LinkTable, *extra: str) -> DataFrame:
     """Turn rows in the layout of `Catalog.links` back into the link table's own columns."""

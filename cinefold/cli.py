@@ -66,7 +66,9 @@ def sync(
     return index.written_after(before).groupBy("index_name").count()
 
 
-def extract(spark: SparkSession, source: str, output_dir: str, since: datetime | None = None) -> DataFrame:
+def extract(
+    spark: SparkSession, source: str, output_dir: str, since: datetime | None = None
+) -> DataFrame:
     """Copy the changed films, people and genres from a JDBC URL into typed tables."""
     return extract_changes(_open_source(spark, source), open_store(spark, output_dir), since)
 
@@ -117,11 +119,15 @@ def build_parser() -> argparse.ArgumentParser:
     own = {command.__name__: command for command in (sync, extract, dump, load, compact)}
     for name, command in (own | all_jobs()).items():
         description = inspect.getdoc(command)
-        options = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        options = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         options.set_defaults(command=command)
         for parameter in _parameters(command):
             _add_option(options, parameter)
-        options.add_argument("--save-result", metavar="DIR", help="write the result here as Parquet")
+        options.add_argument(
+            "--save-result", metavar="DIR", help="write the result here as Parquet"
+        )
     return parser
 
 

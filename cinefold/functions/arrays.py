@@ -1,7 +1,7 @@
 """Expressions that build and default lists."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,41 @@ def sorted_set(value: Column | str) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names, ascending, whose condition is true. A null condition is not."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    return F.array_compact(
+        F.array(*(F.when(conditions[name], name) for name in sorted(conditions)))
+    )
 
 
 def constant(values: list, data_type: str) -> Column:
     """A small Python list as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once per row.
+
+    Catalyst may copy a column's expression into a lambda that uses it, where it would be computed
+    again for every element of the list.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def grouped_by(entries: Column, field: str) -> Column:
+    """Sort a list of structs and cut it into one list per value of their first field, `field`.
+
+    That field must not be null. For groups within one row this is much cheaper than an aggregate.
+    """
+
+    def cut(ordered: Column) -> Column:
+        def is_border(index: Column) -> Column:
+            return ~F.get(ordered, index)[field].eqNullSafe(F.get(ordered, index - 1)[field])
+
+        def between(borders: Column) -> Column:
+            ends = F.slice(borders, 2, F.size(borders))
+            return F.transform(
+                ends, lambda end, i: F.slice(ordered, borders[i] + 1, end - borders[i])
+            )
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_border), between)
+
+    return let(F.sort_array(entries), cut)

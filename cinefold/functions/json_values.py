@@ -29,7 +29,9 @@ def json_object(keys: Sequence[str], number: str | None = None) -> Column:
     size, written = F.abs(number), F.col(number).cast("string")
     finite = F.when(size < float("inf"), F.col(number)).alias(number)
     line = to_json_line(F.struct(*(finite if key == number else key for key in keys)))
-    in_full = F.regexp_replace(written.try_cast("decimal(38, 22)").cast("string"), r"(?<=[0-9])0+\z", "")
+    in_full = F.regexp_replace(
+        written.try_cast("decimal(38, 22)").cast("string"), r"(?<=[0-9])0+\z", ""
+    )
     label = F.lit(f'"{number}":')
     respelled = F.replace(line, F.concat(label, written), F.concat(label, in_full))
     return F.when((size >= 1e-6) & (size < 1e16) & written.contains("E"), respelled).otherwise(line)

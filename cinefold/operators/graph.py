@@ -48,7 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = offers.groupBy("a").agg(F.max("standing")["a"]).toDF("node", "component")
         merged = materialize(follow(choices, choices))
         merges.append(merged)
-        moved = lookup(lookup(edges, merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
+        moved = lookup(
+            lookup(edges, merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b"
+        )
         edges = both_ways(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
     return merges[0] if len(merges) == 1 else materialize(reduce(follow, reversed(merges)))
 
@@ -89,7 +91,9 @@ def _relays(memberships: DataFrame) -> Iterator[tuple[_Relay, _Relay]]:
             relay.edges.unpersist()
 
 
-def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
+def _iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int
+) -> DataFrame:
     for done in range(1, iterations + 1):
         state = step(state)
         if done % _STEPS_BETWEEN_WRITES == 0 or done == iterations:
@@ -109,8 +113,12 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         while not levels[-1].isEmpty():
             groups = from_members.send(levels[-1]).groupBy("group").agg(nearest)
             neighbours = from_groups.send(groups).groupBy("member").agg(nearest)
-            levels.append(materialize(neighbours.join(union_all(levels[-2:]), "member", "left_anti")))
-    return union_all(level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels))
+            levels.append(
+                materialize(neighbours.join(union_all(levels[-2:]), "member", "left_anti"))
+            )
+    return union_all(
+        level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels)
+    )
 
 
 def member_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -121,11 +129,15 @@ def member_rank(memberships: DataFrame, iterations: int, damping: float) -> Data
     """
 
     def numbered(side: str) -> DataFrame:
-        sized = memberships.groupBy(F.col(side).alias(f"{side}_id")).agg(F.count("*").alias(f"{side}_degree"))
+        sized = memberships.groupBy(F.col(side).alias(f"{side}_id")).agg(
+            F.count("*").alias(f"{side}_degree")
+        )
         return materialize(sized.withColumn(side, F.monotonically_increasing_id()))
 
     members, groups = numbered("member"), numbered("group")
-    edges = lookup(memberships.select("member", "group").toDF("member_id", "group_id"), members, "member_id")
+    edges = lookup(
+        memberships.select("member", "group").toDF("member_id", "group_id"), members, "member_id"
+    )
     edges = materialize(lookup(edges, groups, "group_id").drop("member_id", "group_id"))
     equal_share = 1 / max(members.count(), 1)
     received = F.sum(F.col("score") / F.col("group_degree"))
@@ -138,7 +150,9 @@ def member_rank(memberships: DataFrame, iterations: int, damping: float) -> Data
             pooled = from_members.send(scores).groupBy("group").agg(to_group)
             return from_groups.send(pooled).groupBy("member").agg(to_member)
 
-        scores = _iterate(members.select("member", F.lit(equal_share).alias("score")), step, iterations)
+        scores = _iterate(
+            members.select("member", F.lit(equal_share).alias("score")), step, iterations
+        )
     return members.join(scores, "member").select(
         F.col("member_id").alias("member"), F.col("member_degree").alias("groups"), "score"
     )
@@ -152,7 +166,9 @@ def propagate_labels(memberships: DataFrame, iterations: int) -> DataFrame:
 
     def vote(ballots: DataFrame, voter: str) -> DataFrame:
         tally = ballots.groupBy(voter, "label").count()
-        return tally.groupBy(voter).agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
+        return tally.groupBy(voter).agg(
+            F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+        )
 
     with _relays(memberships) as (from_members, from_groups):
 

@@ -11,7 +11,9 @@ from cinefold.operators.joins import union_all
 from cinefold.operators.ordering import per_group
 
 
-def merge_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
+def merge_intervals(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta
+) -> DataFrame:
     """Merge each key's intervals that overlap or lie at most `gap` apart, summing other columns.
 
     A key's intervals go through one window, so reduce raw events to a row per period first.
@@ -21,14 +23,20 @@ def merge_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str,
     opens = reach.isNull() | (F.col(start) > shifted(reach, gap))
     opened = rows.withColumn("_opened_at", F.when(opens, F.col(start)))
     runs = opened.withColumn(start, F.max("_opened_at").over(ordered))
-    sums = (F.sum(column).alias(column) for column in rows.columns if column not in (*keys, start, end))
+    sums = (
+        F.sum(column).alias(column) for column in rows.columns if column not in (*keys, start, end)
+    )
     return runs.groupBy(*keys, start).agg(F.max(end).alias(end), *sums)
 
 
-def count_before(marks: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+def count_before(
+    marks: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
     """Add to each mark the number of events with its keys whose `time` is strictly earlier."""
     weights = events.groupBy(*keys, time).agg(F.count("*").alias("_events"))
     timeline = union_all([marks.withColumn("_events", F.lit(0)), weights])
     order = [time, "_events", *(column for column in marks.columns if column not in (*keys, time))]
-    summed = per_group(timeline, keys, lambda rows, groups: groups.running_sum(rows, order, "_events", name))
+    summed = per_group(
+        timeline, keys, lambda rows, groups: groups.running_sum(rows, order, "_events", name)
+    )
     return summed.where(F.col("_events") == 0).drop("_events")

@@ -54,10 +54,3 @@ def saved_rows(table: DataFrame, net: DataFrame) -> DataFrame:
 def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
     """The table after net changes. While their keys fit a broadcast, it is never shuffled."""
     return table.join(net.select("id"), "id", "left_anti").unionByName(saved_rows(table, net))
-
-
-def overlay_changes(table: DataFrame, net: DataFrame) -> DataFrame:
-    """`apply_changes` without `created` and `modified`, which saves a scan and a join."""
-    columns = [column for column in net.columns if column not in CHANGE_COLUMNS]
-    untouched = table.select(*columns).join(net.select("id"), "id", "left_anti")
-    return untouched.unionByName(net.where(~F.col("deleted")).select(*columns))

@@ -51,7 +51,9 @@ def enumerate_rows(rows: DataFrame, order: Order, name: str = "position") -> tup
     return numbered.drop("_row", "_slice"), sum(sizes.values())
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank"
+) -> DataFrame:
     """The first `k` rows of every group in `order`, numbered from 1.
 
     Every input partition keeps only its own best `k` of a group before the shuffle, so the size of
@@ -135,7 +137,9 @@ class SlicedGroups:
     def _sum_of_earlier_slices(self) -> Column:
         return F.sum("_summary").over(_so_far(self._across_slices)) - F.col("_summary")
 
-    def _with_carry(self, rows: DataFrame, order: Order, summary: Column, carry: Column) -> DataFrame:
+    def _with_carry(
+        self, rows: DataFrame, order: Order, summary: Column, carry: Column
+    ) -> DataFrame:
         sliced = _sorted_slices(rows, [*self.keys, *order])
         pieces = sliced.groupBy(*self._piece).agg(
             F.min("_row").alias("_first"), summary.alias("_summary")
@@ -165,7 +169,6 @@ def per_group(
     hot = hot_key_test(rows if sized_like is None else sized_like, keys)
     if hot is None:
         return steps(rows, WholeGroups(keys))
-    rows = materialize(rows)
     ordinary = steps(rows.where(~hot), WholeGroups(keys))
     return ordinary.unionByName(steps(rows.where(hot), SlicedGroups(keys)))
 

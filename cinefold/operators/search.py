@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.arrays import constant
+from cinefold.functions.arrays import constant, let
 from cinefold.functions.text import search_terms
 from cinefold.storage.scratch import materialize
 
@@ -48,8 +48,8 @@ def match_searches(
     return hits.select(F.explode(search_ids).alias("search_id"), *keep)
 
 
-def _holds_all(terms: Column) -> Column:
-    return F.forall(terms, lambda term: F.col("_text").contains(term))
+def _holds_all(text: Column, terms: Column) -> Column:
+    return F.forall(terms, lambda term: text.contains(term))
 
 
 def _fetch_if_few(searches: DataFrame, limit: int) -> list[dict] | None:
@@ -63,7 +63,11 @@ def _fetch_if_few(searches: DataFrame, limit: int) -> list[dict] | None:
 def _matching_ids(searches: list[dict]) -> Column:
     """The ids of those of a bounded list of searches that a row matches. This needs no shuffle."""
     listed = constant(searches, "array<struct<search_id: bigint, terms: array<string>>>")
-    return F.filter(listed, lambda search: _holds_all(search["terms"]))["search_id"]
+
+    def matching(text: Column) -> Column:
+        return F.filter(listed, lambda search: _holds_all(text, search["terms"]))["search_id"]
+
+    return let(F.col("_text"), matching)
 
 
 def _join_on_anchors(rows: DataFrame, searches: DataFrame) -> DataFrame:
@@ -78,4 +82,4 @@ def _join_on_anchors(rows: DataFrame, searches: DataFrame) -> DataFrame:
     ]
     anchors = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
     candidates = rows.select("id", F.explode(anchors).alias("anchor")).join(anchored, "anchor")
-    return rows.join(candidates, "id").where(_holds_all(F.col("terms")))
+    return rows.join(candidates, "id").where(_holds_all(F.col("_text"), F.col("terms")))

@@ -23,7 +23,9 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     value, place = F.col(text), F.col("place")
     shortened = F.when(place == 0, value).otherwise(F.overlay(value, F.lit(""), place, 1))
     places = rows.select(text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"))
-    filed = places.select(F.xxhash64(shortened).alias("file"), "place", F.xxhash64(text).alias("hash"))
+    filed = places.select(
+        F.xxhash64(shortened).alias("file"), "place", F.xxhash64(text).alias("hash")
+    )
 
     others = filed.toDF("file", "other_place", "other_hash")
     replaced = (place == F.col("other_place")) & (F.col("hash") < F.col("other_hash"))
@@ -48,7 +50,9 @@ def similar_sets(
     many sets brings no pairs together, though it counts once a pair is checked.
     """
     members = rows.select(F.col(owner).alias("set"), F.col(element).alias("element"))
-    sizes = members.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    sizes = (
+        members.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    )
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     described = lookup(lookup(members, frequencies, "element"), sizes, "set")
     ordered = number_rows(described, ["set"], ["frequency", "element"], "place", sized_like=members)
@@ -75,7 +79,7 @@ def similar_sets(
     probes = lookup(candidates.distinct(), elements, "set")
     hits = lookup(probes, elements.toDF("other", "element"), ["other", "element"], "left_semi")
     shared = F.count("*")
-    pairs = hits.groupBy(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).agg(
-        shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity")
-    )
+    pairs = hits.groupBy(
+        F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")
+    ).agg(shared.alias("shared"), (shared / (F.max("sizes") - shared)).alias("similarity"))
     return pairs.where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))

@@ -32,14 +32,18 @@ def passes_film_filters() -> Column:
 def filter_counts(films: DataFrame, today: date) -> DataFrame:
     """The number of `films` of each `type` behind each `date_filter`, 'any' included."""
     periods = {"any": F.lit(True)} | named_periods(F.col("creation_date"), F.lit(today))
-    counts = films.groupBy("type").agg(*(F.count_if(test).alias(name) for name, test in periods.items()))
+    counts = films.groupBy("type").agg(
+        *(F.count_if(test).alias(name) for name, test in periods.items())
+    )
     return counts.unpivot("type", list(periods), "date_filter", "films")
 
 
 def name_choices(catalog: Catalog) -> DataFrame:
     """The distinct person and genre names, numbered in order, with their number of `entries`."""
     names = union_all(
-        catalog[entity].select(F.lit(entity).alias("entity"), F.col(LABEL_COLUMNS[entity]).alias("name"))
+        catalog[entity].select(
+            F.lit(entity).alias("entity"), F.col(LABEL_COLUMNS[entity]).alias("name")
+        )
         for entity in ("person", "genre")
     )
     counted = names.groupBy("entity", "name").agg(F.count("*").alias("entries"))

@@ -69,7 +69,9 @@ def _view_order(sortable: Sequence[str]) -> list[Column]:
     return [*order, F.desc("id")]
 
 
-def asked_pages(entries: DataFrame, shown: Sequence[str], page_size: int = LIST_PAGE_SIZE) -> DataFrame:
+def asked_pages(
+    entries: DataFrame, shown: Sequence[str], page_size: int = LIST_PAGE_SIZE
+) -> DataFrame:
     """Cut each view's page out of its entries, with their `position` and the list's `total`.
 
     Most views ask for an early page, which top-k finds without shuffling the list. Only a deep

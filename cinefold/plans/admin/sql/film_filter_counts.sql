@@ -1,4 +1,5 @@
-SELECT type, date_filter, count(*) FILTER (first IS NULL OR creation_date BETWEEN first AND last) AS films
+SELECT type, date_filter,
+       count(*) FILTER (first IS NULL OR creation_date BETWEEN first AND last) AS films
 FROM film_work, (VALUES
     ('any', NULL, NULL),
     ('today', DATE '2024-06-20', DATE '2024-06-20'),

@@ -40,7 +40,9 @@ def date_filtered_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def name_filtered_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the whole list of every saved view that filters people or genres by exact name."""
-    return union_all(_views_using(spark, data_dir, listing, "name_filter") for listing in NAME_LISTINGS)
+    return union_all(
+        _views_using(spark, data_dir, listing, "name_filter") for listing in NAME_LISTINGS
+    )
 
 
 @job
@@ -49,4 +51,6 @@ def list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, views = read_catalog(spark, data_dir), read_table(spark, data_dir, "admin_searches")
     entries = union_all(listing.entries(catalog, views) for listing in (FILM_LIST, *NAME_LISTINGS))
     lengths = entries.groupBy("search_id").agg(F.count("*").alias("total"))
-    return views.select("search_id", "entity").join(lengths, "search_id", "left").fillna({"total": 0})
+    return (
+        views.select("search_id", "entity").join(lengths, "search_id", "left").fillna({"total": 0})
+    )

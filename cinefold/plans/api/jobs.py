@@ -13,7 +13,9 @@ from cinefold.storage.scratch import materialize, output_folder
 
 
 @job
-def api_movie_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def api_movie_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish every film's API record as JSON."""
     records = build_records(read_catalog(spark, data_dir))
     return publish_json(records, output_folder(spark, output_dir))

@@ -27,7 +27,9 @@ def _per_page(rows: DataFrame, count: int, page_size: int, *contents) -> DataFra
         pages = rows.groupBy("page").agg(*contents)
     else:
         pages = rows.agg(F.lit(1).cast("long").alias("page"), *contents)
-    around = (value.alias(name) for name, value in envelope(F.col("page"), count, page_size).items())
+    around = (
+        value.alias(name) for name, value in envelope(F.col("page"), count, page_size).items()
+    )
     return pages.select("page", *around, *pages.columns[1:])
 
 
@@ -68,6 +70,6 @@ def one_page(catalog: Catalog, page: str | None = None, page_size: int = PAGE_SI
         ids = films.select("id").orderBy("id").offset((number - 1) * page_size).limit(page_size)
     else:
         ids = paged_ids(films, page_size)[0].where(F.col("page") == number)
-    records = build_records(catalog.for_films(materialize(ids.select("id"))))
+    records = build_records(catalog.around_films(materialize(ids.select("id"))))
     on_page = records.withColumn("page", F.lit(number).cast("long"))
     return _per_page(on_page, count, page_size, _results(records)).where(F.lit(number is not None))

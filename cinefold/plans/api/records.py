@@ -17,16 +17,22 @@ ROLE_LISTS = {"actors": ("actor",), "directors": ("director",), "writers": ("sce
 NAME_LISTS = ("genres", *ROLE_LISTS)
 
 
-def with_role_lists(films: DataFrame, catalog: Catalog, lists: dict[str, tuple[str, ...]]) -> DataFrame:
+def with_role_lists(
+    films: DataFrame, catalog: Catalog, lists: dict[str, tuple[str, ...]]
+) -> DataFrame:
     """Add lists of names with one entry per credit, so repeats and namesakes show twice."""
     credits = named_credits(catalog, [role for roles in lists.values() for role in roles])
     entry = F.struct(F.col("full_name").alias("name"), "role")
-    nested = credits.groupBy(F.col("film_id").alias("id")).agg(F.collect_list(entry).alias("credits"))
+    nested = credits.groupBy(F.col("film_id").alias("id")).agg(
+        F.collect_list(entry).alias("credits")
+    )
     names = {name: sorted_names(or_empty("credits"), roles) for name, roles in lists.items()}
     return films.join(nested, "id", "left").withColumns(names).drop("credits")
 
 
-def build_records(catalog: Catalog, writer_roles: tuple[str, ...] = ROLE_LISTS["writers"]) -> DataFrame:
+def build_records(
+    catalog: Catalog, writer_roles: tuple[str, ...] = ROLE_LISTS["writers"]
+) -> DataFrame:
     """The ten-field record of every film. Lists are in code point order, null names last."""
     films = catalog.film_work.select(
         "id",

@@ -50,7 +50,9 @@ def requested_ids(requests: DataFrame) -> DataFrame:
     return ids.where(is_uuid(F.col("id")))
 
 
-def answer_list_requests(requests: DataFrame, films: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def answer_list_requests(
+    requests: DataFrame, films: DataFrame, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """The `status` of each list request and, where that is 200, the page that it gets."""
     directory, pages = page_directory(films, page_size)
     asked = requests.where(F.col("url_path") == LIST_PATH).select(

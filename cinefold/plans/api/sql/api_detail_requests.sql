@@ -1,7 +1,8 @@
 -- uses: api_movie_records
 WITH asked AS (
     SELECT DISTINCT request_id, http_method, split_part(url_path, '/', 5) AS key,
-           regexp_full_match(key, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}') AS well_formed
+           regexp_full_match(key,
+               '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}') AS well_formed
     FROM api_requests
     WHERE regexp_full_match(url_path, '/api/v1/movies/[^/]+/')
 )

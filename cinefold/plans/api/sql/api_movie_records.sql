@@ -1,5 +1,6 @@
 WITH names AS (
-    SELECT c.film_work_id AS film_id, c.role, list(p.full_name ORDER BY p.full_name NULLS LAST) AS names
+    SELECT c.film_work_id AS film_id, c.role,
+           list(p.full_name ORDER BY p.full_name NULLS LAST) AS names
     FROM person_film_work c
     JOIN person p ON p.id = c.person_id
     GROUP BY c.film_work_id, c.role
@@ -9,6 +10,8 @@ SELECT id, title, description, creation_date, nullif(rating, 0) AS rating, type,
                  FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
                  WHERE l.film_work_id = f.id), []) AS genres,
        coalesce((SELECT names FROM names WHERE film_id = f.id AND role = 'actor'), []) AS actors,
-       coalesce((SELECT names FROM names WHERE film_id = f.id AND role = 'director'), []) AS directors,
-       coalesce((SELECT names FROM names WHERE film_id = f.id AND role = 'scenarist'), []) AS writers
+       coalesce((SELECT names FROM names WHERE film_id = f.id AND role = 'director'),
+           []) AS directors,
+       coalesce((SELECT names FROM names WHERE film_id = f.id AND role = 'scenarist'),
+           []) AS writers
 FROM film_work f

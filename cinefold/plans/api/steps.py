@@ -35,7 +35,9 @@ def requested_film_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def credits_in_roles(spark: SparkSession, data_dir: str, roles: tuple[str, ...] = ROLES) -> DataFrame:
+def credits_in_roles(
+    spark: SparkSession, data_dir: str, roles: tuple[str, ...] = ROLES
+) -> DataFrame:
     """List the people who hold one of the given roles on each film."""
     return named_credits(read_catalog(spark, data_dir), roles)
 

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import or_empty
+from cinefold.functions.dates import is_after
 from cinefold.job import job
 from cinefold.operators.joins import union_all
 from cinefold.operators.rules import is_valid, quarantine
@@ -16,8 +18,6 @@ from cinefold.plans.documents.collections import (
     RATING_FIELD,
     valid_entries,
 )
-from cinefold.functions.arrays import or_empty
-from cinefold.functions.dates import is_after
 from cinefold.plans.documents.flat import credit_columns, flatten_films, genre_columns
 from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.documents.people import build_person_document_parts, build_person_documents
@@ -41,20 +41,24 @@ def _publish(store: TableStore, name: str, checked: DataFrame, key: list[str]) -
 
 @job
 def movie_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one nested search document per film, and quarantine those without title or director."""
+    """Publish one nested search document per film, and quarantine the invalid ones."""
     checked = MOVIES.check(build_movie_documents(read_catalog(spark, data_dir)))
     return _publish(open_store(spark, output_dir), MOVIES.name, checked, ["id"])
 
 
 @job
-def person_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def person_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each person's films per role, and quarantine documents without name or role."""
     checked = PEOPLE.check(build_person_documents(read_catalog(spark, data_dir)))
     return _publish(open_store(spark, output_dir), PEOPLE.name, checked, ["id", "role"])
 
 
 @job
-def person_document_parts(spark: SparkSession, data_dir: str, films_per_part: int = 400) -> DataFrame:
+def person_document_parts(
+    spark: SparkSession, data_dir: str, films_per_part: int = 400
+) -> DataFrame:
     """Cut the person documents into parts of bounded size, however many films a person has."""
     return build_person_document_parts(read_catalog(spark, data_dir), films_per_part)
 
@@ -95,7 +99,9 @@ def bulk_delivery(
 
 
 @job
-def document_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def document_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load logged JSON documents into typed tables, and name the fields that break each schema."""
     store = open_store(spark, output_dir)
     load_documents(read_table(spark, data_dir, "index_writes"), store)

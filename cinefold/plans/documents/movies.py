@@ -48,7 +48,9 @@ def named_genre_links(catalog: Catalog) -> DataFrame:
     return lookup(links, catalog.genre.select(F.col("id").alias("genre_id"), "name"), "genre_id")
 
 
-def with_people(films: DataFrame, catalog: Catalog, roles: Sequence[str] | None = None) -> DataFrame:
+def with_people(
+    films: DataFrame, catalog: Catalog, roles: Sequence[str] | None = None
+) -> DataFrame:
     """Add `people`: each film's distinct `{id, name, role}` credits, ordered by person id."""
     by_film = named_credits(catalog, roles).groupBy(F.col("film_id").alias("id"))
     nested = films.join(by_film.agg(sorted_set(credit_entry()).alias("people")), "id", "left")
@@ -62,7 +64,9 @@ def with_genre_names(films: DataFrame, catalog: Catalog, keep_null: bool = False
     as in indexes that were filled by an outer join.
     """
     by_film = named_genre_links(catalog).groupBy(F.col("film_id").alias("id"))
-    names = by_film.agg(sorted_set("name").alias("genre"), F.every(F.isnotnull("name")).alias("named"))
+    names = by_film.agg(
+        sorted_set("name").alias("genre"), F.every(F.isnotnull("name")).alias("named")
+    )
     genre = or_empty("genre")
     if keep_null:
         genre = F.when(F.col("named"), genre).otherwise(F.concat(genre, F.array(F.lit(None))))
@@ -79,7 +83,9 @@ def build_movie_documents(
     Of several directors, the one with the greatest id is named. Credits in other roles are left
     out before they are shuffled.
     """
-    films = catalog.film_work.select("id", "title", "description", F.col("rating").alias("imdb_rating"))
+    films = catalog.film_work.select(
+        "id", "title", "description", F.col("rating").alias("imdb_rating")
+    )
     films = with_people(films, catalog, ["actor", "director", *writer_roles])
     films = with_genre_names(films, catalog, keep_null_genre)
     people = F.col("people")

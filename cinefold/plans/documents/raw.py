@@ -49,7 +49,8 @@ def parse_documents(writes: DataFrame, collection: Collection) -> DataFrame:
     parsed = writes.withColumn("members", parse_object(F.col("body"))).withColumn(
         "kinds",
         F.map_from_arrays(
-            F.lit(list(fields)), F.transform(F.lit(list(fields)), lambda key: json_kind(members[key]))
+            F.lit(list(fields)),
+            F.transform(F.lit(list(fields)), lambda key: json_kind(members[key])),
         ),
     )
     failing = names_where({field: ~_acceptable(field, collection) for field in fields})
@@ -73,11 +74,16 @@ def load_documents(index_writes: DataFrame, store: TableStore) -> None:
 
     Writes to a collection that does not exist go to the quarantine of 'unknown'.
     """
-    writes, name = index_writes.select("write_id", "index_name", "body").distinct(), F.col("index_name")
+    writes, name = (
+        index_writes.select("write_id", "index_name", "body").distinct(),
+        F.col("index_name"),
+    )
 
     def load(collection: Collection) -> Replace:
         checked = parse_documents(writes.where(name == collection.name), collection)
-        return Replace(collection.name, checked, aside=quarantine(refused_table(collection.name), "body"))
+        return Replace(
+            collection.name, checked, aside=quarantine(refused_table(collection.name), "body")
+        )
 
     strays = writes.where(~name.isin([collection.name for collection in COLLECTIONS]))
     strays = strays.withColumn("errors", F.array(F.lit("index")))

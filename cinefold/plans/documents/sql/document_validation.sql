@@ -1,6 +1,7 @@
 WITH writes AS (
     SELECT DISTINCT write_id, index_name,
-           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
+           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT'
+               THEN body END END AS doc
     FROM index_writes
 ), rules(index_name, field, needs) AS (
     VALUES ('movies', 'id', 'uuid'), ('movies', 'title', 'text'), ('movies', 'director', 'text'),

@@ -10,7 +10,12 @@ from cinefold.functions.credits import credit_entry, last_director, people_in_ro
 from cinefold.functions.json_values import to_json_line
 from cinefold.job import job
 from cinefold.plans.documents.collections import GENRES, MOVIES, PEOPLE, build_genre_documents
-from cinefold.plans.documents.flat import credit_columns, flatten_films, flatten_people, genre_columns
+from cinefold.plans.documents.flat import (
+    credit_columns,
+    flatten_films,
+    flatten_people,
+    genre_columns,
+)
 from cinefold.plans.documents.movies import (
     INDEXED_WRITER_ROLES,
     build_movie_documents,
@@ -85,7 +90,9 @@ def film_role_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_role_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every film's actors and writers to their names, position by position."""
     return film_role_lists(spark, data_dir).select(
-        "id", F.col("actors.name").alias("actors_names"), F.col("writers.name").alias("writers_names")
+        "id",
+        F.col("actors.name").alias("actors_names"),
+        F.col("writers.name").alias("writers_names"),
     )
 
 
@@ -100,7 +107,9 @@ def film_role_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def film_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the one director that every film's document shows."""
-    return film_people(spark, data_dir).select("id", last_director(F.col("people")).alias("director"))
+    return film_people(spark, data_dir).select(
+        "id", last_director(F.col("people")).alias("director")
+    )
 
 
 @job

@@ -39,17 +39,27 @@ def learn_genres(catalog: Catalog, suggestions: int) -> DataFrame:
     The `suggestions` commonest genres are listed for every film. No genre without evidence can
     score above them, so the other genres need no rows.
     """
-    labels = catalog.pairs(GENRE_LINKS).groupBy("film_id").agg(F.collect_list("genre_id").alias("genres"))
+    labels = (
+        catalog.pairs(GENRE_LINKS)
+        .groupBy("film_id")
+        .agg(F.collect_list("genre_id").alias("genres"))
+    )
     labelled = catalog.films("title", "description").join(labels, "film_id")
-    genre_or_total = F.explode(F.array_append("genres", F.lit(None).cast("string"))).alias("genre_id")
+    genre_or_total = F.explode(
+        F.array_append("genres", F.lit(None).cast("string"))
+    ).alias("genre_id")
     occurrences = labelled.select(_terms(), "genres").select("term", genre_or_total)
     counts = materialize(occurrences.groupBy("term", "genre_id").agg(F.count("*").alias("films")))
 
     totals = counts.where(F.col("genre_id").isNull()).select("term", F.col("films").alias("total"))
     mixes = counts.where(F.col("genre_id").isNotNull()).join(totals, "term")
     films, total, share = F.col("films"), F.col("total"), F.col("share")
-    shares = mixes.where(F.col("term") == _EVERY_FILM).select("genre_id", (films / total).alias("share"))
-    telling = lookup(mixes, shares, "genre_id", also=(films > 1) & (films > _MIN_LIFT * share * total))
+    shares = mixes.where(F.col("term") == _EVERY_FILM).select(
+        "genre_id", (films / total).alias("share")
+    )
+    telling = lookup(
+        mixes, shares, "genre_id", also=(films > 1) & (films > _MIN_LIFT * share * total)
+    )
     evidence = (films + _SMOOTHING * share) / (total + _SMOOTHING) - share
     commonest = shares.orderBy(F.desc("share"), "genre_id").limit(suggestions)
     return union_all(

@@ -67,7 +67,9 @@ def recommend_films(
 ) -> DataFrame:
     """Recommend unseen films to every client who viewed a film before the cutoff."""
     catalog, requests = read_catalog(spark, data_dir), read_table(spark, data_dir, "api_requests")
-    early = requests.where(F.col("client_id").isNotNull() & (F.col("requested_at") < instant(cutoff)))
+    early = requests.where(
+        F.col("client_id").isNotNull() & (F.col("requested_at") < instant(cutoff))
+    )
     return recommend(materialize(film_views(early, catalog, "client_id")), catalog, best)
 
 
@@ -75,7 +77,7 @@ def recommend_films(
 def description_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = 40
 ) -> DataFrame:
-    """Discover themes in the descriptions, and tag every film with its theme and that theme's words.
+    """Discover themes in the descriptions, and tag every film with its theme and its words.
 
     A film whose description has no telling word has no theme. With `output_dir` the model is saved.
     """

@@ -45,15 +45,21 @@ class RatingModel:
     def predict(self, catalog: Catalog) -> DataFrame:
         """Each `film_id` with its `predicted` rating. Stored ratings are not read."""
         weights = self.weights.first()
-        films = _mean_effects(lookup(_traits(catalog), self.effects, _TRAIT, "left"), F.col("effect"))
-        estimate = sum((F.col(kind) * weights[kind] for kind in TRAIT_KINDS), F.lit(weights["mean"]))
+        films = _mean_effects(
+            lookup(_traits(catalog), self.effects, _TRAIT, "left"), F.col("effect")
+        )
+        estimate = sum(
+            (F.col(kind) * weights[kind] for kind in TRAIT_KINDS), F.lit(weights["mean"])
+        )
         within_range = F.greatest(F.least(estimate, F.lit(MAX_RATING)), F.lit(MIN_RATING))
         return films.select("film_id", F.round(within_range, 3).alias("predicted"))
 
 
 def _traits(catalog: Catalog, *film_columns: str) -> DataFrame:
     """Each film's distinct traits. Every film has a type and a decade, if only null ones."""
-    own = F.create_map(F.lit("type"), "type", F.lit("decade"), decade(F.col("creation_date")).cast("string"))
+    own = F.create_map(
+        F.lit("type"), "type", F.lit("decade"), decade(F.col("creation_date")).cast("string")
+    )
     linked = union_all(
         catalog.links(link).select("film_id", kind.alias("kind"), F.col("target_id").alias("value"))
         for link, kind in ((CREDITS, cleaned_role(F.col("role"))), (GENRE_LINKS, F.lit("genre")))
@@ -85,7 +91,9 @@ def learn_ratings(catalog: Catalog) -> RatingModel:
     without_own = (F.col("sum") - offset) / (F.col("films") - 1 + _SHRINKAGE)
     films = _mean_effects(lookup(traits, sums, _TRAIT), without_own, "rating")
     columns = [*map(F.col, TRAIT_KINDS), offset]
-    products = films.select(*(F.sum(F.col(kind) * other) for kind in TRAIT_KINDS for other in columns))
+    products = films.select(
+        *(F.sum(F.col(kind) * other) for kind in TRAIT_KINDS for other in columns)
+    )
     moments = np.array([total or 0.0 for total in products.first()]).reshape(len(TRAIT_KINDS), -1)
     solved = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(TRAIT_KINDS)), moments[:, -1])
 

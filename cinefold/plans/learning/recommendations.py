@@ -44,10 +44,16 @@ def recommend(views: DataFrame, catalog: Catalog, best: int) -> DataFrame:
     n + `best` places. Reading that deep gives exactly the top scores of all films.
     """
     shelves = _shelves(catalog, views)
-    tastes = lookup(views, shelves, "film_id").groupBy("client_id", "shelf").agg(F.count("*").alias("seen"))
+    tastes = (
+        lookup(views, shelves, "film_id")
+        .groupBy("client_id", "shelf")
+        .agg(F.count("*").alias("seen"))
+    )
     activity = views.groupBy("client_id").agg(F.count("*").alias("all_seen"))
     seen = F.col("seen")
-    pull = F.when(F.col("shelf").isNull(), _PULL_OF_POPULARITY).otherwise(seen / F.col("all_seen") * seen)
+    pull = F.when(F.col("shelf").isNull(), _PULL_OF_POPULARITY).otherwise(
+        seen / F.col("all_seen") * seen
+    )
     wanted = lookup(tastes, activity, "client_id").select(
         "client_id",
         "shelf",
@@ -57,7 +63,9 @@ def recommend(views: DataFrame, catalog: Catalog, best: int) -> DataFrame:
     )
     banded = shelves.withColumn("band", _band(F.col("place")))
     offers = lookup(wanted, banded, ["shelf", "band"], also=F.col("place") <= F.col("depth"))
-    scores = offers.groupBy("client_id", "film_id").agg(F.max(F.col("pull") * F.col("weight")).alias("score"))
+    scores = offers.groupBy("client_id", "film_id").agg(
+        F.max(F.col("pull") * F.col("weight")).alias("score")
+    )
     unseen = scores.join(views, ["client_id", "film_id"], "left_anti")
     ranked = top_k(unseen, ["client_id"], [F.desc("score"), "film_id"], best)
     return ranked.select("client_id", "rank", "film_id", "score")

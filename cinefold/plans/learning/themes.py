@@ -55,12 +55,16 @@ class ThemeModel:
         """The heaviest words of each theme."""
         vocabulary = self.vectors.stages[0].vocabulary
         return [
-            [vocabulary[i] for i in np.argsort(-centre, kind="stable")[:LABEL_WORDS] if centre[i] > 0]
+            [
+                vocabulary[i]
+                for i in np.argsort(-centre, kind="stable")[:LABEL_WORDS]
+                if centre[i] > 0
+            ]
             for centre in self.clusters.clusterCenters()
         ]
 
     def tag(self, films: DataFrame) -> DataFrame:
-        """`theme`, `theme_words` and `known_words` of each film with a word that the model knows."""
+        """`theme`, `theme_words` and `known_words` of each film with a word the model knows."""
         described = self.vectors.transform(_worded(films)).where(_known_words() > 0)
         labels = constant(self.labels(), "array<array<string>>")
         return self.clusters.transform(described).select(
@@ -76,9 +80,13 @@ def learn_themes(films: DataFrame, themes: int) -> ThemeModel | None:
     texts = materialize(_worded(films).where(F.size("words") > 0))
     count = texts.count()
     too_common = min(count, count * max(_MAX_SHARE, 2 / themes))
-    holders = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    holders = (
+        texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    )
     telling = holders.where((F.col("count") >= _MIN_FILMS) & (F.col("count") < too_common))
-    vocabulary = [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    vocabulary = [
+        row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
+    ]
     if not vocabulary:
         return None
 

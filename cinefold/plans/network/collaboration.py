@@ -12,9 +12,11 @@ from cinefold.storage.scratch import materialize
 
 
 def memberships(catalog: Catalog) -> DataFrame:
-    """Each existing person once as a `member` of each existing film, the `group`, crediting them."""
+    """The distinct credits whose ends exist, with the person as `member`, the film as `group`."""
     pairs = catalog.for_films(catalog.film_work).pairs(CREDITS)
-    return materialize(pairs.select(F.col("person_id").alias("member"), F.col("film_id").alias("group")))
+    return materialize(
+        pairs.select(F.col("person_id").alias("member"), F.col("film_id").alias("group"))
+    )
 
 
 def _everyone(catalog: Catalog, found: DataFrame) -> DataFrame:
@@ -32,10 +34,14 @@ def components(catalog: Catalog) -> DataFrame:
 
     labelled = _everyone(catalog, connected_components(ties).toDF("member", "component"))
     labelled = labelled.withColumn("component", F.coalesce("component", "person_id"))
-    totals = labelled.join(anchored, "person_id", "left").groupBy("component").agg(
-        F.min("person_id").alias("component_id"),
-        F.count("*").alias("people"),
-        F.coalesce(F.sum("anchored"), F.lit(0)).alias("films"),
+    totals = (
+        labelled.join(anchored, "person_id", "left")
+        .groupBy("component")
+        .agg(
+            F.min("person_id").alias("component_id"),
+            F.count("*").alias("people"),
+            F.coalesce(F.sum("anchored"), F.lit(0)).alias("films"),
+        )
     )
     return lookup(labelled, totals, "component").drop("component")
 
@@ -52,7 +58,9 @@ def distance_to_best_films(catalog: Catalog) -> DataFrame:
 
 def influence(catalog: Catalog, iterations: int, damping: float) -> DataFrame:
     """Each credited person's number of films and PageRank score."""
-    return member_rank(memberships(catalog), iterations, damping).toDF("person_id", "films", "score")
+    return member_rank(memberships(catalog), iterations, damping).toDF(
+        "person_id", "films", "score"
+    )
 
 
 def communities(catalog: Catalog, iterations: int) -> DataFrame:

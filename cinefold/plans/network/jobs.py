@@ -45,7 +45,7 @@ def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_films_by_cast(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_shared: int = 3
 ) -> DataFrame:
-    """Find all pairs of films made by largely the same people, such as sequels and double entries."""
+    """Find the films made by largely the same people, such as sequels and double entries."""
     casts = collaboration.memberships(read_catalog(spark, data_dir))
     pairs = similar_sets(casts, "group", "member", min_similarity, min_shared)
     return pairs.withColumnsRenamed({"a": "film_a", "b": "film_b"})

@@ -22,24 +22,35 @@ def repeat_partnerships(catalog: Catalog) -> DataFrame:
     cast_sizes = credits.groupBy("film_id").agg(F.count("*").alias("cast"))
     sized = lookup(credits, cast_sizes, "film_id")
     careers = sized.groupBy("person_id", "role").agg(
-        F.max(F.struct("cast", "film_id", "creation_date")).alias("largest"), F.count("*").alias("films")
+        F.max(F.struct("cast", "film_id", "creation_date")).alias("largest"),
+        F.count("*").alias("films"),
     )
     other_than_largest = F.col("film_id") != F.col("largest.film_id")
-    rest = lookup(credits, careers.where(F.col("films") > 1), ["person_id", "role"], also=other_than_largest)
+    rest = lookup(
+        credits, careers.where(F.col("films") > 1), ["person_id", "role"], also=other_than_largest
+    )
 
     def side(role: str, *columns: str) -> DataFrame:
         career = F.struct("person_id", "role", "largest", "films").alias(role)
         return rest.where(F.col("role") == role).select("film_id", career, *columns)
 
     different_people = F.col("director.person_id") != F.col("actor.person_id")
-    meetings = lookup(side("actor", "creation_date"), side("director"), "film_id", also=different_people)
+    meetings = lookup(
+        side("actor", "creation_date"), side("director"), "film_id", also=different_people
+    )
     pairs = meetings.groupBy("director", "actor").agg(
         F.count("*").alias("met"), F.max("creation_date").alias("last_met")
     )
 
     overlooked = F.least("director.largest", "actor.largest")
-    partner = F.when(overlooked == F.col("director.largest"), F.col("actor")).otherwise(F.col("director"))
-    question = {"film_id": overlooked["film_id"], "person_id": partner["person_id"], "role": partner["role"]}
+    partner = F.when(
+        overlooked == F.col("director.largest"), F.col("actor")
+    ).otherwise(F.col("director"))
+    question = {
+        "film_id": overlooked["film_id"],
+        "person_id": partner["person_id"],
+        "role": partner["role"],
+    }
     completed = flag_matches(pairs.withColumns(question), credits, list(question), "also_met")
     films = F.col("met") + F.col("also_met").cast("long")
     return completed.where(films > 1).select(
@@ -47,5 +58,7 @@ def repeat_partnerships(catalog: Catalog) -> DataFrame:
         F.col("actor.person_id").alias("actor_id"),
         films.alias("films"),
         (films / F.col("director.films")).alias("share"),
-        F.greatest("last_met", F.when(F.col("also_met"), overlooked["creation_date"])).alias("latest_date"),
+        F.greatest(
+            "last_met", F.when(F.col("also_met"), overlooked["creation_date"])
+        ).alias("latest_date"),
     )

@@ -46,7 +46,9 @@ def field_violations(catalog: Catalog) -> DataFrame:
     def violations(name: str, table: DataFrame) -> DataFrame:
         fields = [field for field in table.columns if field not in _OPTIONAL]
         rules = F.map_from_arrays(F.lit(fields), F.array(*map(_broken_rule, fields)))
-        return table.select(F.lit(name).alias("source"), "id", F.explode(rules).alias("field", "rule"))
+        return table.select(
+            F.lit(name).alias("source"), "id", F.explode(rules).alias("field", "rule")
+        )
 
     every_field = union_all(violations(name, table) for name, table in catalog.tables().items())
     return every_field.where(F.col("rule").isNotNull())
@@ -55,7 +57,9 @@ def field_violations(catalog: Catalog) -> DataFrame:
 def repeated_links(catalog: Catalog) -> DataFrame:
     """Each `LINK_KEY` that several links hold, with their number of `copies` and `link_ids`."""
     links = union_all(map(catalog.links, LINK_TABLES)).drop("created")
-    listed = per_group(links, LINK_KEY, lambda rows, groups: groups.sorted_set(rows, "id", "link_ids"))
+    listed = per_group(
+        links, LINK_KEY, lambda rows, groups: groups.sorted_set(rows, "id", "link_ids")
+    )
     counted = listed.select(*LINK_KEY, F.size("link_ids").cast("long").alias("copies"), "link_ids")
     return counted.where(F.col("copies") > 1)
 
@@ -63,11 +67,17 @@ def repeated_links(catalog: Catalog) -> DataFrame:
 def repeated_keys(catalog: Catalog) -> DataFrame:
     """Each value of a primary key or unique link combination that occurs more than once."""
     constraints = [(name, ["id"]) for name in catalog.tables()] + [
-        (link.name, ["film_work_id", link.target_key, *["role"] * link.has_role]) for link in LINK_TABLES
+        (
+            link.name,
+            ["film_work_id", link.target_key, *["role"] * link.has_role],
+        )
+        for link in LINK_TABLES
     ]
     keys = union_all(
         catalog[name].select(
-            F.lit(name).alias("source"), F.lit(",".join(key)).alias("fields"), F.array(*key).alias("key")
+            F.lit(name).alias("source"),
+            F.lit(",".join(key)).alias("fields"),
+            F.array(*key).alias("key"),
         )
         for name, key in constraints
     )

@@ -20,7 +20,10 @@ def film_duplicates(catalog: Catalog) -> DataFrame:
     """Films that share clean title, year and type, with the best-credited one as `keep_id`."""
     key = ["clean_title", "year", "type"]
     films = catalog.film_work.select(
-        "id", clean_name(F.col("title")).alias("clean_title"), F.year("creation_date").alias("year"), "type"
+        "id",
+        clean_name(F.col("title")).alias("clean_title"),
+        F.year("creation_date").alias("year"),
+        "type",
     ).where((F.col("clean_title") != "") & F.col("year").isNotNull())
     groups = films.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     copies = materialize(lookup(films, groups, key))
@@ -33,7 +36,9 @@ def film_duplicates(catalog: Catalog) -> DataFrame:
 
 
 def _named_people(people: DataFrame) -> DataFrame:
-    named = people.select(F.col("id").alias("person_id"), clean_name(F.col("full_name")).alias("name"))
+    named = people.select(
+        F.col("id").alias("person_id"), clean_name(F.col("full_name")).alias("name")
+    )
     return named.where(F.length("name") >= MIN_NAME_CHARS)
 
 
@@ -62,8 +67,12 @@ def same_person_links(catalog: Catalog) -> DataFrame:
     credits = lookup(credits, catalog.films(), "film_id", "left_semi")
     credits = materialize(lookup(credits, _named_people(catalog.person), "person_id"))
     slot, first, last = ["film_id", "name"], F.min("person_id"), F.max("person_id")
-    stand_ins = materialize(credits.groupBy(*slot).agg(first.alias("a"), (first != last).alias("shared")))
-    namesakes = lookup(credits, stand_ins.where("shared"), slot).select("a", F.col("person_id").alias("b"))
+    stand_ins = materialize(
+        credits.groupBy(*slot).agg(first.alias("a"), (first != last).alias("shared"))
+    )
+    namesakes = lookup(credits, stand_ins.where("shared"), slot).select(
+        "a", F.col("person_id").alias("b")
+    )
 
     by_rarity = [F.struct(f"{side}.rows", f"{side}.name") for side in "ab"]
     typos = _typo_pairs(stand_ins).select(
@@ -77,10 +86,14 @@ def same_person_links(catalog: Catalog) -> DataFrame:
 def person_merges(catalog: Catalog) -> DataFrame:
     """For each person `id` in a group of two or more: the group's oldest record and its size."""
     members = connected_components(same_person_links(catalog)).withColumnRenamed("node", "id")
-    survivors = members.join(catalog.person, "id").groupBy("component").agg(
-        F.min_by("id", seniority()).alias("survivor_id"),
-        F.min_by("full_name", seniority()).alias("survivor_name"),
-        F.count("*").alias("group_size"),
+    survivors = (
+        members.join(catalog.person, "id")
+        .groupBy("component")
+        .agg(
+            F.min_by("id", seniority()).alias("survivor_id"),
+            F.min_by("full_name", seniority()).alias("survivor_name"),
+            F.count("*").alias("group_size"),
+        )
     )
     return materialize(lookup(members, survivors, "component").drop("component"))
 
@@ -95,6 +108,8 @@ def merged_tables(catalog: Catalog, merges: DataFrame) -> dict[str, DataFrame]:
     moved = credits.where(F.col("survivor_id").isNotNull())
     return {
         "person": catalog.person.join(absorbed, "id", "left_anti"),
-        CREDITS.name: once.select("oldest.id", "film_work_id", "person_id", "role", "oldest.created"),
+        CREDITS.name: once.select(
+            "oldest.id", "film_work_id", "person_id", "role", "oldest.created"
+        ),
         "touched_films": moved.select(F.col("film_work_id").alias("id")).distinct(),
     }

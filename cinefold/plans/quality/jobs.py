@@ -65,14 +65,18 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def link_table_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish both link tables without orphans, repeats and odd roles, and say what each link became."""
+def link_table_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish both link tables without orphans, repeats and odd roles, and report every link."""
     catalog, store = read_catalog(spark, data_dir), open_store(spark, output_dir)
     notes = ["outcome", "kept_id"]
 
     def repaired(link: LinkTable) -> Replace:
         dropped = Aside(f"{link.name}_quarantine", F.col("outcome") != "kept", notes)
-        return Replace(link.name, as_link_table(judge_links(catalog, link), link, *notes), ["id"], dropped)
+        return Replace(
+            link.name, as_link_table(judge_links(catalog, link), link, *notes), ["id"], dropped
+        )
 
     def report(link: LinkTable) -> DataFrame:
         kept = store.read(link.name).withColumns({"outcome": F.lit("kept"), "kept_id": F.col("id")})
@@ -96,12 +100,16 @@ def similar_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def merge_duplicate_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_duplicate_people(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the records that stand for one person, move their credits, and name each survivor."""
     catalog = read_catalog(spark, data_dir)
     merges = duplicates.person_merges(catalog)
     tables = duplicates.merged_tables(catalog, merges)
-    open_store(spark, output_dir).commit(*(Replace(name, rows, ["id"]) for name, rows in tables.items()))
+    open_store(spark, output_dir).commit(
+        *(Replace(name, rows, ["id"]) for name, rows in tables.items())
+    )
     alone = catalog.person.join(merges, "id", "left_anti").select(
         "id",
         F.col("id").alias("survivor_id"),

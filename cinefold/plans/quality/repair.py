@@ -36,14 +36,18 @@ def judge_links(catalog: Catalog, link: LinkTable) -> DataFrame:
     def missing(end: str, known: DataFrame) -> DataFrame:
         return links.select(end).distinct().join(known, end, "left_anti")
 
-    combinations = links.groupBy(*key).agg(F.min(seniority())["id"].alias("first_id"), F.count("*").alias("n"))
+    combinations = links.groupBy(*key).agg(
+        F.min(seniority())["id"].alias("first_id"), F.count("*").alias("n")
+    )
     exceptions = (
         missing("film_id", catalog.films()),
         missing("target_id", catalog.targets(link)),
         combinations.where(F.col("n") > 1).drop("n"),
     )
     no_film, no_target, repeated = in_parallel(links.sparkSession, materialize, exceptions)
-    marked = flag_matches(flag_matches(links, no_film, "film_id", "no_film"), no_target, "target_id", "no_target")
+    marked = flag_matches(
+        flag_matches(links, no_film, "film_id", "no_film"), no_target, "target_id", "no_target"
+    )
     first_id = F.coalesce("first_id", "id")
     outcome = (
         F.when(F.col("no_film") | F.col("no_target"), "orphan")
@@ -52,4 +56,6 @@ def judge_links(catalog: Catalog, link: LinkTable) -> DataFrame:
         .otherwise("kept")
     )
     kept_id = F.when(outcome.isin("repeat", "kept"), first_id)
-    return lookup(marked, repeated, key, "left").select(*links.columns, outcome.alias("outcome"), kept_id.alias("kept_id"))
+    return lookup(marked, repeated, key, "left").select(
+        *links.columns, outcome.alias("outcome"), kept_id.alias("kept_id")
+    )

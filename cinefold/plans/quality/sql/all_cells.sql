@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT 'film_work' AS source, id, to_json(t) AS cells FROM (SELECT COLUMNS(*)::VARCHAR FROM film_work) t
+    SELECT 'film_work' AS source, id, to_json(t) AS cells
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM film_work) t
     UNION ALL SELECT 'person', id, to_json(t) FROM person t
     UNION ALL SELECT 'genre', id, to_json(t) FROM genre t
     UNION ALL SELECT 'person_film_work', id, to_json(t) FROM person_film_work t

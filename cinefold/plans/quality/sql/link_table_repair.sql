@@ -8,7 +8,8 @@ WITH cleaned AS (
 ), judged AS (
     SELECT *, first(id) OVER (PARTITION BY link_table, film_id, target_id, role
                               ORDER BY created NULLS LAST, id) AS first_id,
-           CASE WHEN (link_table, id) IN (SELECT (link_table, link_id) FROM check_foreign_keys) THEN 'orphan'
+           CASE WHEN (link_table, id) IN (SELECT (link_table, link_id) FROM check_foreign_keys)
+               THEN 'orphan'
                 WHEN role NOT IN ('actor', 'director', 'scenarist') THEN 'bad_role' END AS fault
     FROM cleaned
 )

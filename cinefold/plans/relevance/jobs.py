@@ -7,19 +7,23 @@ from cinefold.operators.skew import spread
 from cinefold.plans.admin.lists import FILM_LIST
 from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.relevance.ranking import rank_films
-from cinefold.plans.relevance.terms import build_term_index
+from cinefold.plans.relevance.terms import INDEX_KEY, build_term_index
 from cinefold.sources.tables import read_catalog, read_table
 from cinefold.storage.store import Replace, open_store
 
 
 @job
-def search_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_term_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish a word index of the movie documents, with positions and document frequencies."""
     catalog = read_catalog(spark, data_dir)
-    documents = build_movie_documents(catalog.with_tables(film_work=spread(catalog.film_work, "id")))
+    documents = build_movie_documents(
+        catalog.with_tables(film_work=spread(catalog.film_work, "id"))
+    )
     index = build_term_index(documents)
     store = open_store(spark, output_dir)
-    store.commit(Replace("terms", index, ["field", "term", "film_id"]))
+    store.commit(Replace("terms", index, INDEX_KEY))
     return store.read("terms")
 
 

@@ -25,7 +25,9 @@ def rank_films(films: DataFrame, searches: DataFrame, best: int) -> DataFrame:
     The texts are read once, and only the words that someone searched for are kept.
     """
     term = F.col("term")
-    asked = searches.select("search_id", F.explode(F.array_distinct(words(F.col("q")))).alias("term"))
+    asked = searches.select(
+        "search_id", F.explode(F.array_distinct(words(F.col("q")))).alias("term")
+    )
     vocabulary = asked.select(F.explode(F.array(term, F.lit(_EVERY_FILM))).alias("term")).distinct()
     texts = films.select(
         F.col("id").alias("film_id"), words(F.concat_ws(" ", "title", "description")).alias("words")
@@ -37,9 +39,18 @@ def rank_films(films: DataFrame, searches: DataFrame, best: int) -> DataFrame:
     held = materialize(wanted.groupBy("film_id", "length", "term").agg(F.count("*").alias("times")))
 
     corpus = held.where(term == _EVERY_FILM)
-    film_count, mean_length = (corpus.select(total).scalar() for total in (F.count("*"), F.avg("length")))
-    rarities = held.groupBy("term").agg(F.count("*").alias("holders")).select(
-        "term", F.log(1 + (film_count - F.col("holders") + 0.5) / (F.col("holders") + 0.5)).alias("rarity")
+    film_count, mean_length = (
+        corpus.select(total).scalar() for total in (F.count("*"), F.avg("length"))
+    )
+    rarities = (
+        held.groupBy("term")
+        .agg(F.count("*").alias("holders"))
+        .select(
+            "term",
+            F.log(
+                1 + (film_count - F.col("holders") + 0.5) / (F.col("holders") + 0.5)
+            ).alias("rarity"),
+        )
     )
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
     weight = F.col("rarity") * (SATURATION + 1) * F.col("times") / (F.col("times") + damping)

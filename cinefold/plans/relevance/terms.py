@@ -8,6 +8,7 @@ from cinefold.operators.joins import lookup
 from cinefold.storage.scratch import materialize
 
 INDEXED_FIELDS = ("title", "description", "director", "genre", "actors_names", "writers_names")
+INDEX_KEY = ("field", "term", "film_id")
 
 
 def build_term_index(documents: DataFrame) -> DataFrame:
@@ -18,12 +19,17 @@ def build_term_index(documents: DataFrame) -> DataFrame:
     """
     texts = F.array(*(F.concat_ws(" ", field) for field in INDEXED_FIELDS))
     by_field = F.map_from_arrays(F.lit(list(INDEXED_FIELDS)), texts)
-    fields = documents.select(F.col("id").alias("film_id"), F.explode(by_field).alias("field", "text"))
-    terms = fields.select("film_id", "field", F.posexplode(words(F.col("text"))).alias("offset", "term"))
-    positions = F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions")
-    key = ["field", "term", "film_id"]
-    postings = materialize(terms.groupBy(*key).agg(positions))
+    fields = documents.select(
+        F.col("id").alias("film_id"), F.explode(by_field).alias("field", "text")
+    )
+    occurrences = F.transform(
+        words(F.col("text")), lambda term, i: F.struct(term.alias("term"), (i + 1).alias("place"))
+    )
+    terms = fields.withColumn("uses", F.explode(grouped_by(occurrences, "term")))
+    term, positions = F.col("uses")[0]["term"].alias("term"), F.col("uses.place").alias("positions")
+    postings = materialize(terms.select("field", term, "film_id", positions))
+
     frequencies = postings.groupBy("field", "term").agg(F.count("*").alias("films"))
     shared_terms = materialize(frequencies.where(F.col("films") > 1))
     index = lookup(postings, shared_terms, ["field", "term"], "left").fillna({"films": 1})
-    return index.repartitionByRange(*key).sortWithinPartitions(*key)
+    return index.repartitionByRange(*INDEX_KEY).sortWithinPartitions(*INDEX_KEY)

@@ -28,7 +28,9 @@ def filmographies(catalog: Catalog) -> DataFrame:
         F.max("creation_date").alias("last_date"),
         F.avg("rating").alias("mean_rating"),
     )
-    per_genre = lookup(work, catalog.pairs(GENRE_LINKS), "film_id").groupBy("id", "genre_id").count()
+    per_genre = (
+        lookup(work, catalog.pairs(GENRE_LINKS), "film_id").groupBy("id", "genre_id").count()
+    )
     commonest = F.min(F.struct(-F.col("count"), "genre_id"))["genre_id"]
     main_genres = per_genre.groupBy("id").agg(commonest.alias("main_genre_id"))
     people = catalog.person.select("id", "full_name")

@@ -36,12 +36,16 @@ def facet_cube(catalog: Catalog) -> DataFrame:
     it. The films are reduced to their finest cells twice, and only those cells are cubed.
     """
     films = catalog.films(
-        "type", decade(F.col("creation_date")).alias("decade"), usable_rating(F.col("rating")).alias("rating")
+        "type",
+        decade(F.col("creation_date")).alias("decade"),
+        usable_rating(F.col("rating")).alias("rating"),
     )
 
     def cube(rows: DataFrame, *genre: str) -> DataFrame:
         cells = rows.groupBy(*genre, "type", "decade").agg(
-            F.count("*").alias("films"), F.count("rating").alias("rated"), F.sum("rating").alias("sum")
+            F.count("*").alias("films"),
+            F.count("rating").alias("rated"),
+            F.sum("rating").alias("sum"),
         )
         subsets = [[*genre, *compress(("type", "decade"), on)] for on in product((0, 1), repeat=2)]
         names = (F.when(F.grouping(facet) == 0, facet) for facet in ("type", "decade"))
@@ -62,19 +66,28 @@ def best_films(catalog: Catalog, per_genre: int) -> DataFrame:
     """Each genre's best-rated films. Titles and directors are fetched for the winners only."""
     order = [F.desc("rating"), F.asc("film_id")]
     winners = materialize(top_k(_rated_links(catalog), ["genre_id"], order, per_genre))
-    chosen = catalog.for_films(winners.select(F.col("film_id").alias("id")).distinct())
+    chosen = catalog.around_films(winners.select(F.col("film_id").alias("id")).distinct())
     directors = {"directors": ROLE_LISTS["directors"]}
     films = with_role_lists(chosen.film_work.select("id", "title"), chosen, directors)
     genres = catalog.genre.select(F.col("id").alias("genre_id"), F.col("name").alias("genre_name"))
-    described = winners.join(films.withColumnRenamed("id", "film_id"), "film_id").join(genres, "genre_id")
-    return described.select("genre_id", "rank", "genre_name", "film_id", "title", "rating", "directors")
+    described = winners.join(
+        films.withColumnRenamed("id", "film_id"), "film_id"
+    ).join(genres, "genre_id")
+    return described.select(
+        "genre_id", "rank", "genre_name", "film_id", "title", "rating", "directors"
+    )
 
 
 def rating_quantiles(catalog: Catalog) -> DataFrame:
     """Each genre's number of usable ratings and their estimated `QUANTILES`."""
     estimates = F.percentile_approx("rating", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return _rated_links(catalog).groupBy("genre_id").agg(
-        F.count("*").alias("rated"), *(estimates[i].alias(name) for i, name in enumerate(QUANTILES))
+    return (
+        _rated_links(catalog)
+        .groupBy("genre_id")
+        .agg(
+            F.count("*").alias("rated"),
+            *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)),
+        )
     )
 
 
@@ -87,8 +100,12 @@ def people_per_genre(catalog: Catalog) -> DataFrame:
     period = F.coalesce(decade(F.col("creation_date")).cast("string"), F.lit("unknown"))
     films = lookup(catalog.pairs(GENRE_LINKS), catalog.films(period.alias("period")), "film_id")
     credits = lookup(catalog.links(CREDITS), catalog.targets(CREDITS), "target_id", "left_semi")
-    work = lookup(credits.select("film_id", F.xxhash64("target_id").alias("person")), films, "film_id")
-    sketches = work.groupBy("genre_id", "period").agg(F.hll_sketch_agg("person", _SKETCH_BITS).alias("sketch"))
+    work = lookup(
+        credits.select("film_id", F.xxhash64("target_id").alias("person")), films, "film_id"
+    )
+    sketches = work.groupBy("genre_id", "period").agg(
+        F.hll_sketch_agg("person", _SKETCH_BITS).alias("sketch")
+    )
     scopes = sketches.withColumn("period", F.explode(F.array("period", F.lit("all"))))
     return scopes.groupBy("genre_id", "period").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people")

@@ -12,7 +12,8 @@ WITH steps AS (
     GROUP BY film_id, next_film_id
 )
 SELECT film_id,
-       row_number() OVER (PARTITION BY film_id ORDER BY clients DESC, steps DESC, next_film_id)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY film_id ORDER BY clients DESC, steps DESC,
+           next_film_id)::INTEGER AS rank,
        next_film_id, clients, steps
 FROM counted
 QUALIFY rank <= 5

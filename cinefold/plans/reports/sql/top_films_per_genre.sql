@@ -1,6 +1,7 @@
 -- uses: film_genre_pairs, api_movie_records
 SELECT genre_id,
-       row_number() OVER (PARTITION BY genre_id ORDER BY usable_rating DESC, film_id)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY genre_id ORDER BY usable_rating DESC,
+           film_id)::INTEGER AS rank,
        g.name AS genre_name, film_id, r.title, r.rating, r.directors
 FROM film_genre_pairs
 JOIN genre g ON g.id = genre_id

@@ -19,7 +19,9 @@ def next_films(requests: DataFrame, catalog: Catalog, within: timedelta, best: i
     paired = per_group(
         views.withColumn("view", F.struct("film_id", "requested_at")),
         ["client_id"],
-        lambda rows, groups: groups.previous(rows, ["requested_at", "request_id"], "view", "before"),
+        lambda rows, groups: groups.previous(
+            rows, ["requested_at", "request_id"], "view", "before"
+        ),
         sized_like=known,
     )
     soon = F.col("requested_at") <= shifted(F.col("before.requested_at"), within)

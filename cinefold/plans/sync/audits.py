@@ -23,7 +23,9 @@ _POLLS_PER_BLOCK = 10_000
 
 def _differ(stored: Column, expected: Column) -> Column:
     """Whether two JSON values differ. Variants print with sorted keys and uniform escapes."""
-    stored_text, expected_text = (F.coalesce(F.to_json(v), F.lit("null")) for v in (stored, expected))
+    stored_text, expected_text = (
+        F.coalesce(F.to_json(v), F.lit("null")) for v in (stored, expected)
+    )
     numbers = (json_kind(stored) == "number") & (json_kind(expected) == "number")
     same_number = numbers & (stored.try_cast("double") == expected.try_cast("double"))
     return (stored_text != expected_text) & ~same_number
@@ -112,7 +114,7 @@ def late_edits(logs: Mapping[str, DataFrame], poll_every: timedelta) -> DataFram
 
 
 def rebuilds_per_name_edit(catalog: Catalog, name_edits: DataFrame) -> DataFrame:
-    """For each edited person or genre: its `edits`, its `films`, and those it is `only_cause` of."""
+    """Per edited person or genre: its `edits`, its `films`, and those it is `only_cause` of."""
     key = ["entity", "entity_id"]
     edited = name_edits.where(F.col("entity").isin(CREDITS.target, GENRE_LINKS.target))
     edited = edited.groupBy(*key).agg(F.count_distinct("edit_id").alias("edits"))
@@ -122,11 +124,15 @@ def rebuilds_per_name_edit(catalog: Catalog, name_edits: DataFrame) -> DataFrame
         )
         for link in LINK_TABLES
     )
-    causes = lookup(lookup(links, edited, key, "left_semi"), catalog.films(), "film_id", "left_semi")
+    causes = lookup(
+        lookup(links, edited, key, "left_semi"), catalog.films(), "film_id", "left_semi"
+    )
     causes = materialize(causes.distinct())
 
     films = causes.groupBy(*key).agg(F.count("*").alias("films"))
-    per_film = causes.groupBy("film_id").agg(F.count("*").alias("n"), F.min(F.struct(*key)).alias("cause"))
+    per_film = causes.groupBy("film_id").agg(
+        F.count("*").alias("n"), F.min(F.struct(*key)).alias("cause")
+    )
     alone = per_film.where(F.col("n") == 1).select("cause.*")
     alone = alone.groupBy(*key).agg(F.count("*").alias("only_cause"))
     return edited.join(films, key, "left").join(alone, key, "left").fillna(0)

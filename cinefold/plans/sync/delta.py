@@ -16,7 +16,11 @@ from cinefold.storage.scratch import materialize
 
 
 def _links_touched(
-    base: Catalog, seen: CatalogChanges, new: CatalogChanges, link: LinkTable, end: tuple[str, str] | None
+    base: Catalog,
+    seen: CatalogChanges,
+    new: CatalogChanges,
+    link: LinkTable,
+    end: tuple[str, str] | None,
 ) -> DataFrame:
     """Every version, past or present, of the links that `new` edits or whose `end` it edits.
 
@@ -45,7 +49,9 @@ def touched_films(
     edited person or genre touches every film that is linked to it.
     """
     linked = [
-        _links_touched(base, seen, new, link, (link.target, link.target_key) if follow_names else None)
+        _links_touched(
+            base, seen, new, link, (link.target, link.target_key) if follow_names else None
+        )
         for link in links
     ]
     through_links = [rows.select(F.col("film_work_id").alias("id")) for rows in linked]
@@ -67,12 +73,14 @@ def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
     films = materialize(touched_films(catalog, changes, changes))
 
     def documents(state: Catalog) -> DataFrame:
-        return valid_rows(MOVIES.check(MOVIES.build(state.for_films(films))))
+        return valid_rows(MOVIES.check(MOVIES.build(state.around_films(films))))
 
     before = documents(catalog).select("id", F.struct(*MOVIE_FIELDS).alias("old"))
     after = documents(changes.laid_over(catalog)).withColumn("present", F.lit(True))
     was, stays = F.col("old").isNotNull(), F.col("present").isNotNull()
-    differing = names_where({field: ~F.col("old")[field].eqNullSafe(F.col(field)) for field in MOVIE_FIELDS})
+    differing = names_where(
+        {field: ~F.col("old")[field].eqNullSafe(F.col(field)) for field in MOVIE_FIELDS}
+    )
     compared = before.join(after, "id", "full").select(
         "id",
         F.when(~was, "added").when(~stays, "removed").otherwise("changed").alias("change"),
@@ -87,4 +95,6 @@ def reconciling_entries(catalog: Catalog, documents: DataFrame) -> DataFrame:
     own = documents.where(F.col("index_name").isin([collection.name for collection in COLLECTIONS]))
     stored = own.select(*DOCUMENT_KEY, F.col("body").alias("stored"))
     both = valid_entries(catalog).join(stored, DOCUMENT_KEY, "full")
-    return both.where(F.col("body").isNull() | ~F.col("body").eqNullSafe(F.col("stored"))).drop("stored")
+    return both.where(
+        F.col("body").isNull() | ~F.col("body").eqNullSafe(F.col("stored"))
+    ).drop("stored")

@@ -37,7 +37,9 @@ def observed_run(
         succeeded = False
 
     names = F.lit([collection.name for collection in COLLECTIONS])
-    every_collection = index_at.spark.range(1, numPartitions=1).select(F.explode(names).alias("index_name"))
+    every_collection = index_at.spark.range(1, numPartitions=1).select(
+        F.explode(names).alias("index_name")
+    )
     due = [
         narrowed[collection.source].select(F.lit(collection.name).alias("index_name"), "id")
         for collection, narrowed in plan.due.items()

@@ -58,7 +58,10 @@ def film_work_list(catalog: Catalog, watermarks: Watermarks) -> DataFrame:
 
 
 def documents_touched_by(
-    catalog: Catalog, link: LinkTable, watermark: datetime | None, changed_members_only: bool = False
+    catalog: Catalog,
+    link: LinkTable,
+    watermark: datetime | None,
+    changed_members_only: bool = False,
 ) -> DataFrame:
     """The documents of films linked to a changed person or genre.
 
@@ -68,9 +71,11 @@ def documents_touched_by(
     """
     members = links_to_changed(catalog, link, watermark).groupBy("id")
     touched = materialize(
-        members.agg(F.max("modified").alias("modified"), F.count_distinct("target_id").alias("changed"))
+        members.agg(
+            F.max("modified").alias("modified"), F.count_distinct("target_id").alias("changed")
+        )
     )
-    films = catalog.for_films(touched)
+    films = catalog.around_films(touched)
     if changed_members_only:
         films = films.with_tables(**{link.target: changed_since(catalog[link.target], watermark)})
     return build_movie_documents(films).join(touched, "id")
@@ -87,8 +92,12 @@ def feed_batches(films: DataFrame, watermark: datetime, batch_size: int) -> Data
     The incremental feed is an unbroken stretch of the full one, so one sort serves both.
     """
     full, _ = enumerate_rows(films.select("id", "modified"), feed_order())
-    already_sent = films.where(F.col("modified") <= instant(watermark)).select(F.count("*")).scalar()
-    incremental = changed_since(full, watermark).withColumn("position", F.col("position") - already_sent)
+    already_sent = (
+        films.where(F.col("modified") <= instant(watermark)).select(F.count("*")).scalar()
+    )
+    incremental = changed_since(full, watermark).withColumn(
+        "position", F.col("position") - already_sent
+    )
     feeds = union_all(
         rows.select(F.lit(name).alias("feed"), "id", "modified", "position")
         for name, rows in {"full": full, "incremental": incremental}.items()

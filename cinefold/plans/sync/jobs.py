@@ -60,7 +60,9 @@ def sync_incremental(
     run_sync(read_catalog(spark, data_dir), index, state)
 
     written = flag_matches(index.written_after(version), before, DOCUMENT_KEY, "existed")
-    written = written.withColumn("outcome", F.when(F.col("existed"), "replaced").otherwise("inserted"))
+    written = written.withColumn(
+        "outcome", F.when(F.col("existed"), "replaced").otherwise("inserted")
+    )
     kept = index.written_up_to(version).withColumn("outcome", F.lit("kept"))
     return union_all([written, kept]).select(
         *DOCUMENT_KEY, "outcome", "body", instant(state.position()).alias("watermark")
@@ -71,7 +73,7 @@ def sync_incremental(
 def sync_restart_after_failure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = LAST_SYNC
 ) -> DataFrame:
-    """Drill a recovery: one run stopped halfway, one that makes up for it, one with nothing to do."""
+    """Drill a recovery: a run stopped halfway, one that makes up for it, and an idle one."""
     folder = output_folder(spark, output_dir)
     index_at, state_at = folder / "index", folder / "state"
     SyncState(state_at).start_at(since)
@@ -86,7 +88,7 @@ def sync_restart_after_failure(
 def index_upsert(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Apply the log of document writes to an index in batches; the last write of a document wins."""
+    """Apply the log of document writes to an index in batches; the last write wins."""
     index = SearchIndex(output_folder(spark, index_dir))
     writes = read_in_parts(spark, data_dir, "index_writes", batches)
     for part in range(batches):
@@ -104,7 +106,10 @@ def film_feed_batches(
 
 @job
 def changed_films_by_person(
-    spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC, changed_members_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = LAST_SYNC,
+    changed_members_only: bool = False,
 ) -> DataFrame:
     """Rebuild the movie documents in which a changed person appears."""
     catalog = read_catalog(spark, data_dir)
@@ -114,7 +119,10 @@ def changed_films_by_person(
 
 @job
 def changed_films_by_genre(
-    spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC, changed_members_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = LAST_SYNC,
+    changed_members_only: bool = False,
 ) -> DataFrame:
     """Rebuild the movie documents in which a changed genre appears."""
     catalog = read_catalog(spark, data_dir)
@@ -123,11 +131,13 @@ def changed_films_by_genre(
 
 
 @job
-def changed_person_documents(spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC) -> DataFrame:
+def changed_person_documents(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC
+) -> DataFrame:
     """Rebuild the documents of changed people, in all their roles."""
     catalog = read_catalog(spark, data_dir)
     changed = feeds.changed_since(catalog.person, since)
-    narrowed = catalog.for_people(changed).with_tables(person=changed)
+    narrowed = catalog.around_people(changed).with_tables(person=changed)
     checked = PEOPLE.check(build_person_documents(narrowed, "modified"))
     return with_verdict(checked).select(*PERSON_FIELDS, "valid", "modified")
 
@@ -145,11 +155,15 @@ def sync_watermarks(spark: SparkSession, data_dir: str, since: datetime = LAST_S
 
 
 @job
-def movie_index_delta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def movie_index_delta(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the pending edits into the fewest index and delete actions, written as bulk files."""
     changes = CatalogChanges.from_logs(read_edit_logs(spark, data_dir)).netted()
     delta = materialize(movie_delta(read_catalog(spark, data_dir), changes))
-    actions = delta.select(F.lit(MOVIES.name).alias("index_name"), F.col("id").alias("doc_id"), "body")
+    actions = delta.select(
+        F.lit(MOVIES.name).alias("index_name"), F.col("id").alias("doc_id"), "body"
+    )
     write_bulk_files(actions, output_folder(spark, output_dir))
     return delta.drop("body")
 
@@ -174,7 +188,9 @@ def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def unsynced_link_audit(spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC) -> DataFrame:
+def unsynced_link_audit(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC
+) -> DataFrame:
     """Find the documents that stay outdated because a new link moves no `modified` stamp."""
     return audits.unsynced_links(read_catalog(spark, data_dir), since)
 

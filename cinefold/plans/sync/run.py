@@ -36,9 +36,9 @@ def due_catalog(catalog: Catalog, collection: Collection, since: Watermarks) ->
     if watermark is None:
         return catalog
     if collection is MOVIES:
-        return catalog.for_films(materialize(film_work_list(catalog, since).select("id")))
+        return catalog.around_films(materialize(film_work_list(catalog, since).select("id")))
     changed = changed_since(catalog[collection.source], watermark)
-    narrowed = catalog.for_people(changed) if collection is PEOPLE else catalog
+    narrowed = catalog.around_people(changed) if collection is PEOPLE else catalog
     return narrowed.with_tables(**{collection.source: changed})
 
 
@@ -63,7 +63,9 @@ def plan_sync(catalog: Catalog, saved: Watermarks, lookback: timedelta = timedel
         for collection in COLLECTIONS
         if collection.source in moved or (moved and collection is MOVIES)
     }
-    return SyncPlan(due, {table: latest(saved[table], newest.get(table)) for table in ENTITY_TABLES})
+    return SyncPlan(
+        due, {table: latest(saved[table], newest.get(table)) for table in ENTITY_TABLES}
+    )
 
 
 def carry_out(

@@ -1,7 +1,8 @@
 WITH reasons AS (
     SELECT id, 'film' AS reason, modified FROM film_work
     UNION ALL
-    SELECT film_work_id, 'person', modified FROM person_film_work JOIN person ON person.id = person_id
+    SELECT film_work_id, 'person', modified
+    FROM person_film_work JOIN person ON person.id = person_id
     UNION ALL
     SELECT film_work_id, 'genre', modified FROM genre_film_work JOIN genre ON genre.id = genre_id
 )

@@ -12,7 +12,8 @@ WITH compared AS (
                CASE WHEN old.actors IS DISTINCT FROM new.actors THEN 'actors' END,
                CASE WHEN old.actors_names IS DISTINCT FROM new.actors_names THEN 'actors_names' END,
                CASE WHEN old.writers IS DISTINCT FROM new.writers THEN 'writers' END,
-               CASE WHEN old.writers_names IS DISTINCT FROM new.writers_names THEN 'writers_names' END
+               CASE WHEN old.writers_names IS DISTINCT FROM new.writers_names
+                   THEN 'writers_names' END
            ])) AS differing
     FROM (SELECT * FROM movie_documents WHERE valid) old
     FULL JOIN sync_stream new USING (id)

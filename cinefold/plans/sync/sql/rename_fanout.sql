@@ -11,6 +11,7 @@ WITH edited AS (
     FROM links SEMI JOIN edited USING (entity, entity_id)
     WHERE film_work_id IN (SELECT id FROM film_work)
 )
-SELECT entity, entity_id, edits, count(film_work_id) AS films, count(*) FILTER (causes = 1) AS only_cause
+SELECT entity, entity_id, edits, count(film_work_id) AS films,
+       count(*) FILTER (causes = 1) AS only_cause
 FROM edited LEFT JOIN causes USING (entity, entity_id)
 GROUP BY entity, entity_id, edits

@@ -5,9 +5,11 @@ WITH links AS (
     UNION ALL
     SELECT film_work_id, NULL, created FROM genre_film_work WHERE genre_id IN (SELECT id FROM genre)
 ), ends AS (
-    SELECT unnest(['movies', 'person']) AS index_name, unnest([film_work_id, person_id]) AS doc_id, created
+    SELECT unnest(['movies', 'person']) AS index_name, unnest([film_work_id, person_id]) AS doc_id,
+           created
     FROM links
-    WHERE created > TIMESTAMPTZ '2024-06-01 00:00:00+00' AND film_work_id IN (SELECT id FROM film_work)
+    WHERE created > TIMESTAMPTZ '2024-06-01 00:00:00+00'
+        AND film_work_id IN (SELECT id FROM film_work)
 )
 SELECT index_name, doc_id, count(*) AS new_links, max(created) AS latest_link
 FROM ends ANTI JOIN due_documents USING (index_name, doc_id)

@@ -39,7 +39,9 @@ class SyncState:
         try:
             saved = self._journal.read(number)
             return {
-                table: None if saved[table] is None else as_utc(datetime.fromisoformat(saved[table]))
+                table: None
+                if saved[table] is None
+                else as_utc(datetime.fromisoformat(saved[table]))
                 for table in ENTITY_TABLES
             }
         except (DamagedRecord, KeyError, TypeError, ValueError):

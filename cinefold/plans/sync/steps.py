@@ -43,7 +43,9 @@ def latest_related_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     films = catalog.film_work.select("id", "modified")
     for link in LINK_TABLES:
         by_film = links_to_changed(catalog, link, None).groupBy("id")
-        films = films.join(by_film.agg(F.max("modified").alias(f"{link.target}_modified")), "id", "left")
+        films = films.join(
+            by_film.agg(F.max("modified").alias(f"{link.target}_modified")), "id", "left"
+        )
     return films
 
 
@@ -61,18 +63,24 @@ def ordered_film_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def changed_film_documents(spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC) -> DataFrame:
+def changed_film_documents(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC
+) -> DataFrame:
     """Rebuild the movie documents of the films whose own row changed."""
     catalog = read_catalog(spark, data_dir)
     changed = changed_since(catalog.film_work, since)
-    documents = build_movie_documents(catalog.for_films(changed).with_tables(film_work=changed))
+    documents = build_movie_documents(catalog.around_films(changed).with_tables(film_work=changed))
     return documents.join(changed.select("id", "modified"), "id")
 
 
 @job
-def changed_genre_documents(spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC) -> DataFrame:
+def changed_genre_documents(
+    spark: SparkSession, data_dir: str, since: datetime = LAST_SYNC
+) -> DataFrame:
     """Rebuild the documents of the genres that changed."""
-    return changed_since(read_table(spark, data_dir, "genre"), since).select("id", "name", "modified")
+    return changed_since(
+        read_table(spark, data_dir, "genre"), since
+    ).select("id", "name", "modified")
 
 
 def _due_entries(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
@@ -102,5 +110,7 @@ def incremental_bulk_delivery(
     receiver: Receiver = DryRunReceiver(),
 ) -> DataFrame:
     """Send the documents that are due in bulk requests. Without a receiver this is a dry run."""
-    receipts = deliver(_due_entries(spark, data_dir, since), receiver, open_store(spark, output_dir))
+    receipts = deliver(
+        _due_entries(spark, data_dir, since), receiver, open_store(spark, output_dir)
+    )
     return receipts.drop("request")

@@ -16,7 +16,9 @@ def _ids(keys: DataFrame, table: str) -> DataFrame:
 def stored_only(catalog: Catalog, keys: DataFrame) -> DataFrame:
     """Those `table` and `id` keys that name a film, person or genre of the catalogue."""
     stored = (
-        catalog[table].select(F.lit(table).alias("table"), "id").join(_ids(keys, table), "id", "left_semi")
+        catalog[table]
+        .select(F.lit(table).alias("table"), "id")
+        .join(_ids(keys, table), "id", "left_semi")
         for table in ENTITY_TABLES
     )
     return materialize(union_all(stored))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.model import CREDITS, DEFAULT_ROLE, FILM_FIELDS, GENRE_LINKS
 from cinefold.operators.joins import union_all
-from cinefold.operators.merge import CHANGE_COLUMNS, apply_changes, net_changes, overlay_changes
+from cinefold.operators.merge import CHANGE_COLUMNS, apply_changes, net_changes
 from cinefold.storage.scratch import materialize
 
 
@@ -38,7 +38,9 @@ _SOURCES = {
     CREDITS.name: _Source(
         "link_edits", _LINK_COLUMNS | {"person_id": "target_id", "role": "role"}, "link_table"
     ),
-    GENRE_LINKS.name: _Source("link_edits", _LINK_COLUMNS | {"genre_id": "target_id"}, "link_table"),
+    GENRE_LINKS.name: _Source(
+        "link_edits", _LINK_COLUMNS | {"genre_id": "target_id"}, "link_table"
+    ),
 }
 
 
@@ -105,7 +107,24 @@ class CatalogChanges:
 
     def laid_over(self, catalog: Catalog) -> Catalog:
         """The edited catalogue without its stamps, which is all that documents need."""
-        return Catalog(lambda table: overlay_changes(catalog[table], self.net(table)))
+        return _Overlay(catalog, self)
+
+
+class _Overlay(Catalog):
+    """Unedited stored rows plus saved rows. Both are narrowed before they are merged."""
+
+    def __init__(self, stored: Catalog, changes: CatalogChanges):
+        super().__init__(lambda table: self._merged(table, lambda side: side[table]))
+        self._stored, self._changes = stored, changes
+        self._saved = Catalog(lambda table: changes.net(table).where("NOT deleted"))
+
+    def rows_with(self, table: str, column: str, values: DataFrame) -> DataFrame:
+        return self._merged(table, lambda side: side.rows_with(table, column, values))
+
+    def _merged(self, table: str, read: Callable[[Catalog], DataFrame]) -> DataFrame:
+        columns = list(_SOURCES[table].columns)
+        unedited = read(self._stored).join(self._changes.ids(table), "id", "left_anti")
+        return unedited.select(columns).union(read(self._saved).select(columns))
 
 
 def touch_films(films: DataFrame, changes: CatalogChanges) -> DataFrame:

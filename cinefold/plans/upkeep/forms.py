@@ -55,8 +55,12 @@ def check_forms(forms: DataFrame, catalog: Catalog) -> DataFrame:
         unknown = lookup(named, catalog.targets(link), "target_id", "left_anti")
         return unknown.select("form_id").distinct()
 
-    flagged = flag_matches(forms.distinct(), naming_unknown("genre_ids", GENRE_LINKS), "form_id", "genre")
-    flagged = flag_matches(flagged, naming_unknown("credits.person_id", CREDITS), "form_id", "person")
+    flagged = flag_matches(
+        forms.distinct(), naming_unknown("genre_ids", GENRE_LINKS), "form_id", "genre"
+    )
+    flagged = flag_matches(
+        flagged, naming_unknown("credits.person_id", CREDITS), "form_id", "person"
+    )
     broken = {
         "certificate": F.length(_entered("certificate")) > MAX_CERTIFICATE_CHARS,
         "creation_date": _creation_date().isNull(),
@@ -111,7 +115,12 @@ def import_forms(forms: DataFrame, catalog: Catalog, store: TableStore) -> None:
             *(Replace(table, catalog[table], ["id"]) for table in added if table not in store),
             *(Append(table, rows) for table, rows in added.items()),
             Append(IMPORTED, accepted.select("form_id", F.col("film_work_id").alias("id"))),
-            Upsert(REFUSED, checked.where(~is_valid()).drop("film_work_id"), ["form_id"], touched=checked),
+            Upsert(
+                REFUSED,
+                checked.where(~is_valid()).drop("film_work_id"),
+                ["form_id"],
+                touched=checked,
+            ),
         )
 
 

@@ -22,7 +22,9 @@ def build_history(films: DataFrame, changes: DataFrame) -> DataFrame:
     stored = films.select("id", fields.alias("state"))
     edited = changes.select("id").distinct()
     saves = latest_per_key(changes, ["id", "edited_at"], ["edit_id"]).select(
-        "id", F.when(~F.col("deleted"), fields).alias("state"), F.col("edited_at").alias("valid_from")
+        "id",
+        F.when(~F.col("deleted"), fields).alias("state"),
+        F.col("edited_at").alias("valid_from"),
     )
     forwards, backwards = [F.asc_nulls_first("valid_from")], [F.desc_nulls_last("valid_from")]
 

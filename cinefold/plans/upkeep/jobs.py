@@ -31,7 +31,9 @@ def _publish(spark: SparkSession, output_dir: str | None, **tables: DataFrame) -
 
 
 @job
-def film_form_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def film_form_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check the submitted film forms, name every error, and quarantine the refused ones."""
     checked = check_forms(read_table(spark, data_dir, "film_forms"), read_catalog(spark, data_dir))
     store = open_store(spark, output_dir)
@@ -42,7 +44,9 @@ def film_form_validation(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 @job
-def film_form_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def film_form_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the accepted forms as new films with their links, filling in ids, stamps and defaults."""
     store = open_store(spark, output_dir)
     import_forms(read_table(spark, data_dir, "film_forms"), read_catalog(spark, data_dir), store)
@@ -52,20 +56,28 @@ def film_form_import(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def deciding_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the edit logs to the one edit that decides each row, with the name that it saves."""
-    net = net_changes(CatalogChanges.from_logs(read_edit_logs(spark, data_dir)).rows, ["table", "id"])
+    net = net_changes(
+        CatalogChanges.from_logs(read_edit_logs(spark, data_dir)).rows, ["table", "id"]
+    )
     label = F.coalesce("title", "full_name", "name").alias("label")
-    return net.select(F.col("table").alias("source"), "id", label, "edit_id", "edited_at", "deleted")
+    return net.select(
+        F.col("table").alias("source"), "id", label, "edit_id", "edited_at", "deleted"
+    )
 
 
 @job
-def apply_film_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_film_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the log of film inserts, updates and deletes into the film table."""
     edited = _changes(spark, data_dir, "film_edits").applied_to(read_catalog(spark, data_dir))
     return _publish(spark, output_dir, film_work=edited.film_work).film_work
 
 
 @job
-def apply_name_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_name_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the log of added, renamed and deleted people and genres into their tables."""
     edited = _changes(spark, data_dir, "name_edits").applied_to(read_catalog(spark, data_dir))
     published = _publish(spark, output_dir, person=edited.person, genre=edited.genre)
@@ -77,7 +89,9 @@ def apply_name_edits(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def apply_link_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_link_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the log of credit and genre link edits, and mark the touched films as modified."""
     catalog, changes = read_catalog(spark, data_dir), _changes(spark, data_dir, "link_edits")
     edited = changes.applied_to(catalog)
@@ -89,12 +103,14 @@ def apply_link_edits(spark: SparkSession, data_dir: str, output_dir: str | None
         genre_film_work=edited.genre_film_work,
     )
     links = union_all(map(published.links, LINK_TABLES))
-    return lookup(links, published.films(F.col("modified").alias("film_modified")), "film_id", "left")
+    return lookup(
+        links, published.films(F.col("modified").alias("film_modified")), "film_id", "left"
+    )
 
 
 @job
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the films, people and genres whose last edit is a delete, and their links with them."""
+    """Delete the films, people and genres whose last edit is a delete, and their links."""
     changes = _changes(spark, data_dir, "film_edits", "name_edits").netted()
     catalog = read_catalog(spark, data_dir)
     marked = mark_deleted(catalog, stored_only(catalog, changes.rows.where("deleted")))
@@ -122,7 +138,10 @@ def apply_all_edits(spark: SparkSession, data_dir: str, output_dir: str | None =
     net = changes.netted()
     edited = net.applied_to(read_catalog(spark, data_dir))
     marked = mark_deleted(edited, net.rows.where("deleted"))
-    links = {link.name: marked[link.name].where(F.col("cause").isNull()).drop("cause") for link in LINK_TABLES}
+    links = {
+        link.name: marked[link.name].where(F.col("cause").isNull()).drop("cause")
+        for link in LINK_TABLES
+    }
     tables = edited.with_tables(film_work=touch_films(edited.film_work, changes), **links).tables()
     return control_totals(_publish(spark, output_dir, **tables))
 

@@ -5,7 +5,8 @@ WITH last AS (
 )
 SELECT * FROM main.film_work WHERE id NOT IN (SELECT film_id FROM last)
 UNION ALL
-SELECT e.film_id, e.title, e.description, e.creation_date, e.rating, e.type, e.certificate, e.file_path,
+SELECT e.film_id, e.title, e.description, e.creation_date, e.rating, e.type, e.certificate,
+       e.file_path,
        CASE WHEN f.id IS NULL THEN e.first_saved ELSE f.created END, e.edited_at
 FROM last e
 LEFT JOIN main.film_work f ON f.id = e.film_id

@@ -1,10 +1,13 @@
 -- uses: all_links
 WITH edits AS (
-    SELECT *, link_id AS id FROM link_edits WHERE link_table IN ('person_film_work', 'genre_film_work')
+    SELECT *, link_id AS id FROM link_edits
+    WHERE link_table IN ('person_film_work', 'genre_film_work')
 ), last AS (
-    SELECT *, min(edited_at) FILTER (op <> 'delete') OVER (PARTITION BY link_table, id) AS first_saved
+    SELECT *, min(edited_at) FILTER (op <> 'delete')
+        OVER (PARTITION BY link_table, id) AS first_saved
     FROM edits
-    QUALIFY row_number() OVER (PARTITION BY link_table, id ORDER BY edited_at DESC, edit_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY link_table, id ORDER BY edited_at DESC, edit_id DESC) = 1
 ), merged AS (
     SELECT * FROM all_links ANTI JOIN last USING (link_table, id)
     UNION ALL

@@ -2,10 +2,13 @@ WITH stored AS (
     SELECT 'genre' AS entity, id, name, description, created, modified FROM main.genre
     UNION ALL SELECT 'person', id, full_name, NULL, created, modified FROM main.person
 ), last AS (
-    SELECT *, entity_id AS id, min(edited_at) FILTER (op <> 'delete') OVER (PARTITION BY entity, entity_id) AS first_saved
+    SELECT *, entity_id AS id,
+           min(edited_at) FILTER (op <> 'delete')
+               OVER (PARTITION BY entity, entity_id) AS first_saved
     FROM name_edits
     WHERE entity IN ('person', 'genre')
-    QUALIFY row_number() OVER (PARTITION BY entity, entity_id ORDER BY edited_at DESC, edit_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY entity, entity_id ORDER BY edited_at DESC, edit_id DESC) = 1
 )
 SELECT * FROM stored ANTI JOIN last USING (entity, id)
 UNION ALL

@@ -1,5 +1,6 @@
 WITH edits AS (
-    SELECT 'film_work' AS source, film_id AS id, title AS label, edit_id, edited_at, op FROM film_edits
+    SELECT 'film_work' AS source, film_id AS id, title AS label, edit_id, edited_at, op
+    FROM film_edits
     UNION ALL
     SELECT entity, entity_id, name, edit_id, edited_at, op FROM name_edits
     WHERE entity IN ('person', 'genre')

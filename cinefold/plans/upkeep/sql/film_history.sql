@@ -1,10 +1,12 @@
 WITH states AS (
     SELECT id, NULL::TIMESTAMPTZ AS valid_from,
-           struct_pack(title, description, creation_date, rating, type, certificate, file_path) AS state
+           struct_pack(title, description, creation_date, rating, type, certificate,
+               file_path) AS state
     FROM film_work
     UNION ALL
     SELECT film_id, edited_at, CASE WHEN op <> 'delete'
-           THEN struct_pack(title, description, creation_date, rating, type, certificate, file_path) END
+           THEN struct_pack(title, description, creation_date, rating, type, certificate,
+               file_path) END
     FROM film_edits
     QUALIFY row_number() OVER (PARTITION BY film_id, edited_at ORDER BY edit_id DESC) = 1
 ), different AS (

@@ -32,7 +32,9 @@ def write_dump_lines(lines: Mapping[str, DataFrame], folder: Location) -> None:
 
 def write_dump(catalog: Catalog, folder: Location) -> None:
     """Dump all five tables."""
-    write_dump_lines({name: with_dump_line(rows) for name, rows in catalog.tables().items()}, folder)
+    write_dump_lines(
+        {name: with_dump_line(rows) for name, rows in catalog.tables().items()}, folder
+    )
 
 
 def parse_dump_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -47,7 +49,8 @@ def parse_dump_lines(lines: DataFrame, table: str) -> DataFrame:
     row = F.get("objects", 0)
     sound = F.col("unreadable").isNull() & (F.size("objects") == 1) & row["id"].isNotNull()
     judged = parsed.select(
-        F.when(sound, row).alias("row"), F.when(sound, None).otherwise(F.col("value")).alias("raw_line")
+        F.when(sound, row).alias("row"),
+        F.when(sound, None).otherwise(F.col("value")).alias("raw_line"),
     )
     return judged.select("row.*", "raw_line")
 

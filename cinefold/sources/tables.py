@@ -20,7 +20,9 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     newer version of it with that same folder as its output. So jobs can be chained in place.
     """
     store = TableStore(Location(spark, data_dir))
-    return Catalog(lambda name: store.read(name) if name in store else _read_files(spark, data_dir, name))
+    return Catalog(
+        lambda name: store.read(name) if name in store else _read_files(spark, data_dir, name)
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

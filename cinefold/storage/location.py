@@ -36,6 +36,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*", last: int | None = None) -> list[str]:
         """The children that match a glob pattern, in ascending order, or the `last` few."""
         found = self._file_system.globStatus((self / pattern)._path) or []

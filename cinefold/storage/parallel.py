@@ -17,5 +17,8 @@ def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iter
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]

@@ -194,15 +194,23 @@ class TableStore:
         return lookup(rows, keys, files.key, "left_anti", F.col("_rewritten_in") > F.col(VERSION))
 
     def _with_fewer_folders(self, files: _Files) -> _Files:
-        """Fold a long run of small writes into one, leaving the first load alone."""
-        if max(len(files.rows), len(files.superseding)) <= MAX_FOLDERS:
-            return files
-        rows = files.rows[:1] + self._save(self._live_rows(replace(files, rows=files.rows[1:])))
-        if not files.superseding:
-            return replace(files, rows=rows)
-        keys = self._scan(files.superseding, files.fields(files.key))
-        newest = keys.groupBy(*files.key).agg(F.max(VERSION).alias(VERSION))
-        return replace(files, rows=rows, superseding=self._save(newest))
+        """Once a table has too many folders, fold the smaller half of them into one."""
+        if len(files.rows) > MAX_FOLDERS:
+            small, large = self._by_size(files.rows)
+            files = replace(
+                files, rows=large + self._save(self._live_rows(replace(files, rows=small)))
+            )
+        if len(files.superseding) > MAX_FOLDERS:
+            small, large = self._by_size(files.superseding)
+            keys = self._scan(small, files.fields(files.key)).groupBy(*files.key)
+            files = replace(
+                files, superseding=large + self._save(keys.agg(F.max(VERSION).alias(VERSION)))
+            )
+        return files
+
+    def _by_size(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        ordered = sorted(folders, key=lambda folder: (self._data / folder).size())
+        return ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
 
 
 def open_store(spark: SparkSession, output_dir: str | None = None) -> TableStore:

@@ -51,7 +51,9 @@ class Premieres(ActivityView):
     def select(self, logs: Mapping[str, DataFrame]) -> DataFrame:
         inserts = logs["film_edits"].where(F.col("op") == "insert")
         premieres = inserts.where(F.col("creation_date") == utc_date(F.col("edited_at")))
-        return premieres.select("edit_id", "film_id", "title", "creation_date", F.col("edited_at").alias("at"))
+        return premieres.select(
+            "edit_id", "film_id", "title", "creation_date", F.col("edited_at").alias("at")
+        )
 
     def refresh(self, new: Arrivals) -> list[Write]:
         return [Append(self.output, new.rows.drop("at"))]
@@ -87,7 +89,9 @@ class TrendingFilms(ActivityView):
             length, slide = (f"{span.total_seconds()} seconds" for span in (self.window, self.step))
             return rows.withColumn("window_start", F.window("at", length, slide)["start"])
 
-        touched = in_windows(new.rows.select(step_start.alias("at")).distinct()).select("window_start")
+        touched = in_windows(
+            new.rows.select(step_start.alias("at")).distinct()
+        ).select("window_start")
         windows = lookup(in_windows(counts), touched, "window_start", "left_semi")
         totals = windows.groupBy("window_start", "film_id").agg(F.sum("views").alias("views"))
         ranked = top_k(totals, ["window_start"], [F.desc("views"), "film_id"], self.best)
@@ -116,13 +120,21 @@ class EditorSessions(ActivityView):
 
     def select(self, logs: Mapping[str, DataFrame]) -> DataFrame:
         edits = union_all(
-            rows.select(F.lit(log).alias("log"), "edit_id", "editor_id", "op", F.col("edited_at").alias("at"))
+            rows.select(
+                F.lit(log).alias("log"),
+                "edit_id",
+                "editor_id",
+                "op",
+                F.col("edited_at").alias("at"),
+            )
             for log, rows in logs.items()
         )
         return edits.where(F.col("editor_id").isNotNull())
 
     def refresh(self, new: Arrivals) -> list[Write]:
-        by_period = new.rows.groupBy("editor_id", period_number(F.col("at"), self.gap).alias("period"))
+        by_period = new.rows.groupBy(
+            "editor_id", period_number(F.col("at"), self.gap).alias("period")
+        )
         bursts = by_period.agg(
             F.min("at").alias("session_start"),
             F.max("at").alias("session_end"),
@@ -153,14 +165,20 @@ class StaleReads(ActivityView):
     horizon = timedelta(minutes=10)
 
     def select(self, logs: Mapping[str, DataFrame]) -> DataFrame:
-        edits = logs["film_edits"].select(F.lit(True), "edit_id", "film_id", "edited_at", "committed_at")
-        reads = film_lookups(logs["api_requests"]).select(F.lit(False), "request_id", "film_id", "requested_at")
+        edits = logs["film_edits"].select(
+            F.lit(True), "edit_id", "film_id", "edited_at", "committed_at"
+        )
+        reads = film_lookups(logs["api_requests"]).select(
+            F.lit(False), "request_id", "film_id", "requested_at"
+        )
         columns = ("is_edit", "id", "film_id", "at")
         return union_all([edits.toDF(*columns, "committed_at"), reads.toDF(*columns)])
 
     def refresh(self, new: Arrivals) -> list[Write]:
         at, is_edit = F.col("at"), F.col("is_edit")
-        stored = self.store.read("events", new.rows.schema).where(new.near(at, self.horizon, self.horizon))
+        stored = self.store.read("events", new.rows.schema).where(
+            new.near(at, self.horizon, self.horizon)
+        )
         films = new.rows.select("film_id").distinct()
         events = lookup(stored, films, "film_id", "left_semi").unionByName(new.rows)
 
@@ -168,7 +186,9 @@ class StaleReads(ActivityView):
         visible = F.least(F.greatest("committed_at", at), end)
         moments = F.create_map(F.lit("start"), at, F.lit("visible"), visible, F.lit("end"), end)
         edits = events.where(is_edit & new.near(at, self.horizon, timedelta(0)))
-        marks = edits.select(F.col("id").alias("edit_id"), "film_id", F.explode(moments).alias("mark", "at"))
+        marks = edits.select(
+            F.col("id").alias("edit_id"), "film_id", F.explode(moments).alias("mark", "at")
+        )
         counted = count_before(marks, events.where(~is_edit), ["film_id"], "at", "so_far")
 
         def since_start(mark: str):

@@ -13,7 +13,7 @@ from cinefold.storage.store import Append, TableStore
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A batch's new `rows`, the stretch of time that they cover, and the write that records them."""
+    """A batch's new `rows`, the stretch of time they cover, and the write that records them."""
 
     rows: DataFrame
     first: datetime
@@ -37,6 +37,8 @@ def new_arrivals(
     first, last = map(from_micros, span)
     if first is None:
         return None
-    earlier = store.read(table, batch.schema).where(F.col(time).between(instant(first), instant(last)))
+    earlier = store.read(table, batch.schema).where(
+        F.col(time).between(instant(first), instant(last))
+    )
     rows = materialize(batch.distinct().join(earlier, key, "left_anti").select(*batch.columns))
     return Arrivals(rows, first, last, Append(table, rows))

@@ -52,7 +52,11 @@ class LiveView(ABC):
         """
         if not self.store.version:
             self.store.commit(*self.initial())
-        pace = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+        pace = (
+            {"processingTime": f"{every.total_seconds()} seconds"}
+            if every
+            else {"availableNow": True}
+        )
         writer = self._stream(inbox.uri).writeStream.foreachBatch(self.apply).trigger(**pace)
         return writer.option("checkpointLocation", (self.store.folder / "progress").uri).start()
 

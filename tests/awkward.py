@@ -27,20 +27,81 @@ TEXTS = [
     "～",
     "🎬",
 ]
-NAMES = [None, "", "Ann", "Ann Lee", "ann  lee ", "Ann Lea", "Ann Leah", "nn Lee", "Ann eLe", "Юля Ким"]
+NAMES = [
+    None,
+    "",
+    "Ann",
+    "Ann Lee",
+    "ann  lee ",
+    "Ann Lea",
+    "Ann Leah",
+    "nn Lee",
+    "Ann eLe",
+    "Юля Ким",
+]
 NAMES += ["Юля Кум", "Ann Le🎬", "Annn Lee", "O'Hara 5%", "x" * 300]
 DATES = [None, date(1899, 12, 31), date(1999, 12, 31), date(2023, 12, 31), date(2024, 12, 31)]
 DATES += [date(2024, 6, day) for day in (12, 13, 20, 21, 30)] + [date(2024, 7, 1), date(2024, 7, 2)]
 RATINGS = [None, 0.0, 7.0, 7.9, 55.55, 100.0, 100.01, -1.0, 1e-4, 1e7, math.nan, math.inf]
 TYPES = [None, "", "movie", "movie", "movie", "tv_show", "Movie"]
-ROLES = [None, "", "Actor", "director ", "producer", "writer", "scenarist", *["actor", "director"] * 3]
+ROLES = [
+    None,
+    "",
+    "Actor",
+    "director ",
+    "producer",
+    "writer",
+    "scenarist",
+    *["actor", "director"] * 3,
+]
 OPS = ["insert", "insert", "update", "update", "delete", "DELETE"]
 MINUTES = [0, 0, 0.1, 5, 10, 15, 30, 45, 60, 90.001, 120, 359, 360, 1439.99, 1440, 5000, 15000]
-PAGES = [None, "", " ", "1", "2", " +02 ", "3", "last", "LAST", "0", "-1", "2.0", "2\n", "٢", "9" * 22]
-SEARCHES = [None, None, "", " ", "night", "TRAIN  night", '"night train"', "'a_b\\c' 100%", '"night', "ёЛ"]
+PAGES = [
+    None,
+    "",
+    " ",
+    "1",
+    "2",
+    " +02 ",
+    "3",
+    "last",
+    "LAST",
+    "0",
+    "-1",
+    "2.0",
+    "2\n",
+    "٢",
+    "9" * 22,
+]
+SEARCHES = [
+    None,
+    None,
+    "",
+    " ",
+    "night",
+    "TRAIN  night",
+    '"night train"',
+    "'a_b\\c' 100%",
+    '"night',
+    "ёЛ",
+]
 SEARCHES += ["d'", '""', "%", "ann", "LEE a", "00000001", "🎬", "cafe"]
 SORT_KEYS = [None, "id", "name", "title", "type", "creation_date", "rating"]
-JSON_VALUES = [None, "", "7.5", "7,5", "text", 7, 7.5, True, [], [1, None], {}, film(1).upper(), film(1) + "\n"]
+JSON_VALUES = [
+    None,
+    "",
+    "7.5",
+    "7,5",
+    "text",
+    7,
+    7.5,
+    True,
+    [],
+    [1, None],
+    {},
+    film(1).upper(),
+    film(1) + "\n",
+]
 BROKEN_JSON = [None, "", "[]", "null", '"text"', '{"id":', "{} {}", "{},{}", "{}]] x", "{'id': 1}"]
 
 FILMS, PEOPLE, GENRES = 130, 45, 7
@@ -77,15 +138,27 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def edited() -> dict:
         at = minute(pick(MINUTES))
         lag = timedelta(seconds=pick([-5, 0, 0, 300, 4000]))
-        return {"op": pick(OPS), "editor_id": pick([None, 1, 1, *range(30)]), "edited_at": at, "committed_at": at + lag}
+        return {
+            "op": pick(OPS),
+            "editor_id": pick([None, 1, 1, *range(30)]),
+            "edited_at": at,
+            "committed_at": at + lag,
+        }
 
     def name_edit() -> dict:
         entity = pick(["person", "person", "person", "genre", "studio"])
         entity_id = skewed(genre, GENRES) if entity == "genre" else skewed(person, PEOPLE)
-        return edited() | {"entity": entity, "entity_id": entity_id, "name": pick(NAMES), "description": pick(TEXTS)}
+        return edited() | {
+            "entity": entity,
+            "entity_id": entity_id,
+            "name": pick(NAMES),
+            "description": pick(TEXTS),
+        }
 
     def link_edit() -> dict:
-        table = pick(["person_film_work", "person_film_work", "genre_film_work", "studio_film_work"])
+        table = pick(
+            ["person_film_work", "person_film_work", "genre_film_work", "studio_film_work"]
+        )
         target = skewed(genre, GENRES) if table == "genre_film_work" else skewed(person, PEOPLE)
         return edited() | {
             "link_table": table,
@@ -99,24 +172,42 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return usual if rng.random() < 0.8 else pick(odd)
 
     def form() -> dict:
-        credit = {"person_id": skewed(person, PEOPLE), "role": pick([None, " ", "actor", " director"])}
+        credit = {
+            "person_id": skewed(person, PEOPLE),
+            "role": pick([None, " ", "actor", " director"]),
+        }
         return {
             "title": pick(TEXTS),
             "description": pick(TEXTS),
-            "creation_date": mostly(" 2024-02-29 ", None, "2023-02-29", "2024-2-9", "0000-01-01", "0001-01-01"),
+            "creation_date": mostly(
+                " 2024-02-29 ", None, "2023-02-29", "2024-2-9", "0000-01-01", "0001-01-01"
+            ),
             "rating": mostly(
-                pick([None, " ", "07.50", "+100.000", "-0.0"]), "100.00000000000000001", "NaN", "1e1", "5.", "7\n"
+                pick([None, " ", "07.50", "+100.000", "-0.0"]),
+                "100.00000000000000001",
+                "NaN",
+                "1e1",
+                "5.",
+                "7\n",
             ),
             "type": mostly(pick([None, " tv_show "]), "Movie", "movie\t"),
             "certificate": mostly(" " + "🎬" * 512, None, "c" * 513),
             "file_path": pick([None, " ", " a.mp4"]),
             "genre_ids": mostly([genre(2), genre(1), genre(2)], None, [], [None], [genre(99)]),
-            "credits": mostly([credit, credit | {"role": "actor"}], None, [None], [{}], [credit | {"role": "writer"}]),
+            "credits": mostly(
+                [credit, credit | {"role": "actor"}],
+                None,
+                [None],
+                [{}],
+                [credit | {"role": "writer"}],
+            ),
             "submitted_at": minute(pick(MINUTES)),
         }
 
     def index_write() -> dict:
-        name, make, count = pick([("movies", film, FILMS)] * 3 + [("person", person, PEOPLE), ("genre", genre, GENRES)])
+        name, make, count = pick(
+            [("movies", film, FILMS)] * 3 + [("person", person, PEOPLE), ("genre", genre, GENRES)]
+        )
         doc_id = skewed(make, count)
         lists = ("actors", "actors_names", "writers", "writers_names", "genre", "film_ids")
         texts = ("title", "director", "description", "full_name", "role", "name")
@@ -132,11 +223,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
 
     def request() -> dict:
-        key = mostly(skewed(film, 12), film(1).upper(), "0000", "", "a/b", film(999), film(1) + "\n")
+        key = mostly(
+            skewed(film, 12), film(1).upper(), "0000", "", "a/b", film(999), film(1) + "\n"
+        )
         return {
             "client_id": pick([None, 1, 1, 1, *range(12)]),
             "http_method": mostly("GET", "GET", "get", "POST"),
-            "url_path": mostly(f"/api/v1/movies/{key}/", *["/api/v1/movies/"] * 6, f"/api/v1/movies/{key}", "/"),
+            "url_path": mostly(
+                f"/api/v1/movies/{key}/", *["/api/v1/movies/"] * 6, f"/api/v1/movies/{key}", "/"
+            ),
             "page": pick(PAGES),
             "requested_at": minute(pick(MINUTES)),
         }
@@ -174,12 +269,20 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "film_work": [{"id": film_id} | film_fields() | stamps() for film_id in film_ids],
         "person": [{"id": person(n), "full_name": pick(NAMES)} | stamps() for n in range(PEOPLE)],
         "genre": [
-            {"id": genre(n), "name": pick(NAMES), "description": pick(TEXTS)} | stamps() for n in range(GENRES)
+            {
+                "id": genre(n),
+                "name": pick(NAMES),
+                "description": pick(TEXTS),
+            }
+            | stamps()
+            for n in range(GENRES)
         ],
         "person_film_work": links(400, "person_id", person, PEOPLE),
         "genre_film_work": links(250, "genre_id", genre, GENRES),
         "film_forms": log("form_id", 120, form),
-        "film_edits": log("edit_id", 150, lambda: edited() | {"film_id": skewed(film, FILMS + 20)} | pick(saves)),
+        "film_edits": log(
+            "edit_id", 150, lambda: edited() | {"film_id": skewed(film, FILMS + 20)} | pick(saves)
+        ),
         "name_edits": log("edit_id", 40, name_edit),
         "link_edits": log("edit_id", 150, link_edit),
         "index_writes": log("write_id", 250, index_write),

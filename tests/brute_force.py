@@ -43,7 +43,12 @@ def collaboration_components(data_dir: str) -> list[dict]:
     groups = closure(everyone, people_of.values())
     films = Counter(min(groups[min(people)]) for people in people_of.values())
     return [
-        {"person_id": who, "component_id": min(group), "people": len(group), "films": films[min(group)]}
+        {
+            "person_id": who,
+            "component_id": min(group),
+            "people": len(group),
+            "films": films[min(group)],
+        }
         for who, group in groups.items()
     ]
 
@@ -51,7 +56,8 @@ def collaboration_components(data_dir: str) -> list[dict]:
 def collaboration_distance(data_dir: str) -> list[dict]:
     everyone, _, people_of = _network(data_dir)
     best_films = sql_rows(
-        data_dir, "FROM film_work WHERE rating BETWEEN 0 AND 100 QUALIFY rating = max(rating) OVER ()"
+        data_dir,
+        "FROM film_work WHERE rating BETWEEN 0 AND 100 QUALIFY rating = max(rating) OVER ()",
     )
     best = {who: (0, who) for film in best_films for who in people_of.get(film["id"], ())}
     before = None
@@ -92,7 +98,9 @@ def collaboration_communities(data_dir: str) -> list[dict]:
         of_film = {film: commonest(map(label.get, people)) for film, people in people_of.items()}
         label |= {who: commonest(map(of_film.get, films)) for who, films in films_of.items()}
     sizes = Counter(label.values())
-    return [{"person_id": who, "community_id": own, "people": sizes[own]} for who, own in label.items()]
+    return [
+        {"person_id": who, "community_id": own, "people": sizes[own]} for who, own in label.items()
+    ]
 
 
 def merge_duplicate_people(data_dir: str) -> list[dict]:
@@ -127,7 +135,11 @@ def _typed(value):
 
 def index_drift_audit(data_dir: str) -> list[dict]:
     stored, expected = (
-        {row["doc_id"]: row["body"] for row in sql_rows(data_dir, spec(name)) if row["index_name"] == "movies"}
+        {
+            row["doc_id"]: row["body"]
+            for row in sql_rows(data_dir, spec(name))
+            if row["index_name"] == "movies"
+        }
         for name in ("index_upsert", "bulk_export")
     )
 
@@ -144,7 +156,9 @@ def index_drift_audit(data_dir: str) -> list[dict]:
         fields = sorted(key for key in wants if _typed(has.get(key)) != _typed(wants[key]))
         return "outdated" if fields else "current", fields
 
-    return [dict(zip(("id", "state", "fields"), (film, *verdict(film)))) for film in stored | expected]
+    return [
+        dict(zip(("id", "state", "fields"), (film, *verdict(film)))) for film in stored | expected
+    ]
 
 
 BRUTE_FORCE = {

@@ -65,7 +65,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     )
     for mine, theirs in zip(got, wanted):
         if not _same(mine, theirs):
-            differing = [key for key in mine | theirs if not _same(mine.get(key, ...), theirs.get(key, ...))]
+            differing = [
+                key for key in mine | theirs if not _same(mine.get(key, ...), theirs.get(key, ...))
+            ]
             raise AssertionError(
                 f"{len(got)} rows for {len(wanted)}, first differing in {differing}:\n"
                 f"got      {str(mine)[:600]}\nexpected {str(theirs)[:600]}"

@@ -37,7 +37,13 @@ def minute(number: float) -> datetime:
 def credits(*rows: tuple) -> list[dict]:
     """Credit rows from `(film number, person number, role)`."""
     return [
-        {"id": f"c{i:06d}", "film_work_id": film(f), "person_id": person(p), "role": role, "created": BEFORE}
+        {
+            "id": f"c{i:06d}",
+            "film_work_id": film(f),
+            "person_id": person(p),
+            "role": role,
+            "created": BEFORE,
+        }
         for i, (f, p, role) in enumerate(rows)
     ]
 
@@ -52,7 +58,15 @@ def genre_links(*rows: tuple) -> list[dict]:
 
 def edit(edit_id: int, at: float, op: str = "update", **columns) -> dict:
     """A row of an edit log, saved and committed at that minute."""
-    return {"edit_id": edit_id, "op": op, "edited_at": minute(at), "committed_at": minute(at)} | columns
+    return (
+        {
+            "edit_id": edit_id,
+            "op": op,
+            "edited_at": minute(at),
+            "committed_at": minute(at),
+        }
+        | columns
+    )
 
 
 def view(request_id: int, film_id: str, at: float, client_id: int | None = None) -> dict:
@@ -84,11 +98,24 @@ def four_films() -> dict[str, list[dict]]:
     """A catalogue small enough to check by eye, with one of each special case."""
     films = [(1, "Alpha", 7.9, BEFORE), (2, "Beta 100%", 0.0, LAST_SYNC), (3, "Ёлка", None, AFTER)]
     films.append((4, "Delta", 100.0, LAST_SYNC))
-    people = [(1, "Ann", BEFORE), (2, "Bob", AFTER), (3, "Cy", BEFORE), (4, "Ann", BEFORE), (5, "Eve", BEFORE)]
+    people = [
+        (1, "Ann", BEFORE),
+        (2, "Bob", AFTER),
+        (3, "Cy", BEFORE),
+        (4, "Ann", BEFORE),
+        (5, "Eve", BEFORE),
+    ]
     genres = [(1, "Drama", BEFORE), (2, "Short", AFTER), (3, "Noir", BEFORE)]
     return {
         "film_work": [
-            {"id": film(n), "title": title, "rating": rating, "type": "movie", "created": BEFORE, "modified": at}
+            {
+                "id": film(n),
+                "title": title,
+                "rating": rating,
+                "type": "movie",
+                "created": BEFORE,
+                "modified": at,
+            }
             for n, title, rating, at in films
         ],
         "person": [{"id": person(n), "full_name": name, "modified": at} for n, name, at in people],

@@ -8,17 +8,23 @@ from cinefold.plans.api import pages
 from cinefold.plans.api.jobs import api_movie_detail, api_movie_list, api_movie_pages
 from tests.tables import film, write_tables
 
-RECORD_KEYS = "id title description creation_date rating type genres actors directors writers".split()
+RECORD_KEYS = "id title description creation_date rating type genres actors directors writers"
 
 
 @pytest.fixture(scope="module")
 def films_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("films"), film_work=[{"id": film(n)} for n in range(120, 0, -1)])
+    return write_tables(
+        tmp_path_factory.mktemp("films"), film_work=[{"id": film(n)} for n in range(120, 0, -1)]
+    )
 
 
 @pytest.mark.parametrize(
     ("asked", "neighbours", "films"),
-    [(None, (None, 2), range(1, 51)), ("2", (1, 3), range(51, 101)), ("last", (2, None), range(101, 121))],
+    [
+        (None, (None, 2), range(1, 51)),
+        ("2", (1, 3), range(51, 101)),
+        ("last", (2, None), range(101, 121)),
+    ],
 )
 def test_a_page_and_its_envelope(spark, films_dir, asked, neighbours, films):
     [page] = api_movie_list(spark, films_dir, asked).collect()
@@ -38,13 +44,20 @@ def test_a_page_that_does_not_exist(spark, films_dir, asked):
 
 
 def test_an_empty_catalogue_has_only_an_empty_first_page(spark, empty_dir):
-    assert [tuple(page) for page in api_movie_list(spark, empty_dir).collect()] == [(1, 0, 1, None, None, [])]
+    assert (
+        [tuple(page) for page in api_movie_list(spark, empty_dir).collect()]
+        == [(1, 0, 1, None, None, [])]
+    )
     assert api_movie_list(spark, empty_dir, "2").collect() == []
 
 
 def test_a_record_repeats_names_and_hides_a_zero_rating(spark, small_dir):
     [first] = api_movie_detail(spark, small_dir, film(1)).collect()
-    assert (first.actors, first.directors, first.writers) == (["Ann", "Ann", "Ann", "Bob"], ["Ann", "Cy"], ["Cy"])
+    assert (first.actors, first.directors, first.writers) == (
+        ["Ann", "Ann", "Ann", "Bob"],
+        ["Ann", "Cy"],
+        ["Cy"],
+    )
     [second] = api_movie_detail(spark, small_dir, film(2)).collect()
     assert (second.rating, second.directors) == (None, [])
 
@@ -56,7 +69,11 @@ def test_a_film_that_is_not_found(spark, small_dir, film_id):
 
 def test_published_json_keeps_null_keys(spark, small_dir, tmp_path):
     api_movie_pages(spark, small_dir, str(tmp_path / "pages"))
-    lines = [line for file in (tmp_path / "pages").glob("part-*") for line in file.read_bytes().splitlines()]
+    lines = [
+        line
+        for file in (tmp_path / "pages").glob("part-*")
+        for line in file.read_bytes().splitlines()
+    ]
     [page] = map(json.loads, lines)
     assert (page["prev"], page["next"]) == (None, None)
-    assert [list(record) for record in page["results"]] == [RECORD_KEYS] * 4
+    assert [" ".join(record) for record in page["results"]] == [RECORD_KEYS] * 4

@@ -19,11 +19,22 @@ def test_options_get_their_types():
     assert parse("film_filter_counts data --today 2024-02-29")["today"] == date(2024, 2, 29)
     assert parse("sync_stream data --every 1.5")["every"] == timedelta(seconds=1.5)
     assert parse("credits_in_roles data --roles actor writer")["roles"] == ["actor", "writer"]
-    assert parse("changed_films_by_genre data --changed-members-only")["changed_members_only"] is True
+    assert (
+        parse("changed_films_by_genre data --changed-members-only")["changed_members_only"] is True
+    )
 
 
 def test_a_job_saves_its_result(spark, small_dir, tmp_path):
-    main(["changed_rows", small_dir, "--since", "2024-05-31T23:59:59", "--save-result", str(tmp_path / "out")])
+    main(
+        [
+            "changed_rows",
+            small_dir,
+            "--since",
+            "2024-05-31T23:59:59",
+            "--save-result",
+            str(tmp_path / "out"),
+        ]
+    )
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
 
 

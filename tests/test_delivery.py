@@ -20,7 +20,9 @@ NO_WAITING = RetryPolicy(first_wait=0)
 
 @pytest.fixture
 def documents(spark):
-    return spark.range(450, numPartitions=1).selectExpr("'movies' index_name", "string(id) doc_id", "'{}' body")
+    return spark.range(450, numPartitions=1).selectExpr(
+        "'movies' index_name", "string(id) doc_id", "'{}' body"
+    )
 
 
 def test_dry_run_reports_every_document_once(spark, large_sample_dir, tmp_path):
@@ -48,7 +50,12 @@ def test_each_request_is_sent_once_however_often_the_receipts_are_read(spark, do
     receipts = deliver(documents, receiver, open_store(spark))
     assert receipts.count() == receipts.count() == 450
     assert journal.read_text().splitlines() == [
-        f'{size} {{"index":{{"_index":"movies","_id":"{first}"}}}}' for size, first in ((200, 0), (200, 200), (50, 400))
+        f'{size} {{"index":{{"_index":"movies","_id":"{first}"}}}}'
+        for size, first in (
+            (200, 0),
+            (200, 200),
+            (50, 400),
+        )
     ]
 
 
@@ -79,7 +86,17 @@ def test_a_receiver_must_answer_for_every_document(spark, documents):
 
 
 def test_waits_double_up_to_ten_seconds():
-    assert list(map(RetryPolicy().wait_after, range(1, 10))) == [0.1, 0.2, 0.4, 0.8, 1.6, 3.2, 6.4, 10, 10]
+    assert list(map(RetryPolicy().wait_after, range(1, 10))) == [
+        0.1,
+        0.2,
+        0.4,
+        0.8,
+        1.6,
+        3.2,
+        6.4,
+        10,
+        10,
+    ]
 
 
 def answer_with(monkeypatch, *items) -> list:
@@ -95,10 +112,15 @@ def answer_with(monkeypatch, *items) -> list:
 
 
 def test_http_receiver_posts_lines_and_reads_each_verdict(monkeypatch):
-    posts = answer_with(monkeypatch, {"index": {"status": 400, "error": {}}}, {"delete": {"status": 404}})
+    posts = answer_with(
+        monkeypatch, {"index": {"status": 400, "error": {}}}, {"delete": {"status": 404}}
+    )
     request = BulkRequest("movies", [("index", "ё"), ("delete", None)], attempt=1)
     assert HttpReceiver("http://search.invalid/")(request) == [False, True]
-    assert (posts[0].full_url, posts[0].data.decode()) == ("http://search.invalid/_bulk", "index\nё\ndelete\n")
+    assert (posts[0].full_url, posts[0].data.decode()) == (
+        "http://search.invalid/_bulk",
+        "index\nё\ndelete\n",
+    )
 
 
 def test_http_receiver_has_a_request_retried_when_the_engine_is_busy(monkeypatch):

@@ -20,7 +20,10 @@ def by_id(frame) -> dict:
 
 def test_movie_documents(spark, small_dir):
     documents = by_id(jobs.movie_documents(spark, small_dir))
-    shown = {key: (d.actors_names, d.director, d.writers_names, d.genre, d.imdb_rating) for key, d in documents.items()}
+    shown = {
+        key: (d.actors_names, d.director, d.writers_names, d.genre, d.imdb_rating)
+        for key, d in documents.items()
+    }
     assert shown == {
         film(1): (["Ann", "Bob", "Ann"], "Cy", ["Bob"], ["Drama"], 7.9),
         film(2): (["Ann"], "", [], ["Drama", "Short"], 0.0),
@@ -37,18 +40,28 @@ def test_scenarists_and_null_genres_on_request(spark, small_dir):
 
 
 def test_a_person_without_credits_is_quarantined_with_the_reason(spark, small_dir, tmp_path):
-    documents = {(d.id, d.role): d.film_ids for d in jobs.person_documents(spark, small_dir, str(tmp_path)).collect()}
+    documents = {
+        (d.id, d.role): d.film_ids
+        for d in jobs.person_documents(spark, small_dir, str(tmp_path)).collect()
+    }
     assert len(documents) == 9
     assert documents[person(1), "actor"] == [film(1), film(2)]
     store = open_store(spark, str(tmp_path))
-    assert [(d.id, d.errors) for d in store.read("person_quarantine").collect()] == [(person(5), ["role"])]
+    assert (
+        [(d.id, d.errors) for d in store.read("person_quarantine").collect()]
+        == [(person(5), ["role"])]
+    )
     assert store.read("person").count() == 8
 
 
 def test_parts_add_up_to_the_whole_documents(strained, awkward_dir):
-    whole = {(d.id, d.role): d.film_ids for d in jobs.person_documents(strained, awkward_dir).collect()}
+    whole = {
+        (d.id, d.role): d.film_ids for d in jobs.person_documents(strained, awkward_dir).collect()
+    }
     joined = {}
-    for part in jobs.person_document_parts(strained, awkward_dir, films_per_part=2).orderBy("part").collect():
+    for part in jobs.person_document_parts(
+        strained, awkward_dir, films_per_part=2
+    ).orderBy("part").collect():
         assert len(part.film_ids) <= 2 and (part.film_ids or part.part == 1)
         joined.setdefault((part.id, part.role), []).extend(part.film_ids)
     assert joined == whole
@@ -60,7 +73,9 @@ def test_bulk_files_hold_at_most_200_whole_pairs(spark, sample_dir, tmp_path):
     for file in (tmp_path / "out").glob("*/part-*"):
         *lines, last = file.read_text(encoding="utf-8").split("\n")
         assert last == "" and 0 < len(lines) <= 400
-        for action, body in zip(map(json.loads, lines[::2]), map(json.loads, lines[1::2]), strict=True):
+        for action, body in zip(
+            map(json.loads, lines[::2]), map(json.loads, lines[1::2]), strict=True
+        ):
             name = file.parent.name.removeprefix("index_name=")
             assert action == {"index": {"_index": name, "_id": body["id"]}}
             sizes[name] += 1
@@ -68,16 +83,33 @@ def test_bulk_files_hold_at_most_200_whole_pairs(spark, sample_dir, tmp_path):
 
 
 def parsed(spark, collection, body: str):
-    writes = spark.createDataFrame([(1, collection.name, body)], "write_id long, index_name string, body string")
+    writes = spark.createDataFrame(
+        [(1, collection.name, body)], "write_id long, index_name string, body string"
+    )
     return parse_documents(writes, collection).first()
 
 
 def test_raw_documents_are_coerced_to_their_types(spark):
     lists = dict.fromkeys(["actors_names", "writers", "writers_names"], [])
-    body = {"id": film(1).upper(), "title": 1984, "director": True, "imdb_rating": "7.5", "genre": ["Drama", 7]}
-    document = parsed(spark, MOVIES, json.dumps(body | lists | {"actors": [{"name": "Ann", "id": "1"}]}))
+    body = {
+        "id": film(1).upper(),
+        "title": 1984,
+        "director": True,
+        "imdb_rating": "7.5",
+        "genre": ["Drama", 7],
+    }
+    document = parsed(
+        spark, MOVIES, json.dumps(body | lists | {"actors": [{"name": "Ann", "id": "1"}]})
+    )
     assert (document.id, document.title, document.director) == (film(1), "1984", "true")
-    assert (document.imdb_rating, document.genre, document.actors[0].name) == (7.5, ["Drama", "7"], "Ann")
+    assert (
+        (
+            document.imdb_rating,
+            document.genre,
+            document.actors[0].name,
+        )
+        == (7.5, ["Drama", "7"], "Ann")
+    )
     assert (document.errors, document.body) == ([], None)
 
 

@@ -12,7 +12,8 @@ from tests.compare import sql_rows
 TRUE_PEOPLE = """-- uses: memberships, film_genre_pairs
 SELECT genre_id, period, count(DISTINCT person_id) AS people
 FROM memberships JOIN film_genre_pairs USING (film_id) JOIN film_work ON id = film_id,
-     unnest(['all', coalesce((year(creation_date) // 10 * 10)::VARCHAR, 'unknown')]) AS periods(period)
+     unnest(['all', coalesce((year(creation_date) // 10 * 10)::VARCHAR, 'unknown')])
+         AS periods(period)
 GROUP BY genre_id, period
 """
 
@@ -28,17 +29,29 @@ def data_dir(request) -> str:
 
 
 def test_people_per_genre(spark, data_dir):
-    truth = {(row["genre_id"], row["period"]): row["people"] for row in sql_rows(data_dir, expand(TRUE_PEOPLE))}
-    estimates = {(row.genre_id, row.period): row.people for row in approx_people_per_genre(spark, data_dir).collect()}
+    truth = {
+        (row["genre_id"], row["period"]): row["people"]
+        for row in sql_rows(data_dir, expand(TRUE_PEOPLE))
+    }
+    estimates = {
+        (row.genre_id, row.period): row.people
+        for row in approx_people_per_genre(spark, data_dir).collect()
+    }
     assert estimates == pytest.approx(truth, rel=0.05)
 
 
 def test_rating_quantiles(spark, data_dir):
     truth = {row["genre_id"]: row["ratings"] for row in sql_rows(data_dir, expand(TRUE_RATINGS))}
     estimates = approx_rating_quantiles(spark, data_dir).collect()
-    assert {row.genre_id: row.rated for row in estimates} == {key: len(ratings) for key, ratings in truth.items()}
+    assert {row.genre_id: row.rated for row in estimates} == {
+        key: len(ratings) for key, ratings in truth.items()
+    }
     for row in estimates:
         ratings = truth[row.genre_id]
         for name, quantile in QUANTILES.items():
-            places = range(bisect_left(ratings, row[name]) + 1, bisect_right(ratings, row[name]) + 1)
-            assert min(abs(place - quantile * row.rated) for place in places) <= 0.01 * row.rated + 1
+            places = range(
+                bisect_left(ratings, row[name]) + 1, bisect_right(ratings, row[name]) + 1
+            )
+            assert (
+                min(abs(place - quantile * row.rated) for place in places) <= 0.01 * row.rated + 1
+            )

@@ -26,7 +26,9 @@ def original(spark, awkward_dir) -> Catalog:
     catalog = read_catalog(spark, awkward_dir)
     rating = F.when(F.col("rating") < float("inf"), F.col("rating"))
     long_text = F.repeat("description", 4000)
-    return catalog.with_tables(film_work=catalog.film_work.withColumns({"rating": rating, "description": long_text}))
+    return catalog.with_tables(
+        film_work=catalog.film_work.withColumns({"rating": rating, "description": long_text})
+    )
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,9 @@ def url(spark, original, tmp_path_factory) -> str:
     spark._jvm.System.setProperty("derby.system.home", str(tmp_path_factory.mktemp("derby")))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     for name, table in original.tables().items():
-        keys = ", ".join(f"{column} VARCHAR(36)" for column in table.columns if column.endswith("id"))
+        keys = ", ".join(
+            f"{column} VARCHAR(36)" for column in table.columns if column.endswith("id")
+        )
         table.write.option("createTableColumnTypes", keys).jdbc(url, f"content.{name}")
     return url
 
@@ -59,7 +63,9 @@ def test_a_few_documents_are_fetched_by_key(spark, original, url, monkeypatch, l
     fetched = nested(source.for_films(films))
     assert plan_of(fetched).count("*In(") == (4 if listed == 1000 else 0)
     assert_same_rows(fetched, nested(original.for_films(films)))
-    assert_same_rows(*(build_person_documents(catalog.for_people(people)) for catalog in (source, original)))
+    assert_same_rows(
+        *(build_person_documents(catalog.for_people(people)) for catalog in (source, original))
+    )
 
 
 def test_only_changed_rows_are_fetched(spark, original, url):
@@ -73,7 +79,10 @@ def test_only_changed_rows_are_fetched(spark, original, url):
 def test_a_dump_loads_back_exactly(strained, data, request, tmp_path):
     catalog, store = read_catalog(strained, request.getfixturevalue(data)), open_store(strained)
     write_dump(catalog, Location(strained, tmp_path))
-    totals = {row.source: (row.loaded, row.quarantined) for row in load_dump(Location(strained, tmp_path), store).collect()}
+    totals = {
+        row.source: (row.loaded, row.quarantined)
+        for row in load_dump(Location(strained, tmp_path), store).collect()
+    }
     for name, table in catalog.tables().items():
         assert_same_rows(store.read(name), table)
         assert totals[name] == (table.count(), 0)
@@ -90,7 +99,9 @@ def test_damaged_lines_are_kept_with_their_text(spark):
         '{"id":"3"}{"id":"4"}',
         '{"id":"5"},{"id":"6"}',
     ]
-    lines = spark.createDataFrame([(line,) for line in [*damaged, '{"id":"7","full_name":""}']], "value string")
+    lines = spark.createDataFrame(
+        [(line,) for line in [*damaged, '{"id":"7","full_name":""}']], "value string"
+    )
     rows = parse_dump_lines(lines, "person").collect()
     assert [row.raw_line for row in rows] == [*damaged, None]
     assert [(row.id, row.full_name) for row in rows if row.id] == [("7", "")]

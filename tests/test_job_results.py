@@ -27,7 +27,9 @@ def results(request):
     def run(name, session, data_dir):
         return rows_of(JOBS[name](session, data_dir))
 
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_result"]
+    cases = [
+        item.callspec.params for item in request.session.items if item.originalname == "test_result"
+    ]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["name"], case["setting"]): pool.submit(

@@ -59,27 +59,42 @@ def test_genres_beat_the_commonest_genre(spark, data, request):
     data_dir = request.getfixturevalue(data)
     suggested = ranked_lists(jobs.suggest_genres(spark, data_dir), "film_id", "genre_id")
     genres, newer = genres_by_film(data_dir), newer_films(data_dir)
-    [(commonest, _)] = Counter(genre for key in genres.keys() - newer for genre in genres[key]).most_common(1)
+    [(commonest, _)] = Counter(
+        genre for key in genres.keys() - newer for genre in genres[key]
+    ).most_common(1)
     hits = sum(suggested[key][0] in genres[key] for key in newer)
     assert hits >= 1.5 * sum(commonest in genres[key] for key in newer)
 
 
 def test_genres_for_every_newer_film_without_its_links(spark, awkward_dir, tmp_path):
     result = jobs.suggest_genres(spark, awkward_dir, str(tmp_path / "model"))
-    lengths = {key: len(genres) for key, genres in ranked_lists(result, "film_id", "genre_id").items()}
+    lengths = {
+        key: len(genres) for key, genres in ranked_lists(result, "film_id", "genre_id").items()
+    }
     assert lengths == dict.fromkeys(newer_films(awkward_dir), 3)
-    older_links = f"FROM genre_film_work WHERE film_work_id IN (SELECT id FROM film_work WHERE {OLDER})"
+    older_films = f"SELECT id FROM film_work WHERE {OLDER}"
+    older_links = f"FROM genre_film_work WHERE film_work_id IN ({older_films})"
     blind = with_table(awkward_dir, tmp_path / "data", "genre_film_work", older_links)
     assert_same_rows(jobs.suggest_genres(spark, blind), result)
 
-    later = spark.createDataFrame([("later", "unheard-of words", "")], ["id", "title", "description"])
-    assert score_genres(later, open_store(spark, str(tmp_path / "model")).read("genre_model"), 3).count() == 3
+    later = spark.createDataFrame(
+        [("later", "unheard-of words", "")], ["id", "title", "description"]
+    )
+    assert (
+        score_genres(
+            later, open_store(spark, str(tmp_path / "model")).read("genre_model"), 3
+        ).count()
+        == 3
+    )
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "large_sample_dir"])
 def test_ratings_beat_the_mean(spark, data, request):
     data_dir = request.getfixturevalue(data)
-    [older] = sql_rows(data_dir, f"SELECT avg(rating) AS mean FROM film_work WHERE {OLDER} AND rating > 0 AND rating <= 100")
+    [older] = sql_rows(
+        data_dir,
+        f"SELECT avg(rating) AS mean FROM film_work WHERE {OLDER} AND rating > 0 AND rating <= 100",
+    )
     rated = jobs.predict_ratings(spark, data_dir).dropna().collect()
     error = math.sqrt(fmean((row.rating - row.predicted) ** 2 for row in rated))
     assert error <= 0.95 * math.sqrt(fmean((row.rating - older["mean"]) ** 2 for row in rated))
@@ -87,25 +102,34 @@ def test_ratings_beat_the_mean(spark, data, request):
 
 def test_ratings_for_every_newer_film_without_its_rating(spark, awkward_dir, tmp_path):
     result = jobs.predict_ratings(spark, awkward_dir, str(tmp_path / "model")).drop("rating")
-    assert sorted(row.film_id for row in result.collect() if 0 <= row.predicted <= 100) == sorted(newer_films(awkward_dir))
+    assert (
+        sorted(row.film_id for row in result.collect() if 0 <= row.predicted <= 100)
+        == sorted(newer_films(awkward_dir))
+    )
     unrated = f"SELECT * REPLACE (CASE WHEN {OLDER} THEN rating END AS rating) FROM film_work"
     blind = with_table(awkward_dir, tmp_path / "data", "film_work", unrated)
     assert_same_rows(jobs.predict_ratings(spark, blind).drop("rating"), result)
 
     saved = RatingModel.load(open_store(spark, str(tmp_path / "model")))
-    assert_same_rows(saved.predict(read_catalog(spark, awkward_dir)).join(result, "film_id", "left_semi"), result)
+    assert_same_rows(
+        saved.predict(read_catalog(spark, awkward_dir)).join(result, "film_id", "left_semi"), result
+    )
 
 
 def views_by_client(data_dir: str) -> tuple[dict, dict]:
     early, late = defaultdict(set), defaultdict(set)
     for row in sql_rows(data_dir, spec("film_views")):
         if row["client_id"] is not None:
-            (early if row["requested_at"] < TRAIN_ON_VIEWS_BEFORE else late)[row["client_id"]].add(row["film_id"])
+            (
+                early if row["requested_at"] < TRAIN_ON_VIEWS_BEFORE else late
+            )[row["client_id"]].add(row["film_id"])
     return early, late
 
 
 def test_recommendations_beat_popularity(spark, large_sample_dir):
-    recommended = ranked_lists(jobs.recommend_films(spark, large_sample_dir), "client_id", "film_id")
+    recommended = ranked_lists(
+        jobs.recommend_films(spark, large_sample_dir), "client_id", "film_id"
+    )
     early, late = views_by_client(large_sample_dir)
     viewers = Counter(key for seen in early.values() for key in seen)
     popular = sorted(viewers, key=lambda key: (-viewers[key], key))
@@ -114,7 +138,9 @@ def test_recommendations_beat_popularity(spark, large_sample_dir):
     for client, seen in early.items():
         assert len(recommended[client]) == 10 and seen.isdisjoint(recommended[client])
         hits += not late[client].isdisjoint(recommended[client])
-        baseline += not late[client].isdisjoint([key for key in popular[: len(seen) + 10] if key not in seen][:10])
+        baseline += not late[client].isdisjoint(
+            [key for key in popular[: len(seen) + 10] if key not in seen][:10]
+        )
     assert hits >= 1.1 * baseline
 
 
@@ -129,7 +155,9 @@ def test_recommendations_are_the_top_scores_of_all_films(strained, awkward_dir,
 
     def score(seen: set, key: str) -> float:
         return max(
-            (8 if owner is None else len(seen & shelf) ** 2 / len(seen)) * appeal[key] / sum(map(appeal.get, shelf))
+            (8 if owner is None else len(seen & shelf) ** 2 / len(seen))
+            * appeal[key]
+            / sum(map(appeal.get, shelf))
             for owner, shelf in shelves.items()
             if key in shelf
         )
@@ -137,18 +165,29 @@ def test_recommendations_are_the_top_scores_of_all_films(strained, awkward_dir,
     expected = [
         {"client_id": client, "rank": rank, "score": value}
         for client, seen in early.items()
-        for rank, value in enumerate(sorted((score(seen, key) for key in films - seen), reverse=True)[:best], 1)
+        for rank, value in enumerate(
+            sorted((score(seen, key) for key in films - seen), reverse=True)[:best], 1
+        )
     ]
-    assert_same_rows(jobs.recommend_films(strained, awkward_dir, best=best).drop("film_id"), expected)
+    assert_same_rows(
+        jobs.recommend_films(strained, awkward_dir, best=best).drop("film_id"), expected
+    )
 
 
 def test_planted_themes_are_found_and_the_saved_model_finds_them_again(spark, tmp_path):
     rng = random.Random(5)
     vocabularies = [[f"{stem}{n}" for n in range(10)] for stem in ("sea", "космос", "war")]
     films = [
-        {"id": film(n), "description": "The " + " ".join(rng.choices(vocabularies[n % 3], k=15))} for n in range(90)
+        {
+            "id": film(n),
+            "description": "The " + " ".join(rng.choices(vocabularies[n % 3], k=15)),
+        }
+        for n in range(90)
+    ]
+    films += [
+        {"id": film(100 + n), "description": text}
+        for n, text in enumerate([None, "", "the", "unique"])
     ]
-    films += [{"id": film(100 + n), "description": text} for n, text in enumerate([None, "", "the", "unique"])]
     data_dir = write_tables(tmp_path / "data", film_work=films)
     result = jobs.description_topics(spark, data_dir, str(tmp_path / "model"), themes=3)
     tags = {row.film_id: row for row in result.collect()}
@@ -170,11 +209,20 @@ def test_themes_line_up_with_the_genres_they_never_saw(spark, sample_dir):
 
 
 def test_more_themes_than_different_texts(spark, awkward_dir):
-    assert jobs.description_topics(spark, awkward_dir).count() == read_table(spark, awkward_dir, "film_work").count()
+    assert (
+        jobs.description_topics(spark, awkward_dir).count()
+        == read_table(spark, awkward_dir, "film_work").count()
+    )
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.suggest_genres, jobs.predict_ratings, jobs.recommend_films, jobs.description_topics]
+    "job",
+    [
+        jobs.suggest_genres,
+        jobs.predict_ratings,
+        jobs.recommend_films,
+        jobs.description_topics,
+    ],
 )
 def test_nothing_to_learn_from(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -24,7 +24,9 @@ from tests.tables import minute
 
 def third_on_one_key(spark, rows: int):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    return spark.range(rows, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    return spark.range(rows, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("value")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -60,11 +62,21 @@ def test_only_oversized_groups_count_as_hot(spark):
 @pytest.mark.parametrize("strategy", [WholeGroups, SlicedGroups])
 def test_ordered_steps_match_python(strained, strategy):
     rng = random.Random(1)
-    data = [(rng.choice([None, "hot", "hot", "hot", "rare"]), at, rng.randrange(9)) for at in range(200)]
-    rows, groups = strained.createDataFrame(data, "key string, at int, value int"), strategy(["key"])
-    rows, order = rows.withColumn("odd", F.when(F.col("value") % 2 == 1, F.col("value"))), [F.desc("at")]
+    data = [
+        (rng.choice([None, "hot", "hot", "hot", "rare"]), at, rng.randrange(9)) for at in range(200)
+    ]
+    rows, groups = (
+        strained.createDataFrame(data, "key string, at int, value int"),
+        strategy(["key"]),
+    )
+    rows, order = (
+        rows.withColumn("odd", F.when(F.col("value") % 2 == 1, F.col("value"))),
+        [F.desc("at")],
+    )
     stepped = groups.number(rows, order, "place")
-    stepped = groups.running_sum(groups.previous(stepped, order, "odd", "before"), order, "value", "sum")
+    stepped = groups.running_sum(
+        groups.previous(stepped, order, "odd", "before"), order, "value", "sum"
+    )
     sets = dict(groups.sorted_set(rows, "odd", "values").collect())
     result = stepped.collect()
     for key in (None, "hot", "rare"):
@@ -85,7 +97,9 @@ def test_a_whole_table_is_numbered_across_partitions(strained):
 def test_top_k(spark, k):
     rows = spark.range(6000, numPartitions=4).withColumn("key", F.col("id") % 2)
     best = top_k(rows, ["key"], [F.desc("id")], k)
-    assert {(row.id, row.rank) for row in best.collect()} == {(5999 - i, i // 2 + 1) for i in range(2 * k)}
+    assert {(row.id, row.rank) for row in best.collect()} == {
+        (5999 - i, i // 2 + 1) for i in range(2 * k)
+    }
     assert ("Partial" in plan_of(best)) == (k <= 1000)
 
 
@@ -103,11 +117,15 @@ def test_top_k(spark, k):
     ],
 )
 def test_search_terms(spark, box, terms):
-    assert sorted(spark.range(1).select(search_terms(F.lit(box).cast("string"))).first()[0]) == terms
+    assert (
+        sorted(spark.range(1).select(search_terms(F.lit(box).cast("string"))).first()[0]) == terms
+    )
 
 
 def test_many_searches_are_joined_with_the_same_result(spark, awkward_dir):
-    films, searches = (read_table(spark, awkward_dir, name) for name in ("film_work", "admin_searches"))
+    films, searches = (
+        read_table(spark, awkward_dir, name) for name in ("film_work", "admin_searches")
+    )
     fields = ["title", "description", "id"]
     scanned = match_searches(films, searches, fields, ["id"])
     joined = match_searches(films, searches, fields, ["id"], inline_limit=10)
@@ -116,17 +134,27 @@ def test_many_searches_are_joined_with_the_same_result(spark, awkward_dir):
 
 
 def test_search_reads_whole_texts_and_never_matches_across_fields(spark):
-    rows = spark.createDataFrame([("1", "red", "fox " + "-" * 70_000 + " tail")], "id string, a string, b string")
+    rows = spark.createDataFrame(
+        [("1", "red", "fox " + "-" * 70_000 + " tail")], "id string, a string, b string"
+    )
     boxes = ["red tail", "redfox", '"red fox"', "redxfox", "-" * 2000]
     searches = spark.createDataFrame(list(enumerate(boxes)), "search_id long, q string")
-    assert {row.search_id for row in match_searches(rows, searches.limit(4), ["a", "b"], []).collect()} == {0}
-    assert {row.search_id for row in match_searches(rows, searches, ["a", "b"], []).collect()} == {0, 4}
+    assert (
+        {row.search_id for row in match_searches(rows, searches.limit(4), ["a", "b"], []).collect()}
+        == {0}
+    )
+    assert (
+        {row.search_id for row in match_searches(rows, searches, ["a", "b"], []).collect()}
+        == {0, 4}
+    )
 
 
 def test_one_edit_pairs_match_brute_force(spark):
     rng = random.Random(2)
     texts = sorted({"".join(rng.choices("aб🎬", k=rng.randint(1, 6))) for _ in range(250)})
-    pairs = one_edit_pairs(spark.createDataFrame([(text,) for text in texts], "text string"), "text")
+    pairs = one_edit_pairs(
+        spark.createDataFrame([(text,) for text in texts], "text string"), "text"
+    )
     expected = [pair for pair in combinations(texts, 2) if at_most_one_edit(*pair)]
     assert sorted((row.a.text, row.b.text) for row in pairs.collect()) == expected
 
@@ -137,10 +165,17 @@ def test_similar_sets_match_brute_force(spark, threshold, least):
     sets = {owner: {0, *rng.sample(range(14), rng.randint(0, 10))} for owner in range(70)}
     rows = spark.createDataFrame([(o, e) for o in sets for e in sets[o]], "owner int, element int")
     measured = [
-        {"a": a, "b": b, "shared": len(sets[a] & sets[b]), "similarity": len(sets[a] & sets[b]) / len(sets[a] | sets[b])}
+        {
+            "a": a,
+            "b": b,
+            "shared": len(sets[a] & sets[b]),
+            "similarity": len(sets[a] & sets[b]) / len(sets[a] | sets[b]),
+        }
         for a, b in combinations(sets, 2)
     ]
-    expected = [pair for pair in measured if pair["shared"] >= least and pair["similarity"] >= threshold]
+    expected = [
+        pair for pair in measured if pair["shared"] >= least and pair["similarity"] >= threshold
+    ]
     assert_same_rows(similar_sets(rows, "owner", "element", threshold, least), expected)
 
 
@@ -159,14 +194,20 @@ def test_distances_from_both_ends_of_a_chain(spark):
     chain = [(member, group) for group in range(10) for member in (group, group + 1)] + [(50, 50)]
     memberships = spark.createDataFrame(chain, "member int, group int")
     reached = distances(memberships, memberships.where(F.col("member").isin(0, 10)))
-    expected = [{"member": m, "distance": min(m, 10 - m), "nearest": 0 if m <= 5 else 10} for m in range(11)]
+    expected = [
+        {"member": m, "distance": min(m, 10 - m), "nearest": 0 if m <= 5 else 10} for m in range(11)
+    ]
     assert_same_rows(reached, expected)
 
 
 def test_intervals_merge_up_to_and_including_the_gap(spark):
     spans = [(0, 100), (10, 20), (130, 140), (170.001, 171)]
-    rows = spark.createDataFrame([("k", minute(a), minute(b), 1) for a, b in spans], ["key", "start", "end", "n"])
-    merged = rows_of(merge_intervals(rows, ["key"], "start", "end", timedelta(minutes=30)).orderBy("start"))
+    rows = spark.createDataFrame(
+        [("k", minute(a), minute(b), 1) for a, b in spans], ["key", "start", "end", "n"]
+    )
+    merged = rows_of(
+        merge_intervals(rows, ["key"], "start", "end", timedelta(minutes=30)).orderBy("start")
+    )
     assert [(row["start"], row["end"], row["n"]) for row in merged] == [
         (minute(0), minute(140), 3),
         (minute(170.001), minute(171), 1),
@@ -174,6 +215,11 @@ def test_intervals_merge_up_to_and_including_the_gap(spark):
 
 
 def test_count_before_is_strict(spark):
-    events = spark.createDataFrame([("k", 1), ("k", 2), ("k", 2), ("other", 0)], "key string, at int")
+    events = spark.createDataFrame(
+        [("k", 1), ("k", 2), ("k", 2), ("other", 0)], "key string, at int"
+    )
     marks = spark.createDataFrame([("k", at) for at in (1, 2, 3)], "key string, at int")
-    assert {row.at: row.n for row in count_before(marks, events, ["key"], "at", "n").collect()} == {1: 0, 2: 1, 3: 3}
+    assert (
+        {row.at: row.n for row in count_before(marks, events, ["key"], "at", "n").collect()}
+        == {1: 0, 2: 1, 3: 3}
+    )

@@ -28,7 +28,13 @@ def test_the_watermark_reaches_all_three_scans(spark, small_dir):
 
 def test_one_id_reaches_the_film_and_link_scans(spark, small_dir):
     plan = plan_of(JOBS["api_movie_detail"](spark, small_dir, film(1)))
-    assert (plan.count(f"EqualTo(id,{film(1)})"), plan.count(f"EqualTo(film_work_id,{film(1)})")) == (1, 2)
+    assert (
+        (
+            plan.count(f"EqualTo(id,{film(1)})"),
+            plan.count(f"EqualTo(film_work_id,{film(1)})"),
+        )
+        == (1, 2)
+    )
 
 
 @pytest.mark.parametrize("name", ["search_films", "check_field_rules"])
@@ -42,7 +48,13 @@ def test_search_converts_each_field_to_upper_case_once(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["admin_film_list", "api_detail_requests", "director_actor_pairs", "film_flat_view", "search_ranked_films"],
+    [
+        "admin_film_list",
+        "api_detail_requests",
+        "director_actor_pairs",
+        "film_flat_view",
+        "search_ranked_films",
+    ],
 )
 def test_no_cross_join_and_no_forced_broadcast(strained, small_dir, name):
     assert not re.search("Cartesian|Broadcast", plan_of(JOBS[name](strained, small_dir)))

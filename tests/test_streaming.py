@@ -25,7 +25,9 @@ class Feed:
     """Hands batches to a view that is built anew each time, so it knows only what was stored."""
 
     def __init__(self, spark, data_dir, folder, kind):
-        self.open = lambda: kind(read_catalog(spark, data_dir), open_store(spark, str(folder / "out")))
+        self.open = lambda: kind(
+            read_catalog(spark, data_dir), open_store(spark, str(folder / "out"))
+        )
         self.inbox = Location(spark, folder / "inbox")
         self._folder, self._numbers = folder, count()
 
@@ -49,23 +51,44 @@ def feed(spark, small_dir, tmp_path):
 
 def test_a_late_save_neither_wins_nor_revives_but_can_backdate(feed):
     films = feed(LiveFilmTable)
-    films(film_edits=[edit(3, 30, "delete", film_id=film(1)), edit(4, 40, film_id=film(9), title="Newer")])
-    late = [edit(1, 10, film_id=film(1), title="Back"), edit(2, 20, "insert", film_id=film(9), title="Older")]
-    table = {row["id"]: (row["title"], row["created"], row["modified"]) for row in films(film_edits=late)}
+    films(
+        film_edits=[
+            edit(3, 30, "delete", film_id=film(1)),
+            edit(4, 40, film_id=film(9), title="Newer"),
+        ]
+    )
+    late = [
+        edit(1, 10, film_id=film(1), title="Back"),
+        edit(2, 20, "insert", film_id=film(9), title="Older"),
+    ]
+    table = {
+        row["id"]: (row["title"], row["created"], row["modified"]) for row in films(film_edits=late)
+    }
     assert film(1) not in table
     assert table[film(9)] == ("Newer", minute(20), minute(40))
 
 
 def test_a_document_moves_to_the_quarantine_and_back(feed):
     def rename(number, name):
-        rows = movies(name_edits=[edit(number, number, entity="person", entity_id=person(3), name=name)])
-        return {row["id"]: row for row in rows}, [row.id for row in movies.open().store.read("quarantine").collect()]
+        rows = movies(
+            name_edits=[edit(number, number, entity="person", entity_id=person(3), name=name)]
+        )
+        return (
+            {row["id"]: row for row in rows},
+            [row.id for row in movies.open().store.read("quarantine").collect()],
+        )
 
     movies = feed(LiveMovieDocuments)
     documents, quarantined = rename(1, None)
     assert film(1) not in documents and quarantined == [film(1)]
     documents, quarantined = rename(2, "Cyrus")
-    assert (documents[film(1)]["director"], documents[film(4)]["actors_names"]) == ("Cyrus", ["Cyrus"])
+    assert (
+        (
+            documents[film(1)]["director"],
+            documents[film(4)]["actors_names"],
+        )
+        == ("Cyrus", ["Cyrus"])
+    )
     assert quarantined == []
     store = movies.open().store
     rewritten = store.read_versioned("movies").where(f"_version = {store.version}")
@@ -78,7 +101,11 @@ def test_a_credit_that_moves_twice_leaves_no_trace(feed):
     people(link_edits=[edit(1, 1, target_id=person(5), **credit)])
     rows = people(link_edits=[edit(2, 2, target_id=person(4), **credit)])
     actors = {row["id"]: row["film_ids"] for row in rows if row["role"] == "actor"}
-    assert actors == {person(1): [film(1), film(2)], person(2): [film(1)], person(4): [film(1), film(4)]}
+    assert actors == {
+        person(1): [film(1), film(2)],
+        person(2): [film(1)],
+        person(4): [film(1), film(4)],
+    }
 
 
 @pytest.mark.parametrize("published", [False, True])
@@ -128,7 +155,11 @@ def test_a_running_query_follows_new_files(feed):
     query = premieres.open().follow(premieres.inbox, every=timedelta(milliseconds=200))
     try:
         for number in (1, 1, 2):
-            premieres.drop(film_edits=[edit(number, 5, "insert", film_id=film(9), creation_date=date(2024, 7, 1))])
+            premieres.drop(
+                film_edits=[
+                    edit(number, 5, "insert", film_id=film(9), creation_date=date(2024, 7, 1))
+                ]
+            )
             query.processAllAvailable()
     finally:
         query.stop()
@@ -137,4 +168,6 @@ def test_a_running_query_follows_new_files(feed):
 
 def test_replaying_into_the_same_output_adds_nothing(spark, awkward_dir, tmp_path):
     first = stream_premieres(spark, awkward_dir, output_dir=str(tmp_path), deliveries=2)
-    assert_same_rows(stream_premieres(spark, awkward_dir, output_dir=str(tmp_path), deliveries=2), first)
+    assert_same_rows(
+        stream_premieres(spark, awkward_dir, output_dir=str(tmp_path), deliveries=2), first
+    )

@@ -64,7 +64,10 @@ def test_edits_and_a_sync_equal_a_fresh_load(spark, index, state, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
         **four_films(),
-        film_edits=[edit(1, 1, film_id=film(3), title="Fir"), edit(2, 2, "insert", film_id=film(9), title="New")],
+        film_edits=[
+            edit(1, 1, film_id=film(3), title="Fir"),
+            edit(2, 2, "insert", film_id=film(9), title="New"),
+        ],
         name_edits=[edit(1, 3, entity="person", entity_id=person(3), name="Cyrus")],
     )
     catalog = read_catalog(spark, data_dir)
@@ -109,7 +112,9 @@ def test_logged_writes_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_p
 
 
 def test_changed_members_only(spark, small_dir):
-    [by_person] = jobs.changed_films_by_person(spark, small_dir, changed_members_only=True).collect()
+    [by_person] = jobs.changed_films_by_person(
+        spark, small_dir, changed_members_only=True
+    ).collect()
     assert (by_person.id, by_person.actors_names, by_person.director) == (film(1), ["Bob"], "")
     [by_genre] = jobs.changed_films_by_genre(spark, small_dir, changed_members_only=True).collect()
     assert (by_genre.id, by_genre.genre) == (film(2), ["Short"])
@@ -117,26 +122,40 @@ def test_changed_members_only(spark, small_dir):
 
 def test_the_written_actions_turn_the_old_index_into_the_new(spark, awkward_dir, tmp_path):
     def movies(catalog) -> dict:
-        return {row.doc_id: row.body for row in valid_entries(catalog).where("index_name = 'movies'").collect()}
+        return {
+            row.doc_id: row.body
+            for row in valid_entries(catalog).where("index_name = 'movies'").collect()
+        }
 
     jobs.movie_index_delta(spark, awkward_dir, str(tmp_path / "actions"))
     catalog = read_catalog(spark, awkward_dir)
-    actions = {row.doc_id: row.body for row in read_bulk_files(Location(spark, tmp_path / "actions")).collect()}
+    actions = {
+        row.doc_id: row.body
+        for row in read_bulk_files(Location(spark, tmp_path / "actions")).collect()
+    }
     applied = {key: body for key, body in (movies(catalog) | actions).items() if body is not None}
     assert None in actions.values()
-    assert applied == movies(CatalogChanges.from_logs(read_edit_logs(spark, awkward_dir)).applied_to(catalog))
+    assert applied == movies(
+        CatalogChanges.from_logs(read_edit_logs(spark, awkward_dir)).applied_to(catalog)
+    )
 
 
 def test_drift_compares_json_values_and_not_their_spelling(spark, catalog):
     expected = {row.doc_id: json.loads(row.body) for row in valid_entries(catalog).collect()}
     reordered = [dict(reversed(actor.items())) for actor in expected[film(4)]["actors"]]
     stored = {
-        film(1): expected[film(1)] | {"imdb_rating": "7.9", "actors": expected[film(1)]["actors"][::-1]},
+        film(1): expected[film(1)]
+        | {
+            "imdb_rating": "7.9",
+            "actors": expected[film(1)]["actors"][::-1],
+        },
         film(2): expected[film(2)] | {"imdb_rating": False},
         film(3): {key: value for key, value in expected[film(3)].items() if value is not None},
         film(4): expected[film(4)] | {"imdb_rating": 100, "actors": reordered, "extra": 1},
     }
-    documents = spark.createDataFrame([(key, json.dumps(body, indent=2)) for key, body in stored.items()], ["doc_id", "body"])
+    documents = spark.createDataFrame(
+        [(key, json.dumps(body, indent=2)) for key, body in stored.items()], ["doc_id", "body"]
+    )
     drift = index_drift(catalog, documents.withColumn("index_name", F.lit("movies")))
     assert {row.id: (row.state, row.fields) for row in drift.collect()} == {
         film(1): ("outdated", ["actors", "imdb_rating"]),

@@ -21,14 +21,17 @@ from tests.tables import edit, film, four_films, minute, person, write_tables
 
 IMPORTED_FILMS = f"""
     SELECT DISTINCT form_id, coalesce(trim(title, ' '), '') AS title,
-           coalesce(trim(description, ' '), '') AS description, creation_date::DATE AS creation_date,
+           coalesce(trim(description, ' '), '') AS description,
+           creation_date::DATE AS creation_date,
            nullif(trim(rating, ' '), '')::DOUBLE AS rating,
            coalesce(nullif(trim(type, ' '), ''), 'movie') AS type,
-           coalesce(trim(certificate, ' '), '') AS certificate, nullif(trim(file_path, ' '), '') AS file_path,
+           coalesce(trim(certificate, ' '), '') AS certificate,
+           nullif(trim(file_path, ' '), '') AS file_path,
            submitted_at AS created, submitted_at AS modified,
            list_sort(list_distinct(coalesce(genre_ids, []))) AS genre_ids,
            list_sort(list_distinct([
-               struct_pack(person_id := c.person_id, role := coalesce(nullif(trim(c.role, ' '), ''), 'actor'))
+               struct_pack(person_id := c.person_id,
+                           role := coalesce(nullif(trim(c.role, ' '), ''), 'actor'))
                FOR c IN coalesce(credits, [])
            ])) AS credits
     FROM film_forms
@@ -81,11 +84,15 @@ def test_jobs_chain_in_place_and_leave_the_original_files(spark, tmp_path):
 
 
 def test_removing_its_last_link_still_touches_a_film(spark, tmp_path):
-    removal = edit(1, 5, "delete", link_table="person_film_work", link_id="c000009", film_id=film(4))
+    removal = edit(
+        1, 5, "delete", link_table="person_film_work", link_id="c000009", film_id=film(4)
+    )
     data_dir = write_tables(tmp_path / "data", **four_films(), link_edits=[removal])
     jobs.apply_link_edits(spark, data_dir, str(tmp_path / "out"))
     after = published(spark, tmp_path / "out")
-    assert [row["id"] for row in rows_of(after.film_work) if row["modified"] == minute(5)] == [film(4)]
+    assert (
+        [row["id"] for row in rows_of(after.film_work) if row["modified"] == minute(5)] == [film(4)]
+    )
     assert after.person_film_work.count() == 9
 
 
@@ -101,27 +108,43 @@ def test_deleting_a_person_takes_their_credits_and_nothing_else(spark, tmp_path)
 @pytest.mark.parametrize("at", [-1, 30, 99999])
 def test_history_as_of_an_instant_equals_the_edits_until_then(spark, awkward_dir, at):
     edits = read_table(spark, awkward_dir, "film_edits")
-    until_then = CatalogChanges.from_logs({"film_edits": edits.where(edits.edited_at <= minute(at))})
+    until_then = CatalogChanges.from_logs(
+        {"film_edits": edits.where(edits.edited_at <= minute(at))}
+    )
     expected = until_then.laid_over(read_catalog(spark, awkward_dir)).film_work
     assert_same_rows(films_as_of(jobs.film_history(spark, awkward_dir), minute(at)), expected)
 
 
-def test_repaired_links_meet_the_constraints_and_need_no_second_repair(spark, awkward_dir, tmp_path):
+def test_repaired_links_meet_the_constraints_and_need_no_second_repair(
+    spark, awkward_dir, tmp_path
+):
     kept = link_table_repair(spark, awkward_dir, str(tmp_path)).where("outcome = 'kept'").count()
     links = {link.name: published(spark, tmp_path)[link.name] for link in LINK_TABLES}
     repaired = read_catalog(spark, awkward_dir).with_tables(**links)
     assert dangling_links(repaired).isEmpty() and repeated_links(repaired).isEmpty()
-    outcomes = [row.outcome for link in LINK_TABLES for row in judge_links(repaired, link).collect()]
+    outcomes = [
+        row.outcome for link in LINK_TABLES for row in judge_links(repaired, link).collect()
+    ]
     assert outcomes == ["kept"] * kept
 
 
 def test_merging_people_moves_their_credits(spark, awkward_dir, tmp_path):
-    survivor = {row.id: row.survivor_id for row in merge_duplicate_people(spark, awkward_dir, str(tmp_path)).collect()}
-    old, new = read_catalog(spark, awkward_dir).person_film_work.collect(), published(spark, tmp_path)
+    survivor = {
+        row.id: row.survivor_id
+        for row in merge_duplicate_people(spark, awkward_dir, str(tmp_path)).collect()
+    }
+    old, new = (
+        read_catalog(spark, awkward_dir).person_film_work.collect(),
+        published(spark, tmp_path),
+    )
     assert sorted(row.id for row in new.person.collect()) == sorted(set(survivor.values()))
     moved = [(row.film_work_id, row.person_id, row.role) for row in new.person_film_work.collect()]
     assert len(moved) == len(set(moved))
-    assert set(moved) == {(row.film_work_id, survivor.get(row.person_id, row.person_id), row.role) for row in old}
+    assert set(moved) == {
+        (row.film_work_id, survivor.get(row.person_id, row.person_id), row.role) for row in old
+    }
     assert {row.id for row in new["touched_films"].collect()} == {
-        row.film_work_id for row in old if survivor.get(row.person_id, row.person_id) != row.person_id
+        row.film_work_id
+        for row in old
+        if survivor.get(row.person_id, row.person_id) != row.person_id
     }
