@@ -1,14 +1,18 @@
 """Finding themes in film descriptions, by clustering their TF-IDF vectors by angle.
 
-The model's size is the vocabulary times the number of themes, whatever the number of films.
+K-means easily gets stuck with two themes in one cluster and one theme in two. It is therefore asked
+for several clusters per theme, and the closest clusters are merged afterwards. The model's size is
+the vocabulary times the number of clusters, whatever the number of films.
 """
 
+import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,14 +22,17 @@ from cinefold.functions.text import words
 from cinefold.storage.location import Location
 from cinefold.storage.scratch import materialize
 
-VOCABULARY_SIZE = 30_000
+VOCABULARY_SIZE = 20_000
 LABEL_WORDS = 8
 
-# A word says something about a theme if it is neither unique nor in a large share of all texts.
+_MIN_SPARE_CLUSTERS = 12
+_PASSES = 10
+
+# A telling word is in more than one text, and in fewer texts than two average themes have.
 _MIN_FILMS = 2
-_MAX_SHARE = 0.05
+_MAX_THEMES = 2
 
-_TAG_SCHEMA = "film_id string, theme int, theme_words array<string>, known_words int"
+_THEME_FIELDS = "theme int, theme_words array<string>"
 
 
 def _worded(films: DataFrame) -> DataFrame:
@@ -38,63 +45,83 @@ def _known_words() -> Column:
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """The steps from words to vectors, and the centre of each theme."""
+    """The steps from words to a cluster, and for each cluster its `theme` and `theme_words`."""
 
-    vectors: PipelineModel
-    clusters: KMeansModel
+    pipeline: PipelineModel
+    themes: list[dict]
 
     def save(self, folder: Location) -> None:
-        PipelineModel([*self.vectors.stages, self.clusters]).save(folder.uri)
+        self.pipeline.save((folder / "pipeline").uri)
+        (folder / "themes.json").create(json.dumps(self.themes).encode())
 
     @classmethod
     def load(cls, folder: Location) -> "ThemeModel":
-        *steps, clusters = PipelineModel.load(folder.uri).stages
-        return cls(PipelineModel(steps), clusters)
-
-    def labels(self) -> list[list[str]]:
-        """The heaviest words of each theme."""
-        vocabulary = self.vectors.stages[0].vocabulary
-        return [
-            [
-                vocabulary[i]
-                for i in np.argsort(-centre, kind="stable")[:LABEL_WORDS]
-                if centre[i] > 0
-            ]
-            for centre in self.clusters.clusterCenters()
-        ]
+        themes = json.loads((folder / "themes.json").read_bytes())
+        return cls(PipelineModel.load((folder / "pipeline").uri), themes)
 
     def tag(self, films: DataFrame) -> DataFrame:
         """`theme`, `theme_words` and `known_words` of each film with a word the model knows."""
-        described = self.vectors.transform(_worded(films)).where(_known_words() > 0)
-        labels = constant(self.labels(), "array<array<string>>")
-        return self.clusters.transform(described).select(
-            "film_id",
-            "theme",
-            F.get(labels, F.col("theme")).alias("theme_words"),
-            _known_words().alias("known_words"),
-        )
+        counter, weights, clusters = self.pipeline.stages
+        counted = counter.transform(_worded(films)).where(_known_words() > 0)
+        theme = F.get(constant(self.themes, f"array<struct<{_THEME_FIELDS}>>"), F.col("prediction"))
+        placed = clusters.transform(weights.transform(counted)).withColumn("found", theme)
+        return placed.select("film_id", "found.*", _known_words().alias("known_words"))
+
+
+def _merge_clusters(
+    centres: np.ndarray, sizes: list[int], themes: int
+) -> list[tuple[list[int], np.ndarray]]:
+    """Merge clusters, always the two that lose least by it, into `themes` groups with a centre."""
+    sums = centres * np.array(sizes[: len(centres)])[:, None]
+    products, groups = sums @ sums.T, [[cluster] for cluster in range(len(sums))]
+    while len(groups) > themes:
+        squares = products.diagonal()
+        apart = np.add.outer(np.sqrt(squares), np.sqrt(squares))
+        loss = apart - np.sqrt(np.add.outer(squares, squares) + 2 * products)
+        loss[np.tril_indices_from(loss)] = np.inf
+        kept, absorbed = np.unravel_index(loss.argmin(), loss.shape)
+        groups[kept] += groups.pop(absorbed)
+        products[kept] += products[absorbed]
+        products[:, kept] += products[:, absorbed]
+        products = np.delete(np.delete(products, absorbed, axis=0), absorbed, axis=1)
+    return [(group, sums[group].sum(axis=0)) for group in groups]
 
 
 def learn_themes(films: DataFrame, themes: int) -> ThemeModel | None:
     """Fit up to `themes` themes to all descriptions, or return None if they share no word."""
-    texts = materialize(_worded(films).where(F.size("words") > 0))
-    count = texts.count()
-    too_common = min(count, count * max(_MAX_SHARE, 2 / themes))
-    holders = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    )
-    telling = holders.where((F.col("count") >= _MIN_FILMS) & (F.col("count") < too_common))
-    vocabulary = [
-        row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    ]
+    texts = materialize(_worded(films.where(F.col("description") != "")))
+    most_films = math.ceil(texts.count() * min(1, _MAX_THEMES / themes)) - 1
+    if most_films < _MIN_FILMS:
+        return None
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="counts",
+        minDF=_MIN_FILMS,
+        maxDF=most_films,
+        vocabSize=VOCABULARY_SIZE,
+    ).fit(texts)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         return None
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    weights = IDF(inputCol="counts", outputCol="features").fit(counter.transform(texts))
-    vectors = PipelineModel([counter, weights])
-    clustering = KMeans(k=themes, distanceMeasure="cosine", predictionCol="theme", seed=0)
-    return ThemeModel(vectors, clustering.fit(vectors.transform(texts).where(_known_words() > 0)))
+    counted = materialize(counter.transform(texts).drop("words")).where(_known_words() > 0)
+    weights = IDF(inputCol="counts", outputCol="features").fit(counted)
+    cluster_count = themes + max(themes, _MIN_SPARE_CLUSTERS)
+    k_means = KMeans(k=cluster_count, maxIter=_PASSES, distanceMeasure="cosine", seed=0)
+    # The starting points are drawn by row position, so a fixed order makes runs repeatable.
+    in_fixed_order = counted.repartition("film_id").sortWithinPartitions("film_id")
+    clusters = k_means.fit(weights.transform(in_fixed_order))
+
+    of_cluster = {}
+    merged = _merge_clusters(
+        np.array(clusters.clusterCenters()), clusters.summary.clusterSizes, themes
+    )
+    for theme, (group, centre) in enumerate(merged):
+        heaviest = np.lexsort((vocabulary, -centre.round(9)))[:LABEL_WORDS]
+        label = [vocabulary[word] for word in heaviest if centre[word] > 0]
+        of_cluster |= dict.fromkeys(group, {"theme": theme, "theme_words": label})
+    in_order = [of_cluster[cluster] for cluster in sorted(of_cluster)]
+    return ThemeModel(PipelineModel([counter, weights, clusters]), in_order)
 
 
 def tag_films(films: DataFrame, model: ThemeModel | None) -> DataFrame:
@@ -102,5 +129,5 @@ def tag_films(films: DataFrame, model: ThemeModel | None) -> DataFrame:
     tagged = films.select(F.col("id").alias("film_id"))
     if model:
         tagged = tagged.join(model.tag(films), "film_id", "left")
-    tagged = tagged.to(StructType.fromDDL(_TAG_SCHEMA))
+    tagged = tagged.to(StructType.fromDDL(f"film_id string, {_THEME_FIELDS}, known_words int"))
     return tagged.withColumn("theme_words", or_empty("theme_words")).fillna({"known_words": 0})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import grouped_by
 from cinefold.functions.text import words
 from cinefold.operators.joins import lookup
 from cinefold.storage.scratch import materialize

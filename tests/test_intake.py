@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold import Catalog, read_catalog
-from cinefold.plans.documents.movies import with_genre_names, with_people
 from cinefold.plans.documents.people import build_person_documents
 from cinefold.plans.intake.loads import extract_changes, load_dump
 from cinefold.plans.sync.feeds import changed_since
@@ -57,14 +56,19 @@ def test_a_few_documents_are_fetched_by_key(spark, original, url, monkeypatch, l
     source = Database(url).catalog(spark)
     films, people = (changed_since(original[table], LAST_SYNC) for table in ("film_work", "person"))
 
-    def nested(catalog):
-        return with_genre_names(with_people(catalog.film_work.select("id"), catalog), catalog)
-
-    fetched = nested(source.for_films(films))
-    assert plan_of(fetched).count("*In(") == (4 if listed == 1000 else 0)
-    assert_same_rows(fetched, nested(original.for_films(films)))
+    around = source.around_films(films)
+    for narrowed in (
+        around.film_work,
+        around.genre_film_work,
+        around.person,
+        source.for_films(films).person_film_work,
+    ):
+        assert ("*In(" in plan_of(narrowed)) == (listed == 1000)
+    for name, table in original.around_films(films).tables().items():
+        assert_same_rows(around[name], table)
     assert_same_rows(
-        *(build_person_documents(catalog.for_people(people)) for catalog in (source, original))
+        build_person_documents(source.around_people(people)),
+        build_person_documents(original.for_people(people)),
     )
 
 
