@@ -1,10 +1,19 @@
-"""Expressions on a film's list of credits, whose elements have a `role` and a `name`."""
+"""Expressions on credits, and on lists of credits whose elements have a `role` and a `name`."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cinefold.functions.text import stripped_or_null
+from cinefold.model import DEFAULT_ROLE
+
+
+def cleaned_role(role: Column) -> Column:
+    """A role in the spelling of the model, where one exists."""
+    spelled = F.coalesce(F.lower(stripped_or_null(role)), F.lit(DEFAULT_ROLE))
+    return F.when(spelled == "writer", "scenarist").otherwise(spelled)
+
 
 def credit_entry() -> Column:
     """The `{id, name, role}` object of a credit that was joined to its person."""

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
+from cinefold.functions.credits import cleaned_role
 from cinefold.functions.dates import decade
 from cinefold.functions.ratings import usable_rating
 from cinefold.model import CREDITS, GENRE_LINKS, MAX_RATING, MIN_RATING, ROLES
 from cinefold.operators.joins import lookup, union_all
-from cinefold.plans.quality.repair import cleaned_role
 from cinefold.storage.scratch import materialize
 from cinefold.storage.store import Replace, TableStore
 
@@ -65,7 +65,11 @@ def _traits(catalog: Catalog, *film_columns: str) -> DataFrame:
         for link, kind in ((CREDITS, cleaned_role(F.col("role"))), (GENRE_LINKS, F.lit("genre")))
     )
     return catalog.films(*film_columns, F.explode(own).alias(*_TRAIT)).unionByName(
-        lookup(linked, catalog.films(*film_columns), "film_id").distinct()
+        lookup(
+            linked.where(F.col("kind").isin("genre", *ROLES)),
+            catalog.films(*film_columns),
+            "film_id",
+        ).distinct()
     )
 
 

@@ -1,17 +1,20 @@
 """Recommending films by the people behind the films that a client has viewed.
 
-Every person is a shelf that holds their films, and one more shelf holds all films. A client's pull
-towards a shelf grows with the square of the number of its films they viewed. A film's weight on a
-shelf is its share of that shelf's viewers. The score of a film is its best product of the two.
+A film is described by its leads: its most credited actor, director and writer. Every lead is a
+shelf that holds their films, and one more shelf holds all films. A client's pull towards a shelf
+grows with the square of the number of its films they viewed. A film's weight on a shelf is its
+share of that shelf's viewers. The score of a film is its best product of the two.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.model import CREDITS
+from cinefold.functions.credits import cleaned_role
+from cinefold.model import ROLES
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.ordering import number_rows, top_k
+from cinefold.plans.documents.movies import named_credits
 from cinefold.storage.scratch import materialize
 
 # Every client's pull towards the shelf of all films, whose `shelf` is null.
@@ -24,13 +27,29 @@ def _band(place: Column) -> Column:
     return F.ceil(F.log2(F.greatest(place / _FIRST_BAND, F.lit(1.0))))
 
 
+def _leads(catalog: Catalog) -> DataFrame:
+    """Each `film_id` with the person, as `shelf`, who has the most credits in each of its roles."""
+    credits = named_credits(catalog).select(
+        "film_id", "person_id", cleaned_role(F.col("role")).alias("role")
+    )
+    credits = credits.where(F.col("role").isin(*ROLES))
+    renown = credits.groupBy("person_id").agg(F.count("*").alias("credits"))
+    lead = F.max(F.struct("credits", "person_id"))["person_id"].alias("shelf")
+    return (
+        lookup(credits, renown, "person_id")
+        .groupBy("film_id", "role")
+        .agg(lead)
+        .drop("role")
+        .distinct()
+    )
+
+
 def _shelves(catalog: Catalog, views: DataFrame) -> DataFrame:
     """Each `shelf` with its films, their `weight`, and their `place` from the heaviest down."""
     viewers = views.groupBy("film_id").agg(F.count("*").alias("viewers"))
     films = catalog.films().join(viewers, "film_id", "left")
     films = films.select("film_id", (F.coalesce("viewers", F.lit(0)) + 1).alias("appeal"))
-    credits = catalog.pairs(CREDITS).withColumnRenamed("person_id", "shelf")
-    shelved = materialize(union_all([lookup(credits, films, "film_id"), films]))
+    shelved = materialize(union_all([lookup(_leads(catalog), films, "film_id"), films]))
     totals = shelved.groupBy("shelf").agg(F.sum("appeal").alias("total"))
     placed = number_rows(shelved, ["shelf"], [F.desc("appeal"), "film_id"], "place")
     weight = (F.col("appeal") / F.col("total")).alias("weight")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.functions.text import stripped_or_null
-from cinefold.model import DEFAULT_ROLE, ROLES, LinkTable
+from cinefold.functions.credits import cleaned_role
+from cinefold.model import ROLES, LinkTable
 from cinefold.operators.joins import flag_matches, lookup
 from cinefold.storage.parallel import in_parallel
 from cinefold.storage.scratch import materialize
@@ -16,12 +16,6 @@ def seniority() -> Column:
     return F.struct(F.col("created").isNull(), "created", "id")
 
 
-def cleaned_role(role: Column) -> Column:
-    """A role in the spelling of the model, where one exists."""
-    spelled = F.coalesce(F.lower(stripped_or_null(role)), F.lit(DEFAULT_ROLE))
-    return F.when(spelled == "writer", "scenarist").otherwise(spelled)
-
-
 def judge_links(catalog: Catalog, link: LinkTable) -> DataFrame:
     """`Catalog.links` with cleaned roles, an `outcome`, and the `kept_id` that stands for it.
 
