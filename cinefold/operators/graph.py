@@ -18,6 +18,7 @@ from cinefold.storage.scratch import materialize
 
 _STEPS_BETWEEN_WRITES = 5
 _LANES = 1024
+_MIN_PARTITION_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,27 +62,38 @@ class _Relay:
     The edges of an oversized sender are spread over lanes, and its value is copied to each lane.
     """
 
-    def __init__(self, edges: DataFrame, sender: str, recipient: str):
+    def __init__(self, edges: DataFrame, sender: str, recipient: str, partitions: int | None):
         self._hot = hot_key_test(edges, [sender])
-        self._keys = [sender]
+        self._keys = [sender] if self._hot is None else [sender, "_lane"]
+        self._partitions = partitions
         if self._hot is not None:
-            self._keys.append("_lane")
             lane = F.pmod(F.hash(recipient), F.lit(_LANES))
             edges = edges.withColumn("_lane", F.when(self._hot, lane).otherwise(0))
-        self.edges = edges.repartition(*self._keys).sortWithinPartitions(*self._keys)
+        layout = [partitions, *self._keys] if partitions else self._keys
+        self.edges = edges.repartition(*layout).sortWithinPartitions(*self._keys)
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge with the value of its sender."""
         if self._hot is not None:
             last_lane = F.when(self._hot, _LANES - 1).otherwise(0)
             values = values.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        if self._partitions:
+            values = values.repartition(self._partitions, *self._keys)
         return self.edges.join(values.hint("merge"), self._keys)
 
 
+def _fewer_partitions(edges: DataFrame) -> int | None:
+    """A partition count for a graph too small for the session's. Spark merges no cached ones."""
+    spark = edges.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, edges.count() // _MIN_PARTITION_EDGES)
+    return enough if enough < int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 @contextmanager
-def _relays(memberships: DataFrame) -> Iterator[tuple[_Relay, _Relay]]:
+def _relays(memberships: DataFrame) -> Iterator[list[_Relay]]:
     """Relays from members to groups and back, cached for the length of the block."""
-    relays = _Relay(memberships, "member", "group"), _Relay(memberships, "group", "member")
+    partitions, sides = _fewer_partitions(memberships), ("member", "group")
+    relays = [_Relay(memberships, *ends, partitions) for ends in (sides, sides[::-1])]
     for relay in relays:
         relay.edges.persist()
     try:

@@ -30,6 +30,7 @@ FROM (SELECT film_work_id AS film_id, person_id, cleaned.role,
       FROM person_film_work JOIN link_table_repair cleaned USING (id)
       WHERE cleaned.role IN ('actor', 'director', 'scenarist')
         AND person_id IN (SELECT id FROM person))
+WHERE film_id IN (SELECT id FROM film_work)
 GROUP BY film_id, role
 """
 
