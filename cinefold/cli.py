@@ -6,6 +6,7 @@ those that talk to a database, a search engine or dump files.
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -115,6 +116,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("cinefold", description="Spark jobs for a film catalogue.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     own = {command.__name__: command for command in (sync, extract, dump, load, compact)}
     for name, command in (own | all_jobs()).items():
@@ -135,7 +139,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     command, result_dir = options.pop("command"), options.pop("save_result")
-    result = command(build_session(), **options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = command(build_session(settings=settings), **options)
     if result is None:
         return
     if result_dir:

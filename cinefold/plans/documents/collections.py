@@ -24,10 +24,14 @@ def build_genre_documents(catalog: Catalog) -> DataFrame:
 
 @dataclass(frozen=True)
 class Collection:
-    """A collection with one document per row of its `source` table."""
+    """A collection with one document per row of its `source` table.
+
+    `outdated_by` names the tables whose changed rows make a sync rebuild documents.
+    """
 
     name: str
     source: str
+    outdated_by: tuple[str, ...]
     build: Callable[[Catalog], DataFrame]
     body_keys: tuple[str, ...]
     required_text: tuple[str, ...]
@@ -57,6 +61,7 @@ class Collection:
 MOVIES = Collection(
     name="movies",
     source="film_work",
+    outdated_by=("film_work", "person", "genre"),
     build=build_movie_documents,
     body_keys=(
         "actors",
@@ -75,6 +80,7 @@ MOVIES = Collection(
 PEOPLE = Collection(
     name="person",
     source="person",
+    outdated_by=("person",),
     build=build_indexed_person_documents,
     body_keys=("film_ids", "id", "full_name", "role"),
     required_text=("full_name", "role"),
@@ -82,6 +88,7 @@ PEOPLE = Collection(
 GENRES = Collection(
     name="genre",
     source="genre",
+    outdated_by=("genre",),
     build=build_genre_documents,
     body_keys=("id", "name"),
     required_text=("name",),

@@ -1,5 +1,7 @@
 """A recovery drill: interrupt the sync on purpose and show that a restart makes up for it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from cinefold.functions.dates import instant
 from cinefold.operators.joins import union_all
 from cinefold.plans.documents.collections import COLLECTIONS, Collection
 from cinefold.plans.sync.index import SearchIndex
-from cinefold.plans.sync.run import carry_out, plan_sync
+from cinefold.plans.sync.run import due_ids, run_sync
 from cinefold.plans.sync.state import SyncState
 from cinefold.storage.location import Location
 
@@ -18,37 +20,34 @@ class Interrupted(RuntimeError):
 
 
 def observed_run(
-    catalog: Catalog, index_at: Location, state_at: Location, stop_after: Collection | None = None
+    catalog: Catalog, folder: Location, fail_before: Sequence[Collection] = ()
 ) -> DataFrame:
-    """Run the sync from what is in storage, and report per collection what storage holds after.
+    """Run the sync from what is stored in `folder`, and report what is stored there afterwards.
 
-    The columns are `index_name`, `succeeded`, `due`, `stored` and `watermark`.
+    The run fails without writing the collections in `fail_before`. The report has one row per
+    `index_name`, with `succeeded`, `due`, `stored` and `watermark`.
     """
 
-    def interrupt(written: Collection) -> None:
-        if written == stop_after:
-            raise Interrupted(f"stopped after {written.name}")
+    def interrupt(collection: Collection) -> None:
+        if collection in fail_before:
+            raise Interrupted(f"stopped before {collection.name}")
 
-    plan = plan_sync(catalog, SyncState(state_at).load())
+    state = SyncState(folder / "state")
+    since = state.load()
     try:
-        carry_out(plan, SearchIndex(index_at), SyncState(state_at), interrupt)
+        run_sync(catalog, SearchIndex(folder / "index"), state, before_each=interrupt)
         succeeded = True
     except Interrupted:
         succeeded = False
-
-    names = F.lit([collection.name for collection in COLLECTIONS])
-    every_collection = index_at.spark.range(1, numPartitions=1).select(
-        F.explode(names).alias("index_name")
-    )
-    due = [
-        narrowed[collection.source].select(F.lit(collection.name).alias("index_name"), "id")
-        for collection, narrowed in plan.due.items()
-    ]
-    stored = SearchIndex(index_at).documents().select("index_name", "doc_id")
-    counted = union_all([every_collection.withColumn("id", F.lit(None)), *due, stored])
-    return counted.groupBy("index_name").agg(
-        F.lit(succeeded).alias("succeeded"),
-        F.count("id").alias("due"),
-        F.count("doc_id").alias("stored"),
-        instant(SyncState(state_at).position()).alias("watermark"),
-    )
+    documents = SearchIndex(folder / "index").documents()
+
+    def report(collection: Collection) -> DataFrame:
+        stored = documents.where(F.col("index_name") == collection.name).select("doc_id")
+        return union_all([due_ids(catalog, collection, since), stored]).select(
+            F.lit(collection.name).alias("index_name"),
+            F.lit(succeeded).alias("succeeded"),
+            F.count("id").alias("due"),
+            F.count("doc_id").alias("stored"),
+        )
+
+    return union_all(map(report, COLLECTIONS)).withColumn("watermark", instant(state.position()))

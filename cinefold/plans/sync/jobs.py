@@ -10,7 +10,7 @@ from cinefold.job import job
 from cinefold.model import CREDITS, GENRE_LINKS
 from cinefold.operators.joins import flag_matches, union_all
 from cinefold.operators.rules import with_verdict
-from cinefold.plans.documents.collections import MOVIES, PEOPLE
+from cinefold.plans.documents.collections import GENRES, MOVIES, PEOPLE
 from cinefold.plans.documents.people import PERSON_FIELDS, build_person_documents
 from cinefold.plans.sync import audits, feeds
 from cinefold.plans.sync.delta import movie_delta, reconciling_entries
@@ -75,12 +75,11 @@ def sync_restart_after_failure(
 ) -> DataFrame:
     """Drill a recovery: a run stopped halfway, one that makes up for it, and an idle one."""
     folder = output_folder(spark, output_dir)
-    index_at, state_at = folder / "index", folder / "state"
-    SyncState(state_at).start_at(since)
+    SyncState(folder / "state").start_at(since)
     catalog = read_catalog(spark, data_dir)
     return union_all(
-        observed_run(catalog, index_at, state_at, stop_after).select(F.lit(run).alias("run"), "*")
-        for run, stop_after in enumerate([MOVIES, None, None], start=1)
+        observed_run(catalog, folder, fail_before).select(F.lit(run).alias("run"), "*")
+        for run, fail_before in enumerate([(PEOPLE, GENRES), (), ()], start=1)
     )
 
 

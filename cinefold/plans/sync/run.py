@@ -1,90 +1,44 @@
 """One resumable run of the sync from the catalogue to the search index."""
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.dates import from_micros
-from cinefold.model import ENTITY_TABLES
 from cinefold.plans.documents.collections import COLLECTIONS, MOVIES, PEOPLE, Collection
 from cinefold.plans.sync.feeds import changed_since, entity_rows, film_work_list
 from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.state import SyncState, Watermarks, latest
 from cinefold.sinks.delivery import DeliveryFailed, Receiver, deliver
+from cinefold.storage.parallel import in_parallel
 from cinefold.storage.scratch import materialize, scratch_scope
 from cinefold.storage.store import TableStore
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class SyncPlan:
-    """What a run has to do.
 
-    `due` holds, for each collection with work, the catalogue narrowed to the documents that are
-    due. `watermarks` is where the next run resumes if this one succeeds.
-    """
-
-    due: dict[Collection, Catalog]
-    watermarks: Watermarks
+def due_ids(catalog: Catalog, collection: Collection, since: Watermarks) -> DataFrame:
+    """The `id` of every document of a collection that a change after the watermarks touches."""
+    if collection is MOVIES:
+        return film_work_list(catalog, since).select("id")
+    return changed_since(catalog[collection.source], since[collection.source]).select("id")
 
 
-def due_catalog(catalog: Catalog, collection: Collection, since: Watermarks) -> Catalog:
-    """The part of the catalogue that a collection's outdated documents are built from."""
+def due_entries(catalog: Catalog, collection: Collection, since: Watermarks) -> DataFrame:
+    """`Collection.entries` for just the documents that are due."""
     watermark = since[collection.source]
     if watermark is None:
-        return catalog
+        return collection.entries(catalog)
+    ids = due_ids(catalog, collection, since)
     if collection is MOVIES:
-        return catalog.around_films(materialize(film_work_list(catalog, since).select("id")))
-    changed = changed_since(catalog[collection.source], watermark)
-    narrowed = catalog.around_people(changed) if collection is PEOPLE else catalog
-    return narrowed.with_tables(**{collection.source: changed})
-
-
-def plan_sync(catalog: Catalog, saved: Watermarks, lookback: timedelta = timedelta(0)) -> SyncPlan:
-    """Work out what changed since the saved watermarks.
-
-    The next watermarks are fixed before anything is built, so a row that is saved during the run
-    is picked up by the next one. `lookback` also rereads that much time before the watermarks,
-    for saves that became visible later than their stamp says.
-    """
-    stamps = entity_rows(catalog).groupBy("source").agg(F.unix_micros(F.max("modified")))
-    newest = {table: from_micros(stamp) for table, stamp in stamps.collect()}
-    since = {table: saved[table] and saved[table] - lookback for table in ENTITY_TABLES}
-    moved = {
-        table
-        for table, stamp in newest.items()
-        if since[table] is None or (stamp is not None and stamp > since[table])
-    }
-
-    due = {
-        collection: due_catalog(catalog, collection, since)
-        for collection in COLLECTIONS
-        if collection.source in moved or (moved and collection is MOVIES)
-    }
-    return SyncPlan(
-        due, {table: latest(saved[table], newest.get(table)) for table in ENTITY_TABLES}
-    )
-
-
-def carry_out(
-    plan: SyncPlan,
-    index: SearchIndex,
-    state: SyncState,
-    after_each: Callable[[Collection], None] = lambda collection: None,
-) -> None:
-    """Write the due documents, collection by collection, and only then save the watermarks.
-
-    If anything raises, the state stays as it was. The next run then writes the same documents
-    again, each over itself.
-    """
-    for collection in COLLECTIONS:
-        if collection in plan.due:
-            index.put(collection.entries(plan.due[collection]))
-        after_each(collection)
-    if plan.due:
-        state.save(plan.watermarks)
+        return collection.entries(catalog.around_films(materialize(ids)))
+    changed = {collection.source: changed_since(catalog[collection.source], watermark)}
+    narrowed = catalog.around_people(ids) if collection is PEOPLE else catalog
+    return collection.entries(narrowed.with_tables(**changed))
 
 
 def run_sync(
@@ -93,22 +47,53 @@ def run_sync(
     state: SyncState,
     lookback: timedelta = timedelta(0),
     receiver: Receiver | None = None,
+    before_each: Callable[[Collection], None] = lambda collection: None,
 ) -> None:
     """Bring the index up to date. Without saved state that is a full load.
 
-    With a `receiver`, what was written is also sent on to a search engine. If that turns a
-    document away the run fails, so the watermarks never pass a document it does not have.
+    The next watermarks are fixed before anything is built, so a row that is saved during the run
+    is picked up by the next one. They are saved only after all collections are written. If
+    anything raises, the next run writes the same documents again, each over itself.
+
+    `lookback` also rereads that much time before the watermarks, for saves that became visible
+    later than their stamp says. With a `receiver`, the documents are also sent on to a search
+    engine, and one that it rejects fails the run.
     """
+    saved, newest = state.load(), _newest_stamps(catalog)
+    since = {table: watermark and watermark - lookback for table, watermark in saved.items()}
+    changed_tables = {
+        table
+        for table, stamp in newest.items()
+        if since[table] is None or (stamp is not None and stamp > since[table])
+    }
+    log.info("syncing from %s; tables with changes: %s", since, sorted(changed_tables))
     version_before = index.store.version
 
-    def forward(collection: Collection) -> None:
-        if receiver is None:
+    def update(collection: Collection) -> None:
+        before_each(collection)
+        if changed_tables.isdisjoint(collection.outdated_by):
             return
-        written = index.written_after(version_before).where(F.col("index_name") == collection.name)
-        receipts = TableStore(index.store.folder / "receipts" / collection.name)
-        deliver(written, receiver, receipts)
-        if not receipts.read("rejected").isEmpty():
-            raise DeliveryFailed(f"some documents were rejected: see {receipts.folder.uri}")
+        index.put(due_entries(catalog, collection, since))
+        if receiver:
+            _forward(index, collection, version_before, receiver)
 
     with scratch_scope():
-        carry_out(plan_sync(catalog, state.load(), lookback), index, state, forward)
+        in_parallel(index.store.spark, update, COLLECTIONS)
+    if changed_tables:
+        state.save(
+            {table: latest(watermark, newest.get(table)) for table, watermark in saved.items()}
+        )
+
+
+def _newest_stamps(catalog: Catalog) -> Watermarks:
+    """The greatest `modified` of each table that has rows."""
+    stamps = entity_rows(catalog).groupBy("source").agg(F.unix_micros(F.max("modified")))
+    return {table: from_micros(stamp) for table, stamp in stamps.collect()}
+
+
+def _forward(index: SearchIndex, collection: Collection, version: int, receiver: Receiver) -> None:
+    written = index.written_after(version).where(F.col("index_name") == collection.name)
+    receipts = TableStore(index.store.folder / "receipts" / collection.name)
+    deliver(written, receiver, receipts)
+    if not receipts.read("rejected").isEmpty():
+        raise DeliveryFailed(f"some documents were rejected: see {receipts.folder.uri}")

@@ -18,7 +18,7 @@ from cinefold.plans.sync.feeds import (
     feed_order,
     links_to_changed,
 )
-from cinefold.plans.sync.run import due_catalog
+from cinefold.plans.sync.run import due_entries
 from cinefold.plans.sync.state import watermarks_at
 from cinefold.sinks.bulk_files import read_bulk_files, write_bulk_files
 from cinefold.sinks.delivery import Receiver, deliver
@@ -83,10 +83,10 @@ def changed_genre_documents(
     ).select("id", "name", "modified")
 
 
-def _due_entries(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+def _documents_to_send(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
     return union_all(
-        valid_rows(collection.entries(due_catalog(catalog, collection, watermarks_at(since))))
+        valid_rows(due_entries(catalog, collection, watermarks_at(since)))
         for collection in COLLECTIONS
     )
 
@@ -97,7 +97,7 @@ def incremental_bulk_export(
 ) -> DataFrame:
     """Export the documents that are due as bulk-load files, and list what the files hold."""
     folder = output_folder(spark, output_dir)
-    write_bulk_files(_due_entries(spark, data_dir, since), folder)
+    write_bulk_files(_documents_to_send(spark, data_dir, since), folder)
     return read_bulk_files(folder)
 
 
@@ -111,6 +111,6 @@ def incremental_bulk_delivery(
 ) -> DataFrame:
     """Send the documents that are due in bulk requests. Without a receiver this is a dry run."""
     receipts = deliver(
-        _due_entries(spark, data_dir, since), receiver, open_store(spark, output_dir)
+        _documents_to_send(spark, data_dir, since), receiver, open_store(spark, output_dir)
     )
     return receipts.drop("request")

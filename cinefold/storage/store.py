@@ -5,8 +5,10 @@ each table, so readers see all of a commit or none of it and a failed job harms
 writes only the changed rows; reading hides the rows they supersede with one anti-join.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from cinefold.storage.location import Location
 from cinefold.storage.parallel import in_parallel
 from cinefold.storage.scratch import output_folder
 
+log = logging.getLogger(__name__)
+
 VERSION = "_version"
 MAX_FOLDERS = 24
 
@@ -99,6 +103,7 @@ class TableStore:
         self.spark = folder.spark
         self._data = folder / "data"
         self._journal = Journal(folder / "commits")
+        self._publishing = Lock()
         self.version = self._journal.last_number()
         record = self._journal.read(self.version) if self.version else {}
         self._tables = {name: _Files(**files) for name, files in record.get("tables", {}).items()}
@@ -118,19 +123,14 @@ class TableStore:
         return self._live_rows(self._tables[table])
 
     def commit(self, *writes: Write, batch: int | None = None) -> None:
-        """Run the writes side by side and publish them together, with a stream's batch number."""
+        """Run the writes side by side and publish them together, with a stream's batch number.
+
+        Threads may commit through one instance at the same time, as long as their keys differ.
+        """
         staged = in_parallel(self.spark, self._stage, writes)
-        replaced = {
-            name for write, new in zip(writes, staged) if isinstance(write, Replace) for name in new
-        }
-        tables = {name: files for name, files in self._tables.items() if name not in replaced}
-        for new in staged:
-            for name, files in new.items():
-                tables[name] = self._with_fewer_folders(files.on_top_of(tables.get(name)))
-        last_batch = self.last_batch if batch is None else batch
-        described = {name: asdict(files) for name, files in tables.items()}
-        self._journal.add(self.version + 1, {"tables": described, "last_batch": last_batch})
-        self.version, self._tables, self.last_batch = self.version + 1, tables, last_batch
+        with self._publishing:
+            self._publish(writes, staged, batch)
+        log.info("published %s in %s", [write.table for write in writes], self.folder.uri)
 
     def compact(self) -> None:
         """Rewrite every upserted table without its superseded rows, so that reads need no join."""
@@ -168,6 +168,21 @@ class TableStore:
             aside.table: _Files(columns, key, diverted, hiding_aside),
         }
 
+    def _publish(
+        self, writes: Sequence[Write], staged: list[dict[str, _Files]], batch: int | None
+    ) -> None:
+        replaced = {
+            name for write, new in zip(writes, staged) if isinstance(write, Replace) for name in new
+        }
+        tables = {name: files for name, files in self._tables.items() if name not in replaced}
+        for new in staged:
+            for name, files in new.items():
+                tables[name] = self._with_fewer_folders(files.on_top_of(tables.get(name)))
+        last_batch = self.last_batch if batch is None else batch
+        described = {name: asdict(files) for name, files in tables.items()}
+        self._journal.add(self.version + 1, {"tables": described, "last_batch": last_batch})
+        self.version, self._tables, self.last_batch = self.version + 1, tables, last_batch
+
     def _save(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         folder = self._data.fresh(f"v{self.version + 1}")
         rows.write.parquet(folder.uri, partitionBy=partition_by)

@@ -12,7 +12,12 @@ def parse(line: str) -> dict:
 
 def test_every_job_is_a_command():
     for name, job in all_jobs().items():
-        assert parse(f"{name} data") == {"command": job, "data_dir": "data", "save_result": None}
+        assert parse(f"{name} data") == {
+            "command": job,
+            "data_dir": "data",
+            "save_result": None,
+            "conf": [],
+        }
 
 
 def test_options_get_their_types():
