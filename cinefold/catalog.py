@@ -122,11 +122,12 @@ class Catalog:
 
     def _with_far_ends(self, narrowed: Catalog, keys: DataFrame, table: str, end: str) -> Catalog:
         """Write the credits out, so Spark sees how few they are and shuffles no whole table."""
+        credits = materialize(narrowed.person_film_work)
+        narrowed = narrowed.with_tables(person_film_work=credits)
         if keys.count() > FEW_KEYS:
             return narrowed
-        credits = materialize(narrowed.person_film_work)
         far_ends = self.rows_with(table, "id", credits.select(end).distinct())
-        return narrowed.with_tables(person_film_work=credits, **{table: far_ends})
+        return narrowed.with_tables(**{table: far_ends})
 
 
 def as_link_table(links: DataFrame, link: LinkTable, *extra: str) -> DataFrame:

@@ -91,9 +91,10 @@ class WholeGroups:
         """Add the sum of the non-null `value` up to and including each row."""
         return rows.withColumn(name, F.sum(value).over(_so_far(self._window(order))))
 
-    def sorted_set(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """One row per group, with its distinct non-null values as an ascending list."""
-        return rows.groupBy(*self.keys).agg(F.sort_array(F.collect_set(value)).alias(name))
+    def sorted_list(self, rows: DataFrame, value: str, distinct: bool) -> DataFrame:
+        """One row per group, in which `value` is the ascending list of its non-null values."""
+        collect = F.collect_set if distinct else F.collect_list
+        return rows.groupBy(*self.keys).agg(F.sort_array(collect(value)).alias(value))
 
     def _window(self, order: Order) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*order)
@@ -126,13 +127,13 @@ class SlicedGroups:
         local = F.sum(value).over(_so_far(self._within_slice))
         return self._finish(sliced, name, F.col("_carry") + local)
 
-    def sorted_set(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Slices are sorted and freed of repeats in parallel; one task only strings them up."""
-        distinct = rows.select(*self.keys, value).distinct()
-        sliced = _sorted_slices(distinct, [*self.keys, value])
-        pieces = WholeGroups(self._piece).sorted_set(sliced, value, "values")
-        in_order = F.sort_array(F.collect_list(F.struct("_slice", "values")))
-        return pieces.groupBy(*self.keys).agg(F.flatten(in_order["values"]).alias(name))
+    def sorted_list(self, rows: DataFrame, value: str, distinct: bool) -> DataFrame:
+        """Repeats are removed and values sorted in parallel; one task only joins the pieces."""
+        values = rows.select(*self.keys, value)
+        sliced = _sorted_slices(values.distinct() if distinct else values, [*self.keys, value])
+        pieces = WholeGroups(self._piece).sorted_list(sliced, value, distinct=False)
+        in_order = F.sort_array(F.collect_list(F.struct("_slice", value)))
+        return pieces.groupBy(*self.keys).agg(F.flatten(in_order[value]).alias(value))
 
     def _sum_of_earlier_slices(self) -> Column:
         return F.sum("_summary").over(_so_far(self._across_slices)) - F.col("_summary")
@@ -182,3 +183,18 @@ def number_rows(
 ) -> DataFrame:
     """`row_number` over groups of any number and size."""
     return per_group(rows, keys, lambda part, groups: groups.number(part, order, name), sized_like)
+
+
+def nest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    name: str,
+    distinct: bool = True,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """One row per group, with the ascending list of its non-null values as `name`."""
+    values = rows.select(*keys, value.alias(name))
+    return per_group(
+        values, keys, lambda part, groups: groups.sorted_list(part, name, distinct), sized_like
+    )

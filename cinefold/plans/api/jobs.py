@@ -43,7 +43,7 @@ def api_movie_detail(spark: SparkSession, data_dir: str, film_id: str | None = N
     if film_id is not None:
         return find_record(catalog, film_id)
     wanted = materialize(requested_ids(read_table(spark, data_dir, "api_requests")))
-    return build_records(catalog.for_films(wanted))
+    return build_records(catalog.around_films(wanted))
 
 
 @job

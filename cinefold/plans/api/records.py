@@ -10,7 +10,7 @@ from cinefold.functions.ratings import published_rating
 from cinefold.functions.text import is_uuid
 from cinefold.operators.joins import union_all
 from cinefold.operators.rules import with_errors
-from cinefold.plans.documents.movies import named_credits, named_genre_links
+from cinefold.plans.documents.movies import named_credits, named_genre_links, with_credits
 
 # The lists of people in a record, each with the roles that fill it.
 ROLE_LISTS = {"actors": ("actor",), "directors": ("director",), "writers": ("scenarist",)}
@@ -21,13 +21,11 @@ def with_role_lists(
     films: DataFrame, catalog: Catalog, lists: dict[str, tuple[str, ...]]
 ) -> DataFrame:
     """Add lists of names with one entry per credit, so repeats and namesakes show twice."""
-    credits = named_credits(catalog, [role for roles in lists.values() for role in roles])
+    every_role = [role for roles in lists.values() for role in roles]
     entry = F.struct(F.col("full_name").alias("name"), "role")
-    nested = credits.groupBy(F.col("film_id").alias("id")).agg(
-        F.collect_list(entry).alias("credits")
-    )
-    names = {name: sorted_names(or_empty("credits"), roles) for name, roles in lists.items()}
-    return films.join(nested, "id", "left").withColumns(names).drop("credits")
+    credited = with_credits(films, catalog, every_role, entry, distinct=False)
+    names = {name: sorted_names(F.col("people"), roles) for name, roles in lists.items()}
+    return credited.withColumns(names).drop("people")
 
 
 def build_records(

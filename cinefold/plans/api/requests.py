@@ -80,7 +80,7 @@ def answer_detail_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
     asked = keyed.select(
         "request_id", refusal.alias("refusal"), F.when(refusal.isNull(), key).alias("key")
     )
-    records = build_records(catalog.for_films(materialize(requested_ids(requests))))
+    records = build_records(catalog.around_films(materialize(requested_ids(requests))))
     answered = lookup(asked.distinct(), records.withColumn("key", F.col("id")), "key", "left")
     status = F.coalesce("refusal", F.when(F.col("id").isNull(), NOT_FOUND).otherwise(OK))
     return answered.select("request_id", status.alias("status"), *records.columns)

@@ -6,13 +6,14 @@ tables first would multiply every credit by every genre and carry the descriptio
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import or_empty, sorted_set
 from cinefold.functions.credits import credit_entry, last_director, people_in_roles
 from cinefold.operators.joins import lookup
+from cinefold.operators.ordering import nest
 
 MOVIE_FIELDS = (
     "id",
@@ -48,13 +49,22 @@ def named_genre_links(catalog: Catalog) -> DataFrame:
     return lookup(links, catalog.genre.select(F.col("id").alias("genre_id"), "name"), "genre_id")
 
 
+def with_credits(
+    films: DataFrame, catalog: Catalog, roles: Sequence[str] | None, entry: Column, distinct: bool
+) -> DataFrame:
+    """Add `people`: the ascending list of an `entry` for each of a film's credits in `roles`."""
+    credits = named_credits(catalog, roles)
+    sizes = catalog.person_film_work.select(F.col("film_work_id").alias("film_id"))
+    nested = nest(credits, ["film_id"], entry, "people", distinct, sized_like=sizes)
+    joined = films.join(nested.withColumnRenamed("film_id", "id"), "id", "left")
+    return joined.withColumn("people", or_empty("people"))
+
+
 def with_people(
     films: DataFrame, catalog: Catalog, roles: Sequence[str] | None = None
 ) -> DataFrame:
     """Add `people`: each film's distinct `{id, name, role}` credits, ordered by person id."""
-    by_film = named_credits(catalog, roles).groupBy(F.col("film_id").alias("id"))
-    nested = films.join(by_film.agg(sorted_set(credit_entry()).alias("people")), "id", "left")
-    return nested.withColumn("people", or_empty("people"))
+    return with_credits(films, catalog, roles, credit_entry(), distinct=True)
 
 
 def with_genre_names(films: DataFrame, catalog: Catalog, keep_null: bool = False) -> DataFrame:

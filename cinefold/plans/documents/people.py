@@ -7,7 +7,7 @@ from cinefold.catalog import Catalog
 from cinefold.functions.arrays import or_empty, sorted_set
 from cinefold.functions.paging import page_of
 from cinefold.operators.joins import lookup
-from cinefold.operators.ordering import number_rows, per_group
+from cinefold.operators.ordering import nest, number_rows
 
 PERSON_FIELDS = ("id", "full_name", "role", "film_ids")
 
@@ -27,12 +27,8 @@ def _with_existing_film(credits: DataFrame, catalog: Catalog) -> DataFrame:
 def films_by_role(catalog: Catalog) -> DataFrame:
     """The ascending, distinct `film_ids` of each credited person `id` in each `role`."""
     credits = _credits(catalog)
-    return per_group(
-        _with_existing_film(credits, catalog),
-        _PERSON_AND_ROLE,
-        lambda rows, groups: groups.sorted_set(rows, "film_id", "film_ids"),
-        sized_like=credits,
-    )
+    films = _with_existing_film(credits, catalog)
+    return nest(films, _PERSON_AND_ROLE, F.col("film_id"), "film_ids", sized_like=credits)
 
 
 def build_person_documents(catalog: Catalog, *extra: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cinefold.model import (
     ROLES,
 )
 from cinefold.operators.joins import lookup, union_all
-from cinefold.operators.ordering import per_group
+from cinefold.operators.ordering import nest
 
 LINK_KEY = ["link_table", "film_id", "target_id", "role"]
 
@@ -56,10 +56,7 @@ def field_violations(catalog: Catalog) -> DataFrame:
 
 def repeated_links(catalog: Catalog) -> DataFrame:
     """Each `LINK_KEY` that several links hold, with their number of `copies` and `link_ids`."""
-    links = union_all(map(catalog.links, LINK_TABLES)).drop("created")
-    listed = per_group(
-        links, LINK_KEY, lambda rows, groups: groups.sorted_set(rows, "id", "link_ids")
-    )
+    listed = nest(union_all(map(catalog.links, LINK_TABLES)), LINK_KEY, F.col("id"), "link_ids")
     counted = listed.select(*LINK_KEY, F.size("link_ids").cast("long").alias("copies"), "link_ids")
     return counted.where(F.col("copies") > 1)
 

@@ -46,6 +46,16 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling(spark) -> SparkSession:
+    """A session that broadcasts nothing by itself and splits even tiny skewed partitions."""
+    session = tune_session(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -7,7 +7,7 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from cinefold import read_table, tune_session
+from cinefold import read_table
 from cinefold.functions.text import search_terms
 from cinefold.operators.graph import connected_components, distances
 from cinefold.operators.intervals import count_before, merge_intervals
@@ -29,25 +29,16 @@ def third_on_one_key(spark, rows: int):
     )
 
 
-@pytest.fixture(scope="module")
-def eager_to_split(spark):
-    session = tune_session(spark.newSession())
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    return session
-
-
-def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(eager_to_split):
-    rows = third_on_one_key(eager_to_split, 60_000)
+def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(shuffling):
+    rows = third_on_one_key(shuffling, 60_000)
     joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.max("value"), F.sum("count"))
     assert joined.collect()[0][1] == 20_000**2 + 40_000
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_parent_with_very_many_children_is_split_too(eager_to_split):
-    parents = eager_to_split.range(-1, 10).toDF("key")
-    joined = with_children(parents, "key", third_on_one_key(eager_to_split, 60_000))
+def test_a_parent_with_very_many_children_is_split_too(shuffling):
+    parents = shuffling.range(-1, 10).toDF("key")
+    joined = with_children(parents, "key", third_on_one_key(shuffling, 60_000))
     totals = joined.agg(F.count("*"), F.count("value"), F.max("value"))
     assert totals.collect()[0][:2] == (20_010, 20_006)
     assert "skew=true" in plan_of(totals)
@@ -77,13 +68,15 @@ def test_ordered_steps_match_python(strained, strategy):
     stepped = groups.running_sum(
         groups.previous(stepped, order, "odd", "before"), order, "value", "sum"
     )
-    sets = dict(groups.sorted_set(rows, "odd", "values").collect())
+    sets = dict(groups.sorted_list(rows, "odd", distinct=True).collect())
+    lists = dict(groups.sorted_list(rows, "value", distinct=False).collect())
     result = stepped.collect()
     for key in (None, "hot", "rare"):
         own = sorted((row for row in result if row.key == key), key=lambda row: -row.at)
         assert [row.place for row in own] == list(range(1, sum(k == key for k, _, _ in data) + 1))
         assert [row.before for row in own] == [None, *(row.odd for row in own[:-1])]
         assert [row.sum for row in own] == list(accumulate(row.value for row in own))
+        assert lists[key] == sorted(row.value for row in own)
         assert sets[key] == sorted({row.odd for row in own} - {None})
 
 

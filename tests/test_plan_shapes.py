@@ -11,14 +11,14 @@ from tests.tables import film
 JOBS = all_jobs()
 
 
-def test_movie_documents_read_only_what_they_show_and_stay_in_the_jvm(strained, small_dir):
-    plan = plan_of(JOBS["draft_movie_documents"](strained, small_dir))
+def test_movie_documents_read_only_what_they_show_and_stay_in_the_jvm(shuffling, small_dir):
+    plan = plan_of(JOBS["draft_movie_documents"](shuffling, small_dir))
     assert not re.search("certificate|created|modified|Python|rangepartitioning", plan)
     assert "In(role, [actor,director,writer])" in plan
 
 
-def test_descriptions_are_shuffled_once(strained, small_dir):
-    plan = plan_of(JOBS["draft_movie_documents"](strained, small_dir))
+def test_descriptions_are_shuffled_once(shuffling, small_dir):
+    plan = plan_of(JOBS["draft_movie_documents"](shuffling, small_dir))
     assert len(re.findall(r"\) Exchange\nInput .*description", plan)) == 1
 
 
@@ -38,8 +38,8 @@ def test_one_id_reaches_the_film_and_link_scans(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["search_films", "check_field_rules"])
-def test_row_by_row_jobs_do_not_shuffle(strained, awkward_dir, name):
-    assert "Exchange" not in plan_of(JOBS[name](strained, awkward_dir))
+def test_row_by_row_jobs_do_not_shuffle(shuffling, awkward_dir, name):
+    assert "Exchange" not in plan_of(JOBS[name](shuffling, awkward_dir))
 
 
 def test_search_converts_each_field_to_upper_case_once(spark, awkward_dir):
@@ -56,5 +56,5 @@ def test_search_converts_each_field_to_upper_case_once(spark, awkward_dir):
         "search_ranked_films",
     ],
 )
-def test_no_cross_join_and_no_forced_broadcast(strained, small_dir, name):
-    assert not re.search("Cartesian|Broadcast", plan_of(JOBS[name](strained, small_dir)))
+def test_no_cross_join_and_no_forced_broadcast(shuffling, small_dir, name):
+    assert not re.search("Cartesian|Broadcast", plan_of(JOBS[name](shuffling, small_dir)))
