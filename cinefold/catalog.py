@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.model import CATALOG_SCHEMAS, LABEL_COLUMNS, LinkTable
@@ -53,7 +53,7 @@ class Catalog:
         """A catalogue with some of the tables exchanged."""
         return Catalog(lambda name: tables[name] if name in tables else self[name])
 
-    def films(self, *columns) -> DataFrame:
+    def films(self, *columns: Column | str) -> DataFrame:
         """Film columns keyed by `film_id`, ready to be joined to links."""
         return self.film_work.select(F.col("id").alias("film_id"), *columns)
 

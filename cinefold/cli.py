@@ -61,8 +61,10 @@ def sync(
     bulk_url: str | None = None,
 ) -> DataFrame:
     """Run the sync once, from a folder of tables or a JDBC URL, and count what it wrote."""
-    index, state = SearchIndex(Location(spark, index_dir)), SyncState(Location(spark, state_dir))
-    before, receiver = index.store.version, HttpReceiver(bulk_url) if bulk_url else None
+    index = SearchIndex(Location(spark, index_dir))
+    state = SyncState(Location(spark, state_dir))
+    before = index.store.version
+    receiver = HttpReceiver(bulk_url) if bulk_url else None
     run_sync(_open_source(spark, source), index, state, lookback, receiver)
     return index.written_after(before).groupBy("index_name").count()
 
@@ -138,7 +140,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    command, result_dir = options.pop("command"), options.pop("save_result")
+    command = options.pop("command")
+    result_dir = options.pop("save_result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))

@@ -92,7 +92,8 @@ def _fewer_partitions(edges: DataFrame) -> int | None:
 @contextmanager
 def _relays(memberships: DataFrame) -> Iterator[list[_Relay]]:
     """Relays from members to groups and back, cached for the length of the block."""
-    partitions, sides = _fewer_partitions(memberships), ("member", "group")
+    partitions = _fewer_partitions(memberships)
+    sides = ("member", "group")
     relays = [_Relay(memberships, *ends, partitions) for ends in (sides, sides[::-1])]
     for relay in relays:
         relay.edges.persist()

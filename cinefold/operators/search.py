@@ -40,11 +40,13 @@ def match_searches(
     parsed = searches.select("search_id", search_terms(F.col("q")).alias("terms"))
     few = _fetch_if_few(parsed, inline_limit)
     if few is None:
-        hits, search_ids = _join_on_anchors(searchable, parsed), F.array("search_id")
+        hits = _join_on_anchors(searchable, parsed)
+        search_ids = F.array("search_id")
     else:
         hits, search_ids = searchable, _matching_ids(few)
     if reused:
-        hits, search_ids = materialize(hits.select(search_ids.alias("_ids"), *keep)), F.col("_ids")
+        hits = materialize(hits.select(search_ids.alias("_ids"), *keep))
+        search_ids = F.col("_ids")
     return hits.select(F.explode(search_ids).alias("search_id"), *keep)
 
 

@@ -84,7 +84,8 @@ def asked_pages(
     totals = listed.groupBy("search_id", "page").agg(F.count("*").alias("total"))
     totals = totals.where(page <= page_of(F.col("total"), page_size)).drop("page")
 
-    order, early = _view_order(shown), page <= MAX_TOP_K // page_size
+    order = _view_order(shown)
+    early = page <= MAX_TOP_K // page_size
     shallow = top_k(listed.where(early), ["search_id"], order, MAX_TOP_K, "position")
     deep = lookup(listed.where(~early), totals, "search_id", "left_semi")
     deep = number_rows(deep, ["search_id"], order, "position", sized_like=listed.where(~early))

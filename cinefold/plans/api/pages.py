@@ -1,6 +1,6 @@
 """The paged film list: films in ascending order of id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
@@ -21,7 +21,7 @@ def paged_ids(films: DataFrame, page_size: int = PAGE_SIZE) -> tuple[DataFrame,
     return numbered.withColumn("page", page_of(F.col("position"), page_size)), count
 
 
-def _per_page(rows: DataFrame, count: int, page_size: int, *contents) -> DataFrame:
+def _per_page(rows: DataFrame, count: int, page_size: int, *contents: Column) -> DataFrame:
     """Aggregate rows by `page` and put the envelope in front. An empty list keeps one page."""
     if count:
         pages = rows.groupBy("page").agg(*contents)
@@ -33,7 +33,7 @@ def _per_page(rows: DataFrame, count: int, page_size: int, *contents) -> DataFra
     return pages.select("page", *around, *pages.columns[1:])
 
 
-def _results(records: DataFrame):
+def _results(records: DataFrame) -> Column:
     return F.sort_array(F.collect_list(F.struct(*records.columns))).alias("results")
 
 

@@ -65,8 +65,10 @@ def answer_list_requests(
         .when(F.col("page_number").isNull(), NOT_FOUND)
         .otherwise(OK)
     )
-    judged = asked.distinct().select("request_id", status.alias("status"), "page_number")
-    return lookup(judged, directory.withColumnRenamed("page", "page_number"), "page_number", "left")
+    classified = asked.distinct().select("request_id", status.alias("status"), "page_number")
+    return lookup(
+        classified, directory.withColumnRenamed("page", "page_number"), "page_number", "left"
+    )
 
 
 def answer_detail_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:

@@ -74,10 +74,8 @@ def load_documents(index_writes: DataFrame, store: TableStore) -> None:
 
     Writes to a collection that does not exist go to the quarantine of 'unknown'.
     """
-    writes, name = (
-        index_writes.select("write_id", "index_name", "body").distinct(),
-        F.col("index_name"),
-    )
+    writes = index_writes.select("write_id", "index_name", "body").distinct()
+    name = F.col("index_name")
 
     def load(collection: Collection) -> Replace:
         checked = parse_documents(writes.where(name == collection.name), collection)

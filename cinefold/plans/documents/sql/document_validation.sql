@@ -29,7 +29,7 @@ WITH writes AS (
             OR (kind = 'VARCHAR' AND regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?'))
     END
     GROUP BY write_id
-), judged AS (
+), classified AS (
     SELECT *, CASE WHEN index_name NOT IN ('movies', 'person', 'genre') THEN ['index']
                    WHEN doc IS NULL THEN ['body']
                    ELSE coalesce(fields, []) END AS errors
@@ -38,4 +38,4 @@ WITH writes AS (
 SELECT write_id, index_name, errors = [] AS valid, errors,
        CASE WHEN errors = [] AND index_name = 'movies'
             THEN try_cast(json_extract_string(doc, '$.imdb_rating') AS DOUBLE) END AS imdb_rating
-FROM judged
+FROM classified

@@ -53,7 +53,9 @@ def learn_genres(catalog: Catalog, suggestions: int) -> DataFrame:
 
     totals = counts.where(F.col("genre_id").isNull()).select("term", F.col("films").alias("total"))
     mixes = counts.where(F.col("genre_id").isNotNull()).join(totals, "term")
-    films, total, share = F.col("films"), F.col("total"), F.col("share")
+    films = F.col("films")
+    total = F.col("total")
+    share = F.col("share")
     shares = mixes.where(F.col("term") == _EVERY_FILM).select(
         "genre_id", (films / total).alias("share")
     )

@@ -1,0 +1,12 @@
+-- uses: link_table_repair
+WITH credits AS (
+    SELECT film_work_id AS film_id, person_id, cleaned.role,
+           count(*) OVER (PARTITION BY person_id) AS renown
+    FROM person_film_work JOIN link_table_repair cleaned USING (id)
+    WHERE cleaned.role IN ('actor', 'director', 'scenarist')
+      AND person_id IN (SELECT id FROM person)
+)
+SELECT DISTINCT film_id, arg_max(person_id, (renown, person_id)) AS person_id
+FROM credits
+WHERE film_id IN (SELECT id FROM film_work)
+GROUP BY film_id, role

@@ -73,7 +73,8 @@ def _merge_clusters(
 ) -> list[tuple[list[int], np.ndarray]]:
     """Merge clusters, always the two that lose least by it, into `themes` groups with a centre."""
     sums = centres * np.array(sizes[: len(centres)])[:, None]
-    products, groups = sums @ sums.T, [[cluster] for cluster in range(len(sums))]
+    products = sums @ sums.T
+    groups = [[cluster] for cluster in range(len(sums))]
     while len(groups) > themes:
         squares = products.diagonal()
         apart = np.add.outer(np.sqrt(squares), np.sqrt(squares))

@@ -7,7 +7,10 @@ from pyspark.sql.types import StringType
 from cinefold.catalog import Catalog
 from cinefold.functions.ratings import rating_in_range
 from cinefold.model import (
+    CATALOG_SCHEMAS,
+    CREDITS,
     FILM_TYPES,
+    GENRE_LINKS,
     LINK_TABLES,
     MAX_CERTIFICATE_CHARS,
     MAX_GENRE_NAME_CHARS,
@@ -63,13 +66,9 @@ def repeated_links(catalog: Catalog) -> DataFrame:
 
 def repeated_keys(catalog: Catalog) -> DataFrame:
     """Each value of a primary key or unique link combination that occurs more than once."""
-    constraints = [(name, ["id"]) for name in catalog.tables()] + [
-        (
-            link.name,
-            ["film_work_id", link.target_key, *["role"] * link.has_role],
-        )
-        for link in LINK_TABLES
-    ]
+    constraints = [(name, ["id"]) for name in CATALOG_SCHEMAS]
+    constraints.append((CREDITS.name, ["film_work_id", "person_id", "role"]))
+    constraints.append((GENRE_LINKS.name, ["film_work_id", "genre_id"]))
     keys = union_all(
         catalog[name].select(
             F.lit(name).alias("source"),

@@ -66,7 +66,9 @@ def same_person_links(catalog: Catalog) -> DataFrame:
     credits = catalog.person_film_work.select(F.col("film_work_id").alias("film_id"), "person_id")
     credits = lookup(credits, catalog.films(), "film_id", "left_semi")
     credits = materialize(lookup(credits, _named_people(catalog.person), "person_id"))
-    slot, first, last = ["film_id", "name"], F.min("person_id"), F.max("person_id")
+    slot = ["film_id", "name"]
+    first = F.min("person_id")
+    last = F.max("person_id")
     stand_ins = materialize(
         credits.groupBy(*slot).agg(first.alias("a"), (first != last).alias("shared"))
     )

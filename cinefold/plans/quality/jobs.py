@@ -9,7 +9,7 @@ from cinefold.job import job
 from cinefold.model import LINK_TABLES, LinkTable
 from cinefold.operators.joins import union_all
 from cinefold.plans.quality import checks, duplicates
-from cinefold.plans.quality.repair import judge_links
+from cinefold.plans.quality.repair import classify_links
 from cinefold.sources.tables import read_catalog, read_table
 from cinefold.storage.store import Aside, Replace, open_store
 
@@ -69,13 +69,14 @@ def link_table_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish both link tables without orphans, repeats and odd roles, and report every link."""
-    catalog, store = read_catalog(spark, data_dir), open_store(spark, output_dir)
+    catalog = read_catalog(spark, data_dir)
+    store = open_store(spark, output_dir)
     notes = ["outcome", "kept_id"]
 
     def repaired(link: LinkTable) -> Replace:
         dropped = Aside(f"{link.name}_quarantine", F.col("outcome") != "kept", notes)
         return Replace(
-            link.name, as_link_table(judge_links(catalog, link), link, *notes), ["id"], dropped
+            link.name, as_link_table(classify_links(catalog, link), link, *notes), ["id"], dropped
         )
 
     def report(link: LinkTable) -> DataFrame:

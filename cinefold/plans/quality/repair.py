@@ -16,14 +16,15 @@ def seniority() -> Column:
     return F.struct(F.col("created").isNull(), "created", "id")
 
 
-def judge_links(catalog: Catalog, link: LinkTable) -> DataFrame:
+def classify_links(catalog: Catalog, link: LinkTable) -> DataFrame:
     """`Catalog.links` with cleaned roles, an `outcome`, and the `kept_id` that stands for it.
 
     The outcome is 'orphan', 'bad_role', 'repeat' or 'kept'; of equal links the oldest is kept.
     Missing ends and repeated combinations are found by aggregates, so copies are no burden, and
     only those exceptions are joined back to the links.
     """
-    links, key = catalog.links(link), ["film_id", "target_id", "role"]
+    links = catalog.links(link)
+    key = ["film_id", "target_id", "role"]
     if link.has_role:
         links = links.withColumn("role", cleaned_role(F.col("role")))
 

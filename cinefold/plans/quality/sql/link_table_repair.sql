@@ -5,7 +5,7 @@ WITH cleaned AS (
                            WHEN lower(trim(role, ' ')) = 'writer' THEN 'scenarist'
                            ELSE lower(trim(role, ' ')) END AS role)
     FROM all_links
-), judged AS (
+), classified AS (
     SELECT *, first(id) OVER (PARTITION BY link_table, film_id, target_id, role
                               ORDER BY created NULLS LAST, id) AS first_id,
            CASE WHEN (link_table, id) IN (SELECT (link_table, link_id) FROM check_foreign_keys)
@@ -16,4 +16,4 @@ WITH cleaned AS (
 SELECT link_table, id, role,
        coalesce(fault, CASE WHEN id = first_id THEN 'kept' ELSE 'repeat' END) AS outcome,
        CASE WHEN fault IS NULL THEN first_id END AS kept_id
-FROM judged
+FROM classified

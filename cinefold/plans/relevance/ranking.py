@@ -39,19 +39,11 @@ def rank_films(films: DataFrame, searches: DataFrame, best: int) -> DataFrame:
     held = materialize(wanted.groupBy("film_id", "length", "term").agg(F.count("*").alias("times")))
 
     corpus = held.where(term == _EVERY_FILM)
-    film_count, mean_length = (
-        corpus.select(total).scalar() for total in (F.count("*"), F.avg("length"))
-    )
-    rarities = (
-        held.groupBy("term")
-        .agg(F.count("*").alias("holders"))
-        .select(
-            "term",
-            F.log(
-                1 + (film_count - F.col("holders") + 0.5) / (F.col("holders") + 0.5)
-            ).alias("rarity"),
-        )
-    )
+    film_count = corpus.select(F.count("*")).scalar()
+    mean_length = corpus.select(F.avg("length")).scalar()
+    holders = held.groupBy("term").agg(F.count("*").alias("holders"))
+    rarity = F.log(1 + (film_count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    rarities = holders.select("term", rarity.alias("rarity"))
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
     weight = F.col("rarity") * (SATURATION + 1) * F.col("times") / (F.col("times") + damping)
     weights = lookup(held, asked.join(rarities, "term"), "term").withColumn("weight", weight)

@@ -27,7 +27,8 @@ def build_term_index(documents: DataFrame) -> DataFrame:
         words(F.col("text")), lambda term, i: F.struct(term.alias("term"), (i + 1).alias("place"))
     )
     terms = fields.withColumn("uses", F.explode(grouped_by(occurrences, "term")))
-    term, positions = F.col("uses")[0]["term"].alias("term"), F.col("uses.place").alias("positions")
+    term = F.col("uses")[0]["term"].alias("term")
+    positions = F.col("uses.place").alias("positions")
     postings = materialize(terms.select("field", term, "film_id", positions))
 
     frequencies = postings.groupBy("field", "term").agg(F.count("*").alias("films"))

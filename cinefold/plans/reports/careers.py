@@ -14,7 +14,8 @@ ROLE_COUNTS = {"acted": ("actor",), "directed": ("director",), "wrote": ("writer
 
 def filmographies(catalog: Catalog) -> DataFrame:
     """Per person: films by role, first and last premiere, mean rating and commonest genre."""
-    person, film = F.col("person_id").alias("id"), F.col("film_work_id").alias("film_id")
+    person = F.col("person_id").alias("id")
+    film = F.col("film_work_id").alias("film_id")
     parts = catalog.person_film_work.groupBy(person, film).agg(
         *(F.some(F.col("role").isin(*roles)).alias(name) for name, roles in ROLE_COUNTS.items())
     )

@@ -5,63 +5,55 @@ from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import names_where, or_empty
-from cinefold.model import CREDITS, LINK_TABLES, LinkTable
+from cinefold.model import CREDITS, GENRE_LINKS, LinkTable
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.rules import valid_rows
 from cinefold.plans.documents.collections import COLLECTIONS, MOVIES, valid_entries
 from cinefold.plans.documents.movies import MOVIE_FIELDS
 from cinefold.plans.sync.index import DOCUMENT_KEY
 from cinefold.plans.upkeep.changes import CatalogChanges
+from cinefold.storage.parallel import in_parallel
 from cinefold.storage.scratch import materialize
 
 
-def _links_touched(
-    base: Catalog,
-    seen: CatalogChanges,
-    new: CatalogChanges,
-    link: LinkTable,
-    end: tuple[str, str] | None,
+def _touched_links(
+    base: Catalog, seen: CatalogChanges, new: CatalogChanges, link: LinkTable, **ends: str
 ) -> DataFrame:
-    """Every version, past or present, of the links that `new` edits or whose `end` it edits.
+    """Every version, past or present, of the links that `new` edits, directly or at an end.
 
-    `end` names a table and the link column that points to it. Past versions count because a link
-    that moves also changes the document it leaves.
+    `seen` holds all changes since `base`, the new ones included. `ends` maps link columns to the
+    tables they point to. Past versions count, because a link that moves also changes the document
+    that it leaves.
     """
     columns = ["id", "film_work_id", link.target_key]
     versions = base[link.name].select(*columns).unionByName(seen.of(link.name).select(*columns))
-    touched = [lookup(versions, new.ids(link.name), "id", "left_semi")]
-    if end:
-        table, column = end
-        touched.append(lookup(versions, new.ids(table).toDF(column), column, "left_semi"))
-    return union_all(touched)
-
-
-def touched_films(
-    base: Catalog,
-    seen: CatalogChanges,
-    new: CatalogChanges,
-    links: tuple[LinkTable, ...] = LINK_TABLES,
-    follow_names: bool = True,
-) -> DataFrame:
-    """The distinct ids of the films that the `new` changes can affect.
+    return union_all(
+        lookup(versions, new.ids(table).toDF(column), column, "left_semi")
+        for column, table in {"id": link.name, **ends}.items()
+    )
+
+
+def _distinct_ids(edited: DataFrame, links: DataFrame, column: str) -> DataFrame:
+    return materialize(edited.union(links.select(column)).distinct())
 
-    `seen` holds all changes since `base`, the new ones included. Unless `follow_names` is off, an
-    edited person or genre touches every film that is linked to it.
-    """
-    linked = [
-        _links_touched(
-            base, seen, new, link, (link.target, link.target_key) if follow_names else None
-        )
-        for link in links
-    ]
-    through_links = [rows.select(F.col("film_work_id").alias("id")) for rows in linked]
-    return union_all([new.ids("film_work"), *through_links]).distinct()
+
+def touched_films(base: Catalog, seen: CatalogChanges, new: CatalogChanges) -> DataFrame:
+    """The ids of the films whose documents the `new` changes can affect."""
+    credits = _touched_links(base, seen, new, CREDITS, person_id="person")
+    genre_links = _touched_links(base, seen, new, GENRE_LINKS, genre_id="genre")
+    return _distinct_ids(new.ids("film_work"), union_all([credits, genre_links]), "film_work_id")
 
 
 def touched_people(base: Catalog, seen: CatalogChanges, new: CatalogChanges) -> DataFrame:
-    """The distinct ids of the people whose documents the `new` changes can affect."""
-    credits = _links_touched(base, seen, new, CREDITS, ("film_work", "film_work_id"))
-    return union_all([new.ids("person"), credits.select(F.col("person_id").alias("id"))]).distinct()
+    """The ids of the people whose documents the `new` changes can affect."""
+    credits = _touched_links(base, seen, new, CREDITS, film_work_id="film_work")
+    return _distinct_ids(new.ids("person"), credits, "person_id")
+
+
+def edited_or_refiled_films(base: Catalog, seen: CatalogChanges, new: CatalogChanges) -> DataFrame:
+    """The ids of the films whose own row or genre links the `new` changes can affect."""
+    genre_links = _touched_links(base, seen, new, GENRE_LINKS)
+    return _distinct_ids(new.ids("film_work"), genre_links, "film_work_id")
 
 
 def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
@@ -70,14 +62,18 @@ def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
     The columns are `id`, `change`, the differing `fields`, and the new `body`, which is null for
     a removal. Only the touched films are built, once before and once after.
     """
-    films = materialize(touched_films(catalog, changes, changes))
+    films = touched_films(catalog, changes, changes)
 
     def documents(state: Catalog) -> DataFrame:
         return valid_rows(MOVIES.check(MOVIES.build(state.around_films(films))))
 
-    before = documents(catalog).select("id", F.struct(*MOVIE_FIELDS).alias("old"))
-    after = documents(changes.laid_over(catalog)).withColumn("present", F.lit(True))
-    was, stays = F.col("old").isNotNull(), F.col("present").isNotNull()
+    before, after = in_parallel(
+        films.sparkSession, documents, [catalog, changes.laid_over(catalog)]
+    )
+    before = before.select("id", F.struct(*MOVIE_FIELDS).alias("old"))
+    after = after.withColumn("present", F.lit(True))
+    was = F.col("old").isNotNull()
+    stays = F.col("present").isNotNull()
     differing = names_where(
         {field: ~F.col("old")[field].eqNullSafe(F.col(field)) for field in MOVIE_FIELDS}
     )

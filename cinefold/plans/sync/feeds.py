@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
@@ -81,7 +81,7 @@ def documents_touched_by(
     return build_movie_documents(films).join(touched, "id")
 
 
-def feed_order() -> list:
+def feed_order() -> list[Column]:
     """Oldest change first, rows without a stamp last, ties by id."""
     return [F.asc_nulls_last("modified"), F.asc("id")]
 

@@ -25,6 +25,10 @@ def latest(*moments: datetime | None) -> datetime | None:
     return max(filter(None, moments), default=None)
 
 
+def _parsed(text: str | None) -> datetime | None:
+    return None if text is None else as_utc(datetime.fromisoformat(text))
+
+
 class SyncState:
     """The saved watermarks of one sync."""
 
@@ -38,12 +42,7 @@ class SyncState:
             return watermarks_at(None)
         try:
             saved = self._journal.read(number)
-            return {
-                table: None
-                if saved[table] is None
-                else as_utc(datetime.fromisoformat(saved[table]))
-                for table in ENTITY_TABLES
-            }
+            return {table: _parsed(saved[table]) for table in ENTITY_TABLES}
         except (DamagedRecord, KeyError, TypeError, ValueError):
             log.warning("unreadable sync state in %s: loading everything", self._journal.folder.uri)
             return watermarks_at(None)

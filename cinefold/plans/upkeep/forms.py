@@ -26,7 +26,7 @@ REFUSED = "refused_forms"
 
 _DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# Plain decimals from 0 to 100. Judged as text, since a double would round 100.00…01 down to 100.
+# Plain decimals from 0 to 100. Checked as text, since as a double 100.00…01 would equal 100.
 _RATING_PATTERN = r"\+?0*([0-9]{1,2}(\.[0-9]+)?|100(\.0+)?)|-0+(\.0+)?"
 
 
@@ -127,7 +127,8 @@ def import_forms(forms: DataFrame, catalog: Catalog, store: TableStore) -> None:
 def imported_films(store: TableStore) -> DataFrame:
     """The films that came from forms, with their `genre_ids` and `credits`, as they are stored."""
     origins = store.read(IMPORTED)
-    catalog, film = Catalog(store.read).for_films(origins), F.col("film_work_id").alias("id")
+    catalog = Catalog(store.read).for_films(origins)
+    film = F.col("film_work_id").alias("id")
     genres = catalog.genre_film_work.groupBy(film).agg(sorted_set("genre_id").alias("genre_ids"))
     credit = F.struct("person_id", "role")
     credits = catalog.person_film_work.groupBy(film).agg(sorted_set(credit).alias("credits"))

@@ -26,7 +26,8 @@ def build_history(films: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(~F.col("deleted"), fields).alias("state"),
         F.col("edited_at").alias("valid_from"),
     )
-    forwards, backwards = [F.asc_nulls_first("valid_from")], [F.desc_nulls_last("valid_from")]
+    forwards = [F.asc_nulls_first("valid_from")]
+    backwards = [F.desc_nulls_last("valid_from")]
 
     def versions(states: DataFrame, groups: Groups) -> DataFrame:
         compared = groups.previous(states, forwards, "state", "before")

@@ -93,7 +93,8 @@ def apply_link_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the log of credit and genre link edits, and mark the touched films as modified."""
-    catalog, changes = read_catalog(spark, data_dir), _changes(spark, data_dir, "link_edits")
+    catalog = read_catalog(spark, data_dir)
+    changes = _changes(spark, data_dir, "link_edits")
     edited = changes.applied_to(catalog)
     published = _publish(
         spark,
@@ -114,7 +115,8 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
     changes = _changes(spark, data_dir, "film_edits", "name_edits").netted()
     catalog = read_catalog(spark, data_dir)
     marked = mark_deleted(catalog, stored_only(catalog, changes.rows.where("deleted")))
-    store, goes = open_store(spark, output_dir), F.col("cause").isNotNull()
+    store = open_store(spark, output_dir)
+    goes = F.col("cause").isNotNull()
     store.commit(
         *(
             Replace(table, rows, ["id"], Aside(f"{table}_removed", goes, notes=["cause"]))

@@ -48,11 +48,11 @@ def parse_dump_lines(lines: DataFrame, table: str) -> DataFrame:
     parsed = lines.select("value", F.inline(F.array(F.from_json(wrapped, schema, _PARSE_OPTIONS))))
     row = F.get("objects", 0)
     sound = F.col("unreadable").isNull() & (F.size("objects") == 1) & row["id"].isNotNull()
-    judged = parsed.select(
+    classified = parsed.select(
         F.when(sound, row).alias("row"),
         F.when(sound, None).otherwise(F.col("value")).alias("raw_line"),
     )
-    return judged.select("row.*", "raw_line")
+    return classified.select("row.*", "raw_line")
 
 
 def read_dump(folder: Location, table: str) -> DataFrame:

@@ -37,7 +37,8 @@ def read_in_parts(spark: SparkSession, data_dir: str, name: str, parts: int) ->
 
     Rows lie in a log in order of arrival, so the parts show them as they came, late rows included.
     """
-    log, row = read_table(spark, data_dir, name), F.col("_metadata.row_index")
+    log = read_table(spark, data_dir, name)
+    row = F.col("_metadata.row_index")
     longest_file = (log.select(F.max(row)).first()[0] or 0) + 1
     return log.withColumn("part", F.call_function("div", row * parts, F.lit(longest_file)))
 

@@ -25,11 +25,7 @@ def has_spec(name: str) -> bool:
 
 def spec(name: str) -> str:
     """The self-contained statement for a job, over views named after the input tables."""
-    return expand(_files()[name].read_text(encoding="utf-8"))
-
-
-def expand(statement: str) -> str:
-    """Put the statements that `statement` uses in front of it as common table expressions."""
+    statement = _files()[name].read_text(encoding="utf-8")
     uses = [use.split(" AS ") for line in _USES.findall(statement) for use in line.split(", ")]
     if not uses:
         return statement

@@ -87,7 +87,8 @@ class _Files:
     def on_top_of(self, old: "_Files | None") -> "_Files":
         if old is None:
             return replace(self, superseding=[])
-        rows, superseding = old.rows + self.rows, old.superseding + self.superseding
+        rows = old.rows + self.rows
+        superseding = old.superseding + self.superseding
         return _Files(self.columns, self.key or old.key, rows, superseding)
 
 
@@ -149,7 +150,9 @@ class TableStore:
     def _stage(self, write: Write) -> dict[str, _Files]:
         """Save the files of one write, and describe what they add to each table."""
         version = F.lit(self.version + 1).cast("long").alias(VERSION)
-        rows, key, aside = write.rows.select("*", version), list(write.key), write.aside
+        rows = write.rows.select("*", version)
+        key = list(write.key)
+        aside = write.aside
         kept, diverted = self._save_split(rows, aside.when) if aside else (self._save(rows), [])
 
         if not isinstance(write, Upsert):
@@ -181,7 +184,9 @@ class TableStore:
         last_batch = self.last_batch if batch is None else batch
         described = {name: asdict(files) for name, files in tables.items()}
         self._journal.add(self.version + 1, {"tables": described, "last_batch": last_batch})
-        self.version, self._tables, self.last_batch = self.version + 1, tables, last_batch
+        self.version = self.version + 1
+        self._tables = tables
+        self.last_batch = last_batch
 
     def _save(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         folder = self._data.fresh(f"v{self.version + 1}")

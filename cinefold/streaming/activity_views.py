@@ -4,7 +4,7 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.dates import instant, micros, period_number, shifted, utc_date
@@ -191,7 +191,7 @@ class StaleReads(ActivityView):
         )
         counted = count_before(marks, events.where(~is_edit), ["film_id"], "at", "so_far")
 
-        def since_start(mark: str):
+        def since_start(mark: str) -> Column:
             sign = F.when(F.col("mark") == mark, 1).when(F.col("mark") == "start", -1)
             return F.sum(sign * F.col("so_far"))
 

@@ -44,7 +44,8 @@ def test_a_job_saves_its_result(spark, small_dir, tmp_path):
 
 
 def test_sync_twice_and_compact(spark, small_dir, tmp_path, capsys):
-    index, state = str(tmp_path / "index"), str(tmp_path / "state")
+    index = str(tmp_path / "index")
+    state = str(tmp_path / "state")
     main(["sync", small_dir, index, state])
     assert "|movies|4|" in capsys.readouterr().out.replace(" ", "")
     main(["sync", small_dir, index, state])

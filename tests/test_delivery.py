@@ -27,12 +27,7 @@ def documents(spark):
 
 def test_dry_run_reports_every_document_once(spark, large_sample_dir, tmp_path):
     receipts = bulk_delivery(spark, large_sample_dir, str(tmp_path))
-    expected = f"""
-        SELECT index_name, doc_id, if(strlen(body) > 16384, 'rejected', 'indexed') AS status,
-               if(index_name = 'genre', 2, 1) AS attempts, strlen(body) AS body_bytes
-        FROM ({spec("bulk_export")})
-    """
-    assert_same_rows(receipts.drop("request"), sql_rows(large_sample_dir, expected))
+    assert_same_rows(receipts.drop("request"), sql_rows(large_sample_dir, spec("dry_run_receipts")))
     requests = Counter((row.request, row.index_name) for row in receipts.collect())
     assert max(requests.values()) == 200 and len({label for label, _ in requests}) == len(requests)
     rejected = open_store(spark, str(tmp_path)).read("rejected").collect()

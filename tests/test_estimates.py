@@ -6,22 +6,9 @@ import pytest
 
 from cinefold.plans.reports.genres import QUANTILES
 from cinefold.plans.reports.jobs import approx_people_per_genre, approx_rating_quantiles
-from cinefold.specs import expand
+from cinefold.specs import spec
 from tests.compare import sql_rows
 
-TRUE_PEOPLE = """-- uses: memberships, film_genre_pairs
-SELECT genre_id, period, count(DISTINCT person_id) AS people
-FROM memberships JOIN film_genre_pairs USING (film_id) JOIN film_work ON id = film_id,
-     unnest(['all', coalesce((year(creation_date) // 10 * 10)::VARCHAR, 'unknown')])
-         AS periods(period)
-GROUP BY genre_id, period
-"""
-
-TRUE_RATINGS = """-- uses: film_genre_pairs
-SELECT genre_id, list(usable_rating ORDER BY usable_rating) AS ratings
-FROM film_genre_pairs WHERE usable_rating IS NOT NULL GROUP BY genre_id
-"""
-
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -31,7 +18,7 @@ def data_dir(request) -> str:
 def test_people_per_genre(spark, data_dir):
     truth = {
         (row["genre_id"], row["period"]): row["people"]
-        for row in sql_rows(data_dir, expand(TRUE_PEOPLE))
+        for row in sql_rows(data_dir, spec("exact_people_per_genre"))
     }
     estimates = {
         (row.genre_id, row.period): row.people
@@ -41,7 +28,10 @@ def test_people_per_genre(spark, data_dir):
 
 
 def test_rating_quantiles(spark, data_dir):
-    truth = {row["genre_id"]: row["ratings"] for row in sql_rows(data_dir, expand(TRUE_RATINGS))}
+    truth = {
+        row["genre_id"]: row["ratings"]
+        for row in sql_rows(data_dir, spec("sorted_ratings_per_genre"))
+    }
     estimates = approx_rating_quantiles(spark, data_dir).collect()
     assert {row.genre_id: row.rated for row in estimates} == {
         key: len(ratings) for key, ratings in truth.items()

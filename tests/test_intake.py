@@ -73,7 +73,8 @@ def test_a_few_documents_are_fetched_by_key(spark, original, url, monkeypatch, l
 
 
 def test_only_changed_rows_are_fetched(spark, original, url):
-    source, store = Database(url).catalog(spark), open_store(spark)
+    source = Database(url).catalog(spark)
+    store = open_store(spark)
     assert "*GreaterThan(modified," in plan_of(changed_since(source.film_work, LAST_SYNC))
     extract_changes(source, store, LAST_SYNC)
     assert_same_rows(store.read("film_work"), changed_since(original.film_work, LAST_SYNC))
@@ -81,7 +82,8 @@ def test_only_changed_rows_are_fetched(spark, original, url):
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_a_dump_loads_back_exactly(strained, data, request, tmp_path):
-    catalog, store = read_catalog(strained, request.getfixturevalue(data)), open_store(strained)
+    catalog = read_catalog(strained, request.getfixturevalue(data))
+    store = open_store(strained)
     write_dump(catalog, Location(strained, tmp_path))
     totals = {
         row.source: (row.loaded, row.quarantined)

@@ -15,7 +15,7 @@ from cinefold.plans.learning.genres import score_genres
 from cinefold.plans.learning.ratings import RatingModel
 from cinefold.plans.learning.themes import ThemeModel, tag_films
 from cinefold.snapshot import TRAIN_ON_VIEWS_BEFORE
-from cinefold.specs import expand, spec
+from cinefold.specs import spec
 from cinefold.storage.location import Location
 from cinefold.storage.store import open_store
 from tests.compare import assert_same_rows, sql_rows
@@ -23,17 +23,6 @@ from tests.tables import film, write_rows, write_tables
 
 OLDER = "created < TIMESTAMPTZ '2024-01-01 00:00:00+00'"
 
-LEADS = """-- uses: link_table_repair
-SELECT film_id, arg_max(person_id, (credits, person_id)) AS person_id
-FROM (SELECT film_work_id AS film_id, person_id, cleaned.role,
-             count(*) OVER (PARTITION BY person_id) AS credits
-      FROM person_film_work JOIN link_table_repair cleaned USING (id)
-      WHERE cleaned.role IN ('actor', 'director', 'scenarist')
-        AND person_id IN (SELECT id FROM person))
-WHERE film_id IN (SELECT id FROM film_work)
-GROUP BY film_id, role
-"""
-
 
 def newer_films(data_dir: str) -> set[str]:
     return {row["id"] for row in sql_rows(data_dir, f"FROM film_work WHERE ({OLDER}) IS NOT true")}
@@ -69,7 +58,8 @@ def ranked_lists(result, owner: str, item: str) -> dict:
 def test_genres_beat_the_commonest_genre(spark, data, request):
     data_dir = request.getfixturevalue(data)
     suggested = ranked_lists(jobs.suggest_genres(spark, data_dir), "film_id", "genre_id")
-    genres, newer = genres_by_film(data_dir), newer_films(data_dir)
+    genres = genres_by_film(data_dir)
+    newer = newer_films(data_dir)
     [(commonest, _)] = Counter(
         genre for key in genres.keys() - newer for genre in genres[key]
     ).most_common(1)
@@ -161,7 +151,7 @@ def test_recommendations_are_the_top_scores_of_all_films(strained, awkward_dir,
     films = {row["id"] for row in sql_rows(awkward_dir, "FROM film_work")}
     appeal = Counter(key for seen in [films, *early.values()] for key in seen)
     shelves = defaultdict(set, {None: films})
-    for row in sql_rows(awkward_dir, expand(LEADS)):
+    for row in sql_rows(awkward_dir, spec("film_leads")):
         shelves[row["person_id"]].add(row["film_id"])
 
     def score(seen: set, key: str) -> float:
@@ -212,7 +202,8 @@ def test_planted_themes_are_found_and_the_saved_model_finds_them_again(spark, tm
 
 
 def test_themes_line_up_with_the_genres_they_never_saw(spark, sample_dir):
-    genres, by_theme = genres_by_film(sample_dir), defaultdict(Counter)
+    genres = genres_by_film(sample_dir)
+    by_theme = defaultdict(Counter)
     for row in jobs.description_topics(spark, sample_dir).dropna().collect():
         by_theme[row.theme].update(genres[row.film_id])
     in_main_genre = sum(max(counts.values(), default=0) for counts in by_theme.values())

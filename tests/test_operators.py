@@ -56,14 +56,10 @@ def test_ordered_steps_match_python(strained, strategy):
     data = [
         (rng.choice([None, "hot", "hot", "hot", "rare"]), at, rng.randrange(9)) for at in range(200)
     ]
-    rows, groups = (
-        strained.createDataFrame(data, "key string, at int, value int"),
-        strategy(["key"]),
-    )
-    rows, order = (
-        rows.withColumn("odd", F.when(F.col("value") % 2 == 1, F.col("value"))),
-        [F.desc("at")],
-    )
+    rows = strained.createDataFrame(data, "key string, at int, value int")
+    groups = strategy(["key"])
+    rows = rows.withColumn("odd", F.when(F.col("value") % 2 == 1, F.col("value")))
+    order = [F.desc("at")]
     stepped = groups.number(rows, order, "place")
     stepped = groups.running_sum(
         groups.previous(stepped, order, "odd", "before"), order, "value", "sum"

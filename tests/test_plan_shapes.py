@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from cinefold import Catalog, read_catalog
 from cinefold.job import all_jobs
+from cinefold.plans.documents.movies import build_movie_documents
 from tests.plans import plan_of
 from tests.tables import film
 
@@ -22,6 +24,15 @@ def test_descriptions_are_shuffled_once(shuffling, small_dir):
     assert len(re.findall(r"\) Exchange\nInput .*description", plan)) == 1
 
 
+def test_descriptions_of_a_bucketed_film_table_are_never_shuffled(shuffling, small_dir, tmp_path):
+    catalog = read_catalog(shuffling, small_dir)
+    catalog.film_work.write.bucketBy(8, "id").saveAsTable("bucketed_films", path=str(tmp_path))
+    bucketed = Catalog.of(**catalog.tables() | {"film_work": shuffling.table("bucketed_films")})
+    assert not re.search(
+        r"\) Exchange\nInput .*description", plan_of(build_movie_documents(bucketed))
+    )
+
+
 def test_the_watermark_reaches_all_three_scans(spark, small_dir):
     assert plan_of(JOBS["change_feed_union"](spark, small_dir)).count("GreaterThan(modified,") == 3
 

@@ -9,7 +9,7 @@ from cinefold.model import LINK_TABLES
 from cinefold.plans.documents.steps import film_directors
 from cinefold.plans.quality.checks import dangling_links, repeated_links
 from cinefold.plans.quality.jobs import link_table_repair, merge_duplicate_people
-from cinefold.plans.quality.repair import judge_links
+from cinefold.plans.quality.repair import classify_links
 from cinefold.plans.upkeep import jobs
 from cinefold.plans.upkeep.changes import CatalogChanges
 from cinefold.plans.upkeep.history import films_as_of
@@ -19,25 +19,6 @@ from cinefold.storage.store import open_store
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.tables import edit, film, four_films, minute, person, write_tables
 
-IMPORTED_FILMS = f"""
-    SELECT DISTINCT form_id, coalesce(trim(title, ' '), '') AS title,
-           coalesce(trim(description, ' '), '') AS description,
-           creation_date::DATE AS creation_date,
-           nullif(trim(rating, ' '), '')::DOUBLE AS rating,
-           coalesce(nullif(trim(type, ' '), ''), 'movie') AS type,
-           coalesce(trim(certificate, ' '), '') AS certificate,
-           nullif(trim(file_path, ' '), '') AS file_path,
-           submitted_at AS created, submitted_at AS modified,
-           list_sort(list_distinct(coalesce(genre_ids, []))) AS genre_ids,
-           list_sort(list_distinct([
-               struct_pack(person_id := c.person_id,
-                           role := coalesce(nullif(trim(c.role, ' '), ''), 'actor'))
-               FOR c IN coalesce(credits, [])
-           ])) AS credits
-    FROM film_forms
-    WHERE form_id IN (SELECT form_id FROM ({spec("film_form_validation")}) WHERE accepted)
-"""
-
 
 def published(spark, folder) -> Catalog:
     return Catalog(open_store(spark, str(folder)).read)
@@ -47,10 +28,11 @@ def published(spark, folder) -> Catalog:
 def test_accepted_forms_become_films_once(spark, data, request, tmp_path):
     data_dir = request.getfixturevalue(data)
     films = jobs.film_form_import(spark, data_dir, str(tmp_path))
-    assert_same_rows(films.drop("id"), sql_rows(data_dir, IMPORTED_FILMS))
+    assert_same_rows(films.drop("id"), sql_rows(data_dir, spec("imported_films")))
     assert_same_rows(jobs.film_form_import(spark, data_dir, str(tmp_path)), films)
 
-    before, after = read_catalog(spark, data_dir), published(spark, tmp_path)
+    before = read_catalog(spark, data_dir)
+    after = published(spark, tmp_path)
     created = {row["id"]: row["created"] for row in rows_of(films)}
     for table in ("film_work", "person_film_work", "genre_film_work"):
         assert after[table].dtypes == before[table].dtypes
@@ -123,7 +105,7 @@ def test_repaired_links_meet_the_constraints_and_need_no_second_repair(
     repaired = read_catalog(spark, awkward_dir).with_tables(**links)
     assert dangling_links(repaired).isEmpty() and repeated_links(repaired).isEmpty()
     outcomes = [
-        row.outcome for link in LINK_TABLES for row in judge_links(repaired, link).collect()
+        row.outcome for link in LINK_TABLES for row in classify_links(repaired, link).collect()
     ]
     assert outcomes == ["kept"] * kept
 
@@ -133,10 +115,8 @@ def test_merging_people_moves_their_credits(spark, awkward_dir, tmp_path):
         row.id: row.survivor_id
         for row in merge_duplicate_people(spark, awkward_dir, str(tmp_path)).collect()
     }
-    old, new = (
-        read_catalog(spark, awkward_dir).person_film_work.collect(),
-        published(spark, tmp_path),
-    )
+    old = read_catalog(spark, awkward_dir).person_film_work.collect()
+    new = published(spark, tmp_path)
     assert sorted(row.id for row in new.person.collect()) == sorted(set(survivor.values()))
     moved = [(row.film_work_id, row.person_id, row.role) for row in new.person_film_work.collect()]
     assert len(moved) == len(set(moved))
