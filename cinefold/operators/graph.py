@@ -8,6 +8,7 @@ Every loop writes its progress to the shared folder: a lost executor costs a few
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,24 +115,33 @@ def _iterate(
     return state
 
 
-def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def distances(
+    memberships: DataFrame, sources: DataFrame, prune_above: int = 1_000_000
+) -> DataFrame:
     """Each reachable `member` with its `distance` in shared groups to the `nearest` source.
 
     Among equally near sources the smallest counts. Each step sends only from the members found in
-    the step before, whose neighbours are either new or belong to one of the last two steps.
+    the step before, whose neighbours are either new or belong to one of the last two steps. A few
+    steps reach nearly everyone, so a graph of more than `prune_above` edges then drops the settled
+    members, and the long tail of steps runs on what little is left.
     """
     nearest = F.min("nearest").alias("nearest")
     levels = [materialize(sources.select("member", F.col("member").alias("nearest")).distinct())]
-    with _relays(memberships) as (from_members, from_groups):
-        while not levels[-1].isEmpty():
-            groups = from_members.send(levels[-1]).groupBy("group").agg(nearest)
-            neighbours = from_groups.send(groups).groupBy("member").agg(nearest)
-            levels.append(
-                materialize(neighbours.join(union_all(levels[-2:]), "member", "left_anti"))
-            )
-    return union_all(
-        level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels)
-    )
+    while True:
+        steps = range(_STEPS_BETWEEN_WRITES) if memberships.count() > prune_above else count()
+        with _relays(memberships) as (from_members, from_groups):
+            for _ in steps:
+                if levels[-1].isEmpty():
+                    return union_all(
+                        level.withColumn("distance", F.lit(i)) for i, level in enumerate(levels)
+                    )
+                groups = from_members.send(levels[-1]).groupBy("group").agg(nearest)
+                neighbours = from_groups.send(groups).groupBy("member").agg(nearest)
+                new = neighbours.join(union_all(levels[-2:]), "member", "left_anti")
+                levels.append(materialize(new))
+        memberships = materialize(
+            lookup(memberships, union_all(levels[:-1]), "member", "left_anti")
+        )
 
 
 def member_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -51,6 +51,25 @@ def enumerate_rows(rows: DataFrame, order: Order, name: str = "position") -> tup
     return numbered.drop("_row", "_slice"), sum(sizes.values())
 
 
+def greatest_before(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
+    """Add the greatest of the non-null integer `value` among all earlier rows of the whole table.
+
+    The only thing fetched is one maximum per shuffle partition.
+    """
+    sliced = _sorted_slices(rows, order)
+    maxima = dict(sliced.groupBy("_slice").agg(F.max(value)).collect())
+    carries: list[int | None] = [None]
+    for number in range(max(maxima, default=0)):
+        carries.append(max({carries[-1], maxima.get(number)} - {None}, default=None))
+    carry = F.get(constant(carries, "array<bigint>"), F.col("_slice"))
+    earlier = (
+        Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return sliced.withColumn(
+        name, F.greatest(carry, F.max(value).over(earlier))
+    ).drop("_row", "_slice")
+
+
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank"
 ) -> DataFrame:

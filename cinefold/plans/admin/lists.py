@@ -60,13 +60,14 @@ GENRE_LIST = Listing(
 NAME_LISTINGS = (PERSON_LIST, GENRE_LIST)
 
 
-def _view_order(sortable: Sequence[str]) -> list[Column]:
-    """One ordering for all views: a column counts only in the rows of views that sort by it."""
-    key, order = F.col("sort_key"), []
+def _with_sort_keys(entries: DataFrame, sortable: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """One ordering for all views: each key is null except in the rows of views that sort by it."""
+    keys, order = {}, []
     for column in sortable:
-        order.append(F.when(key == column, F.col(column)).asc_nulls_last())
-        order.append(F.when(key == f"-{column}", F.col(column)).desc_nulls_first())
-    return [*order, F.desc("id")]
+        keys[f"{column}_up"] = F.when(F.col("sort_key") == column, F.col(column))
+        keys[f"{column}_down"] = F.when(F.col("sort_key") == f"-{column}", F.col(column))
+        order += [F.asc_nulls_last(f"{column}_up"), F.desc_nulls_first(f"{column}_down")]
+    return entries.withColumns(keys), [*order, F.desc("id")]
 
 
 def asked_pages(
@@ -84,7 +85,7 @@ def asked_pages(
     totals = listed.groupBy("search_id", "page").agg(F.count("*").alias("total"))
     totals = totals.where(page <= page_of(F.col("total"), page_size)).drop("page")
 
-    order = _view_order(shown)
+    listed, order = _with_sort_keys(listed, shown)
     early = page <= MAX_TOP_K // page_size
     shallow = top_k(listed.where(early), ["search_id"], order, MAX_TOP_K, "position")
     deep = lookup(listed.where(~early), totals, "search_id", "left_semi")

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import or_empty
-from cinefold.functions.dates import floor_divide, is_after, period_number
+from cinefold.functions.dates import is_after, period_number
 from cinefold.functions.json_values import json_kind, parse_object
 from cinefold.model import CREDITS, GENRE_LINKS, LINK_TABLES, LinkTable
 from cinefold.operators.joins import lookup, union_all
@@ -18,8 +18,6 @@ from cinefold.plans.sync.feeds import changed_since, film_work_list
 from cinefold.plans.sync.state import watermarks_at
 from cinefold.storage.scratch import materialize
 
-_POLLS_PER_BLOCK = 10_000
-
 
 def _differ(stored: Column, expected: Column) -> Column:
     """Whether two JSON values differ. Variants print with sorted keys and uniform escapes."""
@@ -87,27 +85,16 @@ def unsynced_links(catalog: Catalog, watermark: datetime) -> DataFrame:
 def late_edits(logs: Mapping[str, DataFrame], poll_every: timedelta) -> DataFrame:
     """The edits that become visible only after a polling sync's watermark has passed their stamp.
 
-    The watermark at a poll is a running maximum over all earlier polls. Edits are first reduced to
-    one row per poll, and polls to one row per block, so the ordered steps see row counts that
-    depend on the length of the logged period and not on the number of edits.
+    The watermark at a poll is the newest stamp that any earlier poll could see.
     """
     poll = period_number(F.col("committed_at"), poll_every).alias("poll")
     edits = union_all(
         log.select(F.lit(name).alias("source"), "edit_id", "edited_at", poll)
         for name, log in logs.items()
     )
-    polls = edits.groupBy("poll").agg(F.max("edited_at").alias("newest"))
-    polls = polls.withColumn("block", floor_divide(F.col("poll"), _POLLS_PER_BLOCK))
-
-    def newest_before(window) -> Column:
-        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    blocks = polls.groupBy("block").agg(F.max("newest").alias("newest"))
-    blocks = blocks.select("block", newest_before(Window.orderBy("block")).alias("carried"))
-    within_block = newest_before(Window.partitionBy("block").orderBy("poll"))
-    watermarks = polls.join(blocks, "block").select(
-        "poll", F.greatest(F.col("carried"), within_block).alias("watermark")
-    )
+    polls = edits.groupBy("poll").agg(F.unix_micros(F.max("edited_at")).alias("newest"))
+    reached = greatest_before(polls, ["poll"], "newest", "reached")
+    watermarks = reached.select("poll", F.timestamp_micros("reached").alias("watermark"))
     missed = lookup(edits, watermarks, "poll", also=F.col("edited_at") <= F.col("watermark"))
     behind = F.unix_micros("watermark") - F.unix_micros("edited_at")
     return missed.drop("poll").distinct().withColumn("behind_micros", behind)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Applied to any session that runs a job.
 RUNTIME_DEFAULTS = {
     # Split a hot join partition as soon as it is twice the median, even if the next operator
     # then needs a shuffle of its own.
@@ -18,9 +19,13 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Applied by `build_session`. Pass them on if you build the session yourself.
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Above 2000 shuffle partitions Spark records only average block sizes, which would hide a hot
+    # partition from the skew join. This keeps the true size of the blocks that stand out.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike INT96, this encoding carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per column expression makes plans four times slower to build.

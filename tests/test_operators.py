@@ -12,7 +12,13 @@ from cinefold.functions.text import search_terms
 from cinefold.operators.graph import connected_components, distances
 from cinefold.operators.intervals import count_before, merge_intervals
 from cinefold.operators.joins import lookup, with_children
-from cinefold.operators.ordering import SlicedGroups, WholeGroups, enumerate_rows, top_k
+from cinefold.operators.ordering import (
+    SlicedGroups,
+    WholeGroups,
+    enumerate_rows,
+    greatest_before,
+    top_k,
+)
 from cinefold.operators.search import match_searches
 from cinefold.operators.similarity import one_edit_pairs, similar_sets
 from cinefold.operators.skew import hot_key_test
@@ -82,6 +88,14 @@ def test_a_whole_table_is_numbered_across_partitions(strained):
     assert numbered.where(F.col("position") == 1000 - F.col("id")).count() == 1000
 
 
+def test_the_greatest_earlier_value_carries_across_partitions(strained):
+    rows = strained.range(300).withColumn("value", -F.abs(F.col("id") - 50))
+    found = greatest_before(rows, ["id"], "value", "best").orderBy("id").collect()
+    assert (
+        [row.best for row in found] == [None, *accumulate((row.value for row in found[:-1]), max)]
+    )
+
+
 @pytest.mark.parametrize("k", [3, 500, 1500])
 def test_top_k(spark, k):
     rows = spark.range(6000, numPartitions=4).withColumn("key", F.col("id") % 2)
@@ -179,12 +193,13 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert set(map(frozenset, found.values())) == set(map(frozenset, expected.values()))
 
 
-def test_distances_from_both_ends_of_a_chain(spark):
-    chain = [(member, group) for group in range(10) for member in (group, group + 1)] + [(50, 50)]
+@pytest.mark.parametrize("prune_above", [0, 1000])
+def test_distances_from_both_ends_of_a_chain(spark, prune_above):
+    chain = [(member, group) for group in range(14) for member in (group, group + 1)] + [(50, 50)]
     memberships = spark.createDataFrame(chain, "member int, group int")
-    reached = distances(memberships, memberships.where(F.col("member").isin(0, 10)))
+    reached = distances(memberships, memberships.where(F.col("member").isin(0, 14)), prune_above)
     expected = [
-        {"member": m, "distance": min(m, 10 - m), "nearest": 0 if m <= 5 else 10} for m in range(11)
+        {"member": m, "distance": min(m, 14 - m), "nearest": 0 if m <= 7 else 14} for m in range(15)
     ]
     assert_same_rows(reached, expected)
 
