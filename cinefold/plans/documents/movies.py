@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import or_empty, sorted_set
 from cinefold.functions.credits import credit_entry, last_director, people_in_roles
-from cinefold.operators.joins import lookup
+from cinefold.operators.joins import lookup, lookup_hot_apart
 from cinefold.operators.ordering import nest
 
 MOVIE_FIELDS = (
@@ -40,7 +40,7 @@ def named_credits(catalog: Catalog, roles: Sequence[str] | None = None) -> DataF
     if roles is not None:
         credits = credits.where(F.col("role").isin(*roles))
     people = catalog.person.select(F.col("id").alias("person_id"), "full_name")
-    return lookup(credits, people, "person_id")
+    return lookup_hot_apart(credits, people, "person_id")
 
 
 def named_genre_links(catalog: Catalog) -> DataFrame:

@@ -12,6 +12,7 @@ from cinefold.functions.dates import is_after, period_number
 from cinefold.functions.json_values import json_kind, parse_object
 from cinefold.model import CREDITS, GENRE_LINKS, LINK_TABLES, LinkTable
 from cinefold.operators.joins import lookup, union_all
+from cinefold.operators.ordering import greatest_before
 from cinefold.operators.rules import valid_rows
 from cinefold.plans.documents.collections import MOVIES, PEOPLE
 from cinefold.plans.sync.feeds import changed_since, film_work_list

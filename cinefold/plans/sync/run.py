@@ -66,7 +66,8 @@ def run_sync(
         for table, stamp in newest.items()
         if since[table] is None or (stamp is not None and stamp > since[table])
     }
-    log.info("syncing from %s; tables with changes: %s", since, sorted(changed_tables))
+    for table in sorted(changed_tables):
+        log.info("%s has changes after %s", table, since[table] or "the beginning")
     version_before = index.store.version
 
     def update(collection: Collection) -> None:

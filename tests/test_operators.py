@@ -11,7 +11,7 @@ from cinefold import read_table
 from cinefold.functions.text import search_terms
 from cinefold.operators.graph import connected_components, distances
 from cinefold.operators.intervals import count_before, merge_intervals
-from cinefold.operators.joins import lookup, with_children
+from cinefold.operators.joins import lookup, lookup_hot_apart, with_children
 from cinefold.operators.ordering import (
     SlicedGroups,
     WholeGroups,
@@ -42,6 +42,13 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(shuffling):
     assert "skew=true" in plan_of(joined)
 
 
+def test_rows_of_a_hot_key_can_skip_the_shuffle(shuffling):
+    rows, table = third_on_one_key(shuffling, 600_000), shuffling.range(-1, 10).toDF("key")
+    joined = lookup_hot_apart(rows, table, "key")
+    assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+    assert_same_rows(joined.groupBy("key").count(), rows.join(table, "key").groupBy("key").count())
+
+
 def test_a_parent_with_very_many_children_is_split_too(shuffling):
     parents = shuffling.range(-1, 10).toDF("key")
     joined = with_children(parents, "key", third_on_one_key(shuffling, 60_000))
