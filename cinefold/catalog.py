@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from cinefold.model import CATALOG_SCHEMAS, LABEL_COLUMNS, LinkTable
 from cinefold.operators.joins import lookup
+from cinefold.operators.skew import estimated_bytes
 from cinefold.storage.scratch import materialize
 
-# The credits of about this many films or people can still be broadcast.
-FEW_KEYS = 30_000
+# Credits up to this size are few enough for Spark to broadcast the ids they point to.
+_FEW_CREDITS_BYTES = 32 * 2**20
 
 
 def _table(name: str) -> property:
@@ -106,11 +107,11 @@ class Catalog:
 
     def around_films(self, keys: DataFrame) -> Catalog:
         """`for_films` for incremental work: if the films are few, also only their people."""
-        return self._with_far_ends(self.for_films(keys), keys, "person", "person_id")
+        return self._with_far_ends(self.for_films(keys), "person", "person_id")
 
     def around_people(self, keys: DataFrame) -> Catalog:
         """`for_people` for incremental work: if the people are few, also only their films."""
-        return self._with_far_ends(self.for_people(keys), keys, "film_work", "film_work_id")
+        return self._with_far_ends(self.for_people(keys), "film_work", "film_work_id")
 
     def _narrowed(self, keys: DataFrame, **key_columns: str) -> Catalog:
         def open_table(name: str) -> DataFrame:
@@ -120,11 +121,11 @@ class Catalog:
 
         return Catalog(open_table)
 
-    def _with_far_ends(self, narrowed: Catalog, keys: DataFrame, table: str, end: str) -> Catalog:
+    def _with_far_ends(self, narrowed: Catalog, table: str, end: str) -> Catalog:
         """Write the credits out, so Spark sees how few they are and shuffles no whole table."""
         credits = materialize(narrowed.person_film_work)
         narrowed = narrowed.with_tables(person_film_work=credits)
-        if keys.count() > FEW_KEYS:
+        if estimated_bytes(credits) > _FEW_CREDITS_BYTES:
             return narrowed
         far_ends = self.rows_with(table, "id", credits.select(end).distinct())
         return narrowed.with_tables(**{table: far_ends})

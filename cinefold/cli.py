@@ -22,6 +22,7 @@ from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.run import run_sync
 from cinefold.plans.sync.state import SyncState
 from cinefold.session import build_session
+from cinefold.sinks.delivery import Receiver
 from cinefold.sinks.receivers import HttpReceiver
 from cinefold.sources.database import Database
 from cinefold.sources.dumps import write_dump
@@ -42,6 +43,7 @@ _OPTION_KINDS = {
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_INSTANT"},
     timedelta: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     tuple[str, ...]: {"nargs": "+"},
+    Receiver: {"type": HttpReceiver, "metavar": "SEARCH_ENGINE_URL"},
 }
 
 
@@ -58,13 +60,12 @@ def sync(
     index_dir: str,
     state_dir: str,
     lookback: timedelta = timedelta(0),
-    bulk_url: str | None = None,
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Run the sync once, from a folder of tables or a JDBC URL, and count what it wrote."""
     index = SearchIndex(Location(spark, index_dir))
     state = SyncState(Location(spark, state_dir))
     before = index.store.version
-    receiver = HttpReceiver(bulk_url) if bulk_url else None
     run_sync(_open_source(spark, source), index, state, lookback, receiver)
     return index.written_after(before).groupBy("index_name").count()
 
@@ -98,15 +99,15 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
     """A command's parameters after the session. Streaming jobs pass theirs on to `run_view`."""
     own = list(inspect.signature(command).parameters.values())[1:]
     if own[-1].kind is inspect.Parameter.VAR_KEYWORD:
-        return _parameters(run_view)[1:]
+        return own[:-1] + [
+            shared for shared in _parameters(run_view) if shared.default is not shared.empty
+        ]
     return own
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
-    settings = _OPTION_KINDS.get(get_args(kind)[0] if isinstance(kind, UnionType) else kind)
-    if settings is None:
-        return
+    settings = _OPTION_KINDS[get_args(kind)[0] if isinstance(kind, UnionType) else kind]
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, **settings)
     else:

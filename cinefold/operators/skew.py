@@ -12,27 +12,41 @@ MAX_HOT_KEYS = 10_000
 # A group right at the limit shows up about this often in the sample.
 _SAMPLE_HITS = 64
 
+# Less than a row with a random id takes on disk, even compressed.
+_MIN_ROW_BYTES = 16
+
+_SPREAD_BELOW_BYTES = 64 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, from file sizes, on which it also bases broadcasts. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of oversized groups, or None if there are none.
 
-    Only the key columns are read and only a thin sample of them is shuffled. The sample decides
-    which way a group is processed, never what comes out. At most `MAX_HOT_KEYS` hashes are
-    fetched, largest group first, so a group left out holds under a ten-thousandth of the rows.
+    This decides which way a group is processed, never what comes out. A tiny table is not looked
+    at; of any other, only the key columns are read and a thin sample of them is shuffled. At most
+    `MAX_HOT_KEYS` hashes are fetched, largest group first, so a group that is left out holds under
+    a ten-thousandth of the rows.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    rows = rows.select(*keys)
+    if estimated_bytes(rows) < limit * _MIN_ROW_BYTES:
+        return None
     fraction = min(1.0, _SAMPLE_HITS / limit)
     digest = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
+    counts = rows.sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
     oversized = counts.where(F.col("count") > limit * fraction)
     hot = oversized.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return digest.isin([row.digest for row in hot]) if hot else None
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
-    """Deal a freshly read table out to all cores, ahead of costly work on each of its rows.
+    """Deal a small table out to all cores, ahead of costly work on each of its rows.
 
-    A table that is read in enough pieces already, as any large one is, is not shuffled.
+    A large table is read in many pieces anyway, and is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores, key) if estimated_bytes(table) < _SPREAD_BELOW_BYTES else table

@@ -47,17 +47,20 @@ class Collection:
         """A document as one line of JSON."""
         return json_object(self.body_keys, number=RATING_FIELD)
 
+    def addressed(self, bodies: DataFrame, *extra: str) -> DataFrame:
+        """Rows of `id` and `body` as the sinks take them: `index_name`, `doc_id` and `body`."""
+        return bodies.select(
+            F.lit(self.name).alias("index_name"), F.col("id").alias("doc_id"), "body", *extra
+        )
+
     def entries(self, catalog: Catalog) -> DataFrame:
         """`index_name`, `doc_id`, `body` and `errors` of every document, valid or not."""
-        return self.check(self.build(catalog)).select(
-            F.lit(self.name).alias("index_name"),
-            F.col("id").alias("doc_id"),
-            self.body().alias("body"),
-            "errors",
+        return self.addressed(
+            self.check(self.build(catalog)).withColumn("body", self.body()), "errors"
         )
 
 
-# The collections in the order in which a sync writes them, with the keys of their JSON bodies.
+# The names of the collections, and the keys of their JSON bodies in the order they are written.
 MOVIES = Collection(
     name="movies",
     source="film_work",

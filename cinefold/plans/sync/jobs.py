@@ -160,10 +160,7 @@ def movie_index_delta(
     """Turn the pending edits into the fewest index and delete actions, written as bulk files."""
     changes = CatalogChanges.from_logs(read_edit_logs(spark, data_dir)).netted()
     delta = materialize(movie_delta(read_catalog(spark, data_dir), changes))
-    actions = delta.select(
-        F.lit(MOVIES.name).alias("index_name"), F.col("id").alias("doc_id"), "body"
-    )
-    write_bulk_files(actions, output_folder(spark, output_dir))
+    write_bulk_files(MOVIES.addressed(delta), output_folder(spark, output_dir))
     return delta.drop("body")
 
 

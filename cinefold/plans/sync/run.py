@@ -13,7 +13,7 @@ from cinefold.plans.documents.collections import COLLECTIONS, MOVIES, PEOPLE, Co
 from cinefold.plans.sync.feeds import changed_since, entity_rows, film_work_list
 from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.state import SyncState, Watermarks, latest
-from cinefold.sinks.delivery import DeliveryFailed, Receiver, deliver
+from cinefold.sinks.delivery import Receiver, deliver_or_fail
 from cinefold.storage.parallel import in_parallel
 from cinefold.storage.scratch import materialize, scratch_scope
 from cinefold.storage.store import TableStore
@@ -74,9 +74,14 @@ def run_sync(
         before_each(collection)
         if changed_tables.isdisjoint(collection.outdated_by):
             return
-        index.put(due_entries(catalog, collection, since))
+        index.put(due_entries(catalog, collection, since), all_new=version_before == 0)
         if receiver:
-            _forward(index, collection, version_before, receiver)
+            written = index.written_after(version_before).where(
+                F.col("index_name") == collection.name
+            )
+            deliver_or_fail(
+                written, receiver, TableStore(index.store.folder / "receipts" / collection.name)
+            )
 
     with scratch_scope():
         in_parallel(index.store.spark, update, COLLECTIONS)
@@ -90,11 +95,3 @@ def _newest_stamps(catalog: Catalog) -> Watermarks:
     """The greatest `modified` of each table that has rows."""
     stamps = entity_rows(catalog).groupBy("source").agg(F.unix_micros(F.max("modified")))
     return {table: from_micros(stamp) for table, stamp in stamps.collect()}
-
-
-def _forward(index: SearchIndex, collection: Collection, version: int, receiver: Receiver) -> None:
-    written = index.written_after(version).where(F.col("index_name") == collection.name)
-    receipts = TableStore(index.store.folder / "receipts" / collection.name)
-    deliver(written, receiver, receipts)
-    if not receipts.read("rejected").isEmpty():
-        raise DeliveryFailed(f"some documents were rejected: see {receipts.folder.uri}")

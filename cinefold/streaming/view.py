@@ -20,6 +20,7 @@ class LiveView(ABC):
 
     A batch's writes are committed together with its number. A batch that Spark runs again after a
     failure is therefore either skipped or applied to exactly the state it saw the first time.
+    The catalogue must stay the same for as long as the store is used.
     """
 
     logs: tuple[str, ...]
@@ -51,7 +52,8 @@ class LiveView(ABC):
         The query looks for new files `every` so often. By default it stops once it has caught up.
         """
         if not self.store.version:
-            self.store.commit(*self.initial())
+            with scratch_scope():
+                self.store.commit(*self.initial())
         pace = (
             {"processingTime": f"{every.total_seconds()} seconds"}
             if every

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 from cinefold.cli import build_parser, main
 from cinefold.job import all_jobs
+from cinefold.sinks.receivers import HttpReceiver
 
 
 def parse(line: str) -> dict:
@@ -23,6 +24,10 @@ def test_every_job_is_a_command():
 def test_options_get_their_types():
     assert parse("film_filter_counts data --today 2024-02-29")["today"] == date(2024, 2, 29)
     assert parse("sync_stream data --every 1.5")["every"] == timedelta(seconds=1.5)
+    assert (
+        parse("sync_stream data --receiver http://a.invalid")["receiver"]
+        == HttpReceiver("http://a.invalid")
+    )
     assert parse("credits_in_roles data --roles actor writer")["roles"] == ["actor", "writer"]
     assert (
         parse("changed_films_by_genre data --changed-members-only")["changed_members_only"] is True
@@ -43,15 +48,18 @@ def test_a_job_saves_its_result(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
 
 
-def test_sync_twice_and_compact(spark, small_dir, tmp_path, capsys):
+def test_sync_resume_reload_and_compact(spark, small_dir, tmp_path, capsys):
     index = str(tmp_path / "index")
     state = str(tmp_path / "state")
     main(["sync", small_dir, index, state])
     assert "|movies|4|" in capsys.readouterr().out.replace(" ", "")
     main(["sync", small_dir, index, state])
     assert "movies" not in capsys.readouterr().out
+
+    main(["sync", small_dir, index, str(tmp_path / "lost-state")])
+    assert "|movies|4|" in capsys.readouterr().out.replace(" ", "")
     main(["compact", index])
-    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert len(capsys.readouterr().out.splitlines()) == 6
 
 
 def test_dump_and_load(spark, small_dir, tmp_path, capsys):

@@ -11,6 +11,7 @@ from cinefold.plans.documents.collections import GENRES, MOVIES
 from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.documents.raw import parse_documents
 from cinefold.storage.store import open_store
+from tests.compare import assert_same_rows
 from tests.tables import film, genre, person
 
 
@@ -54,6 +55,17 @@ def test_a_person_without_credits_is_quarantined_with_the_reason(spark, small_di
     assert store.read("person").count() == 8
 
 
+@pytest.mark.parametrize(("few_bytes", "people"), [(2**20, 1), (0, 5)])
+def test_narrowing_keeps_documents_whole(spark, small_dir, monkeypatch, few_bytes, people):
+    monkeypatch.setattr("cinefold.catalog._FEW_CREDITS_BYTES", few_bytes)
+    catalog = read_catalog(spark, small_dir)
+    narrowed = catalog.around_films(catalog.film_work.where("title = 'Delta'"))
+    assert narrowed.person.count() == people
+    assert_same_rows(
+        build_movie_documents(narrowed), build_movie_documents(catalog).where("title = 'Delta'")
+    )
+
+
 def test_parts_add_up_to_the_whole_documents(strained, awkward_dir):
     whole = {
         (d.id, d.role): d.film_ids for d in jobs.person_documents(strained, awkward_dir).collect()

@@ -1,6 +1,8 @@
 """Streams under late rows, repeated rows and crashes, with batches put together by hand."""
 
+import json
 from datetime import date, timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -95,6 +97,24 @@ def test_a_document_moves_to_the_quarantine_and_back(feed):
     assert sorted(row.id for row in rewritten.collect()) == [film(1), film(4)]
 
 
+def test_a_search_engine_gets_the_first_load_and_then_only_the_changes(feed, tmp_path):
+    journal = tmp_path / "actions"
+
+    def receiver(request):
+        with journal.open("a") as file:
+            file.writelines(f"{action}\n" for action, _ in request.documents)
+        return [True] * len(request.documents)
+
+    movies = feed(partial(LiveMovieDocuments, receiver=receiver))
+    movies(
+        film_edits=[edit(1, 1, "delete", film_id=film(2)), edit(2, 2, film_id=film(3), title="Fir")]
+    )
+    actions = map(json.loads, journal.read_text().splitlines())
+    sent = [(verb, target["_id"]) for action in actions for verb, target in action.items()]
+    assert sorted(sent[:4]) == [("index", film(n)) for n in range(1, 5)]
+    assert sorted(sent[4:]) == [("delete", film(2)), ("index", film(3))]
+
+
 def test_a_credit_that_moves_twice_leaves_no_trace(feed):
     people = feed(LivePersonDocuments)
     credit = {"link_table": "person_film_work", "link_id": "c000009", "film_id": film(4)}

@@ -21,6 +21,7 @@ from cinefold.snapshot import LAST_SYNC
 from cinefold.sources.tables import read_edit_logs
 from cinefold.storage.location import Location
 from tests.compare import assert_same_rows
+from tests.plans import plan_of
 from tests.tables import AFTER, edit, film, four_films, genre, minute, person, write_tables
 
 
@@ -54,6 +55,11 @@ def test_an_incremental_run_writes_each_due_document_once(catalog, index, state)
     assert index.store.version == version
 
 
+def test_a_first_load_is_read_back_without_a_join(catalog, index, state):
+    run_sync(catalog, index, state)
+    assert "Join" not in plan_of(index.documents()) + plan_of(index.quarantined())
+
+
 def test_lookback_picks_up_a_row_on_the_watermark(catalog, index, state):
     state.start_at(LAST_SYNC)
     run_sync(catalog, index, state, lookback=timedelta(seconds=1))
