@@ -82,7 +82,7 @@ class Catalog:
         """
         links = self[link.name].select(F.col("film_work_id").alias("film_id"), link.target_key)
         known = self[link.target].select(F.col("id").alias(link.target_key))
-        return lookup(links, known, link.target_key, "left_semi").distinct()
+        return lookup(links.distinct(), known, link.target_key, "left_semi")
 
     def rows_with(self, table: str, column: str, values: DataFrame) -> DataFrame:
         """A table's rows whose `column` is among `values`, a single column without repeats.

@@ -41,7 +41,7 @@ def film_lookups(requests: DataFrame) -> DataFrame:
 def film_views(requests: DataFrame, catalog: Catalog, *columns: str) -> DataFrame:
     """The distinct combinations of `film_id` and `columns` among lookups of existing films."""
     lookups = film_lookups(requests).select("film_id", *columns)
-    return lookup(lookups, catalog.films(), "film_id", "left_semi").distinct()
+    return lookup(lookups.distinct(), catalog.films(), "film_id", "left_semi")
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cinefold.storage.scratch import materialize
 
 def memberships(catalog: Catalog) -> DataFrame:
     """The distinct credits whose ends exist, with the person as `member`, the film as `group`."""
-    pairs = catalog.for_films(catalog.film_work).pairs(CREDITS)
+    pairs = lookup(catalog.pairs(CREDITS), catalog.films(), "film_id", "left_semi")
     return materialize(
         pairs.select(F.col("person_id").alias("member"), F.col("film_id").alias("group"))
     )

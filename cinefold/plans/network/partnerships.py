@@ -43,22 +43,22 @@ def repeat_partnerships(catalog: Catalog) -> DataFrame:
     )
 
     overlooked = F.least("director.largest", "actor.largest")
-    partner = F.when(
-        overlooked == F.col("director.largest"), F.col("actor")
-    ).otherwise(F.col("director"))
-    question = {
+    is_directors = overlooked == F.col("director.largest")
+    partner = F.when(is_directors, F.col("actor")).otherwise(F.col("director"))
+    needed_credit = {
         "film_id": overlooked["film_id"],
         "person_id": partner["person_id"],
         "role": partner["role"],
     }
-    completed = flag_matches(pairs.withColumns(question), credits, list(question), "also_met")
+    completed = flag_matches(
+        pairs.withColumns(needed_credit), credits, list(needed_credit), "also_met"
+    )
+    also_on = F.when(F.col("also_met"), overlooked["creation_date"])
     films = F.col("met") + F.col("also_met").cast("long")
     return completed.where(films > 1).select(
         F.col("director.person_id").alias("director_id"),
         F.col("actor.person_id").alias("actor_id"),
         films.alias("films"),
         (films / F.col("director.films")).alias("share"),
-        F.greatest(
-            "last_met", F.when(F.col("also_met"), overlooked["creation_date"])
-        ).alias("latest_date"),
+        F.greatest("last_met", also_on).alias("latest_date"),
     )

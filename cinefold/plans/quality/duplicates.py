@@ -7,7 +7,7 @@ from cinefold.catalog import Catalog
 from cinefold.functions.text import clean_name
 from cinefold.model import CREDITS
 from cinefold.operators.graph import connected_components
-from cinefold.operators.joins import lookup
+from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.similarity import one_edit_pairs
 from cinefold.plans.quality.repair import seniority
 from cinefold.storage.scratch import materialize
@@ -66,23 +66,19 @@ def same_person_links(catalog: Catalog) -> DataFrame:
     credits = catalog.person_film_work.select(F.col("film_work_id").alias("film_id"), "person_id")
     credits = lookup(credits, catalog.films(), "film_id", "left_semi")
     credits = materialize(lookup(credits, _named_people(catalog.person), "person_id"))
-    slot = ["film_id", "name"]
-    first = F.min("person_id")
-    last = F.max("person_id")
-    stand_ins = materialize(
-        credits.groupBy(*slot).agg(first.alias("a"), (first != last).alias("shared"))
-    )
-    namesakes = lookup(credits, stand_ins.where("shared"), slot).select(
-        "a", F.col("person_id").alias("b")
-    )
+    on_film = ["film_id", "name"]
+    stand_in = F.min("person_id")
+    has_namesakes = (stand_in != F.max("person_id")).alias("has_namesakes")
+    stand_ins = materialize(credits.groupBy(*on_film).agg(stand_in.alias("a"), has_namesakes))
+    namesakes = lookup(credits, stand_ins.where("has_namesakes"), on_film)
 
-    by_rarity = [F.struct(f"{side}.rows", f"{side}.name") for side in "ab"]
+    by_rarity = F.struct("a.rows", "a.name"), F.struct("b.rows", "b.name")
     typos = _typo_pairs(stand_ins).select(
         F.least(*by_rarity)["name"].alias("name"), F.greatest(*by_rarity)["name"].alias("other")
     )
     wanted = lookup(stand_ins, typos, "name").select("film_id", F.col("other").alias("name"), "a")
-    found = wanted.join(stand_ins.select(*slot, F.col("a").alias("b")), slot).select("a", "b")
-    return namesakes.unionByName(found)
+    near_namesakes = wanted.join(stand_ins.select(*on_film, F.col("a").alias("person_id")), on_film)
+    return union_all([namesakes, near_namesakes]).select("a", F.col("person_id").alias("b"))
 
 
 def person_merges(catalog: Catalog) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.dates import instant, micros, period_number, shifted, utc_date
+from cinefold.functions.dates import micros, period_number, shifted, utc_date
 from cinefold.model import EDIT_LOGS
 from cinefold.operators.intervals import count_before, merge_intervals
 from cinefold.operators.joins import lookup, union_all
@@ -89,9 +89,8 @@ class TrendingFilms(ActivityView):
             length, slide = (f"{span.total_seconds()} seconds" for span in (self.window, self.step))
             return rows.withColumn("window_start", F.window("at", length, slide)["start"])
 
-        touched = in_windows(
-            new.rows.select(step_start.alias("at")).distinct()
-        ).select("window_start")
+        new_steps = new.rows.select(step_start.alias("at")).distinct()
+        touched = in_windows(new_steps).select("window_start")
         windows = lookup(in_windows(counts), touched, "window_start", "left_semi")
         totals = windows.groupBy("window_start", "film_id").agg(F.sum("views").alias("views"))
         ranked = top_k(totals, ["window_start"], [F.desc("views"), "film_id"], self.best)
@@ -142,8 +141,8 @@ class EditorSessions(ActivityView):
             F.count_if(F.col("op") == "delete").alias("deletes"),
         ).drop("period")
         within_reach = self.result().where(
-            (F.col("session_end") >= instant(new.first - self.gap))
-            & (F.col("session_start") <= instant(new.last + self.gap))
+            (F.col("session_end") >= shifted(new.first, -self.gap))
+            & (F.col("session_start") <= shifted(new.last, self.gap))
         )
         pieces = within_reach.join(bursts, "editor_id", "left_semi").unionByName(bursts)
         sessions = merge_intervals(pieces, ["editor_id"], "session_start", "session_end", self.gap)

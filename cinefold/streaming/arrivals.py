@@ -1,12 +1,12 @@
 """Telling new log rows from copies of rows that earlier batches brought."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.dates import from_micros, instant
+from cinefold.functions.dates import shifted
 from cinefold.storage.scratch import materialize
 from cinefold.storage.store import Append, TableStore
 
@@ -16,13 +16,13 @@ class Arrivals:
     """A batch's new `rows`, the stretch of time they cover, and the write that records them."""
 
     rows: DataFrame
-    first: datetime
-    last: datetime
+    first: Column
+    last: Column
     record: Append
 
     def near(self, moment: Column, before: timedelta, after: timedelta) -> Column:
         """Whether an instant lies in the stretch, widened at both ends."""
-        return moment.between(instant(self.first - before), instant(self.last + after))
+        return moment.between(shifted(self.first, -before), shifted(self.last, after))
 
 
 def new_arrivals(
@@ -34,11 +34,9 @@ def new_arrivals(
     Parquet's statistics skip the rest. The cost follows the batch, not the age of the stream.
     """
     span = batch.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    first, last = map(from_micros, span)
-    if first is None:
+    if span[0] is None:
         return None
-    earlier = store.read(table, batch.schema).where(
-        F.col(time).between(instant(first), instant(last))
-    )
+    first, last = (F.timestamp_micros(F.lit(end)) for end in span)
+    earlier = store.read(table, batch.schema).where(F.col(time).between(first, last))
     rows = materialize(batch.distinct().join(earlier, key, "left_anti").select(*batch.columns))
     return Arrivals(rows, first, last, Append(table, rows))
