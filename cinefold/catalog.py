@@ -89,6 +89,9 @@ class Catalog:
 
         All narrowing goes through here, so a catalogue with a better way to find rows overrides it.
         """
+        if column == "id":
+            # No id is hot, and a plain join leaves the rows partitioned for the next join on it.
+            return self[table].join(values.toDF(column), column, "left_semi")
         return lookup(self[table], values.toDF(column), column, "left_semi")
 
     def for_films(self, keys: DataFrame) -> Catalog:

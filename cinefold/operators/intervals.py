@@ -37,6 +37,9 @@ def count_before(
     timeline = union_all([marks.withColumn("_events", F.lit(0)), weights])
     order = [time, "_events", *(column for column in marks.columns if column not in (*keys, time))]
     summed = per_group(
-        timeline, keys, lambda rows, groups: groups.running_sum(rows, order, "_events", name)
+        timeline,
+        keys,
+        lambda rows, groups: groups.running_sum(rows, order, "_events", name),
+        sized_like=union_all([marks, events]),
     )
     return summed.where(F.col("_events") == 0).drop("_events")

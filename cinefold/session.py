@@ -11,6 +11,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Spark 4.1 trusts a union to keep the partitioning of its inputs, which stops being true once
+    # adaptive execution merges or splits their partitions differently.
+    "spark.sql.unionOutputPartitioning": "false",
     # Sketches are kept per genre and decade: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Good and quarantined rows leave one task through separate writers, without a sort.

@@ -19,8 +19,9 @@ def test_movie_documents_read_only_what_they_show_and_stay_in_the_jvm(shuffling,
     assert "In(role, [actor,director,writer])" in plan
 
 
-def test_descriptions_are_shuffled_once(shuffling, small_dir):
-    plan = plan_of(JOBS["draft_movie_documents"](shuffling, small_dir))
+@pytest.mark.parametrize("name", ["draft_movie_documents", "changed_films_by_person"])
+def test_descriptions_are_shuffled_once(shuffling, small_dir, name):
+    plan = plan_of(JOBS[name](shuffling, small_dir))
     assert len(re.findall(r"\) Exchange\nInput .*description", plan)) == 1
 
 

@@ -19,8 +19,9 @@ from cinefold.sinks.delivery import DeliveryFailed
 from cinefold.sinks.receivers import DryRunReceiver
 from cinefold.snapshot import LAST_SYNC
 from cinefold.sources.tables import read_edit_logs
+from cinefold.specs import spec
 from cinefold.storage.location import Location
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.plans import plan_of
 from tests.tables import AFTER, edit, film, four_films, genre, minute, person, write_tables
 
@@ -146,6 +147,11 @@ def test_the_written_actions_turn_the_old_index_into_the_new(spark, awkward_dir,
     )
 
 
+def test_edits_can_be_laid_over_tables_that_are_too_big_to_broadcast(shuffling, sample_dir):
+    expected = sql_rows(sample_dir, spec("movie_index_delta"))
+    assert_same_rows(jobs.movie_index_delta(shuffling, sample_dir), expected)
+
+
 def test_drift_compares_json_values_and_not_their_spelling(spark, catalog):
     expected = {row.doc_id: json.loads(row.body) for row in valid_entries(catalog).collect()}
     reordered = [dict(reversed(actor.items())) for actor in expected[film(4)]["actors"]]
