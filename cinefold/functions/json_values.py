@@ -12,6 +12,15 @@ JSON_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# JSON's kinds of values by Spark's name for their type. All other types are numbers.
+_KINDS = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def to_json_line(value: Column) -> Column:
     """A struct or list as one line of compact JSON."""
@@ -56,7 +65,6 @@ def parse_object(text: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """'null', 'boolean', 'string', 'array', 'object' or 'number'. An absent value is 'null'."""
-    kinds = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
-    by_type = F.create_map(*(F.lit(part) for pair in kinds.items() for part in pair))
-    type_name = F.coalesce(F.substring(F.schema_of_variant(value), 1, 4), F.lit("VOID"))
-    return F.coalesce(by_type[type_name], F.lit("number"))
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    type_name = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    return F.coalesce(kinds[type_name], F.lit("number"))

@@ -1,13 +1,12 @@
 -- uses: list_entries
 WITH keyed AS (
-    SELECT *, CASE WHEN (entity = 'film_work') <> (sort_key IN ('name', '-name'))
-        THEN sort_key END AS key
+    SELECT *, if((entity = 'film_work') <> (sort_key IN ('name', '-name')), sort_key, NULL) AS key
     FROM list_entries
 )
 SELECT *, count(*) OVER (PARTITION BY search_id) AS total,
        row_number() OVER (PARTITION BY search_id ORDER BY
-           CASE key WHEN 'title' THEN title WHEN 'type' THEN type WHEN 'name'
-               THEN name END NULLS LAST,
+           CASE key WHEN 'title' THEN title WHEN 'type' THEN type WHEN 'name' THEN name END
+               NULLS LAST,
            CASE key WHEN '-title' THEN title WHEN '-type' THEN type WHEN '-name' THEN name END
                DESC NULLS FIRST,
            CASE key WHEN 'creation_date' THEN creation_date END NULLS LAST,

@@ -3,9 +3,9 @@ WITH searchable AS (
     UNION ALL SELECT 'person', id, [full_name, id] FROM person
     UNION ALL SELECT 'genre', id, [description, id] FROM genre
 ), terms AS (
-    SELECT search_id,
-           unnest(regexp_extract_all(q, '(?s)"(.*?)"(?:\s|$)|''(.*?)''(?:\s|$)|(\S+)',
-               part)) AS term
+    SELECT search_id, unnest(
+        regexp_extract_all(q, '(?s)"(.*?)"(?:\s|$)|''(.*?)''(?:\s|$)|(\S+)', part)
+    ) AS term
     FROM admin_searches, unnest([1, 2, 3]) AS parts(part)
 )
 SELECT s.*, r.id

@@ -46,13 +46,9 @@ def parse_documents(writes: DataFrame, collection: Collection) -> DataFrame:
     one that does not fit the declared type becomes null.
     """
     fields, members = collection.body_keys, F.col("members")
-    parsed = writes.withColumn("members", parse_object(F.col("body"))).withColumn(
-        "kinds",
-        F.map_from_arrays(
-            F.lit(list(fields)),
-            F.transform(F.lit(list(fields)), lambda key: json_kind(members[key])),
-        ),
-    )
+    keys = F.lit(list(fields))
+    kinds = F.map_from_arrays(keys, F.transform(keys, lambda key: json_kind(members[key])))
+    parsed = writes.withColumn("members", parse_object(F.col("body"))).withColumn("kinds", kinds)
     failing = names_where({field: ~_acceptable(field, collection) for field in fields})
     typed = parsed.select(
         "write_id",

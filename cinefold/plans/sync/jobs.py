@@ -22,6 +22,7 @@ from cinefold.plans.upkeep.changes import CatalogChanges
 from cinefold.sinks.bulk_files import BATCH_SIZE, read_bulk_files, write_bulk_files
 from cinefold.snapshot import LAST_SYNC
 from cinefold.sources.tables import read_catalog, read_edit_logs, read_in_parts, read_table
+from cinefold.storage.location import Location
 from cinefold.storage.scratch import materialize, output_folder
 
 
@@ -164,22 +165,37 @@ def movie_index_delta(
     return delta.drop("body")
 
 
+def _stored_documents(spark: SparkSession, data_dir: str, index_dir: str | None) -> DataFrame:
+    """The documents of the index in `index_dir`, or else those that the write log leaves."""
+    if index_dir:
+        return SearchIndex(Location(spark, index_dir)).documents()
+    return last_writes(read_table(spark, data_dir, "index_writes"))
+
+
 @job
-def index_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def index_reconcile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Write the bulk actions that make all three collections equal to the catalogue again.
 
-    This mends what a sync by watermark cannot see: deleted rows, new links and late commits.
+    This mends what a sync by watermark cannot see: deleted rows, new links and late commits. An
+    index in `index_dir` has the actions applied to it as well.
     """
-    stored = last_writes(read_table(spark, data_dir, "index_writes"))
+    stored = _stored_documents(spark, data_dir, index_dir)
     folder = output_folder(spark, output_dir)
     write_bulk_files(reconciling_entries(read_catalog(spark, data_dir), stored), folder)
-    return read_bulk_files(folder)
+    actions = read_bulk_files(folder)
+    if index_dir:
+        SearchIndex(Location(spark, index_dir)).apply_actions(actions)
+    return actions
 
 
 @job
-def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_drift_audit(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Find the missing, left-over, unreadable and outdated documents of the movie index."""
-    stored = last_writes(read_table(spark, data_dir, "index_writes"))
+    stored = _stored_documents(spark, data_dir, index_dir)
     return audits.index_drift(read_catalog(spark, data_dir), stored)
 
 

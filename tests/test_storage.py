@@ -1,6 +1,7 @@
 """Published tables change atomically, and scratch data lives in the session's shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cinefold.storage import store as store_module
-from cinefold.storage.scratch import materialize, scratch_scope
+from cinefold.storage.scratch import materialize, scratch_scope, shared_folder
 from cinefold.storage.store import Append, Aside, Replace, Upsert, open_store
 
 
@@ -99,3 +100,9 @@ def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
     assert kept.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -14,6 +14,7 @@ from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.run import run_sync
 from cinefold.plans.sync.state import SyncState, watermarks_at
 from cinefold.plans.upkeep.changes import CatalogChanges
+from cinefold.plans.upkeep.jobs import apply_all_edits
 from cinefold.sinks.bulk_files import read_bulk_files
 from cinefold.sinks.delivery import DeliveryFailed
 from cinefold.sinks.receivers import DryRunReceiver
@@ -87,6 +88,30 @@ def test_edits_and_a_sync_equal_a_fresh_load(spark, index, state, tmp_path):
     assert state.load() == {"film_work": minute(2), "person": minute(3), "genre": AFTER}
 
 
+def test_reconciling_mends_the_deletes_that_a_sync_cannot_see(
+    spark, catalog, index, state, tmp_path
+):
+    def drift() -> dict:
+        return {
+            row.id: row.state
+            for row in jobs.index_drift_audit(spark, data_dir, index_dir).collect()
+        }
+
+    run_sync(catalog, index, state)
+    index_dir = index.store.folder.uri
+    data_dir = write_tables(
+        tmp_path / "data", **four_films(), film_edits=[edit(1, 1, "delete", film_id=film(2))]
+    )
+    apply_all_edits(spark, data_dir, data_dir)
+    run_sync(read_catalog(spark, data_dir), index, state)
+    assert drift()[film(2)] == "left_over"
+
+    [action] = jobs.index_reconcile(spark, data_dir, index_dir=index_dir).collect()
+    assert (action.doc_id, action.body) == (film(2), None)
+    assert drift() == dict.fromkeys([film(1), film(3), film(4)], "current")
+    assert jobs.index_reconcile(spark, data_dir, index_dir=index_dir).isEmpty()
+
+
 # State files corrupted on purpose for the test.
 @pytest.mark.parametrize("content", [b"", b"\xff{", b"[]", b"{}", b'{"film_work": "soon"}'])
 @pytest.mark.parametrize("file", ["0000000001.json", "0000000002.json"])
