@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.catalog import Catalog
 from cinefold.job import all_jobs
+from cinefold.plans.documents.collections import collections_with
+from cinefold.plans.documents.movies import INDEXED_WRITER_ROLES
 from cinefold.plans.intake.loads import extract_changes, load_dump
 from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.run import run_sync
@@ -61,12 +63,14 @@ def sync(
     state_dir: str,
     lookback: timedelta = timedelta(0),
     receiver: Receiver | None = None,
+    writer_roles: tuple[str, ...] = INDEXED_WRITER_ROLES,
 ) -> DataFrame:
     """Run the sync once, from a folder of tables or a JDBC URL, and count what it wrote."""
     index = SearchIndex(Location(spark, index_dir))
     state = SyncState(Location(spark, state_dir))
     before = index.store.version
-    run_sync(_open_source(spark, source), index, state, lookback, receiver)
+    catalog = _open_source(spark, source)
+    run_sync(catalog, index, state, lookback, receiver, collections_with(writer_roles))
     return index.written_after(before).groupBy("index_name").count()
 
 

@@ -1,7 +1,8 @@
 """The three collections of the search index: how each is built, validated and written as JSON."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,12 @@ GENRES = Collection(
 COLLECTIONS = (MOVIES, PEOPLE, GENRES)
 
 
+def collections_with(writer_roles: Sequence[str]) -> tuple[Collection, ...]:
+    """`COLLECTIONS`, with the given roles counting as a film's writers."""
+    build = partial(build_movie_documents, writer_roles=writer_roles)
+    return (replace(MOVIES, build=build), PEOPLE, GENRES)
+
+
 def valid_entries(catalog: Catalog) -> DataFrame:
     """`index_name`, `doc_id` and `body` of everything that belongs in the index."""
     return union_all(valid_rows(collection.entries(catalog)) for collection in COLLECTIONS)

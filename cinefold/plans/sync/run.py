@@ -1,7 +1,7 @@
 """One resumable run of the sync from the catalogue to the search index."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.dates import from_micros
-from cinefold.plans.documents.collections import COLLECTIONS, MOVIES, PEOPLE, Collection
+from cinefold.plans.documents.collections import COLLECTIONS, Collection
 from cinefold.plans.sync.feeds import changed_since, entity_rows, film_work_list
 from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.state import SyncState, Watermarks, latest
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def due_ids(catalog: Catalog, collection: Collection, since: Watermarks) -> DataFrame:
     """The `id` of every document of a collection that a change after the watermarks touches."""
-    if collection is MOVIES:
+    if collection.source == "film_work":
         return film_work_list(catalog, since).select("id")
     return changed_since(catalog[collection.source], since[collection.source]).select("id")
 
@@ -34,10 +34,10 @@ def due_entries(catalog: Catalog, collection: Collection, since: Watermarks) ->
     if watermark is None:
         return collection.entries(catalog)
     ids = due_ids(catalog, collection, since)
-    if collection is MOVIES:
+    if collection.source == "film_work":
         return collection.entries(catalog.around_films(materialize(ids)))
     changed = {collection.source: changed_since(catalog[collection.source], watermark)}
-    narrowed = catalog.around_people(ids) if collection is PEOPLE else catalog
+    narrowed = catalog.around_people(ids) if collection.source == "person" else catalog
     return collection.entries(narrowed.with_tables(**changed))
 
 
@@ -47,6 +47,7 @@ def run_sync(
     state: SyncState,
     lookback: timedelta = timedelta(0),
     receiver: Receiver | None = None,
+    collections: Sequence[Collection] = COLLECTIONS,
     before_each: Callable[[Collection], None] = lambda collection: None,
 ) -> None:
     """Bring the index up to date. Without saved state that is a full load.
@@ -84,7 +85,7 @@ def run_sync(
             )
 
     with scratch_scope():
-        in_parallel(index.store.spark, update, COLLECTIONS)
+        in_parallel(index.store.spark, update, collections)
     if changed_tables:
         state.save(
             {table: latest(watermark, newest.get(table)) for table, watermark in saved.items()}

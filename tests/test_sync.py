@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold import read_catalog
-from cinefold.plans.documents.collections import valid_entries
+from cinefold.plans.documents.collections import collections_with, valid_entries
 from cinefold.plans.sync import jobs
 from cinefold.plans.sync.audits import index_drift
 from cinefold.plans.sync.index import SearchIndex
@@ -62,6 +62,12 @@ def test_a_first_load_is_read_back_without_a_join(catalog, index, state):
     assert "Join" not in plan_of(index.documents()) + plan_of(index.quarantined())
 
 
+def test_scenarists_can_be_indexed_as_writers(catalog, index, state):
+    run_sync(catalog, index, state, collections=collections_with(["writer", "scenarist"]))
+    body = index.documents().where(F.col("doc_id") == film(1)).first().body
+    assert json.loads(body)["writers_names"] == ["Bob", "Cy"]
+
+
 def test_lookback_picks_up_a_row_on_the_watermark(catalog, index, state):
     state.start_at(LAST_SYNC)
     run_sync(catalog, index, state, lookback=timedelta(seconds=1))
