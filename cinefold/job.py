@@ -11,6 +11,8 @@ from cinefold.session import tune_session
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("plans", "streaming")
+
 
 def job(function: Job) -> Job:
     """Mark a function of `(spark, data_dir, **options)` as a job.
@@ -28,9 +30,13 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by function name."""
-    package = importlib.import_module(__package__)
-    modules = (found.name for found in pkgutil.walk_packages(package.__path__, f"{__package__}."))
+    """Every catalogue job, by function name."""
+    packages = (importlib.import_module(f"{__package__}.{name}") for name in _JOB_PACKAGES)
+    modules = (
+        found.name
+        for package in packages
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: value
         for module in modules

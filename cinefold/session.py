@@ -40,9 +40,9 @@ STARTUP_DEFAULTS = {
 }
 
 
-def tune_session(spark: SparkSession) -> SparkSession:
-    """Apply the runtime defaults to a session, leaving alone whatever its owner has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def tune_session(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply the runtime defaults and any `more`, leaving alone whatever the owner has set."""
+    for key, value in {**RUNTIME_DEFAULTS, **(more or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
