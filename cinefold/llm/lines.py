@@ -22,7 +22,10 @@ _WORD = r"[\p{L}\p{M}]+"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
 
 # A join key has this many bits more than it takes to number the lines.
-_SPARE_KEY_BITS = 4
+_SPARE_KEY_BITS = 2
+
+_HALF, _CARRY_BIT = BITS // 2, 30
+_BOTH_HALVES = 2**_HALF + 1
 
 # Words are spelled as single characters from beyond the basic plane, which has no gaps.
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
@@ -64,7 +67,6 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
 
     Equal normalised lines have equal digests. Each sum counts two bits at once, one in either half.
     """
-    half = BITS // 2
     lines = keyed_texts(docs).select(
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
@@ -74,11 +76,13 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
         .select(*_OCCURRENCE, "digest", F.explode(F.array_distinct("words")).alias("word"))
         .withColumn("hash", F.xxhash64("word"))
     )
-    sums = [F.expr(f"sum(hash >>> {bit} & {2**half + 1}) AS ones_{bit}") for bit in range(half)]
-    tallies = hashes.groupBy(*_OCCURRENCE, "digest").agg(F.count("*").alias("votes"), *sums)
-    ones = [f"(ones_{bit} & {2**half - 1})" for bit in range(half)]
-    ones += [f"(ones_{bit} >>> {half})" for bit in range(half)]
-    majority = " | ".join(f"(bigint({n} > votes div 2) << {bit})" for bit, n in enumerate(ones))
+    sums = [F.expr(f"sum(hash >>> {bit} & {_BOTH_HALVES}) AS ones_{bit}") for bit in range(_HALF)]
+    # Added to a count, this carries into `_CARRY_BIT` exactly if the count is a majority.
+    bias = F.expr(f"({2**_CARRY_BIT - 1} - (count(*) >> 1)) * {_BOTH_HALVES} AS bias")
+    majority = " | ".join(
+        f"(ones_{bit} + bias >>> {_CARRY_BIT} & {_BOTH_HALVES}) << {bit}" for bit in range(_HALF)
+    )
+    tallies = hashes.groupBy(*_OCCURRENCE, "digest").agg(bias, *sums)
     return tallies.select(*_OCCURRENCE, "digest", F.expr(majority).alias("fingerprint"))
 
 
@@ -128,33 +132,38 @@ def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 
 def _duplicate_occurrences(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The key and line `number` of every occurrence but the first of its group."""
-    occurrence = F.struct(*_OCCURRENCE)
     occurrences = materialize(line_fingerprints(docs))
-    lines = materialize(
-        occurrences.groupBy("digest", "fingerprint").agg(
-            F.min(occurrence).alias("first"), F.count("*").alias("copies")
-        )
+    masks = pigeonhole_masks(likeness.max_bit_distance, occurrences.count())
+    occurrences = materialize(_not_alone(occurrences, masks, likeness.max_bit_distance))
+    occurrence = F.struct(*_OCCURRENCE)
+    lines = occurrences.groupBy("digest", "fingerprint", "has_variants").agg(
+        F.min(occurrence).alias("first"), F.count("*").alias("copies")
     )
-    masks = pigeonhole_masks(likeness.max_bit_distance, lines.count())
-    suspects = materialize(_with_spelling(_with_neighbours(lines, masks, likeness), docs))
+    suspects = materialize(_with_spelling(lines.where("has_variants"), docs))
     grouped = _Linker(suspects, masks, likeness).groups()
     firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    fuzzy = lookup(grouped.drop("first"), firsts, "group").select("digest", "first")
-    exact = lines.where(F.col("copies") > 1).select("digest", "first")
-    keepers = fuzzy.union(exact).groupBy("digest").agg(F.min("first").alias("first"))
+    keepers = lookup(grouped.drop("first"), firsts, "group").select("digest", "first")
+    keepers = keepers.union(lines.where("NOT has_variants").select("digest", "first"))
     return lookup(occurrences, keepers, "digest").where(occurrence != F.col("first"))
 
 
-def _with_neighbours(lines: DataFrame, masks: list[int], likeness: LineLikeness) -> DataFrame:
-    """The lines whose fingerprint is close to another line's. One neighbour ends the search."""
-    fingerprints = lines.groupBy("fingerprint").count()
+def _not_alone(occurrences: DataFrame, masks: list[int], max_bit_distance: int) -> DataFrame:
+    """The occurrences whose fingerprint is equal or close to that of another.
+
+    `has_variants` says whether that other one can be a different line. One neighbour ends the
+    search, so a crowded bucket costs no more per line than any other.
+    """
+    fingerprints = occurrences.groupBy("fingerprint").agg(
+        F.count("*").alias("count"), (F.min("digest") < F.max("digest")).alias("has_variants")
+    )
+    fingerprints = materialize(fingerprints)
     table = fingerprints.select("fingerprint", each_mask(masks))
-    same_blocks = F.expr("fingerprint & mask = other & other_mask")
-    close = bit_distance("fingerprint", "other").between(1, likeness.max_bit_distance)
-    near = table.join(table.toDF("other", "other_mask"), same_blocks & close, "left_semi")
-    shared = fingerprints.where(F.col("count") > 1)
-    wanted = near.select("fingerprint").union(shared.select("fingerprint")).distinct()
-    return lookup(lines, wanted, "fingerprint")
+    same_blocks = F.expr("a.fingerprint & a.mask = b.fingerprint & b.mask")
+    close = bit_distance("a.fingerprint", "b.fingerprint").between(1, max_bit_distance)
+    near = table.alias("a").join(table.alias("b"), same_blocks & close, "left_semi")
+    wanted = fingerprints.where(F.col("count") > 1).drop("count")
+    wanted = wanted.union(near.select("fingerprint", F.lit(True))).groupBy("fingerprint")
+    return lookup(occurrences, wanted.agg(F.max("has_variants").alias("has_variants")), "fingerprint")
 
 
 def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
