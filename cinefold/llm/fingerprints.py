@@ -10,7 +10,7 @@ Paragraphs end at line breaks and are trimmed; blank ones are skipped and repeat
 null or empty text has none, and two texts without any are fully alike.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import grouped_by, let
@@ -25,6 +25,30 @@ _PEELING_ROUNDS = 24
 _CELLS = "array<struct<cell: bigint, count: int, digests: bigint, checks: int>>"
 
 
+def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
+    """Add the `fingerprint` of `text`, and compare it with each of the named text columns.
+
+    Each version adds `<name>_fingerprint`, `<name>_changes` as in `difference`, and its likeness
+    `near_<name>` from 0 to 1. Every row is handled on its own and keeps its other columns.
+    """
+
+    def compared(sketches: Column) -> Column:
+        others = F.slice(sketches, 2, len(versions))
+        changes = F.transform(others, lambda other: difference(sketches[0], other))
+        return F.array(F.struct(sketches.alias("sketches"), changes.alias("changes")))
+
+    # Behind a generator, the sketches are made once however many columns are taken from them.
+    outcome = F.inline(let(F.transform(F.array("text", *versions), sketch), compared))
+    sketches, changes = F.col("sketches"), F.col("changes")
+    added = {"fingerprint": fingerprint(sketches[0])}
+    for number, name in enumerate(versions):
+        added[f"{name}_fingerprint"] = fingerprint(sketches[number + 1])
+        added[f"{name}_changes"] = changes[number]
+        added[f"near_{name}"] = likeness(sketches[0], changes[number])
+    rows = docs.drop(*added).select(F.struct("*").alias("row"), outcome)
+    return rows.select("row.*", *(value.alias(name) for name, value in added.items()))
+
+
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs."""
     paragraphs = F.transform(
@@ -124,10 +148,10 @@ def _peeled(cells: Column, width: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in named.items()))
 
     def alone(cells: Column, sign: int) -> Column:
-        pure = F.filter(
-            cells, lambda cell: (cell["count"] == sign) & (cell["checks"] == F.hash(cell["digests"]))
-        )
-        return F.array_distinct(pure["digests"])
+        def is_pure(cell: Column) -> Column:
+            return (cell["count"] == sign) & (cell["checks"] == F.hash(cell["digests"]))
+
+        return F.array_distinct(F.filter(cells, is_pure)["digests"])
 
     def peel(before: Column, _: Column) -> Column:
         def without(found: Column) -> Column:

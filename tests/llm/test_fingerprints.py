@@ -2,10 +2,8 @@
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
-from cinefold.functions.arrays import let
-from cinefold.llm.fingerprints import WIDTH, difference, fingerprint, likeness, sketch
+from cinefold.llm.fingerprints import WIDTH, compare_versions
 from cinefold.llm.hamming import signed
 from tests.llm.corpora import awkward_rows, documents, prose
 
@@ -32,19 +30,7 @@ def digests(text: str | None) -> set[int]:
 
 
 def compare(versions):
-    def outcome(sketches):
-        old, new = sketches[0], sketches[1]
-        return let(
-            difference(old, new),
-            lambda changes: F.struct(
-                changes.alias("changes"),
-                likeness(old, changes).alias("likeness"),
-                F.transform(sketches, fingerprint).alias("prints"),
-            ),
-        )
-
-    found = let(F.transform(F.array("text", "new"), sketch), outcome)
-    return dict(versions.select("doc_id", found).collect())
+    return {row.doc_id: row for row in compare_versions(versions, "new").collect()}
 
 
 @pytest.fixture(scope="module")
@@ -56,15 +42,15 @@ def compared(spark):
 def test_differences_and_likeness_are_exact(compared):
     for number, versions in enumerate(VERSIONS):
         (old, new), found = map(digests, versions), compared[number]
-        assert sorted(found.changes.removed) == sorted(old - new)
-        assert sorted(found.changes.added) == sorted(new - old)
-        assert found.likeness == (len(old & new) / len(old | new) if old | new else 1)
-        assert (found.prints[0] == found.prints[1]) == (old == new)
+        assert sorted(found.new_changes.removed) == sorted(old - new)
+        assert sorted(found.new_changes.added) == sorted(new - old)
+        assert found.near_new == (len(old & new) / len(old | new) if old | new else 1)
+        assert (found.fingerprint == found.new_fingerprint) == (old == new)
 
 
 def test_the_table_grows_with_the_change_and_not_with_the_text(compared):
-    assert compared[2].changes.width == WIDTH and len(compared[2].prints[0]) < 2000
-    assert compared[3].changes.width >= 1400 / 3
+    assert compared[2].new_changes.width == WIDTH and len(compared[2].fingerprint) < 2000
+    assert compared[3].new_changes.width >= 1400 / 3
 
 
 def test_no_rows(spark):
