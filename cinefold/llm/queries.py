@@ -27,7 +27,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and checksum each document's plain identifiers, and list them with the disguised."""
 
     def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("plain", lambda span: span.kind == kind)).cast("long")
@@ -104,3 +105,16 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+REPORTS = (
+    personal_data_report,
+    contamination_report,
+    quality_scores,
+    repeated_passages,
+    near_duplicate_groups,
+    packed_sequences,
+    predicted_languages,
+    deduplicated_lines,
+    shard_assignments,
+)

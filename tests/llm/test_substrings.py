@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from cinefold.llm.lempel_ziv import long_factors
 from cinefold.llm.queries import repeated_passages
 from cinefold.llm.substrings import dedupe_substrings
+from cinefold.specs import spec
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import awkward_rows, documents, edited, id_order, prose, sample_rows
 
@@ -27,10 +29,11 @@ def by_all_windows(rows, size: int) -> list[dict]:
         earliest |= dict.fromkeys(map(hash, windows(words, size)), id_order(doc_id))
     results = []
     for doc_id, words in split:
-        seen = (i for i, w in enumerate(windows(words, size)) if earliest[hash(w)] < id_order(doc_id))
+        firsts = (earliest[hash(window)] for window in windows(words, size))
+        seen = (start for start, first in enumerate(firsts) if first < id_order(doc_id))
         gone = {place for start in seen for place in range(start, start + size)}
         kept = b" ".join(word for place, word in enumerate(words) if place not in gone).decode()
-        results.append({"doc_id": doc_id, "n_words": len(words), "n_removed": len(gone), "text": kept})
+        results.append(dict(doc_id=doc_id, n_words=len(words), n_removed=len(gone), text=kept))
     return results
 
 
@@ -80,3 +83,7 @@ def test_report_on_the_sample(spark, sample_dir):
     for row in expected:
         row["kept_sha256"] = hashlib.sha256(row.pop("text").encode()).hexdigest()
     assert_same_rows(repeated_passages(spark, sample_dir), expected)
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        stated = database.sql(spec("repeated_passages")).to_arrow_table().to_pylist()
+    assert_same_rows(stated, expected)
