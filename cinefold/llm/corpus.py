@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinefold.operators.skew import spread
 from cinefold.session import tune_session
+from cinefold.storage.scratch import materialize
 
 # Ids may be null or repeat, so a document is known by its place in id order and its text's hash.
 DOCUMENT_KEY = ["place", "content"]
@@ -13,16 +14,32 @@ _LAST_PLACE = 2**63 - 1
 CORPUS_DEFAULTS = {
     # Texts vary too much in length for a row count to bound what a Python worker holds.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
-    # Each step ends in a written table, after which its shuffle files would only fill the disks.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def tune_for_corpus(spark: SparkSession) -> SparkSession:
     """Apply the defaults for work on texts, leaving alone whatever the session's owner has set."""
     return tune_session(spark, CORPUS_DEFAULTS)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize`, and have Spark free that step's shuffle files at once.
+
+    Once the table is written, nothing can need them again. The setting is not left on, because it
+    would make other work in the session compute its shuffles twice.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return materialize(rows)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, in a session tuned for work on texts."""
     return tune_for_corpus(spark).read.parquet(f"{data_dir}/{name}.parquet")

@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 
 from cinefold.llm.alignment import MATCH, align
 from cinefold.llm.batches import Columns, map_batches, map_partitions, valid_text
-from cinefold.llm.corpus import DOCUMENT_KEY, document_id, document_key, id_from_key, keyed_rows
+from cinefold.llm.corpus import (
+    DOCUMENT_KEY,
+    document_id,
+    document_key,
+    id_from_key,
+    keyed_rows,
+    settle,
+)
 from cinefold.llm.words import Words, gram_hashes
 from cinefold.operators.joins import lookup
-from cinefold.storage.scratch import materialize
 
 _WORD_BUCKET_BITS = 18
 
@@ -91,7 +97,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` that hold no leak."""
     leaky = _leaks(docs, benchmark, strictness).select(*DOCUMENT_KEY).distinct()
-    return lookup(keyed_rows(docs), materialize(leaky), DOCUMENT_KEY, "left_anti").select("row.*")
+    return lookup(keyed_rows(docs), settle(leaky), DOCUMENT_KEY, "left_anti").select("row.*")
 
 
 def word_surprise(docs: DataFrame) -> np.ndarray:
@@ -147,10 +153,10 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness) -> DataFrame:
-    items = materialize(_items(benchmark, word_surprise(docs), strictness))
+    items = settle(_items(benchmark, word_surprise(docs), strictness))
     seeds = items.select("item", F.explode("seeds").alias("seed"))
     longest_item = items.select(F.max(F.size("item_words"))).first()[0] or 0
-    passages = materialize(
+    passages = settle(
         _passages(docs, SeedFilter(seeds), strictness.seed_words, _REACH * longest_item)
     )
     hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "at")).alias("seed", "at"))
@@ -158,9 +164,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness) -> Dat
     meetings = meetings.agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
     pairs = lookup(meetings, passages.drop("seeds", "at"), "passage")
     aligned = _aligned(lookup(pairs, items.drop("seeds"), "item"))
-    leaks = aligned.where(
-        (F.col("similarity") >= strictness.min_similarity) | (F.col("score") >= strictness.min_score)
-    )
+    is_most_of_item = F.col("similarity") >= strictness.min_similarity
+    leaks = aligned.where(is_most_of_item | (F.col("score") >= strictness.min_score))
     best = F.max(F.struct("score", "similarity", "start_word", "end_word")).alias("best")
     per_item = leaks.groupBy(*DOCUMENT_KEY, "item_id").agg(best)
     return per_item.select(*DOCUMENT_KEY, "item_id", "best.*")

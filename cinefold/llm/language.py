@@ -37,8 +37,8 @@ def train_language_tagger(
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} different values")
     if not sizes:
         return None
-    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
-    lot = F.pmod(F.xxhash64("doc_id", "text"), size)
+    size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
+    lot = F.pmod(F.xxhash64("doc_id", "text"), size_of[F.col("lang")])
     skipped = F.greatest(F.length("text") - max_characters, F.lit(0)) / 2
     excerpt = F.substring("text", skipped.cast("int") + 1, max_characters)
     sample = (

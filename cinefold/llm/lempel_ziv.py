@@ -34,8 +34,9 @@ def long_factors(
     index = _SuffixAutomaton([word for reference in references for word in (*reference, None)])
     factors = []
     for end, length, source_end in index.maximal_matches(words, min_words):
-        reference = bisect_right(starts, source_end - length) - 1
-        factors.append(Factor(end - length, end, reference, source_end - length - starts[reference]))
+        source = source_end - length
+        reference = bisect_right(starts, source) - 1
+        factors.append(Factor(end - length, end, reference, source - starts[reference]))
     return factors
 
 

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import let, or_empty
-from cinefold.llm.corpus import DOCUMENT_KEY, document_id, keyed_rows, keyed_texts
+from cinefold.llm.corpus import DOCUMENT_KEY, document_id, keyed_rows, keyed_texts, settle
 from cinefold.llm.hamming import ALL_BITS, BITS, bit_distance, each_mask, segment_masks
 from cinefold.operators.graph import connected_components
 from cinefold.operators.joins import lookup
-from cinefold.storage.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}]+"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
@@ -132,14 +131,14 @@ def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 
 def _duplicate_occurrences(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The key and line `number` of every occurrence but the first of its group."""
-    occurrences = materialize(line_fingerprints(docs))
+    occurrences = settle(line_fingerprints(docs))
     masks = pigeonhole_masks(likeness.max_bit_distance, occurrences.count())
-    occurrences = materialize(_not_alone(occurrences, masks, likeness.max_bit_distance))
+    occurrences = settle(_not_alone(occurrences, masks, likeness.max_bit_distance))
     occurrence = F.struct(*_OCCURRENCE)
     lines = occurrences.groupBy("digest", "fingerprint", "has_variants").agg(
         F.min(occurrence).alias("first"), F.count("*").alias("copies")
     )
-    suspects = materialize(_with_spelling(lines.where("has_variants"), docs))
+    suspects = settle(_with_spelling(lines.where("has_variants"), docs))
     grouped = _Linker(suspects, masks, likeness).groups()
     firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
     keepers = lookup(grouped.drop("first"), firsts, "group").select("digest", "first")
@@ -156,14 +155,15 @@ def _not_alone(occurrences: DataFrame, masks: list[int], max_bit_distance: int)
     fingerprints = occurrences.groupBy("fingerprint").agg(
         F.count("*").alias("count"), (F.min("digest") < F.max("digest")).alias("has_variants")
     )
-    fingerprints = materialize(fingerprints)
+    fingerprints = settle(fingerprints)
     table = fingerprints.select("fingerprint", each_mask(masks))
     same_blocks = F.expr("a.fingerprint & a.mask = b.fingerprint & b.mask")
     close = bit_distance("a.fingerprint", "b.fingerprint").between(1, max_bit_distance)
     near = table.alias("a").join(table.alias("b"), same_blocks & close, "left_semi")
     wanted = fingerprints.where(F.col("count") > 1).drop("count")
-    wanted = wanted.union(near.select("fingerprint", F.lit(True))).groupBy("fingerprint")
-    return lookup(occurrences, wanted.agg(F.max("has_variants").alias("has_variants")), "fingerprint")
+    wanted = wanted.union(near.select("fingerprint", F.lit(True)))
+    wanted = wanted.groupBy("fingerprint").agg(F.max("has_variants").alias("has_variants"))
+    return lookup(occurrences, wanted, "fingerprint")
 
 
 def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -225,11 +225,11 @@ class _Linker:
 
     def _merged(self, lines: DataFrame, meetings: DataFrame) -> DataFrame:
         """`lines` after uniting the groups of those that meet and are alike."""
-        links = materialize(self._links(meetings))
+        links = settle(self._links(meetings))
         if links.isEmpty():
             return lines
         united = lookup(lines, connected_components(links).toDF("group", "united"), "group", "left")
-        return materialize(united.withColumn("group", F.coalesce("united", "group")).drop("united"))
+        return settle(united.withColumn("group", F.coalesce("united", "group")).drop("united"))
 
     def _links(self, meetings: DataFrame) -> DataFrame:
         distance = bit_distance("line.fingerprint", "other.fingerprint")

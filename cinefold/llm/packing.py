@@ -8,15 +8,14 @@ to the next island of its district.
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.llm.batches import Columns, map_batches
+from cinefold.llm.corpus import settle
 from cinefold.llm.genetic import Island
 from cinefold.operators.ordering import enumerate_rows
-from cinefold.storage.scratch import materialize
 
 _ISLANDS = "district long, island int, sizes array<int>, packings array<array<int>>"
 _ISLANDS_PER_TASK = 16
@@ -41,7 +40,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     result is never worse than best-fit decreasing in each district. Every row is placed, repeated
     ones too; its other columns are handed on, and only lengths take part in the search.
     """
-    stored = materialize(
+    stored = settle(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("item")
         )
@@ -71,7 +70,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _pack(items: DataFrame, districts: int, capacity: int, evolution: Evolution) -> DataFrame:
     """Each `item` with its `sequence_id` and `offset` in the best packing of its district."""
-    members = materialize(
+    members = settle(
         items.groupBy((F.col("rank") % districts).alias("district")).agg(
             F.sort_array(F.collect_list(F.struct("length", "item"))).alias("members")
         )

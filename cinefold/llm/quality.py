@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.llm.batches import Columns, of_text
-from cinefold.llm.corpus import document_id
+from cinefold.llm.corpus import document_id, settle
 from cinefold.llm.words import Words, gram_hashes
 from cinefold.operators.joins import lookup
-from cinefold.storage.scratch import materialize
 
 # Features that are the share of a text's bytes in a class.
 _BYTE_CLASSES = {
@@ -98,7 +97,7 @@ def score_quality(
     """
     described = of_text(docs.sparkSession, _features, ", ".join(f"{n} float" for n in FEATURES))
     sites = [f"site_{depth}" for depth in range(len(levels))]
-    rows = materialize(
+    rows = settle(
         docs.select(document_id(), *map(Column.alias, levels, sites), described.alias("features"))
     )
     has_words = F.col("features.words") > 0
@@ -126,7 +125,7 @@ def with_site_priors(rows: DataFrame, sites: Sequence[str]) -> DataFrame:
     """
     score = F.col("text_score")
     sums = [F.count("*").alias("n"), F.sum(score).alias("sum"), F.sum(score**2).alias("squares")]
-    finest = materialize(rows.groupBy(*sites).agg(*sums))
+    finest = settle(rows.groupBy(*sites).agg(*sums))
     overall = finest.select(F.try_divide(F.sum("sum"), F.sum("n"))).first()[0] or 0.0
     tree = finest.withColumn("parent_mean", F.lit(overall))
     prior = F.lit(overall)
@@ -140,7 +139,7 @@ def with_site_priors(rows: DataFrame, sites: Sequence[str]) -> DataFrame:
         mean = (F.col("sum") + strength * F.col("parent_mean")) / (F.col("n") + strength)
         n, total = f"n_{depth}", f"sum_{depth}"
         posteriors = groups.select(*keys, "n", "sum", mean).toDF(*keys, n, total, "parent_mean")
-        tree = materialize(lookup(tree.drop("parent_mean"), posteriors, keys))
+        tree = settle(lookup(tree.drop("parent_mean"), posteriors, keys))
         prior = (F.col(total) - score + strength * prior) / (F.col(n) - 1 + strength)
     placed = lookup(rows, tree.drop("n", "sum", "squares", "parent_mean"), sites) if sites else rows
     return placed.select(*rows.columns, prior.alias("site_prior"))

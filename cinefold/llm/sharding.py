@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import constant
-from cinefold.llm.corpus import document_id, whole_text
+from cinefold.llm.corpus import document_id, settle, whole_text
 from cinefold.operators.ordering import SlicedGroups
-from cinefold.storage.scratch import materialize
 
 RECORD_HEADER_BYTES = 8
 
@@ -49,7 +48,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         (F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.shiftrightunsigned(F.xxhash64(whole_text()), 1).alias("key"),
     )
-    groups = materialize(rows.groupBy("key").agg(F.sum("size").alias("size")))
+    groups = settle(rows.groupBy("key").agg(F.sum("size").alias("size")))
     giants = _giants(groups, shards)
     cuts = minimax_cuts(groups.where(~F.col("key").isin(giants)), shards - len(giants))
     own_shard = F.array_position(constant(giants, "array<bigint>"), F.col("key")) - 1
@@ -117,7 +116,7 @@ def _use_all_shards(ends: list[int], stretches: list[Stretch], borders: list[int
         halvings = []
         for start, end in pairwise(used):
             middle = (start + end) // 2
-            options = (_last_cut(stretches, borders, middle), borders[bisect_right(borders, middle)])
+            options = _last_cut(stretches, borders, middle), borders[bisect_right(borders, middle)]
             halvings += [(start - end, abs(at - middle), at) for at in options if start < at < end]
         if not halvings:
             break
@@ -154,6 +153,7 @@ def _cuts_passed(cuts: list[int]) -> Column:
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(keys, passed + stride - 1) <= F.col("key"), stride).otherwise(0)
+        further = passed + stride
+        return F.when(F.get(keys, further - 1) <= F.col("key"), further).otherwise(passed)
 
     return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)

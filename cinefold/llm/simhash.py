@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.llm.batches import of_text
-from cinefold.llm.corpus import DOCUMENT_KEY, document_id, document_key, keyed_rows
-from cinefold.llm.hamming import ALL_BITS, BITS, ball, bit_distance, each_mask, segment_masks, signed
+from cinefold.llm.corpus import DOCUMENT_KEY, document_id, document_key, keyed_rows, settle
+from cinefold.llm.hamming import (
+    ALL_BITS,
+    BITS,
+    ball,
+    bit_distance,
+    each_mask,
+    segment_masks,
+    signed,
+)
 from cinefold.llm.words import Words, offsets_of
 from cinefold.operators.graph import connected_components
 from cinefold.operators.joins import lookup, union_all
-from cinefold.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -139,10 +146,10 @@ def _with_groups(docs: DataFrame, shingle_words: int, max_bit_distance: int) ->
     simhash = of_text(
         docs.sparkSession, lambda texts: {"bits": simhashes(texts, shingle_words)}, "bits long"
     )
-    rows = materialize(
+    rows = settle(
         docs.select(*document_key(), document_id(), simhash["bits"].alias("fingerprint"))
     )
-    fingerprints = materialize(rows.select("fingerprint").distinct())
+    fingerprints = settle(rows.select("fingerprint").distinct())
     groups = connected_components(close_pairs(fingerprints, max_bit_distance))
     grouped = lookup(rows, groups.toDF("fingerprint", "group"), "fingerprint", "left")
     return grouped.withColumn("group", F.coalesce("group", "fingerprint"))

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import let
 from cinefold.llm.batches import Columns, map_batches, valid_text
-from cinefold.llm.corpus import DOCUMENT_KEY, document_key, id_from_key
+from cinefold.llm.corpus import DOCUMENT_KEY, document_key, id_from_key, settle
 from cinefold.llm.lempel_ziv import long_factors
 from cinefold.llm.words import Words, gram_hashes, mix, range_hashes
 from cinefold.operators.joins import lookup, union_all
-from cinefold.storage.scratch import materialize
 
 MIN_WORDS = 50
 
@@ -102,16 +101,16 @@ def _with_earliest(stretches: DataFrame, keys: list[str]) -> DataFrame:
 
 def _needed_blocks(texts: DataFrame, window: int, max_rivals: int) -> DataFrame:
     """Each document's key with every `source` stretch that it has to be parsed against."""
-    blocks = materialize(map_batches(texts, lambda batch: _blocks(batch, window), _BLOCKS))
+    blocks = settle(map_batches(texts, lambda batch: _blocks(batch, window), _BLOCKS))
     reach = blocks.groupBy("anchor").agg((F.min("place") < F.max("place")).alias("shared"))
-    shared = materialize(lookup(blocks, reach.where("shared").select("anchor"), "anchor"))
-    shared = materialize(_with_earliest(shared, ["anchor", "digest"]).drop("digest"))
+    shared = settle(lookup(blocks, reach.where("shared").select("anchor"), "anchor"))
+    shared = settle(_with_earliest(shared, ["anchor", "digest"]).drop("digest"))
     is_later = F.col("source.place") < F.col("place")
 
     # A block that an earlier document has whole needs no other. A new one may still share parts.
     new = shared.where(~is_later).drop("source")
     crowds = new.groupBy("anchor").count().where(F.col("count") > 1)
-    new = materialize(lookup(new, crowds, "anchor"))
+    new = settle(lookup(new, crowds, "anchor"))
     few = new.where(F.col("count") <= max_rivals)
     rivals = few.join(few.select("anchor", F.struct(*_STRETCH).alias("source")), "anchor")
     windows = _windows(new.where(F.col("count") > max_rivals), texts, window)

@@ -49,7 +49,8 @@ def test_verbatim_edited_and_partial_copies(strained):
         *((100 + n, f"{prose(100 + n, 5)} {item}") for n in range(300)),
     ]
     leaks = find_leaks(documents(strained, rows), benchmark(strained)).collect()
-    expected = [(1, 1), (2, 1), (3, 2), (4, 2), (5, None), (5, 1), *((100 + n, 1) for n in range(300))]
+    expected = [(1, 1), (2, 1), (3, 2), (4, 2), (5, None), (5, 1)]
+    expected += [(100 + n, 1) for n in range(300)]
     assert sorted(map(str, expected)) == sorted(str(tuple(leak[:2])) for leak in leaks)
     assert [leak[2:] for leak in leaks if leak.doc_id == 1] == [(80, 1.0, 500, 540)]
 

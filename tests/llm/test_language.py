@@ -52,7 +52,8 @@ def test_staying_in_a_language_is_learned(tagger):
 
 
 def test_switches_are_found_in_code_points(spark, tagger):
-    parts = [(name, prose(500 + size, size, name)) for name, size in (("de", 9), ("ru", 30), ("en", 11))]
+    sizes = {"de": 9, "ru": 30, "en": 11}
+    parts = [(name, prose(500 + size, size, name)) for name, size in sizes.items()]
     text = "🎬 " + " — ".join(part for _, part in parts) + "."
     [row] = identify_languages(documents(spark, [(1, text)]), tagger).collect()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts

@@ -43,7 +43,8 @@ def by_all_pairs(rows, likeness: LineLikeness = LineLikeness()) -> list[dict]:
         return id_order(row[0]), signed(xxhash.xxh64_intdigest((row[1] or "").encode(), 42))
 
     lines = {row: [] if row[1] is None else row[1].split("\n") for row in sorted(rows, key=order)}
-    groups = components({normalised(line) for some in lines.values() for line in some} - {()}, linked)
+    distinct = {normalised(line) for some in lines.values() for line in some}
+    groups = components(distinct - {()}, linked)
     seen, results = set(), {}
     for (doc_id, text), own in lines.items():
         kept = []

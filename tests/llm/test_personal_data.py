@@ -57,7 +57,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
-PARTS = ["a", "_", "@", "a@b.c", ".", " ", "-", "+1", "(", "1.2", "256", "007", "4111", "1111 ", "é"]
+PARTS = [*"a_@. -(é", "a@b.c", "+1", "1.2", "256", "007", "4111", "1111 "]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -103,7 +103,8 @@ def test_long_runs_take_linear_time():
 
 def test_awkward_rows(spark):
     rows = [*awkward_rows(), *((n, f"see {text}!") for n, (_, text) in enumerate(DISGUISES))]
-    masked = awkward_rows() + [(n, f"see [{kind.upper()}]!") for n, (kind, _) in enumerate(DISGUISES)]
+    masked = [(n, f"see [{kind.upper()}]!") for n, (kind, _) in enumerate(DISGUISES)]
+    masked += awkward_rows()
     found = find_personal_data(documents(spark, rows))
     assert_same_rows(found.drop("spans"), [{"doc_id": n, "text": text} for n, text in masked])
     assert find_personal_data(documents(spark, [])).collect() == []
@@ -115,7 +116,7 @@ def test_report_on_the_sample(spark, sample_dir):
         written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = {f"n_{kind}": [span[0] for span in spans].count(kind) for kind in PLAIN_PATTERNS}
         digest = hashlib.sha256(written.encode()).hexdigest()
-        return {"doc_id": doc_id, "base_sha256": digest, "spans": written, "n_disguised": 0} | counts
+        return dict(counts, doc_id=doc_id, base_sha256=digest, spans=written, n_disguised=0)
 
     expected = [report(*row) for row in sample_rows(sample_dir)]
     assert_same_rows(personal_data_report(spark, sample_dir), expected)

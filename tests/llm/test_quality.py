@@ -77,6 +77,7 @@ def test_no_rows(spark):
 
 def test_levels_of_web_addresses(spark):
     urls = ["https://News.example.org/de/12?x=1", "http://example.org/top", "not a url", None]
-    levels = documents(spark, enumerate(urls)).orderBy("doc_id").select(host_and_path(F.col("text")))
+    pages = documents(spark, enumerate(urls)).orderBy("doc_id")
+    levels = pages.select(host_and_path(F.col("text")))
     expected = [("news.example.org", "de"), ("example.org", ""), (None, None), (None, None)]
     assert list(map(tuple, levels.collect())) == expected

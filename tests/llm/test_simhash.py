@@ -24,8 +24,8 @@ from tests.llm.corpora import (
 
 def plain_simhash(text: str | None) -> int:
     words = (text or "").encode().lower().split()
-    starts = range(max(len(words) - 2, bool(words)))
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[i : i + 3]), 42) for i in starts], "u8")
+    shingles = (b" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words))))
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], "u8")
     return sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> bit & 1) > len(hashes))
 
 
