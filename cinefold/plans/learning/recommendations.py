@@ -1,90 +1,87 @@
 """Recommending films by the people behind the films that a client has viewed.
 
-A film is described by its leads: its most credited actor, director and writer. Every lead is a
-shelf that holds their films, and one more shelf holds all films. A client's pull towards a shelf
-grows with the square of the number of its films they viewed. A film's weight on a shelf is its
-share of that shelf's viewers. The score of a film is its best product of the two.
+This is a nearest-neighbour model. Each film's whole cast is folded into a vector of fixed width:
+the films to which its people lead most strongly, where a person leads to each of their films by
+that film's share of their viewers. A client's score for a film comes from the vectors of all films
+that they viewed. So the work is linear in the credits and in the views, and a huge cast is never
+joined to a huge audience.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.functions.credits import cleaned_role
-from cinefold.model import ROLES
-from cinefold.operators.joins import lookup, union_all
-from cinefold.operators.ordering import number_rows, top_k
-from cinefold.plans.documents.movies import named_credits
+from cinefold.model import CREDITS
+from cinefold.operators.joins import lookup
+from cinefold.operators.ordering import enumerate_rows, top_k
 from cinefold.storage.scratch import materialize
 
-# Every client's pull towards the shelf of all films, whose `shelf` is null.
-_PULL_OF_POPULARITY = 8.0
-_FIRST_BAND = 16
+NEIGHBOURS = 20
 
+# A film scores at least its share of all viewers times this, whatever the client has seen.
+_PULL_OF_POPULARITY = 32.0
 
-def _band(place: Column) -> Column:
-    """Cuts a shelf into stretches that double in length, so any depth takes few join keys."""
-    return F.ceil(F.log2(F.greatest(place / _FIRST_BAND, F.lit(1.0))))
+# Shares are summed as whole numbers, so that ties do not depend on the order of the rows.
+_SHARE_UNITS = 10**9
 
 
-def _leads(catalog: Catalog) -> DataFrame:
-    """Each `film_id` with the person, as `shelf`, who has the most credits in each of its roles."""
-    credits = named_credits(catalog).select(
-        "film_id", "person_id", cleaned_role(F.col("role")).alias("role")
+def _most_appealing() -> list[Column | str]:
+    return [F.desc("appeal"), "film_id"]
+
+
+def _with_appeal(catalog: Catalog, views: DataFrame) -> DataFrame:
+    """Each `film_id` with its `appeal`, which is one more than its number of viewers."""
+    films = catalog.films().join(views.groupBy("film_id").count(), "film_id", "left")
+    return films.select("film_id", (F.coalesce("count", F.lit(0)) + 1).alias("appeal"))
+
+
+def _neighbours(catalog: Catalog, films: DataFrame, width: int) -> DataFrame:
+    """The vector of each viewed `film_id`: up to `width` rows of `neighbour` and `weight`."""
+    credits = materialize(lookup(catalog.pairs(CREDITS), films, "film_id"))
+    totals = credits.groupBy("person_id").agg(F.sum("appeal").alias("total"))
+    best_known = top_k(credits, ["person_id"], _most_appealing(), width + 1)
+    offers = lookup(best_known, totals, "person_id").select(
+        "person_id",
+        F.col("film_id").alias("neighbour"),
+        F.expr(f"appeal * {_SHARE_UNITS} div total").alias("share"),
     )
-    credits = credits.where(F.col("role").isin(*ROLES))
-    renown = credits.groupBy("person_id").agg(F.count("*").alias("credits"))
-    lead = F.max(F.struct("credits", "person_id"))["person_id"].alias("shelf")
-    return (
-        lookup(credits, renown, "person_id")
-        .groupBy("film_id", "role")
-        .agg(lead)
-        .drop("role")
-        .distinct()
+    reached = lookup(credits.where(F.col("appeal") > 1), offers, "person_id")
+    weights = (
+        reached.where(F.col("neighbour") != F.col("film_id"))
+        .groupBy("film_id", "neighbour")
+        .agg(F.sum("share").alias("weight"))
     )
+    return top_k(weights, ["film_id"], [F.desc("weight"), "neighbour"], width).drop("rank")
 
 
-def _shelves(catalog: Catalog, views: DataFrame) -> DataFrame:
-    """Each `shelf` with its films, their `weight`, and their `place` from the heaviest down."""
-    viewers = views.groupBy("film_id").agg(F.count("*").alias("viewers"))
-    films = catalog.films().join(viewers, "film_id", "left")
-    films = films.select("film_id", (F.coalesce("viewers", F.lit(0)) + 1).alias("appeal"))
-    shelved = materialize(union_all([lookup(_leads(catalog), films, "film_id"), films]))
-    totals = shelved.groupBy("shelf").agg(F.sum("appeal").alias("total"))
-    placed = number_rows(shelved, ["shelf"], [F.desc("appeal"), "film_id"], "place")
-    weight = (F.col("appeal") / F.col("total")).alias("weight")
-    return materialize(lookup(placed, totals, "shelf").select("shelf", "film_id", "place", weight))
+def _popular_offers(films: DataFrame, activity: DataFrame, best: int) -> DataFrame:
+    """A client who has seen n films finds the best unseen ones among the first n + `best`."""
+    chart, _ = enumerate_rows(films, _most_appealing(), "place")
+    all_appeal = films.select(F.sum("appeal")).first()[0] or 1
+    places = F.explode(F.sequence(F.lit(1), F.col("seen") + best)).alias("place")
+    return lookup(activity.select("client_id", places), chart, "place").select(
+        "client_id", "film_id", (_PULL_OF_POPULARITY * F.col("appeal") / all_appeal).alias("score")
+    )
 
 
-def recommend(views: DataFrame, catalog: Catalog, best: int) -> DataFrame:
+def recommend(views: DataFrame, catalog: Catalog, best: int, width: int = NEIGHBOURS) -> DataFrame:
     """The `best` unseen films of each client in `views`, which has each client and film once.
 
-    A client who has seen n films of a shelf finds that shelf's best unseen ones within its first
-    n + `best` places. Reading that deep gives exactly the top scores of all films.
+    A film's score is its mean weight in the vectors of the viewed films, times the number of those
+    that lead to it, because agreement among several is what shows a taste.
     """
-    shelves = _shelves(catalog, views)
-    tastes = (
-        lookup(views, shelves, "film_id")
-        .groupBy("client_id", "shelf")
-        .agg(F.count("*").alias("seen"))
-    )
-    activity = views.groupBy("client_id").agg(F.count("*").alias("all_seen"))
-    seen = F.col("seen")
-    pull = F.when(F.col("shelf").isNull(), _PULL_OF_POPULARITY).otherwise(
-        seen / F.col("all_seen") * seen
-    )
-    wanted = lookup(tastes, activity, "client_id").select(
-        "client_id",
-        "shelf",
-        pull.alias("pull"),
-        (seen + best).alias("depth"),
-        F.explode(F.sequence(F.lit(0), _band(seen + best))).alias("band"),
+    films = materialize(_with_appeal(catalog, views))
+    activity = views.groupBy("client_id").agg(F.count("*").alias("seen"))
+    support = (
+        lookup(views, _neighbours(catalog, films, width), "film_id")
+        .groupBy("client_id", "neighbour")
+        .agg((F.sum("weight") / _SHARE_UNITS * F.count("*")).alias("support"))
     )
-    banded = shelves.withColumn("band", _band(F.col("place")))
-    offers = lookup(wanted, banded, ["shelf", "band"], also=F.col("place") <= F.col("depth"))
-    scores = offers.groupBy("client_id", "film_id").agg(
-        F.max(F.col("pull") * F.col("weight")).alias("score")
+    by_taste = lookup(support, activity, "client_id").select(
+        "client_id", "neighbour", F.col("support") / F.col("seen")
     )
+    offers = _popular_offers(films, activity, best).union(by_taste)
+    scores = offers.groupBy("client_id", "film_id").agg(F.max("score").alias("score"))
     unseen = scores.join(views, ["client_id", "film_id"], "left_anti")
     ranked = top_k(unseen, ["client_id"], [F.desc("score"), "film_id"], best)
     return ranked.select("client_id", "rank", "film_id", "score")

@@ -1,8 +1,8 @@
 """Finding themes in film descriptions, by clustering their TF-IDF vectors by angle.
 
 K-means easily gets stuck with two themes in one cluster and one theme in two. It is therefore asked
-for several clusters per theme, and the closest clusters are merged afterwards. The model's size is
-the vocabulary times the number of clusters, whatever the number of films.
+for several clusters per theme, and the closest clusters are merged afterwards. The vocabulary is a
+table of any size. Its words are hashed into vectors of fixed width, which bounds the clusters.
 """
 
 import json
@@ -12,66 +12,85 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinefold.functions.arrays import constant, or_empty
 from cinefold.functions.text import words
+from cinefold.operators.joins import lookup
+from cinefold.operators.ordering import top_k
 from cinefold.storage.location import Location
 from cinefold.storage.scratch import materialize
 
-VOCABULARY_SIZE = 20_000
+VECTOR_WIDTH = 2**15
 LABEL_WORDS = 8
 
 _MIN_SPARE_CLUSTERS = 12
 _PASSES = 10
 
+# A small catalogue gets fewer themes than were asked for, so that they have this many films each.
+_MIN_THEME_FILMS = 10
+
 # A telling word is in more than one text, and in fewer texts than two average themes have.
 _MIN_FILMS = 2
 _MAX_THEMES = 2
 
-_THEME_FIELDS = "theme int, theme_words array<string>"
+_TAGS = "film_id string, theme int, theme_words array<string>, known_words int"
+
+
+def _occurrences(films: DataFrame) -> DataFrame:
+    return films.select(
+        F.col("id").alias("film_id"), F.explode(words(F.col("description"))).alias("word")
+    )
 
 
-def _worded(films: DataFrame) -> DataFrame:
-    return films.select(F.col("id").alias("film_id"), words(F.col("description")).alias("words"))
+def _telling_words(films: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each `film_id` with those of its `words` that the vocabulary has, if there are any."""
+    known = lookup(_occurrences(films), vocabulary, "word", "left_semi")
+    return known.groupBy("film_id").agg(F.collect_list("word").alias("words"))
 
 
-def _known_words() -> Column:
-    return F.size(F.unwrap_udt("counts")["indices"])
+def _theme(of_cluster: list[int]) -> Column:
+    return F.get(constant(of_cluster, "array<int>"), F.col("prediction")).alias("theme")
 
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """The steps from words to a cluster, and for each cluster its `theme` and `theme_words`."""
+    """The telling words, the steps from them to a cluster, and the themes with their labels."""
 
+    vocabulary: DataFrame
     pipeline: PipelineModel
-    themes: list[dict]
+    theme_of_cluster: list[int]
+    labels: list[list[str]]
 
     def save(self, folder: Location) -> None:
+        self.vocabulary.write.parquet((folder / "vocabulary").uri)
         self.pipeline.save((folder / "pipeline").uri)
-        (folder / "themes.json").create(json.dumps(self.themes).encode())
+        (folder / "themes.json").create(json.dumps([self.theme_of_cluster, self.labels]).encode())
 
     @classmethod
     def load(cls, folder: Location) -> "ThemeModel":
-        themes = json.loads((folder / "themes.json").read_bytes())
-        return cls(PipelineModel.load((folder / "pipeline").uri), themes)
+        return cls(
+            folder.spark.read.parquet((folder / "vocabulary").uri),
+            PipelineModel.load((folder / "pipeline").uri),
+            *json.loads((folder / "themes.json").read_bytes()),
+        )
 
     def tag(self, films: DataFrame) -> DataFrame:
         """`theme`, `theme_words` and `known_words` of each film with a word the model knows."""
-        counter, weights, clusters = self.pipeline.stages
-        counted = counter.transform(_worded(films)).where(_known_words() > 0)
-        theme = F.get(constant(self.themes, f"array<struct<{_THEME_FIELDS}>>"), F.col("prediction"))
-        placed = clusters.transform(weights.transform(counted)).withColumn("found", theme)
-        return placed.select("film_id", "found.*", _known_words().alias("known_words"))
+        theme = _theme(self.theme_of_cluster)
+        return self.pipeline.transform(_telling_words(films, self.vocabulary)).select(
+            "film_id",
+            theme,
+            F.get(constant(self.labels, "array<array<string>>"), theme).alias("theme_words"),
+            F.size(F.array_distinct("words")).alias("known_words"),
+        )
 
 
-def _merge_clusters(
-    centres: np.ndarray, sizes: list[int], themes: int
-) -> list[tuple[list[int], np.ndarray]]:
-    """Merge clusters, always the two that lose least by it, into `themes` groups with a centre."""
+def _merge_clusters(centres: np.ndarray, sizes: list[int], themes: int) -> list[int]:
+    """The theme of each cluster, after merging always the two that lose least by it."""
     sums = centres * np.array(sizes[: len(centres)])[:, None]
     products = sums @ sums.T
     groups = [[cluster] for cluster in range(len(sums))]
@@ -85,44 +104,54 @@ def _merge_clusters(
         products[kept] += products[absorbed]
         products[:, kept] += products[:, absorbed]
         products = np.delete(np.delete(products, absorbed, axis=0), absorbed, axis=1)
-    return [(group, sums[group].sum(axis=0)) for group in groups]
+    theme_of = {cluster: theme for theme, group in enumerate(groups) for cluster in group}
+    return [theme_of[cluster] for cluster in range(len(centres))]
+
+
+def _labels(themed: DataFrame, vocabulary: DataFrame, themes: int) -> list[list[str]]:
+    """Each theme's words with the greatest product of frequency in the theme and rarity."""
+    counts = themed.withColumn("word", F.explode("words")).groupBy("theme", "word").count()
+    order = [F.desc(F.col("count") * F.col("rarity")), "word"]
+    heaviest = top_k(lookup(counts, vocabulary, "word"), ["theme"], order, LABEL_WORDS)
+    labels: list[list[str]] = [[] for _ in range(themes)]
+    for theme, _, word in sorted(heaviest.select("theme", "rank", "word").collect()):
+        labels[theme].append(word)
+    return labels
 
 
 def learn_themes(films: DataFrame, themes: int) -> ThemeModel | None:
-    """Fit up to `themes` themes to all descriptions, or return None if they share no word."""
-    texts = materialize(_worded(films.where(F.col("description") != "")))
-    most_films = math.ceil(texts.count() * min(1, _MAX_THEMES / themes)) - 1
-    if most_films < _MIN_FILMS:
-        return None
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        minDF=_MIN_FILMS,
-        maxDF=most_films,
-        vocabSize=VOCABULARY_SIZE,
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    """Fit up to `themes` themes to all descriptions, or return None if none has a telling word."""
+    described = films.where(F.col("description") != "").count()
+    themes = max(min(themes, described // _MIN_THEME_FILMS), 1)
+    most_films = max(math.ceil(described * min(1, _MAX_THEMES / themes)) - (themes > 1), _MIN_FILMS)
+    distinct_words = F.explode(F.array_distinct(words(F.col("description")))).alias("word")
+    vocabulary = materialize(
+        films.select(distinct_words)
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(_MIN_FILMS, most_films))
+        .select("word", F.log((described + 1) / F.col("count")).alias("rarity"))
+    )
+    if vocabulary.isEmpty():
         return None
 
-    counted = materialize(counter.transform(texts).drop("words")).where(_known_words() > 0)
-    weights = IDF(inputCol="counts", outputCol="features").fit(counted)
+    texts = materialize(_telling_words(films, vocabulary))
+    hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=VECTOR_WIDTH)
+    # Counting one more, empty text keeps a word that all the others have from weighing nothing.
+    one_more = texts.union(texts.limit(1).withColumn("words", F.array()))
+    weights = IDF(inputCol="counts", outputCol="features").fit(hasher.transform(one_more))
     cluster_count = themes + max(themes, _MIN_SPARE_CLUSTERS)
     k_means = KMeans(k=cluster_count, maxIter=_PASSES, distanceMeasure="cosine", seed=0)
     # The starting points are drawn by row position, so a fixed order makes runs repeatable.
-    in_fixed_order = counted.repartition("film_id").sortWithinPartitions("film_id")
-    clusters = k_means.fit(weights.transform(in_fixed_order))
+    in_fixed_order = texts.repartition("film_id").sortWithinPartitions("film_id")
+    clusters = k_means.fit(weights.transform(hasher.transform(in_fixed_order)))
 
-    of_cluster = {}
-    merged = _merge_clusters(
+    pipeline = PipelineModel([hasher, weights, clusters])
+    theme_of_cluster = _merge_clusters(
         np.array(clusters.clusterCenters()), clusters.summary.clusterSizes, themes
     )
-    for theme, (group, centre) in enumerate(merged):
-        heaviest = np.lexsort((vocabulary, -centre.round(9)))[:LABEL_WORDS]
-        label = [vocabulary[word] for word in heaviest if centre[word] > 0]
-        of_cluster |= dict.fromkeys(group, {"theme": theme, "theme_words": label})
-    in_order = [of_cluster[cluster] for cluster in sorted(of_cluster)]
-    return ThemeModel(PipelineModel([counter, weights, clusters]), in_order)
+    themed = pipeline.transform(texts).select(_theme(theme_of_cluster), "words")
+    return ThemeModel(vocabulary, pipeline, theme_of_cluster, _labels(themed, vocabulary, themes))
 
 
 def tag_films(films: DataFrame, model: ThemeModel | None) -> DataFrame:
@@ -130,5 +159,5 @@ def tag_films(films: DataFrame, model: ThemeModel | None) -> DataFrame:
     tagged = films.select(F.col("id").alias("film_id"))
     if model:
         tagged = tagged.join(model.tag(films), "film_id", "left")
-    tagged = tagged.to(StructType.fromDDL(f"film_id string, {_THEME_FIELDS}, known_words int"))
+    tagged = tagged.to(StructType.fromDDL(_TAGS))
     return tagged.withColumn("theme_words", or_empty("theme_words")).fillna({"known_words": 0})

@@ -150,18 +150,24 @@ def test_recommendations_are_the_top_scores_of_all_films(strained, awkward_dir,
     early, _ = views_by_client(awkward_dir)
     films = {row["id"] for row in sql_rows(awkward_dir, "FROM film_work")}
     appeal = Counter(key for seen in [films, *early.values()] for key in seen)
-    shelves = defaultdict(set, {None: films})
-    for row in sql_rows(awkward_dir, spec("film_leads")):
-        shelves[row["person_id"]].add(row["film_id"])
+    films_of = defaultdict(set)
+    known_credits = "FROM person_film_work WHERE person_id IN (SELECT id FROM person)"
+    for row in sql_rows(awkward_dir, known_credits):
+        films_of[row["person_id"]] |= {row["film_work_id"]} & films
+
+    def heaviest(weights: dict, count: int) -> dict:
+        return dict(sorted(weights.items(), key=lambda entry: (-entry[1], entry[0]))[:count])
+
+    weights = defaultdict(Counter)
+    for own in films_of.values():
+        for other, viewers in heaviest({key: appeal[key] for key in own}, 21).items():
+            for key in own - {other}:
+                weights[key][other] += viewers * 10**9 // sum(map(appeal.get, own))
+    vectors = {key: heaviest(weights[key], 20) for key in films}
 
     def score(seen: set, key: str) -> float:
-        return max(
-            (8 if owner is None else len(seen & shelf) ** 2 / len(seen))
-            * appeal[key]
-            / sum(map(appeal.get, shelf))
-            for owner, shelf in shelves.items()
-            if key in shelf
-        )
+        leads = [vectors[viewed][key] / 10**9 for viewed in seen if key in vectors[viewed]]
+        return max(sum(leads) * len(leads) / len(seen), 32 * appeal[key] / appeal.total())
 
     expected = [
         {"client_id": client, "rank": rank, "score": value}
@@ -201,6 +207,16 @@ def test_planted_themes_are_found_and_the_saved_model_finds_them_again(spark, tm
     assert_same_rows(tag_films(read_table(spark, data_dir, "film_work"), saved), result)
 
 
+@pytest.mark.parametrize(("pairs", "shared_words"), [(1, 3), (15, 4), (260, 100)])
+def test_every_film_with_a_shared_word_gets_a_theme(spark, tmp_path, pairs, shared_words):
+    films = [
+        {"id": film(n), "description": " ".join(f"w{n // 2}x{k}" for k in range(shared_words))}
+        for n in range(2 * pairs)
+    ]
+    tagged = jobs.description_topics(spark, write_tables(tmp_path, film_work=films)).dropna()
+    assert [row.known_words for row in tagged.collect()] == [shared_words] * len(films)
+
+
 def test_themes_line_up_with_the_genres_they_never_saw(spark, sample_dir):
     genres = genres_by_film(sample_dir)
     by_theme = defaultdict(Counter)
