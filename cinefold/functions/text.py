@@ -47,5 +47,20 @@ def search_terms(query: Column) -> Column:
 
 
 def one_edit_apart(first: Column, second: Column) -> Column:
-    """Whether inserting, deleting or replacing exactly one character makes the texts equal."""
-    return F.levenshtein(first, second, 1) == 1
+    """Whether inserting, deleting or replacing exactly one character makes the texts equal.
+
+    The first difference is found by binary search, because `levenshtein` takes quadratic time.
+    """
+    lengths = F.length(first), F.length(second)
+
+    def advance(equal: Column, power: Column) -> Column:
+        more = equal + F.pow(2, power).cast("int")
+        still_equal = (more <= F.least(*lengths)) & second.startswith(F.left(first, more))
+        return F.when(still_equal, more).otherwise(equal)
+
+    def same_rest(equal: Column) -> Column:
+        return second.endswith(F.right(first, F.greatest(*lengths) - equal - 1))
+
+    powers = F.sequence(F.log2(lengths[0] + 1).cast("int"), F.lit(0))
+    comparable = (first != second) & (F.abs(lengths[0] - lengths[1]) <= 1)
+    return comparable & F.aggregate(powers, F.lit(0), advance, same_rest)

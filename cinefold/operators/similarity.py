@@ -4,33 +4,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.text import one_edit_apart
-from cinefold.operators.joins import lookup
+from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.ordering import number_rows
 from cinefold.storage.scratch import materialize
 
 # Keeps rounding in a bound from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+_SEGMENTS = 64
+
+
+def _segments(parts: DataFrame) -> DataFrame:
+    """Cut each `part` into segments, and file each segment under all that surrounds it.
+
+    A part is cut as if it had `length` characters. If it has one more, that goes to the segment.
+    """
+    count = f"least(length, {_SEGMENTS})"
+    cuts = parts.withColumn("segment", F.expr(f"explode(sequence(0L, {count} - 1))")).selectExpr(
+        "*",
+        f"int(segment * length div {count}) AS before",
+        f"int(length - (segment + 1) * length div {count}) AS after",
+    )
+    return cuts.selectExpr(
+        "hash",
+        "xxhash64(file, segment, left(part, before), right(part, after)) AS file",
+        "substring(part, before + 1, length(part) - before - after) AS part",
+        "length - before - after AS length",
+    )
+
 
 def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     """All pairs of rows, as structs `a` and `b` in order of `text`, that are one edit apart.
 
-    `text` must be unique and not empty. Two texts are one edit apart exactly if dropping the same
-    place from both, or one character from the longer, makes them equal. Each text is therefore
-    filed under its hash and under the hash of each shortening. A file cannot outgrow the text
-    length times the alphabet, however many rows there are, and only hashes are shuffled.
+    `text` must be unique and not empty. Two texts are one edit apart only if they agree outside
+    one place of the shorter, so each text is filed under what surrounds each of its places. A long
+    text is filed by segments first, and only the segments that share a file are cut further. The
+    work is thus linear in a text's length, and the alphabet bounds the size of the final files.
     """
-    value, place = F.col(text), F.col("place")
-    shortened = F.when(place == 0, value).otherwise(F.overlay(value, F.lit(""), place, 1))
-    places = rows.select(text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"))
-    filed = places.select(
-        F.xxhash64(shortened).alias("file"), "place", F.xxhash64(text).alias("hash")
-    )
+    lengths = F.explode(F.array(F.length(text), F.length(text) - 1)).alias("length")
+    parts = rows.select(F.xxhash64(text).alias("hash"), F.col(text).alias("part"), lengths)
+    parts = parts.where(F.col("length") > 0).withColumn("file", F.col("length").cast("long"))
+    is_long, short_parts = F.col("length") > _SEGMENTS, []
+    while True:
+        short_parts.append(parts.where(~is_long))
+        if parts.where(is_long).isEmpty():
+            break
+        segments = _segments(parts.where(is_long))
+        shared = segments.groupBy("file").count().where(F.col("count") > 1)
+        parts = materialize(lookup(segments, shared, "file", "left_semi"))
 
-    others = filed.toDF("file", "other_place", "other_hash")
-    replaced = (place == F.col("other_place")) & (F.col("hash") < F.col("other_hash"))
-    inserted = (place == 0) & (F.col("other_place") > 0)
-    candidates = filed.join(others, "file").where(replaced | inserted).select("hash", "other_hash")
+    filed = _segments(union_all(short_parts)).select("file", "part", "hash")
+    others = filed.toDF("file", "other_part", "other_hash")
+    replaced = (F.length("other_part") == 1) & (F.col("hash") < F.col("other_hash"))
+    inserted = (F.length("other_part") == 2) & F.col("other_part").contains(F.col("part"))
+    meetings = filed.where(F.length("part") == 1).join(others, "file")
+    candidates = meetings.where(replaced | inserted).select("hash", "other_hash")
 
     by_hash = rows.select(F.xxhash64(text), F.struct(text, *(c for c in rows.columns if c != text)))
     pairs = candidates.distinct().join(by_hash.toDF("hash", "x"), "hash")
