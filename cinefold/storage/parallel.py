@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,3 +24,14 @@ def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iter
             for item in items
         ]
     return [future.result() for future in running]
+
+
+def once[R](action: Callable[..., R]) -> Callable[..., R]:
+    """Cache an action by its arguments. Threads that ask at the same time share one run."""
+    cached, locks = cache(action), {}
+
+    def run(*arguments) -> R:
+        with locks.setdefault(arguments, Lock()):
+            return cached(*arguments)
+
+    return run

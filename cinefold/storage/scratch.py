@@ -35,19 +35,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, output_dir) if output_dir else shared_folder(spark).fresh("output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read that table.
 
     This cuts the lineage and fixes any random or order-dependent value. Unlike a checkpoint, the
     table also tells Catalyst its true size and lets later steps read only the columns they need.
-    It is removed when the application ends, or earlier inside `scratch_scope`.
+    It is removed when the application ends, or earlier inside `scratch_scope`. Columns by which it
+    is partitioned come last.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark))
     scope = _scope.get()
     if scope is not None:
         scope.append(folder)
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
     if scope is None:
         folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.uri)

@@ -2,7 +2,8 @@
 
 Every write goes to a new folder. A commit then adds one small record that lists the folders of
 each table, so readers see all of a commit or none of it and a failed job harms nothing. An upsert
-writes only the changed rows; reading hides the rows they supersede with one anti-join.
+writes only the changed rows; reading hides the rows they supersede with one anti-join, until the
+upserts amount to a good share of the table and it is rewritten without them.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cinefold.operators.joins import lookup
+from cinefold.operators.joins import lookup, union_all
 from cinefold.storage.journal import Journal
 from cinefold.storage.location import Location
 from cinefold.storage.parallel import in_parallel
@@ -25,6 +26,10 @@ log = logging.getLogger(__name__)
 VERSION = "_version"
 MAX_FOLDERS = 24
 
+# A table is rewritten once this many upserts have added this share of its bytes.
+COMPACT_AFTER_UPSERTS = 8
+COMPACT_AT_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Aside:
@@ -72,13 +77,14 @@ class _Files:
     """What a commit record says about a table.
 
     `rows` lists the folders of its rows. `superseding` lists the folders whose keys hide the rows
-    of earlier versions.
+    of earlier versions. `newest` lists those folders of `rows` that no upsert has followed.
     """
 
     columns: list[dict]
     key: list[str]
     rows: list[str]
     superseding: list[str]
+    newest: Sequence[str] = ()
 
     def fields(self, names: Sequence[str] | None = None) -> list[StructField]:
         fields = map(StructField.fromJson, self.columns)
@@ -89,7 +95,12 @@ class _Files:
             return replace(self, superseding=[])
         rows = old.rows + self.rows
         superseding = old.superseding + self.superseding
-        return _Files(self.columns, self.key or old.key, rows, superseding)
+        newest = self.rows if self.superseding else [*old.newest, *self.rows]
+        return _Files(self.columns, self.key or old.key, rows, superseding, newest)
+
+
+def _is_superseded() -> Column:
+    return F.col("_rewritten_in") > F.col(VERSION)
 
 
 class TableStore:
@@ -108,7 +119,7 @@ class TableStore:
         self.version = self._journal.last_number()
         record = self._journal.read(self.version) if self.version else {}
         self._tables = {name: _Files(**files) for name, files in record.get("tables", {}).items()}
-        self.last_batch: int = record.get("last_batch", -1)
+        self.last_batch: str | None = record.get("last_batch")
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -123,8 +134,22 @@ class TableStore:
             return self._scan([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return self._live_rows(self._tables[table])
 
-    def commit(self, *writes: Write, batch: int | None = None) -> None:
-        """Run the writes side by side and publish them together, with a stream's batch number.
+    def read_with(self, table: str, facts: DataFrame, schema: str | None = None) -> DataFrame:
+        """`read_versioned`, left-joined to `facts`, which has at most one row per key of the table.
+
+        The same join hides the superseded rows, so the table is shuffled once at most.
+        """
+        if table not in self:
+            return union_all([self.read_versioned(table, schema), facts.limit(0)])
+        files = self._tables[table]
+        notes = union_all([facts, self._superseding_keys(files)])
+        noted = [F.max(name).alias(name) for name in notes.columns if name not in files.key]
+        notes = notes.groupBy(*files.key).agg(*noted)
+        rows = lookup(self._scan(files.rows, files.fields()), notes, files.key, "left")
+        return rows.where(F.coalesce(~_is_superseded(), F.lit(True))).drop("_rewritten_in")
+
+    def commit(self, *writes: Write, batch: str | None = None) -> None:
+        """Run the writes side by side and publish them together, with the name of a stream's batch.
 
         Threads may commit through one instance at the same time, as long as their keys differ.
         """
@@ -172,7 +197,7 @@ class TableStore:
         }
 
     def _publish(
-        self, writes: Sequence[Write], staged: list[dict[str, _Files]], batch: int | None
+        self, writes: Sequence[Write], staged: list[dict[str, _Files]], batch: str | None
     ) -> None:
         replaced = {
             name for write, new in zip(writes, staged) if isinstance(write, Replace) for name in new
@@ -205,16 +230,28 @@ class TableStore:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*((self._data / f).uri for f in folders))
 
-    def _live_rows(self, files: _Files) -> DataFrame:
-        rows = self._scan(files.rows, files.fields())
-        if not files.superseding:
-            return rows
+    def _superseding_keys(self, files: _Files) -> DataFrame:
         keys = self._scan(files.superseding, files.fields(files.key))
-        keys = keys.withColumnRenamed(VERSION, "_rewritten_in")
-        return lookup(rows, keys, files.key, "left_anti", F.col("_rewritten_in") > F.col(VERSION))
+        return keys.withColumnRenamed(VERSION, "_rewritten_in")
+
+    def _live_rows(self, files: _Files) -> DataFrame:
+        older = [folder for folder in files.rows if folder not in files.newest]
+        if not files.superseding or not older:
+            return self._scan(files.rows, files.fields())
+        rows, keys = self._scan(older, files.fields()), self._superseding_keys(files)
+        newest = self._scan([f for f in files.rows if f in files.newest], files.fields())
+        return lookup(rows, keys, files.key, "left_anti", _is_superseded()).union(newest)
+
+    def _needs_compaction(self, files: _Files) -> bool:
+        if len(files.superseding) < COMPACT_AFTER_UPSERTS:
+            return False
+        sizes = [(self._data / folder).size() for folder in {*files.rows, *files.superseding}]
+        return sum(sizes) >= (1 + COMPACT_AT_SHARE) * max(sizes)
 
     def _with_fewer_folders(self, files: _Files) -> _Files:
-        """Once a table has too many folders, fold the smaller half of them into one."""
+        """Rewrite a much upserted table, or fold the smaller half of too many folders into one."""
+        if self._needs_compaction(files):
+            return _Files(files.columns, files.key, self._save(self._live_rows(files)), [])
         if len(files.rows) > MAX_FOLDERS:
             small, large = self._by_size(files.rows)
             files = replace(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cinefold.storage import store as store_module
 from cinefold.storage.scratch import materialize, scratch_scope, shared_folder
 from cinefold.storage.store import Append, Aside, Replace, Upsert, open_store
+from tests.plans import plan_of
 
 
 @pytest.fixture
@@ -87,6 +88,14 @@ def test_many_small_writes_are_folded_and_can_be_compacted(store, rows, monkeypa
     assert unused and folder not in unused
 
 
+def test_a_long_run_of_upserts_compacts_itself(store, rows):
+    store.commit(Replace("t", rows(a=0, b=0), ["id"]))
+    for step in range(1, store_module.COMPACT_AFTER_UPSERTS + 1):
+        store.commit(Upsert("t", rows(a=step).coalesce(1), ["id"]))
+    assert "Join" not in plan_of(store.read("t"))
+    assert held(store.read_versioned("t")) == [("a", step, step + 1), ("b", 0, 1)]
+
+
 def test_an_unwritten_table_is_an_error_unless_its_schema_is_given(store):
     assert store.read("t", "id string").collect() == []
     with pytest.raises(KeyError):
