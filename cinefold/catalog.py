@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from cinefold.model import CATALOG_SCHEMAS, LABEL_COLUMNS, LinkTable
 from cinefold.operators.joins import lookup
-from cinefold.operators.skew import estimated_bytes
+from cinefold.operators.skew import HotKeys, estimated_bytes, find_hot_keys, fits_broadcast
+from cinefold.storage.parallel import once
 from cinefold.storage.scratch import materialize
 
 # Credits up to this size are few enough for Spark to broadcast the ids they point to.
 _FEW_CREDITS_BYTES = 32 * 2**20
 
+_CREDIT_GROUPINGS = (("film_work_id",), ("person_id", "role"))
+
 
 def _table(name: str) -> property:
     return property(lambda catalog: catalog[name], doc=f"The `{name}` table.")
@@ -37,6 +40,7 @@ class Catalog:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = cache(open_table)
+        self._hot_credits = once(lambda: find_hot_keys(self.person_film_work, *_CREDIT_GROUPINGS))
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Catalog:
@@ -54,6 +58,14 @@ class Catalog:
         """A catalogue with some of the tables exchanged."""
         return Catalog(lambda name: tables[name] if name in tables else self[name])
 
+    def staged(self, tables: Collection[str]) -> Catalog:
+        """This catalogue, for a job that reads the given tables whole and more than once."""
+        return self
+
+    def hot_credits(self, *columns: str) -> HotKeys:
+        """The oversized groups of credits, by film or by person and role. Sought only once."""
+        return self._hot_credits()[_CREDIT_GROUPINGS.index(columns)]
+
     def films(self, *columns: Column | str) -> DataFrame:
         """Film columns keyed by `film_id`, ready to be joined to links."""
         return self.film_work.select(F.col("id").alias("film_id"), *columns)
@@ -88,7 +100,10 @@ class Catalog:
         """A table's rows whose `column` is among `values`, a single column without repeats.
 
         All narrowing goes through here, so a catalogue with a better way to find rows overrides it.
+        Values in a local table become a filter, with which the scan skips files.
         """
+        if values.isLocal():
+            return self[table].where(F.col(column).isin([value for (value,) in values.collect()]))
         if column == "id":
             # No id is hot, and a plain join leaves the rows partitioned for the next join on it.
             return self[table].join(values.toDF(column), column, "left_semi")
@@ -117,15 +132,19 @@ class Catalog:
         return self._with_far_ends(self.for_people(keys), "film_work", "film_work_id")
 
     def _narrowed(self, keys: DataFrame, **key_columns: str) -> Catalog:
+        ids = keys if keys.columns == ["id"] else keys.select("id")
+
         def open_table(name: str) -> DataFrame:
             if name in key_columns:
-                return self.rows_with(name, key_columns[name], keys.select("id"))
+                return self.rows_with(name, key_columns[name], ids)
             return self[name]
 
         return Catalog(open_table)
 
     def _with_far_ends(self, narrowed: Catalog, table: str, end: str) -> Catalog:
         """Write the credits out, so Spark sees how few they are and shuffles no whole table."""
+        if fits_broadcast(self[table]):
+            return narrowed
         credits = materialize(narrowed.person_film_work)
         narrowed = narrowed.with_tables(person_film_work=credits)
         if estimated_bytes(credits) > _FEW_CREDITS_BYTES:

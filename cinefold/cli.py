@@ -64,13 +64,15 @@ def sync(
     lookback: timedelta = timedelta(0),
     receiver: Receiver | None = None,
     writer_roles: tuple[str, ...] = INDEXED_WRITER_ROLES,
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Run the sync once, from a folder of tables or a JDBC URL, and count what it wrote."""
     index = SearchIndex(Location(spark, index_dir))
     state = SyncState(Location(spark, state_dir))
     before = index.store.version
     catalog = _open_source(spark, source)
-    run_sync(catalog, index, state, lookback, receiver, collections_with(writer_roles))
+    collections = collections_with(writer_roles, films_per_part)
+    run_sync(catalog, index, state, lookback, receiver, collections)
     return index.written_after(before).groupBy("index_name").count()
 
 

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.operators.skew import hot_key_test
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
@@ -35,19 +33,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def lookup_hot_apart(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """An inner `lookup` in which the rows of hot keys are not shuffled at all.
-
-    `table` must have one narrow row per key. Its rows for the hot keys, at most `MAX_HOT_KEYS`, are
-    broadcast. That reads `rows` twice, which pays where a hot key is to be expected.
-    """
-    hot = hot_key_test(rows, [on])
-    if hot is None:
-        return lookup(rows, table, on)
-    ordinary = lookup(rows.where(~hot), table, on)
-    return ordinary.union(lookup(rows.where(hot), F.broadcast(table.where(hot)), on))
-
-
 def flag_matches(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
     """Add the boolean `name`: whether the row's key is among `keys`, which must not repeat."""
     columns = [on] if isinstance(on, str) else list(on)

@@ -27,13 +27,14 @@ def latest_per_key(
     return winners.select(*keys, "_winner.*", *totals)
 
 
-def net_changes(changes: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """One change per key with the same effect as all of them.
+def net_changes(changes: DataFrame, keys: Sequence[str] = ("id",), **totals: Column) -> DataFrame:
+    """One change per key with the same effect as all of them, plus any named aggregates.
 
     The result can be netted again with further changes, in any order and with repeats. That is
     what makes the streaming jobs independent of arrival order and batch boundaries.
     """
-    return latest_per_key(changes, keys, ["edited_at", "edit_id"], first_saved=F.min("first_saved"))
+    order = ["edited_at", "edit_id"]
+    return latest_per_key(changes, keys, order, first_saved=F.min("first_saved"), **totals)
 
 
 def saved_rows(table: DataFrame, net: DataFrame) -> DataFrame:

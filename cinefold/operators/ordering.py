@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import constant
 from cinefold.operators.joins import lookup
-from cinefold.operators.skew import hot_key_test
+from cinefold.operators.skew import HotKeys, hot_key_test
 from cinefold.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -179,14 +179,17 @@ def per_group(
     rows: DataFrame,
     keys: Sequence[str],
     steps: Callable[[DataFrame, Groups], DataFrame],
-    sized_like: DataFrame | None = None,
+    sized_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Run `steps` with plain windows on ordinary groups and slice by slice on oversized ones.
 
     `sized_like` is a cheaper table with the same keys and about the same group sizes, such as
-    `rows` before a join. It is only used to find the oversized groups.
+    `rows` before a join. It is only used to find the oversized groups, or else names them.
     """
-    hot = hot_key_test(rows if sized_like is None else sized_like, keys)
+    if isinstance(sized_like, HotKeys):
+        hot = sized_like.test(keys)
+    else:
+        hot = hot_key_test(rows if sized_like is None else sized_like, keys)
     if hot is None:
         return steps(rows, WholeGroups(keys))
     ordinary = steps(rows.where(~hot), WholeGroups(keys))
@@ -198,7 +201,7 @@ def number_rows(
     keys: Sequence[str],
     order: Order,
     name: str,
-    sized_like: DataFrame | None = None,
+    sized_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """`row_number` over groups of any number and size."""
     return per_group(rows, keys, lambda part, groups: groups.number(part, order, name), sized_like)
@@ -210,7 +213,7 @@ def nest(
     value: Column,
     name: str,
     distinct: bool = True,
-    sized_like: DataFrame | None = None,
+    sized_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """One row per group, with the ascending list of its non-null values as `name`."""
     values = rows.select(*keys, value.alias(name))

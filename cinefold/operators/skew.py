@@ -1,6 +1,7 @@
 """Keeping work from piling up in a few tasks."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,24 +24,55 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of oversized groups, or None if there are none.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` by itself."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def group_limit(rows: DataFrame) -> int:
+    """The number of rows above which a group counts as oversized in this session."""
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys of oversized groups."""
+
+    digests: tuple[int, ...] = ()
+
+    def test(self, keys: Sequence[str]) -> Column | None:
+        """A condition that holds where these columns form a hot key, or None if none is hot."""
+        return F.xxhash64(*keys).isin(*self.digests) if self.digests else None
+
+
+def find_hot_keys(rows: DataFrame, *groupings: Sequence[str]) -> list[HotKeys]:
+    """The oversized groups under each of several groupings, from one pass over the key columns.
 
     This decides which way a group is processed, never what comes out. A tiny table is not looked
-    at; of any other, only the key columns are read and a thin sample of them is shuffled. At most
-    `MAX_HOT_KEYS` hashes are fetched, largest group first, so a group that is left out holds under
-    a ten-thousandth of the rows.
+    at; of any other, a thin sample is shuffled. At most `MAX_HOT_KEYS` hashes per grouping are
+    fetched, largest group first, so a group that is left out holds under a ten-thousandth of the
+    rows.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    rows = rows.select(*keys)
-    if estimated_bytes(rows) < limit * _MIN_ROW_BYTES:
-        return None
+    limit = group_limit(rows)
+    if all(estimated_bytes(rows.select(*keys)) < limit * _MIN_ROW_BYTES for keys in groupings):
+        return [HotKeys()] * len(groupings)
     fraction = min(1.0, _SAMPLE_HITS / limit)
-    digest = F.xxhash64(*keys)
-    counts = rows.sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
-    oversized = counts.where(F.col("count") > limit * fraction)
-    hot = oversized.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return digest.isin([row.digest for row in hot]) if hot else None
+    digests = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in groupings)))
+    sample = rows.select(*sorted({key for keys in groupings for key in keys})).sample(fraction, 0)
+    sample = sample.select(digests.alias("grouping", "digest"))
+    counts = sample.groupBy(*sample.columns).count()
+    oversized = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    hot = oversized.limit(MAX_HOT_KEYS * len(groupings)).collect()
+    return [
+        HotKeys(tuple(row.digest for row in hot if row.grouping == number))
+        for number in range(len(groupings))
+    ]
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of oversized groups, or None if there are none."""
+    return find_hot_keys(rows, keys)[0].test(keys)
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:

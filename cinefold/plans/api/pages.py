@@ -12,7 +12,7 @@ from cinefold.storage.scratch import materialize
 PAGE_SIZE = 50
 
 # A page that ends within this many films is found by top-k, which holds them all in one task.
-_TOP_K_REACH = 100_000
+_TOP_K_REACH = 1000
 
 
 def paged_ids(films: DataFrame, page_size: int = PAGE_SIZE) -> tuple[DataFrame, int]:

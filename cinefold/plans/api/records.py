@@ -10,6 +10,7 @@ from cinefold.functions.ratings import published_rating
 from cinefold.functions.text import is_uuid
 from cinefold.operators.joins import union_all
 from cinefold.operators.rules import with_errors
+from cinefold.operators.ordering import nest
 from cinefold.plans.documents.movies import named_credits, named_genre_links, with_credits
 
 # The lists of people in a record, each with the roles that fill it.
@@ -40,8 +41,9 @@ def build_records(
         published_rating(F.col("rating")).alias("rating"),
         "type",
     )
-    by_film = named_genre_links(catalog).groupBy(F.col("film_id").alias("id"))
-    genres = by_film.agg(F.array_sort(F.collect_list(F.struct("name"))["name"]).alias("genres"))
+    sizes = catalog.genre_film_work.select(F.col("film_work_id").alias("film_id"))
+    nested = nest(named_genre_links(catalog), ["film_id"], F.struct("name"), "links", False, sizes)
+    genres = nested.select(F.col("film_id").alias("id"), F.array_sort("links.name").alias("genres"))
     films = films.join(genres, "id", "left").withColumn("genres", or_empty("genres"))
     return with_role_lists(films, catalog, ROLE_LISTS | {"writers": writer_roles})
 

@@ -12,8 +12,11 @@ from cinefold.functions.json_values import json_object
 from cinefold.functions.text import is_uuid
 from cinefold.operators.joins import union_all
 from cinefold.operators.rules import valid_rows, with_errors
-from cinefold.plans.documents.movies import build_movie_documents
-from cinefold.plans.documents.people import build_indexed_person_documents
+from cinefold.plans.documents.movies import INDEXED_WRITER_ROLES, build_movie_documents
+from cinefold.plans.documents.people import (
+    build_indexed_person_documents,
+    build_person_document_parts,
+)
 
 RATING_FIELD = "imdb_rating"
 
@@ -25,9 +28,10 @@ def build_genre_documents(catalog: Catalog) -> DataFrame:
 
 @dataclass(frozen=True)
 class Collection:
-    """A collection with one document per row of its `source` table.
+    """A collection of documents about the rows of its `source` table.
 
-    `outdated_by` names the tables whose changed rows make a sync rebuild documents.
+    `outdated_by` names the tables whose changed rows make a sync rebuild documents. A row has one
+    document, or with `parted_by` several, whose ids go on with the values of those columns.
     """
 
     name: str
@@ -36,6 +40,7 @@ class Collection:
     build: Callable[[Catalog], DataFrame]
     body_keys: tuple[str, ...]
     required_text: tuple[str, ...]
+    parted_by: tuple[str, ...] = ()
 
     def check(self, documents: DataFrame, require_uuid: bool = False) -> DataFrame:
         """Add `errors`: the fields that keep a document out of the index."""
@@ -50,10 +55,15 @@ class Collection:
 
     def addressed(self, bodies: DataFrame, *extra: str) -> DataFrame:
         """Rows of `id` and `body` as the sinks take them: `index_name`, `doc_id` and `body`."""
+        doc_id = F.concat_ws("/", "id", *self.parted_by) if self.parted_by else F.col("id")
         return bodies.select(
-            F.lit(self.name).alias("index_name"), F.col("id").alias("doc_id"), "body", *extra
+            F.lit(self.name).alias("index_name"), doc_id.alias("doc_id"), "body", *extra
         )
 
+    def source_id(self) -> Column:
+        """The id of the row that the document with `doc_id` is about."""
+        return F.substring_index("doc_id", "/", 1) if self.parted_by else F.col("doc_id")
+
     def entries(self, catalog: Catalog) -> DataFrame:
         """`index_name`, `doc_id`, `body` and `errors` of every document, valid or not."""
         return self.addressed(
@@ -100,12 +110,27 @@ GENRES = Collection(
 COLLECTIONS = (MOVIES, PEOPLE, GENRES)
 
 
-def collections_with(writer_roles: Sequence[str]) -> tuple[Collection, ...]:
-    """`COLLECTIONS`, with the given roles counting as a film's writers."""
-    build = partial(build_movie_documents, writer_roles=writer_roles)
-    return (replace(MOVIES, build=build), PEOPLE, GENRES)
+def collections_with(
+    writer_roles: Sequence[str] = INDEXED_WRITER_ROLES, films_per_part: int | None = None
+) -> tuple[Collection, ...]:
+    """`COLLECTIONS`, with the given roles counting as a film's writers.
 
-
-def valid_entries(catalog: Catalog) -> DataFrame:
+    With `films_per_part`, people go to the collection `person_parts` instead, in all their roles,
+    as documents `<person>/<role>/<part>` of bounded size.
+    """
+    movies = replace(MOVIES, build=partial(build_movie_documents, writer_roles=writer_roles))
+    if films_per_part is None:
+        return (movies, PEOPLE, GENRES)
+    person_parts = replace(
+        PEOPLE,
+        name="person_parts",
+        build=partial(build_person_document_parts, films_per_part=films_per_part),
+        body_keys=(*PEOPLE.body_keys, "part"),
+        parted_by=("role", "part"),
+    )
+    return (movies, person_parts, GENRES)
+
+
+def valid_entries(catalog: Catalog, collections: Sequence[Collection] = COLLECTIONS) -> DataFrame:
     """`index_name`, `doc_id` and `body` of everything that belongs in the index."""
-    return union_all(valid_rows(collection.entries(catalog)) for collection in COLLECTIONS)
+    return union_all(valid_rows(collection.entries(catalog)) for collection in collections)

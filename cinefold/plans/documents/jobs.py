@@ -16,6 +16,7 @@ from cinefold.plans.documents.collections import (
     MOVIES,
     PEOPLE,
     RATING_FIELD,
+    collections_with,
     valid_entries,
 )
 from cinefold.plans.documents.flat import credit_columns, flatten_films, genre_columns
@@ -75,11 +76,16 @@ def genre_documents(
 
 @job
 def bulk_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, per_file: int = BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    per_file: int = BATCH_SIZE,
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Export every valid document as bulk-load files, and list what the files hold."""
     folder = output_folder(spark, output_dir)
-    write_bulk_files(valid_entries(read_catalog(spark, data_dir)), folder, per_file)
+    collections = collections_with(films_per_part=films_per_part)
+    write_bulk_files(valid_entries(read_catalog(spark, data_dir), collections), folder, per_file)
     return read_bulk_files(folder)
 
 
@@ -89,12 +95,14 @@ def bulk_delivery(
     data_dir: str,
     output_dir: str | None = None,
     receiver: Receiver = DryRunReceiver(unsteady=(GENRES.name,)),
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Send every valid document in bulk requests, and report what became of each.
 
     Without a receiver this is a dry run, with an outage of the smallest collection.
     """
-    documents = valid_entries(read_catalog(spark, data_dir))
+    collections = collections_with(films_per_part=films_per_part)
+    documents = valid_entries(read_catalog(spark, data_dir), collections)
     return deliver(documents, receiver, open_store(spark, output_dir))
 
 

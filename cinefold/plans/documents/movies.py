@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import or_empty, sorted_set
 from cinefold.functions.credits import credit_entry, last_director, people_in_roles
-from cinefold.operators.joins import lookup, lookup_hot_apart
+from cinefold.operators.joins import lookup
 from cinefold.operators.ordering import nest
 
 MOVIE_FIELDS = (
@@ -40,7 +40,7 @@ def named_credits(catalog: Catalog, roles: Sequence[str] | None = None) -> DataF
     if roles is not None:
         credits = credits.where(F.col("role").isin(*roles))
     people = catalog.person.select(F.col("id").alias("person_id"), "full_name")
-    return lookup_hot_apart(credits, people, "person_id")
+    return lookup(credits, people, "person_id")
 
 
 def named_genre_links(catalog: Catalog) -> DataFrame:
@@ -54,8 +54,8 @@ def with_credits(
 ) -> DataFrame:
     """Add `people`: the ascending list of an `entry` for each of a film's credits in `roles`."""
     credits = named_credits(catalog, roles)
-    sizes = catalog.person_film_work.select(F.col("film_work_id").alias("film_id"))
-    nested = nest(credits, ["film_id"], entry, "people", distinct, sized_like=sizes)
+    huge_casts = catalog.hot_credits("film_work_id")
+    nested = nest(credits, ["film_id"], entry, "people", distinct, sized_like=huge_casts)
     joined = films.join(nested.withColumnRenamed("film_id", "id"), "id", "left")
     return joined.withColumn("people", or_empty("people"))
 

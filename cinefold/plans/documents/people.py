@@ -7,6 +7,7 @@ from cinefold.catalog import Catalog
 from cinefold.functions.arrays import or_empty, sorted_set
 from cinefold.functions.paging import page_of
 from cinefold.operators.joins import lookup
+from cinefold.operators.merge import latest_per_key
 from cinefold.operators.ordering import nest, number_rows
 
 PERSON_FIELDS = ("id", "full_name", "role", "film_ids")
@@ -26,9 +27,14 @@ def _with_existing_film(credits: DataFrame, catalog: Catalog) -> DataFrame:
 
 def films_by_role(catalog: Catalog) -> DataFrame:
     """The ascending, distinct `film_ids` of each credited person `id` in each `role`."""
-    credits = _credits(catalog)
-    films = _with_existing_film(credits, catalog)
-    return nest(films, _PERSON_AND_ROLE, F.col("film_id"), "film_ids", sized_like=credits)
+    films = _with_existing_film(_credits(catalog), catalog)
+    hot = catalog.hot_credits("person_id", "role")
+    return nest(films, _PERSON_AND_ROLE, F.col("film_id"), "film_ids", sized_like=hot)
+
+
+def _with_lists(people: DataFrame, lists: DataFrame, *extra: str) -> DataFrame:
+    joined = people.join(lists, "id", "left")
+    return joined.select("id", "full_name", "role", or_empty("film_ids").alias("film_ids"), *extra)
 
 
 def build_person_documents(catalog: Catalog, *extra: str) -> DataFrame:
@@ -36,19 +42,12 @@ def build_person_documents(catalog: Catalog, *extra: str) -> DataFrame:
 
     A person without credits has one document, with a null role.
     """
-    joined = catalog.person.join(films_by_role(catalog), "id", "left")
-    return joined.select("id", "full_name", "role", or_empty("film_ids").alias("film_ids"), *extra)
+    return _with_lists(catalog.person, films_by_role(catalog), *extra)
 
 
 def build_indexed_person_documents(catalog: Catalog) -> DataFrame:
-    """One document per person, for an index keyed by person alone: that of their greatest role.
-
-    The role is chosen first, so the film lists of the other roles are never built.
-    """
-    credits = catalog.person_film_work
-    chosen = credits.groupBy("person_id").agg(F.max("role").alias("role"))
-    in_role = lookup(credits, chosen, ["person_id", "role"], "left_semi")
-    return build_person_documents(catalog.with_tables(person_film_work=in_role))
+    """One document per person, for an index keyed by person alone: that of their greatest role."""
+    return _with_lists(catalog.person, latest_per_key(films_by_role(catalog), ["id"], ["role"]))
 
 
 def build_person_document_parts(catalog: Catalog, films_per_part: int) -> DataFrame:
@@ -60,7 +59,8 @@ def build_person_document_parts(catalog: Catalog, films_per_part: int) -> DataFr
     credits = _credits(catalog)
     films = _with_existing_film(credits, catalog).distinct()
     order = [F.asc_nulls_last("film_id")]
-    placed = number_rows(films, _PERSON_AND_ROLE, order, "place", sized_like=credits)
+    hot = catalog.hot_credits("person_id", "role")
+    placed = number_rows(films, _PERSON_AND_ROLE, order, "place", sized_like=hot)
     listed = placed.where(F.col("film_id").isNotNull() | (F.col("place") == 1))
     part = page_of(F.col("place"), films_per_part).alias("part")
     parts = listed.groupBy(*_PERSON_AND_ROLE, part).agg(sorted_set("film_id").alias("film_ids"))
