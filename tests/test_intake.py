@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold import Catalog, read_catalog
+from cinefold.model import CATALOG_SCHEMAS, CREDITS
+from cinefold.plans.documents.collections import valid_entries
+from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.documents.people import build_person_documents
 from cinefold.plans.intake.loads import extract_changes, load_dump
 from cinefold.plans.sync.feeds import changed_since
@@ -20,9 +23,9 @@ from tests.plans import plan_of
 
 
 @pytest.fixture(scope="module")
-def original(spark, awkward_dir) -> Catalog:
+def original(shuffling, awkward_dir) -> Catalog:
     """The awkward catalogue, with the ratings that Derby's DOUBLE cannot hold set to null."""
-    catalog = read_catalog(spark, awkward_dir)
+    catalog = read_catalog(shuffling, awkward_dir)
     rating = F.when(F.col("rating") < float("inf"), F.col("rating"))
     long_text = F.repeat("description", 4000)
     return catalog.with_tables(
@@ -37,9 +40,13 @@ def url(spark, original, tmp_path_factory) -> str:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     for name, table in original.tables().items():
         keys = ", ".join(
-            f"{column} VARCHAR(36)" for column in table.columns if column.endswith("id")
+            f"{column} VARCHAR(36)" for column in table.columns if column.endswith(("id", "role"))
         )
-        table.write.option("createTableColumnTypes", keys).jdbc(url, f"content.{name}")
+        # Spark would send a null role as a CLOB, which Derby refuses for a VARCHAR column.
+        no_role = F.isnull("role") if "role" in table.columns else F.lit(False)
+        writer = table.where(~no_role).write.option("createTableColumnTypes", keys)
+        writer.jdbc(url, f"content.{name}")
+        table.where(no_role).drop("role").write.jdbc(url, f"content.{name}", mode="append")
     return url
 
 
@@ -80,6 +87,18 @@ def test_only_changed_rows_are_fetched(spark, original, url):
     assert_same_rows(store.read("film_work"), changed_since(original.film_work, LAST_SYNC))
 
 
+def test_the_roles_of_a_document_are_filtered_in_the_database(spark, url):
+    assert "*In(role," in plan_of(build_movie_documents(Database(url).catalog(spark)))
+
+
+def test_a_staged_table_is_fetched_once(strained, original, url):
+    staged = Database(url).catalog(strained).staged(CATALOG_SCHEMAS)
+    assert staged.person_film_work.inputFiles() == staged.links(CREDITS).inputFiles()
+    entries = valid_entries(staged)
+    assert "JDBC" not in plan_of(entries)
+    assert_same_rows(entries, valid_entries(original))
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_a_dump_loads_back_exactly(strained, data, request, tmp_path):
     catalog = read_catalog(strained, request.getfixturevalue(data))
