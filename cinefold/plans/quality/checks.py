@@ -43,6 +43,11 @@ def _broken_rule(field: str) -> Column:
     return rule
 
 
+def breaks_a_rule(field: str) -> Column:
+    """Whether the value in the column of that name may not be stored."""
+    return F.lit(False) if field in _OPTIONAL else _broken_rule(field).isNotNull()
+
+
 def field_violations(catalog: Catalog) -> DataFrame:
     """`source`, `id`, `field` and `rule` for every stored value that breaks a rule. No shuffle."""
 

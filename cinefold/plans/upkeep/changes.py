@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.model import CREDITS, DEFAULT_ROLE, FILM_FIELDS, GENRE_LINKS
-from cinefold.operators.joins import union_all
+from cinefold.model import CREDITS, DEFAULT_ROLE, FILM_FIELDS, GENRE_LINKS, LINK_TABLES, LinkTable
+from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.merge import CHANGE_COLUMNS, apply_changes, net_changes
+from cinefold.operators.skew import estimated_bytes
 from cinefold.storage.scratch import materialize
 
+CHANGE_KEY = ["table", "id"]
+
 
 @dataclass(frozen=True)
 class _Source:
@@ -49,7 +52,7 @@ def _saved_value(log_column: str) -> Column:
     return F.coalesce("role", F.lit(DEFAULT_ROLE)) if log_column == "role" else F.col(log_column)
 
 
-def _table_changes(table: str, log: DataFrame) -> DataFrame:
+def _table_changes(table: str, log: DataFrame, carry: Sequence[str]) -> DataFrame:
     source, deleted = _SOURCES[table], F.col("op") == "delete"
     own = log.where(F.col(source.selector) == table) if source.selector else log
     return own.select(
@@ -59,6 +62,7 @@ def _table_changes(table: str, log: DataFrame) -> DataFrame:
         "edited_at",
         deleted.alias("deleted"),
         F.when(~deleted, F.col("edited_at")).alias("first_saved"),
+        *carry,
     )
 
 
@@ -76,20 +80,38 @@ class CatalogChanges:
 
     @classmethod
     def from_logs(
-        cls, logs: Mapping[str, DataFrame], tables: tuple[str, ...] = tuple(_SOURCES)
+        cls,
+        logs: Mapping[str, DataFrame],
+        tables: tuple[str, ...] = tuple(_SOURCES),
+        carry: Sequence[str] = (),
     ) -> CatalogChanges:
-        """The changes that the given edit logs, by name, make to `tables`."""
+        """The changes that the given edit logs, by name, make to `tables`, with `carry` columns."""
         logged = [table for table in tables if _SOURCES[table].log in logs]
-        return cls(union_all(_table_changes(table, logs[_SOURCES[table].log]) for table in logged))
+        return cls(union_all(_table_changes(t, logs[_SOURCES[t].log], carry) for t in logged))
 
     def netted(self) -> CatalogChanges:
         """One change per edited row, computed once for plans that read the changes many times."""
-        return CatalogChanges(materialize(net_changes(self.rows, ["table", "id"])), is_net=True)
+        return CatalogChanges(materialize(net_changes(self.rows, CHANGE_KEY)), is_net=True)
+
+    def after(self, earlier: DataFrame) -> tuple[CatalogChanges, CatalogChanges]:
+        """Net these changes with `earlier` ones. Returns those to the rows edited now, and all.
+
+        They are stored in a folder per table, so that plans leave out the tables without any.
+        """
+        both = union_all([earlier, self.rows.withColumn("is_new", F.lit(True))])
+        net = net_changes(both, CHANGE_KEY, is_new=F.count("is_new") > 0)
+        stored = materialize(net, "is_new", "table")
+        return (
+            CatalogChanges(stored.where("is_new").select(self.rows.columns), is_net=True),
+            CatalogChanges(stored.select(self.rows.columns), is_net=True),
+        )
 
     def of(self, table: str) -> DataFrame:
         """The changes to one table."""
         if table not in self._by_table:
             own = self.rows.where(F.col("table") == table)
+            if self.is_net and estimated_bytes(own) <= 1:
+                own = own.limit(0)
             self._by_table[table] = own.select(*_SOURCES[table].columns, *CHANGE_COLUMNS)
         return self._by_table[table]
 
@@ -127,9 +149,19 @@ class _Overlay(Catalog):
         return unedited.select(columns).union(read(self._saved).select(columns))
 
 
-def touch_films(films: DataFrame, changes: CatalogChanges) -> DataFrame:
-    """Move `modified` up to the last edit of each film's links, so that the sync notices it."""
-    edits = union_all(changes.of(link.name) for link in (CREDITS, GENRE_LINKS))
+def touch_films(films: DataFrame, changes: CatalogChanges, *more: DataFrame) -> DataFrame:
+    """Move `modified` up to the last edit of each film's links, so that the sync notices it.
+
+    `more` are further tables of `film_work_id` and `edited_at` that count as such edits.
+    """
+    edits = union_all([*(changes.of(link.name) for link in LINK_TABLES), *more])
     by_film = edits.groupBy(F.col("film_work_id").alias("id"))
     touched = films.join(by_film.agg(F.max("edited_at").alias("touched")), "id", "left")
     return touched.withColumn("modified", F.greatest("modified", "touched")).drop("touched")
+
+
+def links_to_deleted(catalog: Catalog, changes: CatalogChanges, link: LinkTable) -> DataFrame:
+    """The `film_work_id` of each link whose person or genre is deleted, and when that was."""
+    deleted = changes.net(link.target).where("deleted")
+    deleted = deleted.select(F.col("id").alias(link.target_key), "edited_at")
+    return lookup(catalog[link.name], deleted, link.target_key).select("film_work_id", "edited_at")

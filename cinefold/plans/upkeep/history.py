@@ -1,15 +1,19 @@
-"""The version history of the film table."""
+"""What the edits did over time: the versions of each film, and the effect of each edit."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.catalog import Catalog
+from cinefold.functions.arrays import names_where, or_empty
 from cinefold.functions.dates import instant
 from cinefold.model import FILM_FIELDS
 from cinefold.operators.joins import union_all
-from cinefold.operators.merge import latest_per_key
+from cinefold.operators.merge import CHANGE_COLUMNS, latest_per_key
 from cinefold.operators.ordering import Groups, per_group
+from cinefold.plans.upkeep.changes import CHANGE_KEY, CatalogChanges
 
 
 def build_history(films: DataFrame, changes: DataFrame) -> DataFrame:
@@ -50,3 +54,41 @@ def films_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     started = F.col("valid_from").isNull() | (F.col("valid_from") <= instant(moment))
     not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > instant(moment))
     return history.where(started & not_ended).select("id", *FILM_FIELDS)
+
+
+def audit_trail(catalog: Catalog, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct edit with its `effect` on the row as it then was, and the `fields` it changed.
+
+    All five tables share one layout, so their edits are put in order together.
+    """
+    edits = CatalogChanges.from_logs(logs, carry=["editor_id"]).rows
+    fields = edits.drop(*CHANGE_KEY, *CHANGE_COLUMNS, "editor_id").columns
+    stored = union_all(
+        table.select(F.lit(name).alias("table"), "*") for name, table in catalog.tables().items()
+    )
+    stored = stored.join(edits.select(*CHANGE_KEY).distinct(), CHANGE_KEY, "left_semi")
+    states = union_all([edits.distinct(), stored]).select(
+        *CHANGE_KEY,
+        "edit_id",
+        "editor_id",
+        "edited_at",
+        F.when(~F.col("deleted").eqNullSafe(True), F.struct(*fields)).alias("now"),
+    )
+
+    def with_state_before(part: DataFrame, groups: Groups) -> DataFrame:
+        return groups.previous(part, [F.asc_nulls_first("edited_at"), "edit_id"], "now", "was")
+
+    was, now = F.col("was"), F.col("now")
+    effect = F.when(was.eqNullSafe(now), "none").when(was.isNull(), "added")
+    effect = effect.when(now.isNull(), "deleted").otherwise("changed")
+    differing = names_where({field: ~was[field].eqNullSafe(now[field]) for field in fields})
+    steps = per_group(states, CHANGE_KEY, with_state_before, sized_like=edits)
+    return steps.where(F.col("edit_id").isNotNull()).select(
+        F.col("table").alias("source"),
+        "edit_id",
+        "id",
+        "editor_id",
+        "edited_at",
+        effect.alias("effect"),
+        or_empty(F.when(effect == "changed", differing)).alias("fields"),
+    )

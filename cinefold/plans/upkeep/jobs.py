@@ -12,9 +12,10 @@ from cinefold.operators.merge import net_changes
 from cinefold.operators.rules import is_valid, quarantine
 from cinefold.plans.quality.checks import control_totals
 from cinefold.plans.upkeep.cascade import mark_deleted, stored_only
-from cinefold.plans.upkeep.changes import CatalogChanges, touch_films
+from cinefold.plans.upkeep.changes import CatalogChanges, links_to_deleted, touch_films
 from cinefold.plans.upkeep.forms import REFUSED, check_forms, import_forms, imported_films
-from cinefold.plans.upkeep.history import build_history
+from cinefold.plans.upkeep.history import audit_trail, build_history
+from cinefold.plans.upkeep.screening import check_edits
 from cinefold.sources.tables import read_catalog, read_edit_logs, read_table
 from cinefold.storage.store import Aside, Replace, open_store
 
@@ -133,8 +134,8 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
 def apply_all_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the next version of the whole catalogue in one commit, and report its control totals.
 
-    All three logs are merged, films with edited links are marked as modified, and links to a film,
-    person or genre that ends up deleted go with it.
+    All three logs are merged, and links to a film, person or genre that ends up deleted go with it.
+    Films whose links are edited or go are marked as modified, so that the next sync rebuilds them.
     """
     changes = CatalogChanges.from_logs(read_edit_logs(spark, data_dir))
     net = changes.netted()
@@ -144,7 +145,9 @@ def apply_all_edits(spark: SparkSession, data_dir: str, output_dir: str | None =
         link.name: marked[link.name].where(F.col("cause").isNull()).drop("cause")
         for link in LINK_TABLES
     }
-    tables = edited.with_tables(film_work=touch_films(edited.film_work, changes), **links).tables()
+    cascaded = (links_to_deleted(edited, net, link) for link in LINK_TABLES)
+    films = touch_films(edited.film_work, changes, *cascaded)
+    tables = edited.with_tables(film_work=films, **links).tables()
     return control_totals(_publish(spark, output_dir, **tables))
 
 
@@ -156,3 +159,36 @@ def film_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store = open_store(spark, output_dir)
     store.commit(Replace("film_history", history, ["id", "version"]))
     return store.read("film_history")
+
+
+@job
+def edit_audit_trail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish who added, changed or deleted which row when, and which fields that changed."""
+    trail = audit_trail(read_catalog(spark, data_dir), read_edit_logs(spark, data_dir))
+    store = open_store(spark, output_dir)
+    store.commit(Replace("audit_trail", trail, ["source", "edit_id"]))
+    return store.read("audit_trail")
+
+
+@job
+def screen_edit_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the logs without the saves that break a rule or link to nothing; quarantine those."""
+    checked = check_edits(read_catalog(spark, data_dir), read_edit_logs(spark, data_dir))
+    store = open_store(spark, output_dir)
+    store.commit(
+        *(
+            Replace(log, edits, ["edit_id"], quarantine(f"refused_{log}"))
+            for log, edits in checked.items()
+        )
+    )
+    edits = union_all(
+        store.read(table).withColumn("source", F.lit(log))
+        for log in checked
+        for table in (log, f"refused_{log}")
+    )
+    edits = edits.withColumn("errors", or_empty("errors"))
+    return edits.select("source", "edit_id", is_valid().alias("accepted"), "errors")
