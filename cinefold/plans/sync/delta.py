@@ -1,20 +1,27 @@
 """From catalogue edits to the documents that they touch and the index actions that they need."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import names_where, or_empty
 from cinefold.model import CREDITS, GENRE_LINKS, LinkTable
-from cinefold.operators.joins import lookup, union_all
+from cinefold.operators.joins import flag_matches, union_all
 from cinefold.operators.rules import valid_rows
-from cinefold.plans.documents.collections import COLLECTIONS, MOVIES, valid_entries
+from cinefold.operators.skew import estimated_bytes
+from cinefold.plans.documents.collections import MOVIES, Collection, valid_entries
 from cinefold.plans.documents.movies import MOVIE_FIELDS
 from cinefold.plans.sync.index import DOCUMENT_KEY
 from cinefold.plans.upkeep.changes import CatalogChanges
 from cinefold.storage.parallel import in_parallel
 from cinefold.storage.scratch import materialize
 
+# A file this small holds about a hundred random ids, few enough to be spelled out in a filter.
+_FEW_IDS_BYTES = 4096
+_FEW_IDS = 100
+
 
 def _touched_links(
     base: Catalog, seen: CatalogChanges, new: CatalogChanges, link: LinkTable, **ends: str
@@ -27,14 +34,19 @@ def _touched_links(
     """
     columns = ["id", "film_work_id", link.target_key]
     versions = base[link.name].select(*columns).unionByName(seen.of(link.name).select(*columns))
-    return union_all(
-        lookup(versions, new.ids(table).toDF(column), column, "left_semi")
-        for column, table in {"id": link.name, **ends}.items()
-    )
+    ends = {"id": link.name, **ends}
+    for column, table in ends.items():
+        versions = flag_matches(versions, new.ids(table).toDF(column), column, f"{column}_edited")
+    return versions.where(" OR ".join(f"{column}_edited" for column in ends)).select(*columns)
 
 
 def _distinct_ids(edited: DataFrame, links: DataFrame, column: str) -> DataFrame:
-    return materialize(edited.union(links.select(column)).distinct())
+    """The ids, computed once. A few become a local table, and so a filter that skips files."""
+    ids = materialize(edited.union(links.select(column)).distinct())
+    if estimated_bytes(ids) > _FEW_IDS_BYTES:
+        return ids
+    few = ids.coalesce(1).limit(_FEW_IDS + 1).toArrow()
+    return ids.sparkSession.createDataFrame(few) if len(few) <= _FEW_IDS else ids
 
 
 def touched_films(base: Catalog, seen: CatalogChanges, new: CatalogChanges) -> DataFrame:
@@ -86,11 +98,13 @@ def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
     return compared.where((F.col("change") != "changed") | (F.size("fields") > 0))
 
 
-def reconciling_entries(catalog: Catalog, documents: DataFrame) -> DataFrame:
+def reconciling_entries(
+    catalog: Catalog, documents: DataFrame, collections: Sequence[Collection]
+) -> DataFrame:
     """The documents to send so that the stored ones match the catalogue; a null `body` deletes."""
-    own = documents.where(F.col("index_name").isin([collection.name for collection in COLLECTIONS]))
+    own = documents.where(F.col("index_name").isin([collection.name for collection in collections]))
     stored = own.select(*DOCUMENT_KEY, F.col("body").alias("stored"))
-    both = valid_entries(catalog).join(stored, DOCUMENT_KEY, "full")
+    both = valid_entries(catalog, collections).join(stored, DOCUMENT_KEY, "full")
     return both.where(
         F.col("body").isNull() | ~F.col("body").eqNullSafe(F.col("stored"))
     ).drop("stored")

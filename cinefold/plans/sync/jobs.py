@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cinefold.functions.dates import instant
 from cinefold.job import job
 from cinefold.model import CREDITS, GENRE_LINKS
-from cinefold.operators.joins import flag_matches, union_all
+from cinefold.operators.joins import union_all
 from cinefold.operators.rules import with_verdict
-from cinefold.plans.documents.collections import GENRES, MOVIES, PEOPLE
+from cinefold.plans.documents.collections import GENRES, MOVIES, PEOPLE, collections_with
 from cinefold.plans.documents.people import PERSON_FIELDS, build_person_documents
 from cinefold.plans.sync import audits, feeds
 from cinefold.plans.sync.delta import movie_delta, reconciling_entries
@@ -20,20 +20,27 @@ from cinefold.plans.sync.run import run_sync
 from cinefold.plans.sync.state import SyncState, watermarks_at
 from cinefold.plans.upkeep.changes import CatalogChanges
 from cinefold.sinks.bulk_files import BATCH_SIZE, read_bulk_files, write_bulk_files
+from cinefold.sinks.delivery import Receiver, deliver_or_fail
 from cinefold.snapshot import LAST_SYNC
 from cinefold.sources.tables import read_catalog, read_edit_logs, read_in_parts, read_table
 from cinefold.storage.location import Location
 from cinefold.storage.scratch import materialize, output_folder
+from cinefold.storage.store import VERSION, open_store
 
 
 @job
 def sync_full_load(
-    spark: SparkSession, data_dir: str, index_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    state_dir: str | None = None,
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Load the whole catalogue into a new index, and list every document as indexed or rejected."""
     index = SearchIndex(output_folder(spark, index_dir))
     state = SyncState(output_folder(spark, state_dir))
-    run_sync(read_catalog(spark, data_dir), index, state)
+    collections = collections_with(films_per_part=films_per_part)
+    run_sync(read_catalog(spark, data_dir), index, state, collections=collections)
     indexed = index.documents().select(*DOCUMENT_KEY, F.lit("indexed").alias("status"), "body")
     rejected = index.quarantined().select(*DOCUMENT_KEY, F.lit("rejected").alias("status"))
     return union_all([indexed, rejected]).withColumn("watermark", instant(state.position()))
@@ -46,6 +53,7 @@ def sync_incremental(
     index_dir: str | None = None,
     state_dir: str | None = None,
     since: datetime = LAST_SYNC,
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Bring an existing index up to date, and list every document as inserted, replaced or kept.
 
@@ -58,15 +66,16 @@ def sync_incremental(
         state.start_at(since)
         index.apply_writes(read_table(spark, data_dir, "index_writes"))
     before, version = index.documents(), index.store.version
-    run_sync(read_catalog(spark, data_dir), index, state)
-
-    written = flag_matches(index.written_after(version), before, DOCUMENT_KEY, "existed")
-    written = written.withColumn(
-        "outcome", F.when(F.col("existed"), "replaced").otherwise("inserted")
-    )
-    kept = index.written_up_to(version).withColumn("outcome", F.lit("kept"))
-    return union_all([written, kept]).select(
-        *DOCUMENT_KEY, "outcome", "body", instant(state.position()).alias("watermark")
+    collections = collections_with(films_per_part=films_per_part)
+    run_sync(read_catalog(spark, data_dir), index, state, collections=collections)
+
+    documents = index.documents_with(before.select(*DOCUMENT_KEY, F.lit(True).alias("existed")))
+    outcome = F.when(F.col(VERSION) <= version, "kept").when(F.col("existed"), "replaced")
+    return documents.select(
+        *DOCUMENT_KEY,
+        outcome.otherwise("inserted").alias("outcome"),
+        "body",
+        instant(state.position()).alias("watermark"),
     )
 
 
@@ -93,7 +102,7 @@ def index_upsert(
     writes = read_in_parts(spark, data_dir, "index_writes", batches)
     for part in range(batches):
         index.apply_writes(writes.where(F.col("part") == part))
-    return index.documents().join(index.write_counts(), DOCUMENT_KEY)
+    return index.documents_with(index.write_counts()).dropna(subset="writes").drop(VERSION)
 
 
 @job
@@ -174,17 +183,26 @@ def _stored_documents(spark: SparkSession, data_dir: str, index_dir: str | None)
 
 @job
 def index_reconcile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_dir: str | None = None,
+    receiver: Receiver | None = None,
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Write the bulk actions that make all three collections equal to the catalogue again.
 
-    This mends what a sync by watermark cannot see: deleted rows, new links and late commits. An
-    index in `index_dir` has the actions applied to it as well.
+    This mends what a sync by watermark cannot see: deleted rows, new links and late commits. The
+    actions also go to a `receiver`, and once it has them to an index in `index_dir`.
     """
     stored = _stored_documents(spark, data_dir, index_dir)
     folder = output_folder(spark, output_dir)
-    write_bulk_files(reconciling_entries(read_catalog(spark, data_dir), stored), folder)
+    collections = collections_with(films_per_part=films_per_part)
+    entries = reconciling_entries(read_catalog(spark, data_dir), stored, collections)
+    write_bulk_files(entries, folder)
     actions = read_bulk_files(folder)
+    if receiver:
+        deliver_or_fail(actions, receiver, open_store(spark))
     if index_dir:
         SearchIndex(Location(spark, index_dir)).apply_actions(actions)
     return actions

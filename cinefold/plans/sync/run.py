@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.dates import from_micros
+from cinefold.model import LINK_TABLES
 from cinefold.plans.documents.collections import COLLECTIONS, Collection
 from cinefold.plans.sync.feeds import changed_since, entity_rows, film_work_list
 from cinefold.plans.sync.index import SearchIndex
@@ -52,6 +53,8 @@ def run_sync(
 ) -> None:
     """Bring the index up to date. Without saved state that is a full load.
 
+    A full load replaces the collections, so it also drops what has been deleted or turned invalid.
+
     The next watermarks are fixed before anything is built, so a row that is saved during the run
     is picked up by the next one. They are saved only after all collections are written. If
     anything raises, the next run writes the same documents again, each over itself.
@@ -70,19 +73,34 @@ def run_sync(
     for table in sorted(changed_tables):
         log.info("%s has changes after %s", table, since[table] or "the beginning")
     version_before = index.store.version
+    loaded_whole = [table for table, watermark in since.items() if watermark is None]
+    catalog = catalog.staged([*loaded_whole, *(link.name for link in LINK_TABLES)])
+
+    def send(collection: Collection, actions: DataFrame) -> None:
+        if receiver:
+            receipts = TableStore(index.store.folder / "receipts" / collection.name)
+            deliver_or_fail(actions, receiver, receipts)
 
     def update(collection: Collection) -> None:
         before_each(collection)
-        if changed_tables.isdisjoint(collection.outdated_by):
-            return
-        index.put(due_entries(catalog, collection, since), all_new=version_before == 0)
-        if receiver:
-            written = index.written_after(version_before).where(
-                F.col("index_name") == collection.name
-            )
-            deliver_or_fail(
-                written, receiver, TableStore(index.store.folder / "receipts" / collection.name)
-            )
+        is_full_load = collection.source in loaded_whole
+        is_due = not changed_tables.isdisjoint(collection.outdated_by)
+        own = F.col("index_name") == collection.name
+        if is_due:
+            index.put(due_entries(catalog, collection, since), all_new=version_before == 0)
+            send(collection, index.written_after(version_before).where(own))
+        if version_before and (is_full_load or is_due and collection.parted_by):
+            left_over = index.keys_up_to(version_before).where(own)
+            if not is_full_load:
+                due = due_ids(catalog, collection, since)
+                left_over = left_over.join(due, collection.source_id() == due["id"], "left_semi")
+            drop(collection, materialize(left_over))
+
+    def drop(collection: Collection, keys: DataFrame) -> None:
+        if not keys.isEmpty():
+            stored = keys.where(F.col("table") == "documents")
+            send(collection, stored.withColumn("body", F.lit(None).cast("string")))
+            index.remove(keys)
 
     with scratch_scope():
         in_parallel(index.store.spark, update, collections)

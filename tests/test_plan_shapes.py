@@ -34,6 +34,12 @@ def test_descriptions_of_a_bucketed_film_table_are_never_shuffled(shuffling, sma
     )
 
 
+@pytest.mark.parametrize("name", ["sync_incremental", "index_upsert"])
+def test_the_bodies_of_a_stored_index_are_shuffled_at_most_once(shuffling, awkward_dir, name):
+    plan = plan_of(JOBS[name](shuffling, awkward_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*body", plan)) == 1
+
+
 def test_the_watermark_reaches_all_three_scans(spark, small_dir):
     assert plan_of(JOBS["change_feed_union"](spark, small_dir)).count("GreaterThan(modified,") == 3
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinefold import read_catalog
 from cinefold.plans.documents.collections import collections_with, valid_entries
+from cinefold.plans.documents.jobs import bulk_export
 from cinefold.plans.sync import jobs
 from cinefold.plans.sync.audits import index_drift
 from cinefold.plans.sync.index import SearchIndex
@@ -206,3 +207,53 @@ def test_drift_compares_json_values_and_not_their_spelling(spark, catalog):
         film(3): ("current", []),
         film(4): ("current", []),
     }
+
+
+def test_a_load_without_state_replaces_the_collections(spark, small_dir, tmp_path):
+    index_dir, tables = str(tmp_path / "index"), four_films()
+    jobs.sync_full_load(spark, small_dir, index_dir)
+    tables["film_work"][0]["title"] = None
+    del tables["film_work"][1], tables["person"][4], tables["genre"][:]
+    changed_dir = write_tables(tmp_path / "changed", **tables)
+    assert_same_rows(
+        jobs.sync_full_load(spark, changed_dir, index_dir), jobs.sync_full_load(spark, changed_dir)
+    )
+
+
+def test_the_next_sync_drops_a_deleted_person_from_their_films(spark, index, state, tmp_path):
+    gone = [edit(1, 1, "delete", entity="person", entity_id=person(3))]
+    data_dir = write_tables(tmp_path / "data", name_edits=gone, **four_films())
+    run_sync(read_catalog(spark, data_dir), index, state)
+    apply_all_edits(spark, data_dir, data_dir)
+    run_sync(read_catalog(spark, data_dir), index, state)
+    assert index.documents().where("index_name = 'movies' AND contains(body, 'Cy')").isEmpty()
+
+
+def test_reconciling_changes_the_index_only_once_the_receiver_agrees(spark, small_dir, index):
+    with pytest.raises(DeliveryFailed):
+        jobs.index_reconcile(spark, small_dir, None, index.store.folder.uri, DryRunReceiver(1))
+    assert SearchIndex(index.store.folder).documents().isEmpty()
+
+
+def test_exported_person_parts_add_up_to_the_whole_documents(strained, awkward_dir):
+    exported = bulk_export(strained, awkward_dir, films_per_part=3).collect()
+    parts = [json.loads(row.body) for row in exported if row.index_name == "person_parts"]
+    whole = {}
+    for part in sorted(parts, key=lambda part: part["part"]):
+        assert len(part["film_ids"]) <= 3
+        whole.setdefault((part["id"], part["role"]), []).extend(part["film_ids"])
+    expected = [row for row in sql_rows(awkward_dir, spec("person_documents")) if row["valid"]]
+    assert whole == {(row["id"], row["role"]): row["film_ids"] for row in expected}
+
+
+def test_a_sync_removes_the_parts_that_a_person_no_longer_needs(catalog, index, state):
+    collections = collections_with(films_per_part=1)[1:2]
+    run_sync(catalog, index, state, collections=collections)
+    touched = F.when(F.col("id") == person(1), minute(0)).otherwise(F.col("modified"))
+    changed = catalog.with_tables(
+        person=catalog.person.withColumn("modified", touched),
+        person_film_work=catalog.person_film_work.where(F.col("film_work_id") != film(2)),
+    )
+    run_sync(changed, index, state, collections=collections)
+    stored = index.documents().select("index_name", "doc_id", "body")
+    assert_same_rows(stored, valid_entries(changed, collections))
