@@ -1,5 +1,6 @@
 """The frame that all streaming jobs share."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
@@ -14,13 +15,19 @@ from cinefold.storage.location import Location
 from cinefold.storage.scratch import scratch_scope
 from cinefold.storage.store import TableStore, Write
 
+# A backlog is worked off in batches of about this much of each log.
+BATCH_BYTES_SETTING = "spark.cinefold.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 
 class LiveView(ABC):
     """Tables in `store` that start from `catalog` and follow the `logs`.
 
-    A batch's writes are committed together with its number. A batch that Spark runs again after a
-    failure is therefore either skipped or applied to exactly the state it saw the first time.
-    The catalogue must stay the same for as long as the store is used.
+    A batch's writes are committed together with its number and its query's id. A batch that Spark
+    runs again after a failure is therefore either skipped or applied to exactly the state it saw
+    the first time. If the saved progress is lost, a new query reads all files again, which does no
+    harm because repeated rows change no view. The catalogue must stay the same for as long as the
+    store is used.
     """
 
     logs: tuple[str, ...]
@@ -28,6 +35,7 @@ class LiveView(ABC):
     def __init__(self, catalog: Catalog, store: TableStore):
         self.catalog = catalog
         self.store = store
+        self._progress = store.folder / "progress"
         self._stream = cache(self._read_logs)
 
     @abstractmethod
@@ -46,33 +54,42 @@ class LiveView(ABC):
     def result(self) -> DataFrame:
         """What the view holds now, read from the store."""
 
+    def load(self) -> None:
+        """Write the initial tables, unless the store has them already."""
+        if not self.store.version:
+            with scratch_scope():
+                self.store.commit(*self.initial())
+
     def follow(self, inbox: Location, every: timedelta | None = None) -> StreamingQuery:
         """Start, or resume, reading the Parquet files that appear in `<inbox>/<log name>/`.
 
         The query looks for new files `every` so often. By default it stops once it has caught up.
         """
-        if not self.store.version:
-            with scratch_scope():
-                self.store.commit(*self.initial())
+        self.load()
         pace = (
             {"processingTime": f"{every.total_seconds()} seconds"}
             if every
             else {"availableNow": True}
         )
         writer = self._stream(inbox.uri).writeStream.foreachBatch(self.apply).trigger(**pace)
-        return writer.option("checkpointLocation", (self.store.folder / "progress").uri).start()
+        return writer.option("checkpointLocation", self._progress.uri).start()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Apply a batch, unless the store has it already."""
-        if number > self.store.last_batch:
+        """Apply a batch, unless it is the very one that the store got last."""
+        metadata = self._progress / "metadata"
+        query_id = json.loads(metadata.read_bytes())["id"] if metadata.exists() else None
+        name = f"{query_id}/{number}"
+        if query_id is None or name != self.store.last_batch:
             with scratch_scope():
-                self.store.commit(*self.update(batch), batch=number)
+                self.store.commit(*self.update(batch), batch=name)
 
     def _read_logs(self, inbox: str) -> DataFrame:
         def read(log: str) -> DataFrame:
             folder = Location(self.store.spark, inbox) / log
             folder.make_folder()
             reader = self.store.spark.readStream.schema(LOG_SCHEMAS[log])
+            most = self.store.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+            reader = reader.option("maxBytesPerTrigger", most)
             return reader.parquet(folder.uri, recursiveFileLookup=True)
 
         return self.select({log: read(log) for log in self.logs})

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,11 +81,19 @@ def view(request_id: int, film_id: str, at: float, client_id: int | None = None)
     }
 
 
+def _in_schema(table: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+
+
+def local_rows(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows in a table's schema. Columns left out are null."""
+    return spark.createDataFrame(_in_schema(table, rows))
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file in a table's schema. Columns left out are null."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(_in_schema(table, rows), path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -9,18 +9,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cinefold import read_catalog
+from cinefold.plans.documents.collections import collections_with
 from cinefold.storage.location import Location
 from cinefold.storage.store import TableStore, open_store
+from cinefold.streaming import catalog_views
 from cinefold.streaming.activity_views import EditorSessions, Premieres, StaleReads, TrendingFilms
 from cinefold.streaming.catalog_views import (
     LiveFilmTable,
     LiveGenreFigures,
+    LiveIndex,
     LiveMovieDocuments,
     LivePersonDocuments,
 )
 from cinefold.streaming.jobs import stream_premieres
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import edit, film, genre, minute, person, view, write_rows
+from tests.plans import plan_of
+from tests.tables import edit, film, genre, local_rows, minute, person, view, write_rows
 
 
 class Feed:
@@ -145,6 +149,70 @@ def test_a_crash_around_the_commit_counts_the_batch_once(feed, monkeypatch, publ
     assert (drama["films"], drama["rated"], drama["mean_rating"]) == (2, 1, 7.9)
 
 
+def test_no_edit_is_lost_with_the_saved_progress(feed, tmp_path):
+    films = feed(LiveFilmTable)
+    films(film_edits=[edit(1, 1, film_id=film(8), title="Before")])
+    (tmp_path / "out" / "progress").rename(tmp_path / "lost")
+    rows = films(film_edits=[edit(2, 2, film_id=film(9), title="After")])
+    assert {"Before", "After"} < {row["title"] for row in rows}
+
+
+def test_the_thirtieth_batch_reads_no_more_changes_than_the_third(feed, spark):
+    live, stored = feed(LiveFilmTable).open(), {}
+    live.load()
+    for number in range(1, 31):
+        edits = [edit(2 * number + n, number, film_id=film(n), title=str(number)) for n in (1, 2)]
+        live.apply(live.select({"film_edits": local_rows(spark, "film_edits", edits)}), number)
+        stored[number] = live.store.read("changes")
+    assert stored[29].count() == stored[2].count() == 2
+    assert sorted(row.title for row in live.result().collect()) == ["30", "30", "Delta", "Ёлка"]
+
+
+def test_changes_that_were_folded_into_the_base_still_beat_late_ones(feed, monkeypatch):
+    def rename(number, name):
+        return [edit(number, number, entity="person", entity_id=person(3), name=name)]
+
+    movies = feed(LiveMovieDocuments)
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog_views, "TYPICAL_BATCH_BYTES", 0)
+        movies(film_edits=[edit(5, 5, "delete", film_id=film(2))], name_edits=rename(5, "Cyrus"))
+    assert movies.open().store.read("changes").isEmpty()
+    late = [edit(1, 1, film_id=film(2), title="Back"), edit(2, 2, film_id=film(4), title="Fourth")]
+    rows = movies(film_edits=late, name_edits=rename(1, "Cyril"))
+    assert {row["title"]: row["actors_names"] for row in rows} == {
+        "Alpha": ["Ann", "Bob", "Ann"],
+        "Ёлка": [],
+        "Fourth": ["Cyrus"],
+    }
+
+
+def test_a_small_batch_asks_the_scans_for_its_films_only(feed, spark):
+    live = feed(LiveMovieDocuments).open()
+    edits = {log: local_rows(spark, log, []) for log in live.logs}
+    edits["film_edits"] = local_rows(spark, "film_edits", [edit(1, 1, film_id=film(1), title="A")])
+    plan = plan_of(live.update(live.select(edits))[-1].rows)
+    assert f"EqualTo(id,{film(1)})" in plan and plan.count(f"EqualTo(film_work_id,{film(1)})") == 2
+
+
+def test_a_search_engine_loses_the_parts_and_genres_that_have_gone(feed, tmp_path):
+    journal = tmp_path / "deletes"
+
+    def receiver(request):
+        with journal.open("a") as file:
+            file.writelines(f"{action}\n" for action, body in request.documents if body is None)
+        return [True] * len(request.documents)
+
+    collections = collections_with(films_per_part=1)
+    held = feed(partial(LiveIndex, receiver=receiver, collections=collections))(
+        film_edits=[edit(1, 1, "delete", film_id=film(2))],
+        name_edits=[edit(1, 1, entity="genre", entity_id=genre(3))],
+    )
+    deleted = {json.loads(line)["delete"]["_id"] for line in journal.read_text().splitlines()}
+    assert deleted == {film(2), genre(3), f"{person(1)}/actor/2"}
+    assert f"{person(1)}/actor/1" in {row["doc_id"] for row in held}
+    assert deleted.isdisjoint(row["doc_id"] for row in held)
+
+
 def test_a_late_edit_joins_two_sessions(feed):
     sessions = feed(EditorSessions)
     apart = [edit(1, 0, film_id=film(1), editor_id=7), edit(2, 60, film_id=film(1), editor_id=7)]
