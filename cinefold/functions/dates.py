@@ -61,12 +61,11 @@ def decade(day: Column) -> Column:
     return F.year(day) - F.pmod(F.year(day), F.lit(10))
 
 
-def named_periods(day: Column, today: Column) -> dict[str, Column]:
-    """For each period that a date filter offers, whether `day` lies in it."""
+def named_periods(today: Column) -> dict[str, tuple[Column, Column]]:
+    """The first and last day of each period that a date filter offers."""
     return {
-        "today": day == today,
-        "past_7_days": day.between(F.date_sub(today, 7), today),
-        "this_month": day.between(F.trunc(today, "month"), F.last_day(today)),
-        "this_year": (day >= F.trunc(today, "year"))
-        & (day < F.add_months(F.trunc(today, "year"), 12)),
+        "today": (today, today),
+        "past_7_days": (F.date_sub(today, 7), today),
+        "this_month": (F.trunc(today, "month"), F.last_day(today)),
+        "this_year": (F.trunc(today, "year"), F.make_date(F.year(today), F.lit(12), F.lit(31))),
     }

@@ -4,20 +4,19 @@ A row matches a search if each of the search's terms occurs in at least one of t
 whatever the case. A search without terms matches every row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cinefold.functions.arrays import constant, let
+from cinefold.functions.arrays import let
 from cinefold.functions.text import search_terms
+from cinefold.operators.joins import union_all
 from cinefold.storage.scratch import materialize
 
-# Searches within both limits travel with the tasks; more or longer ones are joined.
-MAX_INLINE_SEARCHES = 512
-MAX_INLINE_CHARS = 1024
-
-_ANCHOR_CHARS = 4
+# This much of the searches travels with the tasks of one scan: some ten thousand ordinary ones.
+CHUNK_BYTES = 2**20
 
 # Terms are in upper case, so none can match across a lower-case letter.
 _FIELD_SEPARATOR = "x"
@@ -29,59 +28,53 @@ def match_searches(
     fields: Sequence[str],
     keep: Sequence[str],
     reused: bool = False,
-    inline_limit: int = MAX_INLINE_SEARCHES,
+    admits: Callable[[Column], Column] | None = None,
+    carry: Sequence[str] = (),
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """One row, of `search_id` and the `keep` columns, per search and row that matches it.
+    """One row per search and row that matches it, without a shuffle.
 
-    `rows` has a unique `id`, and `searches` has `search_id` and the search text `q`. Set `reused`
+    `searches` has `search_id` and the search text `q`. The result has `search_id`, the search's
+    `carry` columns and the row's `keep` columns. `admits` takes a search as a struct and says
+    whether the row is worth searching; it is asked before the row's text is looked at. Set `reused`
     if the result is read more than once, so that the texts are searched only the first time.
     """
-    searchable = rows.withColumn("_text", F.concat_ws(_FIELD_SEPARATOR, *map(F.upper, fields)))
-    parsed = searches.select("search_id", search_terms(F.col("q")).alias("terms"))
-    few = _fetch_if_few(parsed, inline_limit)
-    if few is None:
-        hits = _join_on_anchors(searchable, parsed)
-        search_ids = F.array("search_id")
-    else:
-        hits, search_ids = searchable, _matching_ids(few)
-    if reused:
-        hits = materialize(hits.select(search_ids.alias("_ids"), *keep))
-        search_ids = F.col("_ids")
-    return hits.select(F.explode(search_ids).alias("search_id"), *keep)
-
-
-def _holds_all(text: Column, terms: Column) -> Column:
-    return F.forall(terms, lambda term: text.contains(term))
-
-
-def _fetch_if_few(searches: DataFrame, limit: int) -> list[dict] | None:
-    short = F.length(F.array_join("terms", " ")) <= MAX_INLINE_CHARS
-    fetched = searches.withColumn("terms", F.when(short, F.col("terms"))).take(limit + 1)
-    if len(fetched) > limit or any(search.terms is None for search in fetched):
-        return None
-    return [search.asDict() for search in fetched]
-
-
-def _matching_ids(searches: list[dict]) -> Column:
-    """The ids of those of a bounded list of searches that a row matches. This needs no shuffle."""
-    listed = constant(searches, "array<struct<search_id: bigint, terms: array<string>>>")
-
-    def matching(text: Column) -> Column:
-        return F.filter(listed, lambda search: _holds_all(text, search["terms"]))["search_id"]
-
-    return let(F.col("_text"), matching)
-
-
-def _join_on_anchors(rows: DataFrame, searches: DataFrame) -> DataFrame:
-    """Test a search only on the rows that hold its anchor, the start of its longest term."""
-    by_length = F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term")))
-    longest = F.coalesce(F.array_max(by_length)["term"], F.lit(""))
-    anchored = searches.withColumn("anchor", F.substring(longest, 1, _ANCHOR_CHARS))
-
-    pieces = [
-        F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
-        for size in range(1, _ANCHOR_CHARS + 1)
-    ]
-    anchors = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
-    candidates = rows.select("id", F.explode(anchors).alias("anchor")).join(anchored, "anchor")
-    return rows.join(candidates, "id").where(_holds_all(F.col("_text"), F.col("terms")))
+    parsed = searches.withColumn("terms", search_terms(F.col("q"))).drop("q")
+    whole_text = F.concat_ws(_FIELD_SEPARATOR, *map(F.upper, fields))
+
+    def carried(search: Column) -> Column:
+        return F.struct(*(search[name].alias(name) for name in ["search_id", *carry]))
+
+    def scan(chunk: list[Row]) -> DataFrame:
+        written = "[" + ",".join(search.json for search in chunk) + "]"
+        listed = F.from_json(F.lit(written), ArrayType(parsed.schema))
+        text = whole_text if any(search.has_terms for search in chunk) else F.lit("")
+        found = let(F.filter(listed, admits) if admits else listed, lambda s: _matching(s, text))
+        return rows.select(F.inline(F.transform(found, carried)), *keep)
+
+    matches = union_all(map(scan, _chunks(parsed, chunk_bytes)))
+    return materialize(matches) if reused else matches
+
+
+def _chunks(searches: DataFrame, chunk_bytes: int) -> Iterator[list[Row]]:
+    """The searches as JSON, in one or more lists that end once they reach a size."""
+    written = searches.select(
+        F.to_json(F.struct("*")).alias("json"), (F.size("terms") > 0).alias("has_terms")
+    )
+    chunk, size = [], 0
+    for search in written.toLocalIterator():
+        if size >= chunk_bytes:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(search)
+        size += len(search.json.encode())
+    yield chunk
+
+
+def _matching(searches: Column, text: Column) -> Column:
+    """Those of a list of searches that a text matches. It is computed once, and only if needed."""
+
+    def found_in(text: Column) -> Column:
+        return F.filter(searches, lambda s: F.forall(s["terms"], lambda term: text.contains(term)))
+
+    return let(F.when(F.exists(searches, lambda s: F.size(s["terms"]) > 0), text), found_in)

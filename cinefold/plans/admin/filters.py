@@ -12,26 +12,35 @@ from cinefold.operators.joins import union_all
 from cinefold.operators.ordering import SlicedGroups
 
 
-def _unset_or_equal(choice: str, column: str) -> Column:
-    return F.col(choice).isNull() | (F.col(choice) == F.col(column))
+def _unset_or_equal(choice: Column, column: str) -> Column:
+    return choice.isNull() | (choice == F.col(column))
 
 
-def passes_name_filter() -> Column:
+def with_period(views: DataFrame) -> DataFrame:
+    """Add `period`: the first and last day of a view's date filter. An unknown filter has none."""
+    periods = named_periods(F.col("asked_on")).items()
+    chosen = (F.when(F.col("date_filter") == name, F.array(*days)) for name, days in periods)
+    return views.withColumn("period", F.coalesce(*chosen))
+
+
+def passes_name_filter(view: Column) -> Column:
     """Whether `name` is exactly the view's `name_filter`, if it has one."""
-    return _unset_or_equal("name_filter", "name")
+    return _unset_or_equal(view["name_filter"], "name")
 
 
-def passes_film_filters() -> Column:
-    """Whether a film has the view's type and a date in its period. An unknown period is ignored."""
-    passes = _unset_or_equal("type_filter", "type")
-    for name, inside in named_periods(F.col("creation_date"), F.col("asked_on")).items():
-        passes &= ~F.col("date_filter").eqNullSafe(name) | inside
-    return passes
+def passes_film_filters(view: Column) -> Column:
+    """Whether a film has the view's type and a date in its period, if it has those."""
+    period = view["period"]
+    in_period = period.isNull() | F.col("creation_date").between(period[0], period[1])
+    return _unset_or_equal(view["type_filter"], "type") & in_period
 
 
 def filter_counts(films: DataFrame, today: date) -> DataFrame:
     """The number of `films` of each `type` behind each `date_filter`, 'any' included."""
-    periods = {"any": F.lit(True)} | named_periods(F.col("creation_date"), F.lit(today))
+    periods = {"any": F.lit(True)} | {
+        name: F.col("creation_date").between(*days)
+        for name, days in named_periods(F.lit(today)).items()
+    }
     counts = films.groupBy("type").agg(
         *(F.count_if(test).alias(name) for name, test in periods.items())
     )

@@ -1,5 +1,6 @@
-"""Jobs that run the editors' saved searches and list views."""
+"""Jobs that answer an editor's own search or list view, or else all the saved ones."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinefold.job import job
 from cinefold.operators.joins import union_all
+from cinefold.plans.admin.browse import ListRequest, around_film, as_views
 from cinefold.plans.admin.filters import filter_counts, name_choices
 from cinefold.plans.admin.inlines import inline_links
 from cinefold.plans.admin.lists import (
@@ -21,34 +23,43 @@ from cinefold.snapshot import TODAY
 from cinefold.sources.tables import read_catalog, read_table
 
 
-def _saved_searches(spark: SparkSession, data_dir: str, listing: Listing) -> DataFrame:
-    searches = read_table(spark, data_dir, "admin_searches").where(F.col("q").isNotNull())
+def _views(
+    spark: SparkSession, data_dir: str, listings: Sequence[Listing], today: date = TODAY, **typed
+) -> DataFrame:
+    """One view per listing from what an editor typed, or the saved views if that is nothing."""
+    if all(value is None for value in typed.values()):
+        return read_table(spark, data_dir, "admin_searches")
+    return as_views(spark, [ListRequest(each.entity, asked_on=today, **typed) for each in listings])
+
+
+def _matches(spark: SparkSession, data_dir: str, listing: Listing, q: str | None) -> DataFrame:
+    searches = _views(spark, data_dir, [listing], q=q).where(F.col("q").isNotNull())
     return listing.search(read_catalog(spark, data_dir), searches)
 
 
 @job
-def search_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every match of the saved film searches, which look in title, description and id."""
-    return _saved_searches(spark, data_dir, FILM_LIST).select("search_id", "id", "title")
+def search_films(spark: SparkSession, data_dir: str, q: str | None = None) -> DataFrame:
+    """Return every film whose title, description or id match `q`, or each saved search."""
+    return _matches(spark, data_dir, FILM_LIST, q).select("search_id", "id", "title")
 
 
 @job
-def search_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every match of the saved person searches, which look in name and id."""
-    return _saved_searches(spark, data_dir, PERSON_LIST)
+def search_people(spark: SparkSession, data_dir: str, q: str | None = None) -> DataFrame:
+    """Return every person whose name or id match `q`, or each saved search."""
+    return _matches(spark, data_dir, PERSON_LIST, q)
 
 
 @job
-def search_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every match of the saved genre searches, which look in description and id."""
-    return _saved_searches(spark, data_dir, GENRE_LIST)
+def search_genres(spark: SparkSession, data_dir: str, q: str | None = None) -> DataFrame:
+    """Return every genre whose description or id match `q`, or each saved search."""
+    return _matches(spark, data_dir, GENRE_LIST, q)
 
 
 @job
-def search_people_and_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every match of the saved person and genre searches."""
+def search_people_and_genres(spark: SparkSession, data_dir: str, q: str | None = None) -> DataFrame:
+    """Return every person and genre that matches `q`, or each saved search."""
     return union_all(
-        _saved_searches(spark, data_dir, listing).select(
+        _matches(spark, data_dir, listing, q).select(
             "search_id", F.lit(listing.entity).alias("entity"), "id", "name"
         )
         for listing in NAME_LISTINGS
@@ -56,20 +67,43 @@ def search_people_and_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def admin_film_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the saved film list views: search, filter, sort, and cut out the asked page."""
-    views = read_table(spark, data_dir, "admin_searches")
-    entries = FILM_LIST.entries(read_catalog(spark, data_dir), views, reused=True)
-    return asked_pages(entries, FILM_LIST.shown).drop("entity")
+def admin_film_list(
+    spark: SparkSession,
+    data_dir: str,
+    q: str | None = None,
+    type_filter: str | None = None,
+    date_filter: str | None = None,
+    sort_key: str | None = None,
+    page: int | None = None,
+    today: date = TODAY,
+) -> DataFrame:
+    """Serve the film list: search, filter, sort, and cut out the asked page.
+
+    `date_filter` is today, past_7_days, this_month or this_year. `sort_key` is title, type,
+    creation_date or rating, after a minus if descending. Without options, this serves all saved
+    views.
+    """
+    typed = {"q": q, "type_filter": type_filter, "date_filter": date_filter}
+    views = _views(spark, data_dir, [FILM_LIST], today, sort_key=sort_key, page=page, **typed)
+    return asked_pages(read_catalog(spark, data_dir), views, FILM_LIST).drop("entity")
 
 
 @job
-def admin_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the saved person and genre list views: search, filter, sort, and cut out the page."""
-    catalog = read_catalog(spark, data_dir)
-    views = read_table(spark, data_dir, "admin_searches")
-    entries = union_all(listing.entries(catalog, views, reused=True) for listing in NAME_LISTINGS)
-    return asked_pages(entries, PERSON_LIST.shown)
+def admin_name_lists(
+    spark: SparkSession,
+    data_dir: str,
+    q: str | None = None,
+    name_filter: str | None = None,
+    sort_key: str | None = None,
+    page: int | None = None,
+) -> DataFrame:
+    """Serve the person and genre lists: search, filter, sort, and cut out the asked page.
+
+    `sort_key` is name or -name. Without options, all saved views are served.
+    """
+    typed = {"q": q, "name_filter": name_filter, "sort_key": sort_key, "page": page}
+    views = _views(spark, data_dir, NAME_LISTINGS, **typed)
+    return asked_pages(read_catalog(spark, data_dir), views, *NAME_LISTINGS)
 
 
 @job
@@ -85,6 +119,7 @@ def name_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def film_inline_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each film's credit and genre rows with readable labels, as its edit page shows them."""
-    return inline_links(read_catalog(spark, data_dir))
+def film_inline_links(spark: SparkSession, data_dir: str, film_id: str | None = None) -> DataFrame:
+    """List the credit and genre rows of one film, or of each, as its edit page shows them."""
+    catalog = read_catalog(spark, data_dir)
+    return inline_links(catalog if film_id is None else around_film(catalog, film_id))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.paging import page_of
-from cinefold.operators.joins import lookup
-from cinefold.operators.ordering import MAX_TOP_K, number_rows, top_k
+from cinefold.operators.joins import lookup, union_all
+from cinefold.operators.ordering import MAX_TOP_K, SlicedGroups, WholeGroups, top_k
 from cinefold.operators.search import match_searches
-from cinefold.plans.admin.filters import passes_film_filters, passes_name_filter
+from cinefold.operators.skew import group_limit
+from cinefold.plans.admin.filters import passes_film_filters, passes_name_filter, with_period
+from cinefold.storage.scratch import materialize
 
 LIST_PAGE_SIZE = 100
 
@@ -23,7 +25,7 @@ class Listing:
     entity: str
     shown: tuple[str, ...]
     searched: tuple[str, ...]
-    passes_filters: Callable[[], Column]
+    passes_filters: Callable[[Column], Column]
 
     def rows(self, catalog: Catalog) -> DataFrame:
         """The table, in which people and genres alike have a `name`."""
@@ -33,15 +35,17 @@ class Listing:
         """The saved views of this table."""
         return views.where(F.col("entity") == self.entity)
 
-    def search(self, catalog: Catalog, views: DataFrame, reused: bool = False) -> DataFrame:
+    def search(self, catalog: Catalog, views: DataFrame) -> DataFrame:
         """`search_id`, `id` and the shown columns of the rows that match each view's search box."""
-        shown = ["id", *self.shown]
-        return match_searches(self.rows(catalog), self.own(views), self.searched, shown, reused)
+        boxes = self.own(views).select("search_id", "q")
+        return match_searches(self.rows(catalog), boxes, self.searched, ["id", *self.shown])
 
-    def entries(self, catalog: Catalog, views: DataFrame, reused: bool = False) -> DataFrame:
-        """The matches that also pass the view's filters, with the view's columns."""
-        matches = self.search(catalog, views, reused)
-        return lookup(matches, self.own(views), "search_id").where(self.passes_filters())
+    def entries(
+        self, catalog: Catalog, views: DataFrame, *carry: str, reused: bool = False
+    ) -> DataFrame:
+        """The rows that pass each view's filters and then its search, with its `carry` columns."""
+        rows, own, shown = self.rows(catalog), with_period(self.own(views)), ["id", *self.shown]
+        return match_searches(rows, own, self.searched, shown, reused, self.passes_filters, carry)
 
 
 # The columns that each list shows and sorts by, and the fields that its search box looks in.
@@ -58,6 +62,7 @@ GENRE_LIST = Listing(
     "genre", shown=("name",), searched=("description", "id"), passes_filters=passes_name_filter
 )
 NAME_LISTINGS = (PERSON_LIST, GENRE_LIST)
+LISTINGS = {listing.entity: listing for listing in (FILM_LIST, *NAME_LISTINGS)}
 
 
 def _with_sort_keys(entries: DataFrame, sortable: Sequence[str]) -> tuple[DataFrame, list[Column]]:
@@ -71,26 +76,31 @@ def _with_sort_keys(entries: DataFrame, sortable: Sequence[str]) -> tuple[DataFr
 
 
 def asked_pages(
-    entries: DataFrame, shown: Sequence[str], page_size: int = LIST_PAGE_SIZE
+    catalog: Catalog, views: DataFrame, *listings: Listing, page_size: int = LIST_PAGE_SIZE
 ) -> DataFrame:
     """Cut each view's page out of its entries, with their `position` and the list's `total`.
 
-    Most views ask for an early page, which top-k finds without shuffling the list. Only a deep
-    page that really exists has its list sorted.
+    The listings must show the same columns. Most views ask for an early page, which top-k finds
+    without shuffling the list. Only a deep page that really exists has its list sorted.
     """
-    page = F.col("page")
-    listed = entries.select(
-        "search_id", "entity", "sort_key", F.coalesce(page, F.lit(1)).alias("page"), "id", *shown
-    ).where(page >= 1)
+    page, shown = F.col("page"), listings[0].shown
+    views = views.fillna({"page": 1}).where(page >= 1)
+    listed = union_all(
+        listing.entries(catalog, views, "entity", "sort_key", "page", reused=True)
+        for listing in listings
+    )
     totals = listed.groupBy("search_id", "page").agg(F.count("*").alias("total"))
-    totals = totals.where(page <= page_of(F.col("total"), page_size)).drop("page")
+    totals = materialize(totals.where(page <= page_of(F.col("total"), page_size)))
 
     listed, order = _with_sort_keys(listed, shown)
     early = page <= MAX_TOP_K // page_size
-    shallow = top_k(listed.where(early), ["search_id"], order, MAX_TOP_K, "position")
-    deep = lookup(listed.where(~early), totals, "search_id", "left_semi")
-    deep = number_rows(deep, ["search_id"], order, "position", sized_like=listed.where(~early))
-    on_page = deep.unionByName(shallow).where(page_of(F.col("position"), page_size) == page)
-    return on_page.join(totals, "search_id").select(
-        "search_id", "position", "total", "entity", "id", *shown
+    numbered = top_k(listed.where(early), ["search_id"], order, MAX_TOP_K, "position")
+    longest = totals.where(~early).orderBy(F.desc("total")).first()
+    if longest:
+        groups = SlicedGroups if longest.total > group_limit(listed) else WholeGroups
+        deep = lookup(listed.where(~early), totals, "search_id", "left_semi")
+        numbered = groups(["search_id"]).number(deep, order, "position").unionByName(numbered)
+    on_page = numbered.where(page_of(F.col("position"), page_size) == page)
+    return on_page.join(totals.drop("page"), "search_id").select(
+        "search_id", F.col("position").cast("long"), "total", "entity", "id", *shown
     )

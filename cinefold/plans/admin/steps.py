@@ -11,7 +11,7 @@ from cinefold.sources.tables import read_catalog, read_table
 
 def _views_using(spark: SparkSession, data_dir: str, listing: Listing, choice: str) -> DataFrame:
     views = read_table(spark, data_dir, "admin_searches").where(F.col(choice).isNotNull())
-    entries = listing.entries(read_catalog(spark, data_dir), views)
+    entries = listing.entries(read_catalog(spark, data_dir), views, choice)
     return entries.select("search_id", choice, "id", *listing.shown)
 
 

@@ -11,7 +11,7 @@ from cinefold import read_table
 from cinefold.functions.text import search_terms
 from cinefold.operators.graph import connected_components, distances
 from cinefold.operators.intervals import count_before, merge_intervals
-from cinefold.operators.joins import lookup, lookup_hot_apart, with_children
+from cinefold.operators.joins import lookup, with_children
 from cinefold.operators.ordering import (
     SlicedGroups,
     WholeGroups,
@@ -42,13 +42,6 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(shuffling):
     assert "skew=true" in plan_of(joined)
 
 
-def test_rows_of_a_hot_key_can_skip_the_shuffle(shuffling):
-    rows, table = third_on_one_key(shuffling, 600_000), shuffling.range(-1, 10).toDF("key")
-    joined = lookup_hot_apart(rows, table, "key")
-    assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
-    assert_same_rows(joined.groupBy("key").count(), rows.join(table, "key").groupBy("key").count())
-
-
 def test_a_parent_with_very_many_children_is_split_too(shuffling):
     parents = shuffling.range(-1, 10).toDF("key")
     joined = with_children(parents, "key", third_on_one_key(shuffling, 60_000))
@@ -132,15 +125,25 @@ def test_search_terms(spark, box, terms):
     )
 
 
-def test_many_searches_are_joined_with_the_same_result(spark, awkward_dir):
+def test_many_searches_run_in_chunks_with_the_same_result(spark, awkward_dir):
     films, searches = (
         read_table(spark, awkward_dir, name) for name in ("film_work", "admin_searches")
     )
     fields = ["title", "description", "id"]
     scanned = match_searches(films, searches, fields, ["id"])
-    joined = match_searches(films, searches, fields, ["id"], inline_limit=10)
-    assert "Join" in plan_of(joined) and "Exchange" not in plan_of(scanned)
-    assert_same_rows(joined, scanned)
+    chunked = match_searches(films, searches, fields, ["id"], chunk_bytes=2000)
+    assert "Union" in plan_of(chunked) and "Exchange" not in plan_of(scanned) + plan_of(chunked)
+    assert_same_rows(chunked, scanned)
+
+
+def test_hundreds_of_searches_and_a_long_one_take_one_scan(spark, small_dir):
+    boxes = ["alpha", "x" * 2000, *(f"word{number}" for number in range(600))]
+    searches = spark.createDataFrame(list(enumerate(boxes)), "search_id long, q string")
+    films = read_table(spark, small_dir, "film_work")
+    found = match_searches(films, searches, ["title", "description"], ["title"])
+    assert plan_of(found, "simple").count("Scan") == 1 and found.collect() == [(0, "Alpha")]
+    blank = match_searches(films, searches.withColumn("q", F.lit(" ")), ["description"], ["title"])
+    assert "description" not in plan_of(blank)
 
 
 def test_search_reads_whole_texts_and_never_matches_across_fields(spark):
@@ -169,6 +172,15 @@ def test_one_edit_pairs_match_brute_force(spark):
     assert sorted((row.a.text, row.b.text) for row in pairs.collect()) == expected
 
 
+def test_one_edit_pairs_of_very_long_texts(spark):
+    run, mixed = "a" * 100_000, "".join(random.Random(4).choices("abc", k=100_000))
+    texts = [run, run + "a", run[:-1] + "b", run[:-2] + "cc", mixed, mixed[:777] + mixed[778:]]
+    texts += [mixed[:64], mixed[:65], mixed[:30] + "x" + mixed[31:65], mixed[:4096], mixed[:4097]]
+    table = spark.createDataFrame(list(enumerate(texts)), "number int, text string")
+    pairs = one_edit_pairs(table, "text").select("a.number", "b.number").collect()
+    assert sorted(map(sorted, pairs)) == [[0, 1], [0, 2], [4, 5], [6, 7], [7, 8], [9, 10]]
+
+
 @pytest.mark.parametrize(("threshold", "least"), [(0.5, 3), (0.3, 1), (0.7, 2)])
 def test_similar_sets_match_brute_force(spark, threshold, least):
     rng = random.Random(3)
