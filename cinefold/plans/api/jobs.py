@@ -6,7 +6,12 @@ from cinefold.job import job
 from cinefold.operators.rules import is_valid
 from cinefold.plans.api.pages import PAGE_SIZE, all_pages, one_page
 from cinefold.plans.api.records import build_records, check_records, find_record
-from cinefold.plans.api.requests import answer_detail_requests, answer_list_requests, requested_ids
+from cinefold.plans.api.requests import (
+    answer_detail_requests,
+    answer_list_requests,
+    hourly_traffic,
+    requested_ids,
+)
 from cinefold.sinks.json_files import publish_json
 from cinefold.sources.tables import read_catalog, read_table
 from cinefold.storage.scratch import materialize, output_folder
@@ -64,3 +69,10 @@ def api_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the films whose record breaks the published response schema."""
     return check_records(read_catalog(spark, data_dir)).where(~is_valid())
+
+
+@job
+def api_traffic_report(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Report the hourly load and errors by endpoint, to plan capacity and to spot crawlers."""
+    requests = read_table(spark, data_dir, "api_requests")
+    return hourly_traffic(requests, read_table(spark, data_dir, "film_work"), page_size)

@@ -1,14 +1,16 @@
 """Reading the API's request log, and answering all of it at once."""
 
+from datetime import timedelta
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.functions.paging import resolve_page
+from cinefold.functions.dates import micros, period_number
+from cinefold.functions.paging import page_count, resolve_page
 from cinefold.functions.text import is_uuid
-from cinefold.operators.joins import lookup
+from cinefold.operators.joins import flag_matches, lookup
 from cinefold.plans.api.pages import PAGE_SIZE, page_directory
 from cinefold.plans.api.records import build_records
 from cinefold.storage.scratch import materialize
@@ -31,6 +33,20 @@ def _path_key() -> Column:
     return F.when(fits, F.substring(path, len(LIST_PATH) + 1, F.length(path) - len(LIST_PATH) - 1))
 
 
+def _is_lookup() -> Column:
+    return (F.col("key") != "") & ~F.col("key").contains("/")
+
+
+def _refusal_of_lookup() -> Column:
+    """The status of a lookup that fails before the film is sought, or else null."""
+    return F.when(~is_uuid(F.col("key")), NOT_FOUND).when(~_is_get(), METHOD_NOT_ALLOWED)
+
+
+def _list_status(page_number: Column) -> Column:
+    refusal = F.when(~_is_get(), METHOD_NOT_ALLOWED).when(page_number.isNull(), NOT_FOUND)
+    return refusal.otherwise(OK)
+
+
 def film_lookups(requests: DataFrame) -> DataFrame:
     """The GET requests for one film, with the `film_id` asked for. Repeated rows stay."""
     lookups = requests.where(_is_get() & F.col("url_path").startswith(LIST_PATH))
@@ -55,17 +71,10 @@ def answer_list_requests(
 ) -> DataFrame:
     """The `status` of each list request and, where that is 200, the page that it gets."""
     directory, pages = page_directory(films, page_size)
-    asked = requests.where(F.col("url_path") == LIST_PATH).select(
-        "request_id",
-        _is_get().alias("allowed"),
-        F.when(_is_get(), resolve_page(F.col("page"), pages)).alias("page_number"),
-    )
-    status = (
-        F.when(~F.col("allowed"), METHOD_NOT_ALLOWED)
-        .when(F.col("page_number").isNull(), NOT_FOUND)
-        .otherwise(OK)
-    )
-    classified = asked.distinct().select("request_id", status.alias("status"), "page_number")
+    page_number = F.when(_is_get(), resolve_page(F.col("page"), pages))
+    asked = requests.where(F.col("url_path") == LIST_PATH).withColumn("page_number", page_number)
+    status = _list_status(F.col("page_number"))
+    classified = asked.select("request_id", status.alias("status"), "page_number").distinct()
     return lookup(
         classified, directory.withColumnRenamed("page", "page_number"), "page_number", "left"
     )
@@ -76,9 +85,8 @@ def answer_detail_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
 
     A record is built once, however often it was asked for, and not at all if it never was.
     """
-    key = F.col("key")
-    keyed = requests.withColumn("key", _path_key()).where((key != "") & ~key.contains("/"))
-    refusal = F.when(~is_uuid(key), NOT_FOUND).when(~_is_get(), METHOD_NOT_ALLOWED)
+    key, refusal = F.col("key"), _refusal_of_lookup()
+    keyed = requests.withColumn("key", _path_key()).where(_is_lookup())
     asked = keyed.select(
         "request_id", refusal.alias("refusal"), F.when(refusal.isNull(), key).alias("key")
     )
@@ -86,3 +94,43 @@ def answer_detail_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
     answered = lookup(asked.distinct(), records.withColumn("key", F.col("id")), "key", "left")
     status = F.coalesce("refusal", F.when(F.col("id").isNull(), NOT_FOUND).otherwise(OK))
     return answered.select("request_id", status.alias("status"), *records.columns)
+
+
+def hourly_traffic(requests: DataFrame, films: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The load of each UTC `hour`, `endpoint` and `status`, with its busiest minute and client.
+
+    One pass counts the requests both by minute and by client, and those counts are then reduced,
+    so neither a crawler nor a busy hour fills a task.
+    """
+    is_list = F.col("url_path") == LIST_PATH
+    list_status = _list_status(resolve_page(F.col("page"), page_count(films.count(), page_size)))
+    asked = requests.withColumn("key", _path_key()).select(
+        "request_id",
+        "client_id",
+        "requested_at",
+        "key",
+        F.when(is_list, "list").when(_is_lookup(), "detail").otherwise("other").alias("endpoint"),
+        F.when(is_list, list_status).when(_is_lookup(), _refusal_of_lookup()).alias("status"),
+    )
+    outcome = F.when(F.col("endpoint") == "detail", F.when(F.col("found"), OK).otherwise(NOT_FOUND))
+    hour, minute = timedelta(hours=1), timedelta(minutes=1)
+    film_keys = films.select(F.col("id").alias("key"))
+    answered = flag_matches(asked.distinct(), film_keys, "key", "found").select(
+        F.timestamp_micros(period_number(F.col("requested_at"), hour) * micros(hour)).alias("hour"),
+        "endpoint",
+        F.coalesce("status", outcome).alias("status"),
+        period_number(F.col("requested_at"), minute).alias("minute"),
+        "client_id",
+    )
+    keys, count = ["hour", "endpoint", "status"], F.col("count")
+    by_either = answered.groupingSets([[*keys, "minute"], [*keys, "client_id"]], *answered.columns)
+    of_minute, of_client = (F.when(F.isnotnull(name), count) for name in ("minute", "client_id"))
+    busiest = F.min(F.when(F.isnotnull("client_id"), F.struct(-count, "client_id")))
+    return by_either.count().groupBy(*keys).agg(
+        F.sum(of_minute).alias("requests"),
+        (F.sum(of_minute) - F.zeroifnull(F.sum(of_client))).alias("anonymous"),
+        F.count("client_id").alias("clients"),
+        F.max(of_minute).alias("peak_minute_requests"),
+        busiest["client_id"].alias("top_client_id"),
+        F.zeroifnull(F.max(of_client)).alias("top_client_requests"),
+    )
