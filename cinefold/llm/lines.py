@@ -65,14 +65,15 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Each line with words: its document's key, `number` from 0, `digest` and `fingerprint`.
 
     Equal normalised lines have equal digests. Each sum counts two bits at once, one in either half.
+    Repeated rows are summed together only within a partition, so that no count can overflow.
     """
-    lines = keyed_texts(docs).select(
-        *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
     hashes = (
-        lines.select(*_OCCURRENCE, _words(F.col("line")).alias("words"))
+        keyed_texts(docs)
+        .withColumn("origin", F.spark_partition_id())
+        .select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .withColumn("words", _words(F.col("line")))
         .withColumn("digest", F.xxhash64("words"))
-        .select(*_OCCURRENCE, "digest", F.explode(F.array_distinct("words")).alias("word"))
+        .withColumn("word", F.explode(F.array_distinct("words")))
         .withColumn("hash", F.xxhash64("word"))
     )
     sums = [F.expr(f"sum(hash >>> {bit} & {_BOTH_HALVES}) AS ones_{bit}") for bit in range(_HALF)]
@@ -81,7 +82,7 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     majority = " | ".join(
         f"(ones_{bit} + bias >>> {_CARRY_BIT} & {_BOTH_HALVES}) << {bit}" for bit in range(_HALF)
     )
-    tallies = hashes.groupBy(*_OCCURRENCE, "digest").agg(bias, *sums)
+    tallies = hashes.groupBy(*_OCCURRENCE, "digest", "origin").agg(bias, *sums)
     return tallies.select(*_OCCURRENCE, "digest", F.expr(majority).alias("fingerprint"))
 
 
@@ -115,7 +116,7 @@ def _spelled(words: Column) -> Column:
 def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each `row` with the numbers of its `removed` lines and the text that is `kept`."""
     removals = _duplicate_occurrences(docs, likeness).groupBy(*DOCUMENT_KEY)
-    removals = removals.agg(F.collect_list("number").alias("removed"))
+    removals = removals.agg(F.collect_set("number").alias("removed"))
 
     def without_removed(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")

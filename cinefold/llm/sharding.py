@@ -53,9 +53,10 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     cuts = minimax_cuts(groups.where(~F.col("key").isin(giants)), shards - len(giants))
     own_shard = F.array_position(constant(giants, "array<bigint>"), F.col("key")) - 1
     shard = F.when(own_shard >= 0, own_shard).otherwise(len(giants) + _cuts_passed(cuts))
-    placed = rows.withColumn("shard", shard.cast("int"))
-    slotted = SlicedGroups(["shard"]).number(placed, ["key", "doc_id"], "slot")
-    return slotted.withColumn("slot", F.col("slot") - 1).drop("key")
+    # The origin lets the sort part even a huge number of rows that are equal in text and id.
+    placed = rows.withColumns({"shard": shard.cast("int"), "origin": F.spark_partition_id()})
+    slotted = SlicedGroups(["shard"]).number(placed, ["key", "doc_id", "origin"], "slot")
+    return slotted.withColumn("slot", F.col("slot") - 1).drop("key", "origin")
 
 
 def minimax_cuts(groups: DataFrame, shards: int, stretches_per_pass: int = 2**14) -> list[int]:

@@ -124,7 +124,7 @@ def _words() -> Column:
 
 def _windows(blocks: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """The windows of some blocks as stretches, each with the `digest` of its words."""
-    starts = F.flatten(F.collect_list(F.sequence("start", F.col("end") - window)))
+    starts = F.flatten(F.collect_set(F.sequence("start", F.col("end") - window)))
     wanted = blocks.groupBy(*DOCUMENT_KEY).agg(F.array_distinct(starts).alias("start"))
 
     def digests(hashes: Column) -> Column:
