@@ -24,48 +24,59 @@ _FEW_IDS = 100
 
 
 def _touched_links(
-    base: Catalog, seen: CatalogChanges, new: CatalogChanges, link: LinkTable, **ends: str
-) -> DataFrame:
+    base: Catalog,
+    new: CatalogChanges,
+    earlier: Sequence[CatalogChanges],
+    link: LinkTable,
+    **ends: str,
+) -> DataFrame | None:
     """Every version, past or present, of the links that `new` edits, directly or at an end.
 
-    `seen` holds all changes since `base`, the new ones included. `ends` maps link columns to the
+    `earlier` holds the changes between `base` and the new ones. `ends` maps link columns to the
     tables they point to. Past versions count, because a link that moves also changes the document
-    that it leaves.
+    that it leaves. The links are read once, or not at all if `new` cannot touch any.
     """
+    ends = {end: table for end, table in {"id": link.name, **ends}.items() if new.may_edit(table)}
+    if not ends:
+        return None
     columns = ["id", "film_work_id", link.target_key]
-    versions = base[link.name].select(*columns).unionByName(seen.of(link.name).select(*columns))
-    ends = {"id": link.name, **ends}
+    edited = (changes.of(link.name) for changes in (*earlier, new))
+    versions = union_all(table.select(*columns) for table in (base[link.name], *edited))
     for column, table in ends.items():
         versions = flag_matches(versions, new.ids(table).toDF(column), column, f"{column}_edited")
-    return versions.where(" OR ".join(f"{column}_edited" for column in ends)).select(*columns)
+    return versions.where(" OR ".join(f"{column}_edited" for column in ends))
 
 
-def _distinct_ids(edited: DataFrame, links: DataFrame, column: str) -> DataFrame:
-    """The ids, computed once. A few become a local table, and so a filter that skips files."""
-    ids = materialize(edited.union(links.select(column)).distinct())
+def _distinct_ids(ids: DataFrame, column: str, *links: DataFrame | None) -> DataFrame:
+    """`ids` and the links' ends, computed once. A few become a filter, which skips files."""
+    ends = [some.select(F.col(column).alias("id")) for some in links if some is not None]
+    if ends:
+        ids = materialize(union_all([ids, *ends]).distinct())
     if estimated_bytes(ids) > _FEW_IDS_BYTES:
         return ids
     few = ids.coalesce(1).limit(_FEW_IDS + 1).toArrow()
     return ids.sparkSession.createDataFrame(few) if len(few) <= _FEW_IDS else ids
 
 
-def touched_films(base: Catalog, seen: CatalogChanges, new: CatalogChanges) -> DataFrame:
+def touched_films(base: Catalog, new: CatalogChanges, *earlier: CatalogChanges) -> DataFrame:
     """The ids of the films whose documents the `new` changes can affect."""
-    credits = _touched_links(base, seen, new, CREDITS, person_id="person")
-    genre_links = _touched_links(base, seen, new, GENRE_LINKS, genre_id="genre")
-    return _distinct_ids(new.ids("film_work"), union_all([credits, genre_links]), "film_work_id")
+    credits = _touched_links(base, new, earlier, CREDITS, person_id="person")
+    genre_links = _touched_links(base, new, earlier, GENRE_LINKS, genre_id="genre")
+    return _distinct_ids(new.ids("film_work"), "film_work_id", credits, genre_links)
 
 
-def touched_people(base: Catalog, seen: CatalogChanges, new: CatalogChanges) -> DataFrame:
+def touched_people(base: Catalog, new: CatalogChanges, *earlier: CatalogChanges) -> DataFrame:
     """The ids of the people whose documents the `new` changes can affect."""
-    credits = _touched_links(base, seen, new, CREDITS, film_work_id="film_work")
-    return _distinct_ids(new.ids("person"), credits, "person_id")
+    credits = _touched_links(base, new, earlier, CREDITS, film_work_id="film_work")
+    return _distinct_ids(new.ids("person"), "person_id", credits)
 
 
-def edited_or_refiled_films(base: Catalog, seen: CatalogChanges, new: CatalogChanges) -> DataFrame:
+def edited_or_refiled_films(
+    base: Catalog, new: CatalogChanges, *earlier: CatalogChanges
+) -> DataFrame:
     """The ids of the films whose own row or genre links the `new` changes can affect."""
-    genre_links = _touched_links(base, seen, new, GENRE_LINKS)
-    return _distinct_ids(new.ids("film_work"), genre_links, "film_work_id")
+    genre_links = _touched_links(base, new, earlier, GENRE_LINKS)
+    return _distinct_ids(new.ids("film_work"), "film_work_id", genre_links)
 
 
 def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
@@ -74,7 +85,7 @@ def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
     The columns are `id`, `change`, the differing `fields`, and the new `body`, which is null for
     a removal. Only the touched films are built, once before and once after.
     """
-    films = touched_films(catalog, changes, changes)
+    films = touched_films(catalog, changes)
 
     def documents(state: Catalog) -> DataFrame:
         return valid_rows(MOVIES.check(MOVIES.build(state.around_films(films))))

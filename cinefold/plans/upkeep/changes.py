@@ -12,8 +12,7 @@ from cinefold.catalog import Catalog
 from cinefold.model import CREDITS, DEFAULT_ROLE, FILM_FIELDS, GENRE_LINKS, LINK_TABLES, LinkTable
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.merge import CHANGE_COLUMNS, apply_changes, net_changes
-from cinefold.operators.skew import estimated_bytes
-from cinefold.storage.scratch import materialize
+from cinefold.storage.scratch import MaterializedParts, materialize
 
 CHANGE_KEY = ["table", "id"]
 
@@ -100,19 +99,19 @@ class CatalogChanges:
         """
         both = union_all([earlier, self.rows.withColumn("is_new", F.lit(True))])
         net = net_changes(both, CHANGE_KEY, is_new=F.count("is_new") > 0)
-        stored = materialize(net, "is_new", "table")
-        return (
-            CatalogChanges(stored.where("is_new").select(self.rows.columns), is_net=True),
-            CatalogChanges(stored.select(self.rows.columns), is_net=True),
-        )
+        part = F.concat(F.when(F.col("is_new"), "new_").otherwise("old_"), "table")
+        parts = MaterializedParts(net.select(*self.rows.columns, part.alias("part")), "part")
+        return _StoredChanges(parts, "new_"), _StoredChanges(parts, "new_", "old_")
+
+    def may_edit(self, table: str) -> bool:
+        """False if it is known that none of the changes is to that table."""
+        return True
 
     def of(self, table: str) -> DataFrame:
         """The changes to one table."""
         if table not in self._by_table:
-            own = self.rows.where(F.col("table") == table)
-            if self.is_net and estimated_bytes(own) <= 1:
-                own = own.limit(0)
-            self._by_table[table] = own.select(*_SOURCES[table].columns, *CHANGE_COLUMNS)
+            columns = [*_SOURCES[table].columns, *CHANGE_COLUMNS]
+            self._by_table[table] = self._rows_of(table).select(*columns)
         return self._by_table[table]
 
     def net(self, table: str) -> DataFrame:
@@ -131,6 +130,24 @@ class CatalogChanges:
         """The edited catalogue without its stamps, which is all that documents need."""
         return _Overlay(catalog, self)
 
+    def _rows_of(self, table: str) -> DataFrame:
+        return self.rows.where(F.col("table") == table)
+
+
+class _StoredChanges(CatalogChanges):
+    """The net changes in those parts whose names are one of the prefixes and a table."""
+
+    def __init__(self, parts: MaterializedParts, *prefixes: str):
+        self._parts = parts
+        self._names = {table: [prefix + table for prefix in prefixes] for table in _SOURCES}
+        super().__init__(parts.read(*sum(self._names.values(), [])), is_net=True)
+
+    def may_edit(self, table: str) -> bool:
+        return not self._parts.names.isdisjoint(self._names[table])
+
+    def _rows_of(self, table: str) -> DataFrame:
+        return self._parts.read(*self._names[table])
+
 
 class _Overlay(Catalog):
     """Unedited stored rows plus saved rows. Both are narrowed before they are merged."""
@@ -145,8 +162,11 @@ class _Overlay(Catalog):
 
     def _merged(self, table: str, read: Callable[[Catalog], DataFrame]) -> DataFrame:
         columns = list(_SOURCES[table].columns)
-        unedited = read(self._stored).join(self._changes.ids(table), "id", "left_anti")
-        return unedited.select(columns).union(read(self._saved).select(columns))
+        stored = read(self._stored).select(columns)
+        if not self._changes.may_edit(table):
+            return stored
+        unedited = stored.join(self._changes.ids(table), "id", "left_anti")
+        return unedited.union(read(self._saved).select(columns))
 
 
 def touch_films(films: DataFrame, changes: CatalogChanges, *more: DataFrame) -> DataFrame:

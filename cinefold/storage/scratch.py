@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinefold.storage.location import Location, TemporaryFolder
 
@@ -35,23 +36,45 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, output_dir) if output_dir else shared_folder(spark).fresh("output")
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read that table.
 
     This cuts the lineage and fixes any random or order-dependent value. Unlike a checkpoint, the
     table also tells Catalyst its true size and lets later steps read only the columns they need.
-    It is removed when the application ends, or earlier inside `scratch_scope`. Columns by which it
-    is partitioned come last.
+    It is removed when the application ends, or earlier inside `scratch_scope`.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows).uri)
+
+
+class MaterializedParts:
+    """Like `materialize`, but in a folder for each of the few plain words that a column holds.
+
+    So it is known without a job which `names` occur, and Catalyst sees each part's own size.
+    """
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._folder, self._prefix = _write(rows, column), f"{column}="
+        self._schema = StructType([field for field in rows.schema if field.name != column])
+        self.names = {n.removeprefix(self._prefix) for n in self._folder.names(f"{self._prefix}*")}
+
+    def read(self, *names: str) -> DataFrame:
+        """The rows of some parts, without the column that names them."""
+        spark = self._folder.spark
+        paths = [(self._folder / f"{self._prefix}{name}").uri for name in self.names & {*names}]
+        if not paths:
+            return spark.createDataFrame([], self._schema).limit(0)
+        return spark.read.schema(self._schema).parquet(*paths)
+
+
+def _write(rows: DataFrame, partition_by: str | None = None) -> TemporaryFolder:
+    folder = TemporaryFolder(shared_folder(rows.sparkSession))
     scope = _scope.get()
     if scope is not None:
         scope.append(folder)
-    rows.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder.uri, partitionBy=partition_by)
     if scope is None:
         folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return folder
 
 
 @contextmanager

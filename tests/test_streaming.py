@@ -1,6 +1,7 @@
 """Streams under late rows, repeated rows and crashes, with batches put together by hand."""
 
 import json
+import re
 from datetime import date, timedelta
 from functools import partial
 from itertools import count
@@ -191,7 +192,8 @@ def test_a_small_batch_asks_the_scans_for_its_films_only(feed, spark):
     edits = {log: local_rows(spark, log, []) for log in live.logs}
     edits["film_edits"] = local_rows(spark, "film_edits", [edit(1, 1, film_id=film(1), title="A")])
     plan = plan_of(live.update(live.select(edits))[-1].rows)
-    assert f"EqualTo(id,{film(1)})" in plan and plan.count(f"EqualTo(film_work_id,{film(1)})") == 2
+    filters = re.findall(r"film_work.parquet\]\nPushedFilters: (.*)", plan)
+    assert len(filters) == 3 and all(f"id,{film(1)})" in pushed for pushed in filters)
 
 
 def test_a_search_engine_loses_the_parts_and_genres_that_have_gone(feed, tmp_path):
