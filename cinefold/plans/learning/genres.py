@@ -19,7 +19,7 @@ from cinefold.storage.scratch import materialize
 _SMOOTHING = 3
 
 # A word speaks for a genre if the genre is at least this many times commoner with it.
-_MIN_LIFT = 1.5
+_MIN_LIFT = 2.5
 
 # Scores are cut to this precision, so that the order of a sum cannot change a ranking.
 _SCORE_DECIMALS = 9
