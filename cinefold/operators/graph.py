@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.skew import hot_key_test
-from cinefold.storage.scratch import materialize
+from cinefold.storage.scratch import LoopState, materialize
 
 _STEPS_BETWEEN_WRITES = 5
 _LANES = 1024
@@ -31,11 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020), and a hub swallows its surroundings at once. A node with no edge but to
     itself is left out.
     """
+    remaining = LoopState()
 
     def both_ways(pairs: DataFrame) -> DataFrame:
         forth, back = (F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba"))
         proper = pairs.where(F.col("a") != F.col("b"))
-        return materialize(proper.select(F.inline(F.array(forth, back))).distinct())
+        return remaining.advance(proper.select(F.inline(F.array(forth, back))).distinct())
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = lookup(earlier, later.toDF("component", "final"), "component", "left")
@@ -108,10 +109,11 @@ def _relays(memberships: DataFrame) -> Iterator[list[_Relay]]:
 def _iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int
 ) -> DataFrame:
+    saved = LoopState()
     for done in range(1, iterations + 1):
         state = step(state)
         if done % _STEPS_BETWEEN_WRITES == 0 or done == iterations:
-            state = materialize(state)
+            state = saved.advance(state)
     return state
 
 
@@ -127,6 +129,7 @@ def distances(
     """
     nearest = F.min("nearest").alias("nearest")
     levels = [materialize(sources.select("member", F.col("member").alias("nearest")).distinct())]
+    unsettled = LoopState()
     while True:
         steps = range(_STEPS_BETWEEN_WRITES) if memberships.count() > prune_above else count()
         with _relays(memberships) as (from_members, from_groups):
@@ -139,7 +142,7 @@ def distances(
                 neighbours = from_groups.send(groups).groupBy("member").agg(nearest)
                 new = neighbours.join(union_all(levels[-2:]), "member", "left_anti")
                 levels.append(materialize(new))
-        memberships = materialize(
+        memberships = unsettled.advance(
             lookup(memberships, union_all(levels[:-1]), "member", "left_anti")
         )
 

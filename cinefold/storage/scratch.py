@@ -46,6 +46,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows).uri)
 
 
+class LoopState:
+    """Materializes the successive states of a loop, and keeps only the latest on disk."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write and read the next state. The one before it can then no longer be read."""
+        previous, self._folder = self._folder, _write(rows)
+        if previous:
+            previous.remove()
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder.uri)
+
+
 class MaterializedParts:
     """Like `materialize`, but in a folder for each of the few plain words that a column holds.
 

@@ -4,9 +4,14 @@ import re
 
 import pytest
 
-from cinefold import Catalog, read_catalog
+from cinefold import Catalog, read_catalog, tune_session
 from cinefold.job import all_jobs
+from cinefold.operators.skew import GROUP_LIMIT_SETTING
 from cinefold.plans.documents.movies import build_movie_documents
+from cinefold.plans.sync.index import SearchIndex
+from cinefold.plans.sync.run import run_sync
+from cinefold.plans.sync.state import SyncState
+from cinefold.storage.location import Location
 from tests.plans import plan_of
 from tests.tables import film
 
@@ -40,6 +45,24 @@ def test_the_bodies_of_a_stored_index_are_shuffled_at_most_once(shuffling, awkwa
     assert len(re.findall(r"\) Exchange\nInput .*body", plan)) == 1
 
 
+def test_a_full_load_with_a_hot_person_reads_the_credits_four_times(spark, sample_dir, tmp_path):
+    session = tune_session(spark.newSession(), {GROUP_LIMIT_SETTING: "400"})
+    rows_read = session.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    catalog = read_catalog(session, sample_dir)
+    credits = catalog.person_film_work
+    watched = catalog.with_tables(person_film_work=credits.mapInArrow(counted, credits.schema))
+    folder = Location(session, tmp_path)
+    run_sync(watched, SearchIndex(folder / "index"), SyncState(folder / "state"))
+    assert watched.hot_credits("person_id", "role").digests
+    assert rows_read.value <= 4 * credits.count()
+
+
 def test_the_watermark_reaches_all_three_scans(spark, small_dir):
     assert plan_of(JOBS["change_feed_union"](spark, small_dir)).count("GreaterThan(modified,") == 3
 

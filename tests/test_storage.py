@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cinefold.storage import store as store_module
-from cinefold.storage.scratch import materialize, scratch_scope, shared_folder
+from cinefold.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
 from cinefold.storage.store import Append, Aside, Replace, Upsert, open_store
 from tests.plans import plan_of
 
@@ -111,6 +111,13 @@ def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     assert kept.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    saved = LoopState()
+    first = saved.advance(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert saved.advance(first.union(first)).count() == 6 and not file.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
