@@ -55,6 +55,13 @@ def test_verbatim_edited_and_partial_copies(strained):
     assert [leak[2:] for leak in leaks if leak.doc_id == 1] == [(80, 1.0, 500, 540)]
 
 
+def test_a_template_that_many_items_share_is_no_leak_by_itself(spark):
+    template = prose(50, 15)
+    items = [(n, f"{template} {prose(100 + n, 15)}") for n in range(100)]
+    docs = documents(spark, [(1, f"{template} {prose(51, 300)}"), (2, items[7][1])])
+    assert [leak[:2] for leak in find_leaks(docs, benchmark(spark, items)).collect()] == [(2, 7)]
+
+
 def test_awkward_rows(spark):
     leaky = [(None, ITEMS[0][1]), (1005, ITEMS[0][1]), (8, ITEMS[1][1]), (8, ITEMS[1][1])]
     docs = documents(spark, awkward_rows() + leaky)
