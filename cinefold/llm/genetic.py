@@ -11,7 +11,7 @@ import numpy as np
 _UNPLACED = -1
 _WELL_FILLED = 0.99
 _INJECTED_BINS = 4
-_MUTATED_BINS = 6
+_MUTATED_BINS = 24
 
 # How much the founders after the first misjudge the items' sizes when they put them in order.
 _ORDER_NOISE = 0.02

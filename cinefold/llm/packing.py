@@ -29,7 +29,7 @@ class Evolution:
     islands: int = 3
     population: int = 4
     epochs: int = 2
-    generations: int = 30
+    generations: int = 100
     seed: int = 0
 
 
