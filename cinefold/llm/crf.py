@@ -47,16 +47,18 @@ def forward_backward(
     moves = np.exp(transitions - transitions.max(), dtype=np.float32)
     ones = np.ones_like(moves)
     forward, backward = potentials.copy(), np.ones_like(potentials)
-    links = [
-        (slice(before, before + count), slice(start, start + count))
-        for before, start, count in zip(steps.tolist(), steps[1:].tolist(), alive[1:].tolist())
-    ]
-    for earlier, later in links:
+    starts = steps.tolist()
+
+    def link(step: int) -> tuple[slice, slice]:
+        before, start, end = starts[step - 1 : step + 2]
+        return slice(before, before + end - start), slice(start, end)
+
+    for earlier, later in map(link, range(1, len(alive))):
         weights = forward[earlier].dot(moves) * potentials[later]
         forward[later] = weights / weights.dot(ones)
     # What follows each token, as seen by the label of the next one. Zero at the end of a chain.
     ahead = np.zeros_like(potentials)
-    for earlier, later in reversed(links):
+    for earlier, later in map(link, reversed(range(1, len(alive)))):
         weights = backward[later] * potentials[later]
         ahead[earlier] = weights = weights / weights.dot(ones)
         backward[earlier] = weights.dot(moves.T)

@@ -21,7 +21,7 @@ WIDTH = 16
 
 _GROWTH = 4
 _ATTEMPTS = 14
-_PEELING_ROUNDS = 24
+_PEELING_PASSES = 24
 _CELLS = "array<struct<cell: bigint, count: int, digests: bigint, checks: int>>"
 
 
@@ -173,4 +173,4 @@ def _peeled(cells: Column, width: Column) -> Column:
 
     none = F.array().cast("array<long>")
     start = state(cells.cast(_CELLS), none, none, F.lit(True))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS)), start, peel, outcome)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_PASSES)), start, peel, outcome)
