@@ -142,7 +142,10 @@ class Catalog:
         return Catalog(open_table)
 
     def _with_far_ends(self, narrowed: Catalog, table: str, end: str) -> Catalog:
-        """Write the credits out, so Spark sees how few they are and shuffles no whole table."""
+        """Write the credits out, so Spark sees how few they are and shuffles no whole table.
+
+        A table that is small enough to be broadcast anyway is left whole.
+        """
         if fits_broadcast(self[table]):
             return narrowed
         credits = materialize(narrowed.person_film_work)

@@ -55,10 +55,15 @@ def test_a_person_without_credits_is_quarantined_with_the_reason(spark, small_di
     assert store.read("person").count() == 8
 
 
-@pytest.mark.parametrize(("few_bytes", "people"), [(2**20, 1), (0, 5)])
-def test_narrowing_keeps_documents_whole(spark, small_dir, monkeypatch, few_bytes, people):
+@pytest.mark.parametrize(
+    ("session", "few_bytes", "people"),
+    [("shuffling", 2**20, 1), ("shuffling", 0, 5), ("spark", 2**20, 5)],
+)
+def test_narrowing_keeps_documents_whole(
+    request, small_dir, monkeypatch, session, few_bytes, people
+):
     monkeypatch.setattr("cinefold.catalog._FEW_CREDITS_BYTES", few_bytes)
-    catalog = read_catalog(spark, small_dir)
+    catalog = read_catalog(request.getfixturevalue(session), small_dir)
     narrowed = catalog.around_films(catalog.film_work.where("title = 'Delta'"))
     assert narrowed.person.count() == people
     assert_same_rows(
