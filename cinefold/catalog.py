@@ -62,6 +62,10 @@ class Catalog:
         """This catalogue, for a job that reads the given tables whole and more than once."""
         return self
 
+    def stamps(self, table: str) -> DataFrame:
+        """`modified` values of a table, among them the newest. There are none if it has no rows."""
+        return self[table].select("modified")
+
     def hot_credits(self, *columns: str) -> HotKeys:
         """The oversized groups of credits, by film or by person and role. Sought only once."""
         return self._hot_credits()[_CREDIT_GROUPINGS.index(columns)]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.functions.dates import from_micros
 from cinefold.model import LINK_TABLES
+from cinefold.operators.joins import union_all
 from cinefold.plans.documents.collections import COLLECTIONS, Collection
-from cinefold.plans.sync.feeds import changed_since, entity_rows, film_work_list
+from cinefold.plans.sync.feeds import changed_since, film_work_list
 from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.state import SyncState, Watermarks, latest
 from cinefold.sinks.delivery import Receiver, deliver_or_fail
@@ -63,13 +64,10 @@ def run_sync(
     later than their stamp says. With a `receiver`, the documents are also sent on to a search
     engine, and one that it rejects fails the run.
     """
-    saved, newest = state.load(), _newest_stamps(catalog)
+    saved = state.load()
     since = {table: watermark and watermark - lookback for table, watermark in saved.items()}
-    changed_tables = {
-        table
-        for table, stamp in newest.items()
-        if since[table] is None or (stamp is not None and stamp > since[table])
-    }
+    newest = _newest_stamps(catalog, since)
+    changed_tables = set(newest)
     for table in sorted(changed_tables):
         log.info("%s has changes after %s", table, since[table] or "the beginning")
     version_before = index.store.version
@@ -110,7 +108,11 @@ def run_sync(
         )
 
 
-def _newest_stamps(catalog: Catalog) -> Watermarks:
-    """The greatest `modified` of each table that has rows."""
-    stamps = entity_rows(catalog).groupBy("source").agg(F.unix_micros(F.max("modified")))
+def _newest_stamps(catalog: Catalog, since: Watermarks) -> Watermarks:
+    """The greatest `modified` of each table that has rows to sync."""
+    changed = union_all(
+        changed_since(catalog.stamps(table), watermark).withColumn("source", F.lit(table))
+        for table, watermark in since.items()
+    )
+    stamps = changed.groupBy("source").agg(F.unix_micros(F.max("modified")))
     return {table: from_micros(stamp) for table, stamp in stamps.collect()}

@@ -9,7 +9,7 @@ from cinefold.job import job
 from cinefold.model import LINK_TABLES
 from cinefold.operators.joins import union_all
 from cinefold.operators.rules import valid_rows
-from cinefold.plans.documents.collections import COLLECTIONS
+from cinefold.plans.documents.collections import collections_with
 from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.sync.feeds import (
     backlog,
@@ -83,21 +83,28 @@ def changed_genre_documents(
     ).select("id", "name", "modified")
 
 
-def _documents_to_send(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+def _documents_to_send(
+    spark: SparkSession, data_dir: str, since: datetime, films_per_part: int | None
+) -> DataFrame:
+    """The due documents. Deleting, also of parts no longer needed, is left to `index_reconcile`."""
     catalog = read_catalog(spark, data_dir)
     return union_all(
         valid_rows(due_entries(catalog, collection, watermarks_at(since)))
-        for collection in COLLECTIONS
+        for collection in collections_with(films_per_part=films_per_part)
     )
 
 
 @job
 def incremental_bulk_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = LAST_SYNC
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = LAST_SYNC,
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Export the documents that are due as bulk-load files, and list what the files hold."""
     folder = output_folder(spark, output_dir)
-    write_bulk_files(_documents_to_send(spark, data_dir, since), folder)
+    write_bulk_files(_documents_to_send(spark, data_dir, since, films_per_part), folder)
     return read_bulk_files(folder)
 
 
@@ -108,9 +115,8 @@ def incremental_bulk_delivery(
     output_dir: str | None = None,
     since: datetime = LAST_SYNC,
     receiver: Receiver = DryRunReceiver(),
+    films_per_part: int | None = None,
 ) -> DataFrame:
     """Send the documents that are due in bulk requests. Without a receiver this is a dry run."""
-    receipts = deliver(
-        _documents_to_send(spark, data_dir, since), receiver, open_store(spark, output_dir)
-    )
-    return receipts.drop("request")
+    documents = _documents_to_send(spark, data_dir, since, films_per_part)
+    return deliver(documents, receiver, open_store(spark, output_dir)).drop("request")

@@ -1,8 +1,9 @@
-"""Looking at physical plans."""
+"""Looking at physical plans, and at how much they read."""
 
 import io
 from contextlib import redirect_stdout
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 
@@ -11,3 +12,14 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain(mode)
     return text.getvalue()
+
+
+def counted(rows: DataFrame, total: Accumulator) -> DataFrame:
+    """The same rows, whose number is added to `total` whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            total.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold import Catalog, read_catalog
-from cinefold.model import CATALOG_SCHEMAS, CREDITS
 from cinefold.plans.documents.collections import valid_entries
 from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.documents.people import build_person_documents
 from cinefold.plans.intake.loads import extract_changes, load_dump
 from cinefold.plans.sync.feeds import changed_since
+from cinefold.plans.sync.index import SearchIndex
+from cinefold.plans.sync.run import run_sync
+from cinefold.plans.sync.state import SyncState
 from cinefold.snapshot import LAST_SYNC
 from cinefold.sources import database
 from cinefold.sources.database import Database
@@ -19,7 +21,7 @@ from cinefold.sources.dumps import parse_dump_lines, write_dump
 from cinefold.storage.location import Location
 from cinefold.storage.store import open_store
 from tests.compare import assert_same_rows
-from tests.plans import plan_of
+from tests.plans import counted, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -91,12 +93,18 @@ def test_the_roles_of_a_document_are_filtered_in_the_database(spark, url):
     assert "*In(role," in plan_of(build_movie_documents(Database(url).catalog(spark)))
 
 
-def test_a_staged_table_is_fetched_once(strained, original, url):
-    staged = Database(url).catalog(strained).staged(CATALOG_SCHEMAS)
-    assert staged.person_film_work.inputFiles() == staged.links(CREDITS).inputFiles()
-    entries = valid_entries(staged)
-    assert "JDBC" not in plan_of(entries)
-    assert_same_rows(entries, valid_entries(original))
+def test_a_sync_fetches_every_row_once_and_then_none(spark, original, url, tmp_path, monkeypatch):
+    def sync() -> SearchIndex:
+        index = SearchIndex(Location(spark, tmp_path / "index"))
+        run_sync(Database(url).catalog(spark), index, SyncState(Location(spark, tmp_path / "at")))
+        return index
+
+    fetched, read = spark.sparkContext.accumulator(0), Database.read
+    monkeypatch.setattr(Database, "read", lambda *arguments: counted(read(*arguments), fetched))
+    sync()
+    stored = sync().documents().select("index_name", "doc_id", "body")
+    assert fetched.value == sum(table.count() for table in original.tables().values())
+    assert_same_rows(stored, valid_entries(original))
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])

@@ -12,7 +12,7 @@ from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.run import run_sync
 from cinefold.plans.sync.state import SyncState
 from cinefold.storage.location import Location
-from tests.plans import plan_of
+from tests.plans import counted, plan_of
 from tests.tables import film
 
 JOBS = all_jobs()
@@ -48,15 +48,9 @@ def test_the_bodies_of_a_stored_index_are_shuffled_at_most_once(shuffling, awkwa
 def test_a_full_load_with_a_hot_person_reads_the_credits_four_times(spark, sample_dir, tmp_path):
     session = tune_session(spark.newSession(), {GROUP_LIMIT_SETTING: "400"})
     rows_read = session.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
     catalog = read_catalog(session, sample_dir)
     credits = catalog.person_film_work
-    watched = catalog.with_tables(person_film_work=credits.mapInArrow(counted, credits.schema))
+    watched = catalog.with_tables(person_film_work=counted(credits, rows_read))
     folder = Location(session, tmp_path)
     run_sync(watched, SearchIndex(folder / "index"), SyncState(folder / "state"))
     assert watched.hot_credits("person_id", "role").digests

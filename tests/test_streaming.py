@@ -133,6 +133,13 @@ def test_a_credit_that_moves_twice_leaves_no_trace(feed):
     }
 
 
+def test_streamed_person_parts_close_up(feed):
+    people = feed(partial(LivePersonDocuments, films_per_part=1))
+    rows = people(film_edits=[edit(1, 1, "delete", film_id=film(1))])
+    acted = [row for row in rows if (row["id"], row["role"]) == (person(1), "actor")]
+    assert [(row["part"], row["film_ids"]) for row in acted] == [(1, [film(2)])]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_the_commit_counts_the_batch_once(feed, monkeypatch, published):
     figures, commit = feed(LiveGenreFigures), TableStore.commit
