@@ -97,9 +97,8 @@ def score_quality(
     """
     described = of_text(docs.sparkSession, _features, ", ".join(f"{n} float" for n in FEATURES))
     sites = [f"site_{depth}" for depth in range(len(levels))]
-    rows = settle(
-        docs.select(document_id(), *map(Column.alias, levels, sites), described.alias("features"))
-    )
+    named = (level.cast("string").alias(site) for level, site in zip(levels, sites))
+    rows = settle(docs.select(document_id(), *named, described.alias("features")))
     has_words = F.col("features.words") > 0
     classifier = _train(rows.where(has_words), labels, max_training_rows)
     log_odds = classifier.log_odds(F.col("features"))
