@@ -95,8 +95,10 @@ class _Files:
             return replace(self, superseding=[])
         rows = old.rows + self.rows
         superseding = old.superseding + self.superseding
-        newest = self.rows if self.superseding else [*old.newest, *self.rows]
-        return _Files(self.columns, self.key or old.key, rows, superseding, newest)
+        still_newest = [] if self.superseding else [f for f in old.rows if f in old.newest]
+        return _Files(
+            self.columns, self.key or old.key, rows, superseding, still_newest + self.rows
+        )
 
 
 def _is_superseded() -> Column:
