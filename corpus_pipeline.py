@@ -8,8 +8,9 @@ Awkward rows are treated as each operator describes, and an empty table passes t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinefold.llm.alignment import MATCH
 from cinefold.llm.corpus import read_corpus_table, read_documents, tune_for_corpus
-from cinefold.llm.decontamination import drop_contaminated
+from cinefold.llm.decontamination import Strictness, drop_contaminated
 from cinefold.llm.language import drop_unidentified, train_language_tagger
 from cinefold.llm.lines import drop_duplicate_lines
 from cinefold.llm.queries import packing_plan
@@ -40,8 +41,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's table `benchmark`."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the data folder's table `benchmark`.
+
+    Removing lines can leave just a fragment of a leaked item, so here eight words in a row count.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, Strictness(min_score=8 * MATCH))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
