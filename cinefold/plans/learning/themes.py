@@ -24,7 +24,7 @@ from cinefold.operators.ordering import top_k
 from cinefold.storage.location import Location
 from cinefold.storage.scratch import materialize
 
-VECTOR_WIDTH = 2**15
+VECTOR_WIDTH = 2**14
 LABEL_WORDS = 8
 
 _MIN_SPARE_CLUSTERS = 12
