@@ -19,9 +19,9 @@ def latest_per_key(
     As an aggregate it combines before the shuffle, so a key with very many rows costs no more
     than any other.
     """
-    rest = [column for column in rows.columns if column not in keys and column not in totals]
+    rest = [f"`{name}`" for name in rows.columns if name not in keys and name not in totals]
     winners = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*rest), F.struct(*order)).alias("_winner"),
+        F.max_by(F.expr(f"struct({', '.join(rest)})"), F.struct(*order)).alias("_winner"),
         *(total.alias(name) for name, total in totals.items()),
     )
     return winners.select(*keys, "_winner.*", *totals)

@@ -100,7 +100,7 @@ class CatalogChanges:
         both = union_all([earlier, self.rows.withColumn("is_new", F.lit(True))])
         net = net_changes(both, CHANGE_KEY, is_new=F.count("is_new") > 0)
         part = F.concat(F.when(F.col("is_new"), "new_").otherwise("old_"), "table")
-        parts = MaterializedParts(net.select(*self.rows.columns, part.alias("part")), "part")
+        parts = MaterializedParts(net.withColumn("part", part).drop("is_new"), "part")
         return _StoredChanges(parts, "new_"), _StoredChanges(parts, "new_", "old_")
 
     def may_edit(self, table: str) -> bool:
@@ -111,7 +111,7 @@ class CatalogChanges:
         """The changes to one table."""
         if table not in self._by_table:
             columns = [*_SOURCES[table].columns, *CHANGE_COLUMNS]
-            self._by_table[table] = self._rows_of(table).select(*columns)
+            self._by_table[table] = self._rows_of(table).selectExpr(*columns)
         return self._by_table[table]
 
     def net(self, table: str) -> DataFrame:
@@ -162,11 +162,11 @@ class _Overlay(Catalog):
 
     def _merged(self, table: str, read: Callable[[Catalog], DataFrame]) -> DataFrame:
         columns = list(_SOURCES[table].columns)
-        stored = read(self._stored).select(columns)
+        stored = read(self._stored).selectExpr(*columns)
         if not self._changes.may_edit(table):
             return stored
         unedited = stored.join(self._changes.ids(table), "id", "left_anti")
-        return unedited.union(read(self._saved).select(columns))
+        return unedited.union(read(self._saved).selectExpr(*columns))
 
 
 def touch_films(films: DataFrame, changes: CatalogChanges, *more: DataFrame) -> DataFrame:

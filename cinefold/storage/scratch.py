@@ -36,6 +36,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, output_dir) if output_dir else shared_folder(spark).fresh("output")
 
 
+def read_folders(spark: SparkSession, schema: StructType, uris: list[str]) -> DataFrame:
+    """The Parquet files in some folders. Without any, Catalyst knows that there are no rows."""
+    if uris:
+        return spark.read.schema(schema).parquet(*uris)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read that table.
 
@@ -73,11 +81,8 @@ class MaterializedParts:
 
     def read(self, *names: str) -> DataFrame:
         """The rows of some parts, without the column that names them."""
-        spark = self._folder.spark
         paths = [(self._folder / f"{self._prefix}{name}").uri for name in self.names & {*names}]
-        if not paths:
-            return spark.createDataFrame([], self._schema).limit(0)
-        return spark.read.schema(self._schema).parquet(*paths)
+        return read_folders(self._folder.spark, self._schema, paths)
 
 
 def _write(rows: DataFrame, partition_by: str | None = None) -> TemporaryFolder:

@@ -19,7 +19,7 @@ from cinefold.operators.joins import lookup, union_all
 from cinefold.storage.journal import Journal
 from cinefold.storage.location import Location
 from cinefold.storage.parallel import in_parallel
-from cinefold.storage.scratch import output_folder
+from cinefold.storage.scratch import output_folder, read_folders
 
 log = logging.getLogger(__name__)
 
@@ -227,10 +227,7 @@ class TableStore:
 
     def _scan(self, folders: list[str], fields: Iterable[StructField]) -> DataFrame:
         schema = StructType(list(fields)).add(VERSION, "long")
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*((self._data / f).uri for f in folders))
+        return read_folders(self.spark, schema, [(self._data / folder).uri for folder in folders])
 
     def _superseding_keys(self, files: _Files) -> DataFrame:
         keys = self._scan(files.superseding, files.fields(files.key))
