@@ -17,12 +17,21 @@ from cinefold.llm.hamming import ALL_BITS, BITS, bit_distance, each_mask, segmen
 from cinefold.operators.graph import connected_components
 from cinefold.operators.joins import lookup
 
-_WORD = r"[\p{L}\p{M}]+"
+# Naming a to z first spares most characters a look at the Unicode tables.
+_WORD = r"[a-z\p{L}\p{M}]++"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
 
 # A join key has this many bits more than it takes to number the lines.
 _SPARE_KEY_BITS = 2
 
+# Shuffling a fingerprint costs hundreds of comparisons, so the search for any neighbour takes the
+# fewer masks and larger buckets of a corpus that is this many times smaller.
+_SCREENING_DISCOUNT = 256
+
+# A long holds sixteen counters of four bits. The top one counts this many words below the sign.
+_RUN_WORDS = 7
+_EVERY_NIBBLE = ALL_BITS // 0xF
+
 _HALF, _CARRY_BIT = BITS // 2, 30
 _BOTH_HALVES = 2**_HALF + 1
 
@@ -46,9 +55,10 @@ def dedupe_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Da
     lines. Other awkward input is treated as the package describes.
     """
     marked = _with_removals(docs.select(document_id(), F.col("text").cast("string")), likeness)
+    line_feeds = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
     return marked.select(
         "row.doc_id",
-        F.size(or_empty(F.split("row.text", "\n"))).cast("long").alias("n_lines"),
+        F.coalesce(line_feeds + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.size("removed").cast("long").alias("n_removed"),
         F.col("kept").alias("text"),
     )
@@ -64,25 +74,27 @@ def drop_duplicate_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Each line with words: its document's key, `number` from 0, `digest` and `fingerprint`.
 
-    Equal normalised lines have equal digests. Each sum counts two bits at once, one in either half.
-    Repeated rows are summed together only within a partition, so that no count can overflow.
+    Equal normalised lines have equal digests. Bits are first counted within short runs of words,
+    sixteen at once. Each sum over a line's runs then counts two bits, one in either half. Repeated
+    rows are summed together only within a partition, so that no count can overflow.
     """
-    hashes = (
+    lines = (
         keyed_texts(docs)
         .withColumn("origin", F.spark_partition_id())
         .select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .withColumn("words", _words(F.col("line")))
-        .withColumn("digest", F.xxhash64("words"))
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumn("hash", F.xxhash64("word"))
+        .withColumns({"digest": F.xxhash64("words"), "words": F.array_distinct("words")})
     )
-    sums = [F.expr(f"sum(hash >>> {bit} & {_BOTH_HALVES}) AS ones_{bit}") for bit in range(_HALF)]
+    sums = [
+        F.expr(f"sum(nibbles_{bit % 4} >>> {bit - bit % 4} & {0xF * _BOTH_HALVES}) AS ones_{bit}")
+        for bit in range(_HALF)
+    ]
     # Added to a count, this carries into `_CARRY_BIT` exactly if the count is a majority.
-    bias = F.expr(f"({2**_CARRY_BIT - 1} - (count(*) >> 1)) * {_BOTH_HALVES} AS bias")
+    bias = F.expr(f"({2**_CARRY_BIT - 1} - (sum(run_words) >> 1)) * {_BOTH_HALVES} AS bias")
     majority = " | ".join(
         f"(ones_{bit} + bias >>> {_CARRY_BIT} & {_BOTH_HALVES}) << {bit}" for bit in range(_HALF)
     )
-    tallies = hashes.groupBy(*_OCCURRENCE, "digest", "origin").agg(bias, *sums)
+    tallies = _counted_runs(lines).groupBy(*_OCCURRENCE, "digest", "origin").agg(bias, *sums)
     return tallies.select(*_OCCURRENCE, "digest", F.expr(majority).alias("fingerprint"))
 
 
@@ -104,6 +116,30 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
+def _counted_runs(lines: DataFrame) -> DataFrame:
+    """One row per run of a line's `words`, with its `run_words` and the set bits of their hashes.
+
+    Nibble n of `nibbles_k` counts bit 4n + k. The sums are written out word by word because Spark
+    compiles such expressions, whereas it interprets a lambda.
+    """
+    size = F.size("words")
+    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_RUN_WORDS)))
+    hashes = {
+        f"hash_{n}": F.expr(f"if({n} < run_words, xxhash64(get(words, start + {n})), 0L)")
+        for n in range(_RUN_WORDS)
+    }
+
+    def nibbles(k: int) -> Column:
+        return F.expr(" + ".join(f"({name} >>> {k} & {_EVERY_NIBBLE})" for name in hashes))
+
+    return (
+        lines.withColumn("start", F.explode(starts))
+        .withColumn("run_words", F.least(size - F.col("start"), F.lit(_RUN_WORDS)))
+        .withColumns(hashes)
+        .withColumns({f"nibbles_{k}": nibbles(k) for k in range(4)})
+    )
+
+
 def _spelled(words: Column) -> Column:
     """One character per word, so that `levenshtein` counts edits of words."""
 
@@ -133,14 +169,14 @@ def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 def _duplicate_occurrences(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The key and line `number` of every occurrence but the first of its group."""
     occurrences = settle(line_fingerprints(docs))
-    masks = pigeonhole_masks(likeness.max_bit_distance, occurrences.count())
+    masks = pigeonhole_masks(likeness.max_bit_distance, occurrences.count() // _SCREENING_DISCOUNT)
     occurrences = settle(_not_alone(occurrences, masks, likeness.max_bit_distance))
     occurrence = F.struct(*_OCCURRENCE)
     lines = occurrences.groupBy("digest", "fingerprint", "has_variants").agg(
         F.min(occurrence).alias("first"), F.count("*").alias("copies")
     )
     suspects = settle(_with_spelling(lines.where("has_variants"), docs))
-    grouped = _Linker(suspects, masks, likeness).groups()
+    grouped = _Linker(suspects, likeness).groups()
     firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
     keepers = lookup(grouped.drop("first"), firsts, "group").select("digest", "first")
     keepers = keepers.union(lines.where("NOT has_variants").select("digest", "first"))
@@ -191,9 +227,9 @@ class _Linker:
     lines outside their bucket's largest group are then compared with the rest of that bucket.
     """
 
-    def __init__(self, lines: DataFrame, masks: list[int], likeness: LineLikeness):
+    def __init__(self, lines: DataFrame, likeness: LineLikeness):
         self._lines = lines
-        self._masks = [*masks, ALL_BITS]
+        self._masks = [*pigeonhole_masks(likeness.max_bit_distance, lines.count()), ALL_BITS]
         self._likeness = likeness
 
     def groups(self) -> DataFrame:

@@ -2,14 +2,20 @@
 
 import random
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import regex
 import xxhash
 
 from cinefold.llm.hamming import signed
-from cinefold.llm.lines import LineLikeness, dedupe_lines, drop_duplicate_lines, pigeonhole_masks
+from cinefold.llm.lines import (
+    LineLikeness,
+    dedupe_lines,
+    drop_duplicate_lines,
+    line_fingerprints,
+    pigeonhole_masks,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpora import awkward_rows, components, documents, edited, id_order, prose
 
@@ -65,6 +71,14 @@ def test_some_mask_hides_any_three_bits_and_keys_grow_with_the_corpus(lines):
         assert any(mask & sum(1 << place for place in places) == 0 for mask in masks)
 
 
+def test_fingerprints_count_every_word_of_lines_of_any_length(spark):
+    words = tuple(map("".join, product("abcdefghijéя", repeat=4)))
+    sizes = [*range(1, 48), len(words)]
+    found = line_fingerprints(documents(spark, [(n, " ".join(words[:n])) for n in sizes]))
+    expected = {n: signed(simhash(words[:n])) for n in sizes}
+    assert dict(found.select("place", "fingerprint").collect()) == expected
+
+
 def test_worked_example(spark):
     rows = [
         (2, "© 2023 All rights reserved.\n\nOwn words\n---\nown  WORDS!"),
