@@ -3,10 +3,12 @@
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,8 +19,10 @@ from cinefold.llm.words import cut, flatten, offsets_of
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_MAX_REMEMBERED_BYTES = 16 * 2**20
+_MAX_REMEMBERED_BYTES = 64 * 2**20
+_ENTRY_OVERHEAD_BYTES = 130
 _WORDS_PER_CALL = 512
+_WORDS_PER_PART = 32
 
 # Kinds of byte. The two-byte characters from U+00C0 on include no white space.
 _OTHER, _SPACE, _LINE_FEED, _STOP, _LETTER, _VISIBLE = range(6)
@@ -70,7 +74,7 @@ class Encoder:
     are cut at borders that can be told from the bytes alone. Any other kind gets whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = _MAX_REMEMBERED_BYTES):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -81,7 +85,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._known: dict[bytes, bytes] = {}
+        self._room = memory_bytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets that part them."""
@@ -99,25 +104,35 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Each word's ids. The words met first, which are the common ones, are remembered."""
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        starts = range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        new = (self._tokenize_words(coded.dictionary.slice(i, _WORDS_PER_CALL)) for i in starts)
-        ids = pa.concat_arrays([self._known_ids, *new])
-        if ids.nbytes + coded.dictionary.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._known_words, self._known_ids = coded.dictionary, ids
-        return ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        is_new = ids.is_null().to_numpy(False)
+        if is_new.any():
+            new = coded.dictionary.filter(is_new)
+            new_ids = self._tokenize_words(new)
+            ids = pc.replace_with_mask(ids, is_new, new_ids)
+            self._room -= new.nbytes + new_ids.nbytes + len(new) * _ENTRY_OVERHEAD_BYTES
+            if self._room >= 0:
+                self._known.update(zip(distinct[is_new], new_ids.to_numpy(False)))
+        return ids.take(coded.indices)
 
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
-        ids = self._tokenize(words.view(pa.large_string()).to_numpy(False).tolist())
-        places = np.searchsorted(offsets_of(self._token_bytes[ids]), flatten(words)[1])
+        """Each word's ids. A few words go as one string wherever their borders survive that."""
+        data, offsets = flatten(words)
+        is_cut = np.ones(len(offsets), bool)
+        is_cut[1:-1] = ~_word_borders(data, offsets)[offsets[1:-1] - 1]
+        is_cut[::_WORDS_PER_PART] = True
+        parts = cut(data, offsets[is_cut]).view(pa.large_string()).to_numpy(False).tolist()
+        step = _WORDS_PER_CALL // _WORDS_PER_PART
+        calls = (parts[first : first + step] for first in range(0, len(parts), step))
+        ids = np.concatenate(list(map(self._tokenize, calls)))
+        places = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return cut(ids, places * ID_TYPE.itemsize)
 
     def _tokenize(self, parts: list[str]) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [parts], is_pretokenized=True, add_special_tokens=False
-        )
-        return np.array(encoding.ids, ID_TYPE)
+        encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
 
 
 def _is_byte_level(settings: dict) -> bool:

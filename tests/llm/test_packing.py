@@ -32,6 +32,11 @@ def tokenizers(name: str) -> tuple[Tokenizer, Encoder]:
     return plain, Encoder(definition)
 
 
+@cache
+def forgetful_encoder() -> Encoder:
+    return Encoder(Path(default_tokenizer_file()).read_text(encoding="utf-8"), memory_bytes=0)
+
+
 def plain_pieces(rows, capacity: int) -> list[dict]:
     plain, pieces = tokenizers("byte_bpe_50k.json")[0], []
     for doc_id, text in rows:
@@ -71,6 +76,15 @@ def test_remembered_words_give_the_tokenizers_ids(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(TEXTS, min_size=1, max_size=20))
+def test_words_that_find_no_room_in_memory_give_the_same_ids(texts):
+    plain = tokenizers("byte_bpe_50k.json")[0]
+    ids, offsets = forgetful_encoder().encode(pa.array(texts))
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_every_child_is_a_valid_packing():
     sizes = np.random.default_rng(0).integers(1, 100, 300)
     island = Island(sizes, 100, [0])
