@@ -1,51 +1,54 @@
 """Fuzzy line deduplication, in DataFrame functions only.
 
 A line is normalised to its lower-case words, so that case, spacing, punctuation and numbers do not
-tell lines apart. Two lines are linked if the SimHashes of their word sets differ in few bits and
-their word sequences are a few edits apart. Of each connected group, the first occurrence stays.
+tell lines apart. Two lines are linked if their word sequences are a few edits apart. Of each
+connected group, the first occurrence stays.
+
+The search for links misses none. A line has one n-gram per word, and an edit spoils at most n of
+them. So if all lines put their n-grams in the same order, and each keeps more of the first ones
+than its edits can spoil, linked lines keep one in common (prefix filtering). The order affects
+only the cost: the rarer the first n-grams are, the fewer unrelated lines meet.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import let, or_empty
 from cinefold.llm.corpus import DOCUMENT_KEY, document_id, keyed_rows, keyed_texts, settle
-from cinefold.llm.hamming import ALL_BITS, BITS, bit_distance, each_mask, segment_masks
 from cinefold.operators.graph import connected_components
-from cinefold.operators.joins import lookup
+from cinefold.operators.joins import lookup, union_all
+from cinefold.storage.scratch import LoopState
 
 # Naming a to z first spares most characters a look at the Unicode tables.
 _WORD = r"[a-z\p{L}\p{M}]++"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
 
-# A join key has this many bits more than it takes to number the lines.
-_SPARE_KEY_BITS = 2
-
-# Shuffling a fingerprint costs hundreds of comparisons, so the search for any neighbour takes the
-# fewer masks and larger buckets of a corpus that is this many times smaller.
-_SCREENING_DISCOUNT = 256
+# Triples are rare enough to screen by without counting them first. Edits spoil fewer pairs, so
+# with those, lines must have more in common before they are compared.
+_SCREENING_WORDS, _LINKING_WORDS = 3, 2
 
-# A long holds sixteen counters of four bits. The top one counts this many words below the sign.
-_RUN_WORDS = 7
-_EVERY_NIBBLE = ALL_BITS // 0xF
+# One spare fingerprint would find every link. With more, fewer lines pass the screening by chance.
+_SPARE_FINGERPRINTS = "4 + (size >> 3)"
 
-_HALF, _CARRY_BIT = BITS // 2, 30
-_BOTH_HALVES = 2**_HALF + 1
+# Fingerprints are shuffled in this many parts, so that only one part is on disk at a time.
+_SCREENING_PARTS = 4
 
 # Words are spelled as single characters from beyond the basic plane, which has no gaps.
-_FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
+_FIRST_SYMBOL, _SYMBOLS, _SYMBOL_BYTES = 0x10000, 0x100000, 4
 
 
 @dataclass(frozen=True)
 class LineLikeness:
     """When two lines are linked. Similarity is 1 - word edits / words of the longer line."""
 
-    max_bit_distance: int = 3
     min_similarity: float = 0.8
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
 
 def dedupe_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
     """Each row's `doc_id`, `n_lines`, `n_removed` and `text` without its duplicate lines.
@@ -71,73 +74,56 @@ def drop_duplicate_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(
     return alive.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each line with words: its document's key, `number` from 0, `digest` and `fingerprint`.
+def line_fingerprints(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
+    """Each line with words: its document's key, `number` from 0, `digest`, `size`, `fingerprints`.
 
-    Equal normalised lines have equal digests. Bits are first counted within short runs of words,
-    sixteen at once. Each sum over a line's runs then counts two bits, one in either half. Repeated
-    rows are summed together only within a partition, so that no count can overflow.
+    Equal normalised lines have equal digests, and `size` counts the words. The fingerprints are
+    the n-grams with the most letters, enough of them that any two linked lines share some.
     """
     lines = (
         keyed_texts(docs)
-        .withColumn("origin", F.spark_partition_id())
-        .select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("words", _words(F.col("line")))
-        .withColumns({"digest": F.xxhash64("words"), "words": F.array_distinct("words")})
-    )
-    sums = [
-        F.expr(f"sum(nibbles_{bit % 4} >>> {bit - bit % 4} & {0xF * _BOTH_HALVES}) AS ones_{bit}")
-        for bit in range(_HALF)
-    ]
-    # Added to a count, this carries into `_CARRY_BIT` exactly if the count is a majority.
-    bias = F.expr(f"({2**_CARRY_BIT - 1} - (sum(run_words) >> 1)) * {_BOTH_HALVES} AS bias")
-    majority = " | ".join(
-        f"(ones_{bit} + bias >>> {_CARRY_BIT} & {_BOTH_HALVES}) << {bit}" for bit in range(_HALF)
+        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        # Behind a generator the words are extracted once, and not again for the filter.
+        .select(*_OCCURRENCE, F.explode(F.array(_words(F.col("line")))).alias("words"))
+        .withColumns({"digest": F.xxhash64("words"), "size": F.size("words")})
+        .where("size > 0")
     )
-    tallies = _counted_runs(lines).groupBy(*_OCCURRENCE, "digest", "origin").agg(bias, *sums)
-    return tallies.select(*_OCCURRENCE, "digest", F.expr(majority).alias("fingerprint"))
+    width = _gram_width(_SCREENING_WORDS, likeness)
+    kept = _edits(f"{width} * size", likeness) + F.expr(_SPARE_FINGERPRINTS)
+    fingerprints = F.slice(F.sort_array(_grams(F.col("words"), width)), 1, kept)
+    return lines.select(*_OCCURRENCE, "digest", "size", fingerprints.alias("fingerprints"))
 
 
-def pigeonhole_masks(max_bit_distance: int, lines: int) -> list[int]:
-    """Masks of which at least one hides every bit in which two close fingerprints differ.
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+
 
-    The fingerprint is cut into blocks, and each mask leaves out `max_bit_distance` of them. Any
-    number of blocks finds the same pairs. More lines get more blocks and so longer keys, which
-    keeps unrelated lines from meeting.
+def _edits(words: str, likeness: LineLikeness) -> Column:
+    """The edits allowed in so many words, in decimal arithmetic.
+
+    For n times a line's words, this bounds the n-grams that it does not share with a linked line.
+    A longer partner allows more edits, but brings more n-grams than those can spoil.
     """
-    wanted_bits = min(lines.bit_length() + _SPARE_KEY_BITS, BITS * 3 // 4)
-    blocks = next(
-        n for n in count(max_bit_distance + 1) if BITS * (n - max_bit_distance) >= wanted_bits * n
-    )
-    return [sum(kept) for kept in combinations(segment_masks(blocks), blocks - max_bit_distance)]
+    return F.expr(f"int(({words}) * (1 - {likeness.min_similarity:f}))")
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _gram_width(wanted: int, likeness: LineLikeness) -> int:
+    """The greatest n up to `wanted` for which the allowed edits cannot spoil every n-gram."""
+    share = 1 - round(likeness.min_similarity, 6)
+    return max((n for n in range(1, wanted + 1) if n * share < 1), default=1)
 
 
-def _counted_runs(lines: DataFrame) -> DataFrame:
-    """One row per run of a line's `words`, with its `run_words` and the set bits of their hashes.
+def _grams(words: Column, width: int) -> Column:
+    """A hash of the n-gram around each word. Its top byte makes longer n-grams sort first."""
 
-    Nibble n of `nibbles_k` counts bit 4n + k. The sums are written out word by word because Spark
-    compiles such expressions, whereas it interprets a lambda.
-    """
-    size = F.size("words")
-    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_RUN_WORDS)))
-    hashes = {
-        f"hash_{n}": F.expr(f"if({n} < run_words, xxhash64(get(words, start + {n})), 0L)")
-        for n in range(_RUN_WORDS)
-    }
-
-    def nibbles(k: int) -> Column:
-        return F.expr(" + ".join(f"({name} >>> {k} & {_EVERY_NIBBLE})" for name in hashes))
-
-    return (
-        lines.withColumn("start", F.explode(starts))
-        .withColumn("run_words", F.least(size - F.col("start"), F.lit(_RUN_WORDS)))
-        .withColumns(hashes)
-        .withColumns({f"nibbles_{k}": nibbles(k) for k in range(4)})
-    )
+    def code(gram: Column) -> Column:
+        length = F.least(F.octet_length(gram), F.lit(127)).cast("long")
+        return F.shiftleft(-length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(gram), 8))
+
+    def around(_: Column, place: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, place + (n - width // 2)) for n in range(width)))
+
+    return F.transform(F.transform(words, around), code)
 
 
 def _spelled(words: Column) -> Column:
@@ -168,13 +154,16 @@ def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 
 def _duplicate_occurrences(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The key and line `number` of every occurrence but the first of its group."""
-    occurrences = settle(line_fingerprints(docs))
-    masks = pigeonhole_masks(likeness.max_bit_distance, occurrences.count() // _SCREENING_DISCOUNT)
-    occurrences = settle(_not_alone(occurrences, masks, likeness.max_bit_distance))
+    # The fingerprints are larger than the texts, so they leave the disk once they are counted.
+    stored = LoopState()
+    occurrences = stored.advance(line_fingerprints(docs, likeness))
+    own = _own_fingerprints(occurrences)
+    occurrences = stored.advance(occurrences.drop("fingerprints"))
     occurrence = F.struct(*_OCCURRENCE)
-    lines = occurrences.groupBy("digest", "fingerprint", "has_variants").agg(
+    lines = occurrences.groupBy("digest", "size").agg(
         F.min(occurrence).alias("first"), F.count("*").alias("copies")
     )
+    lines = settle(_not_alone(lines, own, likeness))
     suspects = settle(_with_spelling(lines.where("has_variants"), docs))
     grouped = _Linker(suspects, likeness).groups()
     firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
@@ -183,24 +172,30 @@ def _duplicate_occurrences(docs: DataFrame, likeness: LineLikeness) -> DataFrame
     return lookup(occurrences, keepers, "digest").where(occurrence != F.col("first"))
 
 
-def _not_alone(occurrences: DataFrame, masks: list[int], max_bit_distance: int) -> DataFrame:
-    """The occurrences whose fingerprint is equal or close to that of another.
+def _own_fingerprints(occurrences: DataFrame) -> DataFrame:
+    """Each `digest` with the number of its `own` fingerprints, which no different line has."""
+    entries = occurrences.select("digest", F.explode("fingerprints").alias("fingerprint"))
+
+    def count_own(part: int) -> DataFrame:
+        holders = entries.where(F.pmod("fingerprint", F.lit(_SCREENING_PARTS)) == part)
+        holders = holders.groupBy("fingerprint").agg(
+            F.min("digest").alias("digest"), F.max("digest").alias("last")
+        )
+        return settle(holders.where("digest = last").groupBy("digest").count())
+
+    parts = union_all(count_own(part) for part in range(_SCREENING_PARTS))
+    return parts.groupBy("digest").agg(F.sum("count").alias("own"))
+
+
+def _not_alone(lines: DataFrame, own: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The lines that have copies or, as `has_variants` says, may be linked to another line.
 
-    `has_variants` says whether that other one can be a different line. One neighbour ends the
-    search, so a crowded bucket costs no more per line than any other.
+    A line is linked to none if it has more fingerprints of its `own` than edits can account for.
     """
-    fingerprints = occurrences.groupBy("fingerprint").agg(
-        F.count("*").alias("count"), (F.min("digest") < F.max("digest")).alias("has_variants")
-    )
-    fingerprints = settle(fingerprints)
-    table = fingerprints.select("fingerprint", each_mask(masks))
-    same_blocks = F.expr("a.fingerprint & a.mask = b.fingerprint & b.mask")
-    close = bit_distance("a.fingerprint", "b.fingerprint").between(1, max_bit_distance)
-    near = table.alias("a").join(table.alias("b"), same_blocks & close, "left_semi")
-    wanted = fingerprints.where(F.col("count") > 1).drop("count")
-    wanted = wanted.union(near.select("fingerprint", F.lit(True)))
-    wanted = wanted.groupBy("fingerprint").agg(F.max("has_variants").alias("has_variants"))
-    return lookup(occurrences, wanted, "fingerprint")
+    spoiled = _edits(f"{_gram_width(_SCREENING_WORDS, likeness)} * size", likeness)
+    has_variants = (F.coalesce("own", F.lit(0)) <= spoiled) & (_edits("size + 1", likeness) > 0)
+    marked = lookup(lines, own, "digest", "left").withColumn("has_variants", has_variants)
+    return marked.where("has_variants OR copies > 1").drop("own")
 
 
 def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -219,6 +214,27 @@ def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return found.select(F.inline(let(F.split("text", "\n"), spell))).distinct()
 
 
+def _rarest_grams(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each `digest` with each `bucket`: one more of its rarest n-grams than edits can spoil.
+
+    N-grams that occur just once count among those, but need no bucket.
+    """
+    width = _gram_width(_LINKING_WORDS, likeness)
+    symbols = F.expr(f"substring(bytes, 1 + {_SYMBOL_BYTES} * start, {_SYMBOL_BYTES * width})")
+    grams = (
+        lines.withColumn("bytes", F.col("spelling").cast("binary"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+        .select("digest", "size", F.xxhash64(symbols).alias("gram"))
+    )
+    repeated = settle(grams.groupBy("gram").count().where(F.col("count") > 1))
+    ranked = lookup(grams, repeated, "gram").groupBy("digest", "size")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("shared"))
+    spoiled = _edits(f"{width} * size", likeness)
+    kept = F.greatest(spoiled + 1 - (F.col("size") - F.size("shared")), F.lit(0))
+    buckets = F.array_distinct(F.slice("shared.gram", 1, kept))
+    return ranked.select("digest", F.explode(buckets).alias("bucket"))
+
+
 class _Linker:
     """Finds the connected groups of lines without comparing all variants of a common line.
 
@@ -229,7 +245,7 @@ class _Linker:
 
     def __init__(self, lines: DataFrame, likeness: LineLikeness):
         self._lines = lines
-        self._masks = [*pigeonhole_masks(likeness.max_bit_distance, lines.count()), ALL_BITS]
+        self._entries = settle(_rarest_grams(lines, likeness))
         self._likeness = likeness
 
     def groups(self) -> DataFrame:
@@ -240,9 +256,8 @@ class _Linker:
         return lines
 
     def _buckets(self, lines: DataFrame) -> DataFrame:
-        return lines.select("*", each_mask(self._masks)).select(
-            F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket"),
-            F.struct("copies", "digest", "fingerprint", "group").alias("line"),
+        return lookup(self._entries, lines, "digest").select(
+            "bucket", F.struct("copies", "digest", "size", "group").alias("line")
         )
 
     @staticmethod
@@ -269,17 +284,17 @@ class _Linker:
         return settle(united.withColumn("group", F.coalesce("united", "group")).drop("united"))
 
     def _links(self, meetings: DataFrame) -> DataFrame:
-        distance = bit_distance("line.fingerprint", "other.fingerprint")
+        gap = F.abs(F.col("line.size") - F.col("other.size"))
+        close = gap <= _edits("greatest(line.size, other.size)", self._likeness)
         apart = F.col("line.group") != F.col("other.group")
         pairs = (
-            meetings.where(apart & (distance <= self._likeness.max_bit_distance))
+            meetings.where(apart & close)
             .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
             .distinct()
         )
         for end in ("a", "b"):
             spellings = self._lines.select("digest", F.col("spelling").alias(f"{end}_spelling"))
             pairs = lookup(pairs.withColumn("digest", F.col(f"{end}.digest")), spellings, "digest")
-        longer = "greatest(length(a_spelling), length(b_spelling))"
-        allowed = f"int({longer} * (1 - {self._likeness.min_similarity:f}))"
-        alike = F.expr(f"levenshtein(a_spelling, b_spelling, {allowed}) >= 0")
+        pairs = pairs.withColumn("allowed", _edits("greatest(a.size, b.size)", self._likeness))
+        alike = F.expr("levenshtein(a_spelling, b_spelling, allowed) >= 0")
         return pairs.where(alike).select(F.col("a.group").alias("a"), F.col("b.group").alias("b"))

@@ -1,21 +1,16 @@
 """Line deduplication removes exactly what a comparison of all pairs of lines removes."""
 
 import random
+from collections import Counter
 from functools import cache
-from itertools import combinations, product
+from itertools import product
 
 import pytest
 import regex
 import xxhash
 
 from cinefold.llm.hamming import signed
-from cinefold.llm.lines import (
-    LineLikeness,
-    dedupe_lines,
-    drop_duplicate_lines,
-    line_fingerprints,
-    pigeonhole_masks,
-)
+from cinefold.llm.lines import LineLikeness, dedupe_lines, drop_duplicate_lines, line_fingerprints
 from tests.compare import assert_same_rows
 from tests.llm.corpora import awkward_rows, components, documents, edited, id_order, prose
 
@@ -25,9 +20,8 @@ def normalised(line: str) -> tuple[str, ...]:
 
 
 @cache
-def simhash(words: tuple[str, ...]) -> int:
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(words)]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+def word_bag(words: tuple[str, ...]) -> frozenset:
+    return frozenset((word, n) for word, times in Counter(words).items() for n in range(times))
 
 
 def edit_distance(first: tuple, second: tuple) -> int:
@@ -42,7 +36,8 @@ def edit_distance(first: tuple, second: tuple) -> int:
 def by_all_pairs(rows, likeness: LineLikeness = LineLikeness()) -> list[dict]:
     def linked(first: tuple, second: tuple) -> bool:
         allowed = max(len(first), len(second)) * (1 - likeness.min_similarity) + 1e-9
-        close = (simhash(first) ^ simhash(second)).bit_count() <= likeness.max_bit_distance
+        # Every word of the longer line that the other lacks takes an edit.
+        close = max(len(first), len(second)) - len(word_bag(first) & word_bag(second)) <= allowed
         return close and edit_distance(first, second) <= allowed
 
     def order(row) -> tuple:
@@ -63,20 +58,39 @@ def by_all_pairs(rows, likeness: LineLikeness = LineLikeness()) -> list[dict]:
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize("lines", [10, 10**6, 10**11])
-def test_some_mask_hides_any_three_bits_and_keys_grow_with_the_corpus(lines):
-    masks = pigeonhole_masks(3, lines)
-    assert min(mask.bit_count() for mask in masks) > lines.bit_length()
-    for places in combinations(range(0, 64, 3), 3):
-        assert any(mask & sum(1 << place for place in places) == 0 for mask in masks)
+def test_lines_of_any_length_share_a_fingerprint_with_their_most_edited_variant(spark):
+    words = tuple(map("".join, product("abcdefghijéя", repeat=4)))
+    lines = {n: " ".join(words[:n]) for n in [*range(1, 48), len(words)]}
+    rows = [(n, f"{line}\n{edited(line, *range(2, n - 2, 5))}") for n, line in lines.items()]
+    found = line_fingerprints(documents(spark, rows)).collect()
+    found = {(row.place, row.number): row for row in found}
+    for n in lines:
+        assert found[n, 0].size == n
+        assert set(found[n, 0].fingerprints) & set(found[n, 1].fingerprints)
+
+
+def test_lines_go_at_exactly_the_allowed_edits_and_stay_beyond(spark):
+    rows, kept = [], []
+    for n in range(5, 90):
+        near, far = prose(n, n), prose(n + 100, n)
+        others = f"{far}\n{edited(far, 0, *range(2, n - 2, 5))}\n{near}"
+        rows.append((n, f"{others}\n{edited(near, *range(2, n - 2, 5))}"))
+        kept.append((n, others))
+    assert_same_rows(drop_duplicate_lines(documents(spark, rows)), documents(spark, kept))
 
 
-def test_fingerprints_count_every_word_of_lines_of_any_length(spark):
-    words = tuple(map("".join, product("abcdefghijéя", repeat=4)))
-    sizes = [*range(1, 48), len(words)]
-    found = line_fingerprints(documents(spark, [(n, " ".join(words[:n])) for n in sizes]))
-    expected = {n: signed(simhash(words[:n])) for n in sizes}
-    assert dict(found.select("place", "fingerprint").collect()) == expected
+@pytest.mark.parametrize("similarity", [0.8, 0.5])
+def test_changed_added_and_missing_words_in_a_small_vocabulary(spark, similarity):
+    rng, vocabulary, rows = random.Random(3), prose(3, 25).split(), []
+    for _ in range(90):
+        words = rng.choices(vocabulary, k=rng.randint(1, 24))
+        for _ in range(3):
+            rows.append((len(rows), " ".join(words)))
+            for _ in range(rng.randint(1, 1 + int(len(words) * (1 - similarity)))):
+                at, (old, new) = rng.randint(0, len(words)), rng.choice([(1, 1), (0, 1), (1, 0)])
+                words[at : at + old] = rng.choices(vocabulary, k=new)
+    likeness = LineLikeness(min_similarity=similarity)
+    assert_same_rows(dedupe_lines(documents(spark, rows), likeness), by_all_pairs(rows, likeness))
 
 
 def test_worked_example(spark):
@@ -91,7 +105,7 @@ def test_worked_example(spark):
     assert_same_rows(drop_duplicate_lines(documents(spark, rows)), documents(spark, kept))
 
 
-@pytest.mark.parametrize("likeness", [LineLikeness(), LineLikeness(5, 0.95)])
+@pytest.mark.parametrize("likeness", [LineLikeness(), LineLikeness(min_similarity=0.95)])
 def test_variants_of_common_lines_and_awkward_rows(strained, likeness):
     rng = random.Random(2)
 
@@ -102,7 +116,7 @@ def test_variants_of_common_lines_and_awkward_rows(strained, likeness):
     rows += awkward_rows()
     expected = by_all_pairs(rows, likeness)
     assert_same_rows(dedupe_lines(documents(strained, rows), likeness), expected)
-    exact_only = by_all_pairs(rows, LineLikeness(0, 1.0))
+    exact_only = by_all_pairs(rows, LineLikeness(min_similarity=1.0))
     assert sum(row["n_removed"] for row in expected) > 10 + sum(r["n_removed"] for r in exact_only)
 
 
