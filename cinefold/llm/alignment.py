@@ -1,5 +1,6 @@
 """Smith-Waterman local alignment of word sequences."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -36,3 +37,21 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
         np.maximum(best, row, out=best)
     end = int((best >> _START_BITS).argmax())
     return Alignment(*divmod(int(best[end]), 2**_START_BITS), end)
+
+
+def align_all(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[Alignment]:
+    """`align` for each item and passage. A stretch that items share is aligned once per passage.
+
+    Words at either end of an item that the passage lacks can only lower a score, so they are left
+    off. Items that differ only in such words then have the same alignment.
+    """
+    known: dict[tuple[bytes, bytes], Alignment] = {}
+    found = []
+    for item, passage in pairs:
+        present = np.flatnonzero(np.isin(item, passage))
+        stretch = item[present[0] : present[-1] + 1] if len(present) else item[:0]
+        key = stretch.tobytes(), passage.tobytes()
+        if key not in known:
+            known[key] = align(stretch, passage)
+        found.append(known[key])
+    return found

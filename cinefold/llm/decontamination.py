@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.llm.alignment import MATCH, align
+from cinefold.llm.alignment import MATCH, align_all
 from cinefold.llm.batches import Columns, map_batches, map_partitions, valid_text
 from cinefold.llm.corpus import (
     DOCUMENT_KEY,
@@ -51,9 +51,7 @@ class Strictness:
     """What counts as a leak.
 
     An n-gram of `seed_words` is a seed if it carries `rare_bits` of surprise, or is in the rarer
-    half of its item. One that more than `template_items` items have is a phrase of the benchmark's
-    template, and is a seed only for items that have nothing more distinctive. Items shorter than a
-    seed match nothing.
+    half of its item, however many items share it. Items shorter than a seed match nothing.
 
     An alignment earns 2 per matching word and loses 1 per changed, added or missing one. It is a
     leak from `min_similarity` of what a whole verbatim copy earns, or from `min_score`, by default
@@ -62,7 +60,6 @@ class Strictness:
 
     seed_words: int = 3
     rare_bits: float = 30.0
-    template_items: int = 32
     min_similarity: float = 0.5
     min_score: int = 13 * MATCH
 
@@ -159,7 +156,7 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness) -> DataFrame:
     items = settle(_items(benchmark, word_surprise(docs), strictness))
-    seeds = settle(_distinctive_seeds(items, strictness.template_items))
+    seeds = settle(items.select("item", F.explode("seeds").alias("seed")))
     longest_item = items.select(F.max(F.size("item_words"))).first()[0] or 0
     passages = settle(
         _passages(docs, SeedFilter(seeds), strictness.seed_words, _REACH * longest_item)
@@ -201,14 +198,6 @@ def _items(benchmark: DataFrame, surprise: np.ndarray, strictness: Strictness) -
     return map_batches(texts, describe, _ITEMS).withColumn("item", F.monotonically_increasing_id())
 
 
-def _distinctive_seeds(items: DataFrame, template_items: int) -> DataFrame:
-    """Each `item` with each `seed` that does not lead to a large part of the benchmark as well."""
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
-    counted = lookup(seeds, seeds.groupBy("seed").count(), "seed")
-    limit = F.greatest(F.min("count").over(Window.partitionBy("item")), F.lit(template_items))
-    return counted.withColumn("limit", limit).where("count <= limit").select("item", "seed")
-
-
 def _passages(docs: DataFrame, seeds: SeedFilter, size: int, reach: int) -> DataFrame:
     """The stretches of documents within `reach` words of possible seeds. They do not overlap."""
     shared = docs.sparkSession.sparkContext.broadcast(seeds)
@@ -241,7 +230,7 @@ def _aligned(pairs: DataFrame) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> Columns:
         sequences = zip(batch["item_words"], batch["words"])
-        found = [align(item.values.to_numpy(), text.values.to_numpy()) for item, text in sequences]
+        found = align_all((a.values.to_numpy(), b.values.to_numpy()) for a, b in sequences)
         scores, starts, ends = np.array(found).T
         return {name: batch[name] for name in [*DOCUMENT_KEY, "item_id"]} | {
             "score": scores,

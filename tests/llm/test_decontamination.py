@@ -1,11 +1,12 @@
 """Leaked test items are found through edits, and clean documents are left alone."""
 
 import numpy as np
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cinefold.llm.alignment import GAP, MATCH, MISMATCH, align
+from cinefold.llm.alignment import GAP, MATCH, MISMATCH, align, align_all
 from cinefold.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from cinefold.llm.queries import contamination_report
 from tests.compare import assert_same_rows
@@ -36,6 +37,14 @@ def test_alignment_matches_the_full_table(item, passage):
     assert found.score == best_score(item, passage[found.start : found.end])
 
 
+@settings(deadline=None, database=None)
+@given(SEQUENCES, SEQUENCES, SEQUENCES)
+def test_sharing_alignments_changes_none(shared, first, second):
+    items = [shared, [7, *shared], [*shared, 8, 9], [7, *shared, 8, 0]]
+    pairs = [(np.array(item), np.array(passage)) for item in items for passage in (first, second)]
+    assert align_all(pairs) == [align(*pair) for pair in pairs]
+
+
 def test_verbatim_edited_and_partial_copies(strained):
     item, words = ITEMS[0][1], ITEMS[1][1].split()
     rows = [
@@ -55,11 +64,23 @@ def test_verbatim_edited_and_partial_copies(strained):
     assert [leak[2:] for leak in leaks if leak.doc_id == 1] == [(80, 1.0, 500, 540)]
 
 
-def test_a_template_that_many_items_share_is_no_leak_by_itself(spark):
+@pytest.mark.parametrize("questions", [32, 40])
+def test_a_copied_reading_passage_leaks_every_question_on_it(spark, questions):
+    passage = prose(60, 200)
+    items = [(n, f"{passage} {prose(100 + n, 20)}") for n in range(questions)]
+    docs = documents(spark, [(1, f"{prose(61, 30)} {passage}"), (2, prose(62, 300))])
+    leaks = find_leaks(docs, benchmark(spark, items)).collect()
+    assert sorted(map(tuple, leaks)) == [(1, n, 400, 200 / 220, 30, 230) for n in range(questions)]
+
+
+def test_a_rare_template_is_judged_alike_however_many_items_share_it(spark):
     template = prose(50, 15)
     items = [(n, f"{template} {prose(100 + n, 15)}") for n in range(100)]
     docs = documents(spark, [(1, f"{template} {prose(51, 300)}"), (2, items[7][1])])
-    assert [leak[:2] for leak in find_leaks(docs, benchmark(spark, items)).collect()] == [(2, 7)]
+    for some in (items[:10], items):
+        leaks = find_leaks(docs, benchmark(spark, some)).select("doc_id", "item_id", "similarity")
+        expected = [(doc, n, 1.0 if (doc, n) == (2, 7) else 0.5) for doc in (1, 2) for n, _ in some]
+        assert sorted(map(tuple, leaks.collect())) == expected
 
 
 def test_awkward_rows(spark):
