@@ -3,6 +3,8 @@
 These reports show checksums in place of bulky outputs, so that two runs are easy to compare.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,21 @@ from cinefold.llm.decontamination import flag_contaminated
 from cinefold.llm.language import identify_languages, train_language_tagger
 from cinefold.llm.lines import dedupe_lines
 from cinefold.llm.packing import pack_pieces
+from cinefold.llm.periodic_runs import collapse_runs, tightest_run
 from cinefold.llm.personal_data import KINDS, find_personal_data
 from cinefold.llm.quality import score_quality
 from cinefold.llm.sharding import shard_documents
 from cinefold.llm.simhash import near_duplicates
+from cinefold.llm.spellings import count_words, group_spellings
 from cinefold.llm.substrings import dedupe_substrings
+from cinefold.llm.token_counts import count_tokens
 from cinefold.llm.tokens import default_tokenizer_file, token_pieces
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 SHARDS = 24
+TOKEN_LIMIT = 512
+LATIN_RUNS = r"[A-Za-z\u00C0-\u00FF]+"
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +114,52 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fold_ascii(word: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    by_letter = F.translate(word, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(word)).otherwise(by_letter)
+
+
+def latin_spellings(docs: DataFrame) -> DataFrame:
+    """Group the spellings of the words in Latin-1 letters."""
+    return group_spellings(count_words(docs, LATIN_RUNS, fold_ascii))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the corpus's words, each with the commoner spelling that it is one typo away from."""
+    return latin_spellings(read_documents(spark, data_dir))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Count and checksum each text's runs, show the tightest, and checksum the collapsed text."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    tightest = F.col("tightest")
+    exponent = F.call_function("div", 1000 * tightest.length, tightest.period)
+    collapsed = collapse_runs(docs).withColumn("tightest", tightest_run(F.col("runs")))
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "tightest.*",
+        exponent.alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which each document repeats itself in a loop."""
+    return run_summary(read_documents(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's bytes and tokens, and mark those that exceed the token limit."""
+    counts = count_tokens(read_documents(spark, data_dir), default_tokenizer_file())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 REPORTS = (
     personal_data_report,
     contamination_report,
@@ -117,4 +170,7 @@ REPORTS = (
     predicted_languages,
     deduplicated_lines,
     shard_assignments,
+    spelling_variants,
+    periodic_runs,
+    token_counts,
 )

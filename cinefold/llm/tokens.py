@@ -81,7 +81,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_byte_level(json.loads(definition))
+        self._by_word = is_byte_level(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -135,12 +135,16 @@ class Encoder:
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
 
 
-def _is_byte_level(settings: dict) -> bool:
+def is_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer splits by the byte-level pattern and matches added tokens literally."""
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     return (
         settings["normalizer"] is None
         and plain.items() <= (settings["pre_tokenizer"] or {}).items()
-        and all(token["special"] for token in settings["added_tokens"])
+        and all(
+            token["special"] and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+            for token in settings["added_tokens"]
+        )
     )
 
 
