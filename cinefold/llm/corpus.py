@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinefold.operators.skew import spread
 from cinefold.session import tune_session
-from cinefold.storage.scratch import materialize
+from cinefold.storage.scratch import LoopState, materialize
 
 # Ids may be null or repeat, so a document is known by its place in id order and its text's hash.
 DOCUMENT_KEY = ["place", "content"]
@@ -24,18 +24,18 @@ def tune_for_corpus(spark: SparkSession) -> SparkSession:
     return tune_session(spark, CORPUS_DEFAULTS)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """`materialize`, and have Spark free that step's shuffle files at once.
+def settle(rows: DataFrame, state: LoopState | None = None) -> DataFrame:
+    """`materialize`, or advance a `state`, and have Spark free that step's shuffle files at once.
 
     Once the table is written, nothing can need them again. The setting is not left on, because it
     would make other work in the session compute its shuffles twice.
     """
-    settings = rows.sparkSession.conf
+    settings, write = rows.sparkSession.conf, state.advance if state else materialize
     if settings.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        return materialize(rows)
+        return write(rows)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return write(rows)
     finally:
         settings.unset(_SHUFFLE_CLEANUP_SETTING)
 

@@ -1,22 +1,23 @@
 """Fuzzy line deduplication, in DataFrame functions only.
 
 A line is normalised to its lower-case words, so that case, spacing, punctuation and numbers do not
-tell lines apart. Two lines are linked if their word sequences are a few edits apart. Of each
+tell lines apart. Equal lines are collapsed first. The distinct ones get a SimHash and are joined on
+its blocks, and those that meet are linked if their words are few enough edits apart. Of each
 connected group, the first occurrence stays.
 
-The search for links misses none. A line has one n-gram per word, and an edit spoils at most n of
-them. So if all lines put their n-grams in the same order, and each keeps more of the first ones
-than its edits can spoil, linked lines keep one in common (prefix filtering). The order affects
-only the cost: the rarer the first n-grams are, the fewer unrelated lines meet.
+Every link is verified, so no line goes without cause, and equal lines are always found. The search
+for different but alike lines may miss a few; `LineLikeness` says how many.
 """
 
-from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import let, or_empty
 from cinefold.llm.corpus import DOCUMENT_KEY, document_id, keyed_rows, keyed_texts, settle
+from cinefold.llm.line_blocks import LineLikeness, candidate_pairs, line_simhashes
+from cinefold.llm.line_edits import spelled, within_edits, word_count
 from cinefold.operators.graph import connected_components
 from cinefold.operators.joins import lookup, union_all
 from cinefold.storage.scratch import LoopState
@@ -25,37 +26,15 @@ from cinefold.storage.scratch import LoopState
 _WORD = r"[a-z\p{L}\p{M}]++"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
 
-# Triples are rare enough to screen by without counting them first. Edits spoil fewer pairs, so
-# with those, lines must have more in common before they are compared.
-_SCREENING_WORDS, _LINKING_WORDS = 3, 2
-
-# One spare fingerprint would find every link. With more, fewer lines pass the screening by chance.
-_SPARE_FINGERPRINTS = "4 + (size >> 3)"
-
-# Fingerprints are shuffled in this many parts, so that only one part is on disk at a time.
-_SCREENING_PARTS = 4
-
-# Words are spelled as single characters from beyond the basic plane, which has no gaps.
-_FIRST_SYMBOL, _SYMBOLS, _SYMBOL_BYTES = 0x10000, 0x100000, 4
-
-
-@dataclass(frozen=True)
-class LineLikeness:
-    """When two lines are linked. Similarity is 1 - word edits / words of the longer line."""
-
-    min_similarity: float = 0.8
-
-    def __post_init__(self):
-        if not 0 < self.min_similarity <= 1:
-            raise ValueError("min_similarity must be above 0 and at most 1")
-
 
 def dedupe_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
     """Each row's `doc_id`, `n_lines`, `n_removed` and `text` without its duplicate lines.
 
     Lines end at line feeds. The occurrence that stays is the one with the smallest id, then text
     hash, then line number. A line without letters always stays. A null text stays null and has no
-    lines. Other awkward input is treated as the package describes.
+    lines. Lines of any length are compared whole; for very long ones that takes quadratic time only
+    if they are neither clearly alike nor clearly different. Other awkward input is treated as the
+    package describes.
     """
     marked = _with_removals(docs.select(document_id(), F.col("text").cast("string")), likeness)
     line_feeds = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
@@ -67,234 +46,92 @@ def dedupe_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Da
     )
 
 
-def drop_duplicate_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
-    """`docs` with the texts of `dedupe_lines`, without the rows that lost every word to it."""
+def drop_duplicate_lines(
+    docs: DataFrame, likeness: LineLikeness = LineLikeness(), min_kept_share: float = 0.0
+) -> DataFrame:
+    """`docs` with the texts of `dedupe_lines`.
+
+    A row goes if it lost every word, or has less than `min_kept_share` of its bytes left.
+    """
     marked = _with_removals(docs, likeness)
-    alive = marked.where((F.size("removed") == 0) | F.col("kept").rlike(_WORD))
+    enough = F.octet_length("kept") >= min_kept_share * F.octet_length("row.text")
+    alive = marked.where((F.size("removed") == 0) | (F.col("kept").rlike(_WORD) & enough))
     return alive.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
 
 
-def line_fingerprints(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
-    """Each line with words: its document's key, `number` from 0, `digest`, `size`, `fingerprints`.
-
-    Equal normalised lines have equal digests, and `size` counts the words. The fingerprints are
-    the n-grams with the most letters, enough of them that any two linked lines share some.
-    """
-    lines = (
+def normalised_lines(docs: DataFrame) -> DataFrame:
+    """Each line with words: its document's key, `number` from 0, words as `text`, and `digest`."""
+    words = F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0)
+    return (
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         # Behind a generator the words are extracted once, and not again for the filter.
-        .select(*_OCCURRENCE, F.explode(F.array(_words(F.col("line")))).alias("words"))
-        .withColumns({"digest": F.xxhash64("words"), "size": F.size("words")})
-        .where("size > 0")
+        .select(*_OCCURRENCE, F.explode(F.array(F.concat_ws(" ", words))).alias("text"))
+        .where(F.col("text") != "")
+        .withColumn("digest", F.xxhash64("text"))
     )
-    width = _gram_width(_SCREENING_WORDS, likeness)
-    kept = _edits(f"{width} * size", likeness) + F.expr(_SPARE_FINGERPRINTS)
-    fingerprints = F.slice(F.sort_array(_grams(F.col("words"), width)), 1, kept)
-    return lines.select(*_OCCURRENCE, "digest", "size", fingerprints.alias("fingerprints"))
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Each `digest` of `normalised_lines` once, with its `text` and its number of `copies`."""
+    copies = F.count("*").alias("copies")
+    return occurrences.groupBy("digest").agg(F.first("text").alias("text"), copies)
 
 
-def _edits(words: str, likeness: LineLikeness) -> Column:
-    """The edits allowed in so many words, in decimal arithmetic.
+def line_links(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The digests `a` and `b` of different lines that were found alike.
 
-    For n times a line's words, this bounds the n-grams that it does not share with a linked line.
-    A longer partner allows more edits, but brings more n-grams than those can spoil.
+    A line in a crowd with one and the same SimHash is either alike the crowd's commonest line, and
+    then part of its group, or it is hashed afresh together with the others that are not.
     """
-    return F.expr(f"int(({words}) * (1 - {likeness.min_similarity:f}))")
-
-
-def _gram_width(wanted: int, likeness: LineLikeness) -> int:
-    """The greatest n up to `wanted` for which the allowed edits cannot spoil every n-gram."""
-    share = 1 - round(likeness.min_similarity, 6)
-    return max((n for n in range(1, wanted + 1) if n * share < 1), default=1)
-
-
-def _grams(words: Column, width: int) -> Column:
-    """A hash of the n-gram around each word. Its top byte makes longer n-grams sort first."""
-
-    def code(gram: Column) -> Column:
-        length = F.least(F.octet_length(gram), F.lit(127)).cast("long")
-        return F.shiftleft(-length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(gram), 8))
-
-    def around(_: Column, place: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, place + (n - width // 2)) for n in range(width)))
-
-    return F.transform(F.transform(words, around), code)
-
-
-def _spelled(words: Column) -> Column:
-    """One character per word, so that `levenshtein` counts edits of words."""
-
-    def code(word: Column) -> Column:
-        return F.lpad(F.hex(_FIRST_SYMBOL + F.pmod(F.hash(word), F.lit(_SYMBOLS))), 8, "0")
-
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+    links, simhashes = [], LoopState()
+    for attempt in count():
+        hashed = line_simhashes(distinct_lines(occurrences), likeness, attempt)
+        pairs = settle(candidate_pairs(settle(hashed, simhashes), likeness))
+        links.append(settle(_alike(pairs, occurrences, likeness)))
+        unsplit = pairs.dropna().join(links[-1], ["a", "b"], "left_anti")
+        if unsplit.isEmpty():
+            return union_all(links)
+        again = settle(unsplit.select(F.col("unsplit").alias("digest")))
+        occurrences = settle(lookup(occurrences, again, "digest", "left_semi"))
+
+
+def _alike(pairs: DataFrame, occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
+    suspects = settle(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
+    lines = distinct_lines(lookup(occurrences, suspects, "digest", "left_semi"))
+    spellings = settle(lines.select("digest", spelled(F.split("text", " ")).alias("words")))
+    for end in ("a", "b"):
+        pairs = lookup(pairs, spellings.toDF(end, f"{end}_words"), end)
+    a, b = F.col("a_words"), F.col("b_words")
+    allowed = likeness.edits(F.greatest(word_count(a), word_count(b)))
+    return pairs.where(within_edits(a, b, allowed)).select("a", "b")
 
 
 def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each `row` with the numbers of its `removed` lines and the text that is `kept`."""
-    removals = _duplicate_occurrences(docs, likeness).groupBy(*DOCUMENT_KEY)
-    removals = removals.agg(F.collect_set("number").alias("removed"))
+    # The lines are as large as the texts, so they leave the disk once the removals are known.
+    stored = LoopState()
+    duplicates = _duplicate_occurrences(settle(normalised_lines(docs), stored), likeness)
+    removals = duplicates.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("removed"))
 
     def without_removed(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     shortened = let(F.split("row.text", "\n"), without_removed)
-    return lookup(keyed_rows(docs), removals, DOCUMENT_KEY, "left").select(
-        "row",
-        or_empty("removed").alias("removed"),
-        F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened).alias("kept"),
-    )
+    kept = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
+    marked = lookup(keyed_rows(docs), settle(removals, stored), DOCUMENT_KEY, "left")
+    marked = marked.withColumn("kept", F.explode(F.array(kept)))
+    return marked.select("row", or_empty("removed").alias("removed"), "kept")
 
 
-def _duplicate_occurrences(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
+def _duplicate_occurrences(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The key and line `number` of every occurrence but the first of its group."""
-    # The fingerprints are larger than the texts, so they leave the disk once they are counted.
-    stored = LoopState()
-    occurrences = stored.advance(line_fingerprints(docs, likeness))
-    own = _own_fingerprints(occurrences)
-    occurrences = stored.advance(occurrences.drop("fingerprints"))
+    linked = connected_components(line_links(occurrences, likeness)).toDF("digest", "group")
+    grouped = lookup(occurrences, linked, "digest", "left")
+    grouped = grouped.select(*_OCCURRENCE, F.coalesce("group", "digest").alias("group"))
+    repeated = grouped.groupBy("group").count().where(F.col("count") > 1)
+    members = settle(lookup(grouped, repeated, "group", "left_semi"))
     occurrence = F.struct(*_OCCURRENCE)
-    lines = occurrences.groupBy("digest", "size").agg(
-        F.min(occurrence).alias("first"), F.count("*").alias("copies")
-    )
-    lines = settle(_not_alone(lines, own, likeness))
-    suspects = settle(_with_spelling(lines.where("has_variants"), docs))
-    grouped = _Linker(suspects, likeness).groups()
-    firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    keepers = lookup(grouped.drop("first"), firsts, "group").select("digest", "first")
-    keepers = keepers.union(lines.where("NOT has_variants").select("digest", "first"))
-    return lookup(occurrences, keepers, "digest").where(occurrence != F.col("first"))
-
-
-def _own_fingerprints(occurrences: DataFrame) -> DataFrame:
-    """Each `digest` with the number of its `own` fingerprints, which no different line has."""
-    entries = occurrences.select("digest", F.explode("fingerprints").alias("fingerprint"))
-
-    def count_own(part: int) -> DataFrame:
-        holders = entries.where(F.pmod("fingerprint", F.lit(_SCREENING_PARTS)) == part)
-        holders = holders.groupBy("fingerprint").agg(
-            F.min("digest").alias("digest"), F.max("digest").alias("last")
-        )
-        return settle(holders.where("digest = last").groupBy("digest").count())
-
-    parts = union_all(count_own(part) for part in range(_SCREENING_PARTS))
-    return parts.groupBy("digest").agg(F.sum("count").alias("own"))
-
-
-def _not_alone(lines: DataFrame, own: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The lines that have copies or, as `has_variants` says, may be linked to another line.
-
-    A line is linked to none if it has more fingerprints of its `own` than edits can account for.
-    """
-    spoiled = _edits(f"{_gram_width(_SCREENING_WORDS, likeness)} * size", likeness)
-    has_variants = (F.coalesce("own", F.lit(0)) <= spoiled) & (_edits("size + 1", likeness) > 0)
-    marked = lookup(lines, own, "digest", "left").withColumn("has_variants", has_variants)
-    return marked.where("has_variants OR copies > 1").drop("own")
-
-
-def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each line's `spelling`, from the document in which it first occurs."""
-    wanted = lines.groupBy("first.place", "first.content").agg(
-        F.collect_list(F.struct(*lines.columns)).alias("lines")
-    )
-
-    def spell(texts: Column) -> Column:
-        return F.transform(
-            "lines",
-            lambda line: line.withField("spelling", _spelled(_words(texts[line.first.number]))),
-        )
-
-    found = lookup(keyed_texts(docs), wanted, DOCUMENT_KEY)
-    return found.select(F.inline(let(F.split("text", "\n"), spell))).distinct()
-
-
-def _rarest_grams(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each `digest` with each `bucket`: one more of its rarest n-grams than edits can spoil.
-
-    N-grams that occur just once count among those, but need no bucket.
-    """
-    width = _gram_width(_LINKING_WORDS, likeness)
-    symbols = F.expr(f"substring(bytes, 1 + {_SYMBOL_BYTES} * start, {_SYMBOL_BYTES * width})")
-    grams = (
-        lines.withColumn("bytes", F.col("spelling").cast("binary"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
-        .select("digest", "size", F.xxhash64(symbols).alias("gram"))
-    )
-    repeated = settle(grams.groupBy("gram").count().where(F.col("count") > 1))
-    ranked = lookup(grams, repeated, "gram").groupBy("digest", "size")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("shared"))
-    spoiled = _edits(f"{width} * size", likeness)
-    kept = F.greatest(spoiled + 1 - (F.col("size") - F.size("shared")), F.lit(0))
-    buckets = F.array_distinct(F.slice("shared.gram", 1, kept))
-    return ranked.select("digest", F.explode(buckets).alias("bucket"))
-
-
-class _Linker:
-    """Finds the connected groups of lines without comparing all variants of a common line.
-
-    First every line is compared with just the commonest line of each of its buckets, which
-    connects most variants. Any link that is still missing joins two different groups, so only the
-    lines outside their bucket's largest group are then compared with the rest of that bucket.
-    """
-
-    def __init__(self, lines: DataFrame, likeness: LineLikeness):
-        self._lines = lines
-        self._entries = settle(_rarest_grams(lines, likeness))
-        self._likeness = likeness
-
-    def groups(self) -> DataFrame:
-        """The lines, each with a `group` that it shares with all lines connected to it."""
-        lines = self._lines.drop("spelling").withColumn("group", F.col("digest"))
-        for meetings in (self._with_leaders, self._outsiders_with_all):
-            lines = self._merged(lines, meetings(self._buckets(lines)))
-        return lines
-
-    def _buckets(self, lines: DataFrame) -> DataFrame:
-        return lookup(self._entries, lines, "digest").select(
-            "bucket", F.struct("copies", "digest", "size", "group").alias("line")
-        )
-
-    @staticmethod
-    def _with_leaders(buckets: DataFrame) -> DataFrame:
-        leaders = buckets.groupBy("bucket").agg(F.max("line").alias("other"))
-        return lookup(buckets, leaders, "bucket")
-
-    @staticmethod
-    def _outsiders_with_all(buckets: DataFrame) -> DataFrame:
-        sizes = buckets.groupBy("bucket", "line.group").count()
-        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-        mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups"))
-        outsiders = lookup(buckets, mixed.where(F.col("groups") > 1), "bucket").where(
-            F.col("line.group") != F.col("largest")
-        )
-        return lookup(buckets, outsiders.select("bucket", F.col("line").alias("other")), "bucket")
-
-    def _merged(self, lines: DataFrame, meetings: DataFrame) -> DataFrame:
-        """`lines` after uniting the groups of those that meet and are alike."""
-        links = settle(self._links(meetings))
-        if links.isEmpty():
-            return lines
-        united = lookup(lines, connected_components(links).toDF("group", "united"), "group", "left")
-        return settle(united.withColumn("group", F.coalesce("united", "group")).drop("united"))
-
-    def _links(self, meetings: DataFrame) -> DataFrame:
-        gap = F.abs(F.col("line.size") - F.col("other.size"))
-        close = gap <= _edits("greatest(line.size, other.size)", self._likeness)
-        apart = F.col("line.group") != F.col("other.group")
-        pairs = (
-            meetings.where(apart & close)
-            .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
-            .distinct()
-        )
-        for end in ("a", "b"):
-            spellings = self._lines.select("digest", F.col("spelling").alias(f"{end}_spelling"))
-            pairs = lookup(pairs.withColumn("digest", F.col(f"{end}.digest")), spellings, "digest")
-        pairs = pairs.withColumn("allowed", _edits("greatest(a.size, b.size)", self._likeness))
-        alike = F.expr("levenshtein(a_spelling, b_spelling, allowed) >= 0")
-        return pairs.where(alike).select(F.col("a.group").alias("a"), F.col("b.group").alias("b"))
+    firsts = members.groupBy("group").agg(F.min(occurrence).alias("first"))
+    return lookup(members, firsts, "group").where(occurrence != F.col("first"))

@@ -1,18 +1,43 @@
-"""Line deduplication removes exactly what a comparison of all pairs of lines removes."""
+"""Line deduplication against a comparison of all pairs of lines. The lines here are made up."""
 
 import random
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import product
 
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
+from cinefold.llm.corpus import read_documents
 from cinefold.llm.hamming import signed
-from cinefold.llm.lines import LineLikeness, dedupe_lines, drop_duplicate_lines, line_fingerprints
+from cinefold.llm.line_blocks import LineLikeness, candidate_pairs, line_simhashes
+from cinefold.llm.line_edits import spelled, within_edits
+from cinefold.llm.lines import (
+    dedupe_lines,
+    distinct_lines,
+    drop_duplicate_lines,
+    line_links,
+    normalised_lines,
+)
+from cinefold.llm.queries import deduplicated_lines
+from cinefold.operators.graph import connected_components
 from tests.compare import assert_same_rows
-from tests.llm.corpora import awkward_rows, components, documents, edited, id_order, prose
+from tests.llm.corpora import (
+    awkward_rows,
+    components,
+    documents,
+    edited,
+    id_order,
+    prose,
+    sample_rows,
+)
+
+
+def digest(text: str) -> int:
+    return signed(xxhash.xxh64_intdigest(text.encode(), 42))
 
 
 def normalised(line: str) -> tuple[str, ...]:
@@ -25,12 +50,35 @@ def word_bag(words: tuple[str, ...]) -> frozenset:
 
 
 def edit_distance(first: tuple, second: tuple) -> int:
-    row = list(range(len(second) + 1))
-    for word in first:
-        above, row = row, [row[0] + 1]
-        for place, other in enumerate(second):
-            row.append(min(above[place] + (word != other), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+    """The table of edits a column at a time, as the bit sets of its rises and falls (Myers)."""
+    places, full = defaultdict(int), (1 << len(first)) - 1
+    for place, word in enumerate(first):
+        places[word] |= 1 << place
+    rises, falls = full, 0
+    for word in second:
+        level = ((places[word] & rises) + rises) ^ rises | places[word] | falls
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & full, gains & level & full
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def alike_pairs(lines: set[tuple]) -> list[tuple[tuple, tuple]]:
+    """All pairs that are 80% alike. They must share one of the rarest fifth of their words."""
+    uses, holders, pairs = Counter(w for line in lines for w in line), defaultdict(list), []
+    for line in lines:
+        rarest = set(sorted(line, key=lambda word: (uses[word], word))[: len(line) // 5 + 1])
+        for other in {other for word in rarest for other in holders[word]}:
+            allowed = max(len(line), len(other)) // 5
+            if abs(len(line) - len(other)) <= allowed and edit_distance(line, other) <= allowed:
+                pairs.append((line, other))
+        for word in rarest:
+            holders[word].append(line)
+    return pairs
+
+
+def simhashes(spark, lines: list[str]):
+    distinct = distinct_lines(normalised_lines(documents(spark, enumerate(lines))))
+    return line_simhashes(distinct, LineLikeness())
 
 
 def by_all_pairs(rows, likeness: LineLikeness = LineLikeness()) -> list[dict]:
@@ -41,7 +89,7 @@ def by_all_pairs(rows, likeness: LineLikeness = LineLikeness()) -> list[dict]:
         return close and edit_distance(first, second) <= allowed
 
     def order(row) -> tuple:
-        return id_order(row[0]), signed(xxhash.xxh64_intdigest((row[1] or "").encode(), 42))
+        return id_order(row[0]), digest(row[1] or "")
 
     lines = {row: [] if row[1] is None else row[1].split("\n") for row in sorted(rows, key=order)}
     distinct = {normalised(line) for some in lines.values() for line in some}
@@ -58,25 +106,101 @@ def by_all_pairs(rows, likeness: LineLikeness = LineLikeness()) -> list[dict]:
     return [results[row] for row in rows]
 
 
-def test_lines_of_any_length_share_a_fingerprint_with_their_most_edited_variant(spark):
-    words = tuple(map("".join, product("abcdefghijéя", repeat=4)))
-    lines = {n: " ".join(words[:n]) for n in [*range(1, 48), len(words)]}
-    rows = [(n, f"{line}\n{edited(line, *range(2, n - 2, 5))}") for n, line in lines.items()]
-    found = line_fingerprints(documents(spark, rows)).collect()
-    found = {(row.place, row.number): row for row in found}
-    for n in lines:
-        assert found[n, 0].size == n
-        assert set(found[n, 0].fingerprints) & set(found[n, 1].fingerprints)
+def test_every_bit_is_a_weighted_vote(spark):
+    def plain_blocks(words: list[str]) -> list[int | None]:
+        tallies = defaultdict(lambda: [0.0] * 32)
+        for at in range(len(words)):
+            gram, votes = [words[(at + n) % len(words)].encode() for n in range(3)], 42
+            for word in gram:
+                votes = xxhash.xxh64_intdigest(word, votes)
+            weight = (min(sum(map(len, gram)), 64) ** 4 / (1 + (votes >> 44))) ** 8
+            for bit in range(32):
+                tallies[(votes >> 32 & 4095) % 10][bit] += weight if votes >> bit & 1 else -weight
+        bits = {n: sum((s > 0) << bit for bit, s in enumerate(sums)) for n, sums in tallies.items()}
+        return [bits.get(number) for number in range(10)]
+
+    lines = [prose(n, n, "ru" if n % 2 else "en") for n in [*range(1, 48), 5000]]
+    found = {row.digest: (row.size, row.blocks) for row in simhashes(spark, lines).collect()}
+    assert found == {digest(s): (len(s.split()), plain_blocks(s.split())) for s in lines}
 
 
 def test_lines_go_at_exactly_the_allowed_edits_and_stay_beyond(spark):
-    rows, kept = [], []
-    for n in range(5, 90):
-        near, far = prose(n, n), prose(n + 100, n)
+    rows, kept = [], set()
+    for seed, n in enumerate([*range(5, 90)] * 10):
+        near, far = prose(seed, n), prose(seed + 1000, n)
         others = f"{far}\n{edited(far, 0, *range(2, n - 2, 5))}\n{near}"
-        rows.append((n, f"{others}\n{edited(near, *range(2, n - 2, 5))}"))
-        kept.append((n, others))
-    assert_same_rows(drop_duplicate_lines(documents(spark, rows)), documents(spark, kept))
+        rows.append((seed, f"{others}\n{edited(near, *range(2, n - 2, 5))}"))
+        kept.add((seed, others))
+    found = {row[:2] for row in drop_duplicate_lines(documents(spark, rows)).collect()}
+    assert len(found) == len(rows) and found <= kept | set(rows)
+    assert len(found & kept) >= 0.9 * len(rows)
+
+
+def test_doubling_a_family_of_template_lines_about_doubles_the_candidates(spark):
+    def candidates(size: int) -> int:
+        lines = [f"{prose(n % 5, 14)} {prose(n + 10, 6)}" for n in range(size)]
+        return candidate_pairs(simhashes(spark, lines), LineLikeness()).count()
+
+    some, twice = candidates(2000), candidates(4000)
+    assert 0 < twice <= 2.5 * some and twice < 10 * 4000
+
+
+def test_a_crowd_with_one_simhash_is_hashed_again_until_it_parts(spark):
+    sizes = [size for step in range(9) for size in (10 * 2**step, 10 * 2**step + 1)]
+    rows = [(size, "again " * size) for size in sizes]
+    assert simhashes(spark, [text for _, text in rows]).select("blocks").distinct().count() == 1
+    assert_same_rows(dedupe_lines(documents(spark, rows)), by_all_pairs(rows))
+
+
+def test_very_long_lines_take_seconds(spark):
+    words = list(map("".join, product("abcdefghij", repeat=5)))
+    variant = ["first", *words[1:30_000], *["inserted"] * 5000, *words[30_000:-1], "last"]
+    rows = [(1, " ".join(words)), (2, " ".join(variant)), (3, " ".join(words[::-1]))]
+    spellings = documents(spark, rows).select(spelled(F.split("text", " ")).alias("b"), "doc_id")
+    a = F.lit(spellings.where("doc_id = 1").first().b)
+    started = time.monotonic()
+    alike = spellings.select("doc_id", within_edits(a, F.col("b"), F.lit(20_000))).collect()
+    assert dict(alike) == {1: True, 2: True, 3: False} and time.monotonic() - started < 20
+    assert {row.doc_id for row in drop_duplicate_lines(documents(spark, rows)).collect()} == {1, 3}
+
+
+def test_the_bounds_for_long_lines_never_change_a_verdict(spark):
+    rng, rows = random.Random(5), []
+    for vocabulary, edits in product((2, 30, 5000), (0, 3, 200, 900)):
+        first = [str(rng.randrange(vocabulary)) for _ in range(2200)]
+        second = list(first)
+        for at in rng.choices(range(2200), k=edits):
+            second[at : at + rng.choice([0, 1, 1, 9])] = rng.sample(first, rng.choice([0, 1, 1, 9]))
+        rows.append((first, second, edit_distance(first, second)))
+    pairs = spark.createDataFrame(rows, "a array<string>, b array<string>, edits int")
+    pairs = pairs.select(spelled(F.col("a")), spelled(F.col("b")), "edits").collect()
+    a, b, edits = map(F.col, ("a", "b", "edits"))
+    verdicts = spark.createDataFrame(pairs, "a binary, b binary, edits int").select(
+        within_edits(a, b, edits), (edits > 0) & within_edits(a, b, edits - 1)
+    )
+    assert set(map(tuple, verdicts.collect())) == {(True, False)}
+
+
+def test_recall_and_precision_on_the_large_sample(spark, large_sample_dir):
+    texts = {text for _, text in sample_rows(large_sample_dir) if text}
+    pairs = alike_pairs({normalised(line) for text in texts for line in text.split("\n")})
+    pairs = {tuple(sorted(digest(" ".join(line)) for line in pair)) for pair in pairs}
+    links = line_links(normalised_lines(read_documents(spark, large_sample_dir)), LineLikeness())
+    groups = dict(connected_components(links).collect())
+    assert set(map(tuple, links.collect())) <= pairs
+    print("RECALL", sum(groups.get(a, a) == groups.get(b, b) for a, b in pairs), len(pairs))
+    assert sum(groups.get(a, a) == groups.get(b, b) for a, b in pairs) >= 0.98 * len(pairs) > 0
+
+
+def test_the_report_on_the_sample_leaves_next_to_no_alike_lines(spark, sample_dir):
+    def lines(texts) -> list[tuple]:
+        return [words for text in texts for words in map(normalised, text.split("\n")) if words]
+
+    before = set(lines(text or "" for _, text in sample_rows(sample_dir)))
+    after = lines(row.text or "" for row in deduplicated_lines(spark, sample_dir).collect())
+    pairs = alike_pairs(before)
+    assert len(after) == len(set(after)) and len(alike_pairs(set(after))) <= 0.02 * len(pairs)
+    assert before - set(after) <= {line for pair in pairs for line in pair}
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.5])
@@ -90,7 +214,12 @@ def test_changed_added_and_missing_words_in_a_small_vocabulary(spark, similarity
                 at, (old, new) = rng.randint(0, len(words)), rng.choice([(1, 1), (0, 1), (1, 0)])
                 words[at : at + old] = rng.choices(vocabulary, k=new)
     likeness = LineLikeness(min_similarity=similarity)
-    assert_same_rows(dedupe_lines(documents(spark, rows), likeness), by_all_pairs(rows, likeness))
+    found = dedupe_lines(documents(spark, rows), likeness).collect()
+    removed, duplicates = (
+        {row["doc_id"] for row in some if row["n_removed"]}
+        for some in (found, by_all_pairs(rows, likeness))
+    )
+    assert removed <= duplicates and len(removed) >= 0.95 * len(duplicates)
 
 
 def test_worked_example(spark):
