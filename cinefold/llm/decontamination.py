@@ -1,25 +1,25 @@
 """Finding training documents that hold test items, verbatim, edited or in part.
 
-Texts are read as lower-case runs of letters and digits. An item's seeds are those of its word
-n-grams that the corpus's word frequencies make unlikely. Passages around possible seeds are cut
-from the documents and joined to the items on the seed, and each pair is scored by local alignment.
+Texts are read as lower-case runs of letters and digits, or as single characters in scripts without
+spaces. Passages around possible seeds, which are rare n-grams of the items, are cut from the
+documents and joined to the items on the seed. Each pair is scored by Smith-Waterman alignment.
 
-Rarity comes from single words and not from the n-gram's own count, so an item is still found
-after it has been copied a million times. Only two bounded tables are broadcast: hashed word
-frequencies (1 MB) and a Bloom filter of the seeds (at most 16 MB). Texts are never shuffled.
+What many items have in common, such as a template or a reading passage, is their skeleton. A
+passage is aligned with it once and not with every item, and the verdict counts for all of them.
+An item's own seeds still lead to the whole item. Texts are never shuffled.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import or_empty
 from cinefold.llm.alignment import MATCH, align_all
-from cinefold.llm.batches import Columns, map_batches, map_partitions, valid_text
+from cinefold.llm.batches import Columns, map_batches, valid_text
 from cinefold.llm.corpus import (
     DOCUMENT_KEY,
     document_id,
@@ -28,40 +28,47 @@ from cinefold.llm.corpus import (
     keyed_rows,
     settle,
 )
-from cinefold.llm.words import Words, gram_hashes
+from cinefold.llm.seeds import (
+    MASKED,
+    REACH,
+    Grams,
+    SeedFilter,
+    cut_passages,
+    read_words,
+    surprise_of,
+    word_surprise,
+)
 from cinefold.operators.joins import lookup
 
-_WORD_BUCKET_BITS = 18
-
-# An alignment may run this many times an item's length to either side of a seed.
-_REACH = 2
-
-_ITEMS = "item_id long, item_words array<int>, seeds array<long>"
-_PASSAGES = (
-    "place long, content long, first_word int, words array<int>, seeds array<long>, at array<int>"
-)
-_ALIGNMENTS = (
-    "place long, content long, item_id long, score int, similarity double, "
-    "start_word int, end_word int"
-)
+_READ_ITEMS = "item long, item_id long, words array<long>, grams array<long>"
+_TARGET = "struct<words: array<int>, seeds: array<long>>"
+_SEEDED_ITEMS = f"item_id long, size int, needed int, whole {_TARGET}, skeleton {_TARGET}"
+_ALIGNMENTS = "place long, content long, target long, score int, start_word int, end_word int"
 
 
 @dataclass(frozen=True)
 class Strictness:
     """What counts as a leak.
 
-    An n-gram of `seed_words` is a seed if it carries `rare_bits` of surprise, or is in the rarer
-    half of its item, however many items share it. Items shorter than a seed match nothing.
-
     An alignment earns 2 per matching word and loses 1 per changed, added or missing one. It is a
     leak from `min_similarity` of what a whole verbatim copy earns, or from `min_score`, by default
-    that of 13 words in a row.
+    that of 13 words in a row. It takes at least `seed_words` words; a shorter item must be whole.
+
+    An n-gram is a seed if it carries `rare_bits` of surprise or is in the rarer half of its item,
+    and every stretch whose copy would be a leak has a seed however common its words are. N-grams
+    that more than `template_items` items hold form skeletons; none is dropped.
     """
 
     seed_words: int = 3
     rare_bits: float = 30.0
     min_similarity: float = 0.5
     min_score: int = 13 * MATCH
+    template_items: int = 8
+
+    def needed(self, words: int) -> int:
+        """The score from which an item of so many words has leaked."""
+        wanted = min(math.ceil(self.min_similarity * MATCH * words), self.min_score)
+        return max(wanted, MATCH * min(words, self.seed_words))
 
 
 def find_leaks(
@@ -70,10 +77,15 @@ def find_leaks(
     """One row per document and leaked item of `benchmark`, which has `item_id` and `text`.
 
     Returns `doc_id`, `item_id`, `score`, `similarity` from 0 to 1, and the document's words from
-    `start_word` up to `end_word`. Null and repeated items do no harm.
+    `start_word` up to `end_word`. Null, empty and repeated items do no harm. A shared template
+    makes a row for each of its items here; `flag_contaminated` only counts those.
     """
-    leaks = _leaks(docs, benchmark, strictness)
-    return leaks.select(id_from_key(), "*").drop(*DOCUMENT_KEY)
+    scores, items = align_with_items(docs, benchmark, strictness)
+    leaks = lookup(scores, _by_target(items), "target").where(F.col("score") >= F.col("needed"))
+    best = F.max(_leak(F.col("size"), F.col("item_id"))).alias("leak")
+    shown = ("item_id", "score", "similarity", "start_word", "end_word")
+    per_item = leaks.groupBy(*DOCUMENT_KEY, "item_id").agg(best)
+    return per_item.select(id_from_key(), *(f"leak.{name}" for name in shown))
 
 
 def flag_contaminated(
@@ -85,9 +97,11 @@ def flag_contaminated(
     with a null or empty text, has the score and similarity 0 and no item. Other awkward input is
     treated as the package describes.
     """
-    strongest = F.max(F.struct("similarity", "score", "item_id", "start_word", "end_word"))
-    verdicts = _leaks(docs, benchmark, strictness).groupBy(*DOCUMENT_KEY)
-    verdicts = verdicts.agg(F.count("*").alias("n_items"), strongest.alias("leak"))
+    scores, items = align_with_items(docs, benchmark, strictness)
+    leaks = _skeleton_leaks(scores, items).unionByName(_whole_leaks(scores, items))
+    verdicts = leaks.groupBy(*DOCUMENT_KEY).agg(
+        F.sum("n_items").alias("n_items"), F.max("leak").alias("leak")
+    )
     flagged = lookup(docs.select(*document_key(), document_id()), verdicts, DOCUMENT_KEY, "left")
     return flagged.select(
         "doc_id", F.col("leak").isNotNull().alias("contaminated"), "n_items", "leak.*"
@@ -98,154 +112,146 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()
 ) -> DataFrame:
     """The rows of `docs` that hold no leak."""
-    leaky = _leaks(docs, benchmark, strictness).select(*DOCUMENT_KEY).distinct()
-    return lookup(keyed_rows(docs), settle(leaky), DOCUMENT_KEY, "left_anti").select("row.*")
-
-
-def word_surprise(docs: DataFrame) -> np.ndarray:
-    """For each bucket of word hashes, minus the binary logarithm of its share of all words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(2**_WORD_BUCKET_BITS, np.int64)
-        for batch in batches:
-            counts += np.bincount(_buckets(_read(batch["text"]).hashes()), minlength=len(counts))
-        yield {"bucket": np.flatnonzero(counts), "words": counts[counts > 0]}
-
-    partial = map_partitions(docs.select(valid_text()), count, "bucket int, words long")
-    totals = partial.groupBy("bucket").agg(F.sum("words").alias("words")).toArrow()
-    counts = np.full(2**_WORD_BUCKET_BITS, 0.5)
-    counts[totals["bucket"].to_numpy()] += totals["words"].to_numpy()
-    return np.log2(counts.sum() / counts).astype(np.float32)
-
-
-class SeedFilter:
-    """A Bloom filter of the column `seed`. What it lets through wrongly, the join drops."""
-
-    _SHIFTS = (37, 18, 0)
-    _SPARE_BITS, _MAX_BITS = 10, 27
-
-    def __init__(self, seeds: DataFrame):
-        self._mask = 2 ** min(seeds.count().bit_length() + self._SPARE_BITS, self._MAX_BITS) - 1
-        bits = F.array(*(F.expr(f"seed >>> {shift} & {self._mask}") for shift in self._SHIFTS))
-        words = (
-            seeds.select(F.explode(bits).alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("index"))
-            .agg(F.expr("bit_or(1L << int(bit & 63)) AS bits"))
-            .toArrow()
-        )
-        self._words = np.zeros(self._mask // 64 + 1, np.int64)
-        self._words[words["index"].to_numpy()] = words["bits"].to_numpy()
-
-    def hits(self, grams: np.ndarray) -> np.ndarray:
-        """The places of the hashes that may be seeds."""
-        places = np.arange(len(grams))
-        for shift in self._SHIFTS:
-            bits = (grams >> shift & self._mask).view(np.int64)
-            passed = np.flatnonzero(self._words[bits >> 6] >> (bits & 63) & 1)
-            places, grams = places[passed], grams[passed]
-        return places
-
+    scores, items = align_with_items(docs, benchmark, strictness)
+    least = _by_target(items).groupBy("target").agg(F.min("needed").alias("needed"))
+    leaks = lookup(scores, least, "target").where(F.col("score") >= F.col("needed"))
+    leaky = settle(leaks.select(*DOCUMENT_KEY).distinct())
+    return lookup(keyed_rows(docs), leaky, DOCUMENT_KEY, "left_anti").select("row.*")
 
-def _read(texts: pa.Array) -> Words:
-    return Words.of_letters(pc.utf8_lower(texts), digits=True)
 
+def align_with_items(
+    docs: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()
+) -> tuple[DataFrame, DataFrame]:
+    """The best alignment of each document with each `target` that it meets, and the items.
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _WORD_BUCKET_BITS)).view(np.int64)
-
+    An item has its `size`, the score `needed`, and its targets `whole` and `skeleton`, or null.
+    """
+    items = settle(_seeded_items(benchmark, word_surprise(docs), strictness))
+    parts = items.select(F.inline(F.array("whole", "skeleton"))).dropna()
+    parts = parts.withColumns({"target": F.xxhash64("words"), "size": F.size("words")})
+    targets = parts.select("target", F.col("words").alias("item_words")).distinct()
+    seeds = settle(parts.select("target", "size", F.explode("seeds").alias("seed")).distinct())
+    passages = settle(cut_passages(docs, SeedFilter(seeds, strictness.seed_words)))
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness) -> DataFrame:
-    items = settle(_items(benchmark, word_surprise(docs), strictness))
-    seeds = settle(items.select("item", F.explode("seeds").alias("seed")))
-    longest_item = items.select(F.max(F.size("item_words"))).first()[0] or 0
-    passages = settle(
-        _passages(docs, SeedFilter(seeds), strictness.seed_words, _REACH * longest_item)
-    )
     hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "at")).alias("seed", "at"))
-    meetings = lookup(hits, seeds, "seed").groupBy("passage", "item")
-    meetings = meetings.agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
-    pairs = lookup(meetings, passages.drop("seeds", "at"), "passage")
-    aligned = _aligned(lookup(pairs, items.drop("seeds"), "item"))
-    is_most_of_item = F.col("similarity") >= strictness.min_similarity
-    leaks = aligned.where(is_most_of_item | (F.col("score") >= strictness.min_score))
-    best = F.max(F.struct("score", "similarity", "start_word", "end_word")).alias("best")
-    per_item = leaks.groupBy(*DOCUMENT_KEY, "item_id").agg(best)
-    return per_item.select(*DOCUMENT_KEY, "item_id", "best.*")
-
-
-def _items(benchmark: DataFrame, surprise: np.ndarray, strictness: Strictness) -> DataFrame:
-    """Each distinct `item` with the hashes of its words and its rare `seeds`."""
-    shared = benchmark.sparkSession.sparkContext.broadcast(surprise)
-    size = strictness.seed_words
-
-    def rare_grams(hashes: np.ndarray) -> np.ndarray:
-        grams = gram_hashes(hashes, size).view(np.int64)
-        if not len(grams):
-            return grams
-        bits = np.convolve(shared.value[_buckets(hashes)], np.ones(size), "valid")
-        return np.unique(grams[bits >= min(strictness.rare_bits, np.median(bits))])
+    at, reach = F.col("at"), REACH * F.col("size")
+    meetings = lookup(hits, seeds, "seed").groupBy("passage", "target").agg(
+        F.greatest(F.min(at - reach), F.lit(0)).alias("low"), F.max(at + reach).alias("high")
+    )
+    trimmed = lookup(meetings, passages.drop("seeds", "at"), "passage").select(
+        *DOCUMENT_KEY,
+        "target",
+        (F.col("first_word") + F.col("low")).alias("first_word"),
+        F.slice("words", F.col("low") + 1, F.col("high") - F.col("low")).alias("words"),
+    )
+    aligned = map_batches(lookup(trimmed, targets, "target").hint("rebalance"), _align, _ALIGNMENTS)
+    best = F.max(F.struct("score", "start_word", "end_word")).alias("best")
+    scores = aligned.groupBy(*DOCUMENT_KEY, "target").agg(best)
+    named = {
+        part: F.when(F.col(part).isNotNull(), F.xxhash64(f"{part}.words"))
+        for part in ("whole", "skeleton")
+    }
+    return settle(scores.select(*DOCUMENT_KEY, "target", "best.*")), items.withColumns(named)
+
+
+def _seeded_items(benchmark: DataFrame, surprise: np.ndarray, strictness: Strictness) -> DataFrame:
+    """Each distinct item that has words, with the words and seeds of its two targets."""
+    rarity = benchmark.sparkSession.sparkContext.broadcast(surprise)
+
+    def read(batch: pa.RecordBatch) -> Columns:
+        words = read_words(batch["text"])
+        worded = batch.filter(words.counts > 0)
+        items = [hashes for hashes in np.split(words.hashes(), words.bounds[1:-1]) if len(hashes)]
+        return {
+            "item": worded["item"],
+            "item_id": worded["item_id"],
+            "words": [hashes.view(np.int64) for hashes in items],
+            "grams": [np.unique(Grams.of(item, strictness.seed_words).hashes) for item in items],
+        }
 
-    def describe(batch: pa.RecordBatch) -> Columns:
-        words = _read(batch["text"])
-        items = np.split(words.hashes(), words.bounds[1:-1])
+    def seed(batch: pa.RecordBatch) -> Columns:
+        items = [words.values.to_numpy().view(np.uint64) for words in batch["words"]]
+        shared = (grams.values.to_numpy() for grams in batch["shared"])
+        parts = [_targets(*item, rarity.value, strictness) for item in zip(items, shared)]
         return {
             "item_id": batch["item_id"],
-            "item_words": [hashes.astype(np.int32) for hashes in items],
-            "seeds": [rare_grams(hashes) for hashes in items],
+            "size": list(map(len, items)),
+            "needed": [strictness.needed(len(item)) for item in items],
+            "whole": [whole for whole, _ in parts],
+            "skeleton": [skeleton for _, skeleton in parts],
         }
 
     texts = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
-    return map_batches(texts, describe, _ITEMS).withColumn("item", F.monotonically_increasing_id())
-
-
-def _passages(docs: DataFrame, seeds: SeedFilter, size: int, reach: int) -> DataFrame:
-    """The stretches of documents within `reach` words of possible seeds. They do not overlap."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        words = _read(batch["text"])
-        hashes = words.hashes()
-        grams = gram_hashes(hashes, size)
-        hits = shared.value.hits(grams)
-        hits = hits[words.owners[hits] == words.owners[hits + size - 1]]
-        apart = (np.diff(hits) > 2 * reach) | (np.diff(words.owners[hits]) > 0)
-        clusters = np.split(hits, np.flatnonzero(apart) + 1) if len(hits) else []
-        firsts, lasts = (np.array([at[end] for at in clusters], np.int64) for end in (0, -1))
-        owners = words.owners[firsts]
-        starts = np.maximum(firsts - reach, words.bounds[owners])
-        ends = np.minimum(lasts + reach, words.bounds[owners + 1])
-        return {key: batch[key].take(owners) for key in DOCUMENT_KEY} | {
-            "first_word": starts - words.bounds[owners],
-            "words": [hashes[start:end].astype(np.int32) for start, end in zip(starts, ends)],
-            "seeds": [grams[at].view(np.int64) for at in clusters],
-            "at": [(at - start).astype(np.int32) for at, start in zip(clusters, starts)],
-        }
-
-    passages = map_batches(docs.select(*document_key(), valid_text()), cut, _PASSAGES)
-    return passages.withColumn("passage", F.monotonically_increasing_id())
-
-
-def _aligned(pairs: DataFrame) -> DataFrame:
-    """Align each item with the part of its passage that lies within reach of their seeds."""
+    items = settle(map_batches(texts.withColumn("item", F.xxhash64("*")), read, _READ_ITEMS))
+    grams = items.select("item", F.explode("grams").alias("gram"))
+    common = grams.groupBy("gram").count().where(F.col("count") > strictness.template_items)
+    shared = lookup(grams, common, "gram").groupBy("item").agg(F.collect_list("gram").alias("shared"))
+    marked = items.drop("grams").join(shared, "item", "left")
+    return map_batches(marked.withColumn("shared", or_empty("shared")), seed, _SEEDED_ITEMS)
+
+
+def _targets(
+    item: np.ndarray, shared_grams: np.ndarray, surprise: np.ndarray, strictness: Strictness
+) -> tuple[dict | None, dict | None]:
+    """An item with its own seeds, and its skeleton with the shared ones. One may stand for both."""
+    grams, words = Grams.of(item, strictness.seed_words), item.astype(np.int32)
+    shared = np.isin(grams.hashes, shared_grams)
+    shortest_copy = math.ceil(strictness.needed(len(item)) / MATCH)
+    seeds = grams.seeds(surprise_of(item, surprise), shared, strictness.rare_bits, shortest_copy)
+    bones = grams.covered(shared, seeds)
+    if len(bones) == len(item):
+        return None, {"words": words, "seeds": grams.hashes[seeds]}
+    whole = {"words": words, "seeds": grams.hashes[seeds & ~shared]}
+    if not len(bones):
+        return whole, None
+    skeleton = np.full(bones[-1] - bones[0] + 1, MASKED, np.int32)
+    skeleton[bones - bones[0]] = words[bones]
+    return whole, {"words": skeleton, "seeds": grams.hashes[seeds & shared]}
+
+
+def _align(batch: pa.RecordBatch) -> Columns:
+    sequences = zip(batch["item_words"], batch["words"])
+    found = align_all((a.values.to_numpy(), b.values.to_numpy()) for a, b in sequences)
+    scores, starts, ends = np.array(found).T
+    return {name: batch[name] for name in [*DOCUMENT_KEY, "target"]} | {
+        "score": scores,
+        "start_word": batch["first_word"].to_numpy() + starts,
+        "end_word": batch["first_word"].to_numpy() + ends,
+    }
+
+
+def _by_target(items: DataFrame) -> DataFrame:
+    return items.withColumn("target", F.explode(F.array_compact(F.array("whole", "skeleton"))))
+
+
+def _leak(size: Column, item_id: Column) -> Column:
+    """An alignment as the leak of an item. The greater struct is the stronger leak."""
+    similarity = (F.col("score") / (MATCH * size)).alias("similarity")
+    return F.struct(similarity, "score", item_id.alias("item_id"), "start_word", "end_word")
+
+
+def _skeleton_leaks(scores: DataFrame, items: DataFrame) -> DataFrame:
+    """For each document and skeleton, the `n_items` that leak through it and the strongest."""
+    by_size = items.dropna(subset="skeleton").groupBy("skeleton", "size", "needed")
+    by_size = by_size.agg(F.count("*").alias("items"), F.max("item_id").alias("item_id"))
+    tiers = F.sort_array(F.collect_list(F.struct("size", "needed", "items", "item_id")))
+    classes = by_size.groupBy(F.col("skeleton").alias("target")).agg(tiers.alias("tiers"))
+    reached = F.filter("tiers", lambda tier: tier.needed <= F.col("score"))
+    shortest = F.col("tiers")[0]
+    return lookup(scores, classes, "target", also=shortest.needed <= F.col("score")).select(
+        *DOCUMENT_KEY,
+        F.aggregate(reached, F.lit(0).cast("long"), lambda n, tier: n + tier.items).alias("n_items"),
+        _leak(shortest["size"], shortest.item_id).alias("leak"),
+    )
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        sequences = zip(batch["item_words"], batch["words"])
-        found = align_all((a.values.to_numpy(), b.values.to_numpy()) for a, b in sequences)
-        scores, starts, ends = np.array(found).T
-        return {name: batch[name] for name in [*DOCUMENT_KEY, "item_id"]} | {
-            "score": scores,
-            "similarity": scores / (MATCH * batch["item_words"].value_lengths().to_numpy()),
-            "start_word": batch["first_word"].to_numpy() + starts,
-            "end_word": batch["first_word"].to_numpy() + ends,
-        }
 
-    reach = _REACH * F.size("item_words")
-    skipped = F.greatest(F.col("first_hit") - reach, F.lit(0))
-    trimmed = pairs.select(
+def _whole_leaks(scores: DataFrame, items: DataFrame) -> DataFrame:
+    """The leaks of whole items. One counts in `n_items` unless its skeleton has counted it."""
+    wholes = items.dropna(subset="whole").withColumnRenamed("whole", "target")
+    leaks = lookup(scores, wholes, "target").where(F.col("score") >= F.col("needed"))
+    in_part = scores.select(*DOCUMENT_KEY, "target", "score").toDF(*DOCUMENT_KEY, "skeleton", "part")
+    return lookup(leaks, in_part, [*DOCUMENT_KEY, "skeleton"], "left").select(
         *DOCUMENT_KEY,
-        "item_id",
-        "item_words",
-        (F.col("first_word") + skipped).alias("first_word"),
-        F.slice("words", skipped + 1, F.col("last_hit") + reach - skipped).alias("words"),
+        F.when(F.col("part") >= F.col("needed"), 0).otherwise(1).alias("n_items"),
+        _leak(F.col("size"), F.col("item_id")).alias("leak"),
     )
-    return map_batches(trimmed.hint("rebalance"), score, _ALIGNMENTS)

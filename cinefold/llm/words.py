@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -118,9 +119,14 @@ class Words:
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the `size` consecutive values that begin at each place."""
-    count = max(len(hashes) - size + 1, 0)
+    return shaped_hashes(hashes, range(size))
+
+
+def shaped_hashes(hashes: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """For each place, a hash of the values at the distances `shape` from it, which rise from 0."""
+    count = max(len(hashes) - shape[-1], 0)
     grams = hashes[:count].copy()
-    for step in range(1, size):
+    for step in shape[1:]:
         grams *= _BASE
         grams += hashes[step : step + count]
     return grams

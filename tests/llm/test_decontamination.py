@@ -1,5 +1,7 @@
 """Leaked test items are found through edits, and clean documents are left alone."""
 
+import random
+
 import numpy as np
 import pytest
 import regex
@@ -7,8 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cinefold.llm.alignment import GAP, MATCH, MISMATCH, align, align_all
-from cinefold.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from cinefold.llm.decontamination import (
+    Strictness,
+    align_with_items,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from cinefold.llm.queries import contamination_report
+from cinefold.llm.seeds import word_surprise
 from tests.compare import assert_same_rows
 from tests.llm.corpora import awkward_rows, documents, edited, prose, sample_rows
 
@@ -58,7 +67,7 @@ def test_verbatim_edited_and_partial_copies(strained):
         *((100 + n, f"{prose(100 + n, 5)} {item}") for n in range(300)),
     ]
     leaks = find_leaks(documents(strained, rows), benchmark(strained)).collect()
-    expected = [(1, 1), (2, 1), (3, 2), (4, 2), (5, None), (5, 1)]
+    expected = [(1, 1), (2, 1), (3, 2), (4, 2), (5, None), (5, 1), (7, 6)]
     expected += [(100 + n, 1) for n in range(300)]
     assert sorted(map(str, expected)) == sorted(str(tuple(leak[:2])) for leak in leaks)
     assert [leak[2:] for leak in leaks if leak.doc_id == 1] == [(80, 1.0, 500, 540)]
@@ -83,6 +92,55 @@ def test_a_rare_template_is_judged_alike_however_many_items_share_it(spark):
         assert sorted(map(tuple, leaks.collect())) == expected
 
 
+def test_documents_and_items_on_one_template_make_linear_work_and_exact_counts(spark):
+    head, tail = prose(50, 9), prose(52, 9)
+    items = [(n, f"{head} {prose(100 + n, 2)} {tail} {prose(400 + n, 15)}") for n in range(200)]
+    docs, tested = documents(spark, items + [(200, f"{head} {tail}")]), benchmark(spark, items)
+    assert align_with_items(docs, tested)[0].count() < 3 * 200
+    flagged = flag_contaminated(docs, tested).select("doc_id", "n_items", "item_id", "score")
+    expected = [(n, 200, n, 70) for n in range(200)] + [(200, 200, 199, 34)]
+    assert sorted(map(tuple, flagged.collect())) == expected
+
+
+def test_copies_do_not_make_a_leak_common(spark):
+    item = prose(70, 30)
+    leak = " ".join(item.split()[:15])
+    docs = documents(spark, [(n, f"{prose(100 + n, 5)} {leak}") for n in range(200)])
+    assert drop_contaminated(docs, benchmark(spark, [(1, item)])).isEmpty()
+    once, often = (word_surprise(documents(spark, [(1, item)] * times)) for times in (1, 500))
+    assert (once == often).all()
+
+
+def test_recall_against_aligning_all_pairs(spark):
+    rng, common = random.Random(7), prose(7, 12).split()
+    chinese = [chr(0x4E00 + n) for n in range(900)]
+    items = [prose(n, rng.randint(15, 60)).split() for n in range(16)]
+    items += [rng.choices(chinese, k=rng.randint(8, 40)) for _ in range(4)]
+    items += [rng.choices(common, k=20) + prose(n, 25).split() for n in range(30, 34)]
+
+    def copies(words: list[str]) -> list[list[str]]:
+        other = "乤" if words[0] in chinese else "other"
+        changed = [[other if n % k == 1 else w for n, w in enumerate(words)] for k in (2, 3, 5)]
+        added = [w for n, word in enumerate(words) for w in [word] + [other] * (n % 2)]
+        return [*changed, added, [word for word in words if rng.random() < 0.7], words[:13]]
+
+    texts = [copy for item in items for copy in copies(item)] + [items[-1][:14]] * 100
+    texts = [rng.choices(common, k=15) + t + prose(n + 99, 9).split() for n, t in enumerate(texts)]
+    expected = {
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := align(np.array(item), np.array(text)).score) >= Strictness().needed(len(item))
+    }
+
+    def written(texts: list[list[str]]):
+        return enumerate("".join(w if w in chinese else f" {w} " for w in text) for text in texts)
+
+    leaks = find_leaks(documents(spark, written(texts)), benchmark(spark, written(items))).collect()
+    found = {leak[:3] for leak in leaks}
+    assert found <= expected and len(found) >= 0.97 * len(expected)
+
+
 def test_awkward_rows(spark):
     leaky = [(None, ITEMS[0][1]), (1005, ITEMS[0][1]), (8, ITEMS[1][1]), (8, ITEMS[1][1])]
     docs = documents(spark, awkward_rows() + leaky)
