@@ -29,7 +29,8 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     """Add the `fingerprint` of `text`, and compare it with each of the named text columns.
 
     Each version adds `<name>_fingerprint`, `<name>_changes` as in `difference`, and its likeness
-    `near_<name>` from 0 to 1. Every row is handled on its own and keeps its other columns.
+    `near_<name>` from 0 to 1. Every row is handled on its own. Columns with one of these names are
+    replaced, and all others are kept.
     """
 
     def compared(sketches: Column) -> Column:
@@ -40,11 +41,11 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     # Behind a generator, the sketches are made once however many columns are taken from them.
     outcome = F.inline(let(F.transform(F.array("text", *versions), sketch), compared))
     sketches, changes = F.col("sketches"), F.col("changes")
-    added = {"fingerprint": fingerprint(sketches[0])}
+    added = {"fingerprint": _written(sketches[0]["cells"], WIDTH)}
     for number, name in enumerate(versions):
-        added[f"{name}_fingerprint"] = fingerprint(sketches[number + 1])
+        added[f"{name}_fingerprint"] = _written(sketches[number + 1]["cells"], WIDTH)
         added[f"{name}_changes"] = changes[number]
-        added[f"near_{name}"] = likeness(sketches[0], changes[number])
+        added[f"near_{name}"] = _likeness(F.size(sketches[0]["digests"]), changes[number])
     rows = docs.drop(*added).select(F.struct("*").alias("row"), outcome)
     return rows.select("row.*", *(value.alias(name) for name, value in added.items()))
 
@@ -67,13 +68,41 @@ def sketch(text: Column) -> Column:
     return let(paragraph_digests(text), of)
 
 
-def fingerprint(sketched: Column) -> Column:
-    """A sketch's table as text, of bounded length. Equal texts have equal fingerprints."""
+def fingerprint(text: Column, width: int = WIDTH) -> Column:
+    """A text's table as a string to be stored, whose length the width, a power of two, bounds.
 
-    def written(cell: Column) -> Column:
-        return F.concat_ws(":", *(F.hex(cell[n]) for n in ("cell", "count", "digests", "checks")))
+    Equal texts have equal fingerprints. Two of them tell about 2 * `width` changed paragraphs.
+    """
+    if width.bit_count() != 1:
+        raise ValueError("the width must be a power of two")
+    return _written(_summed(_entries(paragraph_digests(text), 1, F.lit(width))), width)
 
-    return F.concat_ws(",", F.lit(f"{LANES}x{WIDTH}"), F.transform(sketched["cells"], written))
+
+def compare_stored(old: Column, new: Column) -> Column:
+    """What two stored fingerprints tell without their texts, as in `difference`, with `likeness`.
+
+    The wider table is folded to the `width` of the other. If too much has changed for that width,
+    `needs_wider` is true and the rest is null: store wider fingerprints and compare again. A null
+    or foreign string gives null.
+    """
+    widths = [F.regexp_substr(s, F.lit(rf"(?<=^{LANES}x)\d+")).cast("long") for s in (old, new)]
+    width = F.least(*widths)
+
+    def compared(tables: Column) -> Column:
+        paragraphs = F.aggregate(tables[0], F.lit(0), lambda n, cell: n + cell["count"]) / LANES
+        return let(
+            _peeled(_summed(F.flatten(tables)), width),
+            lambda changes: F.struct(
+                changes["removed"].alias("removed"),
+                changes["added"].alias("added"),
+                width.alias("width"),
+                _likeness(paragraphs, changes).alias("likeness"),
+                changes.isNull().alias("needs_wider"),
+            ),
+        )
+
+    tables = F.array(_read(old, 1, widths[0], width), _read(new, -1, widths[1], width))
+    return F.when(widths[0].isNotNull() & widths[1].isNotNull(), let(tables, compared))
 
 
 def difference(old: Column, new: Column) -> Column:
@@ -95,11 +124,32 @@ def difference(old: Column, new: Column) -> Column:
     return F.aggregate(widths, unknown, lambda found, width: F.coalesce(found, attempt(width)))
 
 
-def likeness(old: Column, changes: Column) -> Column:
-    """The share of two versions' paragraphs that both have, from `old` and their `difference`."""
-    paragraphs = F.size(old["digests"])
-    shared, either = paragraphs - F.size(changes["removed"]), paragraphs + F.size(changes["added"])
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+def _likeness(old_paragraphs: Column, changes: Column) -> Column:
+    """The share of two versions' paragraphs that both have; null if their changes are unknown."""
+    shared = old_paragraphs - F.array_size(changes["removed"])
+    either = old_paragraphs + F.array_size(changes["added"])
+    return F.when(either == 0, 1.0).otherwise(shared / either)
+
+
+def _written(cells: Column, width: int) -> Column:
+    def written(cell: Column) -> Column:
+        return F.concat_ws(":", *(F.hex(cell[n]) for n in ("cell", "count", "digests", "checks")))
+
+    return F.concat_ws(",", F.lit(f"{LANES}x{width}"), F.transform(cells, written))
+
+
+def _read(stored: Column, sign: int, stored_width: Column, width: Column) -> Column:
+    """The cells of a written table as entries that add (1) or subtract (-1) it at some width."""
+
+    def numbers(cell: Column) -> Column:
+        return F.transform(F.split(cell, ":"), lambda digits: F.conv(digits, 16, -10).cast("long"))
+
+    def entry(cell: Column) -> Column:
+        folded = F.call_function("div", cell[0], stored_width) * width + cell[0] % width
+        return _cell(folded, sign * cell[1].cast("int"), cell[2], cell[3].cast("int"))
+
+    cells = F.filter(F.split(stored, ","), lambda _, place: place > 0)
+    return F.transform(F.transform(cells, numbers), entry)
 
 
 def _cell(cell: Column, count: Column, digests: Column, checks: Column) -> Column:

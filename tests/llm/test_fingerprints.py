@@ -2,8 +2,9 @@
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from cinefold.llm.fingerprints import WIDTH, compare_versions
+from cinefold.llm.fingerprints import WIDTH, compare_stored, compare_versions, fingerprint
 from cinefold.llm.hamming import signed
 from tests.llm.corpora import awkward_rows, documents, prose
 
@@ -53,5 +54,24 @@ def test_the_table_grows_with_the_change_and_not_with_the_text(compared):
     assert compared[3].new_changes.width >= 1400 / 3
 
 
+def test_stored_fingerprints_are_peeled_without_their_texts(spark, compared, tmp_path):
+    old, new = zip(*VERSIONS)
+    documents(spark, enumerate(old), new=new).select(
+        "doc_id",
+        fingerprint(F.col("text")).alias("narrow"),
+        fingerprint(F.col("text"), 4096).alias("wide"),
+        fingerprint(F.col("new"), 1024).alias("new"),
+    ).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored").withColumn("odd", F.lit("no fingerprint"))
+    outcomes = (compare_stored(F.col(name), F.col("new")) for name in ("narrow", "wide", "odd"))
+    for number, written, narrow, wide, odd in stored.select("doc_id", "narrow", *outcomes).collect():
+        (old, new), whole = map(digests, VERSIONS[number]), compared[number]
+        assert written == whole.fingerprint and odd is None
+        assert narrow.needs_wider == (whole.new_changes.width > WIDTH) == (narrow.likeness is None)
+        for found in [wide] if narrow.needs_wider else [narrow, wide]:
+            assert (set(found.removed), set(found.added)) == (old - new, new - old)
+            assert found.likeness == whole.near_new
+
+
 def test_no_rows(spark):
     assert compare(documents(spark, [], new=[])) == {}
