@@ -6,6 +6,7 @@ rows that Spark spreads over its tasks. Between epochs, a shuffle sends every is
 to the next island of its district.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -33,19 +34,28 @@ class Evolution:
     seed: int = 0
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    evolution: Evolution = Evolution(),
+    ties: Sequence[str] = ("doc_id", "piece"),
+) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`.
 
     The pieces of a sequence lie without gaps from offset 0 and hold at most `capacity` tokens. The
     result is never worse than best-fit decreasing in each district. Every row is placed, repeated
-    ones too; its other columns are handed on, and only lengths take part in the search.
+    ones too; its other columns are handed on, and only lengths take part in the search. Equally
+    long pieces are ordered by those of the columns `ties` that they have, so the result does not
+    depend on how the rows are partitioned.
     """
     stored = settle(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("item")
         )
     )
-    ranked, _ = enumerate_rows(stored.select("item", "length"), ["length", "item"], "rank")
+    tied = (F.col("row")[name].alias(f"tie_{name}") for name in ties if name in pieces.columns)
+    ordered = stored.select("length", *tied, "item")
+    ranked, _ = enumerate_rows(ordered, ordered.columns, "rank")
     short = ranked.where(F.col("length") < capacity)
     districts = max(-(-short.count() // evolution.district_pieces), 1)
     # A full piece is a sequence by itself, numbered above all that the districts can need.
@@ -72,7 +82,7 @@ def _pack(items: DataFrame, districts: int, capacity: int, evolution: Evolution)
     """Each `item` with its `sequence_id` and `offset` in the best packing of its district."""
     members = settle(
         items.groupBy((F.col("rank") % districts).alias("district")).agg(
-            F.sort_array(F.collect_list(F.struct("length", "item"))).alias("members")
+            F.sort_array(F.collect_list(F.struct("length", "rank", "item"))).alias("members")
         )
     )
     islands = members.select(

@@ -1,6 +1,6 @@
 """Judging documents by their own text and by the company that they keep.
 
-A logistic model of a text's surface gives each document its evidence. The prior that this evidence
+A classifier of words and surface gives each document its evidence. The prior that this evidence
 updates is not the same for all: it is the share of good documents under the same path, shrunk
 toward that of the host, shrunk toward that of the corpus. How strongly each level shrinks is
 estimated from how much its groups really differ (empirical Bayes), so a site with few documents
@@ -8,72 +8,20 @@ stays near its parent and a level that tells nothing has no effect.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.llm.batches import Columns, of_text
 from cinefold.llm.corpus import document_id, settle
-from cinefold.llm.words import Words, gram_hashes
+from cinefold.llm.text_classifier import train_classifier
 from cinefold.operators.joins import lookup
 
-# Features that are the share of a text's bytes in a class.
-_BYTE_CLASSES = {
-    "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "digits": b"0123456789",
-    "symbols": b"!#$%&*+<=>@[\\]^_`{|}~",
-    "stops": b".,;:?",
-    "line_ends": b"\n",
-}
-FEATURES = (
-    *_BYTE_CLASSES,
-    "short_words",
-    "doubled_words",
-    "repeated_words",
-    "repeated_phrases",
-    "word_length",
-    "words",
-)
-
-_RIDGE = 1.0
-_NEWTON_STEPS = 25
 _SURE = 1 - 1e-9
 _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e9
 
 
-@dataclass(frozen=True)
-class TextClassifier:
-    """Log-odds of being good as a linear function of `FEATURES`, and those of its training rows."""
-
-    weights: tuple[float, ...]
-    intercept: float
-    base_log_odds: float
-
-    @classmethod
-    def fit(cls, features: np.ndarray, good: np.ndarray) -> "TextClassifier":
-        """Ridge logistic regression. Without examples of both kinds, texts are no evidence."""
-        base_log_odds = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
-        if good.all() or not good.any():
-            return cls((0.0,) * len(FEATURES), base_log_odds, base_log_odds)
-        centre, spread = features.mean(0), features.std(0) + 1e-3
-        design = np.column_stack([(features - centre) / spread, np.ones(len(good))])
-        fitted = np.zeros(design.shape[1])
-        for _ in range(_NEWTON_STEPS):
-            chance = (1 + np.tanh(design @ fitted / 2)) / 2
-            curvature = (design.T * chance * (1 - chance)) @ design + _RIDGE * np.eye(len(fitted))
-            fitted += np.linalg.solve(curvature, design.T @ (good - chance) - _RIDGE * fitted)
-        weights = fitted[:-1] / spread
-        return cls(tuple(weights.tolist()), float(fitted[-1] - weights @ centre), base_log_odds)
-
-    def log_odds(self, features: Column) -> Column:
-        """The model applied to a struct of `FEATURES`."""
-        terms = (features[name] * weight for name, weight in zip(FEATURES, self.weights))
-        return sum(terms, F.lit(self.intercept))
-
-
 def host_and_path(url: Column) -> list[Column]:
     """The levels of a web address: its host and the first folder of its path."""
     host, path = (F.try_parse_url(url, F.lit(part)) for part in ("HOST", "PATH"))
@@ -86,27 +34,32 @@ def score_quality(
     levels: Sequence[Column],
     min_score: float = 0.5,
     max_training_rows: int = 50_000,
+    labelled_docs: DataFrame | None = None,
 ) -> DataFrame:
     """Each row's `doc_id`, `text_score`, `site_prior`, their posterior `score`, and `keep`.
 
-    `labels` has a `quality` of 0 or 1 for some `doc_id`s; null labels are ignored, and conflicting
-    ones count as bad. The classifier learns from at most `max_training_rows` of them, chosen by a
-    hash. All else is estimated from the text scores of all documents, each row being left out of
-    its own prior. `levels` name a row's site from coarse to fine, and null is a site like any
-    other. A text without words, null ones included, scores 0. Repeated rows each count.
+    `labels` has a `quality` of 0 or 1 for some `doc_id`s of `labelled_docs`, by default `docs`;
+    null labels are ignored, and conflicting ones count as bad. The classifier learns from at most
+    `max_training_rows` of them, chosen by a hash. All else is estimated from the text scores of all
+    documents, each row being left out of its own prior. `levels` name a row's site from coarse to
+    fine, and null is a site like any other. A text without words, null ones included, scores 0.
+    Repeated rows each count, and a score of exactly `min_score` is kept.
     """
-    described = of_text(docs.sparkSession, _features, ", ".join(f"{n} float" for n in FEATURES))
+    spark, examples = docs.sparkSession, docs if labelled_docs is None else labelled_docs
+    classifier = train_classifier(examples, labels, max_training_rows)
+    shared = spark.sparkContext.broadcast(classifier)
+
+    def judge(texts: pa.Array) -> Columns:
+        return {"log_odds": shared.value.log_odds(texts)}
+
+    judged, log_odds = of_text(spark, judge, "log_odds double")["log_odds"], F.col("log_odds")
     sites = [f"site_{depth}" for depth in range(len(levels))]
     named = (level.cast("string").alias(site) for level, site in zip(levels, sites))
-    rows = settle(docs.select(document_id(), *named, described.alias("features")))
-    has_words = F.col("features.words") > 0
-    classifier = _train(rows.where(has_words), labels, max_training_rows)
-    log_odds = classifier.log_odds(F.col("features"))
-    rows = rows.select(
+    rows = settle(docs.select(document_id(), *named, judged.alias("log_odds"))).select(
         "doc_id",
         *sites,
-        F.when(has_words, log_odds - classifier.base_log_odds).alias("evidence"),
-        F.when(has_words, _chance(log_odds)).otherwise(0.0).alias("text_score"),
+        (log_odds - classifier.base_log_odds).alias("evidence"),
+        F.coalesce(_chance(log_odds), F.lit(0.0)).alias("text_score"),
     )
     prior = F.greatest(F.least("site_prior", F.lit(_SURE)), F.lit(1 - _SURE))
     score = F.coalesce(_chance(F.log(prior / (1 - prior)) + F.col("evidence")), F.lit(0.0))
@@ -161,44 +114,3 @@ def _prior_strength(groups: DataFrame) -> float:
 
 def _chance(log_odds: Column) -> Column:
     return (1 + F.tanh(log_odds / 2)) / 2
-
-
-def _train(rows: DataFrame, labels: DataFrame, max_rows: int) -> TextClassifier:
-    verdicts = labels.groupBy(document_id()).agg((F.min("quality") > 0).alias("good")).dropna()
-    examples = rows.join(verdicts, "doc_id").orderBy(F.xxhash64("doc_id"), "features")
-    sample = examples.limit(max_rows).select("features.*", "good").toArrow()
-    features = np.column_stack([sample[name].to_numpy() for name in FEATURES]).astype(float)
-    return TextClassifier.fit(features, sample["good"].to_numpy())
-
-
-def _features(texts: pa.Array) -> Columns:
-    """Surface statistics that hold in any language. Square roots spread out the small shares."""
-    words = Words.between_spaces(texts)
-    hashes, lengths, sizes = words.hashes(), words.ends - words.starts, np.diff(words.offsets)
-
-    def per_word(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(owners, weights, len(texts)) / np.maximum(words.counts, 1)
-
-    def per_byte(members: bytes) -> np.ndarray:
-        marks = words.data.translate(bytes(byte in members for byte in range(256)))
-        places = np.flatnonzero(np.frombuffer(marks, bool))
-        return np.diff(np.searchsorted(places, words.offsets)) / sizes
-
-    def repeated(size: int) -> np.ndarray:
-        starts = words.gram_starts(size)
-        owners = words.owners[starts].astype(np.uint64)
-        entries = np.sort(owners << 40 | gram_hashes(hashes, size)[starts] >> 24)
-        return per_word((entries[1:][entries[1:] == entries[:-1]] >> 40).view(np.int64))
-
-    pairs = words.gram_starts(2)
-    shares = {name: per_byte(members) for name, members in _BYTE_CLASSES.items()} | {
-        "short_words": per_word(words.owners[lengths <= 3]),
-        "doubled_words": per_word(words.owners[pairs[hashes[pairs] == hashes[pairs + 1]]]),
-        "repeated_words": repeated(1),
-        "repeated_phrases": repeated(3),
-    }
-    features = {name: np.sqrt(share) for name, share in shares.items()} | {
-        "word_length": np.log1p(per_word(words.owners, lengths)),
-        "words": np.log1p(words.counts),
-    }
-    return {name: features[name].astype(np.float32) for name in FEATURES}

@@ -15,7 +15,7 @@ from cinefold.llm.lines import dedupe_lines
 from cinefold.llm.packing import pack_pieces
 from cinefold.llm.periodic_runs import collapse_runs, tightest_run
 from cinefold.llm.personal_data import KINDS, find_personal_data
-from cinefold.llm.quality import score_quality
+from cinefold.llm.quality import host_and_path, score_quality
 from cinefold.llm.sharding import shard_documents
 from cinefold.llm.simhash import near_duplicates
 from cinefold.llm.spellings import count_words, group_spellings
@@ -29,6 +29,8 @@ SHARDS = 24
 TOKEN_LIMIT = 512
 LATIN_RUNS = r"[A-Za-z\u00C0-\u00FF]+"
 
+_MARKUP = r"(?is)<(script|style)\b.*?(</\1>|$)|<[^<>]*>"
+
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and checksum each document's plain identifiers, and list them with the disguised."""
@@ -62,6 +64,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(read_documents(spark, data_dir), labels, [F.col("source"), F.col("lang")])
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every web page by its text, host and path, having learned from the documents."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    text = F.regexp_replace("html", _MARKUP, " ").alias("text")
+    scores = score_quality(
+        pages.select(F.col("page_id").alias("doc_id"), "url", text),
+        read_corpus_table(spark, data_dir, "labels"),
+        host_and_path(F.col("url")),
+        labelled_docs=read_documents(spark, data_dir),
+    )
+    return scores.withColumnRenamed("doc_id", "page_id")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document repeats from earlier ones, and checksum the rest."""
     parsed = dedupe_substrings(read_documents(spark, data_dir))
@@ -78,7 +93,8 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     """Say where each piece of each document goes, with a checksum in place of its token ids."""
     file = tokenizer_file or default_tokenizer_file()
     pieces = token_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checksummed, SEQUENCE_TOKENS, ties=["doc_id", "piece", "ids_crc32"])
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +119,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its shard and slot, in shards of nearly equal bytes."""
-    return shard_documents(read_documents(spark, data_dir), SHARDS).select(
+    checksum = F.crc32(whole_text()).alias("text_crc32")
+    return shard_documents(read_documents(spark, data_dir), SHARDS, payload=checksum).select(
         "doc_id",
         "size",
-        F.crc32(whole_text()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -164,6 +181,7 @@ REPORTS = (
     personal_data_report,
     contamination_report,
     quality_scores,
+    page_quality,
     repeated_passages,
     near_duplicate_groups,
     packed_sequences,

@@ -34,22 +34,27 @@ class Stretch(NamedTuple):
     size: int
 
 
-def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int, isolate_oversized: bool = True, payload: Column | None = None
+) -> DataFrame:
     """Each row's `doc_id`, `text`, `size`, its `shard` from 0 and its `slot` there from 0.
 
-    The size is the text's UTF-8 bytes plus a record header. A group too large for an even share
-    gets one of the first shards to itself, so that it does not raise the capacity of the others.
+    The size is the text's UTF-8 bytes plus a record header. A `payload`, such as a checksum, is
+    carried in place of the text. With `isolate_oversized`, the groups too large for an even share
+    come first in the order and get a shard each. The largest shard is then still the least possible
+    for that order, and the other shards are not filled up to such a group's size.
+
     Shards stay empty only if there are too few groups. Null and empty texts are one group. Every
     row gets its own slot, also if it repeats or has no id; within a group, slots follow the ids.
     """
     rows = docs.select(
         document_id(),
-        F.col("text").cast("string"),
+        F.col("text").cast("string") if payload is None else payload,
         (F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.shiftrightunsigned(F.xxhash64(whole_text()), 1).alias("key"),
     )
     groups = settle(rows.groupBy("key").agg(F.sum("size").alias("size")))
-    giants = _giants(groups, shards)
+    giants = _giants(groups, shards) if isolate_oversized else []
     cuts = minimax_cuts(groups.where(~F.col("key").isin(giants)), shards - len(giants))
     own_shard = F.array_position(constant(giants, "array<bigint>"), F.col("key")) - 1
     shard = F.when(own_shard >= 0, own_shard).otherwise(len(giants) + _cuts_passed(cuts))

@@ -37,19 +37,21 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, specials_as_text: bool = False
+) -> DataFrame:
     """Tokenize each row, append `end_id`, and cut it if it has more than `capacity` ids.
 
     Returns `doc_id`, `piece` from 0, `start` and `length` in tokens, and `ids` as little-endian
     32-bit numbers. Only a document's first piece can be short. A null or empty text is one piece
     that holds just `end_id`. Repeated rows are each tokenized, and a null id stays null. The name
-    of a special token inside a text is ordinary text.
+    of a special token inside a text becomes that token, unless `specials_as_text` is set.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pieces(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = _encoder(definition.value).encode(batch["text"])
+        ids, offsets = _encoder(definition.value, specials_as_text).encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         owners = np.repeat(np.arange(len(sizes)), counts)
@@ -71,14 +73,22 @@ class Encoder:
     """Gives exactly a tokenizer's ids, but tokenizes each common word only once.
 
     A byte-level tokenizer never merges across the borders that its split pattern finds, so texts
-    are cut at borders that can be told from the bytes alone. Any other kind gets whole texts.
+    are cut at borders that can be told from the bytes alone. Any other kind gets whole texts,
+    and so does this kind where a text holds a special token.
     """
 
-    def __init__(self, definition: str, memory_bytes: int = _MAX_REMEMBERED_BYTES):
+    def __init__(
+        self,
+        definition: str,
+        specials_as_text: bool = False,
+        memory_bytes: int = _MAX_REMEMBERED_BYTES,
+    ):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [] if specials_as_text else [token.content for token in added]
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = is_byte_level(json.loads(definition))
@@ -90,9 +100,18 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets that part them."""
-        if not self._by_word:
-            encoded = [self._tokenize([text]) for text in texts.to_pylist()]
-            return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
+        whole = np.full(len(texts), not self._by_word)
+        for special in self._specials:
+            whole |= pc.match_substring(texts, special).to_numpy(False)
+        ids, offsets = self._encode_by_word(pc.if_else(whole, "", texts))
+        if not whole.any():
+            return ids, offsets
+        encoded = np.split(ids, offsets[1:-1])
+        for number in np.flatnonzero(whole):
+            encoded[number] = self._tokenize([texts[number].as_py()])
+        return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flatten(texts)
         is_border = np.zeros(len(data) + 1, bool)
         is_border[1:-1] = _word_borders(data, offsets)
@@ -163,6 +182,6 @@ def _word_borders(data: bytes, offsets: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, specials_as_text: bool) -> Encoder:
     """One encoder per Python worker, so that its later tasks find the common words ready."""
-    return Encoder(definition)
+    return Encoder(definition, specials_as_text)

@@ -27,9 +27,7 @@ TEXTS = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"]), max_size=12).map(""
 @cache
 def tokenizers(name: str) -> tuple[Tokenizer, Encoder]:
     definition = Path(default_tokenizer_file()).with_name(name).read_text(encoding="utf-8")
-    plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
-    return plain, Encoder(definition)
+    return Tokenizer.from_str(definition), Encoder(definition)
 
 
 @cache
@@ -85,6 +83,40 @@ def test_words_that_find_no_room_in_memory_give_the_same_ids(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_the_name_of_a_special_token_inside_a_text(spark, as_text):
+    text, plain = "hello <|endoftext|> world", Tokenizer.from_file(default_tokenizer_file())
+    plain.encode_special_tokens = as_text
+    pieces = token_pieces(documents(spark, [(1, text)]), default_tokenizer_file(), 64, 2, as_text)
+    ids = np.frombuffer(pieces.first().ids, ID_TYPE).tolist()
+    assert ids == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    assert (ids == [31373, 220, 50256, 995, 2]) != as_text
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_small_cases_need_no_more_sequences_than_the_best_of_all_packings(spark, seed):
+    sizes = triplets(3) + random.Random(seed).choices(range(10, 70), k=seed)
+
+    def fewest(rest: list[int], loads: list[int]) -> int:
+        if not rest:
+            return len(loads)
+        fitting = (n for n, load in enumerate([*loads, 0]) if load + rest[0] <= 100)
+        grown = ([*loads[:n], sum(loads[n : n + 1]) + rest[0], *loads[n + 1 :]] for n in fitting)
+        return min(fewest(rest[1:], loads) for loads in grown)
+
+    pieces = spark.createDataFrame(pa.table({"length": sizes}))
+    assert count_sequences(rows_of(pack_pieces(pieces, 100)), 100) == fewest(sizes, [])
+
+
+def test_equally_long_pieces_are_placed_alike_in_any_row_order(spark):
+    rows = [{"doc_id": n // 2, "piece": n % 2, "length": [30, 45, 100][n % 3]} for n in range(60)]
+    first, second = (
+        pack_pieces(spark.createDataFrame(pa.Table.from_pylist(some)), 100)
+        for some in (rows, rows[::-1])
+    )
+    assert_same_rows(first, second)
+
+
 def test_every_child_is_a_valid_packing():
     sizes = np.random.default_rng(0).integers(1, 100, 300)
     island = Island(sizes, 100, [0])

@@ -1,5 +1,8 @@
 """The classifier generalises, and sites move a score as far as their evidence warrants."""
 
+import math
+from collections import defaultdict
+from itertools import permutations
 from statistics import fmean
 
 import pytest
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinefold.llm.corpus import read_corpus_table, read_documents
 from cinefold.llm.quality import host_and_path, score_quality, with_site_priors
-from cinefold.llm.queries import quality_scores
+from cinefold.llm.queries import page_quality, quality_scores
 from tests.llm.corpora import awkward_rows, documents, prose
 
 LEVELS = ("source", "lang")
@@ -45,6 +48,63 @@ def test_sites_that_do_not_differ_have_no_effect(spark):
     assert list(priors(spark, rows).values()) == pytest.approx([0.5] * 18)
 
 
+def plain_priors(rows: list[tuple]) -> list[float]:
+    """The prior of each `(host, path, text_score)`, from all pairs of rows within each site."""
+    overall = fmean(row[2] for row in rows)
+    means, found = {(): overall}, [overall] * len(rows)
+    for depth in (1, 2):
+        sites, together, spread = defaultdict(list), 0.0, 0.0
+        for row in rows:
+            sites[row[:depth]].append(row[2])
+        for key, scores in sites.items():
+            mean, weight = means[key[:-1]], math.log(len(scores))
+            products = [(a - mean) * (b - mean) for a, b in permutations(scores, 2)]
+            together += weight * fmean(products or [0])
+            spread += weight * mean * (1 - mean)
+        strength = max(1 / max(together / spread, 1e-9) - 1, 1)
+        for key, scores in sites.items():
+            means[key] = (sum(scores) + strength * means[key[:-1]]) / (len(scores) + strength)
+        for n, row in enumerate(rows):
+            scores = sites[row[:depth]]
+            found[n] = (sum(scores) - row[2] + strength * found[n]) / (len(scores) - 1 + strength)
+    return found
+
+
+def test_posteriors_match_plain_python_and_a_site_decides_a_doubtful_text(spark):
+    # Made-up sites. The doubtful text is labelled good as often as bad.
+    doubtful = f"{prose(1, 30)} {prose(2, 30).replace(' ', '### ')}"
+    pages = [(f"http://good.example/{n % 3}/x", prose(n, 60), 1) for n in range(40)]
+    pages += [(url.replace("good", "bad"), text.replace(" ", "### "), 0) for url, text, _ in pages]
+    pages += [(f"http://host{n}.example/a/x", doubtful, n % 2) for n in range(20)]
+    pages += [(f"http://{host}.example/0/x", doubtful, None) for host in ("good", "bad")]
+    urls, texts, known = zip(*pages)
+    docs = documents(spark, enumerate(texts), url=urls)
+    scored = score_quality(docs, labels(spark, list(enumerate(known))), host_and_path(F.col("url")))
+    scored = sorted(scored.collect())
+    expected = plain_priors([(*urls[row.doc_id].split("/")[2:4], row.text_score) for row in scored])
+    assert [row.site_prior for row in scored] == pytest.approx(expected)
+    odds = [p / (1 - p) * row.text_score / (1 - row.text_score) for p, row in zip(expected, scored)]
+    assert [row.score for row in scored] == pytest.approx([o / (1 + o) for o in odds], abs=1e-6)
+    assert scored[-2].text_score == scored[-1].text_score
+    assert scored[-2].keep and not scored[-1].keep
+
+
+def test_words_alone_can_make_a_text_bad(spark):
+    def text(n: int) -> str:
+        telling = ["casino", "garden", "payday", "meadow", "prizes", "forest"][n % 6]
+        return f"{prose(n, 40)} {telling} {prose(n + 1000, 40)}"
+
+    docs = documents(spark, [(n, text(n)) for n in range(400)])
+    scored = score_quality(docs, labels(spark, [(n, n % 2) for n in range(300)]), [], 0.5, 200)
+    assert all(row.keep == row.doc_id % 2 for row in scored.where("doc_id >= 300").collect())
+
+
+def test_every_sample_page_is_scored_by_its_address(spark, sample_dir):
+    scored = page_quality(spark, sample_dir).collect()
+    assert len(scored) == read_corpus_table(spark, sample_dir, "pages").count()
+    assert {row.keep for row in scored} == {True, False}
+
+
 def test_held_out_accuracy(spark, sample_dir):
     known = read_corpus_table(spark, sample_dir, "labels")
     docs, levels = read_documents(spark, sample_dir), list(map(F.col, LEVELS))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+import xxhash
 
 from cinefold.llm.queries import shard_assignments
 from cinefold.llm.sharding import minimax_cuts, shard_documents
@@ -58,6 +59,20 @@ def test_a_huge_group_of_copies_does_not_unbalance_the_rest(strained):
     assert len(sizes) == 7 and max(sizes.values()) < 1.1 * min(sizes.values())
 
 
+@pytest.mark.parametrize("isolate", [True, False])
+def test_the_largest_shard_is_the_optimum_with_oversized_groups(spark, isolate):
+    copies = {prose(n, 20): 1 for n in range(200)} | {prose(0, 20): 90, prose(1, 20): 70}
+    rows = list(enumerate(Counter(copies).elements()))
+    sizes = shard_sizes(shard_documents(documents(spark, rows), 8, isolate).collect(), "text")
+    texts = sorted(copies, key=lambda text: xxhash.xxh64_intdigest(text.encode(), 42))
+    if isolate:
+        texts.sort(key=copies.get, reverse=True)
+    groups = [copies[text] * (len(text) + 8) for text in texts]
+    assert max(sizes.values()) == least_capacity(groups, 8)
+    if isolate:
+        assert max(sizes[shard] for shard in range(2, 8)) == least_capacity(groups[2:], 6)
+
+
 @pytest.mark.parametrize("shards", [1, 3, 24])
 def test_awkward_rows(spark, shards):
     sharded = shard_documents(documents(spark, awkward_rows()), shards)
