@@ -16,34 +16,32 @@ from cinefold.llm.crf import WordTagger
 from cinefold.llm.words import Words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LETTER = r"\pL"
 _VERDICT = "lang_pred string, score double, spans array<struct<lang string, start int, end int>>"
 
 
 def train_language_tagger(
-    docs: DataFrame, max_documents: int = 4000, max_characters: int = 600
+    docs: DataFrame, max_documents: int = 4000, max_languages: int = 256
 ) -> WordTagger | None:
     """Learn from the `text` and non-null `lang` of some documents; None if none has a letter.
 
-    The sample has at most `max_documents` rows, chosen by a hash and shared equally among the
-    languages, and at most `max_characters` from the middle of each, away from headers and footers.
+    The sample has at most `max_documents` whole texts, chosen by a hash and shared equally among
+    the languages. The model grows with the languages, and tagging with their square, so more than
+    `max_languages` different values raise `ValueError`.
     """
     labelled = docs.select(document_id(), F.col("lang").cast("string"), valid_text())
     labelled = labelled.where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"`lang` has more than {MAX_LANGUAGES} different values")
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"`lang` has more than {max_languages} different values")
     if not sizes:
         return None
     size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
     lot = F.pmod(F.xxhash64("doc_id", "text"), size_of[F.col("lang")])
-    skipped = F.greatest(F.length("text") - max_characters, F.lit(0)) / 2
-    excerpt = F.substring("text", skipped.cast("int") + 1, max_characters)
     sample = (
         labelled.where(lot < max_documents / len(sizes))
-        .select("lang", excerpt.alias("text"))
+        .select("lang", "text")
         .distinct()
         .orderBy(F.xxhash64("text"), "lang")
         .limit(max_documents)

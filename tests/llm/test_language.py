@@ -1,10 +1,13 @@
 """Forward-backward is exact, and the trained field finds languages and their switches."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 
 from cinefold.llm.corpus import read_documents
 from cinefold.llm.crf import forward_backward
@@ -65,6 +68,39 @@ def test_the_whole_text_counts(spark, tagger):
     assert identify_languages(documents(spark, [(1, text)]), tagger).first().lang_pred == "en"
 
 
+def test_training_reads_whole_texts(spark):
+    table = "12 345 " * 300
+    rows = [(n, f"{prose(n, 40, 'de')} {table} {prose(n + 50, 40, 'de')}") for n in range(30)]
+    rows += [(n, prose(n, 80)) for n in range(30, 60)]
+    docs = documents(spark, rows, lang=["de"] * 30 + ["en"] * 30)
+    found = identify_languages(docs, train_language_tagger(docs)).collect()
+    assert [row.lang_pred for row in sorted(found)] == ["de"] * 30 + ["en"] * 30
+    with pytest.raises(ValueError, match="more than 1 "):
+        train_language_tagger(docs, max_languages=1)
+
+
+def test_verdicts_match_the_sum_over_all_labellings_of_the_words(spark, tagger):
+    def plain(text: str) -> tuple[str, float]:
+        words = regex.findall(r"\p{L}+", text)
+        alone = np.log(tagger.chances(pa.array(words), np.ones(len(words), int)).astype(float))
+        paths = np.array(list(product(range(3), repeat=len(words))))
+        moves = tagger.transitions[paths[:, :-1], paths[:, 1:]]
+        weights = np.exp(alone[range(len(words)), paths].sum(1) + moves.sum(1))
+        shares = [weights @ (paths == n).mean(1) / weights.sum() for n in range(3)]
+        return tagger.languages[np.argmax(shares)], pytest.approx(max(shares), abs=1e-4)
+
+    mixes = enumerate(product(SYLLABLES, SYLLABLES, (1, 4)))
+    rows = [(n, f"{prose(n, size, a)}, 7 {prose(n + 90, 2, b)}") for n, (a, b, size) in mixes]
+    found = sorted(identify_languages(documents(spark, rows), tagger).collect())
+    assert [row[1:3] for row in found] == [plain(text) for _, text in rows]
+
+
+def test_a_tie_goes_to_the_first_language(spark, tagger):
+    undecided = replace(tagger, weights=0 * tagger.weights, transitions=0 * tagger.transitions)
+    row = identify_languages(documents(spark, [(1, prose(1, 9, "ru"))]), undecided).first()
+    assert row[1:3] == ("de", pytest.approx(1 / 3))
+
+
 def test_awkward_rows(spark, tagger):
     mixed = " ".join(prose(700, 20, language) for language in SYLLABLES)
     docs = documents(spark, [*awkward_rows(), *LETTERLESS, (4, mixed)])
