@@ -104,7 +104,7 @@ def _pack(items: DataFrame, districts: int, capacity: int, evolution: Evolution)
     placed = members.join(best, "district").select(
         "district", F.inline(F.arrays_zip("members", "bin"))
     )
-    in_sequence = Window.partitionBy("district", "bin").orderBy("members.item")
+    in_sequence = Window.partitionBy("district", "bin").orderBy("members.rank")
     return placed.select(
         "members.item",
         (F.col("bin").cast("long") * districts + F.col("district")).alias("sequence_id"),

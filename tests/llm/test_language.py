@@ -98,7 +98,7 @@ def test_verdicts_match_the_sum_over_all_labellings_of_the_words(spark, tagger):
 def test_a_tie_goes_to_the_first_language(spark, tagger):
     undecided = replace(tagger, weights=0 * tagger.weights, transitions=0 * tagger.transitions)
     row = identify_languages(documents(spark, [(1, prose(1, 9, "ru"))]), undecided).first()
-    assert row[1:3] == ("de", pytest.approx(1 / 3))
+    assert row[1:3] == ("de", round(1 / 3, 4))
 
 
 def test_awkward_rows(spark, tagger):
