@@ -59,10 +59,17 @@ def drop_near_duplicates(
     Rows that share that id, repeated ones included, are decided by a hash of their values.
     """
     grouped = _with_groups(docs, shingle_words, max_bit_distance)
-    keepers = grouped.groupBy("group").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("key"))
-    one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    rows = keyed_rows(docs).groupBy(*DOCUMENT_KEY).agg(one_row)
-    return rows.join(keepers.select("key.*"), DOCUMENT_KEY, "left_semi").select("row.*")
+    key, keys = F.struct(*DOCUMENT_KEY), grouped.groupBy("group", *DOCUMENT_KEY).count()
+    keepers = keys.groupBy("group").agg(F.min(key).alias("keeper"))
+    marked = lookup(keys, keepers, "group").withColumn("stays", key == F.col("keeper"))
+    marked = settle(marked.where("NOT stays OR count > 1").select(*DOCUMENT_KEY, "stays"))
+    rows, repeated = keyed_rows(docs), marked.where("stays")
+    kept = lookup(rows, marked, DOCUMENT_KEY, "left_anti")
+    if not repeated.isEmpty():
+        one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        copies = lookup(rows, repeated, DOCUMENT_KEY, "left_semi")
+        kept = kept.union(copies.groupBy(*DOCUMENT_KEY).agg(one_row))
+    return kept.select("row.*")
 
 
 def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:

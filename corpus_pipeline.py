@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.llm.alignment import MATCH
-from cinefold.llm.corpus import read_corpus_table, read_documents, tune_for_corpus
+from cinefold.llm.corpus import read_corpus_table, read_documents, settle, tune_for_corpus
 from cinefold.llm.decontamination import Strictness, drop_contaminated
 from cinefold.llm.language import drop_unidentified, train_language_tagger
 from cinefold.llm.lines import drop_duplicate_lines
 from cinefold.llm.queries import packing_plan
 from cinefold.llm.simhash import drop_near_duplicates
-from cinefold.storage.scratch import materialize
+from cinefold.storage.scratch import LoopState
+
+MIN_OWN_SHARE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of like lines, drop emptied documents, and recount `n_chars`."""
+    """Keep the first of each group of like lines, and recount `n_chars`.
+
+    A document goes whole if less than a fifth of it is left. It is a near copy of earlier text, but
+    without its shared lines the next stage could no longer tell.
+    """
     tune_for_corpus(spark)
-    return drop_duplicate_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    kept = drop_duplicate_lines(docs, min_kept_share=MIN_OWN_SHARE)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +72,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of a data folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the table `documents` of a data folder.
+
+    A stage's input leaves the disk as soon as its output is written.
+    """
+    docs, latest = read_documents(spark, sf_dir), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = settle(stage(spark, docs, sf_dir), latest)
     return docs

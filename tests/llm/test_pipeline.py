@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cinefold.storage.scratch import materialize
-from tests.llm.corpora import awkward_rows, documents, prose
+from tests.llm.corpora import awkward_rows, documents, edited, prose
 
 ITEM = prose(900, 30)
 FOOTER = "The same footer on every page."
@@ -40,6 +40,14 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir):
     assert sorted(pieces.select("doc_id").collect()) == sorted(docs.select("doc_id").collect())
 
 
+def test_a_near_copy_that_keeps_its_line_breaks_goes_whole(spark, data_dir):
+    lines = [prose(n, 3 if n % 4 else 60) for n in range(12)]
+    copy = [edited(line, 1) if n in (0, 1, 6) else line for n, line in enumerate(lines)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(copy)), (3, f"{prose(30, 40)}\n{lines[0]}")]
+    documents(spark, rows, lang=["en"] * 3).write.parquet(f"{data_dir}/documents.parquet")
+    assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == {1, 3}
+
+
 def test_an_empty_corpus_passes_through(spark, data_dir):
     documents(spark, [], lang=[]).write.parquet(f"{data_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, data_dir)
