@@ -108,6 +108,8 @@ GENRES = Collection(
     required_text=("name",),
 )
 COLLECTIONS = (MOVIES, PEOPLE, GENRES)
+PERSON_PARTS_NAME = "person_parts"
+COLLECTION_NAMES = (*(collection.name for collection in COLLECTIONS), PERSON_PARTS_NAME)
 
 
 def collections_with(
@@ -123,7 +125,7 @@ def collections_with(
         return (movies, PEOPLE, GENRES)
     person_parts = replace(
         PEOPLE,
-        name="person_parts",
+        name=PERSON_PARTS_NAME,
         build=partial(build_person_document_parts, films_per_part=films_per_part),
         body_keys=(*PEOPLE.body_keys, "part"),
         parted_by=("role", "part"),

@@ -23,9 +23,10 @@ from cinefold.sinks.bulk_files import BATCH_SIZE, read_bulk_files, write_bulk_fi
 from cinefold.sinks.delivery import Receiver, deliver_or_fail
 from cinefold.snapshot import LAST_SYNC
 from cinefold.sources.tables import read_catalog, read_edit_logs, read_in_parts, read_table
+from cinefold.storage.folders import VERSION
 from cinefold.storage.location import Location
 from cinefold.storage.scratch import materialize, output_folder
-from cinefold.storage.store import VERSION, open_store
+from cinefold.storage.store import open_store
 
 
 @job

@@ -83,12 +83,13 @@ def run_sync(
         before_each(collection)
         is_full_load = collection.source in loaded_whole
         is_due = not changed_tables.isdisjoint(collection.outdated_by)
-        own = F.col("index_name") == collection.name
         if is_due:
-            index.put(due_entries(catalog, collection, since), all_new=version_before == 0)
-            send(collection, index.written_after(version_before).where(own))
+            entries = due_entries(catalog, collection, since)
+            index.put(entries, collection.name, _made_from(catalog, collection), version_before == 0)
+            if receiver:
+                send(collection, index.written_after(version_before, collection.name))
         if version_before and (is_full_load or is_due and collection.parted_by):
-            left_over = index.keys_up_to(version_before).where(own)
+            left_over = index.keys_up_to(version_before, collection.name)
             if not is_full_load:
                 due = due_ids(catalog, collection, since)
                 left_over = left_over.join(due, collection.source_id() == due["id"], "left_semi")
@@ -98,7 +99,7 @@ def run_sync(
         if not keys.isEmpty():
             stored = keys.where(F.col("table") == "documents")
             send(collection, stored.withColumn("body", F.lit(None).cast("string")))
-            index.remove(keys)
+            index.remove(keys, collection.name)
 
     with scratch_scope():
         in_parallel(index.store.spark, update, collections)
@@ -108,6 +109,12 @@ def run_sync(
         )
 
 
+def _made_from(catalog: Catalog, collection: Collection) -> list[DataFrame]:
+    """The tables that make up the bulk of a collection: its source and the links to that."""
+    links = (link.name for link in LINK_TABLES if collection.source in ("film_work", link.target))
+    return [catalog[table] for table in (collection.source, *links)]
+
+
 def _newest_stamps(catalog: Catalog, since: Watermarks) -> Watermarks:
     """The greatest `modified` of each table that has rows to sync."""
     changed = union_all(

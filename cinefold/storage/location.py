@@ -33,6 +33,10 @@ class Location:
         """A child of this folder whose name has never been used."""
         return self / f"{label}-{uuid.uuid4().hex}"
 
+    def qualified(self) -> str:
+        """The absolute address, with its file system's scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -3,33 +3,38 @@
 Every write goes to a new folder. A commit then adds one small record that lists the folders of
 each table, so readers see all of a commit or none of it and a failed job harms nothing. An upsert
 writes only the changed rows; reading hides the rows they supersede with one anti-join, until the
-upserts amount to a good share of the table and it is rewritten without them.
+upserts amount to a good share of a partition and it is rewritten without them.
 """
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from cinefold.operators.joins import lookup, union_all
+from pyspark.sql.types import StructType
+
+from cinefold.operators.joins import union_all
+from cinefold.storage.folders import (
+    PARTITION,
+    VERSION,
+    DataFolder,
+    Narrowing,
+    TableFiles,
+    buckets_of,
+    partition_of,
+)
 from cinefold.storage.journal import Journal
 from cinefold.storage.location import Location
 from cinefold.storage.parallel import in_parallel
-from cinefold.storage.scratch import output_folder, read_folders
+from cinefold.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
-VERSION = "_version"
-MAX_FOLDERS = 24
-
-# A table is rewritten once this many upserts have added this share of its bytes.
-COMPACT_AFTER_UPSERTS = 8
-COMPACT_AT_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class Aside:
@@ -43,6 +48,19 @@ class Aside:
     notes: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How Spark lays out the files of a write.
+
+    `partition` derives a plain word from the key. A read of some partitions opens no other file,
+    and each is compacted on its own. With `buckets` on the key, which must then be neither null nor
+    hot, the stored rows and the keys that supersede them are joined without a shuffle.
+    """
+
+    partition: Column | None = None
+    buckets: int = 0
+
+
 @dataclass(frozen=True)
 class Write:
     """Rows for one table. `key` names the columns by which later upserts find them."""
@@ -51,6 +69,7 @@ class Write:
     rows: DataFrame
     key: Sequence[str] = ()
     aside: Aside | None = None
+    layout: Layout = field(default=Layout(), kw_only=True)
 
 
 class Replace(Write):
@@ -73,200 +92,194 @@ class Upsert(Write):
 
 
 @dataclass(frozen=True)
-class _Files:
-    """What a commit record says about a table.
+class Staged:
+    """A write whose files are saved but not yet published."""
 
-    `rows` lists the folders of its rows. `superseding` lists the folders whose keys hide the rows
-    of earlier versions. `newest` lists those folders of `rows` that no upsert has followed.
-    """
+    added: dict[str, TableFiles]
+    replaces: bool
 
-    columns: list[dict]
-    key: list[str]
-    rows: list[str]
-    superseding: list[str]
-    newest: Sequence[str] = ()
-
-    def fields(self, names: Sequence[str] | None = None) -> list[StructField]:
-        fields = map(StructField.fromJson, self.columns)
-        return [field for field in fields if names is None or field.name in names]
-
-    def on_top_of(self, old: "_Files | None") -> "_Files":
-        if old is None:
-            return replace(self, superseding=[])
-        rows = old.rows + self.rows
-        superseding = old.superseding + self.superseding
-        still_newest = [] if self.superseding else [f for f in old.rows if f in old.newest]
-        return _Files(
-            self.columns, self.key or old.key, rows, superseding, still_newest + self.rows
-        )
 
-
-def _is_superseded() -> Column:
-    return F.col("_rewritten_in") > F.col(VERSION)
+def _tables_after(tables: dict[str, TableFiles], staged: Sequence[Staged]) -> dict[str, TableFiles]:
+    replaced = {name for write in staged if write.replaces for name in write.added}
+    tables = {name: files for name, files in tables.items() if name not in replaced}
+    for write in staged:
+        for name, files in write.added.items():
+            tables[name] = files.on_top_of(tables.get(name))
+    return tables
 
 
 class TableStore:
     """A folder of tables that change one commit at a time. Meant for one writer at a time.
 
     An instance reads the version that was current when it was opened, or that it last committed.
-    DataFrames keep showing their version whatever is committed later.
+    DataFrames keep showing their version whatever is committed later. `properties` are a few JSON
+    values that are saved with every commit.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
-        self._data = folder / "data"
+        self._data = DataFolder(folder / "data")
         self._journal = Journal(folder / "commits")
         self._publishing = Lock()
         self.version = self._journal.last_number()
         record = self._journal.read(self.version) if self.version else {}
-        self._tables = {name: _Files(**files) for name, files in record.get("tables", {}).items()}
+        self._tables = {name: TableFiles(**files) for name, files in record.get("tables", {}).items()}
         self.last_batch: str | None = record.get("last_batch")
+        self.properties: dict = record.get("properties", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table's rows. Given a `schema`, a table that was never written reads as empty."""
-        return self.read_versioned(table, schema).drop(VERSION)
-
-    def read_versioned(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """Like `read`, with the number of the commit that wrote each row in `VERSION`."""
+    def read(
+        self,
+        table: str,
+        schema: StructType | str | None = None,
+        partitions: Iterable[str] | None = None,
+        narrow: Narrowing | None = None,
+    ) -> DataFrame:
+        """A table's rows, or those of some `partitions`.
+
+        Given a `schema`, a table that was never written reads as empty. `narrow` keeps some keys,
+        and does so before the join that hides superseded rows.
+        """
+        return self.read_versioned(table, schema, partitions, narrow).drop(VERSION)
+
+    def read_versioned(
+        self,
+        table: str,
+        schema: StructType | str | None = None,
+        partitions: Iterable[str] | None = None,
+        narrow: Narrowing | None = None,
+        after: int = 0,
+    ) -> DataFrame:
+        """Like `read`, with the number of the commit that wrote each row in `VERSION`.
+
+        With `after`, only the rows of later commits are read, and no older file is opened.
+        """
         if schema is not None and table not in self:
-            return self._scan([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        return self._live_rows(self._tables[table])
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            files = TableFiles([column.jsonValue() for column in fields], [])
+        else:
+            files = self._tables[table].only(partitions).written_after(after)
+        rows = self._data.live_rows(files, narrow)
+        if after:
+            rows = rows.where(F.col(VERSION) > after)
+        return rows.drop(PARTITION) if files.partitioned else rows
 
     def read_with(self, table: str, facts: DataFrame, schema: str | None = None) -> DataFrame:
         """`read_versioned`, left-joined to `facts`, which has at most one row per key of the table.
 
-        The same join hides the superseded rows, so the table is shuffled once at most.
+        The same join hides the superseded rows, so even a table without buckets is shuffled once.
         """
         if table not in self:
             return union_all([self.read_versioned(table, schema), facts.limit(0)])
-        files = self._tables[table]
-        notes = union_all([facts, self._superseding_keys(files)])
-        noted = [F.max(name).alias(name) for name in notes.columns if name not in files.key]
-        notes = notes.groupBy(*files.key).agg(*noted)
-        rows = lookup(self._scan(files.rows, files.fields()), notes, files.key, "left")
-        return rows.where(F.coalesce(~_is_superseded(), F.lit(True))).drop("_rewritten_in")
-
-    def commit(self, *writes: Write, batch: str | None = None) -> None:
+        return self._data.live_rows_with(self._tables[table], facts).drop(PARTITION)
+
+    def buckets(self, table: str, partitions: Iterable[str] | None = None) -> int:
+        """The greatest number of buckets in a table or some partitions, or 0 if there are none."""
+        folders = self._tables[table].only(partitions).rows if table in self else ()
+        return max(map(buckets_of, folders), default=0)
+
+    def stage(self, write: Write) -> Staged:
+        """Save the files of a write. No reader sees them until they are committed."""
+        version, key, aside, layout = self.version + 1, list(write.key), write.aside, write.layout
+        stamps = [F.lit(version).cast("long").alias(VERSION)]
+        if layout.partition is not None:
+            stamps.append(layout.partition.cast("string").alias(PARTITION))
+
+        def save(rows: DataFrame, *split_by: str) -> list[str]:
+            stamped = rows.select("*", *stamps)
+            return self._data.save(stamped, version, key, layout.buckets, *split_by)
+
+        if aside:
+            saves = [(write.rows.withColumn("aside", F.coalesce(aside.when, F.lit(False))), "aside")]
+        else:
+            saves = [(write.rows,)]
+        if isinstance(write, Upsert) and write.touched is not None:
+            saves.append((write.touched.select(*key),))
+        saved, *touched = in_parallel(self.spark, lambda arguments: save(*arguments), saves)
+        kept = [folder for folder in saved if "/aside=true" not in folder]
+
+        def files(rows: list[str], hiding: list[str], without: Sequence[str] = ()) -> TableFiles:
+            columns = [c.jsonValue() for c in write.rows.schema if c.name not in without]
+            superseding = (touched or [hiding])[0] if isinstance(write, Upsert) else []
+            return TableFiles(columns, key, rows, superseding, (), layout.partition is not None)
+
+        added = {write.table: files(kept, kept, aside.notes if aside else ())}
+        if aside:
+            added[aside.table] = files(sorted({*saved} - {*kept}), saved)
+        return Staged(added, isinstance(write, Replace))
+
+    def preview(self, staged: Staged) -> TableStore:
+        """This store as it will read once a staged write is committed. It is for reading only."""
+        ahead = copy(self)
+        ahead._tables = _tables_after(self._tables, [staged])
+        return ahead
+
+    def commit(self, *writes: Write | Staged, batch: str | None = None) -> None:
         """Run the writes side by side and publish them together, with the name of a stream's batch.
 
-        Threads may commit through one instance at the same time, as long as their keys differ.
+        The partitions that they wear out are compacted in the same commit. Threads may commit
+        through one instance at the same time, as long as their keys differ.
         """
-        staged = in_parallel(self.spark, self._stage, writes)
-        with self._publishing:
-            self._publish(writes, staged, batch)
-        log.info("published %s in %s", [write.table for write in writes], self.folder.uri)
+        staged = in_parallel(
+            self.spark, lambda write: self.stage(write) if isinstance(write, Write) else write, writes
+        )
+        written: dict[str, set[str]] = {}
+        for write in staged:
+            for name, files in write.added.items():
+                folders = [*files.rows, *files.superseding]
+                written.setdefault(name, set()).update(map(partition_of, folders))
+        tables = _tables_after(self._tables, staged)
+        compactions = {
+            name: self._data.compaction(tables[name].only(partitions), self.version + 1)
+            for name, partitions in written.items()
+        }
+        self._publish(staged, compactions, batch)
+        log.info("published %s in %s", list(written), self.folder.uri)
 
     def compact(self) -> None:
-        """Rewrite every upserted table without its superseded rows, so that reads need no join."""
-        keys = {name: files.key for name, files in self._tables.items() if files.superseding}
-        self.commit(*(Replace(name, self.read(name), key) for name, key in keys.items()))
+        """Rewrite every upserted partition without its superseded rows, so reads need no join."""
+        compactions = in_parallel(
+            self.spark,
+            lambda files: self._data.compaction(files, self.version + 1, thorough=True),
+            self._tables.values(),
+        )
+        self._publish([], dict(zip(self._tables, compactions)), None)
 
     def unused_folders(self) -> list[Location]:
         """Folders that this version does not read. Expiring them is left to their owner."""
-        used = {
-            folder.partition("/")[0]
-            for files in self._tables.values()
-            for folder in files.rows + files.superseding
-        }
-        return [self._data / name for name in self._data.names() if name not in used]
-
-    def _stage(self, write: Write) -> dict[str, _Files]:
-        """Save the files of one write, and describe what they add to each table."""
-        version = F.lit(self.version + 1).cast("long").alias(VERSION)
-        rows = write.rows.select("*", version)
-        key = list(write.key)
-        aside = write.aside
-        kept, diverted = self._save_split(rows, aside.when) if aside else (self._save(rows), [])
-
-        if not isinstance(write, Upsert):
-            hiding = hiding_aside = []
-        elif write.touched is None:
-            hiding, hiding_aside = kept, kept + diverted
-        else:
-            hiding = hiding_aside = self._save(write.touched.select(*key, version))
-
-        columns = [field.jsonValue() for field in write.rows.schema]
-        if not aside:
-            return {write.table: _Files(columns, key, kept, hiding)}
-        without_notes = [column for column in columns if column["name"] not in aside.notes]
-        return {
-            write.table: _Files(without_notes, key, kept, hiding),
-            aside.table: _Files(columns, key, diverted, hiding_aside),
-        }
+        used = {f for files in self._tables.values() for f in (*files.rows, *files.superseding)}
+        parents = {folder.rsplit("/", up)[0] for folder in used for up in (1, 2)} - used
+
+        def unused(prefix: str, pattern: str) -> Iterable[Location]:
+            for name in (self._data.root / prefix).names(pattern):
+                if prefix + name in parents:
+                    yield from unused(f"{prefix}{name}/", "*=*")
+                elif prefix + name not in used:
+                    yield self._data.root / (prefix + name)
+
+        return list(unused("", "*"))
 
     def _publish(
-        self, writes: Sequence[Write], staged: list[dict[str, _Files]], batch: str | None
+        self,
+        staged: Sequence[Staged],
+        compactions: dict[str, tuple[TableFiles, TableFiles]],
+        batch: str | None,
     ) -> None:
-        replaced = {
-            name for write, new in zip(writes, staged) if isinstance(write, Replace) for name in new
-        }
-        tables = {name: files for name, files in self._tables.items() if name not in replaced}
-        for new in staged:
-            for name, files in new.items():
-                tables[name] = self._with_fewer_folders(files.on_top_of(tables.get(name)))
-        last_batch = self.last_batch if batch is None else batch
-        described = {name: asdict(files) for name, files in tables.items()}
-        self._journal.add(self.version + 1, {"tables": described, "last_batch": last_batch})
-        self.version = self.version + 1
-        self._tables = tables
-        self.last_batch = last_batch
-
-    def _save(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        folder = self._data.fresh(f"v{self.version + 1}")
-        rows.write.parquet(folder.uri, partitionBy=partition_by)
-        return [folder.uri.removeprefix(self._data.uri + "/")]
-
-    def _save_split(self, rows: DataFrame, when: Column) -> list[list[str]]:
-        [folder] = self._save(rows.withColumn("aside", F.coalesce(when, F.lit(False))), "aside")
-        sides = (f"{folder}/aside=false", f"{folder}/aside=true")
-        return [[side] if (self._data / side).exists() else [] for side in sides]
-
-    def _scan(self, folders: list[str], fields: Iterable[StructField]) -> DataFrame:
-        schema = StructType(list(fields)).add(VERSION, "long")
-        return read_folders(self.spark, schema, [(self._data / folder).uri for folder in folders])
-
-    def _superseding_keys(self, files: _Files) -> DataFrame:
-        keys = self._scan(files.superseding, files.fields(files.key))
-        return keys.withColumnRenamed(VERSION, "_rewritten_in")
-
-    def _live_rows(self, files: _Files) -> DataFrame:
-        older = [folder for folder in files.rows if folder not in files.newest]
-        if not files.superseding or not older:
-            return self._scan(files.rows, files.fields())
-        rows, keys = self._scan(older, files.fields()), self._superseding_keys(files)
-        newest = self._scan([f for f in files.rows if f in files.newest], files.fields())
-        return lookup(rows, keys, files.key, "left_anti", _is_superseded()).union(newest)
-
-    def _needs_compaction(self, files: _Files) -> bool:
-        if len(files.superseding) < COMPACT_AFTER_UPSERTS:
-            return False
-        sizes = [(self._data / folder).size() for folder in {*files.rows, *files.superseding}]
-        return sum(sizes) >= (1 + COMPACT_AT_SHARE) * max(sizes)
-
-    def _with_fewer_folders(self, files: _Files) -> _Files:
-        """Rewrite a much upserted table, or fold the smaller half of too many folders into one."""
-        if self._needs_compaction(files):
-            return _Files(files.columns, files.key, self._save(self._live_rows(files)), [])
-        if len(files.rows) > MAX_FOLDERS:
-            small, large = self._by_size(files.rows)
-            files = replace(
-                files, rows=large + self._save(self._live_rows(replace(files, rows=small)))
-            )
-        if len(files.superseding) > MAX_FOLDERS:
-            small, large = self._by_size(files.superseding)
-            keys = self._scan(small, files.fields(files.key)).groupBy(*files.key)
-            files = replace(
-                files, superseding=large + self._save(keys.agg(F.max(VERSION).alias(VERSION)))
-            )
-        return files
-
-    def _by_size(self, folders: list[str]) -> tuple[list[str], list[str]]:
-        ordered = sorted(folders, key=lambda folder: (self._data / folder).size())
-        return ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
+        with self._publishing:
+            tables = _tables_after(self._tables, staged)
+            for name, (old, new) in compactions.items():
+                tables[name] = tables[name].exchanged(old, new)
+            last_batch = self.last_batch if batch is None else batch
+            record = {
+                "tables": {name: asdict(files) for name, files in tables.items()},
+                "last_batch": last_batch,
+                "properties": self.properties,
+            }
+            self._journal.add(self.version + 1, record)
+            self.version, self._tables, self.last_batch = self.version + 1, tables, last_batch
 
 
 def open_store(spark: SparkSession, output_dir: str | None = None) -> TableStore:

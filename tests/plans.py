@@ -1,7 +1,9 @@
 """Looking at physical plans, and at how much they read."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
@@ -23,3 +25,17 @@ def counted(rows: DataFrame, total: Accumulator) -> DataFrame:
             yield batch
 
     return rows.mapInArrow(count, rows.schema)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Damage files on purpose for the length of a block, so that a job which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

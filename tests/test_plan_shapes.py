@@ -40,9 +40,9 @@ def test_descriptions_of_a_bucketed_film_table_are_never_shuffled(shuffling, sma
 
 
 @pytest.mark.parametrize("name", ["sync_incremental", "index_upsert"])
-def test_the_bodies_of_a_stored_index_are_shuffled_at_most_once(shuffling, awkward_dir, name):
+def test_the_bodies_of_a_stored_index_are_never_shuffled(shuffling, awkward_dir, name):
     plan = plan_of(JOBS[name](shuffling, awkward_dir))
-    assert len(re.findall(r"\) Exchange\nInput .*body", plan)) == 1
+    assert "Bucketed: true" in plan and not re.search(r"\) (Exchange|Sort)\nInput .*body", plan)
 
 
 def test_a_full_load_with_a_hot_person_reads_the_credits_four_times(spark, sample_dir, tmp_path):

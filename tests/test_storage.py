@@ -1,22 +1,29 @@
 """Published tables change atomically, and scratch data lives in the session's shared folder."""
 
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from cinefold.storage import store as store_module
+from cinefold.storage import folders
 from cinefold.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
-from cinefold.storage.store import Append, Aside, Replace, Upsert, open_store
+from cinefold.storage.store import Append, Aside, Layout, Replace, Upsert, open_store
 from tests.plans import plan_of
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda **values: spark.createDataFrame(list(values.items()), "id string, value int")
+    def table(**values):
+        columns = pa.array(values.keys(), pa.string()), pa.array(values.values(), pa.int32())
+        return spark.createDataFrame(pa.table(columns, ["id", "value"]))
+
+    return table
 
 
 @pytest.fixture
@@ -72,7 +79,7 @@ def test_a_row_set_aside_displaces_nothing_and_leaves_once_it_is_mended(store, r
 
 
 def test_many_small_writes_are_folded_and_can_be_compacted(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(folders, "MAX_FOLDERS", 3)
     store.commit(Replace("t", rows(a=0, b=0, gone=0), ["id"]))
     store.commit(Upsert("t", rows(), ["id"], touched=rows(gone=0)))
     for step in range(1, 6):
@@ -90,12 +97,70 @@ def test_many_small_writes_are_folded_and_can_be_compacted(store, rows, monkeypa
 
 def test_a_long_run_of_upserts_compacts_itself(store, rows):
     store.commit(Replace("t", rows(a=0, b=0), ["id"]))
-    for step in range(1, store_module.COMPACT_AFTER_UPSERTS + 1):
+    for step in range(1, folders.COMPACT_AFTER_UPSERTS + 1):
         store.commit(Upsert("t", rows(a=step).coalesce(1), ["id"]))
     assert "Join" not in plan_of(store.read("t"))
     assert held(store.read_versioned("t")) == [("a", step, step + 1), ("b", 0, 1)]
 
 
+def by_initial(buckets: int = 0) -> Layout:
+    return Layout(F.left("id", F.lit(1)), buckets)
+
+
+def test_equally_bucketed_upserts_are_read_without_any_shuffle_or_sort(shuffling, tmp_path):
+    def rows(start: int, end: int, value: int):
+        return shuffling.range(start, end).selectExpr("string(id) AS id", f"{value} AS value")
+
+    store = open_store(shuffling, str(tmp_path / "it's here"))
+    store.commit(Replace("t", rows(10, 30, 1), ["id"], layout=by_initial(4)))
+    store.commit(Upsert("t", rows(25, 35, 2), ["id"], None, rows(20, 35, 0), layout=by_initial(4)))
+    assert not re.search("Exchange|Sort", plan_of(store.read("t")))
+
+    store.commit(Upsert("t", rows(10, 12, 3), ["id"], layout=by_initial(8)))
+    assert not re.search(r"Exchange\nInput .*value", plan_of(store.read("t")))
+    assert held(store.read("t")) == held(rows(10, 12, 3).union(rows(12, 20, 1)).union(rows(25, 35, 2)))
+    assert not [table for table in shuffling.catalog.listTables() if "cinefold" in table.name]
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_only_the_worn_partition_is_compacted(store, rows, monkeypatch, buckets):
+    monkeypatch.setattr(folders, "COMPACT_AFTER_UPSERTS", 2)
+    store.commit(Replace("t", rows(a1=0, a2=0, b1=0), ["id"], layout=by_initial(buckets)))
+    untouched = store.read("t", partitions=["b"]).inputFiles()
+    for step in (1, 2):
+        store.commit(Upsert("t", rows(a1=step), ["id"], layout=by_initial(buckets)))
+        assert "Join" not in plan_of(store.read("t", partitions=["b"]))
+    assert "Join" not in plan_of(store.read("t"))
+    assert store.read("t", partitions=["b"]).inputFiles() == untouched
+    assert held(store.read("t")) == [("a1", 2), ("a2", 0), ("b1", 0)]
+    unused = sorted(Path(folder.uri).name[:2] for folder in store.unused_folders())
+    assert unused == ["_p", "v2", "v3"]
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_a_partitioned_table_follows_a_dictionary_through_folds(store, rows, monkeypatch, buckets):
+    monkeypatch.setattr(folders, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(folders, "COMPACT_AFTER_UPSERTS", 99)
+    rng, ids, expected = random.Random(buckets), [a + b for a in "ab" for b in "123"], {}
+    for step in range(7):
+        touched = rng.sample(ids, 3)
+        saved = dict.fromkeys(touched[:2], step)
+        expected = {key: value for key, value in expected.items() if key not in touched} | saved
+        keys = rows(**dict.fromkeys(touched, 0))
+        store.commit(Upsert("t", rows(**saved), ["id"], None, keys, layout=by_initial(buckets)))
+    assert held(open_store(store.spark, store.folder.uri).read("t")) == sorted(expected.items())
+    with pytest.raises(ValueError, match="partitioned"):
+        store.commit(Upsert("t", rows(a1=0), ["id"]))
+
+
+def test_a_staged_write_shows_only_in_its_preview_until_it_is_committed(store, rows):
+    store.commit(Replace("t", rows(a=1), ["id"]))
+    staged = store.stage(Upsert("t", rows(a=2), ["id"]))
+    assert (held(store.read("t")), held(store.preview(staged).read("t"))) == ([("a", 1)], [("a", 2)])
+    store.commit(staged)
+    assert held(store.read("t")) == [("a", 2)]
+
+
 def test_an_unwritten_table_is_an_error_unless_its_schema_is_given(store):
     assert store.read("t", "id string").collect() == []
     with pytest.raises(KeyError):

@@ -22,9 +22,10 @@ from cinefold.sinks.receivers import DryRunReceiver
 from cinefold.snapshot import LAST_SYNC
 from cinefold.sources.tables import read_edit_logs
 from cinefold.specs import spec
+from cinefold.storage import folders
 from cinefold.storage.location import Location
 from tests.compare import assert_same_rows, sql_rows
-from tests.plans import plan_of
+from tests.plans import plan_of, unreadable
 from tests.tables import AFTER, edit, film, four_films, genre, minute, person, write_tables
 
 
@@ -63,6 +64,22 @@ def test_a_first_load_is_read_back_without_a_join(catalog, index, state):
     assert "Join" not in plan_of(index.documents()) + plan_of(index.quarantined())
 
 
+def test_a_sync_of_one_collection_opens_no_file_of_the_others(
+    catalog, index, state, tmp_path, monkeypatch
+):
+    run_sync(catalog, index, state)
+    before, files = ids(index.documents()), set(tmp_path.rglob("*.parquet"))
+    later = F.lit(AFTER + timedelta(days=1))
+    films = catalog.film_work.withColumns({"title": F.lit("Retitled"), "modified": later})
+    monkeypatch.setattr(folders, "COMPACT_AFTER_UPSERTS", 1)
+    with unreadable(file for file in files if file.parent.name != "_part=movies"):
+        run_sync(catalog.with_tables(film_work=films), index, state, receiver=DryRunReceiver())
+        assert all("Retitled" in row.body for row in index.documents("movies").collect())
+    added = set((tmp_path / "index" / "data").rglob("*.parquet")) - files
+    assert {file.parent.name for file in added} == {"_part=movies"}
+    assert ids(index.documents()) == before and "Join" not in plan_of(index.documents())
+
+
 def test_scenarists_can_be_indexed_as_writers(catalog, index, state):
     run_sync(catalog, index, state, collections=collections_with(["writer", "scenarist"]))
     body = index.documents().where(F.col("doc_id") == film(1)).first().body
