@@ -92,6 +92,43 @@ def top_k(
     return best(rows, *keys)
 
 
+def top_k_with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank"
+) -> DataFrame:
+    """`top_k` for `k` up to `MAX_TOP_K`, with each group's `total` of rows from the same pass.
+
+    Every input partition numbers its sorted rows before it cuts them off. The gap from one survivor
+    to the next then counts the rows that it stands for, and a marker row closes the last gap. These
+    partial counts travel with the rows, so unlike accumulators they stay right if a task runs twice.
+    """
+
+    def best(candidates: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn(name, place).where(F.col(name) <= k)
+
+    def summed(candidates: DataFrame, count: Column, *within: str) -> DataFrame:
+        total = F.sum(count).over(Window.partitionBy(*within))
+        return best(candidates.withColumn("total", total), *within)
+
+    is_first = F.col("_row") % (1 << _ROW_BITS) == 0
+    marks = F.explode(F.when(is_first, F.lit([False, True])).otherwise(F.lit([False])))
+    marked = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_end", marks)
+    marked = marked.withColumns(
+        {key: F.when(~F.col("_end"), F.col(key)) for key in keys}
+        | {"_slice": F.shiftright("_row", _ROW_BITS)}
+    )
+    piece = ["_slice", "_end", *keys]
+    ordered = marked.drop("_row").sortWithinPartitions(*piece, *order)
+    survivors = best(ordered.withColumn("_row", F.monotonically_increasing_id()), *piece)
+    following = F.lead("_row").over(Window.partitionBy("_slice").orderBy("_row"))
+    weighed = survivors.withColumns(
+        {"_stands_for": following - F.col("_row"), "_lane": F.col("_slice") % _TOP_K_LANES}
+    )
+    lanes = summed(weighed.where(~F.col("_end")), F.col("_stands_for"), *keys, "_lane")
+    merged = summed(lanes, F.when(F.col(name) == 1, F.col("total")), *keys)
+    return merged.select(*rows.columns, name, "total")
+
+
 class WholeGroups:
     """Order-dependent steps for groups that fit one task: plain windows and aggregates."""
 

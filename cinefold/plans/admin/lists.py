@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.paging import page_of
-from cinefold.operators.joins import lookup, union_all
-from cinefold.operators.ordering import MAX_TOP_K, SlicedGroups, WholeGroups, top_k
+from cinefold.operators.joins import union_all
+from cinefold.operators.ordering import MAX_TOP_K, SlicedGroups, WholeGroups, top_k_with_totals
 from cinefold.operators.search import match_searches
 from cinefold.operators.skew import group_limit
 from cinefold.plans.admin.filters import passes_film_filters, passes_name_filter, with_period
@@ -80,27 +80,34 @@ def asked_pages(
 ) -> DataFrame:
     """Cut each view's page out of its entries, with their `position` and the list's `total`.
 
-    The listings must show the same columns. Most views ask for an early page, which top-k finds
-    without shuffling the list. Only a deep page that really exists has its list sorted.
+    The listings must show the same columns. Most views ask for an early page, which one pass over
+    the table finds together with the total, and for which nothing is written. Only a deep page that
+    really exists has its list sorted, in a second pass.
     """
-    page, shown = F.col("page"), listings[0].shown
+    page, position, shown = F.col("page"), F.col("position"), listings[0].shown
     views = views.fillna({"page": 1}).where(page >= 1)
-    listed = union_all(
-        listing.entries(catalog, views, "entity", "sort_key", "page", reused=True)
-        for listing in listings
-    )
-    totals = listed.groupBy("search_id", "page").agg(F.count("*").alias("total"))
-    totals = materialize(totals.where(page <= page_of(F.col("total"), page_size)))
-
-    listed, order = _with_sort_keys(listed, shown)
     early = page <= MAX_TOP_K // page_size
-    numbered = top_k(listed.where(early), ["search_id"], order, MAX_TOP_K, "position")
-    longest = totals.where(~early).orderBy(F.desc("total")).first()
-    if longest:
-        groups = SlicedGroups if longest.total > group_limit(listed) else WholeGroups
-        deep = lookup(listed.where(~early), totals, "search_id", "left_semi")
-        numbered = groups(["search_id"]).number(deep, order, "position").unionByName(numbered)
-    on_page = numbered.where(page_of(F.col("position"), page_size) == page)
-    return on_page.join(totals.drop("page"), "search_id").select(
-        "search_id", F.col("position").cast("long"), "total", "entity", "id", *shown
+    last_early, any_deep = views.select(F.max(F.when(early, page)), F.some(~early)).first()
+
+    def entries(views: DataFrame, *carry: str, reused: bool) -> tuple[DataFrame, list[Column]]:
+        columns = ("entity", "sort_key", "page", *carry)
+        found = (listing.entries(catalog, views, *columns, reused=reused) for listing in listings)
+        return _with_sort_keys(union_all(found), shown)
+
+    listed, order = entries(views, reused=False)
+    depth = last_early * page_size if last_early else 1
+    numbered = top_k_with_totals(listed, ["search_id"], order, depth, "position")
+    if any_deep:
+        exists = page <= page_of(F.col("total"), page_size)
+        needed = F.when(early, page_of(position, page_size) == page).otherwise(position == 1)
+        numbered = materialize(numbered.where(exists & needed))
+        totals = numbered.where(~early).select("search_id", "total")
+        if longest := totals.orderBy(F.desc("total")).first():
+            groups = SlicedGroups if longest.total > group_limit(listed) else WholeGroups
+            deep, _ = entries(views.join(totals, "search_id"), "total", reused=True)
+            numbered = groups(["search_id"]).number(deep, order, "position").unionByName(
+                numbered.where(early)
+            )
+    return numbered.where(page_of(position, page_size) == page).select(
+        "search_id", position.cast("long"), "total", "entity", "id", *shown
     )
