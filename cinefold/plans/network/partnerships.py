@@ -1,64 +1,99 @@
-"""Directors and actors who work together more than once."""
+"""Directors and actors who work together more than once.
 
-from pyspark.sql import DataFrame
+Pairing every director of a film with every actor of it is linear as long as one side is small. A
+film in which both are large is heavy, and its cast is not paired. Two people who share only heavy
+films must share two of them, so they meet on that pair of films, and every such meeting is part of
+the result. The few who are in too many heavy films to list the pairs meet those casts directly.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.operators.joins import flag_matches, lookup
+from cinefold.functions.arrays import or_empty
+from cinefold.operators.joins import flag_matches, lookup, union_all
 from cinefold.plans.documents.movies import named_credits
 from cinefold.storage.scratch import materialize
 
+# A film is heavy if it has more than this many directors and more than this many actors.
+LIGHT_SIDE = 8
+
+# The most heavy films that are listed for one person and role.
+MAX_LISTED_FILMS = 32
+
+_ROLES = ("director", "actor")
+_CAREER = ["person_id", "role"]
+
 
 def repeat_partnerships(catalog: Catalog) -> DataFrame:
     """Each director and actor with at least two `films` in common, with `share` and `latest_date`.
 
-    Pairing every director of a film with every actor of it would let one huge cast swamp the job.
-    But of two shared films the smaller is not the largest film of either partner. So pairs are
-    formed without each person's largest film, and the one shared film that this can overlook, the
-    smaller of the partners' two largest, is looked up afterwards. The result is exact.
+    The result is exact whichever films are heavy.
     """
-    credits = named_credits(catalog, ["director", "actor"]).select("film_id", "person_id", "role")
-    credits = materialize(lookup(credits, catalog.films("creation_date"), "film_id").distinct())
-    cast_sizes = credits.groupBy("film_id").agg(F.count("*").alias("cast"))
-    sized = lookup(credits, cast_sizes, "film_id")
-    careers = sized.groupBy("person_id", "role").agg(
-        F.max(F.struct("cast", "film_id", "creation_date")).alias("largest"),
-        F.count("*").alias("films"),
+    credits = weighed_credits(catalog)
+    pairs = meetings(credits).groupBy("director_id", "actor_id", "directed").agg(
+        F.count("film").alias("met"), F.max("film.creation_date").alias("last_met")
     )
-    other_than_largest = F.col("film_id") != F.col("largest.film_id")
-    rest = lookup(
-        credits, careers.where(F.col("films") > 1), ["person_id", "role"], also=other_than_largest
+    for role in _ROLES:
+        lists = _film_lists(credits).where(F.col("role") == role).select("person_id", "listed")
+        pairs = lookup(pairs, lists.toDF(f"{role}_id", f"{role}_films"), f"{role}_id", "left")
+    both = or_empty(F.array_intersect("director_films", "actor_films"))
+    films = F.col("met") + F.size(both)
+    return pairs.where(films > 1).select(
+        "director_id",
+        "actor_id",
+        films.alias("films"),
+        (films / F.col("directed")).alias("share"),
+        F.greatest("last_met", F.array_max(both["creation_date"])).alias("latest_date"),
     )
 
-    def side(role: str, *columns: str) -> DataFrame:
-        career = F.struct("person_id", "role", "largest", "films").alias(role)
-        return rest.where(F.col("role") == role).select("film_id", career, *columns)
 
-    different_people = F.col("director.person_id") != F.col("actor.person_id")
-    meetings = lookup(
-        side("actor", "creation_date"), side("director"), "film_id", also=different_people
+def weighed_credits(catalog: Catalog) -> DataFrame:
+    """Each `film` of those with several `films` in a role, and whether it is `listed` as heavy."""
+    credits = named_credits(catalog, _ROLES).select("film_id", *_CAREER)
+    credits = materialize(lookup(credits, catalog.films("creation_date"), "film_id").distinct())
+    sides = (F.count_if(F.col("role") == role) for role in _ROLES)
+    casts = credits.groupBy("film_id").agg(F.least(*sides).alias("side"))
+    credits = flag_matches(credits, casts.where(F.col("side") > LIGHT_SIDE), "film_id", "heavy")
+    careers = credits.groupBy(*_CAREER).agg(
+        F.count("*").alias("films"), F.count_if("heavy").alias("heavy_films")
     )
-    pairs = meetings.groupBy("director", "actor").agg(
-        F.count("*").alias("met"), F.max("creation_date").alias("last_met")
+    weighed = lookup(credits, careers.where(F.col("films") > 1), _CAREER).select(
+        *_CAREER,
+        "films",
+        F.struct("film_id", "creation_date").alias("film"),
+        (F.col("heavy") & (F.col("heavy_films") <= MAX_LISTED_FILMS)).alias("listed"),
     )
+    return materialize(weighed)
 
-    overlooked = F.least("director.largest", "actor.largest")
-    is_directors = overlooked == F.col("director.largest")
-    partner = F.when(is_directors, F.col("actor")).otherwise(F.col("director"))
-    needed_credit = {
-        "film_id": overlooked["film_id"],
-        "person_id": partner["person_id"],
-        "role": partner["role"],
-    }
-    completed = flag_matches(
-        pairs.withColumns(needed_credit), credits, list(needed_credit), "also_met"
-    )
-    also_on = F.when(F.col("also_met"), overlooked["creation_date"])
-    films = F.col("met") + F.col("also_met").cast("long")
-    return completed.where(films > 1).select(
-        F.col("director.person_id").alias("director_id"),
-        F.col("actor.person_id").alias("actor_id"),
-        films.alias("films"),
-        (films / F.col("director.films")).alias("share"),
-        F.greatest("last_met", also_on).alias("latest_date"),
+
+def meetings(credits: DataFrame) -> DataFrame:
+    """Directors and actors, with each shared `film` that not both have listed.
+
+    Those who have listed the same two films also meet without a film.
+    """
+    on_film = credits.withColumn("place", F.col("film.film_id"))
+    meets = F.when(F.col("listed"), F.lit([False])).otherwise(F.lit([False, True]))
+    direct = _paired(on_film.withColumn("listed", F.explode(meets)), on_film, ["place", "listed"])
+
+    def with_earlier(film_id: Column, earlier: Column) -> Column:
+        others = F.slice("listed.film_id", 1, earlier)
+        return F.transform(others, lambda other: F.array(other, film_id))
+
+    film_pairs = F.explode(F.flatten(F.transform("listed.film_id", with_earlier)))
+    on_two = _film_lists(credits).select(*_CAREER, "films", film_pairs.alias("place"))
+    return union_all([direct, _paired(on_two, on_two, ["place"])])
+
+
+def _film_lists(credits: DataFrame) -> DataFrame:
+    films = F.sort_array(F.collect_list("film")).alias("listed")
+    return credits.where("listed").groupBy(*_CAREER, "films").agg(films)
+
+
+def _paired(directors: DataFrame, actors: DataFrame, on: list[str]) -> DataFrame:
+    directors = directors.where(F.col("role") == "director").select(
+        *on, F.col("person_id").alias("director_id"), F.col("films").alias("directed")
     )
+    actors = actors.where(F.col("role") == "actor").withColumnRenamed("person_id", "actor_id")
+    different_people = F.col("director_id") != F.col("actor_id")
+    return lookup(actors, directors, on, also=different_people).drop("role", "films", *on)

@@ -1,9 +1,18 @@
 """Jobs finish, with whole results, on inputs where pairing within a group would never end."""
 
+import random
+from datetime import date
+
+import pytest
+
+from cinefold import read_catalog
 from cinefold.plans.learning.jobs import recommend_films
+from cinefold.plans.network import partnerships
 from cinefold.plans.network.jobs import director_actor_pairs, similar_films_by_cast
 from cinefold.plans.quality.jobs import merge_duplicate_people
+from cinefold.specs import spec
 from cinefold.streaming.jobs import stream_stale_reads
+from tests.compare import assert_same_rows, sql_rows
 from tests.tables import credits, edit, film, person, view, write_tables
 
 # Squared, this is billions of rows.
@@ -27,6 +36,44 @@ def test_partnerships_beside_a_film_with_a_huge_cast(spark, tmp_path):
     assert pair[:4] == (person(1), person(2), 2, 1.0)
 
 
+@pytest.mark.parametrize("cast", [1000, 2000])
+def test_several_huge_casts_form_no_pairs_that_are_then_discarded(spark, tmp_path, cast):
+    def crowd(number: int, role: str, *films: int) -> list[tuple]:
+        return [(at, number * cast + who, role) for at in films for who in range(cast)]
+
+    # Everyone is in two huge casts, but shares at most one with anyone in the other role.
+    crowds = crowd(0, "director", 0, 1) + crowd(1, "actor", 1, 2)
+    crowds += crowd(2, "director", 2, 3) + crowd(3, "actor", 3, 0)
+    data_dir = write_tables(
+        tmp_path,
+        film_work=numbered(film, 4),
+        person=numbered(person, 4 * cast),
+        person_film_work=credits(*crowds, (0, cast, "actor")),
+    )
+    formed = partnerships.meetings(partnerships.weighed_credits(read_catalog(spark, data_dir)))
+    assert formed.count() == director_actor_pairs(spark, data_dir).count() == cast
+
+
+def test_partnerships_are_the_same_whichever_films_are_heavy(strained, tmp_path, monkeypatch):
+    monkeypatch.setattr(partnerships, "LIGHT_SIDE", 2)
+    monkeypatch.setattr(partnerships, "MAX_LISTED_FILMS", 3)
+    rng = random.Random(0)
+    films = [{"id": film(n), "creation_date": date(2000 + n * 7 % 24, 1, 1)} for n in range(1, 24)]
+    casts = [
+        (at, rng.randrange(30), rng.choice(["actor", "director"]))
+        for at in range(24)
+        for _ in range(rng.randint(2, 16))
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        film_work=films + numbered(film, 1),
+        person=numbered(person, 30),
+        person_film_work=credits(*casts),
+    )
+    expected = sql_rows(data_dir, spec("director_actor_pairs"))
+    assert_same_rows(director_actor_pairs(strained, data_dir), expected)
+
+
 def test_similar_casts_beside_two_people_who_are_in_every_film(spark, tmp_path):
     casts = [(number, who, "actor") for number in range(MANY) for who in (0, 1, max(number, 1) + 1)]
     data_dir = write_tables(
