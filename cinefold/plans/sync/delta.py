@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import names_where, or_empty
-from cinefold.model import CREDITS, GENRE_LINKS, LinkTable
+from cinefold.model import LINK_TABLES, LinkTable
 from cinefold.operators.joins import flag_matches, union_all
 from cinefold.operators.rules import valid_rows
 from cinefold.operators.skew import estimated_bytes
@@ -23,62 +23,32 @@ _FEW_IDS_BYTES = 4096
 _FEW_IDS = 100
 
 
-def _touched_links(
-    base: Catalog,
-    new: CatalogChanges,
-    earlier: Sequence[CatalogChanges],
-    link: LinkTable,
-    **ends: str,
-) -> DataFrame | None:
-    """Every version, past or present, of the links that `new` edits, directly or at an end.
+def _films_of_touched_links(base: Catalog, changes: CatalogChanges, link: LinkTable) -> DataFrame:
+    """The film `id` of every version of the links that are edited, or whose target is.
 
-    `earlier` holds the changes between `base` and the new ones. `ends` maps link columns to the
-    tables they point to. Past versions count, because a link that moves also changes the document
-    that it leaves. The links are read once, or not at all if `new` cannot touch any.
+    Past versions count, because a link that moves also changes the document that it leaves.
     """
-    ends = {end: table for end, table in {"id": link.name, **ends}.items() if new.may_edit(table)}
-    if not ends:
-        return None
     columns = ["id", "film_work_id", link.target_key]
-    edited = (changes.of(link.name) for changes in (*earlier, new))
-    versions = union_all(table.select(*columns) for table in (base[link.name], *edited))
-    for column, table in ends.items():
-        versions = flag_matches(versions, new.ids(table).toDF(column), column, f"{column}_edited")
-    return versions.where(" OR ".join(f"{column}_edited" for column in ends))
-
-
-def _distinct_ids(ids: DataFrame, column: str, *links: DataFrame | None) -> DataFrame:
-    """`ids` and the links' ends, computed once. A few become a filter, which skips files."""
-    ends = [some.select(F.col(column).alias("id")) for some in links if some is not None]
-    if ends:
-        ids = materialize(union_all([ids, *ends]).distinct())
+    versions = base[link.name].select(*columns).union(changes.of(link.name).select(*columns))
+    versions = flag_matches(versions, changes.ids(link.name), "id", "edited")
+    targets = changes.ids(link.target).toDF(link.target_key)
+    versions = flag_matches(versions, targets, link.target_key, "target_edited")
+    return versions.where("edited OR target_edited").select(F.col("film_work_id").alias("id"))
+
+
+def touched_films(base: Catalog, changes: CatalogChanges) -> DataFrame:
+    """The ids of the films whose documents the changes can affect.
+
+    They are computed once. A few become a filter, which skips files.
+    """
+    linked = (_films_of_touched_links(base, changes, link) for link in LINK_TABLES)
+    ids = materialize(union_all([changes.ids("film_work"), *linked]).distinct())
     if estimated_bytes(ids) > _FEW_IDS_BYTES:
         return ids
     few = ids.coalesce(1).limit(_FEW_IDS + 1).toArrow()
     return ids.sparkSession.createDataFrame(few) if len(few) <= _FEW_IDS else ids
 
 
-def touched_films(base: Catalog, new: CatalogChanges, *earlier: CatalogChanges) -> DataFrame:
-    """The ids of the films whose documents the `new` changes can affect."""
-    credits = _touched_links(base, new, earlier, CREDITS, person_id="person")
-    genre_links = _touched_links(base, new, earlier, GENRE_LINKS, genre_id="genre")
-    return _distinct_ids(new.ids("film_work"), "film_work_id", credits, genre_links)
-
-
-def touched_people(base: Catalog, new: CatalogChanges, *earlier: CatalogChanges) -> DataFrame:
-    """The ids of the people whose documents the `new` changes can affect."""
-    credits = _touched_links(base, new, earlier, CREDITS, film_work_id="film_work")
-    return _distinct_ids(new.ids("person"), "person_id", credits)
-
-
-def edited_or_refiled_films(
-    base: Catalog, new: CatalogChanges, *earlier: CatalogChanges
-) -> DataFrame:
-    """The ids of the films whose own row or genre links the `new` changes can affect."""
-    genre_links = _touched_links(base, new, earlier, GENRE_LINKS)
-    return _distinct_ids(new.ids("film_work"), "film_work_id", genre_links)
-
-
 def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
     """The movie documents that the changes add, remove or alter.
 

@@ -12,7 +12,7 @@ from cinefold.catalog import Catalog
 from cinefold.model import CREDITS, DEFAULT_ROLE, FILM_FIELDS, GENRE_LINKS, LINK_TABLES, LinkTable
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.merge import CHANGE_COLUMNS, apply_changes, net_changes
-from cinefold.storage.scratch import MaterializedParts, materialize
+from cinefold.storage.scratch import materialize
 
 CHANGE_KEY = ["table", "id"]
 
@@ -46,6 +46,24 @@ _SOURCES = {
 }
 
 
+def edited_columns(table: str) -> list[str]:
+    """A table's `id` and the columns that a save sets, which are all but the stamps."""
+    return list(_SOURCES[table].columns)
+
+
+def tables_in_log(log: str) -> list[str]:
+    """The tables whose edits go to a log."""
+    return [table for table, source in _SOURCES.items() if source.log == log]
+
+
+def as_logged(table: str, rows: DataFrame, *carry: str) -> DataFrame:
+    """Rows of a table under the column names of its log, with their `carry` columns."""
+    source = _SOURCES[table]
+    selector = [F.lit(table).alias(source.selector)] if source.selector else []
+    renamed = (F.col(column).alias(logged) for column, logged in source.columns.items())
+    return rows.select(*selector, *renamed, *carry)
+
+
 def _saved_value(log_column: str) -> Column:
     """Values are saved as they were logged, except that a credit always gets a role."""
     return F.coalesce("role", F.lit(DEFAULT_ROLE)) if log_column == "role" else F.col(log_column)
@@ -92,26 +110,11 @@ class CatalogChanges:
         """One change per edited row, computed once for plans that read the changes many times."""
         return CatalogChanges(materialize(net_changes(self.rows, CHANGE_KEY)), is_net=True)
 
-    def after(self, earlier: DataFrame) -> tuple[CatalogChanges, CatalogChanges]:
-        """Net these changes with `earlier` ones. Returns those to the rows edited now, and all.
-
-        They are stored in a folder per table, so that plans leave out the tables without any.
-        """
-        both = union_all([earlier, self.rows.withColumn("is_new", F.lit(True))])
-        net = net_changes(both, CHANGE_KEY, is_new=F.count("is_new") > 0)
-        part = F.concat(F.when(F.col("is_new"), "new_").otherwise("old_"), "table")
-        parts = MaterializedParts(net.withColumn("part", part).drop("is_new"), "part")
-        return _StoredChanges(parts, "new_"), _StoredChanges(parts, "new_", "old_")
-
-    def may_edit(self, table: str) -> bool:
-        """False if it is known that none of the changes is to that table."""
-        return True
-
     def of(self, table: str) -> DataFrame:
         """The changes to one table."""
         if table not in self._by_table:
             columns = [*_SOURCES[table].columns, *CHANGE_COLUMNS]
-            self._by_table[table] = self._rows_of(table).selectExpr(*columns)
+            self._by_table[table] = self.rows.where(F.col("table") == table).selectExpr(*columns)
         return self._by_table[table]
 
     def net(self, table: str) -> DataFrame:
@@ -130,24 +133,6 @@ class CatalogChanges:
         """The edited catalogue without its stamps, which is all that documents need."""
         return _Overlay(catalog, self)
 
-    def _rows_of(self, table: str) -> DataFrame:
-        return self.rows.where(F.col("table") == table)
-
-
-class _StoredChanges(CatalogChanges):
-    """The net changes in those parts whose names are one of the prefixes and a table."""
-
-    def __init__(self, parts: MaterializedParts, *prefixes: str):
-        self._parts = parts
-        self._names = {table: [prefix + table for prefix in prefixes] for table in _SOURCES}
-        super().__init__(parts.read(*sum(self._names.values(), [])), is_net=True)
-
-    def may_edit(self, table: str) -> bool:
-        return not self._parts.names.isdisjoint(self._names[table])
-
-    def _rows_of(self, table: str) -> DataFrame:
-        return self._parts.read(*self._names[table])
-
 
 class _Overlay(Catalog):
     """Unedited stored rows plus saved rows. Both are narrowed before they are merged."""
@@ -161,10 +146,8 @@ class _Overlay(Catalog):
         return self._merged(table, lambda side: side.rows_with(table, column, values))
 
     def _merged(self, table: str, read: Callable[[Catalog], DataFrame]) -> DataFrame:
-        columns = list(_SOURCES[table].columns)
+        columns = edited_columns(table)
         stored = read(self._stored).selectExpr(*columns)
-        if not self._changes.may_edit(table):
-            return stored
         unedited = stored.join(self._changes.ids(table), "id", "left_anti")
         return unedited.union(read(self._saved).selectExpr(*columns))
 

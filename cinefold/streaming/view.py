@@ -13,7 +13,7 @@ from cinefold.catalog import Catalog
 from cinefold.model import LOG_SCHEMAS
 from cinefold.storage.location import Location
 from cinefold.storage.scratch import scratch_scope
-from cinefold.storage.store import TableStore, Write
+from cinefold.storage.store import Staged, TableStore, Write
 
 # A backlog is worked off in batches of about this much of each log.
 BATCH_BYTES_SETTING = "spark.cinefold.maxBatchBytes"
@@ -47,7 +47,7 @@ class LiveView(ABC):
         return []
 
     @abstractmethod
-    def update(self, batch: DataFrame) -> list[Write]:
+    def update(self, batch: DataFrame) -> list[Write | Staged]:
         """The writes that bring the tables up to date with a batch."""
 
     @abstractmethod

@@ -1,19 +1,23 @@
 """Streams under late rows, repeated rows and crashes, with batches put together by hand."""
 
 import json
-import re
 from datetime import date, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cinefold import read_catalog
+from cinefold import read_catalog, tune_session
+from cinefold.job import all_jobs
 from cinefold.plans.documents.collections import collections_with
+from cinefold.specs import spec
+from cinefold.storage import folders
+from cinefold.storage.buckets import BUCKET_BYTES_SETTING, buckets_for
 from cinefold.storage.location import Location
 from cinefold.storage.store import TableStore, open_store
-from cinefold.streaming import catalog_views
 from cinefold.streaming.activity_views import EditorSessions, Premieres, StaleReads, TrendingFilms
 from cinefold.streaming.catalog_views import (
     LiveFilmTable,
@@ -23,9 +27,20 @@ from cinefold.streaming.catalog_views import (
     LivePersonDocuments,
 )
 from cinefold.streaming.jobs import stream_premieres
-from tests.compare import assert_same_rows, rows_of
-from tests.plans import plan_of
-from tests.tables import edit, film, genre, local_rows, minute, person, view, write_rows
+from cinefold.streaming.state import STATE_TABLE
+from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.plans import plan_of, unreadable
+from tests.tables import (
+    edit,
+    film,
+    genre,
+    local_rows,
+    minute,
+    person,
+    view,
+    write_rows,
+    write_tables,
+)
 
 
 class Feed:
@@ -165,26 +180,26 @@ def test_no_edit_is_lost_with_the_saved_progress(feed, tmp_path):
     assert {"Before", "After"} < {row["title"] for row in rows}
 
 
-def test_the_thirtieth_batch_reads_no_more_changes_than_the_third(feed, spark):
+def test_the_state_does_not_grow_with_the_age_of_the_stream(feed, spark):
     live, stored = feed(LiveFilmTable).open(), {}
     live.load()
     for number in range(1, 31):
         edits = [edit(2 * number + n, number, film_id=film(n), title=str(number)) for n in (1, 2)]
         live.apply(live.select({"film_edits": local_rows(spark, "film_edits", edits)}), number)
-        stored[number] = live.store.read("changes")
-    assert stored[29].count() == stored[2].count() == 2
+        stored[number] = live.store.read(STATE_TABLE)
+    assert stored[29].count() == stored[2].count() == 4
+    assert max(len(rows.inputFiles()) for rows in stored.values()) <= folders.COMPACT_AFTER_UPSERTS
     assert sorted(row.title for row in live.result().collect()) == ["30", "30", "Delta", "Ёлка"]
 
 
-def test_changes_that_were_folded_into_the_base_still_beat_late_ones(feed, monkeypatch):
+def test_changes_that_were_compacted_still_beat_late_ones(feed):
     def rename(number, name):
         return [edit(number, number, entity="person", entity_id=person(3), name=name)]
 
     movies = feed(LiveMovieDocuments)
-    with monkeypatch.context() as patch:
-        patch.setattr(catalog_views, "TYPICAL_BATCH_BYTES", 0)
-        movies(film_edits=[edit(5, 5, "delete", film_id=film(2))], name_edits=rename(5, "Cyrus"))
-    assert movies.open().store.read("changes").isEmpty()
+    movies(film_edits=[edit(5, 5, "delete", film_id=film(2))], name_edits=rename(5, "Cyrus"))
+    movies.open().store.compact()
+    assert "Join" not in plan_of(movies.open().store.read(STATE_TABLE))
     late = [edit(1, 1, film_id=film(2), title="Back"), edit(2, 2, film_id=film(4), title="Fourth")]
     rows = movies(film_edits=late, name_edits=rename(1, "Cyril"))
     assert {row["title"]: row["actors_names"] for row in rows} == {
@@ -194,13 +209,58 @@ def test_changes_that_were_folded_into_the_base_still_beat_late_ones(feed, monke
     }
 
 
-def test_a_small_batch_asks_the_scans_for_its_films_only(feed, spark):
-    live = feed(LiveMovieDocuments).open()
-    edits = {log: local_rows(spark, log, []) for log in live.logs}
-    edits["film_edits"] = local_rows(spark, "film_edits", [edit(1, 1, film_id=film(1), title="A")])
-    plan = plan_of(live.update(live.select(edits))[-1].rows)
-    filters = re.findall(r"film_work.parquet\]\nPushedFilters: (.*)", plan)
-    assert len(filters) == 3 and all(f"id,{film(1)})" in pushed for pushed in filters)
+def test_a_thousand_edits_read_and_write_only_the_partitions_that_they_touch(spark, tmp_path):
+    session = tune_session(spark.newSession(), {BUCKET_BYTES_SETTING: "400"})
+    credits = [
+        {"id": f"c{n}", "film_work_id": film(n // 2), "person_id": person(n % 300), "role": "actor"}
+        for n in range(600)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        film_work=[{"id": film(n), "title": "Old"} for n in range(300)],
+        person=[{"id": person(n), "full_name": "Old"} for n in range(300)],
+        person_film_work=credits,
+    )
+    movies = Feed(session, data_dir, tmp_path, LiveMovieDocuments)
+    live = movies.open()
+    live.load()
+
+    def partitions(shelf: str, keys) -> set[str]:
+        slots = live.state.slots(session.createDataFrame(pa.table({"key": list(keys)})))
+        return {f"_part={shelf}.{slot}" for slot in slots}
+
+    def files() -> set[Path]:
+        return set((tmp_path / "out" / "data").rglob("*.parquet"))
+
+    # Person 7 plays in the films 3 and 153.
+    touched = {film(n) for n in (10, 11, 3, 153)}
+    cast = [credit["person_id"] for credit in credits if credit["film_work_id"] in touched]
+    needed = partitions("film_work.id", touched) | partitions("person.id", cast)
+    needed |= partitions("person_film_work.film_work_id", touched)
+    needed |= partitions("person_film_work.person_id", [person(7)])
+    before = files()
+    movies.drop(
+        film_edits=[edit(n, n, film_id=film(10 + n % 2), title="New") for n in range(500)],
+        name_edits=[edit(n, n, entity="person", entity_id=person(7), name="New") for n in range(500)],
+    )
+    with unreadable(file for file in before if file.parent.name not in needed):
+        movies.open().follow(movies.inbox).awaitTermination()
+
+    edited = partitions("film_work.id", [film(10), film(11)]) | partitions("person.id", [person(7)])
+    added = [file.parent.name for file in files() - before]
+    assert len(needed) < len(before) / 8 and before < files()
+    assert sorted(name for name in added if "." in name) == sorted(edited)
+    assert len(added) <= len(edited) + 2 * len(touched)
+    rows = rows_of(movies.open().result())
+    assert len(rows) == 300
+    assert {row["id"] for row in rows if "New" in (row["title"], *row["actors_names"])} == touched
+
+
+@pytest.mark.parametrize("name", ["sync_stream", "stream_index_delivery", "stream_genre_counts"])
+def test_results_are_the_same_with_many_partitions(spark, awkward_dir, name):
+    session = tune_session(spark.newSession(), {BUCKET_BYTES_SETTING: "3000"})
+    assert buckets_for(read_catalog(session, awkward_dir).film_work) > 1
+    assert_same_rows(all_jobs()[name](session, awkward_dir), sql_rows(awkward_dir, spec(name)))
 
 
 def test_a_search_engine_loses_the_parts_and_genres_that_have_gone(feed, tmp_path):
