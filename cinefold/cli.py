@@ -1,7 +1,7 @@
 """The command line: `python -m cinefold <command> --help`.
 
 Every job is a command, and its keyword parameters are its options. The commands defined here are
-those that talk to a database, a search engine or dump files.
+those that talk to a database, a search engine, or files outside one data folder.
 """
 
 import argparse
@@ -19,10 +19,11 @@ from cinefold.catalog import Catalog
 from cinefold.job import all_jobs
 from cinefold.plans.documents.collections import collections_with
 from cinefold.plans.documents.movies import INDEXED_WRITER_ROLES
-from cinefold.plans.intake.loads import extract_changes, load_dump
+from cinefold.plans.intake.loads import extract_changes, load_access_log, load_dump
 from cinefold.plans.sync.index import SearchIndex
 from cinefold.plans.sync.run import run_sync
 from cinefold.plans.sync.state import SyncState
+from cinefold.plans.upkeep.capture import capture_changes
 from cinefold.session import build_session
 from cinefold.sinks.delivery import Receiver
 from cinefold.sinks.receivers import HttpReceiver
@@ -93,6 +94,24 @@ def load(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
     return load_dump(Location(spark, dump_dir), open_store(spark, output_dir))
 
 
+def load_requests(spark: SparkSession, log_files: tuple[str, ...], output_dir: str) -> DataFrame:
+    """Load the web proxy's access logs into the request table, and set damaged lines aside."""
+    return load_access_log(log_files, open_store(spark, output_dir))
+
+
+def capture(
+    spark: SparkSession,
+    older_dir: str,
+    newer_dir: str,
+    taken_at: datetime,
+    output_dir: str,
+    first_edit_id: int = 1,
+) -> DataFrame:
+    """Derive the three edit logs from two snapshots of the catalogue, and list the changes."""
+    older, newer = read_catalog(spark, older_dir), read_catalog(spark, newer_dir)
+    return capture_changes(older, newer, taken_at, open_store(spark, output_dir), first_edit_id)
+
+
 def compact(spark: SparkSession, store_dir: str) -> None:
     """Rewrite a store's upserted tables, and print the folders that it no longer needs."""
     store = open_store(spark, store_dir)
@@ -129,7 +148,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    own = {command.__name__: command for command in (sync, extract, dump, load, compact)}
+    own = {
+        command.__name__: command
+        for command in (sync, extract, dump, load, load_requests, capture, compact)
+    }
     for name, command in (own | all_jobs()).items():
         description = inspect.getdoc(command)
         options = commands.add_parser(

@@ -1,16 +1,20 @@
 """Reading the catalogue and its logs from Parquet."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.model import CATALOG_SCHEMAS, EDIT_LOGS, SCHEMAS
+from cinefold.model import EDIT_LOGS, SCHEMAS
 from cinefold.storage.location import Location
 from cinefold.storage.store import TableStore
 
 
-def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _read(store: TableStore, name: str) -> DataFrame:
+    if name in store:
+        return store.read(name)
+    return store.spark.read.schema(SCHEMAS[name]).parquet((store.folder / f"{name}.parquet").uri)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
@@ -19,17 +23,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     A table is read from `<data_dir>/<name>.parquet`, a file or a folder, until a job publishes a
     newer version of it with that same folder as its output. So jobs can be chained in place.
     """
-    store = TableStore(Location(spark, data_dir))
-    return Catalog(
-        lambda name: store.read(name) if name in store else _read_files(spark, data_dir, name)
-    )
+    return Catalog(partial(_read, TableStore(Location(spark, data_dir))))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One catalogue table or log, with its declared schema."""
-    if name in CATALOG_SCHEMAS:
-        return read_catalog(spark, data_dir)[name]
-    return _read_files(spark, data_dir, name)
+    """One catalogue table or log with its declared schema, found as `read_catalog` describes."""
+    return _read(TableStore(Location(spark, data_dir)), name)
 
 
 def read_in_parts(spark: SparkSession, data_dir: str, name: str, parts: int) -> DataFrame:
