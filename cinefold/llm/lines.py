@@ -9,14 +9,14 @@ Every link is verified, so no line goes without cause, and equal lines are alway
 for different but alike lines may miss a few; `LineLikeness` says how many.
 """
 
-from itertools import count
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import let, or_empty
 from cinefold.llm.corpus import DOCUMENT_KEY, document_id, keyed_rows, keyed_texts, settle
-from cinefold.llm.line_blocks import LineLikeness, candidate_pairs, line_simhashes
+from cinefold.llm.line_blocks import Candidates, LineLikeness, find_candidates, line_simhashes
 from cinefold.llm.line_edits import spelled, within_edits, word_count
 from cinefold.operators.graph import connected_components
 from cinefold.operators.joins import lookup, union_all
@@ -24,8 +24,12 @@ from cinefold.storage.scratch import LoopState
 
 # Naming a to z first spares most characters a look at the Unicode tables.
 _WORD = r"[a-z\p{L}\p{M}]++"
+_PHRASE = f"{_WORD}(?: {_WORD})*+"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
 
+# Alike lines of a crowd may share just a few of their rare n-grams, so those get more blocks.
+_CROWD_BLOCK_FACTOR = 4
+
 
 def dedupe_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
     """Each row's `doc_id`, `n_lines`, `n_removed` and `text` without its duplicate lines.
@@ -60,46 +64,55 @@ def drop_duplicate_lines(
 
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
-    """Each line with words: its document's key, `number` from 0, words as `text`, and `digest`."""
-    words = F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0)
+    """Each line with words: its document's key, `number`, words as `text`, `digest`, `copies`."""
+    phrases = F.regexp_extract_all(F.lower("line"), F.lit(_PHRASE), 0)
     return (
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         # Behind a generator the words are extracted once, and not again for the filter.
-        .select(*_OCCURRENCE, F.explode(F.array(F.concat_ws(" ", words))).alias("text"))
+        .select(*_OCCURRENCE, F.explode(F.array(F.concat_ws(" ", phrases))).alias("text"))
         .where(F.col("text") != "")
-        .withColumn("digest", F.xxhash64("text"))
+        .withColumns({"digest": F.xxhash64("text"), "copies": F.lit(1)})
     )
 
 
-def distinct_lines(occurrences: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each `digest` of `normalised_lines` once, with its `text` and its number of `copies`."""
-    copies = F.count("*").alias("copies")
-    return occurrences.groupBy("digest").agg(F.first("text").alias("text"), copies)
+    copies = F.sum("copies").alias("copies")
+    return lines.groupBy("digest").agg(F.first("text").alias("text"), copies)
 
 
-def line_links(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The digests `a` and `b` of different lines that were found alike.
+def line_links(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The digests `a` and `b` of different `normalised_lines` that were found alike.
 
-    A line in a crowd with one and the same SimHash is either alike the crowd's commonest line, and
-    then part of its group, or it is hashed afresh together with the others that are not.
+    The lines of crowds also meet on a SimHash that leaves out what they have in common. And a line
+    in a crowd with one and the same SimHash is either alike the crowd's commonest line, and then
+    part of its group, or it is hashed afresh together with the others that are not.
     """
     links, simhashes = [], LoopState()
-    for attempt in count():
-        hashed = line_simhashes(distinct_lines(occurrences), likeness, attempt)
-        pairs = settle(candidate_pairs(settle(hashed, simhashes), likeness))
-        links.append(settle(_alike(pairs, occurrences, likeness)))
-        unsplit = pairs.dropna().join(links[-1], ["a", "b"], "left_anti")
+
+    def search(lines: DataFrame, likeness: LineLikeness, rare_only: bool) -> Candidates:
+        hashed = line_simhashes(lines, likeness, len(links), rare_only)
+        return find_candidates(settle(hashed, simhashes), likeness)
+
+    while True:
+        pairs, crowds = search(distinct_lines(lines), likeness, rare_only=False)
+        ends = settle(crowds.union(pairs.select(F.explode(F.array("a", "b")))).distinct())
+        suspects = settle(distinct_lines(lookup(lines, ends, "digest", "left_semi")))
+        compared = pairs.select("a", "b")
+        if not crowds.isEmpty():
+            finer = replace(likeness, blocks=_CROWD_BLOCK_FACTOR * likeness.blocks)
+            more = search(suspects.join(crowds, "digest"), finer, rare_only=True).pairs
+            compared = compared.union(more.select("a", "b")).distinct()
+        links.append(settle(_alike(compared, suspects, likeness)))
+        unsplit = pairs.dropna().join(links[-1], ["a", "b"], "left_anti").select("unsplit")
         if unsplit.isEmpty():
             return union_all(links)
-        again = settle(unsplit.select(F.col("unsplit").alias("digest")))
-        occurrences = settle(lookup(occurrences, again, "digest", "left_semi"))
+        lines = settle(suspects.join(unsplit.toDF("digest"), "digest"))
 
 
-def _alike(pairs: DataFrame, occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
-    suspects = settle(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
-    lines = distinct_lines(lookup(occurrences, suspects, "digest", "left_semi"))
-    spellings = settle(lines.select("digest", spelled(F.split("text", " ")).alias("words")))
+def _alike(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    spellings = lines.select("digest", spelled(F.split("text", " ")).alias("words"))
     for end in ("a", "b"):
         pairs = lookup(pairs, spellings.toDF(end, f"{end}_words"), end)
     a, b = F.col("a_words"), F.col("b_words")
@@ -128,10 +141,10 @@ def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 def _duplicate_occurrences(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The key and line `number` of every occurrence but the first of its group."""
     linked = connected_components(line_links(occurrences, likeness)).toDF("digest", "group")
-    grouped = lookup(occurrences, linked, "digest", "left")
-    grouped = grouped.select(*_OCCURRENCE, F.coalesce("group", "digest").alias("group"))
-    repeated = grouped.groupBy("group").count().where(F.col("count") > 1)
-    members = settle(lookup(grouped, repeated, "group", "left_semi"))
+    copied = occurrences.groupBy("digest").count().where(F.col("count") > 1)
+    groups = copied.join(linked, "digest", "full")
+    groups = groups.select("digest", F.coalesce("group", "digest").alias("group"))
+    members = settle(lookup(occurrences, groups, "digest").select(*_OCCURRENCE, "group"))
     occurrence = F.struct(*_OCCURRENCE)
     firsts = members.groupBy("group").agg(F.min(occurrence).alias("first"))
     return lookup(members, firsts, "group").where(occurrence != F.col("first"))

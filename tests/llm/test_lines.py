@@ -4,7 +4,7 @@ import random
 import time
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import product
+from itertools import islice, product
 
 import pytest
 import regex
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinefold.llm.corpus import read_documents
 from cinefold.llm.hamming import signed
-from cinefold.llm.line_blocks import LineLikeness, candidate_pairs, line_simhashes
+from cinefold.llm.line_blocks import LineLikeness, find_candidates, line_simhashes
 from cinefold.llm.line_edits import spelled, within_edits
 from cinefold.llm.lines import (
     dedupe_lines,
@@ -139,12 +139,21 @@ def test_lines_go_at_exactly_the_allowed_edits_and_stay_beyond(spark):
 def test_doubling_a_family_of_template_lines_about_doubles_the_candidates(spark):
     def candidates(size: int) -> int:
         lines = [f"{prose(n % 5, 14)} {prose(n + 10, 6)}" for n in range(size)]
-        return candidate_pairs(simhashes(spark, lines), LineLikeness()).count()
+        return find_candidates(simhashes(spark, lines), LineLikeness()).pairs.count()
 
     some, twice = candidates(2000), candidates(4000)
     assert 0 < twice <= 2.5 * some and twice < 10 * 4000
 
 
+def test_alike_lines_are_found_inside_a_large_family_of_template_lines(spark):
+    own = map("".join, product("abcdefghij", repeat=4))
+    lines = [" ".join([prose(1, 14), *islice(own, 6)]) for _ in range(1000)]
+    lines += [edited(line, n % 14, 19 - n % 3) for n, line in enumerate(lines[:200])]
+    docs = documents(spark, enumerate(lines))
+    kept = {row.doc_id for row in drop_duplicate_lines(docs).collect()}
+    assert kept >= set(range(1000)) and len(kept) <= 1000 + 0.05 * 200
+
+
 def test_a_crowd_with_one_simhash_is_hashed_again_until_it_parts(spark):
     sizes = [size for step in range(9) for size in (10 * 2**step, 10 * 2**step + 1)]
     rows = [(size, "again " * size) for size in sizes]

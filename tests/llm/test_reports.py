@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from cinefold.llm.__main__ import parser
 from cinefold.llm.fingerprints import compare_versions
-from cinefold.llm.lines import line_fingerprints
+from cinefold.llm.line_blocks import LineLikeness, line_simhashes
+from cinefold.llm.lines import distinct_lines, normalised_lines
+from cinefold.llm.periodic_runs import collapse_runs
 from cinefold.llm.personal_data import find_personal_data
 from cinefold.llm.queries import REPORTS
+from cinefold.llm.token_counts import count_tokens
+from cinefold.llm.tokens import default_tokenizer_file
 from tests.plans import plan_of
 
 
@@ -24,12 +28,18 @@ def test_every_report_is_a_command(report):
 
 
 def test_lines_and_versions_are_fingerprinted_without_python(docs):
-    lines = plan_of(line_fingerprints(docs), "simple")
+    distinct = distinct_lines(normalised_lines(docs))
+    lines = plan_of(line_simhashes(distinct, LineLikeness()), "simple")
     versions = plan_of(compare_versions(docs.withColumn("new", F.upper("text")), "new"), "simple")
     assert not re.search("Python|Arrow|Pandas", lines + versions)
-    assert lines.count("regexp_extract_all") == 1 and "Exchange" not in versions
+    assert lines.count("regexp_extract_all") == lines.count("Exchange") == 1
+    assert "Exchange" not in versions
 
 
-def test_personal_data_is_found_in_one_pass_over_the_text_alone(docs):
-    plan = plan_of(find_personal_data(docs), "simple")
+@pytest.mark.parametrize(
+    "operator",
+    [find_personal_data, collapse_runs, lambda docs: count_tokens(docs, default_tokenizer_file())],
+)
+def test_row_by_row_operators_make_one_pass_over_the_text_alone(docs, operator):
+    plan = plan_of(operator(docs), "simple")
     assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|source|lang", plan)
