@@ -185,7 +185,8 @@ def _seeded_items(benchmark: DataFrame, surprise: np.ndarray, strictness: Strict
     items = settle(map_batches(texts.withColumn("item", F.xxhash64("*")), read, _READ_ITEMS))
     grams = items.select("item", F.explode("grams").alias("gram"))
     common = grams.groupBy("gram").count().where(F.col("count") > strictness.template_items)
-    shared = lookup(grams, common, "gram").groupBy("item").agg(F.collect_list("gram").alias("shared"))
+    shared = lookup(grams, common, "gram").groupBy("item")
+    shared = shared.agg(F.collect_list("gram").alias("shared"))
     marked = items.drop("grams").join(shared, "item", "left")
     return map_batches(marked.withColumn("shared", or_empty("shared")), seed, _SEEDED_ITEMS)
 
@@ -237,10 +238,11 @@ def _skeleton_leaks(scores: DataFrame, items: DataFrame) -> DataFrame:
     tiers = F.sort_array(F.collect_list(F.struct("size", "needed", "items", "item_id")))
     classes = by_size.groupBy(F.col("skeleton").alias("target")).agg(tiers.alias("tiers"))
     reached = F.filter("tiers", lambda tier: tier.needed <= F.col("score"))
+    n_items = F.aggregate(reached, F.lit(0).cast("long"), lambda n, tier: n + tier.items)
     shortest = F.col("tiers")[0]
     return lookup(scores, classes, "target", also=shortest.needed <= F.col("score")).select(
         *DOCUMENT_KEY,
-        F.aggregate(reached, F.lit(0).cast("long"), lambda n, tier: n + tier.items).alias("n_items"),
+        n_items.alias("n_items"),
         _leak(shortest["size"], shortest.item_id).alias("leak"),
     )
 
@@ -249,7 +251,7 @@ def _whole_leaks(scores: DataFrame, items: DataFrame) -> DataFrame:
     """The leaks of whole items. One counts in `n_items` unless its skeleton has counted it."""
     wholes = items.dropna(subset="whole").withColumnRenamed("whole", "target")
     leaks = lookup(scores, wholes, "target").where(F.col("score") >= F.col("needed"))
-    in_part = scores.select(*DOCUMENT_KEY, "target", "score").toDF(*DOCUMENT_KEY, "skeleton", "part")
+    in_part = scores.selectExpr(*DOCUMENT_KEY, "target AS skeleton", "score AS part")
     return lookup(leaks, in_part, [*DOCUMENT_KEY, "skeleton"], "left").select(
         *DOCUMENT_KEY,
         F.when(F.col("part") >= F.col("needed"), 0).otherwise(1).alias("n_items"),

@@ -13,7 +13,7 @@ from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 
-from cinefold.llm.words import offsets_of, ranges
+from cinefold.llm.words import ranges
 
 _SYMBOL_BITS, _STATE_BITS, _OUTPUT_BITS = 10, 21, 11
 _OUTPUT_BIAS = 1 << (_OUTPUT_BITS - 1)

@@ -123,7 +123,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_rows: int) -> TextC
     one_each = texts.groupBy("doc_id", "good").agg(F.max("text").alias("text"))
     examples = settle(one_each.select("good", "text.*").where(F.col("words") > 0))
 
-    sizes, holders = dict(examples.groupBy("good").count().collect()), np.zeros((2**_BUCKET_BITS, 2))
+    sizes = dict(examples.groupBy("good").count().collect())
+    holders = np.zeros((2**_BUCKET_BITS, 2))
     held = examples.select(F.explode("buckets"), F.col("good").cast("int"))
     buckets, kinds, counts = held.groupBy(held.columns).count().toArrow().columns
     holders[buckets.to_numpy(), kinds.to_numpy()] = counts.to_numpy()

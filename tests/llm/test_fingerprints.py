@@ -64,7 +64,8 @@ def test_stored_fingerprints_are_peeled_without_their_texts(spark, compared, tmp
     ).write.parquet(f"{tmp_path}/stored")
     stored = spark.read.parquet(f"{tmp_path}/stored").withColumn("odd", F.lit("no fingerprint"))
     outcomes = (compare_stored(F.col(name), F.col("new")) for name in ("narrow", "wide", "odd"))
-    for number, written, narrow, wide, odd in stored.select("doc_id", "narrow", *outcomes).collect():
+    rows = stored.select("doc_id", "narrow", *outcomes).collect()
+    for number, written, narrow, wide, odd in rows:
         (old, new), whole = map(digests, VERSIONS[number]), compared[number]
         assert written == whole.fingerprint and odd is None
         assert narrow.needs_wider == (whole.new_changes.width > WIDTH) == (narrow.likeness is None)

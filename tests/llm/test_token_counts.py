@@ -2,7 +2,7 @@
 
 import os
 import random
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +67,7 @@ def test_any_list_of_merges_compiles_to_what_merging_gives(seed):
 
     def merged(word: str) -> int:
         parts = [letter.encode() for letter in word]
-        while found := [
-            (pairs.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in pairs
-        ]:
+        while found := [(pairs.index(p), at) for at, p in enumerate(pairwise(parts)) if p in pairs]:
             at = min(found)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return len(parts)
