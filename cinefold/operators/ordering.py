@@ -99,7 +99,7 @@ def top_k_with_totals(
 
     Every input partition numbers its sorted rows before it cuts them off. The gap from one survivor
     to the next then counts the rows that it stands for, and a marker row closes the last gap. These
-    partial counts travel with the rows, so unlike accumulators they stay right if a task runs twice.
+    partial counts travel with the rows, so unlike accumulators they survive a repeated task.
     """
 
     def best(candidates: DataFrame, *within: str) -> DataFrame:

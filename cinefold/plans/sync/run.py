@@ -85,7 +85,8 @@ def run_sync(
         is_due = not changed_tables.isdisjoint(collection.outdated_by)
         if is_due:
             entries = due_entries(catalog, collection, since)
-            index.put(entries, collection.name, _made_from(catalog, collection), version_before == 0)
+            sources = _made_from(catalog, collection)
+            index.put(entries, collection.name, sources, all_new=version_before == 0)
             if receiver:
                 send(collection, index.written_after(version_before, collection.name))
         if version_before and (is_full_load or is_due and collection.parted_by):

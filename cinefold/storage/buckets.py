@@ -49,7 +49,8 @@ def read_bucketed(
 ) -> DataFrame:
     """Folders below `root` as one table, which joins on the `key` without being shuffled."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    pattern = f"{root.qualified()}/{{{','.join(folders)}}}".replace("\\", "\\\\").replace("'", r"\'")
+    pattern = root.qualified() + "/{" + ",".join(folders) + "}"
+    pattern = pattern.replace("\\", "\\\\").replace("'", r"\'")
     with _passing_table(root.spark) as name:
         root.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "

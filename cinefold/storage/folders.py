@@ -147,8 +147,8 @@ class DataFolder:
         else:
             rows.write.parquet(folder.uri, partitionBy=levels)
         saved = [folder.uri.removeprefix(self.root.uri + "/")]
-        for level in levels:
-            saved = [f"{at}/{name}" for at in saved for name in (self.root / at).names(f"{level}=*")]
+        for _ in levels:
+            saved = [f"{at}/{name}" for at in saved for name in (self.root / at).names("*=*")]
         return saved
 
     def live_rows(self, files: TableFiles, narrow: Narrowing | None = None) -> DataFrame:

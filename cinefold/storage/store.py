@@ -11,7 +11,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from copy import copy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from operator import call
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,7 +126,8 @@ class TableStore:
         self._publishing = Lock()
         self.version = self._journal.last_number()
         record = self._journal.read(self.version) if self.version else {}
-        self._tables = {name: TableFiles(**files) for name, files in record.get("tables", {}).items()}
+        tables = record.get("tables", {})
+        self._tables = {name: TableFiles(**files) for name, files in tables.items()}
         self.last_batch: str | None = record.get("last_batch")
         self.properties: dict = record.get("properties", {})
 
@@ -192,13 +195,13 @@ class TableStore:
             stamped = rows.select("*", *stamps)
             return self._data.save(stamped, version, key, layout.buckets, *split_by)
 
+        saves = [partial(save, write.rows)]
         if aside:
-            saves = [(write.rows.withColumn("aside", F.coalesce(aside.when, F.lit(False))), "aside")]
-        else:
-            saves = [(write.rows,)]
+            marked = write.rows.withColumn("aside", F.coalesce(aside.when, F.lit(False)))
+            saves = [partial(save, marked, "aside")]
         if isinstance(write, Upsert) and write.touched is not None:
-            saves.append((write.touched.select(*key),))
-        saved, *touched = in_parallel(self.spark, lambda arguments: save(*arguments), saves)
+            saves.append(partial(save, write.touched.select(*key)))
+        saved, *touched = in_parallel(self.spark, call, saves)
         kept = [folder for folder in saved if "/aside=true" not in folder]
 
         def files(rows: list[str], hiding: list[str], without: Sequence[str] = ()) -> TableFiles:
@@ -223,9 +226,8 @@ class TableStore:
         The partitions that they wear out are compacted in the same commit. Threads may commit
         through one instance at the same time, as long as their keys differ.
         """
-        staged = in_parallel(
-            self.spark, lambda write: self.stage(write) if isinstance(write, Write) else write, writes
-        )
+        staged = [write for write in writes if isinstance(write, Staged)]
+        staged += in_parallel(self.spark, self.stage, (w for w in writes if isinstance(w, Write)))
         written: dict[str, set[str]] = {}
         for write in staged:
             for name, files in write.added.items():

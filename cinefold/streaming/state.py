@@ -86,7 +86,8 @@ class CatalogState:
 
         def unedited(table: str) -> DataFrame:
             original = ["struct(created) AS original"] if table == "film_work" else []
-            return catalog[table].selectExpr(f"'{table}' AS table", *edited_columns(table), *original)
+            columns = [f"'{table}' AS table", *edited_columns(table), *original]
+            return catalog[table].selectExpr(*columns)
 
         rows = union_all(map(unedited, self.tables)).selectExpr(
             "*",
@@ -141,14 +142,15 @@ class CatalogState:
         """The catalogue of some rows of an entity: they, their links, and the links' other ends."""
         ends = {end.far_entity: end for end in self.ends if end.entity == entity}
         shelves, slots = [f"{entity}.id", *(end.shelf for end in ends.values())], self.slots(ids)
-        own = self._read([f"{shelf}.{slot}" for shelf in shelves for slot in slots], ids.toDF("key"))
+        own = self._read([f"{shelf}.{n}" for shelf in shelves for n in slots], ids.toDF("key"))
         near = MaterializedParts(own.where("NOT deleted"), "table")
 
         def open_table(table: str) -> DataFrame:
             if table not in ends:
                 return near.read(table).selectExpr(*edited_columns(table))
             shelf, end = f"{table}.id", ends[table]
-            wanted = near.read(end.link).selectExpr(f"'{shelf}' AS shelf", f"{end.far_column} AS key")
+            links = near.read(end.link)
+            wanted = links.selectExpr(f"'{shelf}' AS shelf", f"{end.far_column} AS key")
             found = self._find(wanted.distinct(), [shelf]).where("NOT deleted")
             return found.selectExpr(*edited_columns(table))
 
@@ -175,7 +177,7 @@ class CatalogState:
         return rows.selectExpr("*", *(f"if(deleted, NULL, {c}) AS former_{c}" for c in columns))
 
     def _shelved(self, rows: DataFrame) -> DataFrame:
-        """Each row under each of its keys, and as deleted under the former ends that it has left."""
+        """Each row under each of its keys, and as deleted under the ends that it has left."""
         places = ["(table || '.id' AS shelf, id AS key, deleted AS deleted)"]
         for end in self.ends:
             now = f"if(table = '{end.link}' AND NOT deleted, {end.column}, NULL)"

@@ -20,7 +20,7 @@ NAN, LONG = float("nan"), "a long description " * 9
 OLDER = {
     "film_work": [
         {"id": "same", "rating": NAN, "description": LONG, "modified": minute(1)},
-        {"id": "edited", "title": "Fir", "description": f"{LONG}a", "type": "movie"},
+        {"id": "edited", "title": "Fir", "description": f"{LONG}a", "type": "tv"},
         {"id": "gone", "title": "Gone"},
     ],
     "person": [{"id": "same", "full_name": "Ann"}],
@@ -29,7 +29,7 @@ OLDER = {
 NEWER = {
     "film_work": [
         {"id": "same", "rating": NAN, "description": LONG, "modified": minute(2)},
-        {"id": "edited", "title": "fir", "description": f"{LONG}b", "type": "movie", "file_path": ""},
+        {"id": "edited", "title": "fir", "description": f"{LONG}b", "type": "tv", "file_path": ""},
         {"id": "new", "creation_date": date(2024, 7, 1)},
     ],
     "person": [{"id": "same", "full_name": "Ann "}],

@@ -118,7 +118,8 @@ def test_equally_bucketed_upserts_are_read_without_any_shuffle_or_sort(shuffling
 
     store.commit(Upsert("t", rows(10, 12, 3), ["id"], layout=by_initial(8)))
     assert not re.search(r"Exchange\nInput .*value", plan_of(store.read("t")))
-    assert held(store.read("t")) == held(rows(10, 12, 3).union(rows(12, 20, 1)).union(rows(25, 35, 2)))
+    expected = rows(10, 12, 3).union(rows(12, 20, 1)).union(rows(25, 35, 2))
+    assert held(store.read("t")) == held(expected)
     assert not [table for table in shuffling.catalog.listTables() if "cinefold" in table.name]
 
 
@@ -156,7 +157,8 @@ def test_a_partitioned_table_follows_a_dictionary_through_folds(store, rows, mon
 def test_a_staged_write_shows_only_in_its_preview_until_it_is_committed(store, rows):
     store.commit(Replace("t", rows(a=1), ["id"]))
     staged = store.stage(Upsert("t", rows(a=2), ["id"]))
-    assert (held(store.read("t")), held(store.preview(staged).read("t"))) == ([("a", 1)], [("a", 2)])
+    assert held(store.read("t")) == [("a", 1)]
+    assert held(store.preview(staged).read("t")) == [("a", 2)]
     store.commit(staged)
     assert held(store.read("t")) == [("a", 2)]
 

@@ -241,7 +241,9 @@ def test_a_thousand_edits_read_and_write_only_the_partitions_that_they_touch(spa
     before = files()
     movies.drop(
         film_edits=[edit(n, n, film_id=film(10 + n % 2), title="New") for n in range(500)],
-        name_edits=[edit(n, n, entity="person", entity_id=person(7), name="New") for n in range(500)],
+        name_edits=[
+            edit(n, n, entity="person", entity_id=person(7), name="New") for n in range(500)
+        ],
     )
     with unreadable(file for file in before if file.parent.name not in needed):
         movies.open().follow(movies.inbox).awaitTermination()
