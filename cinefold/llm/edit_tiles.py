@@ -56,7 +56,8 @@ def compare_blocks(batch: pa.RecordBatch, tile: int) -> Columns:
 def _tile_pairs(sizes: np.ndarray, widths: np.ndarray, tile: int) -> Iterator[list[np.ndarray]]:
     """Stacks of equally shaped tile pairs: their blocks, and the padded members of either side."""
     offsets = offsets_of(sizes)
-    heights = np.minimum(1 << np.ceil(np.log2(sizes)).astype(np.int64), tile)
+    fitting = np.clip(np.sqrt(_CELLS_AT_ONCE / widths), 1, tile)
+    heights = np.minimum(2 ** np.ceil(np.log2(sizes)), fitting).astype(np.int64)
     for height, width in np.unique([heights, widths], axis=1).T.tolist():
         alike = np.flatnonzero((heights == height) & (widths == width))
         tiles = -(-sizes[alike].astype(np.int64) // height)

@@ -80,9 +80,9 @@ def test_awkward_rows(strained):
 
 def test_very_long_words_in_any_script(spark):
     long = "Я" * 100_000
-    docs = documents(spark, [(1, f"{long} " * 6), (2, f"{long}ж " * 3)], word=["a", "b"])
-    found = group_spellings(count_words(docs)).collect()
-    assert [(row.root, row.n_near) for row in found] == [(long.lower(), 1)] * 2
+    texts = [f"{long} " * 6, *(f"{long}{letter} " * 3 for letter in "абвгдежз")]
+    found = group_spellings(count_words(documents(spark, enumerate(texts), word=texts))).collect()
+    assert [(row.root, row.n_near) for row in found] == [(long.lower(), 8)] * 9
 
 
 def test_the_report_on_the_sample(spark, sample_dir):
