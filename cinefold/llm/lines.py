@@ -97,13 +97,14 @@ def line_links(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
 
     while True:
         pairs, crowds = search(distinct_lines(lines), likeness, rare_only=False)
+        pairs = settle(pairs)
         ends = settle(crowds.union(pairs.select(F.explode(F.array("a", "b")))).distinct())
         suspects = settle(distinct_lines(lookup(lines, ends, "digest", "left_semi")))
         compared = pairs.select("a", "b")
-        if not crowds.isEmpty():
+        if not links and not crowds.isEmpty():
             finer = replace(likeness, blocks=_CROWD_BLOCK_FACTOR * likeness.blocks)
-            more = search(suspects.join(crowds, "digest"), finer, rare_only=True).pairs
-            compared = compared.union(more.select("a", "b")).distinct()
+            more = search(suspects.join(crowds, "digest", "left_semi"), finer, rare_only=True)
+            compared = compared.union(more.pairs.select("a", "b")).distinct()
         links.append(settle(_alike(compared, suspects, likeness)))
         unsplit = pairs.dropna().join(links[-1], ["a", "b"], "left_anti").select("unsplit")
         if unsplit.isEmpty():
