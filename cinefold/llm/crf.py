@@ -14,6 +14,7 @@ from cinefold.llm.words import Words, offsets_of
 _FEATURE_BITS = 17
 _MAX_GRAM_BYTES = 3
 _MIN_LEXICON_COUNT = 3
+_SLICE_BYTES = 2**19
 
 # Training sees chains of words in which runs from different texts follow each other.
 _MEAN_RUN_WORDS = 20
@@ -74,11 +75,12 @@ class Lexicon:
     labels: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, labels: np.ndarray) -> Lexicon:
-        """The lexicon of some running words and their labels."""
-        hashes, kinds = np.unique(_spellings(words).hashes(), return_inverse=True)
+    def of(cls, vocabulary: pa.Array, tokens: np.ndarray, labels: np.ndarray) -> Lexicon:
+        """The lexicon of some running words, given as places in a vocabulary, and their labels."""
+        spelled = np.concatenate([_spellings(some).hashes() for some in _slices(vocabulary)])
+        hashes, kinds = np.unique(spelled, return_inverse=True)
         counts = np.zeros((len(hashes), labels.max() + 1), np.float32)
-        np.add.at(counts, (kinds, labels), 1)
+        np.add.at(counts, (kinds.astype(np.int32)[tokens], labels), 1)
         common = counts.sum(axis=1) >= _MIN_LEXICON_COUNT
         return cls(hashes[common], (counts[common] / counts.sum(axis=0)).argmax(axis=1))
 
@@ -102,19 +104,19 @@ class WordTagger:
     @classmethod
     def train(cls, texts: pa.Array, languages: Sequence[str]) -> WordTagger:
         """Maximise the likelihood of code-switched chains spliced from texts that have letters."""
-        words = Words.of_letters(texts)
+        vocabulary, tokens, lengths = _numbered_words(texts)
         names, text_labels = np.unique(languages, return_inverse=True)
-        strings, labels = words.strings(), text_labels[words.owners]
+        labels = np.repeat(text_labels.astype(np.int16), lengths)
         tagger = cls(
             tuple(names.tolist()),
-            Lexicon.of(strings, labels),
+            Lexicon.of(vocabulary, tokens, labels),
             np.zeros((2**_FEATURE_BITS, len(names)), np.float32),
             np.zeros((len(names), len(names)), np.float32),
         )
         parameters = (tagger.weights, tagger.transitions)
         squared_gradients = [np.ones_like(values) for values in parameters]
-        for batch in _spliced_batches(len(words)):
-            gradients = tagger.gradients(strings.take(batch), labels[batch])
+        for batch in _spliced_batches(len(tokens)):
+            gradients = tagger.gradients(vocabulary.take(tokens[batch]), labels[batch])
             for values, squares, gradient in zip(parameters, squared_gradients, gradients):
                 squares += gradient**2
                 values += _LEARNING_RATE * gradient / np.sqrt(squares)
@@ -162,6 +164,25 @@ class WordTagger:
         yield known, _feature_ids("lexicon", self.lexicon.labels[entries])
 
 
+def _slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Stretches of strings that are small enough for their many working copies to stay small."""
+    step = max(len(values) * _SLICE_BYTES // max(values.nbytes, 1), 1)
+    return (values[first : first + step] for first in range(0, len(values), step))
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each running word's place among them, and each text's number of words."""
+    numbers: dict[str, int] = {}
+    tokens, lengths = [], []
+    for words in map(Words.of_letters, _slices(texts)):
+        coded = words.strings().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(False)
+        known = [numbers.setdefault(word, len(numbers)) for word in distinct]
+        tokens.append(np.array(known, np.int32)[coded.indices.to_numpy()])
+        lengths.append(words.counts)
+    return pa.array(numbers, pa.large_string()), np.concatenate(tokens), np.concatenate(lengths)
+
+
 def _spellings(words: pa.Array) -> Words:
     return Words.between_spaces(pc.utf8_lower(words))
 

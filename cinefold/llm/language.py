@@ -1,16 +1,19 @@
 """Identifying the language of every word, and from that of every document.
 
-A conditional random field is trained on a bounded sample, broadcast, and run over whole texts in
-the tasks that read them. Nothing is shuffled.
+A task trains a conditional random field on a bounded sample. It is broadcast, and run over whole
+texts in the tasks that read them. Nothing but the sample is shuffled.
 """
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.llm.batches import Columns, of_text, valid_text
+from cinefold.llm.batches import Columns, map_partitions, of_text, valid_text
 from cinefold.llm.corpus import document_id
 from cinefold.llm.crf import WordTagger
 from cinefold.llm.words import Words
@@ -43,14 +46,19 @@ def train_language_tagger(
         labelled.where(lot < max_documents / len(sizes))
         .select("lang", "text")
         .distinct()
-        .orderBy(F.xxhash64("text"), "lang")
+        .withColumn("turn", F.xxhash64("text", "lang"))
+        .orderBy("turn")
         .limit(max_documents)
-        .toArrow()
     )
-    sample = sample.filter(pc.match_substring_regex(sample["text"], _LETTER))
-    if not sample.num_rows:
-        return None
-    return WordTagger.train(sample["text"].combine_chunks(), sample["lang"].to_pylist())
+    trained = map_partitions(sample.coalesce(1), _train, "tagger binary").collect()
+    return pickle.loads(trained[0].tagger) if trained else None
+
+
+def _train(sample: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    lettered = [batch.filter(pc.match_substring_regex(batch["text"], _LETTER)) for batch in sample]
+    if any(map(len, lettered)):
+        rows = pa.concat_batches(lettered).sort_by("turn")
+        yield {"tagger": [pickle.dumps(WordTagger.train(rows["text"], rows["lang"].to_pylist()))]}
 
 
 def identify_languages(docs: DataFrame, tagger: WordTagger | None) -> DataFrame:
