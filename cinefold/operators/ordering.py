@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import constant
 from cinefold.operators.joins import lookup
-from cinefold.operators.skew import HotKeys, hot_key_test
+from cinefold.operators.skew import HotKeys, estimated_bytes, hot_key_test
 from cinefold.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -21,6 +21,7 @@ Order = Sequence[Column | str]
 # Spark prunes a ranking window before its shuffle only for limits up to this one.
 MAX_TOP_K = 1000
 _ONE_STEP_TOP_K = 100
+_ONE_STEP_BYTES = 64 * 2**20
 _TOP_K_LANES = 256
 
 # `monotonically_increasing_id` keeps the partition number above this many bits of row number.
@@ -100,6 +101,7 @@ def top_k_with_totals(
     Every input partition numbers its sorted rows before it cuts them off. The gap from one survivor
     to the next then counts the rows that it stands for, and a marker row closes the last gap. These
     partial counts travel with the rows, so unlike accumulators they survive a repeated task.
+    The survivors of a large table are merged in two steps.
     """
 
     def best(candidates: DataFrame, *within: str) -> DataFrame:
@@ -121,12 +123,13 @@ def top_k_with_totals(
     ordered = marked.drop("_row").sortWithinPartitions(*piece, *order)
     survivors = best(ordered.withColumn("_row", F.monotonically_increasing_id()), *piece)
     following = F.lead("_row").over(Window.partitionBy("_slice").orderBy("_row"))
-    weighed = survivors.withColumns(
-        {"_stands_for": following - F.col("_row"), "_lane": F.col("_slice") % _TOP_K_LANES}
-    )
-    lanes = summed(weighed.where(~F.col("_end")), F.col("_stands_for"), *keys, "_lane")
-    merged = summed(lanes, F.when(F.col(name) == 1, F.col("total")), *keys)
-    return merged.select(*rows.columns, name, "total")
+    candidates = survivors.withColumn("total", following - F.col("_row")).where(~F.col("_end"))
+    stands_for = F.col("total")
+    if estimated_bytes(rows) > _ONE_STEP_BYTES:
+        lanes = candidates.withColumn("_lane", F.col("_slice") % _TOP_K_LANES)
+        candidates = summed(lanes, stands_for, *keys, "_lane")
+        stands_for = F.when(F.col(name) == 1, F.col("total"))
+    return summed(candidates, stands_for, *keys).select(*rows.columns, name, "total")
 
 
 class WholeGroups:

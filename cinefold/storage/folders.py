@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cinefold.operators.joins import lookup, union_all
+from cinefold.operators.skew import fits_broadcast
 from cinefold.storage.buckets import buckets_for_bytes, read_bucketed, write_bucketed
 from cinefold.storage.location import Location
 from cinefold.storage.scratch import read_folders
@@ -153,21 +154,27 @@ class DataFolder:
 
     def live_rows(self, files: TableFiles, narrow: Narrowing | None = None) -> DataFrame:
         """The rows that nothing has superseded. `narrow` picks keys before any are joined."""
-        narrow = narrow or (lambda rows: rows)
         upserted, newest = set(map(partition_of, files.superseding)), set(files.newest)
 
+        def scan(folders: list[str], buckets: int) -> DataFrame:
+            rows = self._scan(files, folders, buckets)
+            return narrow(rows) if narrow else rows
+
         def live(folders: list[str], buckets: int) -> DataFrame:
             older = [f for f in folders if partition_of(f) in upserted and f not in newest]
             if not older:
-                return narrow(self._scan(files, folders, buckets))
+                return scan(folders, buckets)
             later = files.only(map(partition_of, older))
-            keys = narrow(self._superseding_keys(later))
+            keys = self._superseding_keys(later)
+            if narrow and not fits_broadcast(keys):
+                keys = narrow(keys)
             if buckets and set(map(buckets_of, later.superseding)) != {buckets}:
                 keys = keys.repartition(buckets, *files.key)
-            joined, rest = (folders, []) if buckets else (older, sorted({*folders} - {*older}))
-            rows = narrow(self._scan(files, joined, buckets))
+            # Where the join may shuffle whole folders, those that need none go around it.
+            rest = [] if buckets or narrow else sorted({*folders} - {*older})
+            rows = scan(older if rest else folders, buckets)
             rows = _join(rows, keys, files.key, buckets, "left_anti", _is_superseded())
-            return rows.union(narrow(self._scan(files, rest, buckets))) if rest else rows
+            return rows.union(scan(rest, buckets)) if rest else rows
 
         return _by_buckets(files.rows, live)
 

@@ -139,22 +139,26 @@ class CatalogState:
         return materialize(union_all(found).distinct()) if len(found) > 1 else found[0]
 
     def around(self, entity: str, ids: DataFrame) -> Catalog:
-        """The catalogue of some rows of an entity: they, their links, and the links' other ends."""
+        """The catalogue of some rows of an entity: they, their links, and the links' other ends.
+
+        A shelf of other ends that is so small as to be one partition is left whole.
+        """
         ends = {end.far_entity: end for end in self.ends if end.entity == entity}
         shelves, slots = [f"{entity}.id", *(end.shelf for end in ends.values())], self.slots(ids)
         own = self._read([f"{shelf}.{n}" for shelf in shelves for n in slots], ids.toDF("key"))
         near = MaterializedParts(own.where("NOT deleted"), "table")
 
-        def open_table(table: str) -> DataFrame:
+        def rows_of(table: str) -> DataFrame:
             if table not in ends:
-                return near.read(table).selectExpr(*edited_columns(table))
+                return near.read(table)
             shelf, end = f"{table}.id", ends[table]
+            if self.partitions == 1:
+                return self._store.read(STATE_TABLE, partitions=[f"{shelf}.0"]).where("NOT deleted")
             links = near.read(end.link)
             wanted = links.selectExpr(f"'{shelf}' AS shelf", f"{end.far_column} AS key")
-            found = self._find(wanted.distinct(), [shelf]).where("NOT deleted")
-            return found.selectExpr(*edited_columns(table))
+            return self._find(wanted.distinct(), [shelf]).where("NOT deleted")
 
-        return Catalog(open_table)
+        return Catalog(lambda table: rows_of(table).selectExpr(*edited_columns(table)))
 
     def _partition(self) -> Column:
         return F.concat_ws(".", "shelf", self.slot("key"))

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinefold import read_catalog
+from cinefold.operators import ordering
 from cinefold.operators.ordering import top_k_with_totals
 from cinefold.plans.admin.browse import ListRequest, list_page
 from tests.plans import counted, plan_of
 
 
 @pytest.mark.parametrize(("partitions", "k"), [(1, 3), (7, 1), (7, 1000), (300, 2)])
-def test_totals_count_the_rows_that_were_cut_off(spark, partitions, k):
+@pytest.mark.parametrize("one_step_bytes", [0, 2**30])
+def test_totals_count_the_rows_that_were_cut_off(spark, partitions, k, one_step_bytes, monkeypatch):
+    monkeypatch.setattr(ordering, "_ONE_STEP_BYTES", one_step_bytes)
     rng = random.Random(partitions)
     groups = [rng.choice([None, "a", "a", "a", "b", "z"]) for _ in range(900)] + ["alone"]
     rows = spark.createDataFrame(pa.table({"group": groups, "id": range(len(groups))}))
