@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ MAX_FOLDERS = 24
 COMPACT_AFTER_UPSERTS = 8
 COMPACT_AT_SHARE = 0.25
 
+# Folders with over this many times fewer buckets than others are small, and may be shuffled.
+_OUTGROWN = 8
+
+_REMEMBERED_SIZES = 2**18
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -130,7 +135,7 @@ class DataFolder:
 
     def __init__(self, root: Location):
         self.root = root
-        self._size = cache(lambda folder: (root / folder).size())
+        self._size = lru_cache(_REMEMBERED_SIZES)(lambda folder: (root / folder).size())
 
     def save(
         self, rows: DataFrame, version: int, key: Sequence[str], buckets: int, *split_by: str
@@ -176,7 +181,7 @@ class DataFolder:
             rows = _join(rows, keys, files.key, buckets, "left_anti", _is_superseded())
             return rows.union(scan(rest, buckets)) if rest else rows
 
-        return _by_buckets(files.rows, live)
+        return _by_buckets(files.rows, live, beside=files.superseding)
 
     def live_rows_with(self, files: TableFiles, facts: DataFrame) -> DataFrame:
         """The live rows, left-joined to `facts` by the very join that hides the others."""
@@ -188,7 +193,7 @@ class DataFolder:
             by_key = alike.groupBy(*files.key).agg(*noted)
             return _join(self._scan(files, folders, buckets), by_key, files.key, buckets, "left")
 
-        rows = _by_buckets(files.rows, joined)
+        rows = _by_buckets(files.rows, joined, beside=[*files.rows, *files.superseding])
         return rows.where(F.coalesce(~_is_superseded(), F.lit(True))).drop("_rewritten_in")
 
     def compaction(
@@ -259,10 +264,16 @@ class DataFolder:
         return sorted(folders, key=self._size)[: len(folders) // 2]
 
 
-def _by_buckets(folders: Sequence[str], read: Callable[[list[str], int], DataFrame]) -> DataFrame:
-    """Unite what `read` makes of each group of equally bucketed folders."""
-    groups = _grouped(folders, buckets_of) or {0: []}
-    return union_all(read(alike, buckets) for buckets, alike in groups.items())
+def _by_buckets(
+    folders: Sequence[str], read: Callable[[list[str], int], DataFrame], beside: Sequence[str] = ()
+) -> DataFrame:
+    """Unite what `read` makes of each group of equally bucketed folders.
+
+    Buckets that are too few to hold the keys of the folders `beside` them are not used.
+    """
+    least = max(map(buckets_of, beside), default=0) / _OUTGROWN
+    groups = _grouped(folders, lambda f: buckets_of(f) if buckets_of(f) >= least else 0)
+    return union_all(read(alike, buckets) for buckets, alike in (groups or {0: []}).items())
 
 
 def _join(

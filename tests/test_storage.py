@@ -123,6 +123,16 @@ def test_equally_bucketed_upserts_are_read_without_any_shuffle_or_sort(shuffling
     assert not [table for table in shuffling.catalog.listTables() if "cinefold" in table.name]
 
 
+def test_the_keys_of_a_large_upsert_are_not_sent_to_the_one_bucket_of_a_small_table(store, rows):
+    store.commit(Replace("t", rows(a=1, b=1), ["id"], layout=Layout(buckets=1)))
+    store.commit(Upsert("t", rows(b=2, c=2), ["id"], layout=Layout(buckets=16)))
+    with_facts = store.read_with("t", rows(a=7).toDF("id", "fact")).drop("_version")
+    plans = plan_of(store.read("t")) + plan_of(with_facts)
+    assert not re.search(r"SinglePartition|partitioning\(id#\d+, 1\)", plans)
+    assert held(with_facts) == [("a", 1, 7), ("b", 2, None), ("c", 2, None)]
+    assert held(store.read("t")) == held(with_facts.drop("fact"))
+
+
 @pytest.mark.parametrize("buckets", [0, 2])
 def test_only_the_worn_partition_is_compacted(store, rows, monkeypatch, buckets):
     monkeypatch.setattr(folders, "COMPACT_AFTER_UPSERTS", 2)
