@@ -89,21 +89,15 @@ def line_links(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     in a crowd with one and the same SimHash is either alike the crowd's commonest line, and then
     part of its group, or it is hashed afresh together with the others that are not.
     """
-    links, simhashes = [], LoopState()
-
-    def search(lines: DataFrame, likeness: LineLikeness, rare_only: bool) -> Candidates:
-        hashed = line_simhashes(lines, likeness, len(links), rare_only)
-        return find_candidates(settle(hashed, simhashes), likeness)
-
+    links = []
     while True:
-        pairs, crowds = search(distinct_lines(lines), likeness, rare_only=False)
-        pairs = settle(pairs)
+        pairs, crowds = _search(distinct_lines(lines), likeness, attempt=len(links))
         ends = settle(crowds.union(pairs.select(F.explode(F.array("a", "b")))).distinct())
         suspects = settle(distinct_lines(lookup(lines, ends, "digest", "left_semi")))
         compared = pairs.select("a", "b")
         if not links and not crowds.isEmpty():
             finer = replace(likeness, blocks=_CROWD_BLOCK_FACTOR * likeness.blocks)
-            more = search(suspects.join(crowds, "digest", "left_semi"), finer, rare_only=True)
+            more = _search(suspects.join(crowds, "digest", "left_semi"), finer, rare_only=True)
             compared = compared.union(more.pairs.select("a", "b")).distinct()
         links.append(settle(_alike(compared, suspects, likeness)))
         unsplit = pairs.dropna().join(links[-1], ["a", "b"], "left_anti").select("unsplit")
@@ -112,6 +106,16 @@ def line_links(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
         lines = settle(suspects.join(unsplit.toDF("digest"), "digest"))
 
 
+def _search(
+    lines: DataFrame, likeness: LineLikeness, attempt: int = 0, rare_only: bool = False
+) -> Candidates:
+    """The candidates among distinct lines. Their SimHashes leave the disk with this step."""
+    stored = LoopState()
+    simhashes = settle(line_simhashes(lines, likeness, attempt, rare_only), stored)
+    pairs, crowds = find_candidates(simhashes, likeness)
+    return Candidates(settle(pairs, stored), crowds)
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     spellings = lines.select("digest", spelled(F.split("text", " ")).alias("words"))
     for end in ("a", "b"):
