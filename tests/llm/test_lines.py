@@ -197,7 +197,6 @@ def test_recall_and_precision_on_the_large_sample(spark, large_sample_dir):
     links = line_links(normalised_lines(read_documents(spark, large_sample_dir)), LineLikeness())
     groups = dict(connected_components(links).collect())
     assert set(map(tuple, links.collect())) <= pairs
-    print("RECALL", sum(groups.get(a, a) == groups.get(b, b) for a, b in pairs), len(pairs))
     assert sum(groups.get(a, a) == groups.get(b, b) for a, b in pairs) >= 0.98 * len(pairs) > 0
 
 
