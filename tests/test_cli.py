@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from cinefold.cli import build_parser, main
 from cinefold.job import all_jobs
 from cinefold.sinks.receivers import HttpReceiver
+from tests.tables import write_tables
 
 
 def parse(line: str) -> dict:
@@ -66,3 +67,18 @@ def test_dump_and_load(spark, small_dir, tmp_path, capsys):
     main(["dump", small_dir, str(tmp_path / "dump")])
     main(["load", str(tmp_path / "dump"), str(tmp_path / "tables")])
     assert "|person_film_work|10|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_captured_edits_can_be_applied_in_place(spark, small_dir, tmp_path, capsys):
+    empty = write_tables(tmp_path)
+    main(["capture", empty, small_dir, "2024-07-02T00:00:00", empty])
+    main(["apply_all_edits", empty, "--output-dir", empty])
+    assert "|film_work|4|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_load_requests(spark, tmp_path, capsys):
+    # A made-up line.
+    line = '192.0.2.1 - 7 [01/Jul/2024:03:00:00 +0300] "GET /?page=2 HTTP/1.1" 200 5 "-" "-" "-"'
+    (tmp_path / "access.log.1").write_text(line)
+    main(["load_requests", f"{tmp_path}/access.log*", str(tmp_path / "tables")])
+    assert "|7|GET|/|2|2024-07-0100:00:00|" in capsys.readouterr().out.replace(" ", "")
