@@ -157,6 +157,10 @@ class DataFolder:
             saved = [f"{at}/{name}" for at in saved for name in (self.root / at).names("*=*")]
         return saved
 
+    def size(self, files: TableFiles) -> int:
+        """The bytes of the stored rows, superseded ones included."""
+        return sum(map(self._size, files.rows))
+
     def live_rows(self, files: TableFiles, narrow: Narrowing | None = None) -> DataFrame:
         """The rows that nothing has superseded. `narrow` picks keys before any are joined."""
         upserted, newest = set(map(partition_of, files.superseding)), set(files.newest)

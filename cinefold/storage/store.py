@@ -9,7 +9,7 @@ upserts amount to a good share of a partition and it is rewritten without them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -184,6 +184,10 @@ class TableStore:
         folders = self._tables[table].only(partitions).rows if table in self else ()
         return max(map(buckets_of, folders), default=0)
 
+    def size(self, table: str, partitions: Iterable[str] | None = None) -> int:
+        """The bytes that the rows of a table or of some partitions take. No file is opened."""
+        return self._data.size(self._tables[table].only(partitions))
+
     def stage(self, write: Write) -> Staged:
         """Save the files of a write. No reader sees them until they are committed."""
         version, key, aside, layout = self.version + 1, list(write.key), write.aside, write.layout
@@ -250,6 +254,19 @@ class TableStore:
         )
         self._publish([], dict(zip(self._tables, compactions)), None)
 
+    def rearrange(self, layouts: Mapping[str, Layout], **properties) -> None:
+        """Rewrite whole tables in new layouts, and publish them with the `properties` that say so.
+
+        The rows stay the same but count as written by this commit. If it fails, neither the store
+        nor this instance has changed.
+        """
+        rewrites = [
+            Replace(table, self.read(table), self._tables[table].key, layout=layout)
+            for table, layout in layouts.items()
+        ]
+        self._publish(in_parallel(self.spark, self.stage, rewrites), {}, None, properties)
+        log.info("rearranged %s in %s", list(layouts), self.folder.uri)
+
     def unused_folders(self) -> list[Location]:
         """Folders that this version does not read. Expiring them is left to their owner."""
         used = {f for files in self._tables.values() for f in (*files.rows, *files.superseding)}
@@ -269,6 +286,7 @@ class TableStore:
         staged: Sequence[Staged],
         compactions: dict[str, tuple[TableFiles, TableFiles]],
         batch: str | None,
+        new_properties: Mapping | None = None,
     ) -> None:
         with self._publishing:
             tables = _tables_after(self._tables, staged)
@@ -278,9 +296,10 @@ class TableStore:
             record = {
                 "tables": {name: asdict(files) for name, files in tables.items()},
                 "last_batch": last_batch,
-                "properties": self.properties,
+                "properties": {**self.properties, **(new_properties or {})},
             }
             self._journal.add(self.version + 1, record)
+            self.properties.update(new_properties or {})
             self.version, self._tables, self.last_batch = self.version + 1, tables, last_batch
 
 

@@ -3,7 +3,8 @@
 Every row lies on the shelf `<table>.id`. A link also lies on a shelf for each of its ends, so that
 a film finds its links, and a renamed person or genre finds its films. Each shelf is cut into
 partitions by a hash of its key. A batch opens only the partitions of the keys that it asks for, and
-adds files only to those of the rows that it changes.
+adds files only to those of the rows that it changes. Partitions that outgrow their limit are split,
+so a lookup costs about the same however far the catalogue grows after the first load.
 
 A row keeps the stamp of the edit that decided it, and a deleted row stays as a marker. So a late
 or repeated edit can neither override a newer one nor bring a row back.
@@ -11,7 +12,7 @@ or repeated edit can neither override a newer one nor bring a row back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +22,19 @@ from cinefold.catalog import Catalog
 from cinefold.model import LINK_TABLES
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.merge import net_changes
+from cinefold.operators.skew import estimated_bytes
 from cinefold.plans.upkeep.changes import CHANGE_KEY, edited_columns
-from cinefold.storage.buckets import buckets_for
+from cinefold.storage.buckets import DEFAULT_BUCKET_BYTES, buckets_for, buckets_for_bytes
 from cinefold.storage.scratch import MaterializedParts, materialize
 from cinefold.storage.store import Layout, Replace, Staged, TableStore, Upsert
 
 STATE_TABLE = "catalog_state"
 
+# Partitions above this size are split back to the size of a bucket. That rewrites all rows, but
+# only when they have grown severalfold, so all splits together cost little more than the last one.
+PARTITION_BYTES_SETTING = "spark.cinefold.maxStatePartitionBytes"
+DEFAULT_PARTITION_BYTES = 4 * DEFAULT_BUCKET_BYTES
+
 _STATE_KEY = ["shelf", "key", "id"]
 _PARTITIONS_PROPERTY = "partitions_per_shelf"
 
@@ -60,14 +67,14 @@ _ENDS = tuple(
 class CatalogState:
     """Some `tables` of a catalogue, with all edits that `store` has committed."""
 
-    def __init__(self, store: TableStore, tables: Sequence[str]):
-        self._store, self.tables = store, tables
+    def __init__(self, store: TableStore, tables: Sequence[str], partitions: int | None = None):
+        self._store, self.tables, self._planned = store, tables, partitions
         self.ends = [end for end in _ENDS if end.link in tables and end.entity in tables]
 
     @property
     def partitions(self) -> int:
-        """How many partitions a shelf has: a power of two that the first load has chosen."""
-        return self._store.properties[_PARTITIONS_PROPERTY]
+        """How many partitions a shelf has: a power of two that grows with the catalogue."""
+        return self._planned or self._store.properties[_PARTITIONS_PROPERTY]
 
     def slot(self, key: Column | str) -> Column:
         """The number of the partition that holds a key."""
@@ -109,6 +116,26 @@ class CatalogState:
         contest = union_all([stored, changes]).drop("shelf", "key")
         return EditedRows(net_changes(contest, CHANGE_KEY, **{n: F.max(n) for n in remembered}))
 
+    def with_room_for(self, edited: EditedRows) -> CatalogState:
+        """The state in as many partitions as it needs to take in edited rows; see `reshelve`.
+
+        Ids are unique and hash evenly, so one partition tells the size of a table's whole shelf.
+        """
+
+        def size(table: str) -> int:
+            stored = self.partitions * self._store.size(STATE_TABLE, [f"{table}.id.0"])
+            return stored + estimated_bytes(edited.of(table))
+
+        spark, largest = self._store.spark, max(map(size, edited.tables), default=0)
+        limit = int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+        needed = buckets_for_bytes(spark, largest) if largest > limit * self.partitions else 0
+        return CatalogState(self._store, self.tables, max(needed, self.partitions))
+
+    def reshelve(self, results: Mapping[str, Layout]) -> None:
+        """Move the stored rows into this state's partitions, in one commit with some `results`."""
+        layouts = {STATE_TABLE: Layout(self._partition()), **results}
+        self._store.rearrange(layouts, **{_PARTITIONS_PROPERTY: self.partitions})
+
     def record(self, edited: EditedRows) -> Upsert:
         """The write that shelves edited rows, and takes links off the keys that they have left."""
         shelved = self._shelved(edited.of(*self.tables))
