@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.operators.sieve import before_join, on_suspects
+
 CHANGE_COLUMNS = ("edit_id", "edited_at", "deleted", "first_saved")
 
 
@@ -42,7 +44,8 @@ def saved_rows(table: DataFrame, net: DataFrame) -> DataFrame:
 
     A row that the table has keeps its `created`; a new one is created by its first save.
     """
-    known = table.join(net.select("id"), "id", "left_semi")
+    ids = net.select("id")
+    known = before_join(table, ids).join(ids, "id", "left_semi")
     known = known.select("id", "created", F.lit(True).alias("_known"))
     stamps = {
         "created": F.when(F.col("_known"), F.col("created")).otherwise(F.col("first_saved")),
@@ -52,6 +55,11 @@ def saved_rows(table: DataFrame, net: DataFrame) -> DataFrame:
     return saves.withColumns(stamps).select(*table.columns)
 
 
+def without_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `id` is not among `ids`. Most of them are not shuffled."""
+    return on_suspects(table, lambda rows: rows.join(ids, "id", "left_anti"), ids)
+
+
 def apply_changes(table: DataFrame, net: DataFrame) -> DataFrame:
     """The table after net changes. While their keys fit a broadcast, it is never shuffled."""
-    return table.join(net.select("id"), "id", "left_anti").unionByName(saved_rows(table, net))
+    return without_ids(table, net.select("id")).unionByName(saved_rows(table, net))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.model import ENTITY_TABLES, LINK_TABLES, LinkTable
 from cinefold.operators.joins import flag_matches, union_all
+from cinefold.operators.sieve import on_suspects
 from cinefold.storage.scratch import materialize
 
 
@@ -36,10 +37,17 @@ def mark_deleted(catalog: Catalog, keys: DataFrame) -> dict[str, DataFrame]:
         return marked.withColumn("cause", F.when(F.col("gone"), "direct")).drop("gone")
 
     def links(link: LinkTable) -> DataFrame:
-        marked = catalog[link.name]
-        ends = {"film": ("film_work", "film_work_id"), "target": (link.target, link.target_key)}
-        for end, (table, column) in ends.items():
-            marked = flag_matches(marked, _ids(keys, table).toDF(column), column, end)
+        ends = {
+            "film": _ids(keys, "film_work").toDF("film_work_id"),
+            "target": _ids(keys, link.target).toDF(link.target_key),
+        }
+
+        def flagged(rows: DataFrame) -> DataFrame:
+            for end, ids in ends.items():
+                rows = flag_matches(rows, ids, ids.columns, end)
+            return rows
+
+        marked = on_suspects(catalog[link.name], flagged, *ends.values())
         film, target = F.col("film"), F.col("target")
         cause = F.when(film & target, "both").when(film, "film").when(target, "target")
         return marked.withColumn("cause", cause).drop(*ends)

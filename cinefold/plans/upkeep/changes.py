@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.model import CREDITS, DEFAULT_ROLE, FILM_FIELDS, GENRE_LINKS, LINK_TABLES, LinkTable
 from cinefold.operators.joins import lookup, union_all
-from cinefold.operators.merge import CHANGE_COLUMNS, apply_changes, net_changes
+from cinefold.operators.merge import CHANGE_COLUMNS, apply_changes, net_changes, without_ids
+from cinefold.operators.sieve import sieved
 from cinefold.storage.scratch import materialize
 
 CHANGE_KEY = ["table", "id"]
@@ -148,7 +149,7 @@ class _Overlay(Catalog):
     def _merged(self, table: str, read: Callable[[Catalog], DataFrame]) -> DataFrame:
         columns = edited_columns(table)
         stored = read(self._stored).selectExpr(*columns)
-        unedited = stored.join(self._changes.ids(table), "id", "left_anti")
+        unedited = without_ids(stored, self._changes.ids(table))
         return unedited.union(read(self._saved).selectExpr(*columns))
 
 
@@ -167,4 +168,5 @@ def links_to_deleted(catalog: Catalog, changes: CatalogChanges, link: LinkTable)
     """The `film_work_id` of each link whose person or genre is deleted, and when that was."""
     deleted = changes.net(link.target).where("deleted")
     deleted = deleted.select(F.col("id").alias(link.target_key), "edited_at")
-    return lookup(catalog[link.name], deleted, link.target_key).select("film_work_id", "edited_at")
+    links = sieved(catalog[link.name], deleted.select(link.target_key))
+    return lookup(links, deleted, link.target_key).select("film_work_id", "edited_at")

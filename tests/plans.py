@@ -4,6 +4,7 @@ import io
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
@@ -16,6 +17,34 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+class Shuffle(NamedTuple):
+    """The types of a shuffle's `columns` by name, and its number of `rows`."""
+
+    columns: dict[str, str]
+    rows: int
+
+
+def shuffles_of(frame: DataFrame) -> list[Shuffle]:
+    """Compute `frame`, and list the shuffles that this took."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    def below(node) -> Iterator[Shuffle]:
+        name = node.nodeName()
+        if name == "Exchange":
+            columns = {c.name(): c.dataType().simpleString() for c in items(node.output())}
+            yield Shuffle(columns, node.metrics().apply("shuffleRecordsWritten").value())
+        if name == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        for child in [node.plan()] if name.endswith("QueryStage") else items(node.children()):
+            yield from below(child)
+
+    execution = frame.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return list(below(execution.executedPlan()))
+
+
 def counted(rows: DataFrame, total: Accumulator) -> DataFrame:
     """The same rows, whose number is added to `total` whenever they are read."""
 
