@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cinefold.operators.joins import lookup, union_all
+from cinefold.operators.sieve import on_suspects
 from cinefold.operators.skew import fits_broadcast
 from cinefold.storage.buckets import buckets_for_bytes, read_bucketed, write_bucketed
 from cinefold.storage.location import Location
-from cinefold.storage.scratch import read_folders
+from cinefold.storage.scratch import DENSE_CODEC, read_folders
 
 # Stored with each row: the commit that wrote it, and in a partitioned table its partition.
 VERSION, PARTITION = "_version", "_partition"
@@ -151,7 +152,7 @@ class DataFolder:
         if buckets:
             write_bucketed(rows, folder, buckets, key, levels)
         else:
-            rows.write.parquet(folder.uri, partitionBy=levels)
+            rows.write.parquet(folder.uri, partitionBy=levels, compression=DENSE_CODEC)
         saved = [folder.uri.removeprefix(self.root.uri + "/")]
         for _ in levels:
             saved = [f"{at}/{name}" for at in saved for name in (self.root / at).names("*=*")]
@@ -182,7 +183,7 @@ class DataFolder:
             # Where the join may shuffle whole folders, those that need none go around it.
             rest = [] if buckets or narrow else sorted({*folders} - {*older})
             rows = scan(older if rest else folders, buckets)
-            rows = _join(rows, keys, files.key, buckets, "left_anti", _is_superseded())
+            rows = _without_superseded(rows, keys, files.key, buckets)
             return rows.union(scan(rest, buckets)) if rest else rows
 
         return _by_buckets(files.rows, live, beside=files.superseding)
@@ -280,6 +281,17 @@ def _by_buckets(
     return union_all(read(alike, buckets) for buckets, alike in (groups or {0: []}).items())
 
 
+def _without_superseded(
+    rows: DataFrame, keys: DataFrame, key: list[str], buckets: int
+) -> DataFrame:
+    """Of rows without buckets, only those whose key may have been written again are shuffled."""
+
+    def hide(some: DataFrame) -> DataFrame:
+        return _join(some, keys, key, buckets, "left_anti", _is_superseded())
+
+    return hide(rows) if buckets else on_suspects(rows, hide, keys.select(*key))
+
+
 def _join(
     rows: DataFrame,
     notes: DataFrame,
