@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cinefold.catalog import Catalog
 from cinefold.functions.arrays import names_where, or_empty
 from cinefold.model import LINK_TABLES, LinkTable
-from cinefold.operators.joins import flag_matches, union_all
+from cinefold.operators.joins import union_all
 from cinefold.operators.rules import valid_rows
+from cinefold.operators.sieve import matching
 from cinefold.operators.skew import estimated_bytes
 from cinefold.plans.documents.collections import MOVIES, Collection, valid_entries
 from cinefold.plans.documents.movies import MOVIE_FIELDS
@@ -30,10 +31,9 @@ def _films_of_touched_links(base: Catalog, changes: CatalogChanges, link: LinkTa
     """
     columns = ["id", "film_work_id", link.target_key]
     versions = base[link.name].select(*columns).union(changes.of(link.name).select(*columns))
-    versions = flag_matches(versions, changes.ids(link.name), "id", "edited")
-    targets = changes.ids(link.target).toDF(link.target_key)
-    versions = flag_matches(versions, targets, link.target_key, "target_edited")
-    return versions.where("edited OR target_edited").select(F.col("film_work_id").alias("id"))
+    edited = changes.ids(link.name), changes.ids(link.target).toDF(link.target_key)
+    touched = union_all(matching(versions, keys) for keys in edited)
+    return touched.select(F.col("film_work_id").alias("id"))
 
 
 def touched_films(base: Catalog, changes: CatalogChanges) -> DataFrame:
@@ -58,7 +58,7 @@ def movie_delta(catalog: Catalog, changes: CatalogChanges) -> DataFrame:
     films = touched_films(catalog, changes)
 
     def documents(state: Catalog) -> DataFrame:
-        return valid_rows(MOVIES.check(MOVIES.build(state.around_films(films))))
+        return valid_rows(MOVIES.check(MOVIES.build(state.for_documents("film_work", films))))
 
     before, after = in_parallel(
         films.sparkSession, documents, [catalog, changes.laid_over(catalog)]
