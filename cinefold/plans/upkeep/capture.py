@@ -16,6 +16,7 @@ from cinefold.functions.dates import instant
 from cinefold.model import CATALOG_SCHEMAS, EDIT_LOGS, LINK_TABLES, LOG_SCHEMAS
 from cinefold.operators.joins import union_all
 from cinefold.operators.ordering import enumerate_rows
+from cinefold.operators.sieve import sieved
 from cinefold.plans.upkeep.changes import as_logged, edited_columns, tables_in_log
 from cinefold.storage.store import Replace, TableStore
 
@@ -41,7 +42,8 @@ def capture_changes(
     def edits(table: str) -> DataFrame:
         own = stamped.where(F.col("source") == table)
         deletes = own.where(F.col("op") == "delete")
-        saves = own.where(F.col("op") != "delete").drop("film_work_id").join(newer[table], "id")
+        saves = own.where(F.col("op") != "delete").drop("film_work_id")
+        saves = saves.join(sieved(newer[table], saves.select("id")), "id")
         return as_logged(table, union_all([saves, deletes]), "edit_id", "op", *stamps)
 
     def log(name: str) -> Replace:
