@@ -11,6 +11,8 @@ from cinefold.functions.paging import page_of
 from cinefold.model import CREDITS, ENTITY_TABLES, GENRE_LINKS, LABEL_COLUMNS, LinkTable
 from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.ordering import enumerate_rows
+from cinefold.operators.sieve import sieved
+from cinefold.operators.skew import fits_broadcast
 from cinefold.plans.documents.movies import build_movie_documents
 from cinefold.plans.sync.state import Watermarks
 from cinefold.storage.scratch import materialize
@@ -34,6 +36,8 @@ def links_to_changed(catalog: Catalog, link: LinkTable, watermark: datetime | No
     changed = changed_since(catalog[link.target], watermark)
     changed = changed.select(F.col("id").alias("target_id"), "modified")
     links = catalog.links(link).select(F.col("film_id").alias("id"), "target_id")
+    if watermark is not None and not fits_broadcast(changed):
+        links = sieved(links, changed.select("target_id"))
     return lookup(links, changed, "target_id")
 
 
