@@ -4,15 +4,15 @@ This is a nearest-neighbour model. Each film's whole cast is folded into a vecto
 the films to which its people lead most strongly, where a person leads to each of their films by
 that film's share of their viewers. A client's score for a film comes from the vectors of all films
 that they viewed. So the work is linear in the credits and in the views, and a huge cast is never
-joined to a huge audience.
+joined to a huge audience. Films and people travel as numbers, which sort as their ids do.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.catalog import Catalog
-from cinefold.model import CREDITS
 from cinefold.operators.joins import lookup
+from cinefold.operators.numbering import Numbering
 from cinefold.operators.ordering import enumerate_rows, top_k
 from cinefold.storage.scratch import materialize
 
@@ -29,15 +29,22 @@ def _most_appealing() -> list[Column | str]:
     return [F.desc("appeal"), "film_id"]
 
 
-def _with_appeal(catalog: Catalog, views: DataFrame) -> DataFrame:
+def _with_appeal(films: DataFrame, views: DataFrame) -> DataFrame:
     """Each `film_id` with its `appeal`, which is one more than its number of viewers."""
-    films = catalog.films().join(views.groupBy("film_id").count(), "film_id", "left")
+    films = films.join(views.groupBy("film_id").count(), "film_id", "left")
     return films.select("film_id", (F.coalesce("count", F.lit(0)) + 1).alias("appeal"))
 
 
-def _neighbours(catalog: Catalog, films: DataFrame, width: int) -> DataFrame:
+def _casts(catalog: Catalog, film_numbers: Numbering) -> DataFrame:
+    """The numbers of each existing `film_id` and `person_id` that a credit links, once."""
+    credits = catalog.person_film_work.select(F.col("film_work_id").alias("film_id"), "person_id")
+    people = Numbering(catalog.person.select("id"))
+    return people.encode(film_numbers.encode(credits, "film_id"), "person_id").distinct()
+
+
+def _neighbours(casts: DataFrame, films: DataFrame, width: int) -> DataFrame:
     """The vector of each viewed `film_id`: up to `width` rows of `neighbour` and `weight`."""
-    credits = materialize(lookup(catalog.pairs(CREDITS), films, "film_id"))
+    credits = materialize(lookup(casts, films, "film_id"))
     totals = credits.groupBy("person_id").agg(F.sum("appeal").alias("total"))
     best_known = top_k(credits, ["person_id"], _most_appealing(), width + 1)
     offers = lookup(best_known, totals, "person_id").select(
@@ -70,10 +77,12 @@ def recommend(views: DataFrame, catalog: Catalog, best: int, width: int = NEIGHB
     A film's score is its mean weight in the vectors of the viewed films, times the number of those
     that lead to it, because agreement among several is what shows a taste.
     """
-    films = materialize(_with_appeal(catalog, views))
     activity = views.groupBy("client_id").agg(F.count("*").alias("seen"))
+    numbers = Numbering(catalog.films())
+    views = materialize(numbers.encode(views, "film_id"))
+    films = materialize(_with_appeal(numbers.encode(catalog.films(), "film_id"), views))
     support = (
-        lookup(views, _neighbours(catalog, films, width), "film_id")
+        lookup(views, _neighbours(_casts(catalog, numbers), films, width), "film_id")
         .groupBy("client_id", "neighbour")
         .agg((F.sum("weight") / _SHARE_UNITS * F.count("*")).alias("support"))
     )
@@ -84,4 +93,4 @@ def recommend(views: DataFrame, catalog: Catalog, best: int, width: int = NEIGHB
     scores = offers.groupBy("client_id", "film_id").agg(F.max("score").alias("score"))
     unseen = scores.join(views, ["client_id", "film_id"], "left_anti")
     ranked = top_k(unseen, ["client_id"], [F.desc("score"), "film_id"], best)
-    return ranked.select("client_id", "rank", "film_id", "score")
+    return numbers.decode(ranked, "film_id").select("client_id", "rank", "film_id", "score")
