@@ -37,9 +37,9 @@ def due_entries(catalog: Catalog, collection: Collection, since: Watermarks) ->
         return collection.entries(catalog)
     ids = due_ids(catalog, collection, since)
     if collection.source == "film_work":
-        return collection.entries(catalog.around_films(materialize(ids)))
+        return collection.entries(catalog.for_documents("film_work", materialize(ids)))
     changed = {collection.source: changed_since(catalog[collection.source], watermark)}
-    narrowed = catalog.around_people(ids) if collection.source == "person" else catalog
+    narrowed = catalog.for_documents("person", ids) if collection.source == "person" else catalog
     return collection.entries(narrowed.with_tables(**changed))
 
 
