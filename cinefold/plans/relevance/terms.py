@@ -1,11 +1,12 @@
 """An inverted index over the text fields of the movie documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import grouped_by
 from cinefold.functions.text import words
 from cinefold.operators.joins import lookup
+from cinefold.operators.skew import hot_key_test
 from cinefold.storage.scratch import materialize
 
 INDEXED_FIELDS = ("title", "description", "director", "genre", "actors_names", "writers_names")
@@ -29,9 +30,26 @@ def build_term_index(documents: DataFrame) -> DataFrame:
     terms = fields.withColumn("uses", F.explode(grouped_by(occurrences, "term")))
     term = F.col("uses")[0]["term"].alias("term")
     positions = F.col("uses.place").alias("positions")
-    postings = materialize(terms.select("field", term, "film_id", positions))
+    return _sorted_and_counted(materialize(terms.select("field", term, "film_id", positions)))
 
-    frequencies = postings.groupBy("field", "term").agg(F.count("*").alias("films"))
-    shared_terms = materialize(frequencies.where(F.col("films") > 1))
-    index = lookup(postings, shared_terms, ["field", "term"], "left").fillna({"films": 1})
-    return index.repartitionByRange(*INDEX_KEY).sortWithinPartitions(*INDEX_KEY)
+
+def _sorted_and_counted(postings: DataFrame) -> DataFrame:
+    """Add `films` in the one shuffle that sorts the postings, which keeps a term's rows together.
+
+    Only oversized terms are cut into ranges of films. These few are counted beforehand.
+    """
+    together, counted = ["field", "term"], F.lit(None)
+    hot = hot_key_test(postings, together)
+    if hot is not None:
+        counts = postings.where(hot).groupBy(*together).agg(F.count("*").alias("films"))
+        postings = lookup(postings, F.broadcast(counts), together, "left")
+        together, counted = [*together, "lane"], F.col("films")
+        postings = postings.withColumn("lane", F.when(counted.isNotNull(), F.col("film_id")))
+    whole_term = (
+        Window.partitionBy(*together)
+        .orderBy("film_id")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    films = F.coalesce(counted, F.count("*").over(whole_term))
+    index = postings.repartitionByRange(*together).withColumn("films", films)
+    return index.sortWithinPartitions(*together, "film_id").drop("lane")
