@@ -8,6 +8,7 @@ from cinefold.functions.ratings import rating_in_range
 from cinefold.model import CREDITS
 from cinefold.operators.graph import connected_components, distances, member_rank, propagate_labels
 from cinefold.operators.joins import lookup
+from cinefold.operators.numbering import Numbering
 from cinefold.storage.scratch import materialize
 
 
@@ -64,8 +65,15 @@ def influence(catalog: Catalog, iterations: int, damping: float) -> DataFrame:
 
 
 def communities(catalog: Catalog, iterations: int) -> DataFrame:
-    """Each person's circle, found by label propagation, and how many people are in it."""
-    labelled = _everyone(catalog, propagate_labels(memberships(catalog), iterations))
+    """Each person's circle, found by label propagation, and how many people are in it.
+
+    Every vote is shuffled, so labels travel as numbers that sort as the ids do.
+    """
+    people, films = Numbering(catalog.person.select("id")), Numbering(catalog.films())
+    credits = catalog.person_film_work.select("person_id", "film_work_id").toDF("member", "group")
+    edges = materialize(people.encode(films.encode(credits, "group"), "member").distinct())
+    labels = propagate_labels(edges, iterations)
+    labelled = _everyone(catalog, people.decode(people.decode(labels, "label"), "member"))
     circles = labelled.select("person_id", F.coalesce("label", "person_id").alias("community_id"))
     sizes = circles.groupBy("community_id").agg(F.count("*").alias("people"))
     return lookup(circles, sizes, "community_id")
