@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.llm.corpus import settle
-from cinefold.operators.joins import flag_matches, lookup
+from cinefold.operators.joins import lookup
 
 BLOCK_BITS = 32
 
@@ -22,6 +22,9 @@ _MAX_GRAM_WORDS = 3
 _MAX_SPOILED_SHARE = 0.6
 _LINE = ["copies", "digest", "size", "parity"]
 
+# Up to this many lines, testing all sizes and parities of a bucket is cheaper than reading words.
+_SCREENED_LINES = 2048
+
 
 @dataclass(frozen=True)
 class LineLikeness:
@@ -53,31 +56,30 @@ class LineLikeness:
         return self.bucket_lines * 4 ** (_MAX_GRAM_WORDS - self.gram_words)
 
     def edits(self, words: Column) -> Column:
-        """The edits allowed in so many words, in decimal arithmetic."""
-        return (words * F.expr(f"1 - {self.min_similarity:f}")).cast("int")
+        """The edits allowed in so many words, in whole numbers so that no rounding errs."""
+        millionths = 10**6 - int(f"{self.min_similarity:f}".replace(".", ""))
+        return F.call_function("div", words.cast("long") * millionths, F.lit(10**6)).cast("int")
 
 
 class Candidates(NamedTuple):
-    """The digests `a` and `b` of the `pairs` worth comparing, and the `digest`s of the `crowds`.
+    """The digests `a` and `b` of the `pairs` to compare first, and the `crowds` to search then.
 
-    Crowds are the lines in buckets that stay crowded on more than one block. Where one agrees on
-    all bits, a pair's `unsplit` names the line that has met only the crowd's commonest line.
+    `crowds` has the `bucket` and `line` of everything in a crowded bucket that may have a partner
+    there. Where a crowd agrees on all bits, a pair's `unsplit` names the line that has met only the
+    crowd's commonest line.
     """
 
     pairs: DataFrame
     crowds: DataFrame
 
 
-def line_simhashes(
-    lines: DataFrame, likeness: LineLikeness, attempt: int = 0, rare_only: bool = False
-) -> DataFrame:
+def line_simhashes(lines: DataFrame, likeness: LineLikeness, attempt: int = 0) -> DataFrame:
     """Each line's `copies`, `digest`, `size` in words, `parity`, and the `blocks` of its SimHash.
 
     `lines` has one `text` of words and single spaces per `digest`; if it was just grouped by that,
     nothing is shuffled. A block without voters is null. Every word flips one bit of the parity.
     Each further `attempt` hashes afresh and tells n-grams apart more finely by their place, so any
-    lines that are not alike get different SimHashes in the end. With `rare_only`, the n-grams that
-    a crowd of these lines has in common do not vote.
+    lines that are not alike get different SimHashes in the end.
     """
     around = [f"words[(at + {step}) % size(words)]" for step in range(1, likeness.gram_words)]
     gram = ["word", *around]
@@ -94,10 +96,6 @@ def line_simhashes(
         )
         .withColumn("weight", F.expr("bytes * bytes * bytes * bytes / (1 + (votes >>> 44))"))
     )
-    if rare_only:
-        common = voters.groupBy("votes").count().where(F.col("count") > likeness.crowd)
-        voters = flag_matches(voters, common, "votes", "common").repartition("digest")
-        voters = voters.withColumn("weight", F.expr("if(common, NULL, weight)"))
     # Three squarings are several times faster than `pow`.
     for _ in range(3):
         voters = voters.withColumn("weight", F.expr("weight * weight"))
@@ -120,6 +118,7 @@ def find_candidates(simhashes: DataFrame, likeness: LineLikeness) -> Candidates:
 
     Lines with an equal block form a bucket, and those of a small bucket all meet. The lines of a
     crowded bucket meet its commonest line, and it is split on ever more of the following blocks.
+    That links most near copies cheaply; `line_crowds` finds all other links within the crowds.
     """
     editable = simhashes.where(likeness.edits(F.col("size") + 1) > 0)
     entries = editable.select(*_LINE, F.posexplode("blocks").alias("block", "bits")).dropna()
@@ -134,13 +133,24 @@ def find_candidates(simhashes: DataFrame, likeness: LineLikeness) -> Candidates:
     partners = leaders.union(members.where(~is_crowded).select("bucket", "line"))
     members = members.select("bucket", "line", (F.col("whole") & is_crowded).alias("whole"))
     line, other = F.col("line"), F.col("other")
-    worthwhile = (line < other) & (F.col("whole") | _may_be_alike(line, other, likeness))
+    worthwhile = (line < other) & (F.col("whole") | may_be_alike(line, other, likeness))
     meetings = lookup(members, partners, "bucket", also=worthwhile)
     ends = line.digest, other.digest
     pairs = meetings.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).agg(
         F.max(F.when(F.col("whole"), line.digest)).alias("unsplit")
     )
-    return Candidates(pairs, finer.where(is_crowded).select("digest"))
+    return Candidates(pairs, _with_possible_partner(crowded, likeness))
+
+
+def _with_possible_partner(crowded: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each `bucket` and `line`, but for lines shown to differ from all others in their bucket."""
+    columns = "bucket", F.struct("digest", "size", "parity").alias("line")
+    is_screened = F.col("count") <= _SCREENED_LINES
+    screened = crowded.where(is_screened).select(*columns)
+    line, other = F.col("line"), F.col("other")
+    possible = (line.digest != other.digest) & may_be_alike(line, other, likeness)
+    kept = lookup(screened, screened.toDF("bucket", "other"), "bucket", "left_semi", possible)
+    return kept.union(crowded.where(~is_screened).select(*columns))
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
@@ -167,7 +177,7 @@ def _finer_entries(crowded: DataFrame, simhashes: DataFrame, blocks: int) -> Dat
     return settle(lines.select(*_LINE, F.inline(listed)))
 
 
-def _may_be_alike(line: Column, other: Column, likeness: LineLikeness) -> Column:
+def may_be_alike(line: Column, other: Column, likeness: LineLikeness) -> Column:
     """Holds for all alike lines: an edit changes the size by one at most and flips two bits."""
     allowed = likeness.edits(F.greatest(line["size"], other["size"]))
     flipped = F.bit_count(line.parity.bitwiseXOR(other.parity))

@@ -6,20 +6,21 @@ its blocks, and those that meet are linked if their words are few enough edits a
 connected group, the first occurrence stays.
 
 Every link is verified, so no line goes without cause, and equal lines are always found. The search
-for different but alike lines may miss a few; `LineLikeness` says how many.
+for different but alike lines misses only some of those that have no block in common; `LineLikeness`
+says how many.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import let, or_empty
 from cinefold.llm.corpus import DOCUMENT_KEY, document_id, keyed_rows, keyed_texts, settle
 from cinefold.llm.line_blocks import Candidates, LineLikeness, find_candidates, line_simhashes
+from cinefold.llm.line_crowds import remaining_pairs
 from cinefold.llm.line_edits import spelled, within_edits, word_count
 from cinefold.operators.graph import connected_components
 from cinefold.operators.joins import lookup, union_all
+from cinefold.operators.sieve import matching, sieved
 from cinefold.storage.scratch import LoopState
 
 # Naming a to z first spares most characters a look at the Unicode tables.
@@ -27,9 +28,6 @@ _WORD = r"[a-z\p{L}\p{M}]++"
 _PHRASE = f"{_WORD}(?: {_WORD})*+"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
 
-# Alike lines of a crowd may share just a few of their rare n-grams, so those get more blocks.
-_CROWD_BLOCK_FACTOR = 4
-
 
 def dedupe_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
     """Each row's `doc_id`, `n_lines`, `n_removed` and `text` without its duplicate lines.
@@ -85,38 +83,51 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def line_links(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The digests `a` and `b` of different `normalised_lines` that were found alike.
 
-    The lines of crowds also meet on a SimHash that leaves out what they have in common. And a line
-    in a crowd with one and the same SimHash is either alike the crowd's commonest line, and then
-    part of its group, or it is hashed afresh together with the others that are not.
+    Alike lines that share a block end up connected, however crowded their bucket is. Cheap meetings
+    link most of them, and an exact search then looks for links between the groups that these leave.
+    """
+    pairs, crowds = _search(distinct_lines(lines), likeness)
+    crowds = settle(crowds)
+    ends = settle(_ends(pairs).union(crowds.select("line.digest")).distinct())
+    suspects = settle(distinct_lines(matching(lines, ends)))
+    links = _first_links(pairs, suspects, likeness)
+    if crowds.isEmpty():
+        return links
+    groups = connected_components(links).toDF("digest", "group")
+    rest = remaining_pairs(crowds, suspects, groups, likeness)
+    return links.union(settle(_alike(rest, suspects, likeness)))
+
+
+def _first_links(pairs: DataFrame, suspects: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The links among the `pairs`, and among the lines that those leave unsplit.
+
+    A line in a crowd with one and the same SimHash is either alike the crowd's commonest line, and
+    then part of its group, or it is hashed afresh together with the others that are not.
     """
     links = []
     while True:
-        pairs, crowds = _search(distinct_lines(lines), likeness, attempt=len(links))
-        ends = settle(crowds.union(pairs.select(F.explode(F.array("a", "b")))).distinct())
-        suspects = settle(distinct_lines(lookup(lines, ends, "digest", "left_semi")))
-        compared = pairs.select("a", "b")
-        if not links and not crowds.isEmpty():
-            finer = replace(likeness, blocks=_CROWD_BLOCK_FACTOR * likeness.blocks)
-            more = _search(suspects.join(crowds, "digest", "left_semi"), finer, rare_only=True)
-            compared = compared.union(more.pairs.select("a", "b")).distinct()
-        links.append(settle(_alike(compared, suspects, likeness)))
+        links.append(settle(_alike(pairs.select("a", "b"), suspects, likeness)))
         unsplit = pairs.dropna().join(links[-1], ["a", "b"], "left_anti").select("unsplit")
         if unsplit.isEmpty():
             return union_all(links)
         lines = settle(suspects.join(unsplit.toDF("digest"), "digest"))
+        pairs = _search(distinct_lines(lines), likeness, attempt=len(links)).pairs
 
 
-def _search(
-    lines: DataFrame, likeness: LineLikeness, attempt: int = 0, rare_only: bool = False
-) -> Candidates:
+def _search(lines: DataFrame, likeness: LineLikeness, attempt: int = 0) -> Candidates:
     """The candidates among distinct lines. Their SimHashes leave the disk with this step."""
     stored = LoopState()
-    simhashes = settle(line_simhashes(lines, likeness, attempt, rare_only), stored)
+    simhashes = settle(line_simhashes(lines, likeness, attempt), stored)
     pairs, crowds = find_candidates(simhashes, likeness)
     return Candidates(settle(pairs, stored), crowds)
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("digest"))
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    lines = sieved(lines, _ends(pairs))
     spellings = lines.select("digest", spelled(F.split("text", " ")).alias("words"))
     for end in ("a", "b"):
         pairs = lookup(pairs, spellings.toDF(end, f"{end}_words"), end)

@@ -11,6 +11,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from cinefold.llm import line_blocks, line_crowds
 from cinefold.llm.corpus import read_documents
 from cinefold.llm.hamming import signed
 from cinefold.llm.line_blocks import LineLikeness, find_candidates, line_simhashes
@@ -154,6 +155,28 @@ def test_alike_lines_are_found_inside_a_large_family_of_template_lines(spark):
     assert kept >= set(range(1000)) and len(kept) <= 1000 + 0.05 * 200
 
 
+@pytest.mark.parametrize("screened", [0, 10_000])
+def test_alike_lines_with_a_common_block_are_connected_however_crowded(
+    spark, monkeypatch, screened
+):
+    monkeypatch.setattr(line_blocks, "_SCREENED_LINES", screened)
+    monkeypatch.setattr(line_crowds, "FEW_OUTSIDERS", screened)
+    rng, vocabulary = random.Random(7), prose(7, 40).split()
+    lines = {
+        " ".join([prose(1, 5), *(word[:3] for word in rng.choices(vocabulary, k=n % 3 + 3))])
+        for n in range(900)
+    }
+    hashed = simhashes(spark, sorted(lines)).collect()
+    blocks = {row.digest: {b for b in enumerate(row.blocks) if b[1] is not None} for row in hashed}
+    pairs = alike_pairs(set(map(normalised, lines)))
+    pairs = {tuple(sorted(digest(" ".join(line)) for line in pair)) for pair in pairs}
+    met = [(a, b) for a, b in pairs if blocks[a] & blocks[b]]
+    links = line_links(normalised_lines(documents(spark, enumerate(lines))), LineLikeness())
+    groups = dict(connected_components(links).collect())
+    assert len(met) > 100 and set(map(tuple, links.collect())) <= pairs
+    assert sum(groups.get(a, a) != groups.get(b, b) for a, b in met) == 0
+
+
 def test_a_crowd_with_one_simhash_is_hashed_again_until_it_parts(spark):
     sizes = [size for step in range(9) for size in (10 * 2**step, 10 * 2**step + 1)]
     rows = [(size, "again " * size) for size in sizes]
