@@ -178,7 +178,8 @@ def _finer_entries(crowded: DataFrame, simhashes: DataFrame, blocks: int) -> Dat
 
 
 def may_be_alike(line: Column, other: Column, likeness: LineLikeness) -> Column:
-    """Holds for all alike lines: an edit changes the size by one at most and flips two bits."""
+    """Holds for all alike lines: an edit flips two bits, or one and changes the size by one."""
     allowed = likeness.edits(F.greatest(line["size"], other["size"]))
+    gap = F.abs(line["size"] - other["size"])
     flipped = F.bit_count(line.parity.bitwiseXOR(other.parity))
-    return (F.abs(line["size"] - other["size"]) <= allowed) & (flipped <= 2 * allowed)
+    return (gap <= allowed) & (gap + flipped <= 2 * allowed)

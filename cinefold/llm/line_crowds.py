@@ -2,6 +2,7 @@
 
 Lines of one group need not meet. Those outside a bucket's largest group are tested against the
 whole bucket by a wide parity of their words, which rules out no alike pair and nearly every other.
+The few lines that this leaves are paired only where they have enough words in common.
 
 Where such outsiders are too many for that, the bucket's words are ordered from the rarest to the
 commonest. Two alike lines must share a word that is among the first `edits + 1` of each (Bayardo et
@@ -12,6 +13,7 @@ that order, so it brings no lines together unless they have little else.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import let
 from cinefold.llm.corpus import settle
 from cinefold.llm.line_blocks import LineLikeness, may_be_alike
 from cinefold.operators.joins import lookup
@@ -23,6 +25,9 @@ FEW_OUTSIDERS = 2048
 
 _PARITIES = [f"parity_{number}" for number in range(8)]
 
+# Later repeats of a word share a number. That can only let more pairs through to be compared.
+_NUMBERED_REPEATS = 32
+
 
 def remaining_pairs(
     crowds: DataFrame, texts: DataFrame, groups: DataFrame, likeness: LineLikeness
@@ -30,37 +35,69 @@ def remaining_pairs(
     """Digests `a` < `b`, among them all alike lines that share a bucket but not yet a group.
 
     `crowds` has each `bucket` and `line`, `texts` the `text` of each line's `digest`, and `groups`
-    the `group` of each `digest` that is already linked to another.
+    the `group` of each `digest` that is already linked to another. A pair comes with the two
+    `groups` that it would connect; the greater its `slack`, the likelier it is alike.
     """
     members = settle(_in_mixed_buckets(crowds, groups))
     texts = sieved(texts.select("digest", "text"), members.select("digest"))
     members = settle(_with_wide_parities(members, texts))
     is_simple = F.col("outsiders") <= FEW_OUTSIDERS
-    meetings = _of_outsiders(members.where(is_simple), likeness)
+    meetings = _of_outsiders(members.where(is_simple), texts, likeness)
     stored = LoopState()
     if not (varied := members.where(~is_simple)).isEmpty():
         spelled_out = settle(_with_words(varied, texts), stored)
         entries = settle(_under_rarest_words(spelled_out, likeness), stored)
         meetings = meetings.union(_across_groups(entries, likeness))
     ends = "line.digest", "other.digest"
-    pairs = meetings.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    pairs = meetings.select(
+        F.least(*ends).alias("a"),
+        F.greatest(*ends).alias("b"),
+        F.sort_array(F.array("group", "other_group")).alias("groups"),
+        _slack(likeness).alias("slack"),
+    )
     return settle(pairs.distinct(), stored)
 
 
-def _possible(likeness: LineLikeness) -> Column:
-    """Holds wherever `line` and `other` are alike: an edit flips two bits of a parity at most."""
-    line, other = F.col("line"), F.col("other")
+def _slack(likeness: LineLikeness) -> Column:
+    """The half edits that the sizes and wide parities of `line` and `other` leave to spare."""
+    sizes = F.col("line.size"), F.col("other.size")
     flipped = F.expr(" + ".join(f"bit_count(line.{name} ^ other.{name})" for name in _PARITIES))
-    allowed = likeness.edits(F.greatest(line["size"], other["size"]))
-    return may_be_alike(line, other, likeness) & (flipped <= 2 * allowed)
+    return 2 * likeness.edits(F.greatest(*sizes)) - F.abs(sizes[0] - sizes[1]) - flipped
 
 
-def _of_outsiders(members: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each `line` with each `other` of its bucket that is an outsider and may be alike."""
-    others = members.where("group != largest").select("bucket", "group", "line")
-    foreign = F.expr("group = largest OR group < other_group") & _possible(likeness)
-    met = lookup(members, others.toDF("bucket", "other_group", "other"), "bucket", also=foreign)
-    return met.select("line", "other")
+def _possible(likeness: LineLikeness) -> Column:
+    """Holds wherever `line` and `other` are alike."""
+    return may_be_alike(F.col("line"), F.col("other"), likeness) & (_slack(likeness) >= 0)
+
+
+def _share_enough_words(likeness: LineLikeness) -> Column:
+    """Holds for all alike lines: each word of the longer one that the other lacks takes an edit."""
+    longer = F.greatest("line.size", "other.size")
+    shared = F.col("line.size") - F.size(F.array_except("line.bag", "other.bag"))
+    return longer - shared <= likeness.edits(longer)
+
+
+def _of_outsiders(members: DataFrame, texts: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each `line` with each `other` of its bucket that is an outsider and may be alike.
+
+    Words cancel in a parity, so in a crowd of nearly alike lines it lets a fixed share of all pairs
+    through. It therefore only picks the lines whose words are fetched, and these decide.
+    """
+
+    def meet(rows: DataFrame, others: DataFrame, how: str, condition: Column) -> DataFrame:
+        others = others.select("bucket", "group", "line").toDF("bucket", "other_group", "other")
+        return lookup(rows, others, "bucket", how, condition)
+
+    is_outsider, possible = F.expr("group != largest"), _possible(likeness)
+    foreign = F.expr("group != other_group") & possible
+    outsiders = settle(meet(members.where(is_outsider), members, "left_semi", foreign))
+    close = outsiders.union(meet(members.where(~is_outsider), outsiders, "left_semi", possible))
+    close = settle(_with_bags(close, sieved(texts, close.select("digest"))))
+    once = F.expr("group = largest OR group < other_group")
+    worthwhile = once & possible & _share_enough_words(likeness)
+    met = meet(close, close.where(is_outsider), "inner", worthwhile)
+    ends = (F.col(end).dropFields("bag").alias(end) for end in ("line", "other"))
+    return met.select("group", "other_group", *ends)
 
 
 def _across_groups(entries: DataFrame, likeness: LineLikeness) -> DataFrame:
@@ -75,7 +112,7 @@ def _across_groups(entries: DataFrame, likeness: LineLikeness) -> DataFrame:
     foreign = F.expr("group < other_group") & (F.isnull("other") | _possible(likeness))
     visits = lookup(entries, sides, "key", also=foreign).drop("other")
     met = lookup(visits, others, ["key", "other_group"], also=_possible(likeness))
-    return met.select("line", "other")
+    return met.select("group", "other_group", "line", "other")
 
 
 def _in_mixed_buckets(crowds: DataFrame, groups: DataFrame) -> DataFrame:
@@ -102,6 +139,23 @@ def _with_wide_parities(members: DataFrame, texts: DataFrame) -> DataFrame:
     return wide.withColumn("line", F.struct("line.*", *_PARITIES)).drop(*_PARITIES)
 
 
+def _with_bags(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add a `bag` to each `line`: a hash of every word and of how often it has come before."""
+
+    def bag(words: Column) -> Column:
+        def numbered(word: Column, at: Column) -> Column:
+            repeats = (
+                F.when(~F.get(words, at - (before + 1)).eqNullSafe(word), before)
+                for before in range(_NUMBERED_REPEATS)
+            )
+            return F.hash(word, F.coalesce(*repeats))
+
+        return F.transform(words, numbered)
+
+    line = F.col("line").withField("bag", let(F.sort_array(F.split("text", " ")), bag))
+    return lookup(members, texts, "digest").select("bucket", "group", "largest", line.alias("line"))
+
+
 def _with_words(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Each numbered `member` of a bucket with the hashes of its `words`."""
     return lookup(members, texts, "digest").select(

@@ -95,7 +95,7 @@ def line_links(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
         return links
     groups = connected_components(links).toDF("digest", "group")
     rest = remaining_pairs(crowds, suspects, groups, likeness)
-    return links.union(settle(_alike(rest, suspects, likeness)))
+    return links.union(_links_between_groups(rest, suspects, likeness))
 
 
 def _first_links(pairs: DataFrame, suspects: DataFrame, likeness: LineLikeness) -> DataFrame:
@@ -114,6 +114,21 @@ def _first_links(pairs: DataFrame, suspects: DataFrame, likeness: LineLikeness)
         pairs = _search(distinct_lines(lines), likeness, attempt=len(links)).pairs
 
 
+def _links_between_groups(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Links among the `remaining_pairs`: at least one for every two `groups` that have any.
+
+    One link connects two groups, so their other pairs are compared only if the likeliest fails.
+    """
+    likeliest = pairs.groupBy("groups").agg(
+        F.max(F.struct("slack", "a", "b")).alias("pair"), F.count("*").alias("count")
+    )
+    first = settle(likeliest.where("count > 1").select("pair.a", "pair.b", "groups"))
+    if not first.isEmpty():
+        first = settle(_alike(first, lines, likeness))
+        pairs = lookup(pairs, first.select("groups"), "groups", "left_anti")
+    return first.select("a", "b").union(settle(_alike(pairs.select("a", "b"), lines, likeness)))
+
+
 def _search(lines: DataFrame, likeness: LineLikeness, attempt: int = 0) -> Candidates:
     """The candidates among distinct lines. Their SimHashes leave the disk with this step."""
     stored = LoopState()
@@ -127,13 +142,13 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    lines = sieved(lines, _ends(pairs))
+    lines, columns = sieved(lines, _ends(pairs)), pairs.columns
     spellings = lines.select("digest", spelled(F.split("text", " ")).alias("words"))
     for end in ("a", "b"):
         pairs = lookup(pairs, spellings.toDF(end, f"{end}_words"), end)
     a, b = F.col("a_words"), F.col("b_words")
     allowed = likeness.edits(F.greatest(word_count(a), word_count(b)))
-    return pairs.where(within_edits(a, b, allowed)).select("a", "b")
+    return pairs.where(within_edits(a, b, allowed)).select(columns)
 
 
 def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cinefold.llm import line_blocks, line_crowds
+from cinefold.llm import lines as line_dedup
 from cinefold.llm.corpus import read_documents
 from cinefold.llm.hamming import signed
 from cinefold.llm.line_blocks import LineLikeness, find_candidates, line_simhashes
@@ -177,6 +178,44 @@ def test_alike_lines_with_a_common_block_are_connected_however_crowded(
     assert sum(groups.get(a, a) != groups.get(b, b) for a, b in met) == 0
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gathers how many pairs of lines have their edits counted."""
+    counts, alike = [], line_dedup._alike
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return alike(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_alike", counting)
+    return counts
+
+
+def test_lines_around_one_common_passage_are_not_compared_pair_by_pair(spark, compared):
+    rows = [(n, f"{prose(n + 10, n % 24 + 1)} {prose(1, 50)}") for n in range(960)]
+    kept = {row.doc_id for row in drop_duplicate_lines(documents(spark, rows)).collect()}
+    assert {n for n in kept if n % 24 < 12} == {0}
+    assert kept >= {n for n, _ in rows if n % 24 > 16}
+    assert sum(compared) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("decoy", [False, True])
+def test_two_groups_take_one_comparison_unless_their_likeliest_pair_fails(spark, compared, decoy):
+    base, likeness = f"{prose(1, 30)} {'again ' * 40}end", LineLikeness()
+    groups = {f"{prose(n + 10, 3)} {base}": n % 2 for n in range(40)}
+    if decoy:
+        groups[" ".join(reversed(next(iter(groups)).split()))] = 1
+    texts = distinct_lines(normalised_lines(documents(spark, enumerate(groups))))
+    line = F.struct("digest", "size", "parity").alias("line")
+    crowd = simhashes(spark, list(groups)).select(F.lit(0).alias("bucket"), line)
+    crowd = spark.createDataFrame(crowd.toArrow())
+    known = [(digest(text), group) for text, group in groups.items()]
+    known = spark.createDataFrame(known, "digest long, group long")
+    pairs = line_crowds.remaining_pairs(crowd, texts, known, likeness)
+    links = line_dedup._links_between_groups(pairs, texts, likeness)
+    assert (links.count(), compared) == ((400, [1, 420]) if decoy else (1, [1, 0]))
+
+
 def test_a_crowd_with_one_simhash_is_hashed_again_until_it_parts(spark):
     sizes = [size for step in range(9) for size in (10 * 2**step, 10 * 2**step + 1)]
     rows = [(size, "again " * size) for size in sizes]
