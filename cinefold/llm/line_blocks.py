@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinefold.llm.corpus import settle
 from cinefold.operators.joins import lookup
+from cinefold.operators.sieve import sieved
 
 BLOCK_BITS = 32
 
@@ -155,7 +156,8 @@ def _with_possible_partner(crowded: DataFrame, likeness: LineLikeness) -> DataFr
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries that are not alone in their `bucket`, with its `count`."""
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = settle(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    entries = sieved(entries, shared.select("bucket"))
     return settle(lookup(entries, shared.hint("shuffle_hash"), "bucket"))
 
 

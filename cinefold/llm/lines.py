@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import let, or_empty
-from cinefold.llm.corpus import DOCUMENT_KEY, document_id, keyed_rows, keyed_texts, settle
+from cinefold.llm.corpus import (
+    DOCUMENT_KEY,
+    document_id,
+    hash_joins,
+    keyed_rows,
+    keyed_texts,
+    settle,
+)
 from cinefold.llm.line_blocks import Candidates, LineLikeness, find_candidates, line_simhashes
 from cinefold.llm.line_crowds import remaining_pairs
 from cinefold.llm.line_edits import spelled, within_edits, word_count
@@ -23,8 +30,9 @@ from cinefold.operators.joins import lookup, union_all
 from cinefold.operators.sieve import matching, sieved
 from cinefold.storage.scratch import LoopState
 
-# Naming a to z first spares most characters a look at the Unicode tables.
-_WORD = r"[a-z\p{L}\p{M}]++"
+# Naming a to z first spares most characters a look at the Unicode tables. Nothing after a word can
+# fail, so it never backtracks, and Java scans a greedy class faster than a possessive one.
+_WORD = r"[a-z[\p{L}\p{M}]]+"
 _PHRASE = f"{_WORD}(?: {_WORD})*+"
 _OCCURRENCE = [*DOCUMENT_KEY, "number"]
 
@@ -155,8 +163,10 @@ def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each `row` with the numbers of its `removed` lines and the text that is `kept`."""
     # The lines are as large as the texts, so they leave the disk once the removals are known.
     stored = LoopState()
-    duplicates = _duplicate_occurrences(settle(normalised_lines(docs), stored), likeness)
-    removals = duplicates.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("removed"))
+    with hash_joins(docs.sparkSession):
+        duplicates = _duplicate_occurrences(settle(normalised_lines(docs), stored), likeness)
+        removed = F.collect_set("number").alias("removed")
+        removals = settle(duplicates.groupBy(*DOCUMENT_KEY).agg(removed), stored)
 
     def without_removed(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -164,7 +174,7 @@ def _with_removals(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
 
     shortened = let(F.split("row.text", "\n"), without_removed)
     kept = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
-    marked = lookup(keyed_rows(docs), settle(removals, stored), DOCUMENT_KEY, "left")
+    marked = lookup(keyed_rows(docs), removals, DOCUMENT_KEY, "left")
     marked = marked.withColumn("kept", F.explode(F.array(kept)))
     return marked.select("row", or_empty("removed").alias("removed"), "kept")
 
