@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from copy import copy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from operator import call
 from threading import Lock
@@ -170,6 +170,11 @@ class TableStore:
             rows = rows.where(F.col(VERSION) > after)
         return rows.drop(PARTITION) if files.partitioned else rows
 
+    def read_history(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """`read_versioned`, and the superseded rows that are still stored. It takes no join."""
+        files = replace(self._tables[table].only(partitions), superseding=())
+        return self._data.live_rows(files).drop(PARTITION)
+
     def read_with(self, table: str, facts: DataFrame, schema: str | None = None) -> DataFrame:
         """`read_versioned`, left-joined to `facts`, which has at most one row per key of the table.
 

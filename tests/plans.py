@@ -24,25 +24,42 @@ class Shuffle(NamedTuple):
     rows: int
 
 
-def shuffles_of(frame: DataFrame) -> list[Shuffle]:
-    """Compute `frame`, and list the shuffles that this took."""
+def _items(sequence) -> list:
+    return [sequence.apply(at) for at in range(sequence.size())]
 
-    def items(sequence) -> list:
-        return [sequence.apply(at) for at in range(sequence.size())]
 
-    def below(node) -> Iterator[Shuffle]:
+def _executed_nodes(frame: DataFrame) -> Iterator:
+    """Compute `frame`, and list the nodes of the plan that ran."""
+
+    def below(node) -> Iterator:
+        yield node
         name = node.nodeName()
-        if name == "Exchange":
-            columns = {c.name(): c.dataType().simpleString() for c in items(node.output())}
-            yield Shuffle(columns, node.metrics().apply("shuffleRecordsWritten").value())
         if name == "AdaptiveSparkPlan":
             yield from below(node.executedPlan())
-        for child in [node.plan()] if name.endswith("QueryStage") else items(node.children()):
+        for child in [node.plan()] if name.endswith("QueryStage") else _items(node.children()):
             yield from below(child)
 
     execution = frame.select("*")._jdf.queryExecution()
     execution.toRdd().count()
-    return list(below(execution.executedPlan()))
+    return below(execution.executedPlan())
+
+
+def shuffles_of(frame: DataFrame) -> list[Shuffle]:
+    """Compute `frame`, and list the shuffles that this took."""
+    return [
+        Shuffle(
+            {c.name(): c.dataType().simpleString() for c in _items(node.output())},
+            node.metrics().apply("shuffleRecordsWritten").value(),
+        )
+        for node in _executed_nodes(frame)
+        if node.nodeName() == "Exchange"
+    ]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Compute `frame`, and count the rows that this read from Parquet files."""
+    scans = (node for node in _executed_nodes(frame) if node.nodeName().startswith("Scan parquet"))
+    return sum(node.metrics().apply("numOutputRows").value() for node in scans)
 
 
 def counted(rows: DataFrame, total: Accumulator) -> DataFrame:
