@@ -25,10 +25,16 @@ def _with_existing_film(credits: DataFrame, catalog: Catalog) -> DataFrame:
     return lookup(credits, films, "film_work_id", "left").drop("film_work_id")
 
 
-def films_by_role(catalog: Catalog) -> DataFrame:
-    """The ascending, distinct `film_ids` of each credited person `id` in each `role`."""
+def films_by_role(catalog: Catalog, by_person: bool = False) -> DataFrame:
+    """The ascending, distinct `film_ids` of each credited person `id` in each `role`.
+
+    With `by_person`, the lists are made where a join on `id` needs them and are not shuffled again.
+    That is not done if a group is oversized, as all of its credits would go to one task.
+    """
     films = _with_existing_film(_credits(catalog), catalog)
     hot = catalog.hot_credits("person_id", "role")
+    if by_person and not hot.digests:
+        films = films.repartition("id")
     return nest(films, _PERSON_AND_ROLE, F.col("film_id"), "film_ids", sized_like=hot)
 
 
@@ -42,7 +48,7 @@ def build_person_documents(catalog: Catalog, *extra: str) -> DataFrame:
 
     A person without credits has one document, with a null role.
     """
-    return _with_lists(catalog.person, films_by_role(catalog), *extra)
+    return _with_lists(catalog.person, films_by_role(catalog, by_person=True), *extra)
 
 
 def build_indexed_person_documents(catalog: Catalog) -> DataFrame:
