@@ -175,6 +175,10 @@ class TableStore:
         files = replace(self._tables[table].only(partitions), superseding=())
         return self._data.live_rows(files).drop(PARTITION)
 
+    def has_history(self, table: str, partitions: Iterable[str] | None = None) -> bool:
+        """Whether a table or some partitions may hold superseded rows. No file is opened."""
+        return bool(self._tables[table].only(partitions).superseding)
+
     def read_with(self, table: str, facts: DataFrame, schema: str | None = None) -> DataFrame:
         """`read_versioned`, left-joined to `facts`, which has at most one row per key of the table.
 
