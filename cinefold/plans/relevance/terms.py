Word index: stage one row per film and field

Symptom: search_term_index read 22.0 million rows to build an index of 5.0 million.
Evidence: on 0.08 GB, 14.9 million of them were three passes over the staged postings (oversized terms, range bounds, shuffle), each posting with its own copy of film and field.
Fix: stage a field's postings in one row and explode them after the read. The published table and its order stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1345 -> 1266 s, shuffle 4.06 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.58 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 6528 -> 4845 s, shuffle 24.95 -> 24.97 GB, spill 0.04 -> 0.04 GB, read 20.47 -> 20.98 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1475 -> 1066 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.56 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -1,6 +1,6 @@
 """An inverted index over the text fields of the movie documents."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import grouped_by
@@ -27,10 +27,15 @@ def build_term_index(documents: DataFrame) -> DataFrame:
     occurrences = F.transform(
         words(F.col("text")), lambda term, i: F.struct(term.alias("term"), (i + 1).alias("place"))
     )
-    terms = fields.withColumn("uses", F.explode(grouped_by(occurrences, "term")))
-    term = F.col("uses")[0]["term"].alias("term")
-    positions = F.col("uses.place").alias("positions")
-    return _sorted_and_counted(materialize(terms.select("field", term, "film_id", positions)))
+    postings = F.transform(grouped_by(occurrences, "term"), _posting).alias("postings")
+    # Sorting takes several passes, so a film and field are stored once, not with each of its terms.
+    stored = materialize(fields.select("field", "film_id", postings))
+    terms = stored.withColumn("entry", F.explode("postings"))
+    return _sorted_and_counted(terms.select("field", "entry.term", "film_id", "entry.positions"))
+
+
+def _posting(uses: Column) -> Column:
+    return F.struct(uses[0]["term"].alias("term"), uses["place"].alias("positions"))
 
 
 def _sorted_and_counted(postings: DataFrame) -> DataFrame:

@@ -1,12 +1,20 @@
-"""What building the word index shuffles."""
+"""What building the word index reads and shuffles."""
 
 import pytest
 
 from cinefold import tune_session
 from cinefold.operators.skew import GROUP_LIMIT_SETTING
 from cinefold.plans.relevance.jobs import search_term_index
+from cinefold.plans.relevance.terms import INDEX_KEY, INDEXED_FIELDS, build_term_index
 from cinefold.specs import spec
 from tests.compare import assert_same_rows, sql_rows
+from tests.plans import rows_scanned
+
+
+def index_of_titles(spark, *films: tuple):
+    others = (f"string(NULL) AS {field}" for field in INDEXED_FIELDS if field != "title")
+    documents = spark.createDataFrame(films, "id string, title string").selectExpr("*", *others)
+    return build_term_index(documents)
 
 
 @pytest.mark.parametrize("group_limit", ["50", "100000"])
@@ -16,3 +24,20 @@ def test_postings_are_shuffled_once(spark, quiet_dir, shuffles, group_limit):
     index = search_term_index(session, quiet_dir)
     assert_same_rows(index, sql_rows(quiet_dir, spec("search_term_index")))
     assert sum("positions" in shuffle.columns for shuffle in shuffles) == 1
+
+
+def test_sorting_reads_a_row_per_field_and_not_per_term(spark):
+    index = index_of_titles(spark, ("f", " ".join(f"word{n}" for n in range(200))))
+    assert index.count() == 200
+    assert 0 < rows_scanned(index) <= 2 * len(INDEXED_FIELDS)
+
+
+def test_null_ids_repeated_films_and_texts_without_terms(spark):
+    films = [("f", "b A b"), ("f", "b A b"), (None, "a"), ("g", None), ("h", ""), ("i", "?!")]
+    assert list(map(tuple, index_of_titles(spark, *films).orderBy(*INDEX_KEY).collect())) == [
+        ("title", "a", None, [1], 3),
+        ("title", "a", "f", [2], 3),
+        ("title", "a", "f", [2], 3),
+        ("title", "b", "f", [1, 3], 2),
+        ("title", "b", "f", [1, 3], 2),
+    ]
